@@ -60,8 +60,8 @@ def as_count(value: str) -> str:
 
 def as_display_text(value: str) -> str:
     """The variant as prose shows it: numbers in shortest plain decimal form, null as ``None``."""
-    without_exponent = f"CAST(try_cast({value} AS DECIMAL(38, 20)) AS VARIANT)"
-    return f"""coalesce(
-        IF(schema_of_variant({value}) = 'DOUBLE', CAST({without_exponent} AS STRING), NULL),
-        CAST({value} AS STRING),
+    fixed_point = f"format_string('%.20f', try_cast({value} AS DOUBLE))"
+    return rf"""coalesce(
+        IF(schema_of_variant({value}) = 'DOUBLE', regexp_replace({fixed_point}, r'\.?0*\z', ''), NULL),
+        string({value}),
         'None')"""

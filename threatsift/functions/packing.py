@@ -37,7 +37,9 @@ def pack_scores() -> Column:
 def unpack_shares(packed: ColumnOrName) -> Column:
     """The struct ``(neg, neu, pos)`` from packed scores; null unless all three can be read."""
     has_every_share = "".join(f"(?=.*'{share}')" for share in SHARES)
-    readable = F.rlike(packed, F.lit(rf"(?s)\A{has_every_share}\s*\{{{_ENTRY}(?:,{_ENTRY})*+\}}\s*\z"))
+    readable = F.rlike(
+        packed, F.lit(rf"(?s)\A{has_every_share}\s*\{{{_ENTRY}(?:,{_ENTRY})*+\}}\s*\z")
+    )
     return F.from_json(F.when(readable, as_column(packed)), "neg double, neu double, pos double")
 
 

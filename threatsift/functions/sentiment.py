@@ -60,7 +60,9 @@ class _Tokens:
     def valence_by_spelling(self, lexicon: pa.StructArray, kind: str) -> np.ndarray:
         """The valence of each spelling among the lexicon's entries of one kind; NaN if absent."""
         entries = lexicon.filter(pc.equal(lexicon.field("kind"), kind))
-        return _numpy(entries.field("valence").take(pc.index_in(self.words, entries.field("token"))))
+        return _numpy(
+            entries.field("valence").take(pc.index_in(self.words, entries.field("token")))
+        )
 
 
 def polarity_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool) -> pa.Array:
@@ -93,7 +95,9 @@ def token_valences(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool)
     scored, valence = _valences(tokens, lexicon, phrase_rules)
     position = tokens.position[scored].astype(np.int32)
     token = tokens.spellings.take(tokens.spelling[scored])
-    entries = pa.StructArray.from_arrays([position, token, valence], ["position", "token", "valence"])
+    entries = pa.StructArray.from_arrays(
+        [position, token, valence], ["position", "token", "valence"]
+    )
     offsets = np.searchsorted(tokens.text[scored], np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
@@ -117,7 +121,9 @@ def _valences(
     valence = _gain(base[tokens.spelling[here]], shout_gain * shouted[tokens.spelling[here]])
     for distance, reach in REACH_BY_DISTANCE.items():
         before = tokens.spelling_near(here, -distance)
-        boosted = _gain(valence, np.nan_to_num(booster[before] + shout_gain * shouted[before]) * reach)
+        boosted = _gain(
+            valence, np.nan_to_num(booster[before] + shout_gain * shouted[before]) * reach
+        )
         turned = np.where(negates[before], boosted * NEGATION, boosted)
         if phrase_rules:
             turned = _phrase_turn(tokens, here, distance, boosted, turned)
@@ -162,7 +168,9 @@ def _phrase_factor(tokens: _Tokens, here: np.ndarray, base: np.ndarray) -> np.nd
         return tokens.is_near(here, offset, *wanted, any_case=True)
 
     least = word(-1, "least") & np.isnan(base[tokens.spelling_near(here, -1)])
-    return np.select([word(0, "kind") & word(1, "of"), least & ~word(-2, "at", "very")], [0, NEGATION], 1)
+    return np.select(
+        [word(0, "kind") & word(1, "of"), least & ~word(-2, "at", "very")], [0, NEGATION], 1
+    )
 
 
 def _contrast_factor(tokens: _Tokens, scored: np.ndarray) -> np.ndarray:
@@ -186,7 +194,9 @@ def _punctuation_bonus(texts: pa.Array) -> np.ndarray:
 def _lowercase(strings: pa.Array) -> pa.Array:
     """Unicode's lowercase. Arrow maps letter by letter, which is wrong for just these two."""
     special = pc.match_substring_regex(strings, "[İΣ]")
-    corrected = pa.array([text.lower() for text in strings.filter(special).to_pylist()], strings.type)
+    corrected = pa.array(
+        [text.lower() for text in strings.filter(special).to_pylist()], strings.type
+    )
     return pc.replace_with_mask(pc.utf8_lower(strings), special, corrected)
 
 

@@ -65,9 +65,13 @@ def run_analysis(
         spark,
         lambda: _save_reports(loaded, scorer, output_dir, generated_at or utc_now()),
         lambda: _save_clusters(loaded.records, stop_words, output_dir),
-        lambda: folders.publish(spark, f"{output_dir}/dataset", lambda path: batches.write_dataset(loaded.records, path)),
+        lambda: folders.publish(
+            spark, f"{output_dir}/dataset", lambda path: batches.write_dataset(loaded.records, path)
+        ),
+    )
+    campaigns = clusters.where("NOT is_noise").selectExpr(
+        "struct(count(*) AS count, nvl(max(messages), 0) AS largest)"
     )
-    campaigns = clusters.where("NOT is_noise").selectExpr("struct(count(*) AS count, nvl(max(messages), 0) AS largest)")
     return figures.withColumn("campaigns", campaigns.scalar()).selectExpr(
         f"{loaded.files_read}L AS files_read",
         f"{loaded.files_skipped}L AS files_skipped",
@@ -89,24 +93,39 @@ def load(spark: SparkSession, batches_path: str, output_dir: str, fallback_datas
             files_read=F.expr("count_if(status = 'ok' AND nvl(record_no, 0) = 0)"),
             files_skipped=F.expr("count_if(status != 'ok')"),
         )
-        publish_table(rows.where("status != 'ok'").select("file_name", "status"), f"{output_dir}/skipped")
+        publish_table(
+            rows.where("status != 'ok'").select("file_name", "status"), f"{output_dir}/skipped"
+        )
         if counts["files_skipped"]:
-            log.warning("Skipped %d unreadable batch files; see %s/skipped", counts["files_skipped"], output_dir)
+            log.warning(
+                "Skipped %d unreadable batch files; see %s/skipped",
+                counts["files_skipped"],
+                output_dir,
+            )
         if counts["files_read"]:
-            return Loaded(rows.where("record_no IS NOT NULL").select("row_id", *batches.RECORD_COLUMNS), **counts)
+            return Loaded(
+                rows.where("record_no IS NOT NULL").select("row_id", *batches.RECORD_COLUMNS),
+                **counts,
+            )
         if counts["files_skipped"]:
             raise NoReadableInput(f"None of the batch files in {batches_path} is readable")
     if not folders.exists(spark, fallback_dataset):
-        raise NoReadableInput(f"There is no batch in {batches_path} and no dataset at {fallback_dataset}")
+        raise NoReadableInput(
+            f"There is no batch in {batches_path} and no dataset at {fallback_dataset}"
+        )
     records = batches.read_dataset(spark, fallback_dataset)
     return Loaded(*materialize_counted(_with_row_id(records)), len(records.inputFiles()), 0)
 
 
-def save_threat_report(facts: DataFrame, channels: DataFrame, folder: str, generated_at: datetime) -> str:
+def save_threat_report(
+    facts: DataFrame, channels: DataFrame, folder: str, generated_at: datetime
+) -> str:
     """Publish the JSON threat report of some report facts and their channel totals; return its path."""
     stamp = as_utc(generated_at).strftime("%Y-%m-%d %H:%M:%S")
     report = reports.threat_report(channels, reports.top_threats(facts), stamp)
-    return folders.publish(facts.sparkSession, folder, lambda path: documents.write_report(report, path))
+    return folders.publish(
+        facts.sparkSession, folder, lambda path: documents.write_report(report, path)
+    )
 
 
 def compact_batches(spark: SparkSession, batches_path: str, dataset_dir: str) -> DataFrame:
@@ -115,16 +134,23 @@ def compact_batches(spark: SparkSession, batches_path: str, dataset_dir: str) ->
     return publish_table(dataset.with_record_keys(records), dataset_dir)
 
 
-def _save_reports(loaded: Loaded, scorer: Scorer, output_dir: str, generated_at: datetime) -> DataFrame:
+def _save_reports(
+    loaded: Loaded, scorer: Scorer, output_dir: str, generated_at: datetime
+) -> DataFrame:
     cleaned = dataset.clean(loaded.records, scorer)
-    facts, seen = materialize_observed(reports.report_facts(cleaned), kept=F.count("*"), worst=F.min("compound"))
+    facts, seen = materialize_observed(
+        reports.report_facts(cleaned), kept=F.count("*"), worst=F.min("compound")
+    )
     if dropped := loaded.rows - seen["kept"]:
         log.warning("Dropped %d records without a usable date", dropped)
     channels = publish_table(reports.channel_totals(facts), f"{output_dir}/channels")
     timeline = publish_table(reports.daily_timeline(facts), f"{output_dir}/timeline")
     save_threat_report(facts, channels, f"{output_dir}/report", generated_at)
     return reports.headline_figures(channels).where("total_messages > 0").withColumns(
-        {"worst_compound": F.lit(seen["worst"]).cast("double"), "timeline_days": timeline.agg(F.count("*")).scalar()}
+        {
+            "worst_compound": F.lit(seen["worst"]).cast("double"),
+            "timeline_days": timeline.agg(F.count("*")).scalar(),
+        }
     )
 
 

@@ -31,7 +31,9 @@ def quarantined_lines(spark: SparkSession, output_dir: str) -> AppendTable:
 def ingest_export(lines: DataFrame, output_dir: str) -> None:
     """Add the lines that were not loaded before to the message table or to the quarantine."""
     spark = lines.sparkSession
-    parsed = materialize(exports.parse_lines(lines).withColumn("line", F.expr("IF(status = 'accepted', NULL, line)")))
+    parsed = materialize(
+        exports.parse_lines(lines).withColumn("line", F.expr("IF(status = 'accepted', NULL, line)"))
+    )
     accepted = parsed.where("status = 'accepted'").drop("line", "status")
     rejected = parsed.where("status != 'accepted'").drop(*exports.FIELDS)
     side_by_side(
@@ -59,8 +61,12 @@ def merge_export(archive: KeyedTable, lines: DataFrame) -> DataFrame:
         .where("age = 1")
     )
     stored = archive.read().selectExpr(*MESSAGE_KEY, "fetched_at AS stored_at")
-    changes = incoming.join(stored, list(MESSAGE_KEY), "left").where("stored_at IS NULL OR fetched_at > stored_at")
-    return archive.upsert(changes.selectExpr(*exports.FIELDS, "nvl2(stored_at, 'updated', 'inserted') AS outcome"))
+    changes = incoming.join(stored, list(MESSAGE_KEY), "left").where(
+        "stored_at IS NULL OR fetched_at > stored_at"
+    )
+    return archive.upsert(
+        changes.selectExpr(*exports.FIELDS, "nvl2(stored_at, 'updated', 'inserted') AS outcome")
+    )
 
 
 def indicator_store(spark: SparkSession, folder: str) -> KeyedTable:
@@ -74,9 +80,13 @@ def merge_indicators(store: KeyedTable, indicators: DataFrame) -> DataFrame:
     Returns each given pattern with its ``previous_id``, ``occurrences`` and ``outcome``.
     """
     incoming = indicators.groupBy("pattern").agg(
-        F.expr("min(valid_from) AS seen_from"), F.expr("max(confidence) AS seen_confidence"), F.expr("count(*) AS occurrences")
+        F.expr("min(valid_from) AS seen_from"), F.expr(
+            "max(confidence) AS seen_confidence"
+        ), F.expr("count(*) AS occurrences")
+    )
+    joined = incoming.join(store.read(), "pattern", "left").withColumn(
+        "new_id", stix_id("indicator", "pattern")
     )
-    joined = incoming.join(store.read(), "pattern", "left").withColumn("new_id", stix_id("indicator", "pattern"))
     is_same = "valid_from <= seen_from AND confidence <=> greatest(confidence, seen_confidence)"
     merged = materialize(
         joined.selectExpr(

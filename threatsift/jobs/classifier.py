@@ -25,11 +25,12 @@ def run_classifier(
     """
     spark = records.sparkSession
     is_training = F.isnotnull("label") & (F.col("ts") < F.lit(as_utc(cutoff)))
-    labelled = learning.with_threat_label(dataset.dated(records)).withColumn("is_training", is_training)
-    saved = folders.newest_version(spark, model_dir)
-    if saved and not retrain:
-        model = LogisticRegressionModel.load(saved)
-    else:
-        model = learning.train_threat_classifier(labelled.where("is_training"))
-        folders.publish(spark, model_dir, model.save)
+    labelled = learning.with_threat_label(dataset.dated(records)).withColumn(
+        "is_training", is_training
+    )
+    if retrain or not folders.newest_version(spark, model_dir):
+        folders.publish(
+            spark, model_dir, learning.train_threat_classifier(labelled.where("is_training")).save
+        )
+    model = LogisticRegressionModel.load(folders.current(spark, model_dir))
     return learning.with_threat_probability(labelled, model)

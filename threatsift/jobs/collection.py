@@ -40,11 +40,19 @@ def run_collection(
     spark = fetches.sparkSession
     found = crawl.collect(fetches, links, settings, *_FOR_ENRICHMENT)
     collected = materialize(messages.enrich(found, scorer).drop("text", "mentions"))
-    records = batches.as_records(collected if store_affiliation else collected.drop("affiliated_channel"))
+    records = batches.as_records(
+        collected if store_affiliation else collected.drop("affiliated_channel")
+    )
     side_by_side(
         spark,
-        lambda: folders.append(spark, f"{output_dir}/batches", lambda path: batches.write_batches(records, path, batch_size)),
-        lambda: folders.publish(spark, f"{output_dir}/dataset", lambda path: batches.write_dataset(records, path)),
+        lambda: folders.append(
+            spark,
+            f"{output_dir}/batches",
+            lambda path: batches.write_batches(records, path, batch_size),
+        ),
+        lambda: folders.publish(
+            spark, f"{output_dir}/dataset", lambda path: batches.write_dataset(records, path)
+        ),
         lambda: save_summary(records, output_dir),
     )
     return collected
@@ -55,7 +63,11 @@ def save_summary(records: DataFrame, output_dir: str) -> DataFrame:
     summary, rows = materialize_counted(reports.collection_summary(records))
     if rows:
         report = reports.collection_report(summary)
-        folders.publish(records.sparkSession, f"{output_dir}/summary", lambda path: documents.write_report(report, path))
+        folders.publish(
+            records.sparkSession,
+            f"{output_dir}/summary",
+            lambda path: documents.write_report(report, path),
+        )
     return summary
 
 
@@ -93,4 +105,6 @@ def resume_collection(
             lambda: registry.write.parquet(f"{path}/registry"),
         )
 
-    return spark.read.schema(registry.schema).parquet(f"{folders.append(spark, folder, write)}/registry")
+    return spark.read.schema(registry.schema).parquet(
+        f"{folders.append(spark, folder, write)}/registry"
+    )

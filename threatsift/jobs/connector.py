@@ -46,10 +46,14 @@ def run_poll(
     spark = fetches.sparkSession
     state = cursors(spark, state_dir)
     saved = state.read().toDF("connector_id", "saved_run")
-    current = settings.join(saved, "connector_id", "left").withColumn("last_run", F.expr("nvl(saved_run, last_run)"))
+    current = settings.join(saved, "connector_id", "left").withColumn(
+        "last_run", F.expr("nvl(saved_run, last_run)")
+    )
     due = connectors.deliveries(connectors.latest_subscribed(fetches, current), current)
     added = outbox(spark, outbox_dir).append_missing(connectors.message_bundles(due, producer))
-    state.upsert(settings.selectExpr("connector_id", f"{int(as_utc(run_time).timestamp())}L AS last_run"))
+    state.upsert(
+        settings.selectExpr("connector_id", f"{int(as_utc(run_time).timestamp())}L AS last_run")
+    )
     return added
 
 
@@ -60,6 +64,10 @@ def run_backfill(
     spark = fetches.sparkSession
     identity = spark.sql("SELECT :json", {"json": producer.identity_json})
     folders.publish(spark, f"{output_dir}/identity", identity.write.text)
-    indicators = connectors.message_indicators(latest_fetch(fetches, "channel", "ts", "text"), producer, pattern)
-    columns = ("name", "labels", "description", "valid_from", "confidence", "pattern", "indicator_json")
+    indicators = connectors.message_indicators(
+        latest_fetch(fetches, "channel", "ts", "text"), producer, pattern
+    )
+    columns = (
+        ("name", "labels", "description", "valid_from", "confidence", "pattern", "indicator_json")
+    )
     return publish_table(indicators.select(*MESSAGE_KEY, *columns), f"{output_dir}/indicators")

@@ -45,14 +45,18 @@ def run_export(
     )
     publication = Publication(published or utc_now(), producer, description)
     usable = dataset.dated(records)
-    exported = publication.objects(stix.indicators(usable, "message_key"), stix.actors_and_campaigns(usable))
+    exported = publication.objects(
+        stix.indicators(usable, "message_key"), stix.actors_and_campaigns(usable)
+    )
     objects, _ = side_by_side(
         spark,
         lambda: publish_table(exported, f"{output_dir}/objects"),
         lambda: publish_table(dataset.undated(records), f"{output_dir}/quarantine"),
     )
     bundles = publication.bundles(objects, max(1, math.ceil(objects.count() / objects_per_bundle)))
-    folders.publish(spark, f"{output_dir}/bundles", lambda path: documents.write_bundles(bundles, path))
+    folders.publish(
+        spark, f"{output_dir}/bundles", lambda path: documents.write_bundles(bundles, path)
+    )
     return publication.inventory(objects)
 
 
@@ -72,13 +76,17 @@ def export_channel_bundles(
     bundles = Publication(published or utc_now(), producer).channel_bundles(
         stix.indicators(usable), stix.actors_and_campaigns(usable), run_length
     )
-    path = folders.publish(spark, output_dir, lambda path: documents.write_bundles(bundles, path, one_per_file))
+    path = folders.publish(
+        spark, output_dir, lambda path: documents.write_bundles(bundles, path, one_per_file)
+    )
     return stix.audit_channel_bundles(documents.read_bundles(spark, path))
 
 
 def _newest_description(spark: SparkSession, report_path: str) -> str | None:
     if not folders.exists(spark, report_path):
         return None
-    files = whole_files.read_files(spark, folders.current(spark, report_path), documents.FILE_PATTERN)
+    files = whole_files.read_files(
+        spark, folders.current(spark, report_path), documents.FILE_PATTERN
+    )
     newest = saved_reports.digests(saved_reports.newest_analysis(files, "file_name")).first()
     return newest.description if newest else None

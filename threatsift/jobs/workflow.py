@@ -36,13 +36,21 @@ def run_workflow(
     continues where it stopped. A new run needs a new folder.
     """
     spark = fetches.sparkSession
-    collection, analysis, export = (f"{output_dir}/{name}" for name in ("collection", "analysis", "export"))
+    collection, analysis, export = (
+        f"{output_dir}/{name}" for name in ("collection", "analysis", "export")
+    )
     stages = {
         collection: lambda: run_collection(
-            fetches, links, settings, LexiconScorer(lexicon, security_terms=True), collection, batch_size
+            fetches, links, settings, LexiconScorer(
+                lexicon, security_terms=True
+            ), collection, batch_size
+        ),
+        analysis: lambda: run_analysis(
+            spark, f"{collection}/batches", analysis, LexiconScorer(lexicon), stop_words
+        ),
+        export: lambda: run_export(
+            spark, f"{analysis}/dataset", f"{analysis}/report", export, producer
         ),
-        analysis: lambda: run_analysis(spark, f"{collection}/batches", analysis, LexiconScorer(lexicon), stop_words),
-        export: lambda: run_export(spark, f"{analysis}/dataset", f"{analysis}/report", export, producer),
     }
     for folder, run in stages.items():
         marker = f"{folder}/_FINISHED"
@@ -65,4 +73,6 @@ def channel_outcomes(spark: SparkSession, analysis_dir: str, export_dir: str) ->
         F.expr("max(object.last_seen) AS last_seen"),
     )
     analysed = read_published(spark, f"{analysis_dir}/channels")
-    return analysed.select("channel_name", "messages", "mean_compound", "high", "url_count").join(exported, "channel_name")
+    return analysed.select("channel_name", "messages", "mean_compound", "high", "url_count").join(
+        exported, "channel_name"
+    )

@@ -22,7 +22,9 @@ def spike_days(
     """The days on which a channel's high threats exceed ``factor`` times their mean of the week before."""
     threats = _scored_matches(fetches, keywords, scorer).where(is_high("compound"))
     days = threats.groupBy("channel_id", utc_day("ts").alias("day")).agg(F.expr("count(*) AS high"))
-    week_before = "PARTITION BY channel_id ORDER BY unix_date(day) RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING"
+    week_before = (
+        "PARTITION BY channel_id ORDER BY unix_date(day) RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING"
+    )
     compared = days.selectExpr("*", f"nvl(sum(high) OVER ({week_before}), 0) AS previous_week")
     return compared.where(f"high >= {min_high} AND 7 * high > {factor} * previous_week")
 
@@ -52,13 +54,17 @@ def sender_profiles(fetches: DataFrame, keywords: Sequence[str], scorer: Scorer)
 
 def keyword_trends(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Per keyword and week: messages, channels, sole matches, and the messages of the week before."""
-    latest = latest_fetch(fetches, utc_week("ts").alias("week"), keywords_in("text", keywords).alias("found"))
+    latest = latest_fetch(
+        fetches, utc_week("ts").alias("week"), keywords_in("text", keywords).alias("found")
+    )
     weeks = latest.withColumn("keyword", F.explode("found")).groupBy("keyword", "week").agg(
         F.expr("count(*) AS messages"),
         F.expr("count(DISTINCT channel_id) AS channels"),
         F.expr("count_if(size(found) = 1) AS sole_matches"),
     )
-    week_before = "PARTITION BY keyword ORDER BY unix_date(week) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    week_before = (
+        "PARTITION BY keyword ORDER BY unix_date(week) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    )
     return weeks.selectExpr("*", f"nvl(sum(messages) OVER ({week_before}), 0) AS previous_messages")
 
 
@@ -71,7 +77,9 @@ def suggest_keywords(
 ) -> DataFrame:
     """Terms that mostly come with a keyword, but also occur in messages that the filter misses."""
     latest = latest_fetch(fetches, "text").select(
-        has_keyword("text", keywords).alias("is_match"), F.array_distinct(terms("text")).alias("terms")
+        has_keyword("text", keywords).alias("is_match"), F.array_distinct(terms("text")).alias(
+            "terms"
+        )
     )
     counts = (
         latest.selectExpr("is_match", "explode_outer(terms) AS term")
@@ -145,5 +153,7 @@ def _merge_periods(periods: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _scored_matches(fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, *columns: str) -> DataFrame:
+def _scored_matches(
+    fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, *columns: str
+) -> DataFrame:
     return scorer(latest_matches(fetches, keywords, "ts", F.expr("text AS message"), *columns))

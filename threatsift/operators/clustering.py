@@ -10,12 +10,14 @@ from threatsift.operators.graph import connected_components
 from threatsift.operators.neighbours import NeighbourSearch
 from threatsift.operators.ordering import number_rows
 from threatsift.operators.scoring import Scorer
-from threatsift.operators.tfidf import VOCABULARY_SIZE, Vectorizer, vector_indices, vector_values
+from threatsift.operators.tfidf import VOCABULARY_SIZE, Vectorizer, tokenize
 from threatsift.sources.scratch import materialize, materialize_counted
 
 RADIUS = 0.3
 NOISE = -1
 
+_VECTOR = ["terms", "counts"]
+
 
 class Corpus:
     """The term vectors of a table of ``row_id`` and ``message``.
@@ -34,9 +36,9 @@ class Corpus:
     ) -> None:
         if not 0 < radius < 1:
             raise ValueError("The radius must lie between 0 and 1")
-        documents = documents.select("row_id", "message")
-        self.vectorizer = Vectorizer(documents, stop_words, vocabulary_size)
-        self.rows, self.size = materialize_counted(self.vectorizer.count(documents))
+        tokenized, self.size = materialize_counted(tokenize(documents.select("row_id", "message")))
+        self.vectorizer = Vectorizer(tokenized, stop_words, vocabulary_size)
+        self.rows = self.vectorizer.count(tokenized)
         self.vectors = self._representatives(self.rows)
         self._min_cosine = 1 - radius * radius / 2
 
@@ -64,14 +66,20 @@ class Corpus:
         A border point joins the cluster with the smallest number among its core neighbours.
         """
         found = materialize(self._search(self.vectors).density_links(min_points))
-        in_reach = self.vectors.select("id", "copies").union(found.where("b IS NULL").select("a", "nearby"))
+        in_reach = self.vectors.select("id", "copies").union(
+            found.where("b IS NULL").select("a", "nearby")
+        )
         points = materialize(in_reach.groupBy("id").agg(F.sum("copies").alias("neighbours")))
         is_core = f"neighbours >= {min_points}"
         cores = points.where(is_core).select("id")
 
         links = found.where("b IS NOT NULL").select("a", "b")
-        between_cores = links.join(cores.toDF("b"), "b", "left_semi").join(cores.toDF("a"), "a", "left_semi")
-        core_clusters = _numbered(connected_components(between_cores.union(cores.select("id", "id"))))
+        between_cores = links.join(cores.toDF("b"), "b", "left_semi").join(
+            cores.toDF("a"), "a", "left_semi"
+        )
+        core_clusters = _numbered(
+            connected_components(between_cores.union(cores.select("id", "id")))
+        )
         offers = links.selectExpr("stack(2, a, b, b, a) AS (taker, id)").join(core_clusters, "id")
         clusters = core_clusters.union(offers.select("taker", "cluster")).groupBy("id")
         return points.join(clusters.agg(F.min("cluster").alias("cluster")), "id", "left").selectExpr(
@@ -83,8 +91,7 @@ class Corpus:
 
     def label_rows(self, labels: DataFrame, how: str = "inner") -> DataFrame:
         """Hand the columns of ``labels`` from each representative ``id`` to all its copies."""
-        by_vector = self.vectors.select("id", "counts").join(labels, "id").drop("id")
-        return self.rows.join(by_vector, "counts", how).drop("counts")
+        return _hand_to_copies(self.rows, self.vectors, labels, how)
 
     def row_clusters(self, clusters: DataFrame) -> DataFrame:
         """The ``cluster`` of every ``row_id``; -1 and ``is_noise`` if it has no neighbour."""
@@ -99,7 +106,9 @@ class Corpus:
             .groupBy(F.expr(f"nvl(cluster, {NOISE}) AS cluster"))
             .agg(F.expr("sum(copies) AS messages"), F.expr("max(size(terms)) = 0 AS has_no_terms"))
         )
-        largest = sizes.where(f"cluster != {NOISE}").selectExpr("max_by(cluster, struct(messages, -cluster))")
+        largest = sizes.where(f"cluster != {NOISE}").selectExpr(
+            "max_by(cluster, struct(messages, -cluster))"
+        )
         return sizes.withColumn("largest", largest.scalar()).selectExpr(
             "cluster",
             "messages",
@@ -117,7 +126,9 @@ class Corpus:
         ``records`` are the corpus's rows with ``ts`` and ``channel_name``. Noise is never scored.
         """
         clusters = materialize(clusters)
-        members = records.select("row_id", "ts", "message", F.lower("channel_name").alias("channel"))
+        members = records.select(
+            "row_id", "ts", "message", F.lower("channel_name").alias("channel")
+        )
         reach = (
             scorer(members.join(self.label_rows(clusters), "row_id"))
             .groupBy("cluster")
@@ -140,31 +151,29 @@ class Corpus:
         ``message`` is replaced by the smallest such ``cluster``, the number of those rows as
         ``matches``, and the ``best_cosine``.
         """
-        counted = self.vectorizer.count(messages).withColumn("row_id", F.monotonically_increasing_id())
-        counted = materialize(counted)
-        probes = self._representatives(counted)
+        numbered = tokenize(messages).withColumn("row_id", F.monotonically_increasing_id())
+        rows = self.vectorizer.count(materialize(numbered))
+        probes = self._representatives(rows)
         search = self._search(materialize(self.vectors.join(clusters, "id")))
-        found = search.matches(_searchable(probes), "cluster")
-        by_vector = materialize(probes.select("id", "counts").join(found, "id").drop("id"))
-        return counted.join(by_vector, "counts").drop("counts", "row_id")
-
-    def _representatives(self, counted: DataFrame) -> DataFrame:
-        distinct = counted.groupBy("counts").agg(F.expr("min(row_id) AS id"), F.expr("count(*) AS copies"))
-        vectors = self.vectorizer.weigh(distinct).withColumns(
-            {"terms": vector_indices("counts"), "weights": vector_values("features")}
+        return _hand_to_copies(
+            rows, probes, search.matches(_searchable(probes), "cluster")
+        ).drop("row_id")
+
+    def _representatives(self, rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(_VECTOR).agg(
+            F.expr("min(row_id) AS id"), F.expr("count(*) AS copies")
         )
-        return materialize(vectors.drop("features"))
+        return materialize(self.vectorizer.weigh(distinct))
 
     def _search(self, vectors: DataFrame) -> NeighbourSearch:
         return NeighbourSearch(_searchable(vectors), self.size, self._min_cosine)
 
     def _defining_terms(self, clusters: DataFrame, limit: int) -> DataFrame:
-        entries = F.arrays_zip(F.col("terms").alias("index"), vector_values("counts").alias("uses"))
         totals = (
             self.vectors.join(clusters, "id")
-            .select("cluster", "copies", F.inline(entries))
+            .selectExpr("cluster", "copies", "inline(arrays_zip(terms, counts)) AS (index, uses)")
             .groupBy("cluster", "index")
-            .agg(F.expr("sum(copies * CAST(uses AS BIGINT)) AS uses"))
+            .agg(F.expr("sum(copies * uses) AS uses"))
             .withColumn("term", self.vectorizer.term("index"))
         )
         # A cluster has at most one row per vocabulary term here.
@@ -172,6 +181,13 @@ class Corpus:
         return totals.groupBy("cluster").agg(F.expr(f"array_join({ranked}.term, ' ') AS top_terms"))
 
 
+def _hand_to_copies(
+    rows: DataFrame, vectors: DataFrame, labels: DataFrame, how: str = "inner"
+) -> DataFrame:
+    by_vector = vectors.select("id", *_VECTOR).join(labels, "id").drop("id")
+    return rows.join(by_vector, _VECTOR, how).drop(*_VECTOR)
+
+
 def _searchable(vectors: DataFrame) -> DataFrame:
     return vectors.where("size(terms) > 0").drop("counts")
 

@@ -51,8 +51,14 @@ def _moves(graph: DataFrame, total: float) -> DataFrame:
             "share_a < share_b OR share_a = share_b AND xxhash64(a) < xxhash64(b) AS is_smaller",
         )
     )
-    best = offers.where("gain > 0").groupBy("a").agg(F.expr("max(struct(gain, xxhash64(b), b, is_smaller)) AS best"))
-    willing = best.where("best.is_smaller").selectExpr("a AS mover", "best.b AS destination", "best.gain")
+    best = (
+        offers.where("gain > 0")
+        .groupBy("a")
+        .agg(F.expr("max(struct(gain, xxhash64(b), b, is_smaller)) AS best"))
+    )
+    willing = best.where("best.is_smaller").selectExpr(
+        "a AS mover", "best.b AS destination", "best.gain"
+    )
     return willing.join(willing.selectExpr("mover AS destination"), "destination", "left_anti")
 
 

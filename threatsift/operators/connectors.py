@@ -23,7 +23,9 @@ TLP_WHITE = "marking-definition--613f2e26-407d-48c7-9eca-b8e91df99dc9"
 
 def subscriptions(connectors: DataFrame) -> DataFrame:
     """One row per connector and distinct ``handle`` in its comma-separated ``channels``."""
-    handles = F.transform(F.split("channels", ","), lambda entry: F.lower(F.regexp_replace(strip(entry), "^@", "")))
+    handles = F.transform(
+        F.split("channels", ","), lambda entry: F.lower(F.regexp_replace(strip(entry), "^@", ""))
+    )
     return connectors.select(
         "connector_id",
         F.explode(F.array_remove(F.array_distinct(handles), "")).alias("handle"),
@@ -34,14 +36,34 @@ def subscriptions(connectors: DataFrame) -> DataFrame:
 
 def latest_subscribed(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
     """The latest fetches of the channels that ever bore a subscribed handle; no others are shuffled."""
-    subscribed = fetches.select("channel_id", handle()).distinct().join(subscriptions(connectors), "handle", "left_semi")
+    subscribed = (
+        fetches.select("channel_id", handle())
+        .distinct()
+        .join(subscriptions(connectors), "handle", "left_semi")
+    )
     return latest_fetch(fetches.join(materialize(subscribed), "channel_id", "left_semi"))
 
 
+def backlog(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
+    """Per connector and subscribed channel: the messages after its cursor, and their time span."""
+    subscribed = subscriptions(connectors)
+    pending = (
+        _due(latest_subscribed(fetches, connectors), connectors)
+        .groupBy("connector_id", "handle")
+        .agg(
+            F.expr("count(*) AS messages"), F.expr("min(ts) AS oldest"), F.expr("max(ts) AS newest")
+        )
+    )
+    return subscribed.join(pending, ["connector_id", "handle"], "left").selectExpr(
+        "connector_id", "handle AS channel", "nvl(messages, 0) AS messages", "oldest", "newest"
+    )
+
+
 def deliveries(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
     """Each distinct version of a message that a connector is due, identified by ``bundle_id``."""
-    due = messages_since(fetches.select("*", handle()).join(subscriptions(connectors), "handle"), F.col("last_run"))
-    versions = due.groupBy("connector_id", "confidence", *MESSAGE_KEY, F.expr("handle AS channel"), "ts", "text")
+    versions = _due(fetches, connectors).groupBy(
+        "connector_id", "confidence", *MESSAGE_KEY, F.expr("handle AS channel"), "ts", "text"
+    )
     content = F.expr("to_json(struct(unix_micros(ts), channel, text))")
     return versions.agg(F.expr("min(fetched_at) AS fetched_at")).withColumn(
         "bundle_id", stix_id("bundle", "connector_id", *MESSAGE_KEY, content)
@@ -66,7 +88,9 @@ def message_indicators(
             "labels": F.array(F.lit(word), "channel"),
             "description": F.col("text"),
             "valid_from": F.col("ts"),
-            "confidence": F.col("confidence") if "confidence" in fetches.columns else F.lit(DEFAULT_CONFIDENCE),
+            "confidence": F.col("confidence") if "confidence" in fetches.columns else F.lit(
+                DEFAULT_CONFIDENCE
+            ),
             "pattern": F.lit(pattern),
         }
     )
@@ -107,3 +131,8 @@ def message_bundles(
         "bundle_id",
         bundle.alias("bundle_json"),
     )
+
+
+def _due(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
+    subscribed = fetches.select("*", handle()).join(subscriptions(connectors), "handle")
+    return messages_since(subscribed, F.col("last_run"))

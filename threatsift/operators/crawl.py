@@ -50,6 +50,13 @@ def resolve(channels: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def channel_history(fetches: DataFrame, channels: DataFrame) -> DataFrame:
+    """All fetches of the channels with the given handles, in whatever case the archive has them."""
+    return (
+        fetches.select("*", messages.handle()).join(channels, "handle", "left_semi").drop("handle")
+    )
+
+
 def kept_messages(fetches: DataFrame, settings: CrawlSettings, *columns: ColumnOrName) -> DataFrame:
     """What a crawl would keep of every channel: the keyword matches among its newest messages.
 
@@ -73,9 +80,13 @@ def walk_mentions(kept: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
 
     ``source_title`` names the channel of the previous depth that mentioned the handle last.
     """
-    found = level = materialize(seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title"))
+    found = level = materialize(
+        seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title")
+    )
     for depth in range(1, steps + 1):
-        new = last_mentions(kept.join(level, "handle", "left_semi")).join(found, "handle", "left_anti")
+        new = last_mentions(kept.join(level, "handle", "left_semi")).join(
+            found, "handle", "left_anti"
+        )
         level, size = materialize_counted(new.withColumn("depth", F.lit(depth)))
         if not size:
             break
@@ -120,7 +131,9 @@ def registry(crawl_log: DataFrame, hosts: Sequence[str] = LINK_HOSTS) -> DataFra
     entries = crawl_log.where("entry_kind IN ('discovered', 'processed')").withColumn(
         "handle", link_handle("link", hosts)
     )
-    if_titled = "IF(entry_kind = 'discovered' AND source_title != '', struct(logged_at, entry_id), NULL)"
+    if_titled = (
+        "IF(entry_kind = 'discovered' AND source_title != '', struct(logged_at, entry_id), NULL)"
+    )
     states = entries.groupBy("handle").agg(
         F.expr("count_if(entry_kind = 'discovered') AS discoveries"),
         F.expr("bool_or(entry_kind = 'processed') AS processed"),
@@ -140,7 +153,9 @@ def frontier(channels: DataFrame, fetches: DataFrame) -> DataFrame:
 def merge_registries(first: DataFrame, second: DataFrame) -> DataFrame:
     """The handles of both: ``processed`` if either says so, by preference with the second's title."""
     columns = ("handle", "processed", "source_title")
-    joined = first.select(*columns).join(second.select(*columns).toDF("handle", "done", "title"), "handle", "full")
+    joined = first.select(*columns).join(
+        second.select(*columns).toDF("handle", "done", "title"), "handle", "full"
+    )
     return joined.selectExpr(
         "handle", "greatest(processed, done) AS processed", "nvl(title, source_title) AS source_title"
     )

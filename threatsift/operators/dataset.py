@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,31 @@ def with_record_keys(records: DataFrame, copies_per_task: int = _COPIES_PER_TASK
     )
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     further_runs = runs.where(f"copies > {copies_per_task} AND run_start > 1")
-    spread = runs.where("run_start = 1").union(further_runs.repartition(tasks, "digest", "run_start"))
+    spread = runs.where("run_start = 1").union(
+        further_runs.repartition(tasks, "digest", "run_start")
+    )
     occurrence = f"explode(sequence(run_start, least(copies, run_start + {copies_per_task - 1})))"
     return spread.selectExpr("*", f"{occurrence} AS occurrence").selectExpr(
         "concat(digest, '-', occurrence) AS message_key", "occurrence", *columns
     )
 
 
-def conform(records: DataFrame) -> DataFrame:
-    """Add any missing base column as null, and make the free texts encodable strings."""
-    missing = [name for name in (*BASE_COLUMNS, "affiliated_channel") if name not in records.columns]
+def append_by_name(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, repeats included; a column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def conform(records: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Add any missing base column as null, and make the free texts encodable strings.
+
+    ``null_text``, such as 'nan', takes the place of absent texts for tools that expect a word.
+    """
+    missing = [
+        name for name in (*BASE_COLUMNS, "affiliated_channel") if name not in records.columns
+    ]
     complete = records.withColumns({name: F.lit(None).cast("string") for name in missing})
-    return complete.withColumns({name: sanitize(name) for name in _TEXT_COLUMNS})
+    texts = complete.withColumns({name: sanitize(name) for name in _TEXT_COLUMNS})
+    return texts if null_text is None else texts.fillna(null_text, _TEXT_COLUMNS)
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -71,7 +85,9 @@ def typed(records: DataFrame, strict: bool = False) -> DataFrame:
     ts = parse_stored_time("date_text")
     if strict:
         ts = F.coalesce(ts, F.expr("raise_error('Bad date: ' || coalesce(date_text, 'none'))"))
-    scores = F.struct(*(f"shares.{name}" for name in SHARES), known_score("compound").alias("compound"))
+    scores = F.struct(
+        *(f"shares.{name}" for name in SHARES), known_score("compound").alias("compound")
+    )
     return (
         with_unpacked_lists(records)
         .withColumns({"ts": ts, "shares": unpack_shares("sentiment")})
@@ -97,7 +113,9 @@ def offending_records(records: DataFrame) -> DataFrame:
         "bad_ip": invalid_entries("ip_addresses", indicators.is_valid_ip),
         "bad_hash": invalid_entries("hashes", indicators.is_valid_hash),
     }
-    counts = F.map_from_arrays(F.lit(list(checks)), F.array(*(n.cast("long") for n in checks.values())))
+    counts = F.map_from_arrays(
+        F.lit(list(checks)), F.array(*(n.cast("long") for n in checks.values()))
+    )
     problems = F.map_filter(counts, lambda _, entries: entries > 0)
     return records.withColumn("problems", problems).where("size(problems) > 0")
 

@@ -32,11 +32,15 @@ class Adjacency:
         if count <= edges_per_task:
             self._edges = F.broadcast(self._edges)
             return
-        lanes = self._edges.groupBy("source").agg(F.expr(f"ceil(count(*) / {edges_per_task}) AS lanes"))
+        lanes = self._edges.groupBy("source").agg(
+            F.expr(f"ceil(count(*) / {edges_per_task}) AS lanes")
+        )
         hubs, hub_count = materialize_counted(lanes.where("lanes > 1"))
         if hub_count:
             self._hubs = F.broadcast(hubs) if hub_count <= EDGES_PER_TASK else hubs
-            self._edges = materialize(self._in_lanes(self._edges, "pmod(xxhash64(target), {lanes})"))
+            self._edges = materialize(
+                self._in_lanes(self._edges, "pmod(xxhash64(target), {lanes})")
+            )
 
     def follow(self, values: DataFrame) -> DataFrame:
         """Join rows that have a ``source`` to the edges that leave it."""
@@ -47,10 +51,14 @@ class Adjacency:
 
     def _in_lanes(self, rows: DataFrame, lane: str) -> DataFrame:
         with_lanes = rows.join(self._hubs, "source", "left")
-        return with_lanes.withColumn("lane", F.expr(lane.format(lanes="nvl(lanes, 1)"))).drop("lanes")
+        return with_lanes.withColumn(
+            "lane", F.expr(lane.format(lanes="nvl(lanes, 1)"))
+        ).drop("lanes")
 
 
-def shortest_paths(edges: DataFrame, seeds: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, seeds: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every ``node`` that directed edges lead to from the nodes of ``seeds``, however far.
 
     ``hops`` is its least distance from a seed, and ``origin`` the smallest seed at that distance.
@@ -92,8 +100,12 @@ def page_rank(
     pool, holds it: the pool pays every node, and with each payment along any edge the pool is
     credited the part that the receiver will not pass on. An iteration is then one join and sum.
     """
-    outgoing = nodes.selectExpr("node AS source", "0D AS weight").union(edges.select("source", "weight"))
-    senders, size = materialize_counted(outgoing.groupBy("source").agg(F.sum("weight").alias("total")))
+    outgoing = nodes.selectExpr("node AS source", "0D AS weight").union(
+        edges.select("source", "weight")
+    )
+    senders, size = materialize_counted(
+        outgoing.groupBy("source").agg(F.sum("weight").alias("total"))
+    )
     size = max(size, 1)
     # Node names get a prefix, which leaves the empty name free for the pool.
     payments = (
@@ -170,7 +182,9 @@ def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     first = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS candidate")
-    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader"))
+    return ends.groupBy("node").agg(
+        F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader")
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

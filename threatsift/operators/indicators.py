@@ -27,7 +27,11 @@ _SKETCH_BITS = 14
 def with_indicators(fetches: DataFrame) -> DataFrame:
     """Add ``indicators``, the text's array of ``(kind, value)`` with repeats and case kept."""
     lists = indicators.collection_lists("text")
-    return fetches.withColumns(lists).withColumn("indicators", indicators.typed_indicators()).drop(*lists)
+    return (
+        fetches.withColumns(lists)
+        .withColumn("indicators", indicators.typed_indicators())
+        .drop(*lists)
+    )
 
 
 def sightings(fetches: DataFrame) -> DataFrame:
@@ -55,7 +59,9 @@ def catalog(fetches: DataFrame) -> DataFrame:
 
 def known_sightings(fetches: DataFrame, known: DataFrame) -> DataFrame:
     """How often each known pattern was posted, and how often before its ``valid_from``."""
-    posted = sightings(fetches).select("channel_id", "ts", F.lower(indicator_pattern()).alias("folded"))
+    posted = sightings(fetches).select(
+        "channel_id", "ts", F.lower(indicator_pattern()).alias("folded")
+    )
     seen = (
         posted.join(known.selectExpr("pattern", "valid_from", "lower(pattern) AS folded"), "folded")
         .groupBy("pattern")
@@ -65,7 +71,9 @@ def known_sightings(fetches: DataFrame, known: DataFrame) -> DataFrame:
     return everything.fillna(0, ["messages", "channels", "earlier_messages"])
 
 
-def channels_sharing(fetches: DataFrame, max_channels: int = RARE_CHANNELS, min_shared: int = 2) -> DataFrame:
+def channels_sharing(
+    fetches: DataFrame, max_channels: int = RARE_CHANNELS, min_shared: int = 2
+) -> DataFrame:
     """Pairs of channels with at least ``min_shared`` rare indicators in common, and their Jaccard index."""
     rare = materialize(_rare(sightings(fetches), max_channels).select("channels"))
     totals = materialize(rare.selectExpr("explode(channels) AS channel").groupBy("channel").count())
@@ -79,7 +87,9 @@ def channels_sharing(fetches: DataFrame, max_channels: int = RARE_CHANNELS, min_
     return (
         pairs.join(totals.toDF("channel_a", "total_a"), "channel_a")
         .join(totals.toDF("channel_b", "total_b"), "channel_b")
-        .selectExpr("channel_a", "channel_b", "shared", "shared / (total_a + total_b - shared) AS jaccard")
+        .selectExpr(
+            "channel_a", "channel_b", "shared", "shared / (total_a + total_b - shared) AS jaccard"
+        )
     )
 
 
@@ -114,7 +124,9 @@ def distinct_by_month(fetches: DataFrame) -> DataFrame:
     """Per month and kind: exact occurrences, and estimates of the distinct values then and so far."""
     latest = latest_fetch(with_indicators(fetches), utc_month("ts").alias("month"), "indicators")
     months = latest.selectExpr("month", "inline(indicators)").groupBy("month", "kind").agg(
-        F.expr("count(*) AS occurrences"), F.expr(f"hll_sketch_agg(lower(value), {_SKETCH_BITS}) AS sketch")
+        F.expr("count(*) AS occurrences"), F.expr(
+            f"hll_sketch_agg(lower(value), {_SKETCH_BITS}) AS sketch"
+        )
     )
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY kind ORDER BY month)"
     return months.selectExpr(
@@ -130,7 +142,9 @@ def ip_candidates(fetches: DataFrame) -> DataFrame:
     """Everything that looks like an IP address, case kept, with whether it is one and its counts."""
     found = F.concat(indicators.ipv4_candidates("text"), indicators.ipv6_addresses("text"))
     latest = latest_fetch(fetches, found.alias("candidates"))
-    per_message = latest.withColumn("candidate", F.explode("candidates")).groupBy(*MESSAGE_KEY, "candidate")
+    per_message = latest.withColumn("candidate", F.explode("candidates")).groupBy(
+        *MESSAGE_KEY, "candidate"
+    )
     return per_message.count().groupBy("candidate").agg(
         F.expr("IF(contains(candidate, ':'), 'ipv6', 'ipv4') AS family"),
         indicators.is_valid_ip("candidate").alias("is_valid"),
@@ -145,8 +159,12 @@ def _rare(posted: DataFrame, max_channels: int) -> DataFrame:
     One channel past the limit already proves an indicator common, so no list grows beyond that.
     """
     posters = posted.select("kind", "value", "channel_id").distinct()
-    enough = top_per_group(posters, ["kind", "value"], ["channel_id"], max_channels + 1, "place", "channel_id")
-    listed = enough.groupBy("kind", "value").agg(F.expr("sort_array(collect_list(channel_id)) AS channels"))
+    enough = top_per_group(
+        posters, ["kind", "value"], ["channel_id"], max_channels + 1, "place", "channel_id"
+    )
+    listed = enough.groupBy("kind", "value").agg(
+        F.expr("sort_array(collect_list(channel_id)) AS channels")
+    )
     return listed.where(f"size(channels) <= {max_channels}")
 
 

@@ -8,16 +8,16 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.expressions import constant_array
 from threatsift.functions.levels import is_high, known_score
-from threatsift.functions.text import terms
 from threatsift.operators.clustering import Corpus
-from threatsift.operators.tfidf import Vectorizer, vector_indices
-from threatsift.sources.scratch import materialize, materialize_observed
+from threatsift.operators.tfidf import Vectorizer, tokenize
+from threatsift.sources.scratch import checkpoint, materialize_counted, materialize_observed
 
 _HASHED_TERMS = 2**16
 _CLASSIFIER_PENALTY = 5.0
@@ -34,39 +34,47 @@ def train_threat_classifier(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression from the terms that a ``message`` has to its ``label``."""
     # One empty example of each class keeps the fit defined when the data lacks a class.
     prior = examples.sparkSession.sql("VALUES ('', 0), ('', 1)")
-    features = _hashed_terms(examples.select("message", "label").union(prior)).drop("message")
-    training, seen = materialize_observed(features, size=F.count("*"))
-    penalty = _CLASSIFIER_PENALTY / seen["size"]
-    return LogisticRegression(maxIter=30, tol=1e-4, regParam=penalty, standardization=False).fit(training)
+    features = _hashed_terms(examples.select("message", "label").union(prior))
+    training, size = materialize_counted(features)
+    penalty = _CLASSIFIER_PENALTY / size
+    return LogisticRegression(
+        maxIter=30, tol=1e-4, regParam=penalty, standardization=False
+    ).fit(training)
 
 
 def with_threat_probability(messages: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``probability`` of a high threat.
+    """Replace ``message`` by the ``probability`` of a high threat.
 
     It is rounded, because the last digits of a distributed fit depend on which task ends first.
     """
     probability = F.round(vector_to_array("probability")[1], 5).alias("probability")
-    return model.transform(_hashed_terms(messages)).select(*messages.columns, probability)
+    return model.transform(_hashed_terms(messages)).select(
+        *messages.drop("message").columns, probability
+    )
 
 
-def term_valences(documents: DataFrame, vectorizer: Vectorizer, penalty: float = 1.0) -> DataFrame:
+def term_valences(documents: DataFrame, stop_words: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Ridge regression from term weights to the stored score: one row per vocabulary ``term``.
 
     It minimises the squared errors plus ``penalty`` times the squared coefficients.
     """
-    scored = documents.where("compound BETWEEN -1 AND 1").selectExpr("message", "compound AS label")
-    training, labels = materialize_observed(
-        vectorizer.count(scored), size=F.count("*"), mean=F.avg("label"), spread=F.stddev_pop("label")
+    labelled = documents.selectExpr(
+        "message", "IF(compound BETWEEN -1 AND 1, compound, NULL) AS label"
+    )
+    tokenized, labels = materialize_observed(
+        tokenize(labelled), size=F.count("label"), mean=F.avg("label"), spread=F.stddev_pop("label")
     )
+    vectorizer = Vectorizer(tokenized, stop_words)
+    training = vectorizer.count(tokenized.where("label IS NOT NULL"))
     coefficients, intercept = [0.0] * len(vectorizer.terms), labels["mean"] or 0.0
     if vectorizer.terms and (labels["spread"] or 0.0) > 1e-9:
         # MLlib averages the errors and divides its penalty by the spread of the labels.
         strength = penalty * labels["spread"] / labels["size"]
         ridge = LinearRegression(solver="normal", regParam=strength, standardization=False)
-        model = ridge.fit(vectorizer.weigh(training))
+        model = ridge.fit(_ml_features(vectorizer.weigh(training), len(vectorizer.terms), "label"))
         coefficients, intercept = model.coefficients.toArray().tolist(), model.intercept
 
-    uses = training.select(F.explode(vector_indices("counts")).alias("index")).groupBy("index").count()
+    uses = training.selectExpr("explode(terms) AS index").groupBy("index").count()
     fitted = documents.sparkSession.tvf.posexplode(constant_array(coefficients, "double"))
     return fitted.toDF("index", "coefficient").join(uses, "index", "left").select(
         vectorizer.term("index").alias("term"),
@@ -83,8 +91,9 @@ def topics(corpus: Corpus, topic_count: int = 8, seed: int = 1) -> DataFrame:
     if corpus.vectorizer.terms and topic_count > 1:
         # The starting centres are drawn by position, so the layout must not depend on the cluster.
         tasks = int((corpus.size / _ROWS_PER_TASK) ** 0.6) + 1
-        arranged = vectors.select("id", "counts", "copies").repartition(tasks, "id").sortWithinPartitions("id")
-        model = KMeans(k=topic_count, seed=seed, weightCol="copies").fit(corpus.vectorizer.weigh(arranged))
+        arranged = vectors.repartition(tasks, "id").sortWithinPartitions("id")
+        features = checkpoint(_ml_features(arranged, centres.shape[1], "copies"))
+        model = KMeans(k=topic_count, seed=seed, weightCol="copies").fit(features)
         centres = np.resize(model.clusterCenters(), centres.shape)
 
     while True:
@@ -92,14 +101,25 @@ def topics(corpus: Corpus, topic_count: int = 8, seed: int = 1) -> DataFrame:
         means, sizes = _topic_means(assigned, centres.shape)
         outlier = None if sizes.all() else assigned.orderBy(F.desc("distance"), "id").first()
         if outlier is None or outlier.distance < _SAME_POINT:
-            return corpus.label_rows(materialize(_assign(vectors, centres, means).select("id", "topic", "distance")))
+            return corpus.label_rows(
+                _assign(vectors, centres, means).select("id", "topic", "distance")
+            )
         # A topic that won no row starts again from the row that is served worst.
         centres[sizes.argmin()] = np.bincount(outlier.terms, outlier.weights, centres.shape[1])
 
 
 def _hashed_terms(messages: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="words", outputCol="features")
-    return hashing.transform(messages.withColumn("words", terms("message"))).drop("words")
+    hashing = HashingTF(
+        numFeatures=_HASHED_TERMS, binary=True, inputCol="words", outputCol="features"
+    )
+    return hashing.transform(tokenize(messages)).drop("words")
+
+
+def _ml_features(vectors: DataFrame, size: int, extra: str) -> DataFrame:
+    """One column and, as ``features``, MLlib's sparse vectors. Arrow only relabels their type."""
+    layout = f"struct(0Y AS type, {size} AS size, terms AS indices, weights AS values) AS features"
+    schema = vectors.select(extra).schema.add("features", VectorUDT())
+    return vectors.selectExpr(extra, layout).mapInArrow(lambda batches: batches, schema)
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:

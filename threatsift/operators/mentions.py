@@ -70,7 +70,9 @@ class MentionGraph:
     def networks(self) -> DataFrame:
         """The ``network`` of each channel: all that mentions in either direction connect it with."""
         edges = self._links().selectExpr("source AS a", "target AS b")
-        components = graph.connected_components(edges.union(self.channels().select("handle", "handle")))
+        components = graph.connected_components(
+            edges.union(self.channels().select("handle", "handle"))
+        )
         return graph.with_group_size(components.toDF("handle", "network"), "network", "channels")
 
     def communities(self) -> DataFrame:

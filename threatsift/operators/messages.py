@@ -57,7 +57,9 @@ def mask_irrelevant(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return fetches.withColumn("text", relevant).withColumn("is_match", F.isnotnull("text"))
 
 
-def latest_matches(fetches: DataFrame, keywords: Sequence[str], *columns: ColumnOrName) -> DataFrame:
+def latest_matches(
+    fetches: DataFrame, keywords: Sequence[str], *columns: ColumnOrName
+) -> DataFrame:
     """The given columns of the messages whose latest fetch contains a keyword."""
     latest = latest_fetch(mask_irrelevant(fetches, keywords), "is_match", *columns)
     return latest.where("is_match").drop("is_match")
@@ -89,7 +91,9 @@ def to_base_columns(fetches: DataFrame) -> DataFrame:
 
 def with_packed_indicators(rows: DataFrame, text: str) -> DataFrame:
     """Add the :data:`LIST_COLUMNS`: the text's indicators by collection rules, comma-joined."""
-    return rows.withColumns({name: pack_list(found) for name, found in collection_lists(text).items()})
+    return rows.withColumns(
+        {name: pack_list(found) for name, found in collection_lists(text).items()}
+    )
 
 
 def enrich(fetches: DataFrame, scorer: Scorer) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threatsift.operators import signatures
 from threatsift.operators.graph import smallest_connected
-from threatsift.sources.scratch import materialize, materialize_observed
+from threatsift.sources.scratch import materialize_observed
 
 # Turns a cell and the pairs found in it (left rows, right rows, cosines) into result rows.
 Reducer = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
@@ -34,7 +34,7 @@ _PAIR_SCHEMA = "a long, b long, cosine double, copies_a long, copies_b long"
 class NeighbourSearch:
     """A search over distinct non-zero vectors: ``id``, ``copies``, ``terms`` and ``weights``.
 
-    Tables of vectors are read twice, so they should be materialized. ``size`` is roughly the
+    Tables of vectors are read several times, so they should be materialized. ``size`` is roughly the
     number of vectors; like the last two fields, it affects the cost and never an exact result.
     """
 
@@ -58,11 +58,13 @@ class NeighbourSearch:
         """What density clustering needs to know about the pairs, without listing them all.
 
         A row with a null ``b`` adds ``nearby`` copies to the neighbourhood of vector ``a``. The
-        other rows are pairs: enough to connect the same dense vectors as all pairs would, and
-        every pair that involves a vector with fewer than ``min_points`` copies in reach.
+        other rows are links: every pair with a vector that has fewer than ``min_points`` copies
+        in reach, and shortcuts that connect the other, dense vectors just as their pairs would.
         """
         condense = partial(_density_links, min_points=min_points)
-        return self._self_join(self._signatures(self.vectors), condense, "a long, b long, nearby long")
+        return self._self_join(
+            self._signatures(self.vectors), condense, "a long, b long, nearby long"
+        )
 
     def matches(self, probes: DataFrame, label: str) -> DataFrame:
         """For each vector of ``probes`` with neighbours here: its ``id``, their copies as
@@ -84,7 +86,9 @@ class NeighbourSearch:
             self.vectors.selectExpr("*", "false AS is_left"), allowMissingColumns=True
         )
         schema = f"id long, {label} long, matches long, best_cosine double"
-        per_cell = self._compare(entries, vectors, ["id", "is_left"], partial(_matches, label=label), schema)
+        per_cell = self._compare(
+            entries, vectors, ["id", "is_left"], partial(_matches, label=label), schema
+        )
         return per_cell.groupBy("id").agg(
             F.min(label).alias(label),
             F.sum("matches").alias("matches"),
@@ -108,7 +112,6 @@ class NeighbourSearch:
         def solve(cell: pa.Table) -> pa.Table:
             return reduce(cell, *_neighbours(cell, min_cosine))
 
-        entries = materialize(entries.drop("is_deepest"))
         sizes = entries.groupBy("bucket").agg(
             F.expr(f"ceil(count_if(is_left) / {self.tile_size}) AS left_tiles"),
             F.expr(f"ceil(count_if(is_right) / {self.tile_size}) AS right_tiles"),
@@ -130,7 +133,7 @@ class NeighbourSearch:
             IF(is_left, sequence(left_tile * right_tiles, (left_tile + 1) * right_tiles - 1), array()),
             IF(is_right, sequence(right_tile, left_tiles * right_tiles - 1, right_tiles), array())))"""
         tiled = placed.selectExpr("*", f"{tiles} AS tile").selectExpr(
-            "* EXCEPT (is_left, is_right, left_tile, right_tile, left_tiles, right_tiles, size)",
+            "* EXCEPT (is_deepest, is_left, is_right, left_tile, right_tile, left_tiles, right_tiles, size)",
             "tile DIV right_tiles = left_tile AS is_left",
             "tile % right_tiles = right_tile AS is_right",
             "is_left AND is_right AS on_both_sides",
@@ -201,4 +204,6 @@ def _matches(
     totals = found.group_by("id", use_threads=False).aggregate(
         [(label, "min"), ("copies", "sum"), ("cosine", "max")]
     )
-    return totals.rename_columns({f"{label}_min": label, "copies_sum": "matches", "cosine_max": "best_cosine"})
+    return totals.rename_columns(
+        {f"{label}_min": label, "copies_sum": "matches", "cosine_max": "best_cosine"}
+    )

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from threatsift.functions.indicators import analysis_lists
-from threatsift.functions.levels import LEVEL_COUNTS, collection_level, known_score, level_counts
+from threatsift.functions.levels import (
+    LEVEL_COUNTS,
+    LEVELS,
+    collection_level,
+    known_score,
+    level_counts,
+)
 from threatsift.functions.packing import packed_length
 from threatsift.functions.times import parse_stored_time, stored_time_text, utc_day, utc_month
 from threatsift.operators.ordering import number_rows, ranked_top
@@ -104,16 +110,28 @@ def headline_figures(channels: DataFrame) -> DataFrame:
     )
 
 
+def level_distribution(facts: DataFrame) -> DataFrame:
+    """The ``messages`` of each ``threat_level``; a level that does not occur has 0."""
+    pairs = ", ".join(f"'{level}', {level.lower()}" for level in LEVELS)
+    return facts.agg(*level_counts()).selectExpr(
+        f"stack({len(LEVELS)}, {pairs}) AS (threat_level, messages)"
+    )
+
+
 def overview(channels: DataFrame) -> DataFrame:
     """The :func:`headline_figures` for display, with the busiest channels as lines of text."""
     line = "channel_name || ': ' || messages"
     lines = _as_list(top_channels(channels), "-messages, channel_name", line)
-    return _with_date_texts(headline_figures(channels)).withColumn("top_channels", F.array_join(lines, "\n"))
+    return _with_date_texts(headline_figures(channels)).withColumn(
+        "top_channels", F.array_join(lines, "\n")
+    )
 
 
 def top_threats(facts: DataFrame, limit: int = TOP_THREATS) -> DataFrame:
     """The most negative high threats by ``rank``: an excerpt, and the whole text's indicators."""
-    high = facts.where("threat_level = 'High'").select("row_id", "compound", "message", "channel_name", "ts")
+    high = facts.where("threat_level = 'High'").select(
+        "row_id", "compound", "message", "channel_name", "ts"
+    )
     return ranked_top(high, ["compound", "row_id"], limit).select(
         "rank",
         "row_id",
@@ -135,7 +153,9 @@ def threat_report(channels: DataFrame, threats: DataFrame, generated_at: str) ->
     return figures.select(
         F.expr(f"struct({', '.join(_SUMMARY_FIELDS)}) AS summary"),
         _as_list(threats, "rank", threat).alias("top_threats"),
-        _as_list(top_channels(channels), "-messages, channel_name", channel).alias("channel_statistics"),
+        _as_list(top_channels(channels), "-messages, channel_name", channel).alias(
+            "channel_statistics"
+        ),
         F.struct(*_IOC_TOTALS).alias("ioc_summary"),
         F.lit(generated_at).alias("generated_at"),
     )
@@ -143,7 +163,9 @@ def threat_report(channels: DataFrame, threats: DataFrame, generated_at: str) ->
 
 def report_leaves(report: DataFrame) -> DataFrame:
     """Every value of a nested report with its ``path``, such as ``top_threats.0.urls.1``."""
-    fields = (_leaves(f"`{field.name}`", field.dataType, f"'{field.name}'", 0) for field in report.schema)
+    fields = (
+        _leaves(f"`{field.name}`", field.dataType, f"'{field.name}'", 0) for field in report.schema
+    )
     return report.selectExpr(f"inline(concat({', '.join(fields)}))")
 
 
@@ -168,12 +190,16 @@ def monthly_rollup(facts: DataFrame) -> DataFrame:
 
 def score_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per channel of stored records, three quantiles of the stored score, from a mergeable sketch."""
-    scores = records.select(F.lower("channel_name").alias("channel_name"), known_score("compound").alias("score"))
+    scores = records.select(
+        F.lower("channel_name").alias("channel_name"), known_score("compound").alias("score")
+    )
     sketched = scores.dropna().groupBy("channel_name").agg(
         F.expr("count(*) AS messages"),
         F.expr(f"percentile_approx(score, array(0.1, 0.5, 0.9), {accuracy}) AS at"),
     )
-    return sketched.selectExpr("channel_name", "messages", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90")
+    return sketched.selectExpr(
+        "channel_name", "messages", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90"
+    )
 
 
 def _busiest_first() -> list[Column]:
@@ -187,7 +213,9 @@ def _with_date_texts(figures: DataFrame) -> DataFrame:
 
 def _as_list(top_rows: DataFrame, order: str, item: str) -> Column:
     """A few top rows as one ordered array, usable as a value in another query."""
-    return top_rows.selectExpr(f"sort_array(collect_list(struct({order}, {item} AS item))).item").scalar()
+    return top_rows.selectExpr(
+        f"sort_array(collect_list(struct({order}, {item} AS item))).item"
+    ).scalar()
 
 
 def _leaves(value: str, data_type: DataType, path: str, depth: int) -> str:

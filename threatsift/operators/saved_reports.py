@@ -63,7 +63,9 @@ def channel_history(files: DataFrame) -> DataFrame:
 
     entries = (
         _analyses(files)
-        .selectExpr("report_id", "saved_at", "posexplode(report.channel_statistics) AS (place, entry)")
+        .selectExpr(
+            "report_id", "saved_at", "posexplode(report.channel_statistics) AS (place, entry)"
+        )
         .selectExpr(
             "report_id",
             "place + 1 AS position",
@@ -77,7 +79,9 @@ def channel_history(files: DataFrame) -> DataFrame:
         )
     )
     previous = {"previous_messages": "messages", "previous_mean": "mean_compound"}
-    return with_previous(materialize(entries), ["channel_name"], ["saved_at", "report_id", "position"], previous)
+    return with_previous(
+        materialize(entries), ["channel_name"], ["saved_at", "report_id", "position"], previous
+    )
 
 
 def newest_analysis(files: DataFrame, tie_breaker: str) -> DataFrame:
@@ -103,7 +107,9 @@ def digests(files: DataFrame) -> DataFrame:
         length("Hashes", "hashes"),
         "'---'",
     ]
-    blocks = f"transform(slice(report.top_threats, 1, {TOP_THREATS}), threat -> {_text(threat_lines)})"
+    blocks = (
+        f"transform(slice(report.top_threats, 1, {TOP_THREATS}), threat -> {_text(threat_lines)})"
+    )
     report_lines = [
         "'Threat Intelligence Report'",
         "repeat('-', 25)",
@@ -121,7 +127,9 @@ def digests(files: DataFrame) -> DataFrame:
     ]
     return (
         _analyses(files)
-        .withColumn("top_threats_text", F.expr(rf"nvl(array_join({blocks}, '\n'), 'No top threats found.')"))
+        .withColumn(
+            "top_threats_text", F.expr(rf"nvl(array_join({blocks}, '\n'), 'No top threats found.')")
+        )
         .withColumn("description", F.expr(_text(report_lines)))
         .drop("report", "content")
     )

@@ -102,7 +102,9 @@ def level_drift(stored: DataFrame, scorer: Scorer) -> DataFrame:
         .groupBy("stored_level", analysis_level("compound").alias("new_level"))
         .agg(F.count("*").alias("messages"))
     )
-    return moves.selectExpr("*", "messages / sum(messages) OVER (PARTITION BY stored_level) AS share")
+    return moves.selectExpr(
+        "*", "messages / sum(messages) OVER (PARTITION BY stored_level) AS share"
+    )
 
 
 def term_contributions(messages: DataFrame, scorer: LexiconScorer) -> DataFrame:

@@ -60,7 +60,9 @@ class Producer:
 def ioc_occurrences(records: DataFrame) -> DataFrame:
     """One row per entry of a stored record's indicator lists: ``position``, ``kind`` and ``value``."""
     entries = with_unpacked_lists(records).select("*", F.posexplode(typed_indicators()))
-    return entries.selectExpr("* EXCEPT (urls, ip_addresses, hashes, pos, col)", "pos AS position", "col.*")
+    return entries.selectExpr(
+        "* EXCEPT (urls, ip_addresses, hashes, pos, col)", "pos AS position", "col.*"
+    )
 
 
 def indicators(dated_records: DataFrame, key: str = "row_id") -> DataFrame:
@@ -88,8 +90,12 @@ def actors_and_campaigns(dated_records: DataFrame, campaign_is_source: bool = Fa
         .groupBy(F.expr("channel_name AS actor_name"))
         .agg(F.expr("min(ts) AS first_seen"), F.expr("max(ts) AS last_seen"))
     )
-    kinds = {"actor_id": "threat-actor", "campaign_id": "campaign", "relationship_id": "relationship"}
-    source, target = ("campaign_id", "actor_id") if campaign_is_source else ("actor_id", "campaign_id")
+    kinds = (
+        {"actor_id": "threat-actor", "campaign_id": "campaign", "relationship_id": "relationship"}
+    )
+    source, target = (
+        ("campaign_id", "actor_id") if campaign_is_source else ("actor_id", "campaign_id")
+    )
     return spans.withColumns({name: stix_id(kind, "actor_name") for name, kind in kinds.items()}).selectExpr(
         "actor_name",
         "'intermediate' AS sophistication",
@@ -133,7 +139,9 @@ class Publication:
         """
         dealt = objects.selectExpr(f"pmod(xxhash64(anchor), {bundle_count}) AS bundle_no", "object")
         at_least_one = dealt.union(objects.sparkSession.sql("SELECT 0L, NULL"))
-        gathered = at_least_one.groupBy("bundle_no").agg(F.expr("sort_array(collect_list(object)) AS content"))
+        gathered = at_least_one.groupBy("bundle_no").agg(
+            F.expr("sort_array(collect_list(object)) AS content")
+        )
         name = F.lit(self.producer.name)
         bundle_id = stix_id("bundle", "bundle_no", F.lit(as_utc(self.published).isoformat()), name)
         return self._wrap(gathered, bundle_id, stix_id("report", name))
@@ -152,13 +160,17 @@ class Publication:
             "object.description",
         )
 
-    def channel_bundles(self, indicator_rows: DataFrame, actors: DataFrame, run_length: int = 100) -> DataFrame:
+    def channel_bundles(
+        self, indicator_rows: DataFrame, actors: DataFrame, run_length: int = 100
+    ) -> DataFrame:
         """Self-contained bundles of one channel each, with at most ``run_length`` of its indicators.
 
         A channel's indicators are taken by ``row_id`` and ``position``. Each bundle's report has
         a label such as ``bundle-0``, which tells its place among the channel's bundles.
         """
-        owned = indicator_rows.where("channel_name != ''").withColumnRenamed("channel_name", "actor_name")
+        owned = indicator_rows.where("channel_name != ''").withColumnRenamed(
+            "channel_name", "actor_name"
+        )
         runs = (
             number_rows(owned, ["row_id", "position"], "place", ["actor_name"], start=0)
             .withColumn("object", self._indicator())
@@ -174,14 +186,18 @@ class Publication:
         ids = (stix_id(kind, "bundle_no", "actor_name") for kind in ("bundle", "report"))
         return self._wrap(gathered, *ids, "'bundle-' || bundle_no")
 
-    def _wrap(self, gathered: DataFrame, bundle_id: Column, report_id: Column, *labels: str) -> DataFrame:
+    def _wrap(
+        self, gathered: DataFrame, bundle_id: Column, report_id: Column, *labels: str
+    ) -> DataFrame:
         prepared = gathered.withColumns(
             {
                 "bundle_id": bundle_id,
                 "report_id": report_id,
                 "report_name": F.lit(f"{self.producer.name} Summary"),
                 "report_text": F.lit(self.description),
-                "content": F.array_prepend("content", F.from_json(F.lit(self.producer.identity_json), OBJECT_TYPE)),
+                "content": F.array_prepend(
+                    "content", F.from_json(F.lit(self.producer.identity_json), OBJECT_TYPE)
+                ),
             }
         )
         report = self._object(
@@ -194,7 +210,9 @@ class Publication:
             object_refs="content.id",
         )
         return prepared.select(
-            F.expr("'bundle' AS type"), F.expr("bundle_id AS id"), F.array_append("content", report).alias("objects")
+            F.expr("'bundle' AS type"), F.expr("bundle_id AS id"), F.array_append(
+                "content", report
+            ).alias("objects")
         )
 
     def _indicator(self) -> Column:
@@ -213,8 +231,21 @@ class Publication:
         traits = ("sophistication", "resource_level", "primary_motivation")
         return F.array(
             self._object("threat-actor", *traits, id="actor_id", name="actor_name"),
-            self._object("campaign", "first_seen", "last_seen", "objective", id="campaign_id", name="campaign_name"),
-            self._object("relationship", "relationship_type", "source_ref", "target_ref", id="relationship_id"),
+            self._object(
+                "campaign",
+                "first_seen",
+                "last_seen",
+                "objective",
+                id="campaign_id",
+                name="campaign_name",
+            ),
+            self._object(
+                "relationship",
+                "relationship_type",
+                "source_ref",
+                "target_ref",
+                id="relationship_id",
+            ),
         )
 
     def _object(self, object_type: str, *copied: str, **computed: str) -> Column:
@@ -228,7 +259,10 @@ class Publication:
             **{name: name for name in copied},
             **computed,
         }
-        fields = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in PROPERTIES.items())
+        fields = (
+            f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}"
+            for name, kind in PROPERTIES.items()
+        )
         return F.expr(f"struct({', '.join(fields)})")
 
     def _now(self) -> str:

@@ -1,9 +1,13 @@
-"""Messages as unit vectors of TF-IDF weights over the most frequent terms."""
+"""Messages as unit vectors of TF-IDF weights over the most frequent terms.
+
+A vector is three parallel arrays: ascending term indices ``terms``, ``counts`` and ``weights``.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,71 +17,105 @@ from threatsift.functions.text import terms
 VOCABULARY_SIZE = 1_000
 
 
-def fit_vocabulary(documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` commonest terms of the messages, with ``total_count``, ``doc_count`` and ``idf``."""
-    # Each text is counted twice over, as all its terms and as its distinct ones. That gives both
-    # counts from one aggregation, whose shuffle carries terms and not documents.
-    tallies = (
-        documents.select(terms("message").alias("terms"))
-        .selectExpr("posexplode(array(terms, array_distinct(terms))) AS (is_distinct, terms)")
-        .selectExpr("is_distinct", "explode(terms) AS term")
+def tokenize(documents: DataFrame) -> DataFrame:
+    """Replace ``message`` by ``words``, the terms of its cleaned text."""
+    return documents.withColumn("words", terms("message")).drop("message")
+
+
+def fit_vocabulary(
+    tokenized: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """The ``size`` commonest terms, with their ``total_count``, ``doc_count`` and ``idf``."""
+    # Each text is counted as all its words and again as its distinct ones plus a null, which so
+    # counts the documents. One aggregation then gives everything, and shuffles terms, not texts.
+    lists = "array(words, array_append(array_distinct(words), string(NULL)))"
+    counts = (
+        tokenized.selectExpr(f"posexplode({lists}) AS (is_distinct, words)")
+        .selectExpr("is_distinct", "explode(words) AS term")
+        .groupBy("term")
+        .agg(F.expr("sum(1 - is_distinct) AS total_count"), F.expr("sum(is_distinct) AS doc_count"))
     )
-    counts = tallies.groupBy("term").agg(
-        F.expr("sum(1 - is_distinct) AS total_count"), F.expr("sum(is_distinct) AS doc_count")
+    return (
+        counts.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
+        .orderBy(F.isnotnull("term"), F.desc("total_count"), "term")
+        .limit(size + 1)
+        .selectExpr("max(doc_count) AS documents", "collect_list(struct(*)) AS entries")
+        .selectExpr("documents", "inline(entries)")
+        .where("term IS NOT NULL")
+        .selectExpr("* EXCEPT (documents)", "ln((1 + documents) / (1 + doc_count)) + 1 AS idf")
     )
-    candidates = counts.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
-    document_count = documents.agg(F.count("*")).scalar()
-    idf = F.ln((document_count + 1) / F.expr("doc_count + 1")) + 1
-    return candidates.orderBy(F.desc("total_count"), "term").limit(size).withColumn("idf", idf)
 
 
 class Vectorizer:
-    """A fitted vocabulary, applied to texts without a shuffle.
+    """A fitted vocabulary, which turns tokenized texts into vectors without a shuffle.
 
-    Terms are indexed from the rarest to the commonest, which the neighbour search relies on for
+    Terms are indexed from the rarest to the commonest. The neighbour search relies on that for
     its speed, though not for its result.
     """
 
-    def __init__(self, documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> None:
-        vocabulary = fit_vocabulary(documents, stop_words, size).collect()
+    def __init__(
+        self, tokenized: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
+    ) -> None:
+        vocabulary = fit_vocabulary(tokenized, stop_words, size).collect()
         vocabulary.sort(key=lambda entry: (entry.doc_count, entry.term))
         self.terms = [entry.term for entry in vocabulary]
-        # MLlib refuses an empty vocabulary. No text has the empty term.
-        self._counter = CountVectorizerModel.from_vocabulary(self.terms or [""], "words", "counts")
-        idf = Vectors.dense([entry.idf for entry in vocabulary] or [0.0])
-        self._scaler = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="scaled")
-        self._normalizer = Normalizer(inputCol="scaled", outputCol="features")
-
-    def count(self, documents: DataFrame) -> DataFrame:
-        """Replace ``message`` by ``counts``, a sparse vector of how often it has each term."""
-        words = documents.withColumn("words", terms("message"))
-        return self._counter.transform(words).drop("message", "words")
+        self._idf = np.array([entry.idf for entry in vocabulary])
+
+    def count(self, tokenized: DataFrame) -> DataFrame:
+        """Replace ``words`` by the vocabulary ``terms`` among them and their ``counts``."""
+        known = pa.array(self.terms, pa.string())
+
+        def tally(words: pa.Array) -> pa.Array:
+            index = pc.index_in(words.flatten(), known)
+            row = _parent_rows(words)[index.is_valid().to_numpy(zero_copy_only=False)]
+            width = len(known) + 1
+            cells, counts = np.unique(
+                row * width + index.drop_null().to_numpy(), return_counts=True
+            )
+            sizes = np.bincount(cells // width, minlength=len(words))
+            columns = [
+                _as_lists(values.astype(np.int32), sizes) for values in (cells % width, counts)
+            ]
+            return pa.StructArray.from_arrays(columns, ["terms", "counts"])
+
+        tallies = F.arrow_udf(tally, "struct<terms: array<int>, counts: array<int>>")("words")
+        return tokenized.select("*", F.inline(F.array(tallies))).drop("words")
 
     def weigh(self, counted: DataFrame) -> DataFrame:
-        """Add ``features``: the counts times the terms' idf, scaled to length 1."""
-        return self._normalizer.transform(self._scaler.transform(counted)).drop("scaled")
+        """Add ``weights``: the counts times the terms' idf, scaled to length 1."""
+        idf = self._idf
+
+        def unit_weights(indices: pa.Array, counts: pa.Array) -> pa.Array:
+            row = _parent_rows(indices)
+            raw = idf[indices.flatten().to_numpy()] * counts.flatten().to_numpy()
+            return _as_lists(
+                raw / np.sqrt(np.bincount(row, raw * raw))[row], indices.value_lengths().to_numpy()
+            )
+
+        return counted.withColumn(
+            "weights", F.arrow_udf(unit_weights, "array<double>")("terms", "counts")
+        )
 
     def term(self, index: str) -> Column:
         """The term that stands at a vector index."""
         return F.get(constant_array(self.terms, "string"), index)
 
-    def weights(self, documents: DataFrame) -> DataFrame:
+    def weight_rows(self, tokenized: DataFrame) -> DataFrame:
         """One row per ``row_id`` and vocabulary ``term`` in it, with ``term_count`` and ``weight``."""
-        vectors = self.weigh(self.count(documents.select("row_id", "message")))
-        entries = F.arrays_zip(
-            vector_indices("counts").alias("index"),
-            vector_values("counts").cast("array<long>").alias("term_count"),
-            vector_values("features").alias("weight"),
+        entries = self.weigh(self.count(tokenized)).selectExpr(
+            "row_id", "inline(arrays_zip(terms, counts, weights)) AS (index, uses, weight)"
+        )
+        return entries.select(
+            "row_id",
+            self.term("index").alias("term"),
+            F.expr("bigint(uses) AS term_count"),
+            "weight",
         )
-        rows = vectors.select("row_id", F.inline(entries))
-        return rows.select("row_id", self.term("index").alias("term"), "term_count", "weight")
 
 
-def vector_indices(sparse_vector: str) -> Column:
-    """The ascending indices of a sparse vector's entries."""
-    return F.unwrap_udt(sparse_vector).getField("indices")
+def _parent_rows(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
-def vector_values(sparse_vector: str) -> Column:
-    """The values of a sparse vector's entries."""
-    return F.unwrap_udt(sparse_vector).getField("values")
+def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

@@ -28,7 +28,9 @@ def processor_iocs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored message without links and punctuation, as clustering compares it."""
-    return Inputs(spark, data_dir).stored().select("row_id", clean_text("message").alias("clean_text"))
+    return (
+        Inputs(spark, data_dir).stored().select("row_id", clean_text("message").alias("clean_text"))
+    )
 
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,9 @@ def threat_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.overview(materialize(reports.channel_totals(_facts(spark, data_dir))))
 
 
-def threat_report(spark: SparkSession, data_dir: str, generated_at: datetime = datetime(2025, 1, 2)) -> DataFrame:
+def threat_report(
+    spark: SparkSession, data_dir: str, generated_at: datetime = datetime(2025, 1, 2)
+) -> DataFrame:
     """Write the nested JSON threat report, and return every value in it as read back."""
     facts = materialize(_facts(spark, data_dir))
     folder = Inputs(spark, data_dir).output("report")
@@ -57,7 +61,19 @@ def threat_report(spark: SparkSession, data_dir: str, generated_at: datetime = d
 def channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All channels ranked by messages, with their mean tone and indicator totals."""
     ranked = reports.ranked_channels(reports.channel_totals(_facts(spark, data_dir)))
-    return ranked.select("channel_name", "rank", "messages", "mean_compound", "url_count", "ip_count", "hash_count")
+    return ranked.select(
+        "channel_name", "rank", "messages", "mean_compound", "url_count", "ip_count", "hash_count"
+    )
+
+
+def top_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest channels with their tone, threat levels, indicators and active period."""
+    return reports.top_channels(reports.channel_totals(_facts(spark, data_dir)))
+
+
+def threat_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of messages at each threat level, one row per level."""
+    return reports.level_distribution(_facts(spark, data_dir))
 
 
 def top_threats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +85,9 @@ def top_threats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages and the mean tone of each day."""
-    return reports.daily_timeline(_facts(spark, data_dir)).select("day", "messages", "mean_compound")
+    return reports.daily_timeline(_facts(spark, data_dir)).select(
+        "day", "messages", "mean_compound"
+    )
 
 
 def monthly_threat_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +104,9 @@ def process_batches_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the batch files, and return its headline figures."""
     inputs = Inputs(spark, data_dir)
     return analysis.run_analysis(
-        spark, inputs.batch_folder(), inputs.output("analysis"), inputs.base_scorer(), inputs.table("stop_words")
+        spark, inputs.batch_folder(), inputs.output("analysis"), inputs.base_scorer(), inputs.table(
+            "stop_words"
+        )
     )
 
 

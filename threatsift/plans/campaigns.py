@@ -12,14 +12,14 @@ from threatsift.plans.inputs import Inputs
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 commonest terms of the dated stored messages, with their counts and idf."""
     inputs = Inputs(spark, data_dir)
-    return tfidf.fit_vocabulary(inputs.dated(), inputs.table("stop_words"))
+    return tfidf.fit_vocabulary(tfidf.tokenize(inputs.dated()), inputs.table("stop_words"))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated stored message as a unit vector, one row per term."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.dated()
-    return tfidf.Vectorizer(documents, inputs.table("stop_words")).weights(documents)
+    tokenized = tfidf.tokenize(inputs.dated())
+    return tfidf.Vectorizer(tokenized, inputs.table("stop_words")).weight_rows(tokenized)
 
 
 def similar_message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ def match_messages_to_campaigns(spark: SparkSession, data_dir: str) -> DataFrame
     """The archive's keyword matches that belong to a campaign known from the stored dataset."""
     inputs, corpus = Inputs(spark, data_dir), _corpus(spark, data_dir)
     fresh = messages.latest_matches(inputs.fetches(), inputs.keywords(), "text")
-    return corpus.match(corpus.clusters(), fresh.selectExpr(*messages.MESSAGE_KEY, "text AS message"))
+    return corpus.match(
+        corpus.clusters(), fresh.selectExpr(*messages.MESSAGE_KEY, "text AS message")
+    )
 
 
 def message_topics(spark: SparkSession, data_dir: str, topic_count: int = 8) -> DataFrame:

@@ -21,6 +21,12 @@ def normalize_channel_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resolve_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The initial channels with what the archive holds for each, to spot links that lead nowhere."""
+    inputs = Inputs(spark, data_dir)
+    return crawl.resolve(crawl.valid_handles(inputs.table("initial_links")), inputs.fetches())
+
+
 def channel_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The handles that each message mentions or links to."""
     return message_mentions(Inputs(spark, data_dir).fetches())

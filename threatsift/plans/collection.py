@@ -10,6 +10,14 @@ from threatsift.operators.messages import BASE_COLUMNS, FETCH_KEY, LIST_COLUMNS,
 from threatsift.operators.scoring import SCORES
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
+from threatsift.sources.scratch import materialize
+
+
+def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fetched history of the initial channels, before any limit or filter."""
+    inputs = Inputs(spark, data_dir)
+    seeds = materialize(crawl.valid_handles(inputs.table("initial_links")))
+    return crawl.channel_history(inputs.table("raw_messages"), seeds)
 
 
 def latest_per_channel(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
@@ -44,14 +52,18 @@ def write_message_batches(spark: SparkSession, data_dir: str, batch_size: int =
     """The enriched messages, saved as bounded CSV batches and read back."""
     folder = Inputs(spark, data_dir).output("batches")
     batches.write_batches(batches.as_records(enrich_messages(spark, data_dir)), folder, batch_size)
-    return batches.read_dataset(spark, folder)
+    return batches.read_written(spark, folder)
 
 
 def affiliated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected message with the title of the channel that led the crawl to it."""
     inputs = Inputs(spark, data_dir)
-    collected = crawl.collect(inputs.fetches(), inputs.table("initial_links"), inputs.crawl_settings())
-    return collected.selectExpr(*MESSAGE_KEY, "handle AS channel", "depth", "channel_name", "affiliated_channel")
+    collected = crawl.collect(
+        inputs.fetches(), inputs.table("initial_links"), inputs.crawl_settings()
+    )
+    return collected.selectExpr(
+        *MESSAGE_KEY, "handle AS channel", "depth", "channel_name", "affiliated_channel"
+    )
 
 
 def collect_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best candidates for new watch keywords."""
     inputs = Inputs(spark, data_dir)
-    return activity.suggest_keywords(inputs.fetches(), inputs.keywords(), inputs.table("stop_words"))
+    return activity.suggest_keywords(
+        inputs.fetches(), inputs.keywords(), inputs.table("stop_words")
+    )
 
 
 def sender_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,13 @@ def ingest_message_export(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("ingest")
     archive.ingest_export(inputs.table("export_lines", spread=True), folder)
-    accepted = archive.ingested_messages(spark, folder).read().selectExpr("*", "'accepted' AS status")
+    accepted = (
+        archive.ingested_messages(spark, folder).read().selectExpr("*", "'accepted' AS status")
+    )
     rejected = archive.quarantined_lines(spark, folder).read()
-    return accepted.unionByName(rejected, allowMissingColumns=True).select("line_id", "status", *exports.FIELDS)
+    return accepted.unionByName(rejected, allowMissingColumns=True).select(
+        "line_id", "status", *exports.FIELDS
+    )
 
 
 def merge_export_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,9 @@ def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every batch file: whether it loads, why not, and what it lacks."""
-    return batches.audit(batches.parse_files(Inputs(spark, data_dir).table("batch_files", spread=True)))
+    return batches.audit(
+        batches.parse_files(Inputs(spark, data_dir).table("batch_files", spread=True))
+    )
 
 
 def compact_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,15 @@ def compact_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.compact_batches(spark, inputs.batch_folder(), inputs.output("dataset"))
 
 
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dataset extended by the batches; a row has either a ``row_id`` or a ``file_id``."""
+    inputs = Inputs(spark, data_dir)
+    files = inputs.table("batch_files", spread=True).drop("file_name")
+    return dataset.append_by_name(
+        inputs.table("stored_messages"), batches.to_records(batches.parse_files(files))
+    )
+
+
 def load_stored_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Save the packed dataset as a typed table, and return its scores and list lengths."""
     inputs = Inputs(spark, data_dir)
@@ -79,7 +94,9 @@ def read_threat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = inputs.unpacked(inputs.table("report_files"), "report_id", "json")
     files = whole_files.read_files(spark, folder, documents.FILE_PATTERN, with_empty=True)
-    return saved_reports.headlines(files.select(whole_files.written_file_id("report_id"), "content"))
+    return saved_reports.headlines(
+        files.select(whole_files.written_file_id("report_id"), "content")
+    )
 
 
 def report_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:

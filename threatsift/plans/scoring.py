@@ -8,7 +8,6 @@ from threatsift.jobs.classifier import run_classifier
 from threatsift.operators import learning, scoring
 from threatsift.operators.messages import FETCH_KEY
 from threatsift.operators.scoring import SCORES
-from threatsift.operators.tfidf import Vectorizer
 from threatsift.plans.inputs import Inputs
 
 
@@ -61,9 +60,10 @@ def high_threat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_term_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each frequent term shifts the stored score, to propose words that the lexicon lacks."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.dated()
-    learned = learning.term_valences(documents, Vectorizer(documents, inputs.table("stop_words")))
-    scored_words = inputs.table("lexicon").where("kind IN ('base', 'security')").select("token").distinct()
+    learned = learning.term_valences(inputs.dated(), inputs.table("stop_words"))
+    scored_words = (
+        inputs.table("lexicon").where("kind IN ('base', 'security')").select("token").distinct()
+    )
     return learned.join(scored_words, learned.term == scored_words.token, "left").selectExpr(
         "term", "training_rows", "token IS NOT NULL AS in_lexicon", "coefficient", "intercept"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.times import utc_now
 from threatsift.jobs import archive, connector, export
 from threatsift.jobs.parallel import side_by_side
-from threatsift.operators import dataset, saved_reports, stix
+from threatsift.operators import connectors, dataset, saved_reports, stix
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
 
@@ -61,6 +61,12 @@ def message_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.withColumn("labels", F.array_join("labels", ","))
 
 
+def connector_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each connector's next run would send, per subscribed channel; nothing is written."""
+    inputs = Inputs(spark, data_dir)
+    return connectors.backlog(inputs.table("raw_messages"), inputs.table("connectors"))
+
+
 def connector_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each connector once, and return the bundles that it put in the outbox."""
     inputs = Inputs(spark, data_dir)

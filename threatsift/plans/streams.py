@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.operators import crawl
+from threatsift.operators.messages import BASE_COLUMNS, LIST_COLUMNS
 from threatsift.plans.inputs import Inputs
 from threatsift.streaming import bursts, delivery, threat_levels, trackers
 
@@ -15,20 +16,24 @@ def stream_enrich_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     records = delivery.enrich_to_batches(
         inputs.fetch_stream(), inputs.keywords(), inputs.security_scorer(), inputs.output("stream")
     )
-    return records.drop("sentiment", "affiliated_channel")
+    return records.select(*BASE_COLUMNS, "compound", *LIST_COLUMNS)
 
 
 def stream_connector_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of the running connectors: a bundle for each new or edited message."""
     inputs = Inputs(spark, data_dir)
-    sent = delivery.run_connectors(inputs.fetch_stream(), inputs.table("connectors"), inputs.output("stream"))
+    sent = delivery.run_connectors(
+        inputs.fetch_stream(), inputs.table("connectors"), inputs.output("stream")
+    )
     return sent.drop("bundle_id", "bundle_json")
 
 
 def stream_batch_folder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily threat timeline, kept current as batch files land in a folder."""
     inputs = Inputs(spark, data_dir)
-    return trackers.track_batch_timeline(spark, inputs.batch_folder(), inputs.base_scorer(), inputs.output("stream"))
+    return trackers.track_batch_timeline(
+        spark, inputs.batch_folder(), inputs.base_scorer(), inputs.output("stream")
+    )
 
 
 def stream_hourly_threat_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +47,18 @@ def stream_hourly_threat_levels(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_new_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted indicators that the platform does not know yet, with their first sighting."""
     inputs = Inputs(spark, data_dir)
-    return trackers.track_new_indicators(inputs.fetch_stream(), inputs.table("known_indicators"), inputs.output("stream"))
+    return trackers.track_new_indicators(
+        inputs.fetch_stream(), inputs.table("known_indicators"), inputs.output("stream")
+    )
 
 
 def stream_channel_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of newly mentioned channels that the crawl has never met."""
     inputs = Inputs(spark, data_dir)
     registry = crawl.registry(inputs.table("crawl_log"))
-    return trackers.track_new_channels(inputs.fetch_stream(), inputs.keywords(), registry, inputs.output("stream"))
+    return trackers.track_new_channels(
+        inputs.fetch_stream(), inputs.keywords(), registry, inputs.output("stream")
+    )
 
 
 def stream_posting_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Batches come from many runs and tools, so each file has its own header and may be damaged. Spark's
 CSV reader assumes one layout for a whole folder and cannot tell that a file was cut, so batches
-are split by expressions instead. Files that this module wrote itself are read by the CSV reader.
+are split by expressions instead. Files with one known layout are read by the CSV reader.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.packing import pack_scores
@@ -33,6 +33,7 @@ BASE_HEADERS = ("Message", "Channel Name", "Affiliated Channel", "Date", "Sender
 
 FILE_PATTERN = "*.csv"
 
+_TYPES = dict.fromkeys(RECORD_COLUMNS, "string") | {"compound": "double"}
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -86,7 +87,9 @@ def to_records(parsed: DataFrame, keep_files: bool = False) -> DataFrame:
     )
     if keep_files:
         carried += ["status", "record_no"]
-    values = (f"{_unquote(f'get(record, places[{n}])')} AS {name}" for n, name in enumerate(HEADERS))
+    values = (
+        f"{_unquote(f'get(record, places[{n}])')} AS {name}" for n, name in enumerate(HEADERS)
+    )
     finite = f"compound RLIKE r'{_DECIMAL}' AND abs(try_cast(compound AS DOUBLE)) < double('inf')"
     return rows.selectExpr(*carried, *values).withColumn(
         "compound", F.expr(f"IF({finite}, try_cast(compound AS DOUBLE), NULL)")
@@ -99,8 +102,12 @@ def audit(parsed: DataFrame) -> DataFrame:
     lacking = ", ".join(f"IF({_place(header)} < 0, '{header}', NULL)" for header in BASE_HEADERS)
     findings = {
         "records": F.expr("bigint(size(records))"),
-        "short_records": F.expr("bigint(size(filter(records, record -> size(record) < size(header))))"),
-        "bad_dates": F.size(F.filter(dates, lambda text: parse_stored_time(text).isNull())).cast("long"),
+        "short_records": F.expr(
+            "bigint(size(filter(records, record -> size(record) < size(header))))"
+        ),
+        "bad_dates": F.size(
+            F.filter(dates, lambda text: parse_stored_time(text).isNull())
+        ).cast("long"),
         "missing_columns": F.expr(f"concat_ws(',', {lacking})"),
     }
     is_ok = F.expr("status = 'ok'")
@@ -112,7 +119,9 @@ def audit(parsed: DataFrame) -> DataFrame:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """The records of all readable CSV files at or below ``path``, each with its ``file_name``."""
-    return to_records(parse_files(whole_files.read_files(spark, path, FILE_PATTERN).drop("saved_at")))
+    return to_records(
+        parse_files(whole_files.read_files(spark, path, FILE_PATTERN).drop("saved_at"))
+    )
 
 
 def as_records(enriched: DataFrame) -> DataFrame:
@@ -135,10 +144,33 @@ def write_dataset(records: DataFrame, path: str) -> None:
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files with the standard header; any other header fails the read."""
-    schema = ", ".join(f"`{header}` {'double' if name == 'compound' else 'string'}" for name, header in HEADERS.items())
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
-    return reader.csv(folders.current(spark, path), schema).toDF(*RECORD_COLUMNS)
+    """The records of a consolidated CSV dataset, which may come from another tool.
+
+    Its files may be of any size, but must share one header. Columns are matched by name.
+    """
+    found = _reader(spark).csv(folders.current(spark, path))
+    present = set(found.columns)
+    values = (f"`{header}`" if header in present else "NULL" for header in HEADERS.values())
+    return found.selectExpr(
+        *(f"try_cast({value} AS {_TYPES[name]}) AS {name}" for name, value in zip(HEADERS, values))
+    )
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the batches that :func:`write_batches` wrote at or below ``path``."""
+    schema = ", ".join(f"`{header}` {_TYPES[name]}" for name, header in HEADERS.items())
+    return _reader(spark).csv(path, schema).toDF(*RECORD_COLUMNS)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Left unset, the last option makes the parser drop a NUL character that follows a quote.
+    return spark.read.options(
+        **_DIALECT,
+        multiLine=True,
+        enforceSchema=False,
+        recursiveFileLookup=True,
+        charToEscapeQuoteEscaping='"',
+    )
 
 
 def _write_csv(records: DataFrame, path: str, **options: str) -> None:
@@ -153,7 +185,9 @@ def _place(header: str) -> str:
 
 def _unquote(field: str) -> str:
     """SQL for a raw field's value; null if it is empty."""
-    inner = rf"""regexp_replace({field}, r'\A"((?>[^"]+|"")*+)"', '$1')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
-                    ELSE {field} END"""
+    quoted = r"""r'\A"((?>[^"]+|"")*+)"'"""
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN NOT startswith({field}, '"') THEN {field}
+        ELSE replace(regexp_extract({field}, {quoted}, 1), '""', '"')
+            || regexp_replace({field}, {quoted}, '') END"""

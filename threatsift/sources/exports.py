@@ -10,7 +10,16 @@ from threatsift.functions.text import sanitize
 from threatsift.functions.times import parse_iso_time
 from threatsift.operators.ordering import number_rows
 
-FIELDS = ("channel", "channel_id", "channel_title", "message_id", "sender_id", "ts", "text", "fetched_at")
+FIELDS = (
+    "channel",
+    "channel_id",
+    "channel_title",
+    "message_id",
+    "sender_id",
+    "ts",
+    "text",
+    "fetched_at",
+)
 
 _OPTIONAL = ("channel_title", "sender_id", "text")
 _INTEGERS = ("channel_id", "message_id", "sender_id")
@@ -36,7 +45,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is missing or any field has a value of the wrong type.
     """
     schema = ", ".join(f"{name} variant" for name in FIELDS)
-    values = {name: F.expr((as_integer if name in _INTEGERS else as_string)(f"raw.{name}")) for name in FIELDS}
+    values = {
+        name: F.expr((as_integer if name in _INTEGERS else as_string)(f"raw.{name}"))
+        for name in FIELDS
+    }
     values |= {name: parse_iso_time(values[name]) for name in _TIMES}
     is_sound = " AND ".join(
         f"(typed.{name} IS NOT NULL OR NOT {is_present(f'raw.{name}')})"
@@ -49,6 +61,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("line", sanitize("line"))
         .withColumn("raw", F.explode(F.array(parse_json_object("line", schema))))
         .withColumn("typed", F.struct(*(value.alias(name) for name, value in values.items())))
-        .withColumn("status", F.expr(f"IF(raw IS NULL, 'not_json', IF({is_sound}, 'accepted', 'bad_field'))"))
-        .selectExpr(*lines.columns, "status", "inline_outer(IF(status = 'accepted', array(typed), NULL))")
+        .withColumn(
+            "status",
+            F.expr(f"IF(raw IS NULL, 'not_json', IF({is_sound}, 'accepted', 'bad_field'))"),
+        )
+        .selectExpr(
+            *lines.columns, "status", "inline_outer(IF(status = 'accepted', array(typed), NULL))"
+        )
     )

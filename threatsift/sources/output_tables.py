@@ -16,7 +16,9 @@ _CHANGES, _SNAPSHOT = "changes", "snapshot"
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows as the folder's newest version, and return them as read back."""
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(folders.publish(spark, folder, rows.write.parquet))
+    return spark.read.schema(rows.schema).parquet(
+        folders.publish(spark, folder, rows.write.parquet)
+    )
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +41,9 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 16
 
-    def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return bool(self._commits())
+    def has_commit(self, commit: int) -> bool:
+        """Whether a commit with this number was completed."""
+        return any(number == commit for number, _ in self._commits())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the commit with a given number."""
@@ -64,9 +66,13 @@ class KeyedTable:
         """
         if commit is None:
             commit = max((number for number, _ in self._commits()), default=-1) + 1
-        written = folders.write_once(self.spark, self.path, _name(commit, _CHANGES), changes.write.parquet)
+        written = folders.write_once(
+            self.spark, self.path, _name(commit, _CHANGES), changes.write.parquet
+        )
         if len(self._needed(commit + 1)) > self.snapshot_every:
-            folders.write_once(self.spark, self.path, _name(commit, _SNAPSHOT), self.read(commit + 1).write.parquet)
+            folders.write_once(
+                self.spark, self.path, _name(commit, _SNAPSHOT), self.read(commit + 1).write.parquet
+            )
         return self.spark.read.schema(changes.schema).parquet(written)
 
     def _commits(self) -> list[tuple[int, str]]:
@@ -75,12 +81,16 @@ class KeyedTable:
 
     def _needed(self, before: int | None) -> list[str]:
         """The last snapshot, or the very first commit, and all changes since."""
-        commits = [(number, kind) for number, kind in self._commits() if before is None or number < before]
+        commits = [
+            (number, kind) for number, kind in self._commits() if before is None or number < before
+        ]
         start = max((n for n, (_, kind) in enumerate(commits) if kind == _SNAPSHOT), default=0)
         return [_name(*commit) for commit in commits[start:]]
 
     def _load(self, *names: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+        return self.spark.read.schema(self.schema).parquet(
+            *(f"{self.path}/{name}" for name in names)
+        )
 
 
 @dataclass(frozen=True)
@@ -95,7 +105,9 @@ class AppendTable:
     def read(self) -> DataFrame:
         """The rows of all completed runs."""
         runs = folders.runs(self.spark, self.path)
-        return self.spark.read.schema(self.schema).parquet(*runs) if runs else _empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*runs) if runs else _empty(
+            self.spark, self.schema
+        )
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key the table lacks, and return just those."""

@@ -49,8 +49,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, metrics["rows_written"]
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a consumer that needs the partitions and their order kept."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )
     if configured:
         return configured
     if spark.sparkContext.master.startswith("local"):

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threatsift.sources import folders
 
@@ -68,17 +65,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_messages(
-    spark: SparkSession,
-    path: str,
-    channels: Sequence[str] | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Read fetched messages from Parquet, ORC or JSON-lines files, of all or only some handles."""
-    fetches = spark.read.schema(SCHEMAS["raw_messages"]).format(file_format).load(path)
-    if channels is None:
-        return fetches
-    return fetches.where(F.lower("channel").isin([handle.lower() for handle in channels]))
+def read_messages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read fetched messages from trusted Parquet, ORC or JSON-lines files anywhere."""
+    return spark.read.load(path, file_format, SCHEMAS["raw_messages"])
 
 
 def read_keywords(spark: SparkSession, data_dir: str) -> list[str]:

@@ -37,7 +37,9 @@ def read_files(spark: SparkSession, path: str, pattern: str, with_empty: bool =
     return files.union(empty.selectExpr("file_name", "NULL", "''"))
 
 
-def stream_files(spark: SparkSession, path: str, pattern: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, pattern: str, files_per_batch: int = 100_000
+) -> DataFrame:
     """:func:`read_files` as a stream, in which each file appears once."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return _as_text(reader.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern)))
@@ -74,7 +76,9 @@ def _search(pattern: str) -> dict[str, str]:
 
 def _as_text(raw: DataFrame) -> DataFrame:
     return raw.select(
-        _file_name("_metadata.file_path"), F.expr("modificationTime AS saved_at"), sanitize("content").alias("content")
+        _file_name("_metadata.file_path"), F.expr("modificationTime AS saved_at"), sanitize(
+            "content"
+        ).alias("content")
     )
 
 

@@ -67,8 +67,14 @@ def read_vader_lexicon(spark: SparkSession, path: str) -> DataFrame:
         r"split(value, '\t') AS fields",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
-    entries = lines.selectExpr("fields[0] AS token", "try_cast(get(fields, 1) AS DOUBLE) AS valence", "place")
-    base = entries.dropna().groupBy("token").agg(F.expr("'base' AS kind"), F.expr("max_by(valence, place) AS valence"))
+    entries = lines.selectExpr(
+        "fields[0] AS token", "try_cast(get(fields, 1) AS DOUBLE) AS valence", "place"
+    )
+    base = (
+        entries.dropna()
+        .groupBy("token")
+        .agg(F.expr("'base' AS kind"), F.expr("max_by(valence, place) AS valence"))
+    )
     rules = [
         *((token, "security", valence) for token, valence in SECURITY_TERMS.items()),
         *((token, "booster", BOOST) for token in _STRENGTHENERS),

@@ -36,7 +36,9 @@ def track_bursts(
     gap = max_gap // timedelta(microseconds=1)
 
     def commit(posts: DataFrame, number: int) -> None:
-        new = seen.upsert(posts.distinct().join(seen.read(before=number), _POST_KEY, "left_anti"), number)
+        new = seen.upsert(
+            posts.distinct().join(seen.read(before=number), _POST_KEY, "left_anti"), number
+        )
         earlier = bursts.read(before=number).where("posts > 0")
         touched = earlier.join(new.select("channel_id").distinct(), "channel_id", "left_semi")
         bursts.upsert(_changed_bursts(touched, new, gap), number)
@@ -52,9 +54,13 @@ def _changed_bursts(earlier: DataFrame, new_posts: DataFrame, gap: int) -> DataF
     channel's window is bounded by the calendar however much the channel posts.
     """
     slots = new_posts.groupBy("channel_id", F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {gap + 1}) AS slot")).agg(
-        F.expr("min(ts) AS burst_start"), F.expr("max(ts) AS burst_end"), F.expr("count(*) AS posts")
+        F.expr("min(ts) AS burst_start"), F.expr("max(ts) AS burst_end"), F.expr(
+            "count(*) AS posts"
+        )
+    )
+    pieces = (
+        slots.drop("slot").selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
     )
-    pieces = slots.drop("slot").selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
     in_order = "PARTITION BY channel_id ORDER BY burst_start, is_new"
     reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     merged = pieces.selectExpr(
@@ -68,6 +74,8 @@ def _changed_bursts(earlier: DataFrame, new_posts: DataFrame, gap: int) -> DataF
            AS (burst_start, posts, is_changed)""",
     )
     totals = shares.groupBy("channel_id", "burst_start").agg(
-        F.expr("max(burst_end) AS burst_end"), F.expr("sum(posts) AS posts"), F.expr("bool_or(is_changed) AS is_changed")
+        F.expr("max(burst_end) AS burst_end"), F.expr("sum(posts) AS posts"), F.expr(
+            "bool_or(is_changed) AS is_changed"
+        )
     )
     return totals.where("is_changed").drop("is_changed")

@@ -27,11 +27,16 @@ def enrich_to_batches(
 
     def commit(matches: DataFrame, number: int) -> None:
         records = batches.as_records(messages.enrich(matches, scorer))
-        folders.write_once(spark, folder, f"stream-{number:010d}", lambda path: batches.write_batches(records, path, batch_size))
+        folders.write_once(
+            spark,
+            folder,
+            f"stream-{number:010d}",
+            lambda path: batches.write_batches(records, path, batch_size),
+        )
 
     folders.create(spark, folder)
     run_stream(messages.keyword_matches(fetches, keywords), output_dir, commit, interval)
-    return batches.read_dataset(spark, folder)
+    return batches.read_written(spark, folder)
 
 
 def run_connectors(
@@ -49,7 +54,9 @@ def run_connectors(
     sent = outbox(fetches.sparkSession, f"{output_dir}/outbox")
 
     def commit(arrived: DataFrame, _: int) -> None:
-        sent.append_missing(connectors.message_bundles(connectors.deliveries(arrived, settings), producer))
+        sent.append_missing(
+            connectors.message_bundles(connectors.deliveries(arrived, settings), producer)
+        )
 
     run_stream(fetches, output_dir, commit, interval)
     return sent.read()

@@ -18,7 +18,9 @@ from threatsift.operators.scoring import Scorer
 from threatsift.sources.output_tables import KeyedTable
 from threatsift.streaming.runner import run_stream
 
-_LEDGER = "channel_id long, message_id long, fetched_at timestamp, hour_start timestamp, level string"
+_LEDGER = (
+    "channel_id long, message_id long, fetched_at timestamp, hour_start timestamp, level string"
+)
 _HOURS = "hour_start timestamp, messages long, high long, medium long, low long"
 
 
@@ -31,7 +33,9 @@ def track_hourly_levels(
     hours = KeyedTable(spark, f"{output_dir}/table", _HOURS, ["hour_start"])
 
     def commit(arrived: DataFrame, number: int) -> None:
-        revisions = ledger.upsert(_revisions(arrived, ledger.read(before=number), keywords, scorer), number)
+        revisions = ledger.upsert(
+            _revisions(arrived, ledger.read(before=number), keywords, scorer), number
+        )
         differences = _differences(revisions)
         earlier = hours.read(before=number).join(differences, "hour_start", "left_semi")
         hours.upsert(_summed(differences.unionByName(earlier)), number)
@@ -40,11 +44,17 @@ def track_hourly_levels(
     return hours.read().where("messages > 0")
 
 
-def _revisions(arrived: DataFrame, ledger: DataFrame, keywords: Sequence[str], scorer: Scorer) -> DataFrame:
+def _revisions(
+    arrived: DataFrame, ledger: DataFrame, keywords: Sequence[str], scorer: Scorer
+) -> DataFrame:
     """The ledger rows of the messages with a newer fetch, each beside how it was counted before."""
-    latest = latest_fetch(mask_irrelevant(arrived, keywords), "is_match", "ts", F.expr("text AS message"))
+    latest = latest_fetch(
+        mask_irrelevant(arrived, keywords), "is_match", "ts", F.expr("text AS message")
+    )
     before = ledger.toDF(*MESSAGE_KEY, "old_fetch", "old_hour", "old_level")
-    newer = latest.join(before, list(MESSAGE_KEY), "left").where("old_fetch IS NULL OR fetched_at > old_fetch")
+    newer = latest.join(before, list(MESSAGE_KEY), "left").where(
+        "old_fetch IS NULL OR fetched_at > old_fetch"
+    )
     return scorer(newer).select(
         *FETCH_KEY,
         utc_hour("ts").alias("hour_start"),
@@ -55,10 +65,14 @@ def _revisions(arrived: DataFrame, ledger: DataFrame, keywords: Sequence[str], s
 
 
 def _differences(revisions: DataFrame) -> DataFrame:
-    signed = revisions.selectExpr("stack(2, hour_start, level, 1, old_hour, old_level, -1) AS (hour_start, level, messages)")
+    signed = revisions.selectExpr(
+        "stack(2, hour_start, level, 1, old_hour, old_level, -1) AS (hour_start, level, messages)"
+    )
     by_level = (f"IF(level = '{name}', messages, 0) AS {name.lower()}" for name in LEVELS)
     return _summed(signed.where("level IS NOT NULL").selectExpr("*", *by_level))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start").agg(*(F.expr(f"sum({name}) AS {name}") for name in ("messages", *LEVEL_COUNTS)))
+    return counts.groupBy("hour_start").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("messages", *LEVEL_COUNTS))
+    )

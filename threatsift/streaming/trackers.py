@@ -55,18 +55,29 @@ def track_new_channels(
         F.expr("max(ts) AS last_seen"),
         F.expr("max_by(channel_name, struct(fetched_at, channel_id, message_id)) AS source_title"),
     )
-    return _keep_table(mentioned, ["handle"], output_dir, interval, lambda rows: rows.join(registry, "handle", "left_anti"))
+    return _keep_table(
+        mentioned,
+        ["handle"],
+        output_dir,
+        interval,
+        lambda rows: rows.join(registry, "handle", "left_anti"),
+    )
 
 
 def track_new_indicators(
     fetches: DataFrame, known: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """The posted indicators whose pattern is not ``known``, each with its first sighting."""
-    posted = with_indicators(fetches).selectExpr("ts", *messages.MESSAGE_KEY, "inline_outer(indicators)")
+    posted = with_indicators(fetches).selectExpr(
+        "ts", *messages.MESSAGE_KEY, "inline_outer(indicators)"
+    )
     lifetimes = (
         posted.where("kind IS NOT NULL")
         .groupBy("kind", F.expr("lower(value) AS value"))
-        .agg(F.expr("min(struct(ts AS first_seen, channel_id, message_id)) AS debut"), F.expr("max(ts) AS last_seen"))
+        .agg(
+            F.expr("min(struct(ts AS first_seen, channel_id, message_id)) AS debut"),
+            F.expr("max(ts) AS last_seen"),
+        )
         .select("kind", "value", "debut.*", "last_seen")
     )
 
@@ -77,7 +88,9 @@ def track_new_indicators(
 
 
 def track_batch_timeline(
-    spark: SparkSession, batches_dir: str, scorer: Scorer, output_dir: str, interval: str | None = None
+    spark: SparkSession, batches_dir: str, scorer: Scorer, output_dir: str, interval: str | None = (
+        None
+    )
 ) -> DataFrame:
     """The daily threat timeline of the CSV batches that land in a folder; each is read once."""
     files = whole_files.stream_files(spark, batches_dir, batches.FILE_PATTERN)
@@ -93,6 +106,16 @@ def _keep_table(
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """``select`` filters the updated rows. They are one per key, so no join in it can be skewed."""
-    table = KeyedTable(aggregation.sparkSession, f"{output_dir}/table", aggregation.schema.toDDL(), keys)
-    run_stream(aggregation, output_dir, lambda rows, number: table.upsert(select(rows), number), interval)
+    table = KeyedTable(
+        aggregation.sparkSession, f"{output_dir}/table", aggregation.schema.toDDL(), keys
+    )
+
+    def commit(updated: DataFrame, number: int) -> None:
+        if table.has_commit(number):
+            # A replayed batch writes nothing, but Spark saves its state only if it is computed.
+            updated.write.format("noop").mode("append").save()
+        else:
+            table.upsert(select(updated), number)
+
+    run_stream(aggregation, output_dir, commit, interval)
     return table.read()
