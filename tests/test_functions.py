@@ -35,7 +35,6 @@ CASES = [
     (links.clean_link, "https://t.example/joinchat/Ab-1) x", "https://t.example/joinchat/Ab-1"),
     (links.clean_link, "@alpha_1", None),
     (text.clean_text, "Zero-Day 42: Привет! https://a.example", "zeroday 42 привет"),
-    (text.terms, "a b2 c_d, x²", ["b2", "c_d", "x²"]),
     (text.sanitize, b"a\xffb", "ab"),
     (text.sanitize, "a\ufffdb", "a\ufffdb"),
     (text.sanitize, 12, "12"),

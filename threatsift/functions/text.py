@@ -49,11 +49,6 @@ def clean_text(text: ColumnOrName) -> Column:
     return strip(F.lower(F.regexp_replace(without_links, _SYMBOL, "")))
 
 
-def terms(text: ColumnOrName) -> Column:
-    """The words of two or more characters in the cleaned text, in order and with repeats."""
-    return find_all(clean_text(text), f"{WORD}{{2,}}")
-
-
 def has_keyword(text: ColumnOrName, keywords: Iterable[str | None]) -> Column:
     """Whether a non-empty text contains any keyword, as a literal substring in any case."""
     wanted = _lowercased(keywords)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.times import as_utc
 from threatsift.operators import dataset, learning
 from threatsift.sources import folders
+from threatsift.sources.scratch import materialize
 
 TRAINING_CUTOFF = datetime(2024, 10, 1)
 
@@ -18,19 +19,20 @@ TRAINING_CUTOFF = datetime(2024, 10, 1)
 def run_classifier(
     records: DataFrame, model_dir: str, cutoff: datetime = TRAINING_CUTOFF, retrain: bool = False
 ) -> DataFrame:
-    """Give each dated record its ``label``, ``is_training`` and the ``probability`` of a high threat.
+    """Each dated record's ``label``, ``is_training`` and ``probability`` of being a high threat.
 
     The model saved in ``model_dir`` is used. If there is none, or with ``retrain``, one is first
     learned from the labelled records before ``cutoff`` and saved there.
     """
     spark = records.sparkSession
     is_training = F.isnotnull("label") & (F.col("ts") < F.lit(as_utc(cutoff)))
-    labelled = learning.with_threat_label(dataset.dated(records)).withColumn(
-        "is_training", is_training
+    examples = learning.threat_examples(dataset.dated(records)).select(
+        "row_id", is_training.alias("is_training"), "label", "features"
     )
     if retrain or not folders.newest_version(spark, model_dir):
-        folders.publish(
-            spark, model_dir, learning.train_threat_classifier(labelled.where("is_training")).save
-        )
+        examples = materialize(examples)
+        trained = learning.train_threat_classifier(examples.where("is_training"))
+        folders.publish(spark, model_dir, trained.save)
+    # Unlike a model fresh from training, a loaded one has no summary that drags the session along.
     model = LogisticRegressionModel.load(folders.current(spark, model_dir))
-    return learning.with_threat_probability(labelled, model)
+    return learning.with_threat_probability(examples, model)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threatsift.functions.times import utc_now
+from threatsift.functions.times import parse_stored_time, utc_now
 from threatsift.jobs.parallel import side_by_side
 from threatsift.operators import dataset, saved_reports, stix
 from threatsift.operators.stix import Producer, Publication
@@ -33,30 +35,27 @@ def run_export(
     producer: Producer = Producer(),
     published: datetime | None = None,
     objects_per_bundle: int = OBJECTS_PER_BUNDLE,
+    campaign_is_source: bool = False,
 ) -> DataFrame:
     """Export a CSV dataset, described by the newest analysis report at ``report_path``.
 
-    Bundles hold about ``objects_per_bundle`` objects each. Returns one row per exported object.
+    Bundles hold about ``objects_per_bundle`` objects each. For ``campaign_is_source``, see
+    :func:`threatsift.operators.stix.actors_and_campaigns`. Returns one row per exported object.
     """
     records, description = side_by_side(
         spark,
-        lambda: materialize(dataset.with_record_keys(batches.read_dataset(spark, dataset_path))),
-        lambda: _newest_description(spark, report_path),
-    )
-    publication = Publication(published or utc_now(), producer, description)
-    usable = dataset.dated(records)
-    exported = publication.objects(
-        stix.indicators(usable, "message_key"), stix.actors_and_campaigns(usable)
+        partial(_keyed_records, spark, dataset_path),
+        partial(_newest_description, spark, report_path),
     )
+    publication = Publication(published or utc_now(), producer, description, campaign_is_source)
+    exported = publication.objects(dataset.dated(records), "message_key")
     objects, _ = side_by_side(
         spark,
-        lambda: publish_table(exported, f"{output_dir}/objects"),
-        lambda: publish_table(dataset.undated(records), f"{output_dir}/quarantine"),
+        partial(publish_table, exported, f"{output_dir}/objects"),
+        partial(publish_table, dataset.undated(records), f"{output_dir}/quarantine"),
     )
     bundles = publication.bundles(objects, max(1, math.ceil(objects.count() / objects_per_bundle)))
-    folders.publish(
-        spark, f"{output_dir}/bundles", lambda path: documents.write_bundles(bundles, path)
-    )
+    folders.publish(spark, f"{output_dir}/bundles", partial(documents.write_bundles, bundles))
     return publication.inventory(objects)
 
 
@@ -72,14 +71,19 @@ def export_channel_bundles(
 
     There is at least one bundle per channel, so by default each is a line and not a file.
     """
-    spark, usable = records.sparkSession, dataset.dated(records)
-    bundles = Publication(published or utc_now(), producer).channel_bundles(
-        stix.indicators(usable), stix.actors_and_campaigns(usable), run_length
-    )
-    path = folders.publish(
-        spark, output_dir, lambda path: documents.write_bundles(bundles, path, one_per_file)
-    )
-    return stix.audit_channel_bundles(documents.read_bundles(spark, path))
+    spark, publication = records.sparkSession, Publication(published or utc_now(), producer)
+    bundles = publication.channel_bundles(dataset.dated(records), run_length)
+    write = partial(documents.write_bundles, bundles, one_per_file=one_per_file)
+    written = documents.read_bundles(spark, folders.publish(spark, output_dir, write))
+    return stix.audit_channel_bundles(written)
+
+
+def _keyed_records(spark: SparkSession, dataset_path: str) -> DataFrame:
+    """The dataset with stable keys. Only the quarantine needs texts, so the others are left out."""
+    is_undated = parse_stored_time("date_text").isNull()
+    texts = {name: F.when(is_undated, F.col(name)) for name in ("message", "sentiment")}
+    records = batches.read_dataset(spark, dataset_path).withColumns(texts)
+    return materialize(dataset.with_record_keys(records))
 
 
 def _newest_description(spark: SparkSession, report_path: str) -> str | None:

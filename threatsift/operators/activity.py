@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.levels import is_high
-from threatsift.functions.text import clean_text, has_keyword, keywords_in, terms
+from threatsift.functions.text import clean_text, has_keyword, keywords_in
 from threatsift.functions.times import utc_day, utc_week
 from threatsift.operators.messages import latest_fetch, latest_matches
 from threatsift.operators.ordering import ranked_top, top_per_group
 from threatsift.operators.scoring import Scorer
+from threatsift.operators.tfidf import term_counts, without_stop_words
 from threatsift.sources.scratch import materialize
 
 
@@ -76,17 +77,15 @@ def suggest_keywords(
     limit: int = 100,
 ) -> DataFrame:
     """Terms that mostly come with a keyword, but also occur in messages that the filter misses."""
-    latest = latest_fetch(fetches, "text").select(
-        has_keyword("text", keywords).alias("is_match"), F.array_distinct(terms("text")).alias(
-            "terms"
-        )
+    latest = latest_fetch(
+        fetches,
+        has_keyword("text", keywords).alias("is_match"),
+        clean_text("text").alias("clean_text"),
     )
     counts = (
-        latest.selectExpr("is_match", "explode_outer(terms) AS term")
-        .groupBy("term")
-        .agg(F.expr("count_if(is_match) AS matched"), F.expr("count_if(NOT is_match) AS missed"))
+        without_stop_words(term_counts(latest, marked="is_match"), stop_words)
+        .selectExpr("term", "marked_count AS matched", "doc_count - marked_count AS missed")
         .where(f"term IS NOT NULL AND matched >= {min_matched} AND missed > 0")
-        .join(stop_words.selectExpr("word AS term"), "term", "left_anti")
         .withColumn("share", F.expr("matched / (matched + missed)"))
     )
     return ranked_top(counts, ["-share", "-matched", "term"], limit)

@@ -10,14 +10,12 @@ from threatsift.operators.graph import connected_components
 from threatsift.operators.neighbours import NeighbourSearch
 from threatsift.operators.ordering import number_rows
 from threatsift.operators.scoring import Scorer
-from threatsift.operators.tfidf import VOCABULARY_SIZE, Vectorizer, tokenize
+from threatsift.operators.tfidf import VOCABULARY_SIZE, Vectorizer, as_clean_text
 from threatsift.sources.scratch import materialize, materialize_counted
 
 RADIUS = 0.3
 NOISE = -1
 
-_VECTOR = ["terms", "counts"]
-
 
 class Corpus:
     """The term vectors of a table of ``row_id`` and ``message``.
@@ -36,9 +34,9 @@ class Corpus:
     ) -> None:
         if not 0 < radius < 1:
             raise ValueError("The radius must lie between 0 and 1")
-        tokenized, self.size = materialize_counted(tokenize(documents.select("row_id", "message")))
-        self.vectorizer = Vectorizer(tokenized, stop_words, vocabulary_size)
-        self.rows = self.vectorizer.count(tokenized)
+        texts, self.size = materialize_counted(as_clean_text(documents.select("row_id", "message")))
+        self.vectorizer = Vectorizer(texts, stop_words, vocabulary_size)
+        self.rows = self.vectorizer.count(texts)
         self.vectors = self._representatives(self.rows)
         self._min_cosine = 1 - radius * radius / 2
 
@@ -151,16 +149,15 @@ class Corpus:
         ``message`` is replaced by the smallest such ``cluster``, the number of those rows as
         ``matches``, and the ``best_cosine``.
         """
-        numbered = tokenize(messages).withColumn("row_id", F.monotonically_increasing_id())
+        numbered = as_clean_text(messages).withColumn("row_id", F.monotonically_increasing_id())
         rows = self.vectorizer.count(materialize(numbered))
         probes = self._representatives(rows)
         search = self._search(materialize(self.vectors.join(clusters, "id")))
-        return _hand_to_copies(
-            rows, probes, search.matches(_searchable(probes), "cluster")
-        ).drop("row_id")
+        found = search.matches(_searchable(probes), "cluster")
+        return _hand_to_copies(rows, probes, found).drop("row_id")
 
     def _representatives(self, rows: DataFrame) -> DataFrame:
-        distinct = rows.groupBy(_VECTOR).agg(
+        distinct = rows.groupBy("terms", "counts").agg(
             F.expr("min(row_id) AS id"), F.expr("count(*) AS copies")
         )
         return materialize(self.vectorizer.weigh(distinct))
@@ -184,8 +181,11 @@ class Corpus:
 def _hand_to_copies(
     rows: DataFrame, vectors: DataFrame, labels: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    by_vector = vectors.select("id", *_VECTOR).join(labels, "id").drop("id")
-    return rows.join(by_vector, _VECTOR, how).drop(*_VECTOR)
+    """Join labels to rows through a 128-bit hash of the vector, which is far less to shuffle."""
+    key = "struct(xxhash64(terms, counts) AS high, xxhash64(counts, terms) AS low) AS vector_key"
+    by_vector = vectors.selectExpr("id", key).join(labels, "id").drop("id")
+    keyed_rows = rows.selectExpr("* EXCEPT (terms, counts)", key)
+    return keyed_rows.join(by_vector, "vector_key", how).drop("vector_key")
 
 
 def _searchable(vectors: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from threatsift.functions.expressions import constant_array
 from threatsift.functions.levels import is_high, known_score
 from threatsift.operators.clustering import Corpus
-from threatsift.operators.tfidf import Vectorizer, tokenize
-from threatsift.sources.scratch import checkpoint, materialize_counted, materialize_observed
+from threatsift.operators.tfidf import Vectorizer, as_clean_text
+from threatsift.sources.scratch import checkpoint, materialize_observed
 
 _HASHED_TERMS = 2**16
 _CLASSIFIER_PENALTY = 5.0
@@ -25,32 +25,41 @@ _ROWS_PER_TASK = 5_000
 _SAME_POINT = 1e-6
 
 
-def with_threat_label(records: DataFrame) -> DataFrame:
-    """Add ``label``: 1 if the stored score is a high threat, 0 if not, null without a score."""
-    return records.withColumn("label", is_high(known_score("compound")).cast("int"))
+def threat_examples(records: DataFrame) -> DataFrame:
+    """Replace ``message`` by ``features``, the words that it has, and add a ``label``.
+
+    The label is 1 if the stored score is a high threat, 0 if it is not, and null without a score.
+    """
+    hashing = HashingTF(
+        numFeatures=_HASHED_TERMS, binary=True, inputCol="words", outputCol="features"
+    )
+    prepared = as_clean_text(records).withColumns(
+        {
+            "words": F.split("clean_text", r"\s+"),
+            "label": is_high(known_score("compound")).cast("int"),
+        }
+    )
+    return hashing.transform(prepared).drop("clean_text", "words")
 
 
 def train_threat_classifier(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression from the terms that a ``message`` has to its ``label``."""
+    """Fit a logistic regression to labelled :func:`threat_examples`, which it reads repeatedly."""
     # One empty example of each class keeps the fit defined when the data lacks a class.
-    prior = examples.sparkSession.sql("VALUES ('', 0), ('', 1)")
-    features = _hashed_terms(examples.select("message", "label").union(prior))
-    training, size = materialize_counted(features)
-    penalty = _CLASSIFIER_PENALTY / size
-    return LogisticRegression(
-        maxIter=30, tol=1e-4, regParam=penalty, standardization=False
-    ).fit(training)
+    prior = examples.sparkSession.sql("VALUES ('', 0D), ('', -1D) AS prior(message, compound)")
+    columns = ("features", "label")
+    training = examples.select(*columns).union(threat_examples(prior).select(*columns))
+    penalty = _CLASSIFIER_PENALTY / training.count()
+    regression = LogisticRegression(maxIter=30, tol=1e-4, regParam=penalty, standardization=False)
+    return regression.fit(training)
 
 
-def with_threat_probability(messages: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace ``message`` by the ``probability`` of a high threat.
+def with_threat_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Replace ``features`` by the ``probability`` of a high threat.
 
     It is rounded, because the last digits of a distributed fit depend on which task ends first.
     """
     probability = F.round(vector_to_array("probability")[1], 5).alias("probability")
-    return model.transform(_hashed_terms(messages)).select(
-        *messages.drop("message").columns, probability
-    )
+    return model.transform(examples).select(*examples.drop("features").columns, probability)
 
 
 def term_valences(documents: DataFrame, stop_words: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -58,20 +67,22 @@ def term_valences(documents: DataFrame, stop_words: DataFrame, penalty: float =
 
     It minimises the squared errors plus ``penalty`` times the squared coefficients.
     """
-    labelled = documents.selectExpr(
-        "message", "IF(compound BETWEEN -1 AND 1, compound, NULL) AS label"
+    label = "IF(compound BETWEEN -1 AND 1, compound, NULL) AS label"
+    texts, labels = materialize_observed(
+        as_clean_text(documents.selectExpr("message", label)),
+        size=F.count("label"),
+        mean=F.avg("label"),
+        spread=F.stddev_pop("label"),
     )
-    tokenized, labels = materialize_observed(
-        tokenize(labelled), size=F.count("label"), mean=F.avg("label"), spread=F.stddev_pop("label")
-    )
-    vectorizer = Vectorizer(tokenized, stop_words)
-    training = vectorizer.count(tokenized.where("label IS NOT NULL"))
+    vectorizer = Vectorizer(texts, stop_words)
+    vectors = vectorizer.weigh(vectorizer.count(texts.where("label IS NOT NULL")))
+    training = checkpoint(_ml_features(vectors, len(vectorizer.terms), "label", "terms"))
     coefficients, intercept = [0.0] * len(vectorizer.terms), labels["mean"] or 0.0
     if vectorizer.terms and (labels["spread"] or 0.0) > 1e-9:
         # MLlib averages the errors and divides its penalty by the spread of the labels.
         strength = penalty * labels["spread"] / labels["size"]
         ridge = LinearRegression(solver="normal", regParam=strength, standardization=False)
-        model = ridge.fit(_ml_features(vectorizer.weigh(training), len(vectorizer.terms), "label"))
+        model = ridge.fit(training)
         coefficients, intercept = model.coefficients.toArray().tolist(), model.intercept
 
     uses = training.selectExpr("explode(terms) AS index").groupBy("index").count()
@@ -108,18 +119,11 @@ def topics(corpus: Corpus, topic_count: int = 8, seed: int = 1) -> DataFrame:
         centres[sizes.argmin()] = np.bincount(outlier.terms, outlier.weights, centres.shape[1])
 
 
-def _hashed_terms(messages: DataFrame) -> DataFrame:
-    hashing = HashingTF(
-        numFeatures=_HASHED_TERMS, binary=True, inputCol="words", outputCol="features"
-    )
-    return hashing.transform(tokenize(messages)).drop("words")
-
-
-def _ml_features(vectors: DataFrame, size: int, extra: str) -> DataFrame:
-    """One column and, as ``features``, MLlib's sparse vectors. Arrow only relabels their type."""
+def _ml_features(vectors: DataFrame, size: int, *kept: str) -> DataFrame:
+    """Some columns and, as ``features``, MLlib's sparse vectors. Arrow only relabels their type."""
     layout = f"struct(0Y AS type, {size} AS size, terms AS indices, weights AS values) AS features"
-    schema = vectors.select(extra).schema.add("features", VectorUDT())
-    return vectors.selectExpr(extra, layout).mapInArrow(lambda batches: batches, schema)
+    schema = vectors.select(*kept).schema.add("features", VectorUDT())
+    return vectors.selectExpr(*kept, layout).mapInArrow(lambda batches: batches, schema)
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:

@@ -67,16 +67,18 @@ def ioc_occurrences(records: DataFrame) -> DataFrame:
 
 def indicators(dated_records: DataFrame, key: str = "row_id") -> DataFrame:
     """One indicator per occurrence; its id derives from the record's ``key`` and its position."""
-    return ioc_occurrences(dated_records).select(
-        key,
-        "position",
+    occurrences = ioc_occurrences(dated_records)
+    return occurrences.select(key, "position", *_indicator_values(key), "channel_name")
+
+
+def _indicator_values(key: str) -> list[Column]:
+    return [
         stix_id("indicator", "position", key).alias("indicator_id"),
         indicator_name().alias("name"),
         indicator_pattern().alias("pattern"),
         F.expr("ts AS valid_from"),
         confidence("compound").alias("confidence"),
-        "channel_name",
-    )
+    ]
 
 
 def actors_and_campaigns(dated_records: DataFrame, campaign_is_source: bool = False) -> DataFrame:
@@ -121,12 +123,15 @@ class Publication:
     published: datetime
     producer: Producer = Producer()
     description: str | None = None
+    campaign_is_source: bool = False
 
-    def objects(self, indicator_rows: DataFrame, actors: DataFrame) -> DataFrame:
-        """Each indicator, actor, campaign and relationship as an ``object``, with its ``channel_name``.
+    def objects(self, dated_records: DataFrame, key: str) -> DataFrame:
+        """Each indicator, actor, campaign and relationship: its ``object`` and ``channel_name``.
 
         Objects that refer to one another have the same ``anchor``, and belong in the same bundle.
         """
+        indicator_rows = indicators(dated_records, key)
+        actors = actors_and_campaigns(dated_records, self.campaign_is_source)
         singles = indicator_rows.select("channel_name", "indicator_id", self._indicator())
         trios = actors.select("actor_name", "actor_id", F.explode(self._channel_objects()))
         return singles.toDF("channel_name", "anchor", "object").union(trios)
@@ -160,19 +165,19 @@ class Publication:
             "object.description",
         )
 
-    def channel_bundles(
-        self, indicator_rows: DataFrame, actors: DataFrame, run_length: int = 100
-    ) -> DataFrame:
-        """Self-contained bundles of one channel each, with at most ``run_length`` of its indicators.
+    def channel_bundles(self, dated_records: DataFrame, run_length: int = 100) -> DataFrame:
+        """Self-contained bundles of one channel each, with at most ``run_length`` indicators.
 
         A channel's indicators are taken by ``row_id`` and ``position``. Each bundle's report has
         a label such as ``bundle-0``, which tells its place among the channel's bundles.
         """
-        owned = indicator_rows.where("channel_name != ''").withColumnRenamed(
-            "channel_name", "actor_name"
+        actors = actors_and_campaigns(dated_records, self.campaign_is_source)
+        owned = ioc_occurrences(dated_records.where("channel_name != ''")).selectExpr(
+            "channel_name AS actor_name", "row_id", "position", "kind", "value", "ts", "compound"
         )
         runs = (
             number_rows(owned, ["row_id", "position"], "place", ["actor_name"], start=0)
+            .select("actor_name", "place", *_indicator_values("row_id"))
             .withColumn("object", self._indicator())
             .groupBy("actor_name", F.expr(f"place DIV {run_length} AS run"))
             .agg(F.expr("sort_array(collect_list(struct(place, object))).object AS content"))

@@ -1,10 +1,13 @@
 """Messages as unit vectors of TF-IDF weights over the most frequent terms.
 
-A vector is three parallel arrays: ascending term indices ``terms``, ``counts`` and ``weights``.
+A term is a word of two or more characters in the cleaned text. A vector is three parallel arrays:
+ascending term indices ``terms``, ``counts`` and ``weights``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,85 +15,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.expressions import constant_array
-from threatsift.functions.text import terms
+from threatsift.functions.text import clean_text
 
 VOCABULARY_SIZE = 1_000
 
 
-def tokenize(documents: DataFrame) -> DataFrame:
-    """Replace ``message`` by ``words``, the terms of its cleaned text."""
-    return documents.withColumn("words", terms("message")).drop("message")
+def as_clean_text(messages: DataFrame) -> DataFrame:
+    """Replace ``message`` by ``clean_text``, which everything else here reads."""
+    return messages.withColumn("clean_text", clean_text("message")).drop("message")
+
+
+def term_counts(texts: DataFrame, marked: str = "false") -> DataFrame:
+    """Each ``term`` with its ``total_count``, its ``doc_count``, and its ``marked_count``.
+
+    The last counts only the documents for which the SQL condition ``marked`` holds. Every document
+    is taken to have the null term, whose row therefore counts the documents. Each batch is added
+    up where it is read, so the shuffle carries terms and not texts.
+    """
+    sums = ("total_count", "doc_count", "marked_count")
+    schema = ", ".join(["term string", *(f"{name} long" for name in sums)])
+    partial = texts.selectExpr("clean_text", marked).mapInArrow(_count_batches, schema)
+    return partial.groupBy("term").agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+
+
+def without_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is not a ``word`` of the stop word table."""
+    return counts.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
 
 
 def fit_vocabulary(
-    tokenized: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
+    texts: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """The ``size`` commonest terms, with their ``total_count``, ``doc_count`` and ``idf``."""
-    # Each text is counted as all its words and again as its distinct ones plus a null, which so
-    # counts the documents. One aggregation then gives everything, and shuffles terms, not texts.
-    lists = "array(words, array_append(array_distinct(words), string(NULL)))"
-    counts = (
-        tokenized.selectExpr(f"posexplode({lists}) AS (is_distinct, words)")
-        .selectExpr("is_distinct", "explode(words) AS term")
-        .groupBy("term")
-        .agg(F.expr("sum(1 - is_distinct) AS total_count"), F.expr("sum(is_distinct) AS doc_count"))
-    )
+    idf = "ln((1 + documents) / (1 + doc_count)) + 1 AS idf"
     return (
-        counts.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
+        without_stop_words(term_counts(texts), stop_words)
         .orderBy(F.isnotnull("term"), F.desc("total_count"), "term")
         .limit(size + 1)
         .selectExpr("max(doc_count) AS documents", "collect_list(struct(*)) AS entries")
         .selectExpr("documents", "inline(entries)")
         .where("term IS NOT NULL")
-        .selectExpr("* EXCEPT (documents)", "ln((1 + documents) / (1 + doc_count)) + 1 AS idf")
+        .selectExpr("term", "total_count", "doc_count", idf)
     )
 
 
 class Vectorizer:
-    """A fitted vocabulary, which turns tokenized texts into vectors without a shuffle.
+    """A fitted vocabulary, which turns cleaned texts into vectors without a shuffle.
 
     Terms are indexed from the rarest to the commonest. The neighbour search relies on that for
     its speed, though not for its result.
     """
 
     def __init__(
-        self, tokenized: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
+        self, texts: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
     ) -> None:
-        vocabulary = fit_vocabulary(tokenized, stop_words, size).collect()
+        vocabulary = fit_vocabulary(texts, stop_words, size).collect()
         vocabulary.sort(key=lambda entry: (entry.doc_count, entry.term))
         self.terms = [entry.term for entry in vocabulary]
         self._idf = np.array([entry.idf for entry in vocabulary])
 
-    def count(self, tokenized: DataFrame) -> DataFrame:
-        """Replace ``words`` by the vocabulary ``terms`` among them and their ``counts``."""
+    def count(self, texts: DataFrame) -> DataFrame:
+        """Replace ``clean_text`` by the vocabulary ``terms`` in it and their ``counts``."""
         known = pa.array(self.terms, pa.string())
 
-        def tally(words: pa.Array) -> pa.Array:
-            index = pc.index_in(words.flatten(), known)
-            row = _parent_rows(words)[index.is_valid().to_numpy(zero_copy_only=False)]
+        def tally(cleaned: pa.Array) -> pa.Array:
+            row, word, words = _split(cleaned)
+            index = pc.index_in(words, known).fill_null(-1).to_numpy()[word]
             width = len(known) + 1
-            cells, counts = np.unique(
-                row * width + index.drop_null().to_numpy(), return_counts=True
-            )
-            sizes = np.bincount(cells // width, minlength=len(words))
+            cells, counts = np.unique((row * width + index)[index >= 0], return_counts=True)
+            sizes = np.bincount(cells // width, minlength=len(cleaned))
             columns = [
                 _as_lists(values.astype(np.int32), sizes) for values in (cells % width, counts)
             ]
             return pa.StructArray.from_arrays(columns, ["terms", "counts"])
 
-        tallies = F.arrow_udf(tally, "struct<terms: array<int>, counts: array<int>>")("words")
-        return tokenized.select("*", F.inline(F.array(tallies))).drop("words")
+        tallies = F.arrow_udf(tally, "struct<terms: array<int>, counts: array<int>>")("clean_text")
+        return texts.select("*", F.inline(F.array(tallies))).drop("clean_text")
 
     def weigh(self, counted: DataFrame) -> DataFrame:
         """Add ``weights``: the counts times the terms' idf, scaled to length 1."""
         idf = self._idf
 
         def unit_weights(indices: pa.Array, counts: pa.Array) -> pa.Array:
-            row = _parent_rows(indices)
+            sizes = indices.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
             raw = idf[indices.flatten().to_numpy()] * counts.flatten().to_numpy()
-            return _as_lists(
-                raw / np.sqrt(np.bincount(row, raw * raw))[row], indices.value_lengths().to_numpy()
-            )
+            return _as_lists(raw / np.sqrt(np.bincount(row, raw * raw))[row], sizes)
 
         return counted.withColumn(
             "weights", F.arrow_udf(unit_weights, "array<double>")("terms", "counts")
@@ -100,9 +110,9 @@ class Vectorizer:
         """The term that stands at a vector index."""
         return F.get(constant_array(self.terms, "string"), index)
 
-    def weight_rows(self, tokenized: DataFrame) -> DataFrame:
+    def weight_rows(self, texts: DataFrame) -> DataFrame:
         """One row per ``row_id`` and vocabulary ``term`` in it, with ``term_count`` and ``weight``."""
-        entries = self.weigh(self.count(tokenized)).selectExpr(
+        entries = self.weigh(self.count(texts)).selectExpr(
             "row_id", "inline(arrays_zip(terms, counts, weights)) AS (index, uses, weight)"
         )
         return entries.select(
@@ -113,8 +123,34 @@ class Vectorizer:
         )
 
 
-def _parent_rows(lists: pa.Array) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+def _split(cleaned: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For every term of the texts, its text and its index among the distinct terms; and those."""
+    # Besides words and spaces, a cleaned text can only hold the dot that lowercasing İ leaves.
+    pieces = pc.utf8_split_whitespace(pc.replace_substring(cleaned, "\u0307", " "))
+    flat = pc.list_flatten(pieces)
+    kept = pc.greater(pc.utf8_length(flat), 1)
+    encoded = flat.filter(kept).dictionary_encode()
+    row = pc.list_parent_indices(pieces).filter(kept).to_numpy()
+    return row, encoded.indices.to_numpy(), encoded.dictionary
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row, word, words = _split(batch[0])
+        marked = batch[1].to_numpy(zero_copy_only=False)
+        width = len(words) + 1
+        cells = np.sort(row * width + word)
+        text, term = np.divmod(cells[np.diff(cells, prepend=-1) > 0], width)
+        yield pa.record_batch(
+            {
+                "term": pa.concat_arrays([words, pa.nulls(1, words.type)]),
+                "total_count": np.bincount(word, minlength=width),
+                "doc_count": np.append(np.bincount(term), len(marked)),
+                "marked_count": np.append(
+                    np.bincount(term[marked[text]], minlength=len(words)), marked.sum()
+                ),
+            }
+        )
 
 
 def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:

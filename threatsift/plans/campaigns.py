@@ -12,14 +12,14 @@ from threatsift.plans.inputs import Inputs
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 commonest terms of the dated stored messages, with their counts and idf."""
     inputs = Inputs(spark, data_dir)
-    return tfidf.fit_vocabulary(tfidf.tokenize(inputs.dated()), inputs.table("stop_words"))
+    return tfidf.fit_vocabulary(tfidf.as_clean_text(inputs.dated()), inputs.table("stop_words"))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated stored message as a unit vector, one row per term."""
     inputs = Inputs(spark, data_dir)
-    tokenized = tfidf.tokenize(inputs.dated())
-    return tfidf.Vectorizer(tokenized, inputs.table("stop_words")).weight_rows(tokenized)
+    texts = tfidf.as_clean_text(inputs.dated())
+    return tfidf.Vectorizer(texts, inputs.table("stop_words")).weight_rows(texts)
 
 
 def similar_message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,7 @@ def threat_driver_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_threat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn high threats from earlier stored scores, and rank all messages without a lexicon."""
     inputs = Inputs(spark, data_dir)
-    ranked = run_classifier(inputs.stored(), inputs.output("model"))
-    return ranked.select("row_id", "is_training", "label", "probability")
+    return run_classifier(inputs.stored(), inputs.output("model"))
 
 
 def learn_term_valences(spark: SparkSession, data_dir: str) -> DataFrame:
