@@ -145,7 +145,8 @@ def monthly_threat_rollup(world):
 
         def key(row):
             month = row["ts"].date().replace(day=1)
-            return row["channel_name"] if "channel" in grain else None, month if "month" in grain else None
+            name = row["channel_name"] if "channel" in grain else None
+            return name, month if "month" in grain else None
 
         for (name, month), rows in group(world.cleaned, key).items():
             counts = dict(messages=len(rows), indicators=sum(_occurrences(rows)), **levels(rows))

@@ -63,9 +63,10 @@ def _collected(world):
 def affiliated_messages(world):
     for row, depth, title in _collected(world):
         yield pick(row, *MESSAGE) | dict(
-            channel=row["channel"].lower(), depth=depth, channel_name=channel_name(
-                row
-            ), affiliated_channel=title
+            channel=row["channel"].lower(),
+            depth=depth,
+            channel_name=channel_name(row),
+            affiliated_channel=title,
         )
 
 

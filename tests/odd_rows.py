@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of it, damaged files included, is made up for the tests."""
+"""Awkward rows for every input table. All of it, damaged files included, is made up for tests."""
 
 import json
 from datetime import timedelta
@@ -10,7 +10,10 @@ from threatsift.sources.tables import SCHEMAS
 
 START = utc("2024-03-10 06:30:00")
 MD5, SHA1, SHA256 = "aB" * 16, "c1" * 20, "0f" * 32
-HEADER = "Sender ID,Date,Message,Sentiment,Compound_Sentiment,Channel Name,Affiliated Channel,URLs,IP_Addresses,Hashes"
+HEADER = (
+    "Sender ID,Date,Message,Sentiment,Compound_Sentiment,Channel Name,Affiliated Channel,"
+    "URLs,IP_Addresses,Hashes"
+)
 
 _CAMPAIGN = "ransomware " + " ".join(f"crew{n} crew{n}" for n in range(24))
 _LONG = " ".join(f"word{n % 150}" for n in range(3_000))
@@ -34,9 +37,11 @@ TEXTS = [
     f"breach {SHA256} {'d' * 33} {MD5} {SHA1} é{MD5} 𝐀{MD5} {MD5}_ {MD5.lower()}",
     "threat 2001:db8:0:0:0:0:0:1 192.0.2.1 192.0.2.256 192.0.2.01 2001:db8::1 1.2.3.4.5",
     "threat я192.0.2.7 𝐀192.0.2.8 ١٩٢.٠.٢.١ 0.0.0.0 192.0.2.1 192.0.2.1 abcde:1:2:3:4:5:6:7abcd",
-    "exploit (https://a.example:8080/p?q=1), http://A.example./p#top https://%41%zz http://... httpx www",
+    "exploit (https://a.example:8080/p?q=1), http://A.example./p#top",
+    "exploit https://%41%zz http://... httpx www",
     "exploit https://" + "a1-b." * 4_000 + "example/x https://пример.example",
-    "malware t.example/Odd_Beta @odd_beta @abcd bob@example.com links.example/joinchat/x @" + "n" * 40,
+    "malware t.example/Odd_Beta @odd_beta @abcd bob@example.com links.example/joinchat/x",
+    "malware @" + "n" * 40,
     "malware @odd_alpha @odd_gamma @odd_nobody @trailing_ @oddяз1",
     "the and of",
     *(
@@ -210,7 +215,8 @@ def _batch_files():
         f'{HEADER}\n1,{date},"cut after a quote""',
         f"Date,Message\n{date},a\n{date},a,b\n",
         f"Date,Message\n{date},a,\n",
-        f'\nMessage,Note,"Date"\r\n\r\n"two\r\n\nlines, ""bad""\\",x,{date}\r\n  padded ,,{date}\r\nshort\r\n""\r\n',
+        f'\nMessage,Note,"Date"\r\n\r\n"two\r\n\nlines, ""bad""\\",x,{date}\r\n'
+        f'  padded ,,{date}\r\nshort\r\n""\r\n',
         f'Date,Message,Channel Name\n{date},5" bad disk,None\n{date},"a"b,nan\n,,\n{date},"""",\n',
         "Compound_Sentiment,Date\n" + "".join(
             f"{v},{date}\n" for v in ("nan", "inf", "1e999", "1d", "-.5", "1e-2", "x")

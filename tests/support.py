@@ -34,13 +34,14 @@ def table_of(spark, name, rows):
     return spark.createDataFrame(_as_arrow(name, rows))
 
 
-def run_queries(spark, folder, names):
+def run_queries(spark, folder, names, fetch=rows_of):
     """Run ready-made queries a few at a time, and return a function from a name to its rows."""
+
+    def run(name):
+        return fetch(QUERIES[name](spark, folder))
+
     with ThreadPoolExecutor(6) as pool:
-        futures = {
-            name: pool.submit(lambda query: rows_of(query(spark, folder)), QUERIES[name])
-            for name in names
-        }
+        futures = {name: pool.submit(run, name) for name in names}
     return lambda name: futures[name].result()
 
 

@@ -17,6 +17,7 @@ TUNINGS = [
     dict(size=10**9, tile_size=16),
     dict(size=10**6, tile_size=16, max_signatures=6),
 ]
+CROWDED = dict(size=10**6, tile_size=8, max_signatures=6)
 
 
 def variants(seed):
@@ -63,7 +64,7 @@ def all_pairs(matrix):
     ]
 
 
-@pytest.mark.parametrize("tuning", TUNINGS)
+@pytest.mark.parametrize("tuning", [*TUNINGS, CROWDED])
 def test_every_pair_is_found_exactly_once(spark, tuning):
     matrix = variants(1)
     expected = [
@@ -77,6 +78,15 @@ def test_every_pair_is_found_exactly_once(spark, tuning):
     )
 
 
+@pytest.mark.parametrize("max_signatures", [256, 6])
+def test_crowded_buckets_are_connected_as_by_all_pairs(spark, max_signatures):
+    matrix = variants(1)
+    search = NeighbourSearch(as_table(spark, matrix), 100, MIN_COSINE, 3, max_signatures)
+    links = [(row["a"], row["b"]) for row in rows_of(search.links())]
+    nodes = range(len(matrix))
+    assert rules.components(nodes, links) == rules.components(nodes, all_pairs(matrix))
+
+
 @pytest.mark.parametrize("tuning", TUNINGS[::2])
 def test_density_links_keep_counts_and_connections_with_fewer_rows(spark, tuning):
     matrix, min_points = variants(1), 8
@@ -99,7 +109,7 @@ def test_density_links_keep_counts_and_connections_with_fewer_rows(spark, tuning
     )
 
 
-@pytest.mark.parametrize("tuning", TUNINGS[::2])
+@pytest.mark.parametrize("tuning", [*TUNINGS[::2], CROWDED])
 def test_probes_meet_each_neighbour_once(spark, tuning):
     stored, probes = variants(1), variants(2)
     labelled = as_table(spark, stored).selectExpr("*", "id + 10 AS label")

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows_of, table_of
 from threatsift.operators import dataset
 from threatsift.sources import batches, exports, folders, tables, whole_files
 from threatsift.sources.output_tables import AppendTable, KeyedTable, publish_table, read_published
-from threatsift.sources.scratch import materialize, scratch_path
+from threatsift.sources.scratch import materialize, scope, scratch_path
 
 
 def random_texts(pieces, count, longest):
@@ -155,3 +155,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "anything").startswith(root)
     assert all(root in name for name in materialize(spark.range(1)).inputFiles())
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    lasting = materialize(spark.range(1))
+    with scope(spark):
+        brief = materialize(spark.range(1)).inputFiles()
+    assert not any(Path(name.removeprefix("file://")).exists() for name in brief)
+    assert lasting.count() == 1

@@ -1,4 +1,4 @@
-"""Strict reading of JSON from outside. Fields are parsed as variants, so their types can be checked.
+"""Strict reading of JSON from outside. Fields are parsed as variants, whose types can be checked.
 
 The functions on variants take and return SQL text, which keeps them usable inside SQL lambdas.
 """
@@ -62,6 +62,7 @@ def as_display_text(value: str) -> str:
     """The variant as prose shows it: numbers in shortest plain decimal form, null as ``None``."""
     fixed_point = f"format_string('%.20f', try_cast({value} AS DOUBLE))"
     return rf"""coalesce(
-        IF(schema_of_variant({value}) = 'DOUBLE', regexp_replace({fixed_point}, r'\.?0*\z', ''), NULL),
+        IF(schema_of_variant({value}) = 'DOUBLE',
+           regexp_replace({fixed_point}, r'\.?0*\z', ''), NULL),
         string({value}),
         'None')"""

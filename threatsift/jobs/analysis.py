@@ -84,7 +84,7 @@ def run_analysis(
 
 
 def load(spark: SparkSession, batches_path: str, output_dir: str, fallback_dataset: str) -> Loaded:
-    """Read the batches in one pass and save the names of the unreadable ones, or read the fallback."""
+    """Read the batches in one pass and save the names of unreadable ones, or read the fallback."""
     if folders.exists(spark, batches_path):
         files = whole_files.read_files(spark, batches_path, batches.FILE_PATTERN, with_empty=True)
         rows, counts = materialize_observed(
@@ -120,7 +120,7 @@ def load(spark: SparkSession, batches_path: str, output_dir: str, fallback_datas
 def save_threat_report(
     facts: DataFrame, channels: DataFrame, folder: str, generated_at: datetime
 ) -> str:
-    """Publish the JSON threat report of some report facts and their channel totals; return its path."""
+    """Publish the JSON threat report of report facts and their channel totals; return its path."""
     stamp = as_utc(generated_at).strftime("%Y-%m-%d %H:%M:%S")
     report = reports.threat_report(channels, reports.top_threats(facts), stamp)
     return folders.publish(
@@ -146,11 +146,15 @@ def _save_reports(
     channels = publish_table(reports.channel_totals(facts), f"{output_dir}/channels")
     timeline = publish_table(reports.daily_timeline(facts), f"{output_dir}/timeline")
     save_threat_report(facts, channels, f"{output_dir}/report", generated_at)
-    return reports.headline_figures(channels).where("total_messages > 0").withColumns(
-        {
-            "worst_compound": F.lit(seen["worst"]).cast("double"),
-            "timeline_days": timeline.agg(F.count("*")).scalar(),
-        }
+    return (
+        reports.headline_figures(channels)
+        .where("total_messages > 0")
+        .withColumns(
+            {
+                "worst_compound": F.lit(seen["worst"]).cast("double"),
+                "timeline_days": timeline.agg(F.count("*")).scalar(),
+            }
+        )
     )
 
 

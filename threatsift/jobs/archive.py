@@ -49,7 +49,7 @@ def message_archive(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def merge_export(archive: KeyedTable, lines: DataFrame) -> DataFrame:
-    """Upsert the accepted lines that are newer than the archive; return them with their ``outcome``.
+    """Upsert the accepted lines that are newer than the archive; return each with its ``outcome``.
 
     Only the keys and fetch times of the archive are read, and only the changes are written.
     """
@@ -60,13 +60,13 @@ def merge_export(archive: KeyedTable, lines: DataFrame) -> DataFrame:
         .withColumn("age", F.row_number().over(newest_first))
         .where("age = 1")
     )
-    stored = archive.read().selectExpr(*MESSAGE_KEY, "fetched_at AS stored_at")
-    changes = incoming.join(stored, list(MESSAGE_KEY), "left").where(
-        "stored_at IS NULL OR fetched_at > stored_at"
-    )
-    return archive.upsert(
-        changes.selectExpr(*exports.FIELDS, "nvl2(stored_at, 'updated', 'inserted') AS outcome")
+    changes = (
+        archive.lookup(incoming.select(*exports.FIELDS))
+        .selectExpr(*exports.FIELDS, "stored.fetched_at AS stored_at")
+        .where("stored_at IS NULL OR fetched_at > stored_at")
+        .selectExpr(*exports.FIELDS, "nvl2(stored_at, 'updated', 'inserted') AS outcome")
     )
+    return archive.upsert(changes)
 
 
 def indicator_store(spark: SparkSession, folder: str) -> KeyedTable:
@@ -75,29 +75,25 @@ def indicator_store(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def merge_indicators(store: KeyedTable, indicators: DataFrame) -> DataFrame:
-    """Upsert indicators by pattern, keeping the stored id, the earliest time and the best confidence.
+    """Upsert indicators by pattern, keeping the stored id, earliest time and greatest confidence.
 
     Returns each given pattern with its ``previous_id``, ``occurrences`` and ``outcome``.
     """
     incoming = indicators.groupBy("pattern").agg(
-        F.expr("min(valid_from) AS seen_from"), F.expr(
-            "max(confidence) AS seen_confidence"
-        ), F.expr("count(*) AS occurrences")
-    )
-    joined = incoming.join(store.read(), "pattern", "left").withColumn(
-        "new_id", stix_id("indicator", "pattern")
+        F.expr("min(valid_from) AS valid_from"),
+        F.expr("max(confidence) AS confidence"),
+        F.expr("count(*) AS occurrences"),
     )
-    is_same = "valid_from <= seen_from AND confidence <=> greatest(confidence, seen_confidence)"
-    merged = materialize(
-        joined.selectExpr(
-            "pattern",
-            "nvl(indicator_id, new_id) AS indicator_id",
-            "least(valid_from, seen_from) AS valid_from",
-            "greatest(confidence, seen_confidence) AS confidence",
-            "indicator_id AS previous_id",
-            "occurrences",
-            f"IF(indicator_id IS NULL, 'inserted', IF({is_same}, 'kept', 'updated')) AS outcome",
-        )
+    greatest = "greatest(confidence, stored.confidence)"
+    is_same = f"stored.valid_from <= valid_from AND stored.confidence <=> {greatest}"
+    merged = store.lookup(incoming).select(
+        "pattern",
+        F.coalesce("stored.indicator_id", stix_id("indicator", "pattern")).alias("indicator_id"),
+        F.expr("least(valid_from, stored.valid_from) AS valid_from"),
+        F.expr(f"{greatest} AS confidence"),
+        F.expr("stored.indicator_id AS previous_id"),
+        "occurrences",
+        F.expr(f"IF(stored IS NULL, 'inserted', IF({is_same}, 'kept', 'updated')) AS outcome"),
     )
     store.upsert(merged.where("outcome != 'kept'").drop("previous_id", "occurrences", "outcome"))
     return merged.select("pattern", "previous_id", "occurrences", "outcome")

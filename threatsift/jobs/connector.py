@@ -15,7 +15,8 @@ from threatsift.operators.stix import Producer
 from threatsift.sources import folders
 from threatsift.sources.output_tables import AppendTable, KeyedTable, publish_table
 
-_OUTBOX_SCHEMA = """connector_id long, channel_id long, message_id long, channel string, name string,
+_OUTBOX_SCHEMA = """
+    connector_id long, channel_id long, message_id long, channel string, name string,
     description string, valid_from timestamp, confidence int, indicator_id string,
     bundle_id string, bundle_json string"""
 
@@ -58,7 +59,10 @@ def run_poll(
 
 
 def run_backfill(
-    fetches: DataFrame, output_dir: str, producer: Producer = Producer(), pattern: str = PLACEHOLDER_PATTERN
+    fetches: DataFrame,
+    output_dir: str,
+    producer: Producer = Producer(),
+    pattern: str = PLACEHOLDER_PATTERN,
 ) -> DataFrame:
     """Publish an indicator for every message, and the identity that they are all attributed to."""
     spark = fetches.sparkSession

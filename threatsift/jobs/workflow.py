@@ -41,9 +41,12 @@ def run_workflow(
     )
     stages = {
         collection: lambda: run_collection(
-            fetches, links, settings, LexiconScorer(
-                lexicon, security_terms=True
-            ), collection, batch_size
+            fetches,
+            links,
+            settings,
+            LexiconScorer(lexicon, security_terms=True),
+            collection,
+            batch_size,
         ),
         analysis: lambda: run_analysis(
             spark, f"{collection}/batches", analysis, LexiconScorer(lexicon), stop_words
@@ -73,6 +76,7 @@ def channel_outcomes(spark: SparkSession, analysis_dir: str, export_dir: str) ->
         F.expr("max(object.last_seen) AS last_seen"),
     )
     analysed = read_published(spark, f"{analysis_dir}/channels")
-    return analysed.select("channel_name", "messages", "mean_compound", "high", "url_count").join(
-        exported, "channel_name"
+    return (
+        analysed.select("channel_name", "messages", "mean_compound", "high", "url_count")
+        .join(exported, "channel_name")
     )

@@ -18,9 +18,13 @@ from threatsift.sources.scratch import materialize
 
 
 def spike_days(
-    fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, min_high: int = 3, factor: float = 3
+    fetches: DataFrame,
+    keywords: Sequence[str],
+    scorer: Scorer,
+    min_high: int = 3,
+    factor: float = 3,
 ) -> DataFrame:
-    """The days on which a channel's high threats exceed ``factor`` times their mean of the week before."""
+    """The days when a channel's high threats exceed ``factor`` times the previous week's mean."""
     threats = _scored_matches(fetches, keywords, scorer).where(is_high("compound"))
     days = threats.groupBy("channel_id", utc_day("ts").alias("day")).agg(F.expr("count(*) AS high"))
     week_before = (
@@ -54,14 +58,18 @@ def sender_profiles(fetches: DataFrame, keywords: Sequence[str], scorer: Scorer)
 
 
 def keyword_trends(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Per keyword and week: messages, channels, sole matches, and the messages of the week before."""
+    """Per keyword and week: messages, channels, sole matches, and the previous week's messages."""
     latest = latest_fetch(
         fetches, utc_week("ts").alias("week"), keywords_in("text", keywords).alias("found")
     )
-    weeks = latest.withColumn("keyword", F.explode("found")).groupBy("keyword", "week").agg(
-        F.expr("count(*) AS messages"),
-        F.expr("count(DISTINCT channel_id) AS channels"),
-        F.expr("count_if(size(found) = 1) AS sole_matches"),
+    weeks = (
+        latest.withColumn("keyword", F.explode("found"))
+        .groupBy("keyword", "week")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("count(DISTINCT channel_id) AS channels"),
+            F.expr("count_if(size(found) = 1) AS sole_matches"),
+        )
     )
     week_before = (
         "PARTITION BY keyword ORDER BY unix_date(week) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
@@ -92,7 +100,7 @@ def suggest_keywords(
 
 
 def repost_origins(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Keyword matches whose cleaned text several channels posted: who was first, and how it spread."""
+    """Keyword matches whose cleaned text several channels posted: their origin and spread."""
     posts = latest_matches(fetches, keywords, "ts", clean_text("text").alias("clean_text"))
     per_channel = materialize(
         posts.where("clean_text != ''")
@@ -111,15 +119,19 @@ def repost_origins(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
     )
     earliest_two = top_per_group(per_channel, ["clean_text"], ["debut"], 2, "place", "channel_id")
     first_repost = earliest_two.where("place = 2").selectExpr("clean_text", "debut.ts AS spread_at")
-    return reposted.where("channels > 1").join(first_repost, "clean_text").selectExpr(
-        "origin.channel_id",
-        "origin.message_id",
-        "clean_text",
-        "messages",
-        "channels",
-        "origin.ts AS first_seen",
-        "last_seen",
-        "(unix_micros(spread_at) - unix_micros(origin.ts)) DIV 1000000 AS seconds_to_spread",
+    return (
+        reposted.where("channels > 1")
+        .join(first_repost, "clean_text")
+        .selectExpr(
+            "origin.channel_id",
+            "origin.message_id",
+            "clean_text",
+            "messages",
+            "channels",
+            "origin.ts AS first_seen",
+            "last_seen",
+            "(unix_micros(spread_at) - unix_micros(origin.ts)) DIV 1000000 AS seconds_to_spread",
+        )
     )
 
 

@@ -54,7 +54,7 @@ class Corpus:
         This is DBSCAN with a minimum of two points, where clusters are simply the connected
         groups of neighbours. They are numbered from 0 in order of their smallest ``row_id``.
         """
-        links = self._search(self.vectors).density_links(2).where("b IS NOT NULL").select("a", "b")
+        links = self._search(self.vectors).links()
         repeated = self.vectors.where("copies > 1").select("id", "id")
         return _numbered(connected_components(links.union(repeated)))
 
@@ -76,15 +76,18 @@ class Corpus:
             cores.toDF("a"), "a", "left_semi"
         )
         core_clusters = _numbered(
-            connected_components(between_cores.union(cores.select("id", "id")))
+            connected_components(between_cores.distinct().union(cores.select("id", "id")))
         )
         offers = links.selectExpr("stack(2, a, b, b, a) AS (taker, id)").join(core_clusters, "id")
         clusters = core_clusters.union(offers.select("taker", "cluster")).groupBy("id")
-        return points.join(clusters.agg(F.min("cluster").alias("cluster")), "id", "left").selectExpr(
-            "id",
-            "neighbours",
-            f"IF({is_core}, 'core', IF(cluster IS NULL, 'noise', 'border')) AS point_kind",
-            f"nvl(cluster, {NOISE}) AS cluster",
+        return (
+            points.join(clusters.agg(F.min("cluster").alias("cluster")), "id", "left")
+            .selectExpr(
+                "id",
+                "neighbours",
+                f"IF({is_core}, 'core', IF(cluster IS NULL, 'noise', 'border')) AS point_kind",
+                f"nvl(cluster, {NOISE}) AS cluster",
+            )
         )
 
     def label_rows(self, labels: DataFrame, how: str = "inner") -> DataFrame:

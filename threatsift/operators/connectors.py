@@ -35,7 +35,7 @@ def subscriptions(connectors: DataFrame) -> DataFrame:
 
 
 def latest_subscribed(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
-    """The latest fetches of the channels that ever bore a subscribed handle; no others are shuffled."""
+    """The latest fetches of just those channels that ever bore a subscribed handle."""
     subscribed = (
         fetches.select("channel_id", handle())
         .distinct()
@@ -111,7 +111,7 @@ def message_indicators(
 def message_bundles(
     due: DataFrame, producer: Producer = Producer(), pattern: str = PLACEHOLDER_PATTERN
 ) -> DataFrame:
-    """The outbox row of each of the :func:`deliveries`, with identity and indicator as ``bundle_json``."""
+    """The outbox rows of :func:`deliveries`; ``bundle_json`` holds identity and indicator."""
     bundle = F.concat(
         F.lit('{"type":"bundle","id":"'),
         "bundle_id",

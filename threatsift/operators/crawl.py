@@ -46,7 +46,10 @@ def archived_channels(fetches: DataFrame) -> DataFrame:
 def resolve(channels: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add what the archive holds for each ``handle``: ``resolved``, ``messages`` and ``newest``."""
     return channels.join(archived_channels(fetches), "handle", "left").selectExpr(
-        *channels.columns, "messages IS NOT NULL AS resolved", "nvl(messages, 0) AS messages", "newest"
+        *channels.columns,
+        "messages IS NOT NULL AS resolved",
+        "nvl(messages, 0) AS messages",
+        "newest",
     )
 
 
@@ -151,25 +154,31 @@ def frontier(channels: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def merge_registries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The handles of both: ``processed`` if either says so, by preference with the second's title."""
+    """The handles of both: ``processed`` if either says so, and preferring the second's title."""
     columns = ("handle", "processed", "source_title")
     joined = first.select(*columns).join(
         second.select(*columns).toDF("handle", "done", "title"), "handle", "full"
     )
     return joined.selectExpr(
-        "handle", "greatest(processed, done) AS processed", "nvl(title, source_title) AS source_title"
+        "handle",
+        "greatest(processed, done) AS processed",
+        "nvl(title, source_title) AS source_title",
     )
 
 
 def advance_registry(channels: DataFrame, collected: DataFrame, fetches: DataFrame) -> DataFrame:
     """The registry after all its waiting channels were read and gave the ``collected`` messages."""
     counts = collected.groupBy("handle").agg(F.expr("count(*) AS collected"))
-    known = resolve(channels, fetches).join(counts, "handle", "left").selectExpr(
-        "handle",
-        "IF(processed, 'done_before', IF(resolved, 'read', 'unknown')) AS status",
-        "nvl(collected, 0) AS messages",
-        "true AS processed",
-        "source_title",
+    known = (
+        resolve(channels, fetches)
+        .join(counts, "handle", "left")
+        .selectExpr(
+            "handle",
+            "IF(processed, 'done_before', IF(resolved, 'read', 'unknown')) AS status",
+            "nvl(collected, 0) AS messages",
+            "true AS processed",
+            "source_title",
+        )
     )
     new = last_mentions(collected).join(channels, "handle", "left_anti")
     return known.union(new.selectExpr("handle", "'pending'", "0L", "false", "source_title"))

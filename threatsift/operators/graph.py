@@ -16,6 +16,7 @@ from threatsift.sources.scratch import materialize, materialize_counted, materia
 EDGES_PER_TASK = 200_000
 
 _HOPS_PER_JOB = 5
+_HOPS_PER_COMPACTION = 40
 _ITERATIONS_PER_JOB = 7
 
 
@@ -83,6 +84,8 @@ def shortest_paths(
         reached = reached.union(found)
         if not progress["at_horizon"]:
             return reached
+        if horizon % _HOPS_PER_COMPACTION == 0:
+            reached = materialize(reached)
         frontier = found.where(f"hops = {horizon}")
 
 
@@ -132,7 +135,7 @@ def page_rank(
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of the undirected edges ``(a, b)`` with its ``component``: the smallest node in it.
+    """Each ``node`` of undirected edges ``(a, b)``, and the smallest node of its ``component``.
 
     A node without partners can be given as an edge to itself. The graph shrinks by randomised
     contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the neighbour that

@@ -35,7 +35,7 @@ def with_indicators(fetches: DataFrame) -> DataFrame:
 
 
 def sightings(fetches: DataFrame) -> DataFrame:
-    """One row per message and indicator, with the message's ``ts`` and the ``occurrences`` in it."""
+    """One row per message and indicator, with the message's ``ts`` and the ``occurrences``."""
     latest = latest_fetch(with_indicators(fetches), "ts", "indicators")
     found = latest.selectExpr(*MESSAGE_KEY, "ts", "inline(indicators)")
     per_message = found.groupBy(*MESSAGE_KEY, "ts", "kind", F.lower("value").alias("value"))
@@ -44,8 +44,12 @@ def sightings(fetches: DataFrame) -> DataFrame:
 
 def catalog(fetches: DataFrame) -> DataFrame:
     """Every indicator with its reach, lifetime and the channel that posted it first."""
-    per_channel = sightings(fetches).groupBy("kind", "value", "channel_id").agg(
-        F.expr("sum(occurrences) AS occurrences"), F.expr("count(*) AS messages"), *_lifetime()
+    per_channel = (
+        sightings(fetches)
+        .groupBy("kind", "value", "channel_id")
+        .agg(
+            F.expr("sum(occurrences) AS occurrences"), F.expr("count(*) AS messages"), *_lifetime()
+        )
     )
     return per_channel.groupBy("kind", "value").agg(
         F.expr("sum(occurrences) AS occurrences"),
@@ -74,7 +78,10 @@ def known_sightings(fetches: DataFrame, known: DataFrame) -> DataFrame:
 def channels_sharing(
     fetches: DataFrame, max_channels: int = RARE_CHANNELS, min_shared: int = 2
 ) -> DataFrame:
-    """Pairs of channels with at least ``min_shared`` rare indicators in common, and their Jaccard index."""
+    """The pairs of channels with at least ``min_shared`` rare indicators in common.
+
+    Pairs are formed only among the posters of a rare indicator, who are few by definition.
+    """
     rare = materialize(_rare(sightings(fetches), max_channels).select("channels"))
     totals = materialize(rare.selectExpr("explode(channels) AS channel").groupBy("channel").count())
     pairs = (
@@ -121,11 +128,14 @@ def top_hosts(fetches: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def distinct_by_month(fetches: DataFrame) -> DataFrame:
-    """Per month and kind: exact occurrences, and estimates of the distinct values then and so far."""
+    """Per month and kind: exact occurrences, and estimated distinct values then and so far."""
     latest = latest_fetch(with_indicators(fetches), utc_month("ts").alias("month"), "indicators")
-    months = latest.selectExpr("month", "inline(indicators)").groupBy("month", "kind").agg(
-        F.expr("count(*) AS occurrences"), F.expr(
-            f"hll_sketch_agg(lower(value), {_SKETCH_BITS}) AS sketch"
+    months = (
+        latest.selectExpr("month", "inline(indicators)")
+        .groupBy("month", "kind")
+        .agg(
+            F.expr("count(*) AS occurrences"),
+            F.expr(f"hll_sketch_agg(lower(value), {_SKETCH_BITS}) AS sketch"),
         )
     )
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY kind ORDER BY month)"
@@ -139,17 +149,22 @@ def distinct_by_month(fetches: DataFrame) -> DataFrame:
 
 
 def ip_candidates(fetches: DataFrame) -> DataFrame:
-    """Everything that looks like an IP address, case kept, with whether it is one and its counts."""
+    """Everything that looks like an IP address, case kept: whether it is one, and its counts."""
     found = F.concat(indicators.ipv4_candidates("text"), indicators.ipv6_addresses("text"))
     latest = latest_fetch(fetches, found.alias("candidates"))
-    per_message = latest.withColumn("candidate", F.explode("candidates")).groupBy(
-        *MESSAGE_KEY, "candidate"
+    per_message = (
+        latest.withColumn("candidate", F.explode("candidates"))
+        .groupBy(*MESSAGE_KEY, "candidate")
     )
-    return per_message.count().groupBy("candidate").agg(
-        F.expr("IF(contains(candidate, ':'), 'ipv6', 'ipv4') AS family"),
-        indicators.is_valid_ip("candidate").alias("is_valid"),
-        F.expr("sum(count) AS occurrences"),
-        F.expr("count(*) AS messages"),
+    return (
+        per_message.count()
+        .groupBy("candidate")
+        .agg(
+            F.expr("IF(contains(candidate, ':'), 'ipv6', 'ipv4') AS family"),
+            indicators.is_valid_ip("candidate").alias("is_valid"),
+            F.expr("sum(count) AS occurrences"),
+            F.expr("count(*) AS messages"),
+        )
     )
 
 

@@ -87,16 +87,20 @@ def term_valences(documents: DataFrame, stop_words: DataFrame, penalty: float =
 
     uses = training.selectExpr("explode(terms) AS index").groupBy("index").count()
     fitted = documents.sparkSession.tvf.posexplode(constant_array(coefficients, "double"))
-    return fitted.toDF("index", "coefficient").join(uses, "index", "left").select(
-        vectorizer.term("index").alias("term"),
-        F.expr("nvl(count, 0) AS training_rows"),
-        "coefficient",
-        F.lit(float(intercept)).alias("intercept"),
+    return (
+        fitted.toDF("index", "coefficient")
+        .join(uses, "index", "left")
+        .select(
+            vectorizer.term("index").alias("term"),
+            F.expr("nvl(count, 0) AS training_rows"),
+            "coefficient",
+            F.lit(float(intercept)).alias("intercept"),
+        )
     )
 
 
 def topics(corpus: Corpus, topic_count: int = 8, seed: int = 1) -> DataFrame:
-    """Divide the rows that have terms by k-means: ``row_id``, ``topic``, ``distance`` to its centre."""
+    """The k-means ``topic`` of each ``row_id`` with terms, and its ``distance`` to the centre."""
     vectors = corpus.vectors.where("size(terms) > 0")
     centres = np.zeros((topic_count, max(1, len(corpus.vectorizer.terms))))
     if corpus.vectorizer.terms and topic_count > 1:
@@ -146,8 +150,11 @@ def _assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataF
 
 
 def _topic_means(assigned: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean vector and the number of rows of each topic. An extra term of weight 1 counts rows."""
-    entries = f"inline(arrays_zip(array_append(terms, {shape[1]}), array_append(weights, 1D))) AS (index, weight)"
+    """The mean vector and number of rows of each topic. An extra term of weight 1 counts rows."""
+    entries = (
+        f"inline(arrays_zip(array_append(terms, {shape[1]}), array_append(weights, 1D)))"
+        " AS (index, weight)"
+    )
     totals = assigned.selectExpr("topic", "copies", entries).groupBy("topic", "index")
     topic, index, total = totals.agg(F.expr("sum(copies * weight)")).toArrow().columns
     sums = np.zeros((shape[0], shape[1] + 1))

@@ -48,7 +48,7 @@ class MentionGraph:
         return self._pairs.where("target IS NULL").selectExpr("source AS handle")
 
     def edges(self) -> DataFrame:
-        """One row per ``source`` and ``target``; ``resolved`` says if the archive has the target."""
+        """One row per ``source`` and ``target``, ``resolved`` if the archive has the target."""
         known = self.channels().selectExpr("handle AS target", "true AS resolved")
         mentions = self._pairs.where("target IS NOT NULL").join(known, "target", "left")
         return mentions.selectExpr(*self._pairs.columns, "resolved IS NOT NULL AS resolved")
@@ -68,7 +68,7 @@ class MentionGraph:
         )
 
     def networks(self) -> DataFrame:
-        """The ``network`` of each channel: all that mentions in either direction connect it with."""
+        """Each channel's ``network``: all that mentions in either direction connect it with."""
         edges = self._links().selectExpr("source AS a", "target AS b")
         components = graph.connected_components(
             edges.union(self.channels().select("handle", "handle"))

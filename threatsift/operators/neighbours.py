@@ -18,24 +18,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.operators import signatures
-from threatsift.operators.graph import smallest_connected
-from threatsift.sources.scratch import materialize_observed
+from threatsift.operators.graph import connected_components, smallest_connected
+from threatsift.sources.scratch import materialize, materialize_observed
 
 # Turns a cell and the pairs found in it (left rows, right rows, cosines) into result rows.
 Reducer = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 _SMALL_BUCKET = 64
 _PACKED_CELL = 192
+_CROWDED_TILES = 4
 _ROUNDING = 1e-12
-_PAIR_SCHEMA = "a long, b long, cosine double, copies_a long, copies_b long"
+_PAIRS = "a long, b long, cosine double, copies_a long, copies_b long"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Signatures with the flags ``is_left`` and ``is_right``, and how their buckets are cut up."""
+
+    entries: DataFrame
+    buckets: DataFrame
+    packed_cells: int
+    is_crowded: bool
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """A search over distinct non-zero vectors: ``id``, ``copies``, ``terms`` and ``weights``.
 
-    Tables of vectors are read several times, so they should be materialized. ``size`` is roughly the
-    number of vectors; like the last two fields, it affects the cost and never an exact result.
+    Tables of vectors are read several times, so they should be materialized. ``size`` is roughly
+    the number of vectors; like the last two fields, it affects the cost and never an exact result.
     """
 
     vectors: DataFrame
@@ -45,15 +56,41 @@ class NeighbourSearch:
     max_signatures: int = signatures.MAX_SIGNATURES
 
     def pairs(self) -> DataFrame:
-        """Each pair of neighbours once: ids ``a`` below ``b``, ``cosine``, and the copies of each."""
-        return self._self_join(self._signatures(self.vectors), _pairs, _PAIR_SCHEMA)
+        """Each pair of neighbours once: ids ``a`` below ``b``, ``cosine``, and their copies."""
+        return self._compare(self._own_layout(), _pairs, _PAIRS)
 
     def likely_pairs(self) -> DataFrame:
         """Most of the :meth:`pairs`, at a cost per vector that does not depend on its length."""
-        entries = signatures.sketch_signatures(self.vectors, signatures.key_length(self.size))
-        found = self._self_join(entries, _pairs, _PAIR_SCHEMA)
+        sketches = signatures.sketch_signatures(self.vectors, signatures.key_length(self.size))
+        found = self._compare(self._lay_out(_for_self_join(sketches)), _pairs, _PAIRS)
         return found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
 
+    def links(self) -> DataFrame:
+        """Edges ``(a, b)`` that connect the same vectors as all pairs would, but are far fewer.
+
+        Very many variants of one text fill a bucket, and comparing them all would be quadratic.
+        So a crowded bucket is first compared with just one tile of its members, which connects
+        the variants. Then only the members outside its largest group are compared with the rest.
+        """
+        layout = self._own_layout()
+        if not layout.is_crowded:
+            return self._connect(layout)
+        entries = layout.entries.join(layout.buckets.select("bucket", "left_tiles"), "bucket")
+        # Without a term bound, a pair counts in every bucket where it meets.
+        with_pivots = entries.selectExpr(
+            "id",
+            "bucket",
+            "-1 AS term_bound",
+            "0 AS shared_terms",
+            "-1 AS skipped",
+            "is_left AND pmod(xxhash64(id, bucket), left_tiles) = 0 AS is_left",
+            "is_right",
+        )
+        groups = materialize(connected_components(self._connect(self._lay_out(with_pivots))))
+        grouped = entries.where("left_tiles > 1").join(groups.toDF("id", "group"), "id", "left")
+        remainder = _spare_largest_group(grouped)
+        return self._connect(self._lay_out(remainder)).union(groups)
+
     def density_links(self, min_points: int) -> DataFrame:
         """What density clustering needs to know about the pairs, without listing them all.
 
@@ -62,17 +99,17 @@ class NeighbourSearch:
         in reach, and shortcuts that connect the other, dense vectors just as their pairs would.
         """
         condense = partial(_density_links, min_points=min_points)
-        return self._self_join(
-            self._signatures(self.vectors), condense, "a long, b long, nearby long"
-        )
+        layout = self._own_layout()
+        return self._compare(layout, condense, "a long, b long, nearby long")
 
     def matches(self, probes: DataFrame, label: str) -> DataFrame:
-        """For each vector of ``probes`` with neighbours here: its ``id``, their copies as
-        ``matches``, the ``best_cosine``, and the least value of their column ``label``.
+        """The ``id`` of each vector of ``probes`` that has neighbours here, and what they are.
 
-        A pair meets where one of the two has its deepest signatures. The shorter signatures of
-        the probes go to buckets of their own, so that two shorter ones are never compared.
+        ``matches`` counts their copies; ``best_cosine`` is the greatest cosine, and ``label`` the
+        least value in their column of that name.
         """
+        # A pair meets where one of the two has its deepest signatures. The shorter signatures of
+        # the probes go to buckets of their own, so that two shorter ones are never compared.
         probing = self._signatures(probes).selectExpr(
             "* EXCEPT (bucket)", "IF(is_deepest, bucket, ~bucket) AS bucket", "true AS is_left"
         )
@@ -82,13 +119,12 @@ class NeighbourSearch:
             "false AS is_left",
         )
         entries = probing.union(probed).selectExpr("*", "NOT is_left AS is_right")
-        vectors = probes.selectExpr("*", "true AS is_left").unionByName(
+        layout = self._lay_out_sparingly(entries)
+        both_sides = probes.selectExpr("*", "true AS is_left").unionByName(
             self.vectors.selectExpr("*", "false AS is_left"), allowMissingColumns=True
         )
         schema = f"id long, {label} long, matches long, best_cosine double"
-        per_cell = self._compare(
-            entries, vectors, ["id", "is_left"], partial(_matches, label=label), schema
-        )
+        per_cell = self._compare(layout, partial(_matches, label=label), schema, both_sides)
         return per_cell.groupBy("id").agg(
             F.min(label).alias(label),
             F.sum("matches").alias("matches"),
@@ -99,46 +135,97 @@ class NeighbourSearch:
         length = signatures.key_length(self.size)
         return signatures.prefix_signatures(vectors, self.min_cosine, length, self.max_signatures)
 
-    def _self_join(self, entries: DataFrame, reduce: Reducer, schema: str) -> DataFrame:
-        sided = entries.selectExpr("*", "is_deepest AS is_left", "true AS is_right")
-        return self._compare(sided, self.vectors, ["id"], reduce, schema)
+    def _own_layout(self) -> _Layout:
+        return self._lay_out_sparingly(_for_self_join(self._signatures(self.vectors)))
 
-    def _compare(
-        self, entries: DataFrame, vectors: DataFrame, key: list[str], reduce: Reducer, schema: str
-    ) -> DataFrame:
-        """Compare the left entries of every bucket with its right ones, cell by cell."""
-        min_cosine = self.min_cosine
+    def _connect(self, layout: _Layout) -> DataFrame:
+        return self._compare(layout, _spanning_links, "a long, b long")
 
-        def solve(cell: pa.Table) -> pa.Table:
-            return reduce(cell, *_neighbours(cell, min_cosine))
+    def _lay_out_sparingly(self, entries: DataFrame) -> _Layout:
+        """Variants of a text share many buckets. In all but one, most skipped the same term."""
+        layout = self._lay_out(entries)
+        if not layout.is_crowded:
+            return layout
+        useful = entries.join(layout.buckets, "bucket", "left_semi")
+        grouped = useful.withColumn("group", F.expr("nullif(skipped, -1)"))
+        return self._lay_out(_spare_largest_group(grouped))
 
+    def _lay_out(self, entries: DataFrame) -> _Layout:
+        """Find the buckets that can hold a pair, and how many cells they need."""
         sizes = entries.groupBy("bucket").agg(
             F.expr(f"ceil(count_if(is_left) / {self.tile_size}) AS left_tiles"),
             F.expr(f"ceil(count_if(is_right) / {self.tile_size}) AS right_tiles"),
             F.expr("count(*) AS size"),
+            F.expr(f"count(*) <= {min(_SMALL_BUCKET, self.tile_size)} AS is_small"),
+            F.expr("min(skipped) = max(skipped) AND min(skipped) >= 0 AS is_redundant"),
         )
-        small = f"size <= {min(_SMALL_BUCKET, self.tile_size)}"
-        buckets, packing = materialize_observed(
-            sizes.where("size > 1 AND left_tiles > 0 AND right_tiles > 0"),
-            cells=F.expr(f"nvl(sum(IF({small}, size, 0)), 0) DIV {_PACKED_CELL} + 1"),
+        buckets, totals = materialize_observed(
+            sizes.where("size > 1 AND left_tiles > 0 AND right_tiles > 0 AND NOT is_redundant"),
+            packed_cells=F.expr(f"nvl(sum(IF(is_small, size, 0)), 0) DIV {_PACKED_CELL} + 1"),
+            is_crowded=F.expr(f"count_if(least(left_tiles, right_tiles) > {_CROWDED_TILES}) > 0"),
         )
-        placed = entries.join(buckets, "bucket").join(vectors, key).selectExpr(
-            "*",
-            f"IF({small}, pmod(bucket, {packing['cells']}), bucket) AS cell",
-            "IF(is_left, pmod(xxhash64(id), left_tiles), -1) AS left_tile",
-            "IF(is_right, pmod(xxhash64(id), right_tiles), -1) AS right_tile",
-        )
-        # Tiles are numbered row by row. An entry joins its row as a left, its column as a right.
+        return _Layout(entries, buckets, **totals)
+
+    def _compare(
+        self, layout: _Layout, reduce: Reducer, schema: str, sided_vectors: DataFrame | None = None
+    ) -> DataFrame:
+        """Compare the left entries of every bucket with its right ones, cell by cell."""
+        min_cosine = self.min_cosine
+
+        def solve(cell: pa.Table) -> pa.Table:
+            return reduce(cell, *_neighbours(cell, min_cosine))
+
+        vectors = self.vectors if sided_vectors is None else sided_vectors
+        key = [name for name in ("id", "is_left") if name in vectors.columns]
+        # Tiles are numbered row by row. An entry joins a row as a left, and a column as a right.
         tiles = """explode(array_union(
-            IF(is_left, sequence(left_tile * right_tiles, (left_tile + 1) * right_tiles - 1), array()),
-            IF(is_right, sequence(right_tile, left_tiles * right_tiles - 1, right_tiles), array())))"""
-        tiled = placed.selectExpr("*", f"{tiles} AS tile").selectExpr(
-            "* EXCEPT (is_deepest, is_left, is_right, left_tile, right_tile, left_tiles, right_tiles, size)",
-            "tile DIV right_tiles = left_tile AS is_left",
-            "tile % right_tiles = right_tile AS is_right",
-            "is_left AND is_right AS on_both_sides",
+            IF(is_left, sequence(row * right_tiles, (row + 1) * right_tiles - 1), array()),
+            IF(is_right, sequence(column, left_tiles * right_tiles - 1, right_tiles), array())))"""
+        return (
+            layout.entries.join(layout.buckets, "bucket")
+            .join(vectors, key)
+            .selectExpr(
+                "*",
+                "IF(is_left, pmod(xxhash64(id), left_tiles), -1) AS row",
+                "IF(is_right, pmod(xxhash64(id), right_tiles), -1) AS column",
+            )
+            .selectExpr("*", f"{tiles} AS tile")
+            .selectExpr(
+                *vectors.drop("is_left").columns,
+                "bucket",
+                "term_bound",
+                "shared_terms",
+                "tile DIV right_tiles = row AS is_left",
+                "tile % right_tiles = column AS is_right",
+                "is_left AND is_right AS on_both_sides",
+                f"IF(is_small, pmod(bucket, {layout.packed_cells}), bucket) AS cell",
+                "tile",
+            )
+            .groupBy("cell", "tile")
+            .applyInArrow(solve, schema)
         )
-        return tiled.groupBy("cell", "tile").applyInArrow(solve, schema)
+
+
+def _for_self_join(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("*", "is_deepest AS is_left", "true AS is_right")
+
+
+def _spare_largest_group(entries: DataFrame) -> DataFrame:
+    """Entries that make the same comparisons, except within each bucket's largest ``group``."""
+    entries = materialize(entries)
+    sizes = entries.where("group IS NOT NULL").groupBy("bucket", "group").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max_by(group, count) AS largest"))
+    # The outsiders on the left meet everyone. The insiders meet the outsiders that are not there.
+    two_buckets = """stack(2,
+        xxhash64(bucket, 0), is_left AND NOT is_inside, is_right,
+        xxhash64(bucket, 1), is_left AND is_inside, NOT is_left AND NOT is_inside
+    ) AS (bucket, is_left, is_right)"""
+    return (
+        entries.join(materialize(largest), "bucket", "left")
+        .withColumn("is_inside", F.expr("nvl(group = largest, false)"))
+        .selectExpr("id", "term_bound", "shared_terms", "skipped", two_buckets)
+        .where("is_left OR is_right")
+    )
 
 
 def _neighbours(cell: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,8 +260,15 @@ def _pairs(cell: pa.Table, left: np.ndarray, right: np.ndarray, cosine: np.ndarr
     )
 
 
+def _spanning_links(cell: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
+    ids = cell["id"].to_numpy()
+    root = smallest_connected(left, right, len(ids))
+    attached = root != np.arange(len(ids))
+    return pa.table({"a": ids[attached], "b": ids[root[attached]]})
+
+
 def _density_links(
-    cell: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray, min_points: int
+    cell: pa.Table, left: np.ndarray, right: np.ndarray, cosine: np.ndarray, min_points: int
 ) -> pa.Table:
     ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
     nearby = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
@@ -182,18 +276,13 @@ def _density_links(
 
     # Vectors that this cell alone shows to be dense need no more than a tree among them.
     is_dense = nearby + copies >= min_points
-    among_dense = is_dense[left] & is_dense[right]
-    root = smallest_connected(left[among_dense], right[among_dense], len(ids))
-    attached = np.flatnonzero(root != np.arange(len(ids)))
-    a = np.concatenate([attached, left[~among_dense]])
-    b = np.concatenate([root[attached], right[~among_dense]])
-    return pa.concat_tables(
-        [
-            pa.table({"a": ids[a], "b": ids[b]}),
-            pa.table({"a": ids[counted], "nearby": nearby[counted].astype(np.int64)}),
-        ],
-        promote_options="default",
-    )
+    dense = is_dense[left] & is_dense[right]
+    parts = [
+        _spanning_links(cell, left[dense], right[dense], cosine[dense]),
+        pa.table({"a": ids[left[~dense]], "b": ids[right[~dense]]}),
+        pa.table({"a": ids[counted], "nearby": nearby[counted].astype(np.int64)}),
+    ]
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _matches(

@@ -51,7 +51,11 @@ def top_per_group(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, keys: Sequence[str] = (), start: int = 1
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    keys: Sequence[str] = (),
+    start: int = 1,
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, by a total ``order``.
 
@@ -67,14 +71,11 @@ def number_rows(
             F.monotonically_increasing_id().alias("sort_index"),
         )
     )
+    so_far = "sum(size) OVER (PARTITION BY sort_group ORDER BY sort_slice)"
     shifts = (
         sliced.groupBy("sort_group", "sort_slice")
         .agg(F.expr("count(*) AS size"), F.expr("max(sort_index) AS last_index"))
-        .selectExpr(
-            "sort_group",
-            "sort_slice",
-            "sum(size) OVER (PARTITION BY sort_group ORDER BY sort_slice) - 1 - last_index AS shift",
-        )
+        .selectExpr("sort_group", "sort_slice", f"{so_far} - 1 - last_index AS shift")
     )
     numbered = sliced.join(shifts, ["sort_group", "sort_slice"])
     return numbered.select(*rows.columns, F.expr(f"sort_index + shift + {start} AS {name}"))

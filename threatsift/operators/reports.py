@@ -38,16 +38,19 @@ def collection_summary(records: DataFrame) -> DataFrame:
     facts = records.withColumns(
         {"ts": parse_stored_time("date_text"), "threat_level": collection_level("compound")}
     )
-    return facts.agg(
-        F.expr("count(*) AS total_messages"),
-        F.expr("count(DISTINCT channel_name) AS unique_channels"),
-        stored_time_text(F.min("ts")).alias("date_start"),
-        stored_time_text(F.max("ts")).alias("date_end"),
-        *level_counts(),
-        F.sum(packed_length("urls")).alias("total_urls"),
-        F.sum(packed_length("ip_addresses")).alias("total_ips"),
-        F.sum(packed_length("hashes")).alias("total_hashes"),
-    ).where("total_messages > 0")
+    return (
+        facts.agg(
+            F.expr("count(*) AS total_messages"),
+            F.expr("count(DISTINCT channel_name) AS unique_channels"),
+            stored_time_text(F.min("ts")).alias("date_start"),
+            stored_time_text(F.max("ts")).alias("date_end"),
+            *level_counts(),
+            F.sum(packed_length("urls")).alias("total_urls"),
+            F.sum(packed_length("ip_addresses")).alias("total_ips"),
+            F.sum(packed_length("hashes")).alias("total_hashes"),
+        )
+        .where("total_messages > 0")
+    )
 
 
 def collection_report(summary: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def top_threats(facts: DataFrame, limit: int = TOP_THREATS) -> DataFrame:
 
 
 def threat_report(channels: DataFrame, threats: DataFrame, generated_at: str) -> DataFrame:
-    """The nested report of :func:`channel_totals` and :func:`top_threats`; no row if no messages."""
+    """The nested report of :func:`channel_totals` and :func:`top_threats`; no row if empty."""
     threat = "struct(message, channel, date_text AS date, sentiment_score, urls, ips, hashes)"
     channel = """struct(
         channel_name AS `Channel Name`, messages AS Message, mean_compound AS Compound_Sentiment,
@@ -189,13 +192,17 @@ def monthly_rollup(facts: DataFrame) -> DataFrame:
 
 
 def score_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Per channel of stored records, three quantiles of the stored score, from a mergeable sketch."""
+    """Per channel of stored records, three quantiles of the stored score, from a sketch."""
     scores = records.select(
         F.lower("channel_name").alias("channel_name"), known_score("compound").alias("score")
     )
-    sketched = scores.dropna().groupBy("channel_name").agg(
-        F.expr("count(*) AS messages"),
-        F.expr(f"percentile_approx(score, array(0.1, 0.5, 0.9), {accuracy}) AS at"),
+    sketched = (
+        scores.dropna()
+        .groupBy("channel_name")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr(f"percentile_approx(score, array(0.1, 0.5, 0.9), {accuracy}) AS at"),
+        )
     )
     return sketched.selectExpr(
         "channel_name", "messages", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90"
@@ -231,4 +238,7 @@ def _leaves(value: str, data_type: DataType, path: str, depth: int) -> str:
         below = _leaves(item, data_type.elementType, f"{path} || '.' || {place}", depth + 1)
         return f"flatten(transform(nvl({value}, array()), ({item}, {place}) -> {below}))"
     text, number = (value, "NULL") if isinstance(data_type, StringType) else ("NULL", value)
-    return f"array(struct({path} AS path, string({text}) AS text_value, double({number}) AS number_value))"
+    return (
+        f"array(struct({path} AS path, string({text}) AS text_value,"
+        f" double({number}) AS number_value))"
+    )

@@ -96,7 +96,8 @@ def digests(files: DataFrame) -> DataFrame:
         return f"'{label}: ' || {as_display_text(value)}"
 
     def length(label: str, key: str) -> str:
-        return f"'{label}: ' || nvl(array_size(try_variant_get(threat, '$.{key}', 'array<variant>')), 0)"
+        entries = f"try_variant_get(threat, '$.{key}', 'array<variant>')"
+        return f"'{label}: ' || nvl(array_size({entries}), 0)"
 
     threat_lines = [
         line("Channel", "variant_get(threat, '$.channel')"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 # A vector stops lengthening its signatures before it would have more than so many.
 MAX_SIGNATURES = 256
 
-_SCHEMA = "id long, bucket long, is_deepest boolean, term_bound int, shared_terms int"
+_SCHEMA = "id long, bucket long, is_deepest boolean, term_bound int, shared_terms int, skipped int"
 # Measured: each further term in a key makes chance meetings about so many times rarer.
 _SELECTIVITY = 30
 # Sketches find a pair with this probability even if it agrees on only so many of its samples.
@@ -43,7 +43,8 @@ def prefix_signatures(
     A long vector has too many sequences, and stops at a shorter length. Every vector also lists
     its shorter sequences, so a pair meets at the length where one of the two ``is_deepest``.
     Among a pair's buckets of that length, exactly one holds its true first shared terms: the one
-    where they have just ``shared_terms`` terms in common up to ``term_bound``.
+    where they have just ``shared_terms`` terms in common up to ``term_bound``. It cannot be one
+    where both ``skipped`` the same term first; that column is -1 if no term was skipped.
     """
     slack = 1 - min_cosine**2 + 1e-9
 
@@ -83,18 +84,19 @@ def _prefixes(
     vector, start = np.arange(len(ids)), last - sizes
     reach = mass_before[start] + slack
     key, shared = np.zeros(len(ids), np.uint64), np.zeros(len(ids), np.int32)
-    chosen = start
+    chosen, skipped = start, np.full(len(ids), -1, np.int32)
     for depth in range(length + 1):
         choices = np.minimum(np.searchsorted(mass_before, reach, "right"), last[vector] + 1) - start
         if depth:
             too_many = np.bincount(vector, choices, len(ids)) > max_signatures
             is_deepest = too_many[vector] | (depth == length)
-            yield _entries(ids[vector], key, is_deepest, terms[chosen], shared)
+            yield _entries(ids[vector], key, is_deepest, terms[chosen], shared, skipped)
             choices[is_deepest] = 0
         choices = np.maximum(choices, 0)
         parent = np.repeat(np.arange(len(vector)), choices)
         chosen = start[parent] + np.arange(len(parent)) - (np.cumsum(choices) - choices)[parent]
-        vector = vector[parent]
+        vector, start, skipped = vector[parent], start[parent], skipped[parent]
+        skipped = np.where((skipped < 0) & (chosen > start), terms[start], skipped)
         start = np.minimum(chosen + 1, last[vector])
         reach = reach[parent] + masses[chosen]
         key = _extend(key[parent], terms[chosen])
@@ -112,7 +114,7 @@ def _sketches(batch: pa.RecordBatch, length: int, bands: int) -> Iterator[pa.Rec
             finish = clocks[terms] / masses
             is_first = finish == np.repeat(np.minimum.reduceat(finish, starts), sizes)
             key = _extend(key, np.maximum.reduceat(terms * is_first, starts))
-        yield _entries(ids, key, np.ones(len(ids), bool), zeros - 1, zeros)
+        yield _entries(ids, key, np.ones(len(ids), bool), zeros - 1, zeros, zeros - 1)
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -127,8 +129,6 @@ def _extend(key: np.ndarray, term: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _entries(
-    ids: np.ndarray, key: np.ndarray, is_deepest: np.ndarray, bound: np.ndarray, shared: np.ndarray
-) -> pa.RecordBatch:
-    names = ["id", "bucket", "is_deepest", "term_bound", "shared_terms"]
-    return pa.record_batch([ids, key.view(np.int64), is_deepest, bound, shared], names)
+def _entries(ids: np.ndarray, key: np.ndarray, *details: np.ndarray) -> pa.RecordBatch:
+    names = [field.split()[0] for field in _SCHEMA.split(",")]
+    return pa.record_batch([ids, key.view(np.int64), *details], names)

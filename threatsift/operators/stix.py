@@ -28,7 +28,7 @@ from threatsift.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Producer:
-    """Who publishes the intelligence. ``platform`` is the chat platform's word in names and labels."""
+    """Who publishes the intelligence. ``platform`` is the word used in names and labels."""
 
     platform: str = "Chat"
     name: str = ""
@@ -58,7 +58,7 @@ class Producer:
 
 
 def ioc_occurrences(records: DataFrame) -> DataFrame:
-    """One row per entry of a stored record's indicator lists: ``position``, ``kind`` and ``value``."""
+    """One row per entry of a stored record's lists, with ``position``, ``kind`` and ``value``."""
     entries = with_unpacked_lists(records).select("*", F.posexplode(typed_indicators()))
     return entries.selectExpr(
         "* EXCEPT (urls, ip_addresses, hashes, pos, col)", "pos AS position", "col.*"
@@ -98,21 +98,24 @@ def actors_and_campaigns(dated_records: DataFrame, campaign_is_source: bool = Fa
     source, target = (
         ("campaign_id", "actor_id") if campaign_is_source else ("actor_id", "campaign_id")
     )
-    return spans.withColumns({name: stix_id(kind, "actor_name") for name, kind in kinds.items()}).selectExpr(
-        "actor_name",
-        "'intermediate' AS sophistication",
-        "'organization' AS resource_level",
-        "'unknown' AS primary_motivation",
-        "'Campaign - ' || actor_name AS campaign_name",
-        "first_seen",
-        "last_seen",
-        "'unknown' AS objective",
-        "'attributed-to' AS relationship_type",
-        "relationship_id",
-        f"{source} AS source_ref",
-        f"{target} AS target_ref",
-        "actor_id",
-        "campaign_id",
+    return (
+        spans.withColumns({name: stix_id(kind, "actor_name") for name, kind in kinds.items()})
+        .selectExpr(
+            "actor_name",
+            "'intermediate' AS sophistication",
+            "'organization' AS resource_level",
+            "'unknown' AS primary_motivation",
+            "'Campaign - ' || actor_name AS campaign_name",
+            "first_seen",
+            "last_seen",
+            "'unknown' AS objective",
+            "'attributed-to' AS relationship_type",
+            "relationship_id",
+            f"{source} AS source_ref",
+            f"{target} AS target_ref",
+            "actor_id",
+            "campaign_id",
+        )
     )
 
 
@@ -154,15 +157,19 @@ class Publication:
     def inventory(self, objects: DataFrame) -> DataFrame:
         """One row for everything in :meth:`bundles`; a relationship goes by its channel's name."""
         shared = self.bundles(objects.limit(0), 1).selectExpr("NULL", "explode(objects)")
-        return objects.select("channel_name", "object").union(shared).selectExpr(
-            "object.id AS object_id",
-            "object.type AS object_type",
-            "nvl(object.name, channel_name) AS name",
-            "object.pattern",
-            "object.confidence",
-            "nvl(object.first_seen, object.valid_from) AS first_seen",
-            "object.last_seen",
-            "object.description",
+        return (
+            objects.select("channel_name", "object")
+            .union(shared)
+            .selectExpr(
+                "object.id AS object_id",
+                "object.type AS object_type",
+                "nvl(object.name, channel_name) AS name",
+                "object.pattern",
+                "object.confidence",
+                "nvl(object.first_seen, object.valid_from) AS first_seen",
+                "object.last_seen",
+                "object.description",
+            )
         )
 
     def channel_bundles(self, dated_records: DataFrame, run_length: int = 100) -> DataFrame:
@@ -215,9 +222,9 @@ class Publication:
             object_refs="content.id",
         )
         return prepared.select(
-            F.expr("'bundle' AS type"), F.expr("bundle_id AS id"), F.array_append(
-                "content", report
-            ).alias("objects")
+            F.expr("'bundle' AS type"),
+            F.expr("bundle_id AS id"),
+            F.array_append("content", report).alias("objects"),
         )
 
     def _indicator(self) -> Column:

@@ -111,7 +111,7 @@ class Vectorizer:
         return F.get(constant_array(self.terms, "string"), index)
 
     def weight_rows(self, texts: DataFrame) -> DataFrame:
-        """One row per ``row_id`` and vocabulary ``term`` in it, with ``term_count`` and ``weight``."""
+        """One row per ``row_id`` and vocabulary ``term``, with ``term_count`` and ``weight``."""
         entries = self.weigh(self.count(texts)).selectExpr(
             "row_id", "inline(arrays_zip(terms, counts, weights)) AS (index, uses, weight)"
         )

@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of the input tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 They run the operators and jobs with their default settings. Those that write files do so in the
 shared scratch folder; to keep the files, call the job itself with an output folder.

@@ -34,12 +34,19 @@ def clean_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated stored rows with new scores, threat levels and indicators; logs how many are dropped."""
+    """The dated stored rows with new scores, threat levels and indicators; logs the drop count."""
     inputs = Inputs(spark, data_dir)
     if dropped := dataset.undated(inputs.table("stored_messages")).count():
         log.warning("Dropped %d records without a usable date", dropped)
     return inputs.cleaned().select(
-        "row_id", "ts", "sender_id", "channel_name", "clean_text", "compound", "threat_level", *_lists_as_text()
+        "row_id",
+        "ts",
+        "sender_id",
+        "channel_name",
+        "clean_text",
+        "compound",
+        "threat_level",
+        *_lists_as_text(),
     )
 
 

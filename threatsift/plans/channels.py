@@ -22,7 +22,7 @@ def normalize_channel_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The initial channels with what the archive holds for each, to spot links that lead nowhere."""
+    """The initial channels with what the archive holds for each, to spot dead links."""
     inputs = Inputs(spark, data_dir)
     return crawl.resolve(crawl.valid_handles(inputs.table("initial_links")), inputs.fetches())
 

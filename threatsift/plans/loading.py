@@ -56,7 +56,7 @@ def compact_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dataset extended by the batches; a row has either a ``row_id`` or a ``file_id``."""
+    """The stored dataset extended by the batches; a row has a ``row_id`` or a ``file_id``."""
     inputs = Inputs(spark, data_dir)
     files = inputs.table("batch_files", spread=True).drop("file_name")
     return dataset.append_by_name(

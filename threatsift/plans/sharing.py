@@ -86,12 +86,16 @@ def upsert_known_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     store = archive.indicator_store(spark, inputs.output("store"))
     store.upsert(inputs.table("known_indicators"))
     outcomes = archive.merge_indicators(store, stix_indicators(spark, data_dir))
-    return store.read().join(outcomes, "pattern", "left").selectExpr(
-        "pattern",
-        "indicator_id",
-        "nvl2(outcome, previous_id, indicator_id) AS previous_id",
-        "valid_from",
-        "confidence",
-        "nvl(occurrences, 0) AS occurrences",
-        "nvl(outcome, 'kept') AS outcome",
+    return (
+        store.read()
+        .join(outcomes, "pattern", "left")
+        .selectExpr(
+            "pattern",
+            "indicator_id",
+            "nvl2(outcome, previous_id, indicator_id) AS previous_id",
+            "valid_from",
+            "confidence",
+            "nvl(occurrences, 0) AS occurrences",
+            "nvl(outcome, 'kept') AS outcome",
+        )
     )

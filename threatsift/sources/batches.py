@@ -83,7 +83,10 @@ def to_records(parsed: DataFrame, keep_files: bool = False) -> DataFrame:
     generator = "posexplode_outer" if keep_files else "posexplode"
     places = ", ".join(_place(header) for header in HEADERS.values())
     rows = parsed.selectExpr("*", f"array({places}) AS places").selectExpr(
-        *carried, "status", "places", f"{generator}(IF(status = 'ok', records, NULL)) AS (record_no, record)"
+        *carried,
+        "status",
+        "places",
+        f"{generator}(IF(status = 'ok', records, NULL)) AS (record_no, record)",
     )
     if keep_files:
         carried += ["status", "record_no"]
@@ -97,7 +100,7 @@ def to_records(parsed: DataFrame, keep_files: bool = False) -> DataFrame:
 
 
 def audit(parsed: DataFrame) -> DataFrame:
-    """Per file: its status and, if it is ok, its counts of records and the base columns it lacks."""
+    """Per file: its status and, if it is ok, its record counts and the base columns it lacks."""
     dates = F.expr(f"transform(records, record -> {_unquote('get(record, date_place)')})")
     lacking = ", ".join(f"IF({_place(header)} < 0, '{header}', NULL)" for header in BASE_HEADERS)
     findings = {

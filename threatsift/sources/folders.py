@@ -1,7 +1,7 @@
 """All-or-nothing output folders on any file system that Spark can write to.
 
 Output is written under a hidden name and renamed when it is complete, so a job that stops midway
-leaves nothing that a reader could take for a result. Nothing here deletes data: an output is
+leaves nothing that a reader could take for a result. No output is ever deleted; it is
 replaced by publishing a newer version. Each folder expects one writer at a time.
 """
 
@@ -19,6 +19,21 @@ _VERSION = "version-"
 _RUN = "run-"
 
 
+class TemporaryFolder:
+    """A new folder with a random name below ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/threatsift-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether any file or folder matches the path, which may be a glob."""
     file_system, location = _locate(spark, path)
@@ -53,17 +68,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def create_temporary(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name below ``parent``, to be removed when the application ends."""
-    path = f"{parent.rstrip('/')}/threatsift-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def write_once(spark: SparkSession, folder: str, name: str, write: Writer) -> str:
-    """Let ``write`` fill ``folder/name``, unless an earlier attempt completed it; return its path."""
+    """Let ``write`` fill ``folder/name``, unless an earlier attempt did; return its path."""
     path = f"{folder}/{name}"
     file_system, target = _locate(spark, path)
     if not file_system.exists(target):

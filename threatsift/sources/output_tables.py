@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatsift.sources import folders
+from threatsift.sources.scratch import materialize
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -58,6 +59,12 @@ class KeyedTable:
         untouched = self._load(base).join(changed, list(self.keys), "left_anti")
         return latest.drop("commit_path", "age").unionByName(untouched)
 
+    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Add ``stored``: the table's row with the same key, or null."""
+        if not self._needed(before):
+            return rows.withColumn("stored", F.lit(None).cast(f"struct<{self.schema}>"))
+        return _with_stored(rows, self.read(before), self.keys)
+
     def upsert(self, changes: DataFrame, commit: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written.
 
@@ -105,17 +112,30 @@ class AppendTable:
     def read(self) -> DataFrame:
         """The rows of all completed runs."""
         runs = folders.runs(self.spark, self.path)
-        return self.spark.read.schema(self.schema).parquet(*runs) if runs else _empty(
-            self.spark, self.schema
-        )
+        if not runs:
+            return _empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*runs)
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key the table lacks, and return just those."""
-        missing = rows.join(self.read(), list(self.keys), "left_anti").select(*rows.columns)
-        written = folders.append(self.spark, self.path, missing.write.parquet)
+        if folders.runs(self.spark, self.path):
+            compared = _with_stored(rows, self.read().select(*self.keys), self.keys)
+            rows = compared.where("stored IS NULL").drop("stored")
+        written = folders.append(self.spark, self.path, rows.write.parquet)
         return self.spark.read.schema(self.schema).parquet(written)
 
 
+def _with_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join new rows to a table that is usually far larger.
+
+    A plain outer join would shuffle the whole table. Once the rows are materialized, Spark sees
+    whether their keys are few enough to broadcast, and then merely scans the table for them.
+    """
+    rows = materialize(rows)
+    relevant = table.join(rows, list(keys), "left_semi").selectExpr(*keys, "struct(*) AS stored")
+    return rows.join(relevant, list(keys), "left").select(*rows.columns, "stored")
+
+
 def _name(commit: int, kind: str) -> str:
     return f"{commit:010d}.{kind}"
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,16 +19,26 @@ from pyspark.sql import functions as F
 
 from threatsift.sources import folders
 
-_folder_by_application: dict[tuple[str, str], str] = {}
+_folder_by_application: dict[tuple[str, str], folders.TemporaryFolder] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lives as long as the application."""
-    root = _shared_root(spark)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _folder_by_application:
-        _folder_by_application[key] = folders.create_temporary(spark, root)
-    return f"{_folder_by_application[key]}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage. It lasts as long as the application or :func:`scope`."""
+    folder = _short_lived_folder.get() or _application_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block, so that none pile up."""
+    folder = folders.TemporaryFolder(spark, _application_folder(spark))
+    token = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,10 +66,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a consumer that needs the partitions and their order kept."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+        context.setCheckpointDir(_application_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _folder_by_application:
+        _folder_by_application[key] = folders.TemporaryFolder(spark, root)
+    return _folder_by_application[key].path
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = (
         spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

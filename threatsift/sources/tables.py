@@ -71,7 +71,7 @@ def read_messages(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def read_keywords(spark: SparkSession, data_dir: str) -> list[str]:
-    """The watch keywords. They are a setting, which every task carries, so their number is checked."""
+    """The watch keywords. They are a setting that every task carries, so they are bounded."""
     table = read_table(spark, data_dir, "watch_keywords")
     rows = table.where("keyword IS NOT NULL").take(MAX_KEYWORDS + 1)
     if len(rows) > MAX_KEYWORDS:

@@ -76,9 +76,9 @@ def _search(pattern: str) -> dict[str, str]:
 
 def _as_text(raw: DataFrame) -> DataFrame:
     return raw.select(
-        _file_name("_metadata.file_path"), F.expr("modificationTime AS saved_at"), sanitize(
-            "content"
-        ).alias("content")
+        _file_name("_metadata.file_path"),
+        F.expr("modificationTime AS saved_at"),
+        sanitize("content").alias("content"),
     )
 
 

@@ -29,16 +29,15 @@ def track_bursts(
     min_posts: int = 3,
     interval: str | None = None,
 ) -> DataFrame:
-    """The runs of at least ``min_posts`` keyword matches in a channel with no gap over ``max_gap``."""
+    """Each channel's runs of ``min_posts`` or more keyword matches, at most ``max_gap`` apart."""
     spark = fetches.sparkSession
     seen = KeyedTable(spark, f"{output_dir}/posts", _POSTS, _POST_KEY)
     bursts = KeyedTable(spark, f"{output_dir}/table", _BURSTS, ["channel_id", "burst_start"])
     gap = max_gap // timedelta(microseconds=1)
 
     def commit(posts: DataFrame, number: int) -> None:
-        new = seen.upsert(
-            posts.distinct().join(seen.read(before=number), _POST_KEY, "left_anti"), number
-        )
+        unseen = seen.lookup(posts.distinct(), before=number).where("stored IS NULL")
+        new = seen.upsert(unseen.drop("stored"), number)
         earlier = bursts.read(before=number).where("posts > 0")
         touched = earlier.join(new.select("channel_id").distinct(), "channel_id", "left_semi")
         bursts.upsert(_changed_bursts(touched, new, gap), number)
@@ -53,19 +52,22 @@ def _changed_bursts(earlier: DataFrame, new_posts: DataFrame, gap: int) -> DataF
     Posts within one slot of the gap's length always share a burst. They are added up first, so a
     channel's window is bounded by the calendar however much the channel posts.
     """
-    slots = new_posts.groupBy("channel_id", F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {gap + 1}) AS slot")).agg(
-        F.expr("min(ts) AS burst_start"), F.expr("max(ts) AS burst_end"), F.expr(
-            "count(*) AS posts"
-        )
-    )
-    pieces = (
-        slots.drop("slot").selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+    slot = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {gap + 1}) AS slot")
+    slots = new_posts.groupBy("channel_id", slot).agg(
+        F.expr("min(ts) AS burst_start"),
+        F.expr("max(ts) AS burst_end"),
+        F.expr("count(*) AS posts"),
+        F.expr("true AS is_new"),
     )
     in_order = "PARTITION BY channel_id ORDER BY burst_start, is_new"
     reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    merged = pieces.selectExpr(
-        "*", f"IF(unix_micros(burst_start) - unix_micros({reached}) <= {gap}, NULL, burst_start) AS opening"
-    ).selectExpr("*", f"max(opening) OVER ({in_order}) AS merged_start")
+    continues = f"unix_micros(burst_start) - unix_micros({reached}) <= {gap}"
+    merged = (
+        slots.drop("slot")
+        .union(earlier.selectExpr("*", "false"))
+        .selectExpr("*", f"IF({continues}, NULL, burst_start) AS opening")
+        .selectExpr("*", f"max(opening) OVER ({in_order}) AS merged_start")
+    )
     shares = merged.selectExpr(
         "channel_id",
         "burst_end",
@@ -74,8 +76,8 @@ def _changed_bursts(earlier: DataFrame, new_posts: DataFrame, gap: int) -> DataF
            AS (burst_start, posts, is_changed)""",
     )
     totals = shares.groupBy("channel_id", "burst_start").agg(
-        F.expr("max(burst_end) AS burst_end"), F.expr("sum(posts) AS posts"), F.expr(
-            "bool_or(is_changed) AS is_changed"
-        )
+        F.expr("max(burst_end) AS burst_end"),
+        F.expr("sum(posts) AS posts"),
+        F.expr("bool_or(is_changed) AS is_changed"),
     )
     return totals.where("is_changed").drop("is_changed")

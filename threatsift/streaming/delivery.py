@@ -22,7 +22,7 @@ def enrich_to_batches(
     batch_size: int = 1_000,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append the enriched keyword matches to ``<output_dir>/batches``, and return all its records."""
+    """Append the enriched keyword matches to ``<output_dir>/batches``; return all its records."""
     spark, folder = fetches.sparkSession, f"{output_dir}/batches"
 
     def commit(matches: DataFrame, number: int) -> None:
@@ -46,7 +46,7 @@ def run_connectors(
     producer: Producer = Producer(),
     interval: str | None = None,
 ) -> DataFrame:
-    """Put a bundle in ``<output_dir>/outbox`` for each new or edited message, and return the outbox.
+    """Put a bundle in ``<output_dir>/outbox`` for each new or edited message; return the outbox.
 
     The cursors in ``settings`` only say where to start. Progress is kept by input file, so a
     message is delivered however late it arrives. The outbox itself is the memory of what was sent.

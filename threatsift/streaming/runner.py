@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatsift.sources import scratch
 from threatsift.sources.tables import SCHEMAS
 from threatsift.sources.whole_files import ANY_FILE_AGE
 
@@ -31,12 +32,17 @@ def run_stream(
     Without an ``interval`` this returns once the input is drained; with one, such as
     :data:`HOURLY`, it keeps running. After a failure ``commit`` may get the same batch again.
     """
+
+    def commit_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch.scope(batch.sparkSession):
+            commit(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(**trigger)
-        .foreachBatch(commit)
+        .foreachBatch(commit_and_tidy)
         .start()
     )
     try:

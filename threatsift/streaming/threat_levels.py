@@ -25,7 +25,11 @@ _HOURS = "hour_start timestamp, messages long, high long, medium long, low long"
 
 
 def track_hourly_levels(
-    fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, output_dir: str, interval: str | None = None
+    fetches: DataFrame,
+    keywords: Sequence[str],
+    scorer: Scorer,
+    output_dir: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Count each message by its latest fetch, if that is a keyword match; return the hours."""
     spark = fetches.sparkSession
@@ -33,9 +37,16 @@ def track_hourly_levels(
     hours = KeyedTable(spark, f"{output_dir}/table", _HOURS, ["hour_start"])
 
     def commit(arrived: DataFrame, number: int) -> None:
-        revisions = ledger.upsert(
-            _revisions(arrived, ledger.read(before=number), keywords, scorer), number
+        relevant = mask_irrelevant(arrived, keywords)
+        latest = scorer(latest_fetch(relevant, "is_match", "ts", F.expr("text AS message")))
+        counted = latest.select(
+            *FETCH_KEY,
+            utc_hour("ts").alias("hour_start"),
+            F.when(F.col("is_match"), collection_level("compound")).alias("level"),
         )
+        compared = ledger.lookup(counted, before=number)
+        newer = compared.where("stored IS NULL OR fetched_at > stored.fetched_at")
+        revisions = ledger.upsert(newer, number)
         differences = _differences(revisions)
         earlier = hours.read(before=number).join(differences, "hour_start", "left_semi")
         hours.upsert(_summed(differences.unionByName(earlier)), number)
@@ -44,30 +55,12 @@ def track_hourly_levels(
     return hours.read().where("messages > 0")
 
 
-def _revisions(
-    arrived: DataFrame, ledger: DataFrame, keywords: Sequence[str], scorer: Scorer
-) -> DataFrame:
-    """The ledger rows of the messages with a newer fetch, each beside how it was counted before."""
-    latest = latest_fetch(
-        mask_irrelevant(arrived, keywords), "is_match", "ts", F.expr("text AS message")
-    )
-    before = ledger.toDF(*MESSAGE_KEY, "old_fetch", "old_hour", "old_level")
-    newer = latest.join(before, list(MESSAGE_KEY), "left").where(
-        "old_fetch IS NULL OR fetched_at > old_fetch"
-    )
-    return scorer(newer).select(
-        *FETCH_KEY,
-        utc_hour("ts").alias("hour_start"),
-        F.when(F.col("is_match"), collection_level("compound")).alias("level"),
-        "old_hour",
-        "old_level",
-    )
-
-
 def _differences(revisions: DataFrame) -> DataFrame:
-    signed = revisions.selectExpr(
-        "stack(2, hour_start, level, 1, old_hour, old_level, -1) AS (hour_start, level, messages)"
-    )
+    """Per hour, what the new ledger rows add less what the ``stored`` ones had added."""
+    signed = revisions.selectExpr("""stack(2,
+        hour_start, level, 1,
+        stored.hour_start, stored.level, -1
+    ) AS (hour_start, level, messages)""")
     by_level = (f"IF(level = '{name}', messages, 0) AS {name.lower()}" for name in LEVELS)
     return _summed(signed.where("level IS NOT NULL").selectExpr("*", *by_level))
 

@@ -23,7 +23,10 @@ LATE_SECONDS = 86_400
 
 
 def track_channel_progress(
-    fetches: DataFrame, output_dir: str, late_seconds: int = LATE_SECONDS, interval: str | None = None
+    fetches: DataFrame,
+    output_dir: str,
+    late_seconds: int = LATE_SECONDS,
+    interval: str | None = None,
 ) -> DataFrame:
     """Each channel's cursor and delivery delay, to spot feeds that stall or arrive late."""
     delay = "(unix_seconds(fetched_at) - unix_seconds(ts))"
