@@ -189,9 +189,10 @@ def connector_backlog(world):
         for handle in _handles(connector):
             times = [row["valid_from"] for row in due[connector["connector_id"], handle]]
             yield pick(connector, "connector_id") | dict(
-                channel=handle, messages=len(times), oldest=min(times, default=None), newest=max(
-                    times, default=None
-                )
+                channel=handle,
+                messages=len(times),
+                oldest=min(times, default=None),
+                newest=max(times, default=None),
             )
 
 

@@ -13,9 +13,10 @@ from tests.brute_force import rules
 from tests.odd_rows import HEADER, MD5, START, fetch, line, record
 from tests.support import assert_same_rows, rows_of, table_of, write_tables
 from threatsift import cli
-from threatsift.jobs import analysis, archive, connector, workflow
+from threatsift.jobs import analysis, archive, collection, connector, workflow
 from threatsift.operators import crawl, dataset, stix
 from threatsift.operators.crawl import CrawlSettings
+from threatsift.operators.directory import ChannelDirectory
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
 from threatsift.sources.output_tables import KeyedTable, read_published
@@ -79,6 +80,15 @@ def test_depths_limit_the_crawl(small, message_depth, channel_depth, expected):
     assert dict(collected.groupBy("channel_id").count().collect()) == expected
 
 
+@pytest.mark.parametrize(("max_broadcast_ids", "rows_read"), [(3, 3), (2, 3), (1, len(FETCHES))])
+def test_the_archive_is_narrowed_only_by_few_enough_ids(small, max_broadcast_ids, rows_read):
+    channels = small.spark.sql("VALUES ('channel_2'), ('channel_3'), ('other') AS t(handle)")
+    directory = ChannelDirectory(small.fetches(), max_broadcast_ids)
+    assert directory.narrowed_to(channels).count() == rows_read
+    resolved = {row["handle"]: row["messages"] for row in rows_of(directory.resolve(channels))}
+    assert resolved == dict(channel_2=1, channel_3=2, other=0)
+
+
 def test_collections_add_batches_and_replace_dataset_and_summary(small, tmp_path):
     arguments = (
         ["collect", "--data", small.data_dir, "--output", str(tmp_path), "--batch-size", "2"]
@@ -173,9 +183,10 @@ def test_compaction_replaces_its_dataset_and_leaves_the_batches(spark, tmp_path)
 
 def test_the_workflow_continues_after_its_last_finished_stage(small, tmp_path, monkeypatch):
     arguments = ["workflow", "--data", small.data_dir, "--output", str(tmp_path)]
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(workflow, "run_export", interrupt)
-        cli.main(arguments, small.spark)
+    for failing_step in ((collection, "save_summary"), (workflow, "run_export")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*failing_step, interrupt)
+            cli.main(arguments, small.spark)
     monkeypatch.setattr(workflow, "run_collection", interrupt)
     monkeypatch.setattr(workflow, "run_analysis", interrupt)
     cli.main(arguments, small.spark)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class NoReadableInput(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Loaded:
+class _Loaded:
     """Stored records with a ``row_id``, and how many rows and files they came from."""
 
     records: DataFrame
@@ -58,16 +59,18 @@ def run_analysis(
 
     Unreadable files are skipped and named; the job fails only if no file is readable. If there is
     no batch at all, it reads ``fallback_dataset``, by default the dataset that it saved last.
-    There is no row, and no report, if no record has a usable date.
+    There is no row, and the report is empty, if no record has a usable date.
     """
-    loaded = load(spark, batches_path, output_dir, fallback_dataset or f"{output_dir}/dataset")
-    figures, clusters, _ = side_by_side(
+    fallback_dataset = fallback_dataset or f"{output_dir}/dataset"
+    loaded = _load_batches(spark, batches_path, f"{output_dir}/skipped")
+    if loaded is None or (not loaded.files_read and folders.exists(spark, fallback_dataset)):
+        loaded = _load_dataset(spark, fallback_dataset)
+    write_dataset = partial(batches.write_dataset, loaded.records)
+    _, figures, clusters = side_by_side(
         spark,
+        lambda: folders.publish(spark, f"{output_dir}/dataset", write_dataset),
         lambda: _save_reports(loaded, scorer, output_dir, generated_at or utc_now()),
         lambda: _save_clusters(loaded.records, stop_words, output_dir),
-        lambda: folders.publish(
-            spark, f"{output_dir}/dataset", lambda path: batches.write_dataset(loaded.records, path)
-        ),
     )
     campaigns = clusters.where("NOT is_noise").selectExpr(
         "struct(count(*) AS count, nvl(max(messages), 0) AS largest)"
@@ -83,49 +86,13 @@ def run_analysis(
     )
 
 
-def load(spark: SparkSession, batches_path: str, output_dir: str, fallback_dataset: str) -> Loaded:
-    """Read the batches in one pass and save the names of unreadable ones, or read the fallback."""
-    if folders.exists(spark, batches_path):
-        files = whole_files.read_files(spark, batches_path, batches.FILE_PATTERN, with_empty=True)
-        rows, counts = materialize_observed(
-            _with_row_id(batches.to_records(batches.parse_files(files), keep_files=True)),
-            rows=F.count("record_no"),
-            files_read=F.expr("count_if(status = 'ok' AND nvl(record_no, 0) = 0)"),
-            files_skipped=F.expr("count_if(status != 'ok')"),
-        )
-        publish_table(
-            rows.where("status != 'ok'").select("file_name", "status"), f"{output_dir}/skipped"
-        )
-        if counts["files_skipped"]:
-            log.warning(
-                "Skipped %d unreadable batch files; see %s/skipped",
-                counts["files_skipped"],
-                output_dir,
-            )
-        if counts["files_read"]:
-            return Loaded(
-                rows.where("record_no IS NOT NULL").select("row_id", *batches.RECORD_COLUMNS),
-                **counts,
-            )
-        if counts["files_skipped"]:
-            raise NoReadableInput(f"None of the batch files in {batches_path} is readable")
-    if not folders.exists(spark, fallback_dataset):
-        raise NoReadableInput(
-            f"There is no batch in {batches_path} and no dataset at {fallback_dataset}"
-        )
-    records = batches.read_dataset(spark, fallback_dataset)
-    return Loaded(*materialize_counted(_with_row_id(records)), len(records.inputFiles()), 0)
-
-
 def save_threat_report(
-    facts: DataFrame, channels: DataFrame, folder: str, generated_at: datetime
+    channels: DataFrame, threats: DataFrame, folder: str, generated_at: datetime
 ) -> str:
-    """Publish the JSON threat report of report facts and their channel totals; return its path."""
+    """Publish the JSON threat report of channel totals and top threats, and return its path."""
     stamp = as_utc(generated_at).strftime("%Y-%m-%d %H:%M:%S")
-    report = reports.threat_report(channels, reports.top_threats(facts), stamp)
-    return folders.publish(
-        facts.sparkSession, folder, lambda path: documents.write_report(report, path)
-    )
+    report = reports.threat_report(channels, threats, stamp)
+    return folders.publish(channels.sparkSession, folder, partial(documents.write_report, report))
 
 
 def compact_batches(spark: SparkSession, batches_path: str, dataset_dir: str) -> DataFrame:
@@ -134,8 +101,35 @@ def compact_batches(spark: SparkSession, batches_path: str, dataset_dir: str) ->
     return publish_table(dataset.with_record_keys(records), dataset_dir)
 
 
+def _load_batches(spark: SparkSession, path: str, skipped_dir: str) -> _Loaded | None:
+    """Read the batches in one pass and name the unreadable ones; None if the path is missing."""
+    if not folders.exists(spark, path):
+        return None
+    files = whole_files.read_files(spark, path, batches.FILE_PATTERN, with_empty=True)
+    rows, counts = materialize_observed(
+        _with_row_id(batches.to_records(batches.parse_files(files), keep_files=True)),
+        rows=F.count("record_no"),
+        files_read=F.expr("count_if(status = 'ok' AND nvl(record_no, 0) = 0)"),
+        files_skipped=F.expr("count_if(status != 'ok')"),
+    )
+    publish_table(rows.where("status != 'ok'").select("file_name", "status"), skipped_dir)
+    if counts["files_skipped"]:
+        log.warning("Skipped %d unreadable files; see %s", counts["files_skipped"], skipped_dir)
+        if not counts["files_read"]:
+            raise NoReadableInput(f"None of the batch files in {path} is readable")
+    records = rows.where("record_no IS NOT NULL").select("row_id", *batches.RECORD_COLUMNS)
+    return _Loaded(records, **counts)
+
+
+def _load_dataset(spark: SparkSession, path: str) -> _Loaded:
+    if not folders.exists(spark, path):
+        raise NoReadableInput(f"There is no batch, and no dataset at {path}")
+    records = batches.read_dataset(spark, path)
+    return _Loaded(*materialize_counted(_with_row_id(records)), len(records.inputFiles()), 0)
+
+
 def _save_reports(
-    loaded: Loaded, scorer: Scorer, output_dir: str, generated_at: datetime
+    loaded: _Loaded, scorer: Scorer, output_dir: str, generated_at: datetime
 ) -> DataFrame:
     cleaned = dataset.clean(loaded.records, scorer)
     facts, seen = materialize_observed(
@@ -145,7 +139,8 @@ def _save_reports(
         log.warning("Dropped %d records without a usable date", dropped)
     channels = publish_table(reports.channel_totals(facts), f"{output_dir}/channels")
     timeline = publish_table(reports.daily_timeline(facts), f"{output_dir}/timeline")
-    save_threat_report(facts, channels, f"{output_dir}/report", generated_at)
+    threats = reports.top_threats(facts, loaded.records)
+    save_threat_report(channels, threats, f"{output_dir}/report", generated_at)
     return (
         reports.headline_figures(channels)
         .where("total_messages > 0")

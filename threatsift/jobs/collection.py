@@ -10,11 +10,14 @@ The output folder gets::
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from threatsift.jobs.parallel import side_by_side
 from threatsift.operators import crawl, messages, reports
 from threatsift.operators.crawl import CrawlSettings
+from threatsift.operators.directory import ChannelDirectory
 from threatsift.operators.scoring import Scorer
 from threatsift.sources import batches, documents, folders
 from threatsift.sources.scratch import materialize, materialize_counted
@@ -43,16 +46,12 @@ def run_collection(
     records = batches.as_records(
         collected if store_affiliation else collected.drop("affiliated_channel")
     )
+    write_batches = partial(batches.write_batches, records, batch_size=batch_size)
+    write_dataset = partial(batches.write_dataset, records)
     side_by_side(
         spark,
-        lambda: folders.append(
-            spark,
-            f"{output_dir}/batches",
-            lambda path: batches.write_batches(records, path, batch_size),
-        ),
-        lambda: folders.publish(
-            spark, f"{output_dir}/dataset", lambda path: batches.write_dataset(records, path)
-        ),
+        lambda: folders.append(spark, f"{output_dir}/batches", write_batches),
+        lambda: folders.publish(spark, f"{output_dir}/dataset", write_dataset),
         lambda: save_summary(records, output_dir),
     )
     return collected
@@ -62,12 +61,8 @@ def save_summary(records: DataFrame, output_dir: str) -> DataFrame:
     """Save the summary of stored records as a JSON report, unless there are none, and return it."""
     summary, rows = materialize_counted(reports.collection_summary(records))
     if rows:
-        report = reports.collection_report(summary)
-        folders.publish(
-            records.sparkSession,
-            f"{output_dir}/summary",
-            lambda path: documents.write_report(report, path),
-        )
+        write = partial(documents.write_report, reports.collection_report(summary))
+        folders.publish(records.sparkSession, f"{output_dir}/summary", write)
     return summary
 
 
@@ -92,11 +87,10 @@ def resume_collection(
         state = crawl.merge_registries(state, spark.read.parquet(f"{earlier[-1]}/registry"))
     state = materialize(state)
 
-    waiting = state.where("NOT processed").select("handle")
-    kept = crawl.kept_messages(fetches, settings, *_FOR_ENRICHMENT)
-    collected = materialize(kept.join(waiting, "handle", "left_semi"))
+    directory, waiting = ChannelDirectory(fetches), state.where("NOT processed").select("handle")
+    collected = materialize(crawl.kept_messages(directory, waiting, settings, *_FOR_ENRICHMENT))
     records = batches.as_records(messages.enrich(collected, scorer))
-    registry = crawl.advance_registry(state, collected, fetches)
+    registry = crawl.advance_registry(state, collected, directory)
 
     def write(path: str) -> None:
         side_by_side(
@@ -105,6 +99,5 @@ def resume_collection(
             lambda: registry.write.parquet(f"{path}/registry"),
         )
 
-    return spark.read.schema(registry.schema).parquet(
-        f"{folders.append(spark, folder, write)}/registry"
-    )
+    saved = folders.append(spark, folder, write)
+    return spark.read.schema(registry.schema).parquet(f"{saved}/registry")

@@ -36,33 +36,30 @@ def run_workflow(
     continues where it stopped. A new run needs a new folder.
     """
     spark = fetches.sparkSession
-    collection, analysis, export = (
-        f"{output_dir}/{name}" for name in ("collection", "analysis", "export")
-    )
-    stages = {
-        collection: lambda: run_collection(
-            fetches,
-            links,
-            settings,
-            LexiconScorer(lexicon, security_terms=True),
-            collection,
-            batch_size,
-        ),
-        analysis: lambda: run_analysis(
-            spark, f"{collection}/batches", analysis, LexiconScorer(lexicon), stop_words
-        ),
-        export: lambda: run_export(
-            spark, f"{analysis}/dataset", f"{analysis}/report", export, producer
-        ),
-    }
-    for folder, run in stages.items():
+    collection_dir = f"{output_dir}/collection"
+    analysis_dir = f"{output_dir}/analysis"
+    export_dir = f"{output_dir}/export"
+
+    def collect() -> None:
+        scorer = LexiconScorer(lexicon, security_terms=True)
+        run_collection(fetches, links, settings, scorer, collection_dir, batch_size)
+
+    def analyse() -> None:
+        # A collection that failed after saving its batches was run again; only that run counts.
+        batches = folders.runs(spark, f"{collection_dir}/batches")[-1]
+        run_analysis(spark, batches, analysis_dir, LexiconScorer(lexicon), stop_words)
+
+    def export() -> None:
+        run_export(spark, f"{analysis_dir}/dataset", f"{analysis_dir}/report", export_dir, producer)
+
+    for folder, run in ((collection_dir, collect), (analysis_dir, analyse), (export_dir, export)):
         marker = f"{folder}/_FINISHED"
         if folders.exists(spark, marker):
             log.info("Keeping the finished stage in %s", folder)
         else:
             run()
             folders.create_marker(spark, marker)
-    return channel_outcomes(spark, analysis, export)
+    return channel_outcomes(spark, analysis_dir, export_dir)
 
 
 def channel_outcomes(spark: SparkSession, analysis_dir: str, export_dir: str) -> DataFrame:
@@ -75,8 +72,6 @@ def channel_outcomes(spark: SparkSession, analysis_dir: str, export_dir: str) ->
         F.expr("min(object.first_seen) AS first_seen"),
         F.expr("max(object.last_seen) AS last_seen"),
     )
-    analysed = read_published(spark, f"{analysis_dir}/channels")
-    return (
-        analysed.select("channel_name", "messages", "mean_compound", "high", "url_count")
-        .join(exported, "channel_name")
-    )
+    channels = read_published(spark, f"{analysis_dir}/channels")
+    analysed = channels.select("channel_name", "messages", "mean_compound", "high", "url_count")
+    return analysed.join(exported, "channel_name")

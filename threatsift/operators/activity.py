@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.levels import is_high
 from threatsift.functions.text import clean_text, has_keyword, keywords_in
 from threatsift.functions.times import utc_day, utc_week
-from threatsift.operators.messages import latest_fetch, latest_matches
+from threatsift.operators.messages import latest_fetch, latest_matches, latest_scored
 from threatsift.operators.ordering import ranked_top, top_per_group
 from threatsift.operators.scoring import Scorer
 from threatsift.operators.tfidf import term_counts, without_stop_words
@@ -25,7 +25,8 @@ def spike_days(
     factor: float = 3,
 ) -> DataFrame:
     """The days when a channel's high threats exceed ``factor`` times the previous week's mean."""
-    threats = _scored_matches(fetches, keywords, scorer).where(is_high("compound"))
+    matches = latest_scored(fetches, keywords, scorer, "ts").where("is_match")
+    threats = matches.where(is_high("compound"))
     days = threats.groupBy("channel_id", utc_day("ts").alias("day")).agg(F.expr("count(*) AS high"))
     week_before = (
         "PARTITION BY channel_id ORDER BY unix_date(day) RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING"
@@ -37,8 +38,8 @@ def spike_days(
 def sender_profiles(fetches: DataFrame, keywords: Sequence[str], scorer: Scorer) -> DataFrame:
     """Each known sender of keyword matches: volume, high threats, reach and main channel."""
     per_channel = (
-        _scored_matches(fetches, keywords, scorer, "sender_id")
-        .where("sender_id != 0")
+        latest_scored(fetches, keywords, scorer, "ts", "sender_id")
+        .where("is_match AND sender_id != 0")
         .groupBy("sender_id", "channel_id")
         .agg(
             F.expr("count(*) AS posts"),
@@ -162,9 +163,3 @@ def _merge_periods(periods: DataFrame, *keys: str) -> DataFrame:
         .groupBy(*keys, "version", "channel_title")
         .agg(F.expr("min(valid_from) AS valid_from"), F.expr("sum(polls) AS polls"))
     )
-
-
-def _scored_matches(
-    fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, *columns: str
-) -> DataFrame:
-    return scorer(latest_matches(fetches, keywords, "ts", F.expr("text AS message"), *columns))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.stix import stix_id, to_stix_json
 from threatsift.functions.text import strip
+from threatsift.operators.directory import ChannelDirectory
 from threatsift.operators.messages import MESSAGE_KEY, handle, latest_fetch, messages_since
 from threatsift.operators.stix import Producer
-from threatsift.sources.scratch import materialize
 
 DEFAULT_CONFIDENCE = 75
 PLATFORM_SCORE = 75
@@ -35,13 +35,8 @@ def subscriptions(connectors: DataFrame) -> DataFrame:
 
 
 def latest_subscribed(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
-    """The latest fetches of just those channels that ever bore a subscribed handle."""
-    subscribed = (
-        fetches.select("channel_id", handle())
-        .distinct()
-        .join(subscriptions(connectors), "handle", "left_semi")
-    )
-    return latest_fetch(fetches.join(materialize(subscribed), "channel_id", "left_semi"))
+    """The latest fetches that a connector could be due; other channels are not shuffled."""
+    return latest_fetch(ChannelDirectory(fetches).narrowed_to(subscriptions(connectors)))
 
 
 def backlog(fetches: DataFrame, connectors: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.functions.expressions import ColumnOrName
 from threatsift.functions.links import LINK_HOSTS, link_handle, mentioned_handles
 from threatsift.operators import messages
+from threatsift.operators.dataset import append_by_name
+from threatsift.operators.directory import ChannelDirectory
 from threatsift.sources.scratch import materialize, materialize_counted
 
 
@@ -37,36 +38,22 @@ def valid_handles(links: DataFrame, hosts: Sequence[str] = LINK_HOSTS) -> DataFr
     return links.select(link_handle("link", hosts).alias("handle")).dropna().distinct()
 
 
-def archived_channels(fetches: DataFrame) -> DataFrame:
-    """Each handle in the archive, with its number of ``messages`` and its ``newest`` one's time."""
-    latest = messages.latest_fetch(fetches, messages.handle(), "ts")
-    return latest.groupBy("handle").agg(F.expr("count(*) AS messages"), F.expr("max(ts) AS newest"))
-
-
-def resolve(channels: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add what the archive holds for each ``handle``: ``resolved``, ``messages`` and ``newest``."""
-    return channels.join(archived_channels(fetches), "handle", "left").selectExpr(
-        *channels.columns,
-        "messages IS NOT NULL AS resolved",
-        "nvl(messages, 0) AS messages",
-        "newest",
-    )
-
-
 def channel_history(fetches: DataFrame, channels: DataFrame) -> DataFrame:
     """All fetches of the channels with the given handles, in whatever case the archive has them."""
-    return (
-        fetches.select("*", messages.handle()).join(channels, "handle", "left_semi").drop("handle")
-    )
+    named = fetches.select("*", messages.handle())
+    return named.join(channels, "handle", "left_semi").drop("handle")
 
 
-def kept_messages(fetches: DataFrame, settings: CrawlSettings, *columns: ColumnOrName) -> DataFrame:
-    """What a crawl would keep of every channel: the keyword matches among its newest messages.
+def kept_messages(
+    directory: ChannelDirectory, channels: DataFrame, settings: CrawlSettings, *columns: str
+) -> DataFrame:
+    """What a crawl keeps of some channels: the keyword matches among their newest messages.
 
-    Each has ``handle``, ``channel_name``, ``ts``, its ``mentions`` and the given columns.
+    Each has ``channel_name``, ``ts``, its ``mentions``, the given columns of its fetch, and all
+    columns of its row in ``channels``.
     """
     latest = messages.latest_fetch(
-        messages.mask_irrelevant(fetches, settings.keywords),
+        messages.mask_irrelevant(directory.narrowed_to(channels), settings.keywords),
         "is_match",
         "ts",
         messages.handle(),
@@ -75,58 +62,31 @@ def kept_messages(fetches: DataFrame, settings: CrawlSettings, *columns: ColumnO
         *columns,
     )
     newest = messages.newest_per_channel(latest, settings.message_depth)
-    return newest.where("is_match").drop("is_match", "recency")
+    return newest.where("is_match").drop("is_match", "recency").join(channels, "handle")
 
 
-def walk_mentions(kept: DataFrame, seeds: DataFrame, steps: int) -> DataFrame:
-    """The handles within ``steps`` mentions of the seeds, each once, with its ``depth``.
+def collect(
+    fetches: DataFrame, links: DataFrame, settings: CrawlSettings, *columns: str
+) -> DataFrame:
+    """The :func:`kept_messages` of the channels that a crawl from ``links`` reads.
 
-    ``source_title`` names the channel of the previous depth that mentioned the handle last.
+    Each has its channel's ``depth`` and, as ``affiliated_channel``, the channel that led there.
     """
-    found = level = materialize(
-        seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title")
-    )
-    for depth in range(1, steps + 1):
-        new = last_mentions(kept.join(level, "handle", "left_semi")).join(
-            found, "handle", "left_anti"
-        )
-        level, size = materialize_counted(new.withColumn("depth", F.lit(depth)))
-        if not size:
-            break
-        found = found.unionByName(level)
-    return found
-
-
-def last_mentions(kept: DataFrame) -> DataFrame:
-    """Each handle that the messages mention, with the ``source_title`` of the last one to do so."""
-    mentions = kept.withColumn("handle", F.explode("mentions"))
-    title = "max_by(channel_name, struct(ts, channel_id, message_id)) AS source_title"
-    return mentions.groupBy("handle").agg(F.expr(title))
+    _, kept = _walk(ChannelDirectory(fetches), links, settings, *columns)
+    return kept.withColumnRenamed("source_title", "affiliated_channel")
 
 
 def discover(fetches: DataFrame, links: DataFrame, settings: CrawlSettings) -> DataFrame:
-    """Every handle that a crawl from ``links`` meets, and whether it exists and ``was_read``."""
-    mentioning = materialize(kept_messages(fetches, settings).where("size(mentions) > 0"))
-    found = walk_mentions(mentioning, valid_handles(links, settings.hosts), settings.channel_depth)
-    return resolve(found, fetches).selectExpr(
-        "handle",
-        "depth",
-        "resolved",
-        f"resolved AND depth < {settings.channel_depth} AS was_read",
-        "source_title",
-    )
-
-
-def collect(
-    fetches: DataFrame, links: DataFrame, settings: CrawlSettings, *columns: ColumnOrName
-) -> DataFrame:
-    """The :func:`kept_messages` of the channels that a crawl from ``links`` reads.
+    """Every handle that a crawl from ``links`` meets, and whether it exists and ``was_read``.
 
-    Each has its channel's ``depth`` and, as ``affiliated_channel``, the channel that led there.
+    ``source_title`` names the channel of the previous ``depth`` that mentioned the handle last.
     """
-    kept = materialize(kept_messages(fetches, settings, *columns))
-    read = walk_mentions(kept, valid_handles(links, settings.hosts), settings.channel_depth - 1)
-    return kept.join(read.withColumnRenamed("source_title", "affiliated_channel"), "handle")
+    directory, last = ChannelDirectory(fetches), settings.channel_depth
+    read, kept = _walk(directory, links, settings)
+    beyond = _new_mentions(kept.where(f"depth = {last - 1}"), read).withColumn("depth", F.lit(last))
+    return directory.resolve(read.unionByName(materialize(beyond))).selectExpr(
+        "handle", "depth", "resolved", f"resolved AND depth < {last} AS was_read", "source_title"
+    )
 
 
 def registry(crawl_log: DataFrame, hosts: Sequence[str] = LINK_HOSTS) -> DataFrame:
@@ -148,29 +108,30 @@ def registry(crawl_log: DataFrame, hosts: Sequence[str] = LINK_HOSTS) -> DataFra
 
 def frontier(channels: DataFrame, fetches: DataFrame) -> DataFrame:
     """The unprocessed channels of a registry, resolved; the smallest handle ``is_next``."""
-    waiting = channels.where("NOT processed").select("handle")
+    waiting = materialize(channels.where("NOT processed").select("handle"))
     first = waiting.agg(F.min("handle")).scalar()
-    return resolve(waiting, fetches).withColumn("is_next", F.col("handle") == first)
+    resolved = ChannelDirectory(fetches).resolve(waiting)
+    return resolved.withColumn("is_next", F.col("handle") == first)
 
 
 def merge_registries(first: DataFrame, second: DataFrame) -> DataFrame:
     """The handles of both: ``processed`` if either says so, and preferring the second's title."""
-    columns = ("handle", "processed", "source_title")
-    joined = first.select(*columns).join(
-        second.select(*columns).toDF("handle", "done", "title"), "handle", "full"
-    )
-    return joined.selectExpr(
+    later = second.selectExpr("handle", "processed AS done", "source_title AS title")
+    return first.join(later, "handle", "full").selectExpr(
         "handle",
         "greatest(processed, done) AS processed",
         "nvl(title, source_title) AS source_title",
     )
 
 
-def advance_registry(channels: DataFrame, collected: DataFrame, fetches: DataFrame) -> DataFrame:
+def advance_registry(
+    channels: DataFrame, collected: DataFrame, directory: ChannelDirectory
+) -> DataFrame:
     """The registry after all its waiting channels were read and gave the ``collected`` messages."""
     counts = collected.groupBy("handle").agg(F.expr("count(*) AS collected"))
+    tried = directory.resolve(channels.where("NOT processed").select("handle"))
     known = (
-        resolve(channels, fetches)
+        channels.join(tried, "handle", "left")
         .join(counts, "handle", "left")
         .selectExpr(
             "handle",
@@ -180,5 +141,30 @@ def advance_registry(channels: DataFrame, collected: DataFrame, fetches: DataFra
             "source_title",
         )
     )
-    new = last_mentions(collected).join(channels, "handle", "left_anti")
+    new = _new_mentions(collected, channels)
     return known.union(new.selectExpr("handle", "'pending'", "0L", "false", "source_title"))
+
+
+def _walk(
+    directory: ChannelDirectory, links: DataFrame, settings: CrawlSettings, *columns: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read level after level, each handle once; return those handles and their kept messages."""
+    seeds = valid_handles(links, settings.hosts)
+    read = materialize(seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title"))
+    kept = [kept_messages(directory, read, settings, *columns)]
+    for depth in range(1, settings.channel_depth):
+        kept[-1] = materialize(kept[-1])
+        new = _new_mentions(kept[-1], read).withColumn("depth", F.lit(depth))
+        level, size = materialize_counted(new)
+        if not size:
+            break
+        read = read.unionByName(level)
+        kept.append(kept_messages(directory, level, settings, *columns))
+    return read, append_by_name(*kept)
+
+
+def _new_mentions(kept: DataFrame, known: DataFrame) -> DataFrame:
+    """The unknown handles that the messages mention, with the last one's ``source_title``."""
+    title = "max_by(channel_name, struct(ts, channel_id, message_id)) AS source_title"
+    mentions = kept.withColumn("handle", F.explode("mentions"))
+    return mentions.groupBy("handle").agg(F.expr(title)).join(known, "handle", "left_anti")

@@ -33,7 +33,7 @@ def with_record_keys(records: DataFrame, copies_per_task: int = _COPIES_PER_TASK
         .withColumn("digest", F.sha2(F.to_json(F.struct(*columns)), 256))
         .withColumn("run_start", F.expr(f"explode(sequence(1L, copies, {copies_per_task}L))"))
     )
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = records.sparkSession.sparkContext.defaultParallelism
     further_runs = runs.where(f"copies > {copies_per_task} AND run_start > 1")
     spread = runs.where("run_start = 1").union(
         further_runs.repartition(tasks, "digest", "run_start")

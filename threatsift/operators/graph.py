@@ -155,9 +155,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return components
     for leaders in reversed(contractions):
         components = materialize(
-            leaders.join(components.toDF("leader", "component"), "leader", "left").selectExpr(
-                "node", "coalesce(component, leader) AS component"
-            )
+            leaders.join(components.toDF("leader", "component"), "leader", "left")
+            .selectExpr("node", "coalesce(component, leader) AS component")
         )
     smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
     return components.join(smallest, "component").selectExpr("node", "smallest AS component")

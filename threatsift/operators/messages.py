@@ -65,6 +65,14 @@ def latest_matches(
     return latest.where("is_match").drop("is_match")
 
 
+def latest_scored(
+    fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, *columns: ColumnOrName
+) -> DataFrame:
+    """Each message's latest fetch with ``is_match`` and, for a match, its ``compound`` score."""
+    scored = scorer(mask_irrelevant(fetches, keywords).withColumnRenamed("text", "message"))
+    return latest_fetch(scored, "is_match", "compound", *columns)
+
+
 def newest_per_channel(messages: DataFrame, depth: int) -> DataFrame:
     """The ``depth`` newest messages of each channel, with their place from 1 as ``recency``."""
     newest_first = [F.desc("ts"), F.desc("message_id")]

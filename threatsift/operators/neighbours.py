@@ -79,7 +79,7 @@ class NeighbourSearch:
         # Without a term bound, a pair counts in every bucket where it meets.
         with_pivots = entries.selectExpr(
             "id",
-            "bucket",
+            "xxhash64(bucket) AS bucket",
             "-1 AS term_bound",
             "0 AS shared_terms",
             "-1 AS skipped",

@@ -15,6 +15,7 @@ from threatsift.functions.levels import (
     level_counts,
 )
 from threatsift.functions.packing import packed_length
+from threatsift.functions.text import sanitize
 from threatsift.functions.times import parse_stored_time, stored_time_text, utc_day, utc_month
 from threatsift.operators.ordering import number_rows, ranked_top
 from threatsift.sources.scratch import materialize
@@ -60,14 +61,13 @@ def collection_report(summary: DataFrame) -> DataFrame:
 
 
 def report_facts(cleaned: DataFrame) -> DataFrame:
-    """The little that all reports need of each message. Only high threats keep their text."""
+    """The little that all reports need of each message."""
     return cleaned.selectExpr(
         "row_id",
         "ts",
         "channel_name",
         "compound",
         "threat_level",
-        "IF(threat_level = 'High', message, NULL) AS message",
         "size(urls) AS url_count",
         "size(ips) AS ip_count",
         "size(hashes) AS hash_count",
@@ -130,12 +130,15 @@ def overview(channels: DataFrame) -> DataFrame:
     )
 
 
-def top_threats(facts: DataFrame, limit: int = TOP_THREATS) -> DataFrame:
-    """The most negative high threats by ``rank``: an excerpt, and the whole text's indicators."""
-    high = facts.where("threat_level = 'High'").select(
-        "row_id", "compound", "message", "channel_name", "ts"
-    )
-    return ranked_top(high, ["compound", "row_id"], limit).select(
+def top_threats(facts: DataFrame, records: DataFrame, limit: int = TOP_THREATS) -> DataFrame:
+    """The most negative high threats by ``rank``: an excerpt, and the whole text's indicators.
+
+    Their texts are taken from the stored ``records``, so that the facts need not carry any.
+    """
+    high = facts.where("threat_level = 'High'").select("row_id", "compound", "channel_name", "ts")
+    worst = F.broadcast(ranked_top(high, ["compound", "row_id"], limit))
+    texts = records.select("row_id", sanitize("message").alias("message"))
+    return texts.join(worst, "row_id").select(
         "rank",
         "row_id",
         F.expr(f"left(message, {EXCERPT_LENGTH}) AS message"),

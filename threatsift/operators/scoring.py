@@ -13,7 +13,7 @@ from threatsift.functions.levels import analysis_level, collection_level, is_hig
 from threatsift.functions.text import SPACE_CHARACTERS, find_all
 from threatsift.sources.scratch import materialize
 
-# Any function that adds the SCORES to a DataFrame with a ``message`` column.
+# Any function that adds the SCORES to a DataFrame with a ``message`` column, which may be null.
 Scorer = Callable[[DataFrame], DataFrame]
 SCORES = ("neg", "neu", "pos", "compound")
 

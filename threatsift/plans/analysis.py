@@ -59,9 +59,10 @@ def threat_report(
     spark: SparkSession, data_dir: str, generated_at: datetime = datetime(2025, 1, 2)
 ) -> DataFrame:
     """Write the nested JSON threat report, and return every value in it as read back."""
-    facts = materialize(_facts(spark, data_dir))
-    folder = Inputs(spark, data_dir).output("report")
-    path = analysis.save_threat_report(facts, reports.channel_totals(facts), folder, generated_at)
+    inputs, facts = Inputs(spark, data_dir), materialize(_facts(spark, data_dir))
+    channels = reports.channel_totals(facts)
+    threats = reports.top_threats(facts, inputs.table("stored_messages"))
+    path = analysis.save_threat_report(channels, threats, inputs.output("report"), generated_at)
     return reports.report_leaves(documents.read_report(spark, path))
 
 
@@ -85,7 +86,8 @@ def threat_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_threats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most negative high threats, with their indicators."""
-    return reports.top_threats(_facts(spark, data_dir)).select(
+    stored = Inputs(spark, data_dir).table("stored_messages")
+    return reports.top_threats(_facts(spark, data_dir), stored).select(
         "rank", "row_id", "message", "channel", "date_text", "sentiment_score", *_lists_as_text()
     )
 
@@ -111,9 +113,11 @@ def process_batches_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the batch files, and return its headline figures."""
     inputs = Inputs(spark, data_dir)
     return analysis.run_analysis(
-        spark, inputs.batch_folder(), inputs.output("analysis"), inputs.base_scorer(), inputs.table(
-            "stop_words"
-        )
+        spark,
+        inputs.batch_folder(),
+        inputs.output("analysis"),
+        inputs.base_scorer(),
+        inputs.table("stop_words"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.functions import links
 from threatsift.operators import crawl
+from threatsift.operators.directory import ChannelDirectory
 from threatsift.operators.mentions import MentionGraph, message_mentions
 from threatsift.plans.inputs import Inputs
 
@@ -24,7 +25,8 @@ def normalize_channel_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The initial channels with what the archive holds for each, to spot dead links."""
     inputs = Inputs(spark, data_dir)
-    return crawl.resolve(crawl.valid_handles(inputs.table("initial_links")), inputs.fetches())
+    seeds = crawl.valid_handles(inputs.table("initial_links"))
+    return ChannelDirectory(inputs.table("raw_messages")).resolve(seeds)
 
 
 def channel_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def channel_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels found but not yet processed, with what the archive holds for each."""
-    return crawl.frontier(channel_registry(spark, data_dir), Inputs(spark, data_dir).fetches())
+    fetches = Inputs(spark, data_dir).table("raw_messages")
+    return crawl.frontier(channel_registry(spark, data_dir), fetches)
 
 
 def discover_channels(spark: SparkSession, data_dir: str) -> DataFrame:

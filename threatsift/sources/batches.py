@@ -42,6 +42,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # A quote opens a quoted part only at the start of a field. Nothing here can backtrack.
 _QUOTED = r'"(?>[^"]+|"")*+'
 _PLAIN = r"(?>[^,\r\n]+|\r(?!\n|\z))*+"
@@ -56,8 +58,9 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     The status is the first that applies of empty, open_quote, extra_fields and ok.
     """
+    unmarked = f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM content)"
     # Each step is a generator of one row, so that later uses cannot make Spark repeat it.
-    lines = rf"regexp_extract_all(trim(LEADING '﻿' FROM content), r'{_RECORD}', 0)"
+    lines = f"regexp_extract_all({unmarked}, r'{_RECORD}', 0)"
     fields = f"transform(lines, line -> regexp_extract_all(line || ',', r'({_FIELD}),', 1))"
     split = files.selectExpr("*", f"explode(array({lines})) AS lines").selectExpr(
         "*", f"explode(array({fields})) AS fields"
@@ -103,14 +106,12 @@ def audit(parsed: DataFrame) -> DataFrame:
     """Per file: its status and, if it is ok, its record counts and the base columns it lacks."""
     dates = F.expr(f"transform(records, record -> {_unquote('get(record, date_place)')})")
     lacking = ", ".join(f"IF({_place(header)} < 0, '{header}', NULL)" for header in BASE_HEADERS)
+    undated = F.filter(dates, lambda text: parse_stored_time(text).isNull())
+    short = "filter(records, record -> size(record) < size(header))"
     findings = {
         "records": F.expr("bigint(size(records))"),
-        "short_records": F.expr(
-            "bigint(size(filter(records, record -> size(record) < size(header))))"
-        ),
-        "bad_dates": F.size(
-            F.filter(dates, lambda text: parse_stored_time(text).isNull())
-        ).cast("long"),
+        "short_records": F.expr(f"bigint(size({short}))"),
+        "bad_dates": F.size(undated).cast("long"),
         "missing_columns": F.expr(f"concat_ws(',', {lacking})"),
     }
     is_ok = F.expr("status = 'ok'")
@@ -122,9 +123,8 @@ def audit(parsed: DataFrame) -> DataFrame:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """The records of all readable CSV files at or below ``path``, each with its ``file_name``."""
-    return to_records(
-        parse_files(whole_files.read_files(spark, path, FILE_PATTERN).drop("saved_at"))
-    )
+    files = whole_files.read_files(spark, path, FILE_PATTERN)
+    return to_records(parse_files(files.drop("saved_at")))
 
 
 def as_records(enriched: DataFrame) -> DataFrame:

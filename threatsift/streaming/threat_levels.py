@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.levels import LEVEL_COUNTS, LEVELS, collection_level
 from threatsift.functions.times import utc_hour
-from threatsift.operators.messages import FETCH_KEY, MESSAGE_KEY, latest_fetch, mask_irrelevant
+from threatsift.operators.messages import FETCH_KEY, MESSAGE_KEY, latest_scored
 from threatsift.operators.scoring import Scorer
 from threatsift.sources.output_tables import KeyedTable
 from threatsift.streaming.runner import run_stream
@@ -37,9 +37,7 @@ def track_hourly_levels(
     hours = KeyedTable(spark, f"{output_dir}/table", _HOURS, ["hour_start"])
 
     def commit(arrived: DataFrame, number: int) -> None:
-        relevant = mask_irrelevant(arrived, keywords)
-        latest = scorer(latest_fetch(relevant, "is_match", "ts", F.expr("text AS message")))
-        counted = latest.select(
+        counted = latest_scored(arrived, keywords, scorer, "ts").select(
             *FETCH_KEY,
             utc_hour("ts").alias("hour_start"),
             F.when(F.col("is_match"), collection_level("compound")).alias("level"),

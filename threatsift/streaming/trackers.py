@@ -91,9 +91,11 @@ def track_new_indicators(
 
 
 def track_batch_timeline(
-    spark: SparkSession, batches_dir: str, scorer: Scorer, output_dir: str, interval: str | None = (
-        None
-    )
+    spark: SparkSession,
+    batches_dir: str,
+    scorer: Scorer,
+    output_dir: str,
+    interval: str | None = (None),
 ) -> DataFrame:
     """The daily threat timeline of the CSV batches that land in a folder; each is read once."""
     files = whole_files.stream_files(spark, batches_dir, batches.FILE_PATTERN)
