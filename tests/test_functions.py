@@ -85,7 +85,7 @@ def test_function(spark, function, value, expected):
     ],
 )
 def test_keywords_match_as_literal_substrings(spark, value, keywords, expected):
-    assert evaluate(spark, text.has_keyword(F.lit(value), keywords)) is expected
+    assert evaluate(spark, text.has_keyword(F.lit(value), text.keyword_list(keywords))) is expected
 
 
 def test_link_hosts_are_parameters(spark):

@@ -78,6 +78,22 @@ def test_every_pair_is_found_exactly_once(spark, tuning):
     )
 
 
+@pytest.mark.parametrize("lengths", [(1, 30), (30, 70), (70, 400)])
+def test_likely_pairs_are_most_pairs_at_every_length(spark, lengths):
+    generator, rows = np.random.default_rng(4), []
+    for length in generator.integers(*lengths, size=150):
+        base = np.bincount(generator.choice(1_000, length), generator.random(length) + 0.5, 1_000)
+        for _ in range(3):
+            added = np.bincount(generator.choice(1_000, length // 30), minlength=1_000)
+            rows.append(base * (generator.random(1_000) > 0.02) + added + (base == base.max()))
+    matrix = np.array([row / np.linalg.norm(row) for row in rows])
+    search = NeighbourSearch(as_table(spark, matrix), 10**6, MIN_COSINE)
+    found = [(row["a"], row["b"]) for row in rows_of(search.likely_pairs())]
+    exact = set(all_pairs(matrix))
+    assert len(exact) > 50 and set(found) <= exact
+    assert len(set(found)) == len(found) >= 0.95 * len(exact)
+
+
 @pytest.mark.parametrize("max_signatures", [256, 6])
 def test_crowded_buckets_are_connected_as_by_all_pairs(spark, max_signatures):
     matrix = variants(1)

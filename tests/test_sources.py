@@ -42,7 +42,7 @@ def test_batches_read_back_without_loss(spark, tmp_path):
     )
 
 
-def test_damaged_files_are_judged_like_a_csv_reader_does(spark):
+def test_damaged_files_are_read_as_by_a_csv_reader(spark):
     contents = [
         "Message,URLs,Date\n" + text
         for text in random_texts(['"', '"', ",", "\n", "\r\n", "a", "b c", "\\"], 3_000, 9)

@@ -49,17 +49,20 @@ def clean_text(text: ColumnOrName) -> Column:
     return strip(F.lower(F.regexp_replace(without_links, _SYMBOL, "")))
 
 
-def has_keyword(text: ColumnOrName, keywords: Iterable[str | None]) -> Column:
-    """Whether a non-empty text contains any keyword, as a literal substring in any case."""
-    wanted = _lowercased(keywords)
+def keyword_list(keywords: Iterable[str | None]) -> Column:
+    """The distinct lowercased keywords as a constant array."""
+    return constant_array(sorted({word.lower() for word in keywords if word is not None}), "string")
+
+
+def has_keyword(text: ColumnOrName, wanted: Column) -> Column:
+    """Whether a non-empty text, lowercased, contains any string of an array."""
     return F.exists(
         _searchable(text), lambda lowered: F.exists(wanted, lambda word: F.contains(lowered, word))
     )
 
 
-def keywords_in(text: ColumnOrName, keywords: Iterable[str | None]) -> Column:
-    """The distinct lowercased keywords that a non-empty text contains."""
-    wanted = _lowercased(keywords)
+def keywords_in(text: ColumnOrName, wanted: Column) -> Column:
+    """The strings of an array that a non-empty text, lowercased, contains."""
     found = F.transform(
         _searchable(text), lambda lowered: F.filter(wanted, lambda word: F.contains(lowered, word))
     )
@@ -69,7 +72,3 @@ def keywords_in(text: ColumnOrName, keywords: Iterable[str | None]) -> Column:
 def _searchable(text: ColumnOrName) -> Column:
     """The lowercased text as a list of one, so that it is lowercased once for all keywords."""
     return F.filter(F.array(F.lower(text)), lambda lowered: F.octet_length(lowered) > 0)
-
-
-def _lowercased(keywords: Iterable[str | None]) -> Column:
-    return constant_array(sorted({word.lower() for word in keywords if word is not None}), "string")

@@ -5,7 +5,7 @@ Every run publishes a new version of each of these in the output folder::
     dataset/        the consolidated CSV dataset, before cleaning
     skipped/        the files that could not be read, and why
     report/         the JSON threat report
-    timeline/       messages, threat levels and mean tone per day
+    timeline/       messages and mean tone per day
     channels/       the figures of every channel
     clusters/       the size of every cluster
 """
@@ -138,7 +138,8 @@ def _save_reports(
     if dropped := loaded.rows - seen["kept"]:
         log.warning("Dropped %d records without a usable date", dropped)
     channels = publish_table(reports.channel_totals(facts), f"{output_dir}/channels")
-    timeline = publish_table(reports.daily_timeline(facts), f"{output_dir}/timeline")
+    days = reports.daily_timeline(facts).select("day", "messages", "mean_compound")
+    timeline = publish_table(days, f"{output_dir}/timeline")
     threats = reports.top_threats(facts, loaded.records)
     save_threat_report(channels, threats, f"{output_dir}/report", generated_at)
     return (

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.levels import is_high
-from threatsift.functions.text import clean_text, has_keyword, keywords_in
+from threatsift.functions.text import clean_text
 from threatsift.functions.times import utc_day, utc_week
+from threatsift.operators.keywords import Keywords, with_keywords_found, with_match_flag
 from threatsift.operators.messages import latest_fetch, latest_matches, latest_scored
 from threatsift.operators.ordering import ranked_top, top_per_group
 from threatsift.operators.scoring import Scorer
@@ -19,7 +18,7 @@ from threatsift.sources.scratch import materialize
 
 def spike_days(
     fetches: DataFrame,
-    keywords: Sequence[str],
+    keywords: Keywords,
     scorer: Scorer,
     min_high: int = 3,
     factor: float = 3,
@@ -35,7 +34,7 @@ def spike_days(
     return compared.where(f"high >= {min_high} AND 7 * high > {factor} * previous_week")
 
 
-def sender_profiles(fetches: DataFrame, keywords: Sequence[str], scorer: Scorer) -> DataFrame:
+def sender_profiles(fetches: DataFrame, keywords: Keywords, scorer: Scorer) -> DataFrame:
     """Each known sender of keyword matches: volume, high threats, reach and main channel."""
     per_channel = (
         latest_scored(fetches, keywords, scorer, "ts", "sender_id")
@@ -58,11 +57,10 @@ def sender_profiles(fetches: DataFrame, keywords: Sequence[str], scorer: Scorer)
     )
 
 
-def keyword_trends(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def keyword_trends(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """Per keyword and week: messages, channels, sole matches, and the previous week's messages."""
-    latest = latest_fetch(
-        fetches, utc_week("ts").alias("week"), keywords_in("text", keywords).alias("found")
-    )
+    searched = with_keywords_found(fetches, keywords)
+    latest = latest_fetch(searched, utc_week("ts").alias("week"), "found")
     weeks = (
         latest.withColumn("keyword", F.explode("found"))
         .groupBy("keyword", "week")
@@ -80,17 +78,14 @@ def keyword_trends(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 def suggest_keywords(
     fetches: DataFrame,
-    keywords: Sequence[str],
+    keywords: Keywords,
     stop_words: DataFrame,
     min_matched: int = 5,
     limit: int = 100,
 ) -> DataFrame:
     """Terms that mostly come with a keyword, but also occur in messages that the filter misses."""
-    latest = latest_fetch(
-        fetches,
-        has_keyword("text", keywords).alias("is_match"),
-        clean_text("text").alias("clean_text"),
-    )
+    flagged = with_match_flag(fetches, keywords)
+    latest = latest_fetch(flagged, "is_match", clean_text("text").alias("clean_text"))
     counts = (
         without_stop_words(term_counts(latest, marked="is_match"), stop_words)
         .selectExpr("term", "marked_count AS matched", "doc_count - marked_count AS missed")
@@ -100,7 +95,7 @@ def suggest_keywords(
     return ranked_top(counts, ["-share", "-matched", "term"], limit)
 
 
-def repost_origins(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def repost_origins(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """Keyword matches whose cleaned text several channels posted: their origin and spread."""
     posts = latest_matches(fetches, keywords, "ts", clean_text("text").alias("clean_text"))
     per_channel = materialize(

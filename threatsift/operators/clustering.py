@@ -45,7 +45,7 @@ class Corpus:
         return self._search(self.vectors).pairs().withColumnsRenamed({"a": "row_a", "b": "row_b"})
 
     def likely_similar_pairs(self) -> DataFrame:
-        """Most of the :meth:`similar_pairs`, and no others, found through sketches."""
+        """Most of the :meth:`similar_pairs`, and no others, found more cheaply."""
         return self._search(self.vectors).likely_pairs().toDF("row_a", "row_b", "cosine")
 
     def clusters(self) -> DataFrame:
@@ -64,20 +64,17 @@ class Corpus:
         A border point joins the cluster with the smallest number among its core neighbours.
         """
         found = materialize(self._search(self.vectors).density_links(min_points))
-        in_reach = self.vectors.select("id", "copies").union(
-            found.where("b IS NULL").select("a", "nearby")
-        )
+        nearby = found.where("b IS NULL").select("a", "nearby")
+        in_reach = self.vectors.select("id", "copies").union(nearby)
         points = materialize(in_reach.groupBy("id").agg(F.sum("copies").alias("neighbours")))
         is_core = f"neighbours >= {min_points}"
         cores = points.where(is_core).select("id")
 
         links = found.where("b IS NOT NULL").select("a", "b")
-        between_cores = links.join(cores.toDF("b"), "b", "left_semi").join(
-            cores.toDF("a"), "a", "left_semi"
-        )
-        core_clusters = _numbered(
-            connected_components(between_cores.distinct().union(cores.select("id", "id")))
-        )
+        to_cores = links.join(cores.toDF("b"), "b", "left_semi")
+        between_cores = to_cores.join(cores.toDF("a"), "a", "left_semi")
+        edges = between_cores.union(cores.select("id", "id")).distinct()
+        core_clusters = _numbered(connected_components(edges))
         offers = links.selectExpr("stack(2, a, b, b, a) AS (taker, id)").join(core_clusters, "id")
         clusters = core_clusters.union(offers.select("taker", "cluster")).groupBy("id")
         return (

@@ -76,6 +76,8 @@ def message_indicators(
     word = producer.platform.lower()
     prefix = f"x_{re.sub('[^a-z0-9]+', '_', word)}"
     key = [name for name in ("connector_id", *MESSAGE_KEY) if name in fetches.columns]
+    if "confidence" not in fetches.columns:
+        fetches = fetches.withColumn("confidence", F.lit(DEFAULT_CONFIDENCE))
     values = fetches.withColumn("channel", F.lower("channel")).withColumns(
         {
             "indicator_id": stix_id("indicator", F.lit("message"), *key),
@@ -83,9 +85,6 @@ def message_indicators(
             "labels": F.array(F.lit(word), "channel"),
             "description": F.col("text"),
             "valid_from": F.col("ts"),
-            "confidence": F.col("confidence") if "confidence" in fetches.columns else F.lit(
-                DEFAULT_CONFIDENCE
-            ),
             "pattern": F.lit(pattern),
         }
     )

@@ -12,6 +12,7 @@ from threatsift.functions.links import LINK_HOSTS, link_handle, mentioned_handle
 from threatsift.operators import messages
 from threatsift.operators.dataset import append_by_name
 from threatsift.operators.directory import ChannelDirectory
+from threatsift.operators.keywords import Keywords, mask_irrelevant
 from threatsift.sources.scratch import materialize, materialize_counted
 
 
@@ -23,7 +24,7 @@ class CrawlSettings:
     ``channel_depth`` is the number of levels read: 1 is the initial channels alone.
     """
 
-    keywords: Sequence[str]
+    keywords: Keywords
     message_depth: int = 1_000
     channel_depth: int = 2
     hosts: Sequence[str] = LINK_HOSTS
@@ -53,7 +54,7 @@ def kept_messages(
     columns of its row in ``channels``.
     """
     latest = messages.latest_fetch(
-        messages.mask_irrelevant(directory.narrowed_to(channels), settings.keywords),
+        mask_irrelevant(directory.narrowed_to(channels), settings.keywords),
         "is_match",
         "ts",
         messages.handle(),

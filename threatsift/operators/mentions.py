@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.links import LINK_HOSTS, mentioned_handles
 from threatsift.operators import graph, messages
 from threatsift.operators.communities import find_communities
+from threatsift.operators.keywords import Keywords, mask_irrelevant
 from threatsift.sources.scratch import materialize
 
 
@@ -23,10 +24,10 @@ class MentionGraph:
     """Mentions in keyword matches, counted per pair of handles in one pass over the archive."""
 
     def __init__(
-        self, fetches: DataFrame, keywords: Sequence[str], hosts: Sequence[str] = LINK_HOSTS
+        self, fetches: DataFrame, keywords: Keywords, hosts: Sequence[str] = LINK_HOSTS
     ) -> None:
         latest = messages.latest_fetch(
-            messages.mask_irrelevant(fetches, keywords),
+            mask_irrelevant(fetches, keywords),
             "ts",
             messages.handle(),
             mentioned_handles("text", hosts).alias("mentions"),

@@ -5,16 +5,14 @@ A message is a ``(channel_id, message_id)``. It may have been fetched many times
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions.expressions import ColumnOrName
 from threatsift.functions.indicators import collection_lists
 from threatsift.functions.packing import pack_list
-from threatsift.functions.text import has_keyword
 from threatsift.functions.times import stored_time_text
+from threatsift.operators.keywords import Keywords, mask_irrelevant
 from threatsift.operators.ordering import top_per_group
 from threatsift.operators.scoring import Scorer
 
@@ -46,19 +44,8 @@ def latest_fetch(fetches: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.withColumn("age", age).where("age = 1").drop("age")
 
 
-def keyword_matches(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The rows whose text is not empty and contains a keyword."""
-    return fetches.where(has_keyword("text", keywords))
-
-
-def mask_irrelevant(fetches: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Add ``is_match``, and blank the text of the other rows so that no work is spent on it."""
-    relevant = F.explode(F.array(F.when(has_keyword("text", keywords), F.col("text"))))
-    return fetches.withColumn("text", relevant).withColumn("is_match", F.isnotnull("text"))
-
-
 def latest_matches(
-    fetches: DataFrame, keywords: Sequence[str], *columns: ColumnOrName
+    fetches: DataFrame, keywords: Keywords, *columns: ColumnOrName
 ) -> DataFrame:
     """The given columns of the messages whose latest fetch contains a keyword."""
     latest = latest_fetch(mask_irrelevant(fetches, keywords), "is_match", *columns)
@@ -66,7 +53,7 @@ def latest_matches(
 
 
 def latest_scored(
-    fetches: DataFrame, keywords: Sequence[str], scorer: Scorer, *columns: ColumnOrName
+    fetches: DataFrame, keywords: Keywords, scorer: Scorer, *columns: ColumnOrName
 ) -> DataFrame:
     """Each message's latest fetch with ``is_match`` and, for a match, its ``compound`` score."""
     scored = scorer(mask_irrelevant(fetches, keywords).withColumnRenamed("text", "message"))

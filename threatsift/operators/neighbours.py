@@ -27,6 +27,7 @@ Reducer = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 _SMALL_BUCKET = 64
 _PACKED_CELL = 192
 _CROWDED_TILES = 4
+_MIDDLING_TERMS = range(32, 64)
 _ROUNDING = 1e-12
 _PAIRS = "a long, b long, cosine double, copies_a long, copies_b long"
 
@@ -60,9 +61,17 @@ class NeighbourSearch:
         return self._compare(self._own_layout(), _pairs, _PAIRS)
 
     def likely_pairs(self) -> DataFrame:
-        """Most of the :meth:`pairs`, at a cost per vector that does not depend on its length."""
-        sketches = signatures.sketch_signatures(self.vectors, signatures.key_length(self.size))
-        found = self._compare(self._lay_out(_for_self_join(sketches)), _pairs, _PAIRS)
+        """Most of the :meth:`pairs`, at a bounded cost per vector.
+
+        What exactness costs are the short, unselective signatures that every vector must list for
+        the sake of a few long ones. Here those are left out, and long vectors are sketched
+        instead. Vectors of middling length take both ways, so that they meet either kind.
+        """
+        short = self.vectors.where(f"size(terms) <= {_MIDDLING_TERMS.stop}")
+        long = self.vectors.where(f"size(terms) >= {_MIDDLING_TERMS.start}")
+        sketches = signatures.sketch_signatures(long, signatures.key_length(self.size))
+        entries = _for_self_join(self._signatures(short).where("is_deepest").union(sketches))
+        found = self._compare(self._lay_out_sparingly(entries), _pairs, _PAIRS)
         return found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
 
     def links(self) -> DataFrame:

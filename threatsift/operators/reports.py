@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -31,6 +33,7 @@ _SUMMARY_FIELDS = (
     "struct(date_start AS start, date_end AS end) AS date_range",
     "struct(high, medium, low) AS threat_levels",
 )
+_BUSIEST_FIRST = ("-messages", "channel_name")
 _IOC_TOTALS = ("total_urls", "total_ips", "total_hashes")
 
 
@@ -91,12 +94,16 @@ def channel_totals(facts: DataFrame) -> DataFrame:
 def ranked_channels(channels: DataFrame) -> DataFrame:
     """All named :func:`channel_totals` with their ``rank`` by messages, from 1."""
     named = materialize(channels.where("channel_name IS NOT NULL"))
-    return number_rows(named, _busiest_first(), "rank")
+    return number_rows(named, [F.expr(key) for key in _BUSIEST_FIRST], "rank")
 
 
 def top_channels(channels: DataFrame, limit: int = TOP_CHANNELS) -> DataFrame:
     """The named :func:`channel_totals` with the most messages."""
-    return channels.where("channel_name IS NOT NULL").orderBy(*_busiest_first()).limit(limit)
+    return (
+        channels.where("channel_name IS NOT NULL")
+        .orderBy(*map(F.expr, _BUSIEST_FIRST))
+        .limit(limit)
+    )
 
 
 def headline_figures(channels: DataFrame) -> DataFrame:
@@ -124,7 +131,7 @@ def level_distribution(facts: DataFrame) -> DataFrame:
 def overview(channels: DataFrame) -> DataFrame:
     """The :func:`headline_figures` for display, with the busiest channels as lines of text."""
     line = "channel_name || ': ' || messages"
-    lines = _as_list(top_channels(channels), "-messages, channel_name", line)
+    lines = _as_list(top_channels(channels), _BUSIEST_FIRST, line)
     return _with_date_texts(headline_figures(channels)).withColumn(
         "top_channels", F.array_join(lines, "\n")
     )
@@ -158,10 +165,8 @@ def threat_report(channels: DataFrame, threats: DataFrame, generated_at: str) ->
     figures = _with_date_texts(headline_figures(channels)).where("total_messages > 0")
     return figures.select(
         F.expr(f"struct({', '.join(_SUMMARY_FIELDS)}) AS summary"),
-        _as_list(threats, "rank", threat).alias("top_threats"),
-        _as_list(top_channels(channels), "-messages, channel_name", channel).alias(
-            "channel_statistics"
-        ),
+        _as_list(threats, ["rank"], threat).alias("top_threats"),
+        _as_list(top_channels(channels), _BUSIEST_FIRST, channel).alias("channel_statistics"),
         F.struct(*_IOC_TOTALS).alias("ioc_summary"),
         F.lit(generated_at).alias("generated_at"),
     )
@@ -212,20 +217,15 @@ def score_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
 
 
-def _busiest_first() -> list[Column]:
-    return [F.desc("messages"), F.asc("channel_name")]
-
-
 def _with_date_texts(figures: DataFrame) -> DataFrame:
     dates = ("date_start", "date_end")
     return figures.withColumns({name: F.expr(f"nvl(string({name}), 'Unknown')") for name in dates})
 
 
-def _as_list(top_rows: DataFrame, order: str, item: str) -> Column:
+def _as_list(top_rows: DataFrame, order: Sequence[str], item: str) -> Column:
     """A few top rows as one ordered array, usable as a value in another query."""
-    return top_rows.selectExpr(
-        f"sort_array(collect_list(struct({order}, {item} AS item))).item"
-    ).scalar()
+    entry = f"struct({', '.join(order)}, {item} AS item)"
+    return top_rows.selectExpr(f"sort_array(collect_list({entry})).item").scalar()
 
 
 def _leaves(value: str, data_type: DataType, path: str, depth: int) -> str:

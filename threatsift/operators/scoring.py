@@ -52,12 +52,12 @@ class LexiconScorer:
         """
         unscored = messages.drop(*SCORES)
         scored = self._apply(unscored, sentiment.polarity_scores, _SCORES_TYPE, phrase_rules)
-        return scored.select("*", "verdict.*").drop("verdict")
+        return scored.select("*", "outcome.*").drop("outcome")
 
     def explain(self, messages: DataFrame, phrase_rules: bool = False) -> DataFrame:
         """Add ``valences``, an array of (position, token, valence) of the words with a tone."""
         explained = self._apply(messages, sentiment.token_valences, _VALENCES_TYPE, phrase_rules)
-        return explained.withColumnRenamed("verdict", "valences")
+        return explained.withColumnRenamed("outcome", "valences")
 
     def _apply(
         self, messages: DataFrame, rules: Callable, result_type: str, phrase_rules: bool
@@ -68,12 +68,12 @@ class LexiconScorer:
             messages = _join_entries(messages, self._lexicon)
             inputs.append(F.col("entries"))
 
-        def judge(texts: pa.Array, entries: pa.Array = None) -> pa.Array:
+        def apply_rules(texts: pa.Array, entries: pa.Array = None) -> pa.Array:
             return rules(texts, shipped if entries is None else entries.flatten(), phrase_rules)
 
         # Behind a generator the rules run once; a later filter on a score would repeat them.
-        verdict = F.explode(F.array(F.arrow_udf(judge, result_type)(*inputs)))
-        return messages.select("*", verdict.alias("verdict")).drop("entries")
+        outcome = F.explode(F.array(F.arrow_udf(apply_rules, result_type)(*inputs)))
+        return messages.select("*", outcome.alias("outcome")).drop("entries")
 
 
 def _join_entries(messages: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def monthly_threat_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of each channel's stored scores, to judge how the thresholds fit it."""
+    """The estimated spread of each channel's stored scores, to see how the thresholds fit it."""
     return reports.score_quantiles(Inputs(spark, data_dir).table("stored_messages"))
 
 

@@ -28,7 +28,7 @@ def similar_message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_message_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most pairs of near-identical stored messages, at a fixed cost per message."""
+    """Most pairs of near-identical stored messages, at a bounded cost per message."""
     return _corpus(spark, data_dir).likely_similar_pairs()
 
 

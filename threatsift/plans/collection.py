@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.jobs import collection
 from threatsift.operators import crawl, messages
+from threatsift.operators.keywords import keyword_matches
 from threatsift.operators.messages import BASE_COLUMNS, FETCH_KEY, LIST_COLUMNS, MESSAGE_KEY
 from threatsift.operators.scoring import SCORES
 from threatsift.plans.inputs import Inputs
@@ -30,7 +31,7 @@ def latest_per_channel(spark: SparkSession, data_dir: str, depth: int = 10) -> D
 def keyword_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch that contains a watch keyword, in the base columns that collections store."""
     inputs = Inputs(spark, data_dir)
-    matches = messages.keyword_matches(inputs.table("raw_messages"), inputs.keywords())
+    matches = keyword_matches(inputs.table("raw_messages"), inputs.keywords())
     return messages.to_base_columns(matches).select(*FETCH_KEY, *BASE_COLUMNS)
 
 
@@ -43,7 +44,7 @@ def collector_iocs(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyword match with its security-aware scores and its indicator lists."""
     inputs = Inputs(spark, data_dir)
-    matches = messages.keyword_matches(inputs.fetches(), inputs.keywords())
+    matches = keyword_matches(inputs.fetches(), inputs.keywords())
     enriched = messages.enrich(matches, inputs.security_scorer())
     return enriched.select(*FETCH_KEY, *BASE_COLUMNS, *SCORES, *LIST_COLUMNS)
 

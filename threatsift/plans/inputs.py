@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.operators import dataset
 from threatsift.operators.crawl import CrawlSettings
+from threatsift.operators.keywords import Keywords
 from threatsift.operators.scoring import LexiconScorer
 from threatsift.sources import tables, whole_files
 from threatsift.sources.scratch import scratch_path
@@ -45,7 +46,7 @@ class Inputs:
         """The stored dataset, cleaned and rescored for analysis."""
         return dataset.clean(self.stored(), self.base_scorer())
 
-    def keywords(self) -> list[str]:
+    def keywords(self) -> Keywords:
         """The watch keywords."""
         return tables.read_keywords(self.spark, self.data_dir)
 

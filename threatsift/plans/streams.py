@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threatsift.operators import crawl
 from threatsift.operators.messages import BASE_COLUMNS, LIST_COLUMNS
 from threatsift.plans.inputs import Inputs
-from threatsift.streaming import bursts, delivery, threat_levels, trackers
+from threatsift.streaming import bursts, delivery, discovery, threat_levels, trackers
 
 
 def stream_enrich_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_channel_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of newly mentioned channels that the crawl has never met."""
     inputs = Inputs(spark, data_dir)
     registry = crawl.registry(inputs.table("crawl_log"))
-    return trackers.track_new_channels(
+    return discovery.track_new_channels(
         inputs.fetch_stream(), inputs.keywords(), registry, inputs.output("stream")
     )
 

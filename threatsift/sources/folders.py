@@ -59,7 +59,7 @@ def create(spark: SparkSession, folder: str) -> str:
     """Create a folder, and return its absolute path with the scheme that Spark resolves it to."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return file_system.resolvePath(location).toString()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

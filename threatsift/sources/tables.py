@@ -40,7 +40,7 @@ _SPREAD_BY = {
 _WORTH_SPREADING_BYTES = 512 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-MAX_KEYWORDS = 100_000
+MAX_LISTED_KEYWORDS = 1_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -70,10 +70,10 @@ def read_messages(spark: SparkSession, path: str, file_format: str = "parquet")
     return spark.read.load(path, file_format, SCHEMAS["raw_messages"])
 
 
-def read_keywords(spark: SparkSession, data_dir: str) -> list[str]:
-    """The watch keywords. They are a setting that every task carries, so they are bounded."""
-    table = read_table(spark, data_dir, "watch_keywords")
-    rows = table.where("keyword IS NOT NULL").take(MAX_KEYWORDS + 1)
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"A watch list may hold at most {MAX_KEYWORDS} keywords")
-    return [row.keyword for row in rows]
+def read_keywords(
+    spark: SparkSession, data_dir: str, max_listed: int = MAX_LISTED_KEYWORDS
+) -> list[str] | DataFrame:
+    """The watch keywords: a list if they are few enough to try on every text, else the table."""
+    table = read_table(spark, data_dir, "watch_keywords").where("keyword IS NOT NULL")
+    rows = table.take(max_listed + 1)
+    return [row.keyword for row in rows] if len(rows) <= max_listed else table

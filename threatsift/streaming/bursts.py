@@ -6,13 +6,13 @@ batch writes only the bursts that its new posts start, extend or join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.operators.messages import MESSAGE_KEY, keyword_matches
+from threatsift.operators.keywords import Keywords, keyword_matches
+from threatsift.operators.messages import MESSAGE_KEY
 from threatsift.sources.output_tables import KeyedTable
 from threatsift.streaming.runner import run_stream
 
@@ -23,7 +23,7 @@ _BURSTS = "channel_id long, burst_start timestamp, burst_end timestamp, posts lo
 
 def track_bursts(
     fetches: DataFrame,
-    keywords: Sequence[str],
+    keywords: Keywords,
     output_dir: str,
     max_gap: timedelta = timedelta(minutes=30),
     min_posts: int = 3,
@@ -35,14 +35,15 @@ def track_bursts(
     bursts = KeyedTable(spark, f"{output_dir}/table", _BURSTS, ["channel_id", "burst_start"])
     gap = max_gap // timedelta(microseconds=1)
 
-    def commit(posts: DataFrame, number: int) -> None:
-        unseen = seen.lookup(posts.distinct(), before=number).where("stored IS NULL")
+    def commit(arrived: DataFrame, number: int) -> None:
+        posts = keyword_matches(arrived, keywords).select(*_POST_KEY).distinct()
+        unseen = seen.lookup(posts, before=number).where("stored IS NULL")
         new = seen.upsert(unseen.drop("stored"), number)
         earlier = bursts.read(before=number).where("posts > 0")
         touched = earlier.join(new.select("channel_id").distinct(), "channel_id", "left_semi")
         bursts.upsert(_changed_bursts(touched, new, gap), number)
 
-    run_stream(keyword_matches(fetches, keywords).select(*_POST_KEY), output_dir, commit, interval)
+    run_stream(fetches, output_dir, commit, interval)
     return bursts.read().where(f"posts >= {max(min_posts, 1)}")
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from threatsift.jobs.connector import outbox
 from threatsift.operators import connectors, messages
+from threatsift.operators.keywords import Keywords, keyword_matches
 from threatsift.operators.scoring import Scorer
 from threatsift.operators.stix import Producer
 from threatsift.sources import batches, folders
@@ -16,7 +17,7 @@ from threatsift.streaming.runner import run_stream
 
 def enrich_to_batches(
     fetches: DataFrame,
-    keywords: Sequence[str],
+    keywords: Keywords,
     scorer: Scorer,
     output_dir: str,
     batch_size: int = 1_000,
@@ -25,17 +26,13 @@ def enrich_to_batches(
     """Append the enriched keyword matches to ``<output_dir>/batches``; return all its records."""
     spark, folder = fetches.sparkSession, f"{output_dir}/batches"
 
-    def commit(matches: DataFrame, number: int) -> None:
-        records = batches.as_records(messages.enrich(matches, scorer))
-        folders.write_once(
-            spark,
-            folder,
-            f"stream-{number:010d}",
-            lambda path: batches.write_batches(records, path, batch_size),
-        )
+    def commit(arrived: DataFrame, number: int) -> None:
+        records = batches.as_records(messages.enrich(keyword_matches(arrived, keywords), scorer))
+        write = partial(batches.write_batches, records, batch_size=batch_size)
+        folders.write_once(spark, folder, f"stream-{number:010d}", write)
 
     folders.create(spark, folder)
-    run_stream(messages.keyword_matches(fetches, keywords), output_dir, commit, interval)
+    run_stream(fetches, output_dir, commit, interval)
     return batches.read_written(spark, folder)
 
 

@@ -6,13 +6,12 @@ So a ledger remembers how each message was last counted, and each batch adds the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.levels import LEVEL_COUNTS, LEVELS, collection_level
 from threatsift.functions.times import utc_hour
+from threatsift.operators.keywords import Keywords
 from threatsift.operators.messages import FETCH_KEY, MESSAGE_KEY, latest_scored
 from threatsift.operators.scoring import Scorer
 from threatsift.sources.output_tables import KeyedTable
@@ -26,7 +25,7 @@ _HOURS = "hour_start timestamp, messages long, high long, medium long, low long"
 
 def track_hourly_levels(
     fetches: DataFrame,
-    keywords: Sequence[str],
+    keywords: Keywords,
     scorer: Scorer,
     output_dir: str,
     interval: str | None = None,

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatsift.functions.links import LINK_HOSTS, mentioned_handles
 from threatsift.functions.stix import indicator_pattern
 from threatsift.operators import dataset, messages, reports
 from threatsift.operators.indicators import with_indicators
@@ -41,41 +40,14 @@ def track_channel_progress(
     return _keep_table(progress, ["channel_id"], output_dir, interval)
 
 
-def track_new_channels(
-    fetches: DataFrame,
-    keywords: Sequence[str],
-    registry: DataFrame,
-    output_dir: str,
-    hosts: Sequence[str] = LINK_HOSTS,
-    interval: str | None = None,
-) -> DataFrame:
-    """The queue of handles that keyword matches mention and the crawl's ``registry`` lacks."""
-    mentions = messages.keyword_matches(fetches, keywords).select(
-        "*", messages.channel_name(), F.explode(mentioned_handles("text", hosts)).alias("handle")
-    )
-    mentioned = mentions.groupBy("handle").agg(
-        F.expr("min(ts) AS first_seen"),
-        F.expr("max(ts) AS last_seen"),
-        F.expr("max_by(channel_name, struct(fetched_at, channel_id, message_id)) AS source_title"),
-    )
-    return _keep_table(
-        mentioned,
-        ["handle"],
-        output_dir,
-        interval,
-        lambda rows: rows.join(registry, "handle", "left_anti"),
-    )
-
-
 def track_new_indicators(
     fetches: DataFrame, known: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """The posted indicators whose pattern is not ``known``, each with its first sighting."""
-    posted = with_indicators(fetches).selectExpr(
-        "ts", *messages.MESSAGE_KEY, "inline_outer(indicators)"
-    )
     lifetimes = (
-        posted.where("kind IS NOT NULL")
+        with_indicators(fetches)
+        .selectExpr("ts", *messages.MESSAGE_KEY, "inline_outer(indicators)")
+        .where("kind IS NOT NULL")
         .groupBy("kind", F.expr("lower(value) AS value"))
         .agg(
             F.expr("min(struct(ts AS first_seen, channel_id, message_id)) AS debut"),
@@ -95,7 +67,7 @@ def track_batch_timeline(
     batches_dir: str,
     scorer: Scorer,
     output_dir: str,
-    interval: str | None = (None),
+    interval: str | None = None,
 ) -> DataFrame:
     """The daily threat timeline of the CSV batches that land in a folder; each is read once."""
     files = whole_files.stream_files(spark, batches_dir, batches.FILE_PATTERN)
