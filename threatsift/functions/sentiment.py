@@ -68,8 +68,28 @@ class _Tokens:
 def polarity_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool) -> pa.Array:
     """The struct ``(neg, neu, pos, compound)`` of each text; four zeros if it has no tokens."""
     tokens = _Tokens(texts)
-    scored, valence = _valences(tokens, lexicon, phrase_rules)
+    scores = _scores(texts, tokens, *_valences(tokens, lexicon, phrase_rules))
+    return pa.record_batch(scores).to_struct_array()
+
 
+def explained_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool) -> pa.Array:
+    """The scores and, as ``valences``, the ``(position, token, valence)`` of words with a tone."""
+    tokens = _Tokens(texts)
+    scored, valence = _valences(tokens, lexicon, phrase_rules)
+    uses = {
+        "position": tokens.position[scored].astype(np.int32),
+        "token": tokens.spellings.take(tokens.spelling[scored]),
+        "valence": valence,
+    }
+    offsets = np.searchsorted(tokens.text[scored], np.arange(len(texts) + 1)).astype(np.int32)
+    valences = pa.ListArray.from_arrays(offsets, pa.record_batch(uses).to_struct_array())
+    scores = _scores(texts, tokens, scored, valence)
+    return pa.record_batch(scores | {"valences": valences}).to_struct_array()
+
+
+def _scores(
+    texts: pa.Array, tokens: _Tokens, scored: np.ndarray, valence: np.ndarray
+) -> dict[str, np.ndarray]:
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(tokens.text[scored], values, len(texts))
 
@@ -84,22 +104,7 @@ def polarity_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool
     pos = positive + bonus * (positive > negative + _TOLERANCE)
     neg = negative + bonus * (negative > positive + _TOLERANCE)
     weight = np.maximum(pos + neg + neu, 1.0)
-    return pa.StructArray.from_arrays(
-        [neg / weight, neu / weight, pos / weight, compound], ["neg", "neu", "pos", "compound"]
-    )
-
-
-def token_valences(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool) -> pa.Array:
-    """For each text, a list of ``(position, token, valence)`` of the words that carry a tone."""
-    tokens = _Tokens(texts)
-    scored, valence = _valences(tokens, lexicon, phrase_rules)
-    position = tokens.position[scored].astype(np.int32)
-    token = tokens.spellings.take(tokens.spelling[scored])
-    entries = pa.StructArray.from_arrays(
-        [position, token, valence], ["position", "token", "valence"]
-    )
-    offsets = np.searchsorted(tokens.text[scored], np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+    return {"neg": neg / weight, "neu": neu / weight, "pos": pos / weight, "compound": compound}
 
 
 def _valences(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.levels import is_high
 from threatsift.operators.graph import connected_components
+from threatsift.operators.groups import Groups
 from threatsift.operators.neighbours import NeighbourSearch
 from threatsift.operators.ordering import number_rows
 from threatsift.operators.scoring import Scorer
@@ -16,6 +17,9 @@ from threatsift.sources.scratch import materialize, materialize_counted
 RADIUS = 0.3
 NOISE = -1
 
+# Rows find their representative by a 128-bit hash of the vector, which is far less to shuffle.
+_VECTOR_HASH = ("xxhash64(terms, counts)", "xxhash64(counts, terms)")
+
 
 class Corpus:
     """The term vectors of a table of ``row_id`` and ``message``.
@@ -36,8 +40,9 @@ class Corpus:
             raise ValueError("The radius must lie between 0 and 1")
         texts, self.size = materialize_counted(as_clean_text(documents.select("row_id", "message")))
         self.vectorizer = Vectorizer(texts, stop_words, vocabulary_size)
-        self.rows = self.vectorizer.count(texts)
-        self.vectors = self._representatives(self.rows)
+        self._rows = self.vectorizer.count(texts)
+        self._copies = self._group_copies(self._rows, self.size)
+        self.vectors = self._copies.table
         self._min_cosine = 1 - radius * radius / 2
 
     def similar_pairs(self) -> DataFrame:
@@ -89,7 +94,7 @@ class Corpus:
 
     def label_rows(self, labels: DataFrame, how: str = "inner") -> DataFrame:
         """Hand the columns of ``labels`` from each representative ``id`` to all its copies."""
-        return _hand_to_copies(self.rows, self.vectors, labels, how)
+        return _hand_to_copies(self._rows, self._copies, labels, how)
 
     def row_clusters(self, clusters: DataFrame) -> DataFrame:
         """The ``cluster`` of every ``row_id``; -1 and ``is_noise`` if it has no neighbour."""
@@ -150,17 +155,18 @@ class Corpus:
         ``matches``, and the ``best_cosine``.
         """
         numbered = as_clean_text(messages).withColumn("row_id", F.monotonically_increasing_id())
-        rows = self.vectorizer.count(materialize(numbered))
-        probes = self._representatives(rows)
+        texts, size = materialize_counted(numbered)
+        rows = self.vectorizer.count(texts)
+        probes = self._group_copies(rows, size)
         search = self._search(materialize(self.vectors.join(clusters, "id")))
-        found = search.matches(_searchable(probes), "cluster")
+        found = search.matches(_searchable(probes.table), "cluster")
         return _hand_to_copies(rows, probes, found).drop("row_id")
 
-    def _representatives(self, rows: DataFrame) -> DataFrame:
+    def _group_copies(self, rows: DataFrame, size: int) -> Groups:
         distinct = rows.groupBy("terms", "counts").agg(
             F.expr("min(row_id) AS id"), F.expr("count(*) AS copies")
         )
-        return materialize(self.vectorizer.weigh(distinct))
+        return Groups(self.vectorizer.weigh(distinct), _VECTOR_HASH, "copies", size)
 
     def _search(self, vectors: DataFrame) -> NeighbourSearch:
         return NeighbourSearch(_searchable(vectors), self.size, self._min_cosine)
@@ -179,13 +185,10 @@ class Corpus:
 
 
 def _hand_to_copies(
-    rows: DataFrame, vectors: DataFrame, labels: DataFrame, how: str = "inner"
+    rows: DataFrame, copies: Groups, labels: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join labels to rows through a 128-bit hash of the vector, which is far less to shuffle."""
-    key = "struct(xxhash64(terms, counts) AS high, xxhash64(counts, terms) AS low) AS vector_key"
-    by_vector = vectors.selectExpr("id", key).join(labels, "id").drop("id")
-    keyed_rows = rows.selectExpr("* EXCEPT (terms, counts)", key)
-    return keyed_rows.join(by_vector, "vector_key", how).drop("vector_key")
+    labelled = copies.table.join(labels, "id")
+    return copies.hand_out(rows, labelled, labels.drop("id").columns, how).drop("terms", "counts")
 
 
 def _searchable(vectors: DataFrame) -> DataFrame:

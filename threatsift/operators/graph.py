@@ -162,13 +162,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components.join(smallest, "component").selectExpr("node", "smallest AS component")
 
 
-def with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
-    """Add the number of rows in each row's group, without gathering any group in one task."""
-    members = materialize(members)
-    sizes = materialize(members.groupBy(group).agg(F.count("*").alias(name)))
-    return members.join(sizes, group).select(*members.columns, name)
-
-
 def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For each index below ``size``, the smallest one that the edges ``(a, b)`` connect it with."""
     label = np.arange(size)

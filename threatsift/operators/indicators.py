@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from threatsift.functions import indicators
 from threatsift.functions.stix import indicator_pattern
 from threatsift.functions.times import utc_month
-from threatsift.operators import graph
+from threatsift.operators.graph import connected_components
+from threatsift.operators.groups import with_group_size
 from threatsift.operators.messages import MESSAGE_KEY, latest_fetch
 from threatsift.operators.ordering import top_per_group
 from threatsift.sources.scratch import materialize
@@ -110,8 +111,8 @@ def infrastructure_groups(fetches: DataFrame, max_channels: int = RARE_CHANNELS)
         .selectExpr(*MESSAGE_KEY, "kind || ':' || value AS a")
         .selectExpr("a", "min(a) OVER (PARTITION BY channel_id, message_id) AS b")
     )
-    groups = graph.connected_components(edges.distinct()).toDF("indicator", "group_id")
-    return graph.with_group_size(groups, "group_id", "group_size")
+    groups = connected_components(edges.distinct()).toDF("indicator", "group_id")
+    return with_group_size(groups, "group_id", "group_size")
 
 
 def top_hosts(fetches: DataFrame, limit: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.links import LINK_HOSTS, mentioned_handles
 from threatsift.operators import graph, messages
 from threatsift.operators.communities import find_communities
+from threatsift.operators.groups import with_group_size
 from threatsift.operators.keywords import Keywords, mask_irrelevant
 from threatsift.sources.scratch import materialize
 
@@ -74,12 +75,12 @@ class MentionGraph:
         components = graph.connected_components(
             edges.union(self.channels().select("handle", "handle"))
         )
-        return graph.with_group_size(components.toDF("handle", "network"), "network", "channels")
+        return with_group_size(components.toDF("handle", "network"), "network", "channels")
 
     def communities(self) -> DataFrame:
         """The ``community`` of each channel: a circle whose members mostly mention one another."""
         members = find_communities(self.channels().toDF("node"), self._links())
-        return graph.with_group_size(members.toDF("handle", "community"), "community", "channels")
+        return with_group_size(members.toDF("handle", "community"), "community", "channels")
 
     def _links(self) -> DataFrame:
         between_channels = self.edges().where("resolved AND source != target")

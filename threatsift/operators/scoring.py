@@ -19,8 +19,8 @@ SCORES = ("neg", "neu", "pos", "compound")
 
 MAX_SHIPPED_ENTRIES = 200_000
 
-_SCORES_TYPE = "struct<neg: double, neu: double, pos: double, compound: double>"
-_VALENCES_TYPE = "array<struct<position: int, token: string, valence: double>>"
+_SCORE_FIELDS = "neg double, neu double, pos double, compound double"
+_VALENCES_FIELD = "valences array<struct<position int, token string, valence double>>"
 _ENTRY = pa.struct([("token", pa.string()), ("kind", pa.string()), ("valence", pa.float64())])
 
 
@@ -50,17 +50,15 @@ class LexiconScorer:
 
         ``phrase_rules`` also honours the special phrases 'never so', 'least' and 'kind of'.
         """
-        unscored = messages.drop(*SCORES)
-        scored = self._apply(unscored, sentiment.polarity_scores, _SCORES_TYPE, phrase_rules)
-        return scored.select("*", "outcome.*").drop("outcome")
+        return self._apply(messages, sentiment.polarity_scores, _SCORE_FIELDS, phrase_rules)
 
     def explain(self, messages: DataFrame, phrase_rules: bool = False) -> DataFrame:
-        """Add ``valences``, an array of (position, token, valence) of the words with a tone."""
-        explained = self._apply(messages, sentiment.token_valences, _VALENCES_TYPE, phrase_rules)
-        return explained.withColumnRenamed("outcome", "valences")
+        """Score, and add ``valences``: the (position, token, valence) of the words with a tone."""
+        fields = f"{_SCORE_FIELDS}, {_VALENCES_FIELD}"
+        return self._apply(messages, sentiment.explained_scores, fields, phrase_rules)
 
     def _apply(
-        self, messages: DataFrame, rules: Callable, result_type: str, phrase_rules: bool
+        self, messages: DataFrame, rules: Callable, fields: str, phrase_rules: bool
     ) -> DataFrame:
         shipped = self._shipped
         inputs = [F.make_valid_utf8("message")]
@@ -72,8 +70,8 @@ class LexiconScorer:
             return rules(texts, shipped if entries is None else entries.flatten(), phrase_rules)
 
         # Behind a generator the rules run once; a later filter on a score would repeat them.
-        outcome = F.explode(F.array(F.arrow_udf(apply_rules, result_type)(*inputs)))
-        return messages.select("*", outcome.alias("outcome")).drop("entries")
+        results = F.inline(F.array(F.arrow_udf(apply_rules, fields)(*inputs)))
+        return messages.drop(*SCORES).select("*", results).drop("entries")
 
 
 def _join_entries(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -109,7 +107,7 @@ def level_drift(stored: DataFrame, scorer: Scorer) -> DataFrame:
 
 def term_contributions(messages: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Per lexicon word: its uses, the messages and high threats that have it, and its tone."""
-    explained = scorer.explain(scorer(messages.select("message")))
+    explained = scorer.explain(messages)
     # A message gives one row per use and one per distinct word, so that a single sum counts both.
     tallies = explained.select(
         is_high("compound").alias("is_high"),

@@ -30,11 +30,11 @@ def read_files(spark: SparkSession, path: str, pattern: str, with_empty: bool =
     """
     raw = spark.read.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern))
     files = _as_text(raw)
-    if not with_empty:
-        return files
-    listing = spark.createDataFrame(pa.table({"path": pa.array(raw.inputFiles(), pa.string())}))
-    empty = listing.select(_file_name("path")).join(files, "file_name", "left_anti")
-    return files.union(empty.selectExpr("file_name", "NULL", "''"))
+    if with_empty:
+        listing = spark.createDataFrame(pa.table({"path": pa.array(raw.inputFiles(), pa.string())}))
+        empty = listing.select(_file_name("path")).join(_in_full_tasks(files), "file_name", "anti")
+        files = files.union(empty.selectExpr("file_name", "NULL", "''"))
+    return _in_full_tasks(files)
 
 
 def stream_files(
@@ -42,7 +42,8 @@ def stream_files(
 ) -> DataFrame:
     """:func:`read_files` as a stream, in which each file appears once."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_text(reader.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern)))
+    raw = reader.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern))
+    return _in_full_tasks(_as_text(raw))
 
 
 def write_files(files: DataFrame, folder: str, id_column: str, extension: str) -> None:
@@ -74,6 +75,13 @@ def _search(pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
 
 
+def _in_full_tasks(files: DataFrame) -> DataFrame:
+    """Spark starts a task for every 32 small files, which costs far more than parsing them."""
+    spark = files.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.coalesce(max(configured, spark.sparkContext.defaultParallelism))
+
+
 def _as_text(raw: DataFrame) -> DataFrame:
     return raw.select(
         _file_name("_metadata.file_path"),
