@@ -38,9 +38,8 @@ def mention_edges(world):
         for row in world.matches(world.latest)
         for h in rules.mentions(row["text"])
     ]
-    for (source, target), linking in group(
-        rows, lambda row: (row["channel"].lower(), row["target"])
-    ).items():
+    edges = group(rows, lambda row: (row["channel"].lower(), row["target"]))
+    for (source, target), linking in edges.items():
         yield dict(
             source=source,
             target=target,

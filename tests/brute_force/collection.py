@@ -39,9 +39,8 @@ def collector_iocs(world):
 
 def enrich_messages(world):
     for row in world.matches(world.raw):
-        yield pick(row, *FETCH) | base_columns(row) | world.security.scores(
-            row["text"]
-        ) | packed_lists(row)
+        scores = world.security.scores(row["text"])
+        yield pick(row, *FETCH) | base_columns(row) | scores | packed_lists(row)
 
 
 def saved_records(world):

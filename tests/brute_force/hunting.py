@@ -34,9 +34,8 @@ def _once(rows):
 
 def validate_ip_candidates(world):
     for family, pattern in (("ipv4", rules.IPV4), ("ipv6", rules.IPV6)):
-        for value, rows in having(
-            world.latest, lambda row: re.findall(pattern, row["text"] or "")
-        ).items():
+        found = having(world.latest, lambda row: re.findall(pattern, row["text"] or ""))
+        for value, rows in found.items():
             yield dict(
                 candidate=value,
                 family=family,
@@ -49,9 +48,8 @@ def validate_ip_candidates(world):
 def ioc_catalog(world):
     for (kind, value), rows in by_indicator(world.latest).items():
         first = min(rows, key=posting_order)["channel_id"]
-        yield dict(kind=kind, value=value, occurrences=len(rows), first_channel_id=first) | reach(
-            _once(rows)
-        ) | span(rows)
+        entry = dict(kind=kind, value=value, occurrences=len(rows), first_channel_id=first)
+        yield entry | reach(_once(rows)) | span(rows)
 
 
 def known_indicator_sightings(world):
@@ -75,9 +73,8 @@ def _rare(world):
 def channels_sharing_iocs(world):
     rare = _rare(world).values()
     totals = Counter(channel for channels in rare for channel in channels)
-    for (a, b), shared in Counter(
-        pair for channels in rare for pair in combinations(sorted(channels), 2)
-    ).items():
+    pairs = Counter(pair for channels in rare for pair in combinations(sorted(channels), 2))
+    for (a, b), shared in pairs.items():
         if shared >= 2:
             yield dict(
                 channel_a=a,
@@ -109,9 +106,8 @@ def top_url_hosts(world):
 
     for start, rows in group(world.latest, month).items():
         linked = having(rows, hosts)
-        for rank, host in enumerate(
-            sorted(linked, key=lambda host: (-len(linked[host]), host))[:10], 1
-        ):
+        ranking = sorted(linked, key=lambda host: (-len(linked[host]), host))
+        for rank, host in enumerate(ranking[:10], 1):
             yield dict(month=start, rank=rank, host=host) | reach(linked[host])
 
 
@@ -172,9 +168,8 @@ def suggest_keywords(world):
     shares = {
         term: n / (n + missed[term]) for term, n in matched.items() if n >= 5 and missed[term]
     }
-    for rank, term in enumerate(
-        sorted(shares, key=lambda t: (-shares[t], -matched[t], t))[:100], 1
-    ):
+    ranking = sorted(shares, key=lambda term: (-shares[term], -matched[term], term))
+    for rank, term in enumerate(ranking[:100], 1):
         yield dict(
             rank=rank, term=term, matched=matched[term], missed=missed[term], share=shares[term]
         )

@@ -18,9 +18,8 @@ def merge_export_into_archive(world):
     archive = {message_key(row): row | {"outcome": "kept"} for row in world.latest}
     accepted = [row for row in ingest_message_export(world) if row["status"] == "accepted"]
     accepted.sort(key=lambda row: (row["fetched_at"], row["line_id"]))
-    for key, row in {
-        message_key(row): pick(row, *rules.MESSAGE_FIELDS) for row in accepted
-    }.items():
+    incoming = {message_key(row): pick(row, *rules.MESSAGE_FIELDS) for row in accepted}
+    for key, row in incoming.items():
         if key not in archive:
             archive[key] = row | {"outcome": "inserted"}
         elif row["fetched_at"] > archive[key]["fetched_at"]:
@@ -42,9 +41,9 @@ def batch_file_audit(world):
             bad_dates=len(records) - len(world.with_dates(rules.csv_records(file["content"]))),
             missing_columns=",".join(name for name in required if name not in header),
         )
-        yield pick(file, "file_id", "file_name") | {"status": status} | (
-            findings if status == "ok" else dict.fromkeys(findings)
-        )
+        if status != "ok":
+            findings = dict.fromkeys(findings)
+        yield pick(file, "file_id", "file_name") | {"status": status} | findings
 
 
 def compact_batch_files(world):

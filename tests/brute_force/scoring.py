@@ -18,9 +18,8 @@ def message_sentiment(world):
 
 def security_sentiment(world):
     for row in world.raw:
-        yield pick(row, "channel_id", "message_id", "fetched_at") | world.security.scores(
-            row["text"]
-        )
+        scores = world.security.scores(row["text"])
+        yield pick(row, "channel_id", "message_id", "fetched_at") | scores
 
 
 def sentiment_with_phrase_rules(world):
@@ -41,9 +40,8 @@ def threat_level_drift(world):
 
 def threat_driver_terms(world):
     high = {row["row_id"] for row in message_sentiment(world) if row["compound"] <= -0.5}
-    for token, uses in group(
-        sentiment_token_valences(world), lambda use: use["token"].lower()
-    ).items():
+    by_word = group(sentiment_token_valences(world), lambda use: use["token"].lower())
+    for token, uses in by_word.items():
         ids = {use["row_id"] for use in uses}
         yield dict(
             token=token,

@@ -36,30 +36,25 @@ def stream_new_indicators(world):
     for (kind, value), rows in hunting.by_indicator(world.raw).items():
         if rules.pattern(kind, value).lower() not in known:
             first = min(rows, key=hunting.posting_order)
-            yield dict(kind=kind, value=value) | pick(
-                first, "channel_id", "message_id"
-            ) | span(rows)
+            first_sighting = pick(first, "channel_id", "message_id")
+            yield dict(kind=kind, value=value) | first_sighting | span(rows)
 
 
 def stream_channel_discovery(world):
     met = {row["handle"] for row in channels.channel_registry(world)}
-    for handle, rows in hunting.having(
-        world.matches(world.raw), lambda row: rules.mentions(row["text"])
-    ).items():
+    mentioning = hunting.having(world.matches(world.raw), lambda row: rules.mentions(row["text"]))
+    for handle, rows in mentioning.items():
         if handle not in met:
             last = max(rows, key=lambda row: (row["fetched_at"], *message_key(row)))
             yield dict(handle=handle, source_title=channel_name(last)) | span(rows)
 
 
 def stream_posting_bursts(world):
-    bursts = []
-    for channel, ts, _ in sorted(
-        {(r["channel_id"], r["ts"], r["message_id"]) for r in world.matches(world.raw)}
-    ):
+    posts = {(row["channel_id"], row["ts"], row["message_id"]) for row in world.matches(world.raw)}
+    bursts, gap = [], timedelta(minutes=30)
+    for channel, ts, _ in sorted(posts):
         last = bursts[-1] if bursts else None
-        if last and last["channel_id"] == channel and ts - last["burst_end"] <= timedelta(
-            minutes=30
-        ):
+        if last and last["channel_id"] == channel and ts - last["burst_end"] <= gap:
             last.update(burst_end=ts, posts=last["posts"] + 1)
         else:
             bursts.append(dict(channel_id=channel, burst_start=ts, burst_end=ts, posts=1))

@@ -8,6 +8,7 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tests.brute_force import rules
 from tests.odd_rows import HEADER, MD5, START, fetch, line, record
@@ -110,6 +111,29 @@ def test_collections_add_batches_and_replace_dataset_and_summary(small, tmp_path
     )
 
 
+def test_tasks_that_die_and_are_retried_count_and_write_nothing_twice(small, tmp_path):
+    def die_at_the_end_of_the_first_attempt(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    def dying(scorer):
+        def score(messages):
+            scored = scorer(messages)
+            return scored.mapInArrow(die_at_the_end_of_the_first_attempt, scored.schema)
+
+        return score
+
+    links, scorer = small.table("initial_links"), dying(small.base_scorer())
+    collection.run_collection(small.fetches(), links, small.crawl_settings(), scorer, str(tmp_path))
+    assert sum(map(len, batch_files(tmp_path / "batches").values())) == 6
+    folders = str(tmp_path / "batches"), str(tmp_path / "analysis")
+    figures = analysis.run_analysis(small.spark, *folders, scorer, small.table("stop_words"))
+    assert_same_rows(
+        rows_of(figures), [dict(rows_loaded=6, rows_dropped=0, total_messages=6, high=5)]
+    )
+
+
 def test_a_resumed_crawl_advances_once_per_completed_run(small, tmp_path, monkeypatch):
     def resume():
         cli.main(["resume", "--data", small.data_dir, "--output", str(tmp_path)], small.spark)

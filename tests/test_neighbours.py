@@ -24,10 +24,8 @@ def variants(seed):
     """Edited copies of texts of 1 to 60 terms, of which one text holds a third of all."""
     bases, edits = np.random.default_rng(0), np.random.default_rng(seed)
     rows = []
-    for length, copies in [
-        (12, 80),
-        *((length, 16) for length in (1, 2, 3, 5, 8, 13, 21, 30, 45, 60)),
-    ]:
+    copies_by_length = {12: 80} | dict.fromkeys((1, 2, 3, 5, 8, 13, 21, 30, 45, 60), 16)
+    for length, copies in copies_by_length.items():
         base = np.bincount(
             bases.choice(80, length, replace=False), bases.exponential(size=length) + 0.2, 80
         )
@@ -120,9 +118,8 @@ def test_density_links_keep_counts_and_connections_with_fewer_rows(spark, tuning
     dense = {n for n in range(len(matrix)) if nearby[n] + copies_of(n) >= min_points}
     assert set(filterfalse(dense.issuperset, links)) == set(filterfalse(dense.issuperset, pairs))
     assert len(links) < len(pairs) / 2
-    assert rules.components(dense, filter(dense.issuperset, links)) == rules.components(
-        dense, filter(dense.issuperset, pairs)
-    )
+    connected = rules.components(dense, filter(dense.issuperset, links))
+    assert connected == rules.components(dense, filter(dense.issuperset, pairs))
 
 
 @pytest.mark.parametrize("tuning", [*TUNINGS[::2], CROWDED])

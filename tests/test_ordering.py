@@ -34,6 +34,13 @@ def test_numbers_over_the_whole_table(table):
     assert_same_rows(rows_of(ordering.number_rows(table, [F.desc("value")], "place")), expected)
 
 
+@pytest.mark.parametrize("at_most", [len(ROWS), 10**9])
+def test_ranks_of_few_and_of_many_rows(table, at_most):
+    result = ordering.ranked(table, ["-value"], at_most)
+    assert result.dtypes == [("rank", "bigint"), *table.dtypes]
+    assert_same_rows(rows_of(result), [row | {"rank": 400 - row["value"]} for row in ROWS])
+
+
 def test_previous_values_cross_task_boundaries(table):
     expected = [
         row | {"before": rows[n - 1]["value"] if n and row["key"] else None}

@@ -16,21 +16,14 @@ from threatsift.operators.messages import enrich
 from threatsift.operators.scoring import SCORES, LexiconScorer
 from threatsift.sources import word_lists
 
+VALENCES = {
+    "base": {"good": 1.9, "bad": -2.5, "kind": 2.4, "meh": 0.2, "no": -1.2, ":)": 2.0, "οδος": 1.0},
+    "booster": {"very": 0.293, "barely": -0.293},
+    "negator": {"not": -0.74, "never": -0.74, "no": -0.74},
+}
 ENTRIES = [
     dict(token=token, kind=kind, valence=valence)
-    for kind, words in {
-        "base": {
-            "good": 1.9,
-            "bad": -2.5,
-            "kind": 2.4,
-            "meh": 0.2,
-            "no": -1.2,
-            ":)": 2.0,
-            "οδος": 1.0,
-        },
-        "booster": {"very": 0.293, "barely": -0.293},
-        "negator": {"not": -0.74, "never": -0.74, "no": -0.74},
-    }.items()
+    for kind, words in VALENCES.items()
     for token, valence in words.items()
 ]
 WORDS = [entry["token"] for entry in ENTRIES] + "but so this of least at isn't a other 42".split()

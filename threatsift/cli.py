@@ -14,7 +14,7 @@ from threatsift.operators.crawl import CrawlSettings
 from threatsift.operators.stix import Producer
 from threatsift.plans.catalog import QUERIES
 from threatsift.plans.inputs import Inputs
-from threatsift.session import STREAMING_SETTINGS, build_session
+from threatsift.session import build_session
 from threatsift.sources import exports
 from threatsift.sources.output_tables import publish_table
 from threatsift.streaming import delivery, runner
@@ -162,5 +162,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and show the first rows of its result."""
     options = _parser().parse_args(arguments)
-    spark = spark or build_session(settings=STREAMING_SETTINGS)
+    spark = spark or build_session()
     options.job(Inputs(spark, options.data), options).show(10)

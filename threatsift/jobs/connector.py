@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.times import as_utc
 from threatsift.operators import connectors
 from threatsift.operators.connectors import PLACEHOLDER_PATTERN
-from threatsift.operators.messages import latest_fetch
+from threatsift.operators.messages import MESSAGE_KEY, latest_fetch
 from threatsift.operators.stix import Producer
 from threatsift.sources import folders
 from threatsift.sources.output_tables import AppendTable, KeyedTable, publish_table
@@ -69,6 +69,14 @@ def run_backfill(
     identity = spark.sql("SELECT :json", {"json": producer.identity_json})
     folders.publish(spark, f"{output_dir}/identity", identity.write.text)
     latest = latest_fetch(fetches, "channel", "ts", "text")
-    indicators = connectors.message_indicators(latest, producer, pattern)
-    kept = indicators.drop("fetched_at", "channel", "ts", "text", "indicator_id")
-    return publish_table(kept, f"{output_dir}/indicators")
+    indicators = connectors.message_indicators(latest, producer, pattern).select(
+        *MESSAGE_KEY,
+        "name",
+        "labels",
+        "description",
+        "valid_from",
+        "confidence",
+        "pattern",
+        "indicator_json",
+    )
+    return publish_table(indicators, f"{output_dir}/indicators")

@@ -9,7 +9,7 @@ from threatsift.functions.levels import is_high
 from threatsift.operators.graph import connected_components
 from threatsift.operators.groups import Groups
 from threatsift.operators.neighbours import NeighbourSearch
-from threatsift.operators.ordering import number_rows
+from threatsift.operators.ordering import ranked
 from threatsift.operators.scoring import Scorer
 from threatsift.operators.tfidf import VOCABULARY_SIZE, Vectorizer, as_clean_text
 from threatsift.sources.scratch import materialize, materialize_counted
@@ -197,7 +197,6 @@ def _searchable(vectors: DataFrame) -> DataFrame:
 
 def _numbered(components: DataFrame) -> DataFrame:
     """Number components from 0 in order of their smallest node."""
-    components = materialize(components)
-    roots = components.where("node = component").select("component")
-    numbers = number_rows(roots, ["component"], "cluster", start=0)
-    return components.join(numbers, "component").selectExpr("node AS id", "cluster")
+    components, count = materialize_counted(components)
+    roots = ranked(components.where("node = component").select("component"), ["component"], count)
+    return components.join(roots, "component").selectExpr("node AS id", "rank - 1 AS cluster")

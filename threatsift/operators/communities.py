@@ -16,7 +16,7 @@ def find_communities(nodes: DataFrame, edges: DataFrame, min_gain: float = 0.005
     """Each ``node`` with its ``community``, which is named after its smallest node.
 
     The direction of the edges ``(source, target, weight)`` is ignored. Every pass merges many
-    groups at once and shrinks the graph. The first to gain less than ``min_gain`` is the last.
+    groups at once and shrinks the graph. The first that cannot gain ``min_gain`` is the last.
     """
     # A group's row with itself holds its volume: the weight of all edges that touch it.
     both_ways = "stack(4, source, target, target, source, source, source, target, target) AS (a, b)"
@@ -25,7 +25,11 @@ def find_communities(nodes: DataFrame, edges: DataFrame, min_gain: float = 0.005
     )
     members = nodes.selectExpr("node", "node AS community")
     while True:
-        moves, progress = materialize_observed(_moves(graph, totals["volume"]), gain=F.sum("gain"))
+        wishes, progress = materialize_observed(
+            _wishes(graph, totals["volume"]), gain=F.sum("gain")
+        )
+        # A group joins its partner only if that one stays where it is.
+        moves = wishes.join(wishes.selectExpr("mover AS destination"), "destination", "left_anti")
         members = _moved(members, "community", moves)
         if (progress["gain"] or 0.0) <= min_gain:
             break
@@ -37,8 +41,8 @@ def find_communities(nodes: DataFrame, edges: DataFrame, min_gain: float = 0.005
     return members.join(names, "community").selectExpr("node", "name AS community")
 
 
-def _moves(graph: DataFrame, total: float) -> DataFrame:
-    """Each group that joins its best partner: it must be the smaller, and the partner must stay."""
+def _wishes(graph: DataFrame, total: float) -> DataFrame:
+    """Each group that would gain most by joining a larger one, with that ``destination``."""
     volumes = graph.where("a = b").selectExpr("a", f"weight / {total}D")
     offers = (
         graph.where("a != b")
@@ -56,10 +60,9 @@ def _moves(graph: DataFrame, total: float) -> DataFrame:
         .groupBy("a")
         .agg(F.expr("max(struct(gain, xxhash64(b), b, is_smaller)) AS best"))
     )
-    willing = best.where("best.is_smaller").selectExpr(
+    return best.where("best.is_smaller").selectExpr(
         "a AS mover", "best.b AS destination", "best.gain"
     )
-    return willing.join(willing.selectExpr("mover AS destination"), "destination", "left_anti")
 
 
 def _moved(rows: DataFrame, group: str, moves: DataFrame) -> DataFrame:

@@ -28,27 +28,27 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> None:
-        self._edges, count = materialize_counted(edges)
+        self.edges, count = materialize_counted(edges)
         self._hubs: DataFrame | None = None
-        if count <= edges_per_task:
-            self._edges = F.broadcast(self._edges)
+        self._is_small = count <= edges_per_task
+        if self._is_small:
             return
-        lanes = self._edges.groupBy("source").agg(
+        lanes = self.edges.groupBy("source").agg(
             F.expr(f"ceil(count(*) / {edges_per_task}) AS lanes")
         )
         hubs, hub_count = materialize_counted(lanes.where("lanes > 1"))
         if hub_count:
             self._hubs = F.broadcast(hubs) if hub_count <= EDGES_PER_TASK else hubs
-            self._edges = materialize(
-                self._in_lanes(self._edges, "pmod(xxhash64(target), {lanes})")
+            self.edges = materialize(
+                self._in_lanes(self.edges, "pmod(xxhash64(target), {lanes})")
             )
 
     def follow(self, values: DataFrame) -> DataFrame:
         """Join rows that have a ``source`` to the edges that leave it."""
         if self._hubs is None:
-            return values.join(self._edges, "source")
+            return values.join(F.broadcast(self.edges) if self._is_small else self.edges, "source")
         in_every_lane = self._in_lanes(values, "explode(sequence(0L, {lanes} - 1))")
-        return in_every_lane.join(self._edges, ["source", "lane"]).drop("lane")
+        return in_every_lane.join(self.edges, ["source", "lane"]).drop("lane")
 
     def _in_lanes(self, rows: DataFrame, lane: str) -> DataFrame:
         with_lanes = rows.join(self._hubs, "source", "left")
@@ -103,12 +103,9 @@ def page_rank(
     pool, holds it: the pool pays every node, and with each payment along any edge the pool is
     credited the part that the receiver will not pass on. An iteration is then one join and sum.
     """
-    outgoing = nodes.selectExpr("node AS source", "0D AS weight").union(
-        edges.select("source", "weight")
-    )
-    senders, size = materialize_counted(
-        outgoing.groupBy("source").agg(F.sum("weight").alias("total"))
-    )
+    outgoing = edges.select("source", "weight").union(nodes.selectExpr("node", "0D"))
+    totals = outgoing.groupBy("source").agg(F.expr("sum(weight) AS total"))
+    senders, size = materialize_counted(totals)
     size = max(size, 1)
     # Node names get a prefix, which leaves the empty name free for the pool.
     payments = (
@@ -117,17 +114,19 @@ def page_rank(
         .union(senders.selectExpr("''", "source", "1D"))
     )
     kept_back = senders.selectExpr("source AS target", f"IF(total > 0, 1 - {damping}D, 1D) AS part")
-    credits = payments.join(kept_back, "target").groupBy("source")
-    adjacency = Adjacency(
-        payments.selectExpr("source", "'+' || target AS target", "share").union(
-            credits.agg(F.lit(""), F.expr(f"sum(share * part) / {size}"))
-        ),
-        edges_per_task,
+    credits = (
+        payments.join(kept_back, "target")
+        .groupBy("source")
+        .agg(F.expr("'' AS target"), F.expr(f"sum(share * part) / {size} AS share"))
     )
+    flows = credits.union(payments.selectExpr("source", "'+' || target", "share"))
+    adjacency = Adjacency(flows, edges_per_task)
+
     # The pool's first payment gives every node its starting score.
-    scores = nodes.sparkSession.sql(f"SELECT '' AS source, 1D / {size} AS score")
+    from_pool = adjacency.edges.where("source = ''")
+    scores = from_pool.selectExpr("target AS source", f"share / {size} AS score")
     receiver, received = F.expr("target AS source"), F.expr("sum(score * share) AS score")
-    for iteration in range(iterations + 1):
+    for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_JOB == 0:
             scores = materialize(scores)
         scores = adjacency.follow(scores).groupBy(receiver).agg(received)

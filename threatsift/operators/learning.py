@@ -105,6 +105,7 @@ def topics(corpus: Corpus, topic_count: int = 8, seed: int = 1) -> DataFrame:
     centres = np.zeros((topic_count, max(1, len(corpus.vectorizer.terms))))
     if corpus.vectorizer.terms and topic_count > 1:
         # The starting centres are drawn by position, so the layout must not depend on the cluster.
+        # Tasks grow both in number and in size: some 24,000 of them for 100 billion rows.
         tasks = int((corpus.size / _ROWS_PER_TASK) ** 0.6) + 1
         arranged = vectors.repartition(tasks, "id").sortWithinPartitions("id")
         features = checkpoint(_ml_features(arranged, centres.shape[1], "copies"))

@@ -14,6 +14,7 @@ from threatsift.functions.expressions import ColumnOrName
 from threatsift.sources.scratch import materialize
 
 _ROWS_PER_TASK = 1_000_000
+_RANKED_AT_ONCE = 10_000
 _SALTS = 1_024
 
 
@@ -24,6 +25,14 @@ def ranked_top(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     return top.selectExpr(f"posexplode({in_order})").selectExpr("pos + 1 AS rank", "col.fields.*")
 
 
+def ranked(rows: DataFrame, order: Sequence[str], at_most: int) -> DataFrame:
+    """All rows, each led by its ``rank``; ``at_most`` is a known bound on their number."""
+    if at_most <= _RANKED_AT_ONCE:
+        top = ranked_top(rows, order, _RANKED_AT_ONCE)
+        return top.selectExpr("bigint(rank) AS rank", *rows.columns)
+    return number_rows(rows, [F.expr(key) for key in order], "rank").select("rank", *rows.columns)
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

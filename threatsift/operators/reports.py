@@ -19,8 +19,8 @@ from threatsift.functions.levels import (
 from threatsift.functions.packing import packed_length
 from threatsift.functions.text import sanitize
 from threatsift.functions.times import parse_stored_time, stored_time_text, utc_day, utc_month
-from threatsift.operators.ordering import number_rows, ranked_top
-from threatsift.sources.scratch import materialize
+from threatsift.operators.ordering import ranked, ranked_top
+from threatsift.sources.scratch import materialize_counted
 
 TOP_CHANNELS = 10
 TOP_THREATS = 5
@@ -93,8 +93,8 @@ def channel_totals(facts: DataFrame) -> DataFrame:
 
 def ranked_channels(channels: DataFrame) -> DataFrame:
     """All named :func:`channel_totals` with their ``rank`` by messages, from 1."""
-    named = materialize(channels.where("channel_name IS NOT NULL"))
-    return number_rows(named, [F.expr(key) for key in _BUSIEST_FIRST], "rank")
+    named, count = materialize_counted(channels.where("channel_name IS NOT NULL"))
+    return ranked(named, _BUSIEST_FIRST, count)
 
 
 def top_channels(channels: DataFrame, limit: int = TOP_CHANNELS) -> DataFrame:

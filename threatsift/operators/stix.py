@@ -25,6 +25,9 @@ from threatsift.operators.dataset import with_unpacked_lists
 from threatsift.operators.ordering import number_rows
 from threatsift.sources.scratch import materialize
 
+# STIX forbids an id's creation time to change, and every export repeats the ids of the last one.
+_CREATED = "2020-01-01T00:00:00.000Z"
+
 
 @dataclass(frozen=True)
 class Producer:
@@ -49,8 +52,8 @@ class Producer:
             "type": "identity",
             "spec_version": "2.1",
             "id": self.identity_id,
-            "created": "2020-01-01T00:00:00.000Z",
-            "modified": "2020-01-01T00:00:00.000Z",
+            "created": _CREATED,
+            "modified": _CREATED,
             "name": self.name,
             "identity_class": "organization",
         }
@@ -178,22 +181,22 @@ class Publication:
         A channel's indicators are taken by ``row_id`` and ``position``. Each bundle's report has
         a label such as ``bundle-0``, which tells its place among the channel's bundles.
         """
-        actors = actors_and_campaigns(dated_records, self.campaign_is_source)
+        actors = materialize(actors_and_campaigns(dated_records, self.campaign_is_source))
         owned = ioc_occurrences(dated_records.where("channel_name != ''")).selectExpr(
             "channel_name AS actor_name", "row_id", "position", "kind", "value", "ts", "compound"
         )
-        runs = (
+        # An empty entry gives every actor a first bundle. An outer join would do that too, but
+        # could neither broadcast the actors nor split a channel with very many bundles.
+        gathered = (
             number_rows(owned, ["row_id", "position"], "place", ["actor_name"], start=0)
             .select("actor_name", "place", *_indicator_values("row_id"))
             .withColumn("object", self._indicator())
-            .groupBy("actor_name", F.expr(f"place DIV {run_length} AS run"))
-            .agg(F.expr("sort_array(collect_list(struct(place, object))).object AS content"))
-        )
-        gathered = actors.join(materialize(runs), "actor_name", "left").withColumns(
-            {
-                "bundle_no": F.expr("nvl(run, 0)"),
-                "content": F.concat(self._channel_objects(), F.expr("nvl(content, array())")),
-            }
+            .selectExpr("actor_name", "struct(place, object) AS entry")
+            .union(actors.selectExpr("actor_name", "NULL"))
+            .groupBy("actor_name", F.expr(f"nvl(entry.place, 0) DIV {run_length} AS bundle_no"))
+            .agg(F.expr("sort_array(collect_list(entry)).object AS content"))
+            .join(actors, "actor_name")
+            .withColumn("content", F.concat(self._channel_objects(), "content"))
         )
         ids = (stix_id(kind, "bundle_no", "actor_name") for kind in ("bundle", "report"))
         return self._wrap(gathered, *ids, "'bundle-' || bundle_no")
@@ -201,6 +204,7 @@ class Publication:
     def _wrap(
         self, gathered: DataFrame, bundle_id: Column, report_id: Column, *labels: str
     ) -> DataFrame:
+        """Make bundles of each row's ``content``, the identity, and a report that lists both."""
         prepared = gathered.withColumns(
             {
                 "bundle_id": bundle_id,
@@ -265,7 +269,7 @@ class Publication:
         values = {
             "type": f"'{object_type}'",
             "spec_version": "'2.1'",
-            "created": self._now(),
+            "created": f"least(TIMESTAMP '{_CREATED}', {self._now()})",
             "modified": self._now(),
             "created_by_ref": f"'{self.producer.identity_id}'",
             **{name: name for name in copied},

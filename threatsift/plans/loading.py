@@ -92,7 +92,7 @@ def validate_stored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_threat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and headline figures of every saved JSON report; damaged ones are 'broken'."""
     inputs = Inputs(spark, data_dir)
-    folder = inputs.unpacked(inputs.table("report_files"), "report_id", "json")
+    folder = inputs.unpacked(inputs.table("report_files", spread=True), "report_id", "json")
     files = whole_files.read_files(spark, folder, documents.FILE_PATTERN, with_empty=True)
     return saved_reports.headlines(
         files.select(whole_files.written_file_id("report_id"), "content")
@@ -101,4 +101,4 @@ def read_threat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's volume and tone through the saved reports, beside its previous figures."""
-    return saved_reports.channel_history(Inputs(spark, data_dir).table("report_files"))
+    return saved_reports.channel_history(Inputs(spark, data_dir).table("report_files", spread=True))

@@ -32,14 +32,19 @@ def stix_actors_and_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stix_report_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved analysis report as the text of a STIX summary report."""
-    return saved_reports.digests(Inputs(spark, data_dir).table("report_files")).drop("saved_at")
+    return (
+        saved_reports.digests(Inputs(spark, data_dir).table("report_files", spread=True))
+        .drop("saved_at")
+    )
 
 
 def export_stix_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored dataset and the newest analysis report as bundles; list the objects."""
     inputs = Inputs(spark, data_dir)
     dataset_path = inputs.output("dataset")
-    newest_report = saved_reports.newest_analysis(inputs.table("report_files"), "report_id")
+    newest_report = saved_reports.newest_analysis(
+        inputs.table("report_files", spread=True), "report_id"
+    )
     _, report_path = side_by_side(
         spark,
         lambda: batches.write_dataset(inputs.table("stored_messages"), dataset_path),

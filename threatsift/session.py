@@ -22,14 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Keeps streaming state off the executors' heaps; there is one entry per indicator or handle.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

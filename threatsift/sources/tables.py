@@ -36,6 +36,7 @@ _SPREAD_BY = {
     "stored_messages": ("row_id",),
     "export_lines": ("line_id",),
     "batch_files": ("file_id",),
+    "report_files": ("report_id",),
 }
 _WORTH_SPREADING_BYTES = 512 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from threatsift.sources.whole_files import ANY_FILE_AGE
 
 HOURLY = "1 hour"
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_messages(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = 10_000
@@ -38,14 +41,37 @@ def run_stream(
             commit(batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(**trigger)
         .foreachBatch(commit_and_tidy)
-        .start()
     )
+    with _stream_defaults(rows.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a stream runs, fill in some settings that the session leaves open."""
+    defaults = {
+        # State is never dropped, so it must not live on the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Spark would otherwise start a task for every new file, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
-        query.awaitTermination()
+        for key in open_keys:
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
-        query.stop()
+        for key in open_keys:
+            spark.conf.unset(key)
