@@ -1,4 +1,4 @@
-"""Column expressions on cases worked out by hand."""
+"""Column expressions on cases worked out by hand. All addresses and names are made up."""
 
 import uuid
 from datetime import date

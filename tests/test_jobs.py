@@ -185,6 +185,14 @@ def test_analysis_names_skipped_files_and_falls_back_on_its_dataset(small, tmp_p
     assert analyse(small, tmp_path / "nowhere", tmp_path) == [figures | {"files_skipped": 0}]
 
 
+def test_analysis_of_one_huge_file_of_copies(small, tmp_path):
+    texts = ["breach"] * 25_000 + ["other words"]
+    lines = "".join(f"2024-01-02 03:04:05,{text}\n" for text in texts)
+    (tmp_path / "huge.csv").write_text(f"Date,Message\n{lines}")
+    expected = dict(total_messages=25_001, high=25_000, clusters=1, largest_cluster=25_000)
+    assert_same_rows(analyse(small, tmp_path / "huge.csv", tmp_path), [expected])
+
+
 def test_analysis_fails_if_nothing_is_readable(small, tmp_path):
     with pytest.raises(analysis.NoReadableInput, match="no batch"):
         analyse(small, tmp_path / "nowhere", tmp_path / "out")

@@ -6,11 +6,12 @@ from tests.odd_rows import TEXTS, fetch
 from tests.support import assert_same_rows, rows_of, table_of
 from threatsift.operators.keywords import keyword_matches, with_keywords_found
 from threatsift.sources.tables import read_keywords
+from threatsift.sources.word_lists import DEFAULT_KEYWORDS
 
 KEYWORDS = ["hack", "HACK", "hack!!", "x", "👍", "\r\nboth", "οδος", "C++ loader", "absent", None]
 
 
-@pytest.mark.parametrize("keywords", [KEYWORDS, [""], []])
+@pytest.mark.parametrize("keywords", [KEYWORDS, DEFAULT_KEYWORDS, [""], []])
 @pytest.mark.parametrize("as_table", [False, True])
 def test_lists_and_tables_find_the_same(spark, keywords, as_table):
     lowered = sorted({word.lower() for word in keywords if word is not None})

@@ -1,4 +1,4 @@
-"""The scoring rules, and the ways in which a lexicon reaches them."""
+"""The scoring rules, and the ways in which a lexicon reaches them. All texts are made up."""
 
 import ast
 

@@ -1,4 +1,7 @@
-"""The STIX documents themselves: ids, required properties and links between objects."""
+"""The STIX documents themselves: ids, required properties and links between objects.
+
+The records and messages are made up for the tests.
+"""
 
 import json
 import re

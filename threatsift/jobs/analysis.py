@@ -27,10 +27,12 @@ from threatsift.operators.clustering import Corpus
 from threatsift.operators.scoring import Scorer
 from threatsift.sources import batches, documents, folders, whole_files
 from threatsift.sources.output_tables import publish_table
-from threatsift.sources.scratch import materialize_counted, materialize_observed
+from threatsift.sources.scratch import materialize, materialize_counted, materialize_observed
 
 log = logging.getLogger(__name__)
 
+_HUGE_FILE_RECORDS = 10_000
+
 
 class NoReadableInput(RuntimeError):
     """There was nothing that an analysis could load."""
@@ -111,6 +113,7 @@ def _load_batches(spark: SparkSession, path: str, skipped_dir: str) -> _Loaded |
         rows=F.count("record_no"),
         files_read=F.expr("count_if(status = 'ok' AND nvl(record_no, 0) = 0)"),
         files_skipped=F.expr("count_if(status != 'ok')"),
+        has_huge_file=F.expr(f"bool_or(record_no >= {_HUGE_FILE_RECORDS})"),
     )
     publish_table(rows.where("status != 'ok'").select("file_name", "status"), skipped_dir)
     if counts["files_skipped"]:
@@ -118,6 +121,9 @@ def _load_batches(spark: SparkSession, path: str, skipped_dir: str) -> _Loaded |
         if not counts["files_read"]:
             raise NoReadableInput(f"None of the batch files in {path} is readable")
     records = rows.where("record_no IS NOT NULL").select("row_id", *batches.RECORD_COLUMNS)
+    if counts.pop("has_huge_file"):
+        # One task had to parse that file, but the costlier steps that follow need not wait for one.
+        records = materialize(records.hint("rebalance", "row_id"))
     return _Loaded(records, **counts)
 
 

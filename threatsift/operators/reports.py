@@ -145,7 +145,8 @@ def top_threats(facts: DataFrame, records: DataFrame, limit: int = TOP_THREATS)
     high = facts.where("threat_level = 'High'").select("row_id", "compound", "channel_name", "ts")
     worst = F.broadcast(ranked_top(high, ["compound", "row_id"], limit))
     texts = records.select("row_id", sanitize("message").alias("message"))
-    return texts.join(worst, "row_id").select(
+    threats = texts.join(worst, "row_id").orderBy("rank").limit(limit)
+    return threats.select(
         "rank",
         "row_id",
         F.expr(f"left(message, {EXCERPT_LENGTH}) AS message"),

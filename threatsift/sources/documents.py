@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.functions.stix import JSON_OPTIONS, OBJECT_TYPE
 
-_FIGURES = """total_messages long, unique_channels long,
-    date_range struct<start string, end string>,
-    threat_levels struct<high long, medium long, low long>"""
-
-COLLECTION_REPORT = f"""{_FIGURES},
-    ioc_summary struct<total_urls string, total_ips string, total_hashes string>"""
-
-THREAT_REPORT = f"""summary struct<{_FIGURES}>,
+_THREAT_REPORT = """
+    summary struct<total_messages long, unique_channels long,
+                   date_range struct<start string, end string>,
+                   threat_levels struct<high long, medium long, low long>>,
     top_threats array<struct<message string, channel string, date string, sentiment_score double,
                              urls array<string>, ips array<string>, hashes array<string>>>,
     channel_statistics array<struct<`Channel Name` string, Message long, Compound_Sentiment double,
@@ -29,9 +25,9 @@ def write_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.json(path, ignoreNullFields=False)
 
 
-def read_report(spark: SparkSession, path: str, schema: str = THREAT_REPORT) -> DataFrame:
-    """Read a report of known shape; a damaged one fails the read."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read a threat report; a damaged one fails the read."""
+    return spark.read.json(path, _THREAT_REPORT, multiLine=True, mode="FAILFAST")
 
 
 def write_bundles(bundles: DataFrame, path: str, one_per_file: bool = True) -> None:
