@@ -12,6 +12,7 @@ from tests.brute_force import rules, scoring
 from tests.odd_rows import fetch
 from tests.support import assert_same_rows, rows_of, table_of
 from threatsift.functions import sentiment
+from threatsift.functions.words import split_words
 from threatsift.operators.messages import enrich
 from threatsift.operators.scoring import SCORES, LexiconScorer
 from threatsift.sources import word_lists
@@ -49,6 +50,11 @@ def test_a_batch_is_scored_like_each_text_alone(texts, phrase_rules):
     assert scores.to_pylist() == [pytest.approx(model.scores(text, phrase_rules)) for text in texts]
 
 
+def test_the_last_word_does_not_depend_on_the_bytes_after_its_text():
+    followed_by_garbage = pa.array([b"very good ", b"\x80"]).slice(0, 1).view(pa.string())
+    assert split_words(followed_by_garbage)[2].to_pylist() == ["very", "good"]
+
+
 def test_known_scores_with_a_lexicon_file(spark, tmp_path):
     # The file is made up for the test; only its layout is that of the published lexicon.
     (tmp_path / "lexicon.txt").write_text(
@@ -71,6 +77,24 @@ def test_known_scores_with_a_lexicon_file(spark, tmp_path):
     assert {row["message"]: row["compound"] for row in rows_of(scored)} == expected
 
 
+@pytest.mark.parametrize("max_shipped_entries", [1_000, 1])
+def test_idioms_count_only_with_phrase_rules(spark, tmp_path, max_shipped_entries):
+    (tmp_path / "lexicon.txt").write_text("bomb\t-2.2\nkiss\t1.8\ngood\t1.9\n")
+    lexicon = word_lists.read_vader_lexicon(spark, str(tmp_path))
+    scorer = LexiconScorer(lexicon, max_shipped_entries=max_shipped_entries)
+    plain_and_phrased = {
+        "that tool is the bomb": (-2.2, 3.0),
+        "that tool is THE bomb": (-2.2, -2.2),
+        "it was the kiss of death": (1.8, -1.5),
+        "it is sort of good": (1.9, 1.607),
+    }
+    messages = spark.createDataFrame(pa.table({"message": list(plain_and_phrased)}))
+    for phrase_rules in (False, True):
+        for row in rows_of(scorer.explain(messages, phrase_rules)):
+            [use] = row["valences"]
+            assert use["valence"] == pytest.approx(plain_and_phrased[row["message"]][phrase_rules])
+
+
 def test_a_lexicon_too_large_to_ship_is_joined(inputs, world):
     scorer = LexiconScorer(inputs.table("lexicon"), max_shipped_entries=10)
     assert_same_rows(rows_of(scorer(inputs.stored())), scoring.message_sentiment(world))

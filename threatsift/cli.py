@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ def _collect(inputs: Inputs, options: Options) -> DataFrame:
         inputs.fetches(),
         inputs.table("initial_links"),
         _crawl_settings(inputs, options),
-        inputs.security_scorer(),
+        partial(inputs.security_scorer(), phrase_rules=options.phrase_rules),
         options.output,
         options.batch_size,
     )
@@ -40,7 +41,7 @@ def _resume(inputs: Inputs, options: Options) -> DataFrame:
         inputs.fetches(),
         inputs.table("crawl_log"),
         _crawl_settings(inputs, options),
-        inputs.security_scorer(),
+        partial(inputs.security_scorer(), phrase_rules=options.phrase_rules),
         options.output,
         options.batch_size,
     )
@@ -48,7 +49,8 @@ def _resume(inputs: Inputs, options: Options) -> DataFrame:
 
 def _analyse(inputs: Inputs, options: Options) -> DataFrame:
     """Clean, rescore and cluster CSV batches, and save the reports."""
-    scorer, stop_words = inputs.base_scorer(), inputs.table("stop_words")
+    scorer = partial(inputs.base_scorer(), phrase_rules=options.phrase_rules)
+    stop_words = inputs.table("stop_words")
     return analysis.run_analysis(
         inputs.spark, options.batches, options.output, scorer, stop_words, options.dataset
     )
@@ -72,6 +74,7 @@ def _workflow(inputs: Inputs, options: Options) -> DataFrame:
         options.output,
         options.batch_size,
         _producer(options),
+        options.phrase_rules,
     )
 
 
@@ -122,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     crawling.add_argument("--channel-depth", type=int, default=CrawlSettings.channel_depth)
     crawling.add_argument("--batch-size", type=int, default=collection.BATCH_SIZE)
     crawling.add_argument("--hosts", nargs="+", default=LINK_HOSTS, help="hosts of channel links")
+    scoring = argparse.ArgumentParser(add_help=False)
+    scoring.add_argument("--phrase-rules", action="store_true", help="score phrases and idioms too")
     publishing = argparse.ArgumentParser(add_help=False)
     publishing.add_argument(
         "--platform", default=Producer.platform, help="the chat platform's name"
@@ -140,15 +145,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("collect", _collect, crawling)
-    command("resume", _resume, crawling)
-    analysing = command("analyse", _analyse)
+    command("collect", _collect, crawling, scoring)
+    command("resume", _resume, crawling, scoring)
+    analysing = command("analyse", _analyse, scoring)
     analysing.add_argument("batches", help="folder or glob of CSV batches")
     analysing.add_argument("--dataset", help="CSV dataset to read if there is no batch")
     exporting = command("export", _export, publishing)
     exporting.add_argument("dataset", help="the consolidated CSV dataset")
     exporting.add_argument("report", help="the JSON threat report")
-    command("workflow", _workflow, crawling, publishing)
+    command("workflow", _workflow, crawling, scoring, publishing)
     command("ingest", _ingest).add_argument("lines", help="folder or glob of JSON-lines files")
     command("poll", _poll, publishing)
     watching = command("watch", _watch, publishing)

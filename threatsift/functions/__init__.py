@@ -1 +1 @@
-"""Column expressions: each computes a value from one row."""
+"""Values computed from a single row: column expressions, and two helpers on Arrow batches."""

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from threatsift.functions.words import split_words
+
 # The weights of the method.
 SHOUT_GAIN = 0.733
 NEGATION = -0.74
@@ -25,6 +27,9 @@ MARK_CHARACTERS = """-.!?,;:'\""""
 _MARK = rf"(?:[{MARK_CHARACTERS}]|!!|!!!|\?\?|\?\?\?|\?!\?|!\?!|\?!\?!|!\?!\?)"
 _MARKED_WORD = rf"^(?:{_MARK}([^[:punct:]]{{2,}})|([^[:punct:]]{{2,}}){_MARK})$"
 
+# Where an idiom may start, seen from a scored word, and its length. A later match prevails.
+_IDIOM_PLACES = ((-3, 2), (-3, 3), (-2, 2), (-2, 3), (-1, 2), (0, 2), (0, 3))
+
 _TOLERANCE = 1e-9
 
 
@@ -32,17 +37,13 @@ class _Tokens:
     """The tokens of all texts in a row, each held as an index into the distinct spellings."""
 
     def __init__(self, texts: pa.Array) -> None:
-        pieces = pc.utf8_split_whitespace(texts)
-        flat = pc.list_flatten(pieces)
-        kept = pc.greater(pc.utf8_length(flat), 1)
-        written = flat.filter(kept).dictionary_encode()
-        stripped = pc.replace_substring_regex(written.dictionary, _MARKED_WORD, r"\1\2")
+        self.text, piece, pieces = split_words(texts)
+        stripped = pc.replace_substring_regex(pieces, _MARKED_WORD, r"\1\2")
         encoded = stripped.dictionary_encode()
         # The empty spelling at index -1 stands for anything beyond the ends of a text.
         self.spellings = pa.concat_arrays([encoded.dictionary, pa.array([""], stripped.type)])
         self.words = _lowercase(self.spellings)
-        self.spelling = _numpy(encoded.indices.take(written.indices))
-        self.text = _numpy(pc.list_parent_indices(pieces).filter(kept))
+        self.spelling = _numpy(encoded.indices)[piece]
         self.count = np.bincount(self.text, minlength=len(texts))
         self.position = np.arange(len(self.text)) - (np.cumsum(self.count) - self.count)[self.text]
 
@@ -57,6 +58,14 @@ class _Tokens:
         matches = pc.is_in(self.words if any_case else self.spellings, pa.array(wanted))
         return _numpy(matches)[self.spelling_near(tokens, offset)]
 
+    def starts_phrase(self, tokens: np.ndarray, offset: int, *phrases: str) -> np.ndarray:
+        """Whether one of the phrases, spelled just so, starts ``offset`` places from each token."""
+        found = np.zeros(len(tokens), bool)
+        for phrase in phrases:
+            words = enumerate(phrase.split(), offset)
+            found |= np.all([self.is_near(tokens, place, word) for place, word in words], axis=0)
+        return found
+
     def valence_by_spelling(self, lexicon: pa.StructArray, kind: str) -> np.ndarray:
         """The valence of each spelling among the lexicon's entries of one kind; NaN if absent."""
         entries = lexicon.filter(pc.equal(lexicon.field("kind"), kind))
@@ -132,6 +141,7 @@ def _valences(
         turned = np.where(negates[before], boosted * NEGATION, boosted)
         if phrase_rules:
             turned = _phrase_turn(tokens, here, distance, boosted, turned)
+            turned = _with_idioms(tokens, here, lexicon, turned) if distance == 3 else turned
         valence = np.where((before >= 0) & np.isnan(base[before]), turned, valence)
     if phrase_rules:
         valence = valence * _phrase_factor(tokens, here, base)
@@ -152,18 +162,28 @@ def _gain(valence: np.ndarray, gain: np.ndarray) -> np.ndarray:
 def _phrase_turn(
     tokens: _Tokens, here: np.ndarray, distance: int, boosted: np.ndarray, turned: np.ndarray
 ) -> np.ndarray:
-    """'never so' and 'never this' intensify instead of negating, and 'kind of' softens."""
+    """'never so' and 'never this' intensify instead of negating."""
+    if distance == 1:
+        return turned
+    intensified = tokens.starts_phrase(here, -distance, "never so", "never this")
+    if distance == 2:
+        return np.where(intensified, boosted * 1.5, turned)
+    return np.where(intensified | tokens.is_near(here, -1, "so", "this"), boosted * 1.25, turned)
 
-    def phrase(offset: int, first: str, *second: str) -> np.ndarray:
-        return tokens.is_near(here, offset, first) & tokens.is_near(here, offset + 1, *second)
 
-    if distance == 2:
-        return np.where(phrase(-2, "never", "so", "this"), boosted * 1.5, turned)
-    if distance == 3:
-        intensified = phrase(-3, "never", "so", "this") | tokens.is_near(here, -1, "so", "this")
-        softened = phrase(-3, "kind", "of") | phrase(-2, "kind", "of")
-        return np.where(intensified, boosted * 1.25, turned) - BOOST * softened
-    return turned
+def _with_idioms(
+    tokens: _Tokens, here: np.ndarray, lexicon: pa.StructArray, valence: np.ndarray
+) -> np.ndarray:
+    """An idiom around or just before a word sets its valence; one like 'kind of' then softens."""
+    entries = lexicon.filter(pc.is_in(lexicon.field("kind"), pa.array(["idiom", "softener"])))
+    phrases = sorted({tuple(entry.values()) for entry in entries.to_pylist()})
+    for offset, length in _IDIOM_PLACES:
+        for phrase, kind, tone in phrases:
+            if kind == "idiom" and len(phrase.split()) == length:
+                valence = np.where(tokens.starts_phrase(here, offset, phrase), tone, valence)
+    softeners = ["kind of", *(phrase for phrase, kind, _ in phrases if kind == "softener")]
+    softened = np.any([tokens.starts_phrase(here, at, *softeners) for at in (-3, -2)], axis=0)
+    return valence - BOOST * softened
 
 
 def _phrase_factor(tokens: _Tokens, here: np.ndarray, base: np.ndarray) -> np.ndarray:

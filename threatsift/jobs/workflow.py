@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from threatsift.jobs.analysis import run_analysis
 from threatsift.jobs.collection import BATCH_SIZE, run_collection
 from threatsift.jobs.export import run_export
 from threatsift.operators.crawl import CrawlSettings
-from threatsift.operators.scoring import LexiconScorer
+from threatsift.operators.scoring import LexiconScorer, Scorer
 from threatsift.operators.stix import Producer
 from threatsift.sources import folders
 from threatsift.sources.output_tables import read_published
@@ -29,6 +30,7 @@ def run_workflow(
     output_dir: str,
     batch_size: int = BATCH_SIZE,
     producer: Producer = Producer(),
+    phrase_rules: bool = False,
 ) -> DataFrame:
     """Run the three stages into folders of their names, and return the :func:`channel_outcomes`.
 
@@ -40,14 +42,17 @@ def run_workflow(
     analysis_dir = f"{output_dir}/analysis"
     export_dir = f"{output_dir}/export"
 
+    def scorer(security_terms: bool) -> Scorer:
+        return partial(LexiconScorer(lexicon, security_terms), phrase_rules=phrase_rules)
+
     def collect() -> None:
-        scorer = LexiconScorer(lexicon, security_terms=True)
-        run_collection(fetches, links, settings, scorer, collection_dir, batch_size)
+        security_aware = scorer(security_terms=True)
+        run_collection(fetches, links, settings, security_aware, collection_dir, batch_size)
 
     def analyse() -> None:
         # A collection that failed after saving its batches was run again; only that run counts.
         batches = folders.runs(spark, f"{collection_dir}/batches")[-1]
-        run_analysis(spark, batches, analysis_dir, LexiconScorer(lexicon), stop_words)
+        run_analysis(spark, batches, analysis_dir, scorer(security_terms=False), stop_words)
 
     def export() -> None:
         run_export(spark, f"{analysis_dir}/dataset", f"{analysis_dir}/report", export_dir, producer)

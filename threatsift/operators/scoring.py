@@ -48,7 +48,8 @@ class LexiconScorer:
     def __call__(self, messages: DataFrame, phrase_rules: bool = False) -> DataFrame:
         """Add or replace the shares neg, neu and pos, and the compound score from -1 to 1.
 
-        ``phrase_rules`` also honours the special phrases 'never so', 'least' and 'kind of'.
+        ``phrase_rules`` also honours the special phrases 'never so', 'least' and 'kind of', and
+        any lexicon entries of the kinds idiom and softener.
         """
         return self._apply(messages, sentiment.polarity_scores, _SCORE_FIELDS, phrase_rules)
 
@@ -85,7 +86,7 @@ def _join_entries(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     entries = (
         keyed.select("text_key", F.explode(stems).alias("stem"))
         .distinct()
-        .join(lexicon.withColumn("stem", stem(F.col("token"))), "stem")
+        .join(lexicon.withColumn("stem", stem(F.substring_index("token", " ", 1))), "stem")
         .groupBy("text_key")
         .agg(F.collect_list(F.struct(*_ENTRY.names)).alias("entries"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.expressions import constant_array
 from threatsift.functions.text import clean_text
+from threatsift.functions.words import split_words
 
 VOCABULARY_SIZE = 1_000
 
@@ -124,14 +125,8 @@ class Vectorizer:
 
 
 def _split(cleaned: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For every term of the texts, its text and its index among the distinct terms; and those."""
     # Besides words and spaces, a cleaned text can only hold the dot that lowercasing İ leaves.
-    pieces = pc.utf8_split_whitespace(pc.replace_substring(cleaned, "\u0307", " "))
-    flat = pc.list_flatten(pieces)
-    kept = pc.greater(pc.utf8_length(flat), 1)
-    encoded = flat.filter(kept).dictionary_encode()
-    row = pc.list_parent_indices(pieces).filter(kept).to_numpy()
-    return row, encoded.indices.to_numpy(), encoded.dictionary
+    return split_words(pc.replace_substring(cleaned, "\u0307", " "))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,17 @@ _NEGATORS = """
     mustnt neednt neither never none nope nor not nothing nowhere oughtnt rarely seldom shant
     shouldnt uh-uh uhuh wasnt werent without wont wouldnt
 """.split()
+_SOFTENING_PHRASES = ("just enough", "sort of")
+# VADER's idioms, with the valence that each gives to a word in or just after it.
+_IDIOMS = {
+    "the shit": 3.0,
+    "the bomb": 3.0,
+    "bad ass": 1.5,
+    "yeah right": -2.0,
+    "cut the mustard": 2.0,
+    "kiss of death": -1.5,
+    "hand to mouth": -2.0,
+}
 
 
 def read_vader_lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -80,6 +91,8 @@ def read_vader_lexicon(spark: SparkSession, path: str) -> DataFrame:
         *((token, "booster", BOOST) for token in _STRENGTHENERS),
         *((token, "booster", -BOOST) for token in _SOFTENERS),
         *((token, "negator", NEGATION) for token in _NEGATORS),
+        *((phrase, "softener", -BOOST) for phrase in _SOFTENING_PHRASES),
+        *((phrase, "idiom", valence) for phrase, valence in _IDIOMS.items()),
     ]
     return base.union(spark.createDataFrame(rules, SCHEMAS["lexicon"]))
 
