@@ -149,7 +149,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges, count = materialize_counted(_contract(edges, leaders))
 
     remainder = edges.toDF("node", "component")
-    components = remainder.coalesce(1).mapInArrow(_solve_remainder, remainder.schema)
+    components = remainder
+    if count:
+        components = remainder.coalesce(1).mapInArrow(_solve_remainder, remainder.schema)
     if not contractions:
         return components
     for leaders in reversed(contractions):
