@@ -34,7 +34,7 @@ from threatsift.sources.scratch import materialize, scope
 _SEPARATORS = ASCII_SPACE + string.punctuation.encode()
 _STEM_BYTES = (4, 5, 6, 8)
 _REPEATS = np.array([1, 2, 4])
-# A term is a candidate if this many examples have it, and their mean grade stands out this far.
+# A term is a candidate if this many examples have it, and they stand out this far.
 _MIN_EXAMPLES = 4
 _MIN_STANDARD_ERRORS = 3
 _VALID_TEXT = "make_valid_utf8(string(text))"
@@ -180,23 +180,37 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+    """The terms whose texts stand out most: by being toxic at all, or by their mean grade."""
+    signals = {"toxic": "double(grade > 0)", "severe": "grade"}
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             for rows, hashes in _terms(batch["text"]):
                 numbered = pa.array(hashes).dictionary_encode()
                 pairs = np.sort(rows << 32 | numbered.indices.to_numpy())
                 pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-                numbers, grades = pairs & 0xFFFFFFFF, batch["grade"].to_numpy()[pairs >> 32]
-                totals = np.bincount(numbers), np.bincount(numbers, grades).astype(float)
-                yield pa.record_batch([numbered.dictionary, *totals], ["term", "docs", "grades"])
-
-    mean, spread = examples.selectExpr("nvl(avg(grade), 0)", "nvl(stddev_pop(grade), 0)").first()
-    excess = f"(sum(grades) - sum(docs) * {mean!r}D) / sqrt(sum(docs))"
+                rows, numbers = pairs >> 32, pairs & 0xFFFFFFFF
+                sums = {
+                    name: np.bincount(numbers, batch[name].to_numpy()[rows]).astype(float)
+                    for name in signals
+                }
+                totals = {"term": numbered.dictionary, "docs": np.bincount(numbers)}
+                yield pa.record_batch(totals | sums)
+
+    moments = (f"array(nvl(avg({x}), 0), nvl(stddev_pop({x}), 0))" for x in signals.values())
+    standardised = (
+        f"nvl(try_divide({signal} - {mean!r}D, {spread!r}D), 0) AS {name}"
+        for (name, signal), (mean, spread) in zip(
+            signals.items(), examples.selectExpr(*moments).first()
+        )
+    )
+    excess = "round(greatest(sum(toxic), sum(severe)) / sqrt(sum(docs)), 6) AS excess"
     chosen = (
-        examples.mapInArrow(count, "term long, docs long, grades double")
+        examples.selectExpr("text", *standardised)
+        .mapInArrow(count, "term long, docs long, toxic double, severe double")
         .groupBy("term")
-        .agg(F.sum("docs").alias("docs"), F.expr(excess).alias("excess"))
-        .where(f"docs >= {_MIN_EXAMPLES} AND excess > {_MIN_STANDARD_ERRORS * spread!r}D")
+        .agg(F.sum("docs").alias("docs"), F.expr(excess))
+        .where(f"docs >= {_MIN_EXAMPLES} AND excess > {_MIN_STANDARD_ERRORS}")
         .orderBy(F.desc("excess"), "term")
         .limit(max_terms)
     )
