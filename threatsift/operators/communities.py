@@ -6,37 +6,50 @@ share that would by chance. So a node that everyone points to pulls no two group
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.sources.scratch import materialize, materialize_observed
+from threatsift.sources.scratch import (
+    Successive,
+    materialize,
+    materialize_counted,
+    materialize_scoped,
+)
+
+_PASSES_PER_RELABELLING = 6
 
 
-def find_communities(nodes: DataFrame, edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def find_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, which is named after its smallest node.
 
     The direction of the edges ``(source, target, weight)`` is ignored. Every pass merges many
-    groups at once and shrinks the graph. The first that cannot gain ``min_gain`` is the last.
+    groups at once and shrinks the graph, until no merger would gain anything.
     """
+    return materialize_scoped(nodes.sparkSession, lambda: _merge_greedily(nodes, edges))
+
+
+def _merge_greedily(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    graphs, memberships = Successive(nodes.sparkSession), Successive(nodes.sparkSession)
     # A group's row with itself holds its volume: the weight of all edges that touch it.
     both_ways = "stack(4, source, target, target, source, source, source, target, target) AS (a, b)"
-    graph, totals = materialize_observed(
-        _summed(edges.selectExpr(both_ways, "weight")), volume=F.expr("nvl(sum(weight), 2) / 2")
-    )
+    graph, _ = graphs.replace(_summed(edges.selectExpr(both_ways, "weight")))
+    volume = graph.selectExpr("nvl(sum(weight), 2) / 2").first()[0]
     members = nodes.selectExpr("node", "node AS community")
-    while True:
-        wishes, progress = materialize_observed(
-            _wishes(graph, totals["volume"]), gain=F.sum("gain")
-        )
+    for passes in count(1):
+        wishes, wishing = materialize_counted(_wishes(graph, volume))
+        if not wishing:
+            break
         # A group joins its partner only if that one stays where it is.
         moves = wishes.join(wishes.selectExpr("mover AS destination"), "destination", "left_anti")
         members = _moved(members, "community", moves)
-        if (progress["gain"] or 0.0) <= min_gain:
-            break
+        if passes % _PASSES_PER_RELABELLING == 0:
+            members, _ = memberships.replace(members)
         merged = _moved(_moved(graph.selectExpr("*", "a = b AS is_volume"), "a", moves), "b", moves)
-        graph = materialize(_summed(merged.where("is_volume OR a != b")))
+        graph, _ = graphs.replace(_summed(merged.where("is_volume OR a != b")))
 
-    members = materialize(members)
+    members, _ = memberships.replace(members)
     names = materialize(members.groupBy("community").agg(F.min("node").alias("name")))
     return members.join(names, "community").selectExpr("node", "name AS community")
 

@@ -10,7 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.sources.scratch import materialize, materialize_counted, materialize_observed
+from threatsift.sources.scratch import (
+    Successive,
+    materialize,
+    materialize_counted,
+    materialize_observed,
+)
 
 # So many edges are at most a second's work, and a few megabytes, for one task.
 EDGES_PER_TASK = 200_000
@@ -141,12 +146,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     a hash ranks first. That takes logarithmically many passes even on long chains, and pairs no
     neighbours with each other. The last ``edges_per_task`` edges are solved in memory.
     """
-    edges, count = materialize_counted(edges.select("a", "b"))
+    graphs = Successive(edges.sparkSession)
+    edges, count = graphs.replace(edges.select("a", "b"))
     contractions = []
     while count > edges_per_task:
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges, count = materialize_counted(_contract(edges, leaders))
+        edges, count = graphs.replace(_contract(edges, leaders))
 
     remainder = edges.toDF("node", "component")
     components = remainder

@@ -33,11 +33,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that this thread makes in the block, so that none pile up."""
     folder = folders.TemporaryFolder(spark, _application_folder(spark))
-    token = _short_lived_folder.set(folder.path)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _short_lived_folder.reset(token)
         folder.remove()
 
 
@@ -71,6 +70,24 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, metrics["rows_written"]
 
 
+class Successive:
+    """The state of a loop: each table is made from the last one, which is then removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = scratch_path(spark, "loop")
+        self._last: folders.TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Materialize and count the rows. Whatever this returned before is no longer readable."""
+        folder = folders.TemporaryFolder(rows.sparkSession, self._parent)
+        with _writing_to(folder):
+            table = materialize_counted(rows)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return table
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a consumer that needs the partitions and their order kept."""
     context = rows.sparkSession.sparkContext
@@ -79,6 +96,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _writing_to(folder: folders.TemporaryFolder) -> Iterator[None]:
+    token = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
