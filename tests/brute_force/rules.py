@@ -183,7 +183,8 @@ def tokens(text):
 
 
 class Lexicon:
-    def __init__(self, rows, security):
+    def __init__(self, rows, security, idioms=()):
+        self.idioms = {row["phrase"]: row["valence"] for row in idioms}
         kinds = group(rows, lambda row: row["kind"])
         base = kinds["base"] + (kinds["security"] if security else [])
         self.base = {row["token"]: row["valence"] for row in base}
@@ -203,6 +204,14 @@ class Lexicon:
                     valence *= 0.5 if position < but else 1.5
                 yield position, written[position], valence
 
+    def idiom(self, written, at):
+        if at >= 3 and written[at - 3].lower() not in self.base:
+            for first, last in ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)):
+                phrase = " ".join(written[at + first : at + last + 1])
+                if at + last < len(written) and phrase in self.idioms:
+                    return self.idioms[phrase]
+        return None
+
     def _in_context(self, written, words, at, phrases):
         def shout(place):
             return 0.733 if written[place].isupper() and not all(map(str.isupper, written)) else 0
@@ -226,6 +235,8 @@ class Lexicon:
                 valence *= 1.25
             elif word in self.negators or "n't" in word:
                 valence *= -0.74
+            if phrases and back == 3 and self.idiom(written, at) is not None:
+                valence = self.idiom(written, at)
             if phrases and back == 3 and "kind of" in (f"{three} {two}", f"{two} {one}"):
                 valence -= 0.293
         is_least = one.lower() == "least" and "least" not in self.base

@@ -77,3 +77,17 @@ def learn_term_valences(world):
         dict(term=t, training_rows=uses[t], in_lexicon=t in world.security.base)
         for t in world.space.terms
     ]
+
+
+def sentiment_with_idioms(world):
+    lexicon = rules.Lexicon(world.table("lexicon"), False, world.table("idioms"))
+    for row in world.stored:
+        written = rules.tokens(row["message"])
+        firsts = (written.index(token) for _, token, _ in lexicon.valences(row["message"]))
+        scored = [at for at in firsts if " ".join(written[at : at + 2]).lower() != "kind of"]
+        yield dict(
+            row_id=row["row_id"],
+            phrase_compound=world.base.scores(row["message"], phrases=True)["compound"],
+            compound=lexicon.scores(row["message"], phrases=True)["compound"],
+            idiom_words=sum(lexicon.idiom(written, at) is not None for at in scored),
+        )

@@ -1,4 +1,4 @@
-"""A watch list must match the same texts whether it travels with the tasks or is joined."""
+"""A watch list must match literally and in any case, however long it is."""
 
 import pytest
 
@@ -12,14 +12,13 @@ KEYWORDS = ["hack", "HACK", "hack!!", "x", "👍", "\r\nboth", "οδος", "C++
 
 
 @pytest.mark.parametrize("keywords", [KEYWORDS, DEFAULT_KEYWORDS, [""], []])
-@pytest.mark.parametrize("as_table", [False, True])
-def test_lists_and_tables_find_the_same(spark, keywords, as_table):
+@pytest.mark.parametrize("unused", [0, 5_000])
+def test_short_and_long_lists_find_the_same(spark, keywords, unused):
     lowered = sorted({word.lower() for word in keywords if word is not None})
     expected = [[word for word in lowered if text and word in text.lower()] for text in TEXTS]
     rows = [fetch(message_id=n, text=text) for n, text in enumerate(TEXTS)] * 2
     fetches = table_of(spark, "raw_messages", rows)
-    if as_table:
-        keywords = table_of(spark, "watch_keywords", ({"keyword": word} for word in keywords))
+    keywords = [*keywords, *(f"{number:x} (\\E unused.*" for number in range(unused))]
 
     for row in rows_of(with_keywords_found(fetches, keywords)):
         assert sorted(row["found"]) == expected[row["message_id"]]
@@ -28,6 +27,6 @@ def test_lists_and_tables_find_the_same(spark, keywords, as_table):
     assert_same_rows(rows_of(matches), [row for row in rows if expected[row["message_id"]]])
 
 
-def test_a_long_watch_list_stays_a_table(spark, world):
-    listed = read_keywords(spark, world.folder)
-    assert read_keywords(spark, world.folder, max_listed=3).count() == len(listed)
+def test_too_long_a_watch_list_is_refused(spark, world):
+    with pytest.raises(ValueError, match="more than 3 keywords"):
+        read_keywords(spark, world.folder, at_most=3)

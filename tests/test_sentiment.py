@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.brute_force import rules, scoring
+from tests.brute_force import rules, scoring, streams
 from tests.odd_rows import fetch
 from tests.support import assert_same_rows, rows_of, table_of
 from threatsift.functions import sentiment
@@ -16,6 +16,7 @@ from threatsift.functions.words import split_words
 from threatsift.operators.messages import enrich
 from threatsift.operators.scoring import SCORES, LexiconScorer
 from threatsift.sources import word_lists
+from threatsift.streaming.trackers import track_batch_timeline
 
 VALENCES = {
     "base": {"good": 1.9, "bad": -2.5, "kind": 2.4, "meh": 0.2, "no": -1.2, ":)": 2.0, "οδος": 1.0},
@@ -77,11 +78,10 @@ def test_known_scores_with_a_lexicon_file(spark, tmp_path):
     assert {row["message"]: row["compound"] for row in rows_of(scored)} == expected
 
 
-@pytest.mark.parametrize("max_shipped_entries", [1_000, 1])
-def test_idioms_count_only_with_phrase_rules(spark, tmp_path, max_shipped_entries):
+def test_idioms_count_only_with_phrase_rules(spark, tmp_path):
     (tmp_path / "lexicon.txt").write_text("bomb\t-2.2\nkiss\t1.8\ngood\t1.9\n")
     lexicon = word_lists.read_vader_lexicon(spark, str(tmp_path))
-    scorer = LexiconScorer(lexicon, max_shipped_entries=max_shipped_entries)
+    scorer = LexiconScorer(lexicon)
     plain_and_phrased = {
         "that tool is the bomb": (-2.2, 3.0),
         "that tool is THE bomb": (-2.2, -2.2),
@@ -95,9 +95,17 @@ def test_idioms_count_only_with_phrase_rules(spark, tmp_path, max_shipped_entrie
             assert use["valence"] == pytest.approx(plain_and_phrased[row["message"]][phrase_rules])
 
 
-def test_a_lexicon_too_large_to_ship_is_joined(inputs, world):
-    scorer = LexiconScorer(inputs.table("lexicon"), max_shipped_entries=10)
+def test_a_large_lexicon_scores_alike_in_batch_and_in_a_stream(inputs, world, tmp_path):
+    unused = inputs.spark.range(200_001).selectExpr("'unused' || id", "'base'", "1D")
+    scorer = LexiconScorer(inputs.table("lexicon").union(unused))
     assert_same_rows(rows_of(scorer(inputs.stored())), scoring.message_sentiment(world))
+    days = track_batch_timeline(inputs.spark, inputs.batch_folder(), scorer, str(tmp_path))
+    assert_same_rows(rows_of(days), streams.stream_batch_folder_timeline(world))
+
+
+def test_a_lexicon_too_large_to_broadcast_is_refused(inputs):
+    with pytest.raises(ValueError, match="more than 10 entries"):
+        LexiconScorer(inputs.table("lexicon"), max_entries=10)
 
 
 def test_enrichment_takes_any_scorer(spark):

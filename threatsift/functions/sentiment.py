@@ -23,8 +23,8 @@ MANY_QUESTIONS_BONUS = 0.96
 NORMALIZATION = 15
 
 # One of these marks is stripped from the start or the end of a word without other punctuation.
-MARK_CHARACTERS = """-.!?,;:'\""""
-_MARK = rf"(?:[{MARK_CHARACTERS}]|!!|!!!|\?\?|\?\?\?|\?!\?|!\?!|\?!\?!|!\?!\?)"
+_MARK_CHARACTERS = """-.!?,;:'\""""
+_MARK = rf"(?:[{_MARK_CHARACTERS}]|!!|!!!|\?\?|\?\?\?|\?!\?|!\?!|\?!\?!|!\?!\?)"
 _MARKED_WORD = rf"^(?:{_MARK}([^[:punct:]]{{2,}})|([^[:punct:]]{{2,}}){_MARK})$"
 
 # Where an idiom may start, seen from a scored word, and its length. A later match prevails.
@@ -77,14 +77,14 @@ class _Tokens:
 def polarity_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool) -> pa.Array:
     """The struct ``(neg, neu, pos, compound)`` of each text; four zeros if it has no tokens."""
     tokens = _Tokens(texts)
-    scores = _scores(texts, tokens, *_valences(tokens, lexicon, phrase_rules))
-    return pa.record_batch(scores).to_struct_array()
+    scored, valence, _ = _valences(tokens, lexicon, phrase_rules)
+    return pa.record_batch(_scores(texts, tokens, scored, valence)).to_struct_array()
 
 
 def explained_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: bool) -> pa.Array:
     """The scores and, as ``valences``, the ``(position, token, valence)`` of words with a tone."""
     tokens = _Tokens(texts)
-    scored, valence = _valences(tokens, lexicon, phrase_rules)
+    scored, valence, in_idiom = _valences(tokens, lexicon, phrase_rules)
     uses = {
         "position": tokens.position[scored].astype(np.int32),
         "token": tokens.spellings.take(tokens.spelling[scored]),
@@ -93,7 +93,9 @@ def explained_scores(texts: pa.Array, lexicon: pa.StructArray, phrase_rules: boo
     offsets = np.searchsorted(tokens.text[scored], np.arange(len(texts) + 1)).astype(np.int32)
     valences = pa.ListArray.from_arrays(offsets, pa.record_batch(uses).to_struct_array())
     scores = _scores(texts, tokens, scored, valence)
-    return pa.record_batch(scores | {"valences": valences}).to_struct_array()
+    idiom_words = np.bincount(tokens.text[scored[in_idiom]], minlength=len(texts))
+    explanation = {"valences": valences, "idiom_words": idiom_words.astype(np.int32)}
+    return pa.record_batch(scores | explanation).to_struct_array()
 
 
 def _scores(
@@ -118,8 +120,8 @@ def _scores(
 
 def _valences(
     tokens: _Tokens, lexicon: pa.StructArray, phrase_rules: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that carry a tone, and their valences in context."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens that carry a tone, their valences in context, and whether an idiom set those."""
     security = tokens.valence_by_spelling(lexicon, "security")
     base = np.where(np.isnan(security), tokens.valence_by_spelling(lexicon, "base"), security)
     booster = tokens.valence_by_spelling(lexicon, "booster")
@@ -133,19 +135,25 @@ def _valences(
     shout_gain = SHOUT_GAIN * mixed_case[tokens.text[here]]
 
     valence = _gain(base[tokens.spelling[here]], shout_gain * shouted[tokens.spelling[here]])
+    in_idiom = np.zeros(len(here), bool)
     for distance, reach in REACH_BY_DISTANCE.items():
         before = tokens.spelling_near(here, -distance)
         boosted = _gain(
             valence, np.nan_to_num(booster[before] + shout_gain * shouted[before]) * reach
         )
         turned = np.where(negates[before], boosted * NEGATION, boosted)
+        takes_turn = (before >= 0) & np.isnan(base[before])
         if phrase_rules:
             turned = _phrase_turn(tokens, here, distance, boosted, turned)
-            turned = _with_idioms(tokens, here, lexicon, turned) if distance == 3 else turned
-        valence = np.where((before >= 0) & np.isnan(base[before]), turned, valence)
+        if phrase_rules and distance == 3:
+            idiom = _idiom_valences(tokens, here, lexicon)
+            in_idiom = takes_turn & ~np.isnan(idiom)
+            turned = np.where(in_idiom, idiom, turned) - BOOST * _is_softened(tokens, here, lexicon)
+        valence = np.where(takes_turn, turned, valence)
     if phrase_rules:
-        valence = valence * _phrase_factor(tokens, here, base)
-    return scored, valence * _contrast_factor(tokens, scored)
+        factor = _phrase_factor(tokens, here, base)
+        valence, in_idiom = valence * factor, in_idiom & (factor != 0)
+    return scored, valence * _contrast_factor(tokens, scored), in_idiom
 
 
 def _first_occurrences(tokens: _Tokens, scored: np.ndarray) -> np.ndarray:
@@ -171,19 +179,24 @@ def _phrase_turn(
     return np.where(intensified | tokens.is_near(here, -1, "so", "this"), boosted * 1.25, turned)
 
 
-def _with_idioms(
-    tokens: _Tokens, here: np.ndarray, lexicon: pa.StructArray, valence: np.ndarray
-) -> np.ndarray:
-    """An idiom around or just before a word sets its valence; one like 'kind of' then softens."""
-    entries = lexicon.filter(pc.is_in(lexicon.field("kind"), pa.array(["idiom", "softener"])))
-    phrases = sorted({tuple(entry.values()) for entry in entries.to_pylist()})
-    for offset, length in _IDIOM_PLACES:
-        for phrase, kind, tone in phrases:
-            if kind == "idiom" and len(phrase.split()) == length:
-                valence = np.where(tokens.starts_phrase(here, offset, phrase), tone, valence)
-    softeners = ["kind of", *(phrase for phrase, kind, _ in phrases if kind == "softener")]
-    softened = np.any([tokens.starts_phrase(here, at, *softeners) for at in (-3, -2)], axis=0)
-    return valence - BOOST * softened
+def _idiom_valences(tokens: _Tokens, here: np.ndarray, lexicon: pa.StructArray) -> np.ndarray:
+    """The valence of the idiom around or just before each word; NaN if there is none."""
+    idioms = lexicon.filter(pc.equal(lexicon.field("kind"), "idiom"))
+    found, spellings = np.full(len(here), np.nan), tokens.spellings.cast(pa.string())
+    for offset, length in _IDIOM_PLACES if len(idioms) else ():
+        near = (tokens.spelling_near(here, place) for place in range(offset, offset + length))
+        words = (spellings.take(pa.array(spelling, mask=spelling < 0)) for spelling in near)
+        phrases = pc.binary_join_element_wise(*words, " ")
+        which = pc.index_in(phrases, idioms.field("token"), skip_nulls=True)
+        tone = _numpy(idioms.field("valence").take(which))
+        found = np.where(np.isnan(tone), found, tone)
+    return found
+
+
+def _is_softened(tokens: _Tokens, here: np.ndarray, lexicon: pa.StructArray) -> np.ndarray:
+    """Whether a phrase like 'kind of' comes shortly before each word."""
+    listed = lexicon.filter(pc.equal(lexicon.field("kind"), "softener")).field("token").to_pylist()
+    return np.any([tokens.starts_phrase(here, at, "kind of", *listed) for at in (-3, -2)], axis=0)
 
 
 def _phrase_factor(tokens: _Tokens, here: np.ndarray, base: np.ndarray) -> np.ndarray:

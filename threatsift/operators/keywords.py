@@ -4,31 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.functions.text import find_all, has_keyword, keyword_list, keywords_in
-from threatsift.sources.scratch import materialize
+from threatsift.functions.text import has_keyword, keywords_in
 
-# A list, which every task carries and tries on every text; or a table with a column ``keyword``,
-# which may be of any size because it is joined to the texts. Streams take only lists.
-Keywords = Sequence[str] | DataFrame
-
-_LEAD_LENGTH = 5
+Keywords = Sequence[str]
 
 
 def keyword_matches(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """The rows whose text is not empty and contains a keyword."""
-    rows, wanted = _with_wanted(fetches, keywords)
-    return rows.where(has_keyword("text", wanted)).drop("wanted")
+    return fetches.where(has_keyword("text", keywords))
 
 
 def with_match_flag(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """Add ``is_match``: whether :func:`keyword_matches` would keep the row."""
-    rows, wanted = _with_wanted(fetches, keywords)
     # Behind a generator the search runs once, however many later expressions use its result.
-    flag = F.explode(F.array(has_keyword("text", wanted)))
-    return rows.withColumn("is_match", flag).drop("wanted")
+    return fetches.withColumn("is_match", F.explode(F.array(has_keyword("text", keywords))))
 
 
 def mask_irrelevant(fetches: DataFrame, keywords: Keywords) -> DataFrame:
@@ -38,27 +30,4 @@ def mask_irrelevant(fetches: DataFrame, keywords: Keywords) -> DataFrame:
 
 def with_keywords_found(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """Add ``found``: the distinct lowercased keywords in the text."""
-    rows, wanted = _with_wanted(fetches, keywords)
-    return rows.withColumn("found", keywords_in("text", wanted)).drop("wanted")
-
-
-def _with_wanted(fetches: DataFrame, keywords: Keywords) -> tuple[DataFrame, Column]:
-    """The rows, and the lowercased keywords that are worth trying on each."""
-    if not isinstance(keywords, DataFrame):
-        return fetches, keyword_list(keywords)
-    lowered = keywords.selectExpr("lower(keyword) AS keyword").distinct()
-    by_lead = materialize(lowered.selectExpr("keyword", f"left(keyword, {_LEAD_LENGTH}) AS lead"))
-    # A text meets the keywords that begin with one of its short substrings.
-    keyed = fetches.withColumn("text_key", F.sha2("text", 256))
-    widths = range(_LEAD_LENGTH + 1)
-    leads = F.concat(*(find_all("text", f"(?s)(?=(.{{{width}}})).", 1) for width in widths))
-    candidates = (
-        keyed.selectExpr("text_key", "lower(text) AS text")
-        .distinct()
-        .select("text_key", F.explode(F.array_distinct(leads)).alias("lead"))
-        .join(by_lead, "lead")
-        .groupBy("text_key")
-        .agg(F.collect_list("keyword").alias("wanted"))
-    )
-    rows = keyed.join(materialize(candidates), "text_key", "left").drop("text_key")
-    return rows, F.expr("nvl(wanted, array())")
+    return fetches.withColumn("found", keywords_in("text", keywords))

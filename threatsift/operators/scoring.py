@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions import sentiment
 from threatsift.functions.levels import analysis_level, collection_level, is_high
-from threatsift.functions.text import SPACE_CHARACTERS, find_all
-from threatsift.sources.scratch import materialize
 
 # Any function that adds the SCORES to a DataFrame with a ``message`` column, which may be null.
 Scorer = Callable[[DataFrame], DataFrame]
 SCORES = ("neg", "neu", "pos", "compound")
 
-MAX_SHIPPED_ENTRIES = 200_000
+# A lexicon does not grow with the messages. This is some 60 MB, far above any published one.
+MAX_ENTRIES = 2_000_000
 
 _SCORE_FIELDS = "neg double, neu double, pos double, compound double"
 _VALENCES_FIELD = "valences array<struct<position int, token string, valence double>>"
@@ -30,20 +29,20 @@ class LexiconScorer:
     ``lexicon`` has the columns token, kind and valence. With ``security_terms``, its entries of
     kind security count as base words and replace the base valence of the same token.
 
-    A lexicon of up to ``max_shipped_entries`` rows travels with the tasks, which makes scoring a
-    projection that also works on streams. A larger one is joined to the words of the texts.
+    The lexicon is broadcast, which makes scoring a projection that also works on streams. One of
+    more than ``max_entries`` rows is refused.
     """
 
     def __init__(
-        self,
-        lexicon: DataFrame,
-        security_terms: bool = False,
-        max_shipped_entries: int = MAX_SHIPPED_ENTRIES,
+        self, lexicon: DataFrame, security_terms: bool = False, max_entries: int = MAX_ENTRIES
     ) -> None:
         entries = lexicon.select(*_ENTRY.names)
-        self._lexicon = entries if security_terms else entries.where("kind != 'security'")
-        rows = self._lexicon.take(max_shipped_entries + 1)
-        self._shipped = pa.array(rows, _ENTRY) if len(rows) <= max_shipped_entries else None
+        if not security_terms:
+            entries = entries.where("kind != 'security'")
+        rows = entries.take(max_entries + 1)
+        if len(rows) > max_entries:
+            raise ValueError(f"The lexicon has more than {max_entries:,} entries to broadcast")
+        self._lexicon = lexicon.sparkSession.sparkContext.broadcast(pa.array(rows, _ENTRY))
 
     def __call__(self, messages: DataFrame, phrase_rules: bool = False) -> DataFrame:
         """Add or replace the shares neg, neu and pos, and the compound score from -1 to 1.
@@ -54,43 +53,29 @@ class LexiconScorer:
         return self._apply(messages, sentiment.polarity_scores, _SCORE_FIELDS, phrase_rules)
 
     def explain(self, messages: DataFrame, phrase_rules: bool = False) -> DataFrame:
-        """Score, and add ``valences``: the (position, token, valence) of the words with a tone."""
-        fields = f"{_SCORE_FIELDS}, {_VALENCES_FIELD}"
+        """Score, and add ``valences``: the (position, token, valence) of the words with a tone.
+
+        ``idiom_words`` counts those whose valence an idiom replaced.
+        """
+        fields = f"{_SCORE_FIELDS}, {_VALENCES_FIELD}, idiom_words int"
         return self._apply(messages, sentiment.explained_scores, fields, phrase_rules)
 
     def _apply(
         self, messages: DataFrame, rules: Callable, fields: str, phrase_rules: bool
     ) -> DataFrame:
-        shipped = self._shipped
-        inputs = [F.make_valid_utf8("message")]
-        if shipped is None:
-            messages = _join_entries(messages, self._lexicon)
-            inputs.append(F.col("entries"))
+        lexicon = self._lexicon
 
-        def apply_rules(texts: pa.Array, entries: pa.Array = None) -> pa.Array:
-            return rules(texts, shipped if entries is None else entries.flatten(), phrase_rules)
+        def apply_rules(texts: pa.Array) -> pa.Array:
+            return rules(texts, lexicon.value, phrase_rules)
 
         # Behind a generator the rules run once; a later filter on a score would repeat them.
-        results = F.inline(F.array(F.arrow_udf(apply_rules, fields)(*inputs)))
-        return messages.drop(*SCORES).select("*", results).drop("entries")
-
+        results = F.arrow_udf(apply_rules, fields)(F.make_valid_utf8("message"))
+        return messages.drop(*SCORES).select("*", F.inline(F.array(results)))
 
-def _join_entries(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``entries``: the lexicon's rows for the words of each text, found once per text."""
 
-    def stem(token: Column) -> Column:
-        return F.btrim(F.lower(token), F.lit(sentiment.MARK_CHARACTERS))
-
-    keyed = messages.withColumn("text_key", F.sha2("message", 256))
-    stems = F.transform(find_all("message", f"[^{SPACE_CHARACTERS}]{{2,}}"), stem)
-    entries = (
-        keyed.select("text_key", F.explode(stems).alias("stem"))
-        .distinct()
-        .join(lexicon.withColumn("stem", stem(F.substring_index("token", " ", 1))), "stem")
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct(*_ENTRY.names)).alias("entries"))
-    )
-    return keyed.join(materialize(entries), "text_key", "left").drop("text_key")
+def with_idioms(lexicon: DataFrame, idioms: DataFrame) -> DataFrame:
+    """A lexicon extended by ``(phrase, valence)`` rows, which count under the phrase rules."""
+    return lexicon.unionByName(idioms.selectExpr("phrase AS token", "'idiom' AS kind", "valence"))
 
 
 def level_drift(stored: DataFrame, scorer: Scorer) -> DataFrame:

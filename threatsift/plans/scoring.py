@@ -38,6 +38,17 @@ def sentiment_with_phrase_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return scorer(plain, phrase_rules=True).select("row_id", "plain_compound", "compound")
 
 
+def sentiment_with_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored message's score under the phrase rules, without and with the idioms."""
+    inputs = Inputs(spark, data_dir)
+    phrased = inputs.base_scorer()(inputs.stored(), phrase_rules=True)
+    lexicon = scoring.with_idioms(inputs.table("lexicon"), inputs.table("idioms"))
+    explained = scoring.LexiconScorer(lexicon).explain(
+        phrased.withColumnRenamed("compound", "phrase_compound"), phrase_rules=True
+    )
+    return explained.select("row_id", "phrase_compound", "compound", "idiom_words")
+
+
 def threat_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How threat levels move when analysis replaces the scores that collections stored."""
     inputs = Inputs(spark, data_dir)

@@ -27,6 +27,7 @@ SCHEMAS = {
     "connectors": "connector_id long, channels string, confidence int, last_run long",
     "watch_keywords": "keyword string",
     "lexicon": "token string, kind string, valence double",
+    "idioms": "phrase string, valence double",
     "stop_words": "word string",
 }
 
@@ -41,7 +42,7 @@ _SPREAD_BY = {
 _WORTH_SPREADING_BYTES = 512 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-MAX_LISTED_KEYWORDS = 1_000
+MAX_KEYWORDS = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -71,10 +72,10 @@ def read_messages(spark: SparkSession, path: str, file_format: str = "parquet")
     return spark.read.load(path, file_format, SCHEMAS["raw_messages"])
 
 
-def read_keywords(
-    spark: SparkSession, data_dir: str, max_listed: int = MAX_LISTED_KEYWORDS
-) -> list[str] | DataFrame:
-    """The watch keywords: a list if they are few enough to try on every text, else the table."""
+def read_keywords(spark: SparkSession, data_dir: str, at_most: int = MAX_KEYWORDS) -> list[str]:
+    """The watch keywords. Every task carries them, so more than ``at_most`` are refused."""
     table = read_table(spark, data_dir, "watch_keywords").where("keyword IS NOT NULL")
-    rows = table.take(max_listed + 1)
-    return [row.keyword for row in rows] if len(rows) <= max_listed else table
+    rows = table.take(at_most + 1)
+    if len(rows) > at_most:
+        raise ValueError(f"The watch list has more than {at_most:,} keywords")
+    return [row.keyword for row in rows]
