@@ -213,3 +213,19 @@ def upsert_known_indicators(world):
             occurrences=len(new[pattern]),
             outcome=outcome,
         )
+
+
+def export_campaign_graph(world):
+    clusters = world.space.clusters(2)
+    with_terms = [row for row in world.dated if world.space.counts[row["row_id"]]]
+    for cluster, rows in group(with_terms, lambda row: clusters[row["row_id"]]).items():
+        sources = {}
+        for row in rows if cluster >= 0 else ():
+            for pattern in {found["pattern"] for found in _indicators([row])}:
+                sources.setdefault(("indicates", pattern), []).append(row)
+            if row["channel_name"]:
+                sources.setdefault(("attributed-to", row["channel_name"]), []).append(row)
+        whole = {f"campaign_{name}": time for name, time in span(rows).items()}
+        for (kind, source), own in sources.items():
+            link = dict(cluster=cluster, relationship_type=kind, source=source, messages=len(own))
+            yield link | span(own) | whole

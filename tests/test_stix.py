@@ -33,7 +33,7 @@ RECORDS = [
 ]
 
 
-def assert_well_formed(bundle):
+def assert_well_formed(bundle, listed_reports=()):
     assert bundle["type"] == "bundle" and re.fullmatch(f"bundle--{UUID}", bundle["id"])
     ids = [entry["id"] for entry in bundle["objects"]]
     assert len(set(ids)) == len(ids)
@@ -45,7 +45,7 @@ def assert_well_formed(bundle):
         assert entry["created"] <= entry["modified"]
         assert {value for name, value in entry.items() if name.endswith("_ref")} <= set(ids)
         if entry["type"] == "report":
-            assert sorted([*entry["object_refs"], entry["id"]]) == sorted(ids)
+            assert sorted([*entry["object_refs"], entry["id"]]) == sorted([*ids, *listed_reports])
             assert entry["labels"][0] == "threat-report"
 
 
@@ -55,6 +55,47 @@ def newest_bundles(folder):
     return sorted(bundles, key=lambda bundle: bundle["id"])
 
 
+def linked_objects(bundles):
+    """All objects by id, after checking that copies agree and that one report leads to them all."""
+    objects = {}
+    for bundle in bundles:
+        refs = bundle["objects"][-1]["object_refs"]
+        assert_well_formed(bundle, [ref for ref in refs if ref.startswith("report--")])
+        assert all(objects.setdefault(entry["id"], entry) == entry for entry in bundle["objects"])
+    reports = [entry for entry in objects.values() if entry["type"] == "report"]
+    [summary] = (report["id"] for report in reports if ", part" not in report["name"])
+    reached = [summary]
+    for ref in reached:
+        reached += objects[ref].get("object_refs", [])
+    assert set(reached) == set(objects)
+    parts = {report["id"] for report in reports} - {summary}
+    return {ref: entry for ref, entry in objects.items() if ref not in parts}
+
+
+def test_very_many_part_reports_are_nested(spark, tmp_path):
+    publication = stix.Publication(START)
+    records = dataset.dated(table_of(spark, "stored_messages", RECORDS))
+    bundles = publication.bundles(publication.objects(records, "row_id"), 20, reports_per_index=3)
+    documents.write_bundles(bundles, str(tmp_path / "version-1"))
+    written = newest_bundles(tmp_path)
+    assert len(written) == 20 + 7 + 3 + 1 and len(linked_objects(written)) == 38
+
+
+def test_campaigns_share_their_sources_and_repeat_themselves(spark, tmp_path):
+    texts = ["first campaign", "second wave"]
+    rows = [row | dict(message=texts[n // 6], compound=-n / 12) for n, row in enumerate(RECORDS)]
+    inputs = table_of(spark, "stored_messages", rows), table_of(spark, "stop_words", [])
+
+    def run():
+        export.export_campaigns(*inputs, str(tmp_path), published=START, objects_per_bundle=8)
+        return newest_bundles(tmp_path)
+
+    bundles = run()
+    kinds = Counter(entry["type"] for entry in linked_objects(bundles).values())
+    assert [kinds[kind] for kind in ("campaign", "indicator", "threat-actor")] == [2, 1, 4]
+    assert kinds["relationship"] == 10 and run() == bundles
+
+
 def test_an_export_is_split_into_self_contained_bundles_and_repeats_itself(spark, tmp_path):
     def run():
         arguments = str(tmp_path / "dataset"), str(tmp_path / "no report"), str(tmp_path)
@@ -66,10 +107,8 @@ def test_an_export_is_split_into_self_contained_bundles_and_repeats_itself(spark
     records = [*RECORDS, record(99, date_text="unknown", urls="https://b.example")]
     batches.write_dataset(table_of(spark, "stored_messages", records), str(tmp_path / "dataset"))
     listed, bundles = run()
-    assert len(bundles) == len(list(tmp_path.glob("bundles/*/*.json"))) == 4
-    for bundle in bundles:
-        assert_well_formed(bundle)
-    objects = {entry["id"]: entry for bundle in bundles for entry in bundle["objects"]}
+    assert len(bundles) == len(list(tmp_path.glob("bundles/*/*.json"))) == 4 + 1
+    objects = linked_objects(bundles)
     assert sorted(objects) == sorted(row["object_id"] for row in listed)
     kinds = {
         "identity": 1,

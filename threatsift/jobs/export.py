@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.times import parse_stored_time, utc_now
 from threatsift.jobs.parallel import side_by_side
 from threatsift.operators import dataset, saved_reports, stix
+from threatsift.operators.campaign_graph import CampaignGraph
 from threatsift.operators.stix import Producer, Publication
 from threatsift.sources import batches, documents, folders, whole_files
 from threatsift.sources.output_tables import publish_table
@@ -78,6 +79,23 @@ def export_channel_bundles(
     return stix.audit_channel_bundles(written)
 
 
+def export_campaigns(
+    records: DataFrame,
+    stop_words: DataFrame,
+    output_dir: str,
+    producer: Producer = Producer(),
+    published: datetime | None = None,
+    objects_per_bundle: int = OBJECTS_PER_BUNDLE,
+) -> DataFrame:
+    """Publish the campaigns that clustering finds as bundles, and return their relationships."""
+    graph = CampaignGraph(dataset.dated(records), stop_words)
+    publication = Publication(published or utc_now(), producer, title="Campaigns")
+    bundle_count = max(1, math.ceil(graph.object_count() / objects_per_bundle))
+    bundles = publication.bundles(graph.objects(publication), bundle_count)
+    folders.publish(records.sparkSession, output_dir, partial(documents.write_bundles, bundles))
+    return graph.relationships
+
+
 def _keyed_records(spark: SparkSession, dataset_path: str) -> DataFrame:
     """The dataset with stable keys. Only the quarantine needs texts, so the others are left out."""
     is_undated = parse_stored_time("date_text").isNull()

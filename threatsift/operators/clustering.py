@@ -40,9 +40,10 @@ class Corpus:
             raise ValueError("The radius must lie between 0 and 1")
         texts, self.size = materialize_counted(as_clean_text(documents.select("row_id", "message")))
         self.vectorizer = Vectorizer(texts, stop_words, vocabulary_size)
-        self._rows = self.vectorizer.count(texts)
+        self._rows = materialize(self.vectorizer.count(texts))
         self._copies = self._group_copies(self._rows, self.size)
         self.vectors = self._copies.table
+        self._distinct = self.vectors.count()
         self._min_cosine = 1 - radius * radius / 2
 
     def similar_pairs(self) -> DataFrame:
@@ -155,8 +156,7 @@ class Corpus:
         ``matches``, and the ``best_cosine``.
         """
         numbered = as_clean_text(messages).withColumn("row_id", F.monotonically_increasing_id())
-        texts, size = materialize_counted(numbered)
-        rows = self.vectorizer.count(texts)
+        rows, size = materialize_counted(self.vectorizer.count(numbered))
         probes = self._group_copies(rows, size)
         search = self._search(materialize(self.vectors.join(clusters, "id")))
         found = search.matches(_searchable(probes.table), "cluster")
@@ -169,7 +169,7 @@ class Corpus:
         return Groups(self.vectorizer.weigh(distinct), _VECTOR_HASH, "copies", size)
 
     def _search(self, vectors: DataFrame) -> NeighbourSearch:
-        return NeighbourSearch(_searchable(vectors), self.size, self._min_cosine)
+        return NeighbourSearch(_searchable(vectors), self._distinct, self._min_cosine)
 
     def _defining_terms(self, clusters: DataFrame, limit: int) -> DataFrame:
         totals = (

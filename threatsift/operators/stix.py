@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -27,6 +28,12 @@ from threatsift.sources.scratch import materialize
 
 # STIX forbids an id's creation time to change, and every export repeats the ids of the last one.
 _CREATED = "2020-01-01T00:00:00.000Z"
+_REPORTS_PER_INDEX = 2_000
+_ACTOR_TRAITS = {
+    "sophistication": "'intermediate'",
+    "resource_level": "'organization'",
+    "primary_motivation": "'unknown'",
+}
 
 
 @dataclass(frozen=True)
@@ -105,9 +112,7 @@ def actors_and_campaigns(dated_records: DataFrame, campaign_is_source: bool = Fa
         spans.withColumns({name: stix_id(kind, "actor_name") for name, kind in kinds.items()})
         .selectExpr(
             "actor_name",
-            "'intermediate' AS sophistication",
-            "'organization' AS resource_level",
-            "'unknown' AS primary_motivation",
+            *(f"{value} AS {trait}" for trait, value in _ACTOR_TRAITS.items()),
             "'Campaign - ' || actor_name AS campaign_name",
             "first_seen",
             "last_seen",
@@ -130,6 +135,7 @@ class Publication:
     producer: Producer = Producer()
     description: str | None = None
     campaign_is_source: bool = False
+    title: str = "Summary"
 
     def objects(self, dated_records: DataFrame, key: str) -> DataFrame:
         """Each indicator, actor, campaign and relationship: its ``object`` and ``channel_name``.
@@ -138,24 +144,44 @@ class Publication:
         """
         indicator_rows = indicators(dated_records, key)
         actors = actors_and_campaigns(dated_records, self.campaign_is_source)
-        singles = indicator_rows.select("channel_name", "indicator_id", self._indicator())
+        singles = indicator_rows.select("channel_name", "indicator_id", self.indicator())
         trios = actors.select("actor_name", "actor_id", F.explode(self._channel_objects()))
         return singles.toDF("channel_name", "anchor", "object").union(trios)
 
-    def bundles(self, objects: DataFrame, bundle_count: int) -> DataFrame:
+    def bundles(
+        self, objects: DataFrame, bundle_count: int, reports_per_index: int = _REPORTS_PER_INDEX
+    ) -> DataFrame:
         """Deal :meth:`objects` evenly into self-contained bundles; there is always at least one.
 
-        Each bundle also gets the identity and the summary report, which lists that bundle's share
-        of the objects. A single list of all ids would not fit any task.
+        Each bundle also gets the identity, and a report that lists all else in it. For a single
+        bundle that is the summary report. A list of all ids would not fit any task, so several
+        bundles have reports of their own, and the summary, in one more bundle, lists those: through
+        further reports if they are too many. Every object can thus be reached from the summary.
         """
+        spark, name = objects.sparkSession, F.lit(f"{self.producer.name} {self.title}")
         dealt = objects.selectExpr(f"pmod(xxhash64(anchor), {bundle_count}) AS bundle_no", "object")
-        at_least_one = dealt.union(objects.sparkSession.sql("SELECT 0L, NULL"))
-        gathered = at_least_one.groupBy("bundle_no").agg(
-            F.expr("sort_array(collect_list(object)) AS content")
+        at_least_one = dealt.union(spark.range(bundle_count).selectExpr("id", "NULL"))
+        content = F.expr("sort_array(collect_set(object)) AS content")
+        parts = at_least_one.groupBy("bundle_no").agg(content).selectExpr("*", "0 AS level")
+        parts = parts.withColumn("below", F.array().cast("array<string>"))
+        part_id, level = stix_id("report", F.lit("part"), "level", "bundle_no", name), 0
+        while bundle_count > 1:
+            listed = spark.range(bundle_count).selectExpr("id AS bundle_no", f"{level} AS level")
+            indexes = listed.groupBy(F.expr(f"bundle_no DIV {reports_per_index} AS index_no")).agg(
+                F.sort_array(F.collect_list(part_id)).alias("below")
+            )
+            level, bundle_count = level + 1, math.ceil(bundle_count / reports_per_index)
+            parts = parts.union(indexes.selectExpr("index_no", "array()", str(level), "below"))
+
+        is_summary = F.col("level") == level
+        stamp = F.lit(as_utc(self.published).isoformat())
+        return self._wrap(
+            parts,
+            stix_id("bundle", "level", "bundle_no", stamp, name),
+            F.when(is_summary, stix_id("report", name)).otherwise(part_id),
+            part=F.when(~is_summary, F.format_string(", part %d.%d", "level", "bundle_no")),
+            refs="concat(content.id, below)",
         )
-        name = F.lit(self.producer.name)
-        bundle_id = stix_id("bundle", "bundle_no", F.lit(as_utc(self.published).isoformat()), name)
-        return self._wrap(gathered, bundle_id, stix_id("report", name))
 
     def inventory(self, objects: DataFrame) -> DataFrame:
         """One row for everything in :meth:`bundles`; a relationship goes by its channel's name."""
@@ -190,7 +216,7 @@ class Publication:
         gathered = (
             number_rows(owned, ["row_id", "position"], "place", ["actor_name"], start=0)
             .select("actor_name", "place", *_indicator_values("row_id"))
-            .withColumn("object", self._indicator())
+            .withColumn("object", self.indicator())
             .selectExpr("actor_name", "struct(place, object) AS entry")
             .union(actors.selectExpr("actor_name", "NULL"))
             .groupBy("actor_name", F.expr(f"nvl(entry.place, 0) DIV {run_length} AS bundle_no"))
@@ -202,28 +228,38 @@ class Publication:
         return self._wrap(gathered, *ids, "'bundle-' || bundle_no")
 
     def _wrap(
-        self, gathered: DataFrame, bundle_id: Column, report_id: Column, *labels: str
+        self,
+        gathered: DataFrame,
+        bundle_id: Column,
+        report_id: Column,
+        *labels: str,
+        part: Column | None = None,
+        refs: str = "content.id",
     ) -> DataFrame:
-        """Make bundles of each row's ``content``, the identity, and a report that lists both."""
+        """Make bundles of each row's ``content``, the identity, and a report that lists ``refs``.
+
+        Where there is a ``part``, it ends the report's name, and the description is left out.
+        """
+        part, title = F.lit(part).cast("string"), F.lit(f"{self.producer.name} {self.title}")
         prepared = gathered.withColumns(
             {
                 "bundle_id": bundle_id,
                 "report_id": report_id,
-                "report_name": F.lit(f"{self.producer.name} Summary"),
-                "report_text": F.lit(self.description),
+                "report_name": F.concat_ws("", title, part),
+                "report_text": F.when(part.isNull(), F.lit(self.description)),
                 "content": F.array_prepend(
                     "content", F.from_json(F.lit(self.producer.identity_json), OBJECT_TYPE)
                 ),
             }
         )
-        report = self._object(
+        report = self.make_object(
             "report",
             id="report_id",
             name="report_name",
             description="report_text",
             labels=f"array({', '.join([repr('threat-report'), *labels])})",
             published=self._now(),
-            object_refs="content.id",
+            object_refs=refs,
         )
         return prepared.select(
             F.expr("'bundle' AS type"),
@@ -231,8 +267,9 @@ class Publication:
             F.array_append("content", report).alias("objects"),
         )
 
-    def _indicator(self) -> Column:
-        return self._object(
+    def indicator(self) -> Column:
+        """The object for a row of :func:`indicators`."""
+        return self.make_object(
             "indicator",
             "name",
             "pattern",
@@ -243,11 +280,14 @@ class Publication:
             labels="array('malicious-activity')",
         )
 
+    def actor(self) -> Column:
+        """The threat actor with a row's ``actor_id`` and ``actor_name``."""
+        return self.make_object("threat-actor", id="actor_id", name="actor_name", **_ACTOR_TRAITS)
+
     def _channel_objects(self) -> Column:
-        traits = ("sophistication", "resource_level", "primary_motivation")
         return F.array(
-            self._object("threat-actor", *traits, id="actor_id", name="actor_name"),
-            self._object(
+            self.actor(),
+            self.make_object(
                 "campaign",
                 "first_seen",
                 "last_seen",
@@ -255,7 +295,7 @@ class Publication:
                 id="campaign_id",
                 name="campaign_name",
             ),
-            self._object(
+            self.make_object(
                 "relationship",
                 "relationship_type",
                 "source_ref",
@@ -264,7 +304,7 @@ class Publication:
             ),
         )
 
-    def _object(self, object_type: str, *copied: str, **computed: str) -> Column:
+    def make_object(self, object_type: str, *copied: str, **computed: str) -> Column:
         """A struct of all :data:`PROPERTIES`: some copied from columns, some given as SQL."""
         values = {
             "type": f"'{object_type}'",

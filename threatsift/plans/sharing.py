@@ -59,6 +59,19 @@ def stix_channel_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_channel_bundles(inputs.stored(), inputs.output("bundles"))
 
 
+def export_campaign_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each cluster as a campaign, and list the links from its indicators and channels."""
+    inputs = Inputs(spark, data_dir)
+    links = export.export_campaigns(
+        inputs.stored(), inputs.table("stop_words"), inputs.output("campaigns")
+    )
+    return links.select(
+        *("cluster", "relationship_type", "source", "messages", "first_seen", "last_seen"),
+        *("campaign_first_seen", "campaign_last_seen"),
+        *("relationship_id", "source_ref", "target_ref"),
+    )
+
+
 def message_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a platform: every message of the archive as an attributed, marked indicator."""
     inputs = Inputs(spark, data_dir)
@@ -82,7 +95,7 @@ def connector_poll(spark: SparkSession, data_dir: str) -> DataFrame:
         utc_now(),
         inputs.output("outbox"),
     )
-    return added.drop("indicator_id", "bundle_id")
+    return added.drop("indicator_id", "bundle_id", "posted_second")
 
 
 def upsert_known_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
