@@ -104,3 +104,25 @@ def collection_summary(world):
             total_ips=total("ip_addresses"),
             total_hashes=total("hashes"),
         )
+
+
+def resume_collection_twice(world):
+    def entry(handle, status, run):
+        found = dict(handle=handle, status=status, found_run=run)
+        return found | dict(taken_run=None, messages=0, run_records=None)
+
+    registry = {
+        row["handle"]: entry(row["handle"], "done_before" if row["processed"] else "pending", 0)
+        for row in channels.channel_registry(world)
+    }
+    for run in (1, 2):
+        taken = [handle for handle, row in registry.items() if row["status"] == "pending"]
+        rows = [row for handle in taken for row in world.kept[handle]]
+        for handle in taken:
+            status = "read" if handle in world.by_handle else "unknown"
+            registry[handle].update(
+                status=status, taken_run=run, messages=len(world.kept[handle]), run_records=len(rows)
+            )
+        for handle in {handle for row in rows for handle in rules.mentions(row["text"])}:
+            registry.setdefault(handle, entry(handle, "pending", run))
+    return registry.values()

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_rows
 from tests.brute_force.world import World
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -80,3 +83,18 @@ def many_tasks(settings):
             "spark.sql.shuffle.partitions": "3",
         }
     )
+
+
+@pytest.fixture
+def written_plans(spark, settings, monkeypatch):
+    """Collects the formatted plan of every table that is written as Parquet during a test."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        execution = writer._df._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans

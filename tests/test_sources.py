@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows_of, table_of
 from threatsift.operators import dataset
 from threatsift.sources import batches, exports, folders, tables, whole_files
 from threatsift.sources.output_tables import AppendTable, KeyedTable, publish_table, read_published
-from threatsift.sources.scratch import materialize, scope, scratch_path
+from threatsift.sources.scratch import Successive, materialize, scope, scratch_path
 
 
 def random_texts(pieces, count, longest):
@@ -90,6 +90,18 @@ def test_files_are_written_and_read_byte_for_byte(spark, tmp_path):
     )
 
 
+def test_the_tasks_that_read_files_grow_with_their_bytes(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    tasks = []
+    for count in (40, 400):
+        for number in range(count):
+            (tmp_path / f"{number}.csv").write_bytes(b"x" * whole_files.OPEN_COST_BYTES)
+        files = whole_files.read_files(spark, str(tmp_path), "*.csv")
+        tasks.append(files.selectExpr("spark_partition_id()").distinct().count())
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks == [min(max(cores, 6), 40), max(cores, 51)]
+
+
 def test_export_lines_are_numbered_in_reading_order(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = [line(message_id=n) if n % 10 else "" for n in range(60)]
@@ -145,6 +157,18 @@ def test_keyed_table_across_replays_and_snapshots(spark, tmp_path):
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
+def test_small_changes_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, written_plans):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], snapshot_every=3)
+    table.upsert(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for value in range(1, 7):
+        table.upsert(spark.range(value, 7, numPartitions=1).selectExpr("id", f"{value}L AS value"))
+    assert {path.suffix for path in tmp_path.iterdir()} == {".changes", ".merged"}
+    found = materialize(table.lookup(spark.range(1, 7)))
+    assert "In(id, [1,2,3,4,5,6])" in written_plans[-1]
+    assert all(row["stored"]["value"] == row["id"] for row in rows_of(found))
+    assert table.read().count() == 50_000
+
+
 def test_append_table_takes_each_key_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id long", ["id"])
     assert [table.append_missing(spark.range(end)).count() for end in (2, 3, 3)] == [2, 1, 0]
@@ -163,3 +187,12 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
         brief = materialize(spark.range(1)).inputFiles()
     assert not any(Path(name.removeprefix("file://")).exists() for name in brief)
     assert lasting.count() == 1
+
+
+def test_a_loop_keeps_only_its_last_table(spark):
+    states = Successive(spark)
+    first, _ = states.replace(spark.range(3))
+    names = first.inputFiles()
+    second, count = states.replace(first.where("id > 0"))
+    assert not any(Path(name.removeprefix("file://")).exists() for name in names)
+    assert second.count() == count == 2

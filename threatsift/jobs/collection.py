@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatsift.jobs.parallel import side_by_side
 from threatsift.operators import crawl, messages, reports
@@ -24,6 +25,7 @@ from threatsift.sources.scratch import materialize, materialize_counted
 
 BATCH_SIZE = 100
 
+_RESUMED = "batches/resumed"
 _FOR_ENRICHMENT = ("channel_title", "sender_id", "text")
 
 
@@ -76,21 +78,24 @@ def resume_collection(
 ) -> DataFrame:
     """Continue a stopped crawl by one level, and return the new registry.
 
-    The state is the log together with the registry that the last resumed run saved. Batches and
-    registry appear in one step, so repeating an interrupted run neither loses nor repeats any
-    message. Each handle's ``status`` is done_before, read, unknown or pending.
+    The first run starts from the log, and each later one from the registry that the last saved; it
+    changes nothing if no channel is waiting. Batches and registry appear in one step, so repeating
+    an interrupted run neither loses nor repeats any message. Each handle's ``status`` is
+    done_before, read, unknown or pending, and runs count from 1 in ``found_run`` and ``taken_run``.
     """
-    spark = fetches.sparkSession
-    folder = f"{output_dir}/batches/resumed"
-    state = crawl.registry(crawl_log, settings.hosts)
+    spark, folder = fetches.sparkSession, f"{output_dir}/{_RESUMED}"
     if earlier := folders.runs(spark, folder):
-        state = crawl.merge_registries(state, spark.read.parquet(f"{earlier[-1]}/registry"))
-    state = materialize(state)
-
-    directory, waiting = ChannelDirectory(fetches), state.where("NOT processed").select("handle")
-    collected = materialize(crawl.kept_messages(directory, waiting, settings, *_FOR_ENRICHMENT))
-    records = batches.as_records(messages.enrich(collected, scorer))
-    registry = crawl.advance_registry(state, collected, directory)
+        state = spark.read.parquet(f"{earlier[-1]}/registry")
+    else:
+        state = materialize(crawl.starting_state(crawl.registry(crawl_log, settings.hosts)))
+    waiting = state.where("NOT processed").select("handle")
+    if earlier and waiting.isEmpty():
+        return state
+
+    narrowed = ChannelDirectory(fetches).narrowed_to(waiting)
+    archive = crawl.ReadableArchive(narrowed, settings, *_FOR_ENRICHMENT)
+    records = batches.as_records(messages.enrich(archive.kept(waiting), scorer))
+    registry = crawl.advance_registry(state, archive, run=len(earlier) + 1)
 
     def write(path: str) -> None:
         side_by_side(
@@ -101,3 +106,10 @@ def resume_collection(
 
     saved = folders.append(spark, folder, write)
     return spark.read.schema(registry.schema).parquet(f"{saved}/registry")
+
+
+def resumed_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records in the batches of all resumed runs, each with the number of its ``run``."""
+    records = batches.read_batches(spark, f"{output_dir}/{_RESUMED}")
+    run = F.regexp_extract("file_name", r"/run-(\d+)/messages/[^/]*\z", 1)
+    return records.withColumn("run", run.cast("int"))

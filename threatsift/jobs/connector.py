@@ -18,12 +18,12 @@ from threatsift.sources.output_tables import AppendTable, KeyedTable, publish_ta
 _OUTBOX_SCHEMA = """
     connector_id long, channel_id long, message_id long, channel string, name string,
     description string, valid_from timestamp, confidence int, indicator_id string,
-    bundle_id string, bundle_json string"""
+    bundle_id string, bundle_json string, posted_second long"""
 
 
 def outbox(spark: SparkSession, folder: str) -> AppendTable:
     """The outbox, which holds each version of a connector's message once."""
-    return AppendTable(spark, folder, _OUTBOX_SCHEMA, ["bundle_id"])
+    return AppendTable(spark, folder, _OUTBOX_SCHEMA, ["posted_second", "bundle_id"])
 
 
 def cursors(spark: SparkSession, folder: str) -> KeyedTable:
@@ -50,7 +50,7 @@ def run_poll(
     current = settings.join(saved, "connector_id", "left").withColumn(
         "last_run", F.expr("nvl(saved_run, last_run)")
     )
-    due = connectors.deliveries(connectors.latest_subscribed(fetches, current), current)
+    due = connectors.deliveries(connectors.latest_subscribed(fetches, current, "text"), current)
     added = outbox(spark, outbox_dir).append_missing(connectors.message_bundles(due, producer))
     state.upsert(
         settings.selectExpr("connector_id", f"{int(as_utc(run_time).timestamp())}L AS last_run")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.stix import stix_id, to_stix_json
 from threatsift.functions.text import strip
-from threatsift.operators.directory import ChannelDirectory
 from threatsift.operators.messages import MESSAGE_KEY, handle, latest_fetch, messages_since
+from threatsift.operators.narrowing import having_keys, key_table
 from threatsift.operators.stix import Producer
+from threatsift.sources.scratch import materialize
 
 DEFAULT_CONFIDENCE = 75
 PLATFORM_SCORE = 75
@@ -34,9 +35,34 @@ def subscriptions(connectors: DataFrame) -> DataFrame:
     )
 
 
-def latest_subscribed(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
-    """The latest fetches that a connector could be due; other channels are not shuffled."""
-    return latest_fetch(ChannelDirectory(fetches).narrowed_to(subscriptions(connectors)))
+def after_cursors(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
+    """The fetches that are newer than the cursor of some connector that lists their channel.
+
+    The earliest cursor is a literal in the scan, so old row groups are skipped. Older messages are
+    read only while a connector has no cursor, and then only its channels are kept.
+    """
+    cursor = F.expr("IF(bool_or(nvl(last_run, 0) = 0), NULL, min(last_run)) AS since")
+    cursors = key_table(subscriptions(connectors).groupBy("handle").agg(cursor))
+    earliest, unread = cursors.selectExpr("min(since)", "count_if(since IS NULL)").first()
+    named = fetches.select("*", handle())
+    whole = named.join(cursors.where("since IS NULL"), "handle")
+    if earliest is None:
+        return whole.drop("handle", "since")
+    recent = messages_since(named, earliest).join(cursors.where("since IS NOT NULL"), "handle")
+    new = messages_since(recent, F.col("since"))
+    return (new.union(whole) if unread else new).drop("handle", "since")
+
+
+def latest_subscribed(fetches: DataFrame, connectors: DataFrame, *columns: str) -> DataFrame:
+    """The latest fetches that a connector could be due, with these further columns.
+
+    A later fetch may have another time or handle, so it is looked for in the whole archive, but by
+    the key columns alone.
+    """
+    new = materialize(latest_fetch(after_cursors(fetches, connectors), "channel", "ts", *columns))
+    versions = having_keys(fetches.select(*MESSAGE_KEY, "fetched_at"), new.select(*MESSAGE_KEY))
+    last = versions.groupBy(*MESSAGE_KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    return new.join(last, last.columns, "left_semi")
 
 
 def backlog(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
@@ -55,14 +81,12 @@ def backlog(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
 
 
 def deliveries(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
-    """Each distinct version of a message that a connector is due, identified by ``bundle_id``."""
-    versions = _due(fetches, connectors).groupBy(
-        "connector_id", "confidence", *MESSAGE_KEY, F.expr("handle AS channel"), "ts", "text"
+    """Each fetch for every connector that is due it. Equal versions have the same ``bundle_id``."""
+    due = _due(fetches, connectors).selectExpr(
+        "connector_id", "confidence", *MESSAGE_KEY, "handle AS channel", "ts", "text", "fetched_at"
     )
     content = F.expr("to_json(struct(unix_micros(ts), channel, text))")
-    return versions.agg(F.expr("min(fetched_at) AS fetched_at")).withColumn(
-        "bundle_id", stix_id("bundle", "connector_id", *MESSAGE_KEY, content)
-    )
+    return due.withColumn("bundle_id", stix_id("bundle", "connector_id", *MESSAGE_KEY, content))
 
 
 def message_indicators(
@@ -124,6 +148,8 @@ def message_bundles(
         "indicator_id",
         "bundle_id",
         bundle.alias("bundle_json"),
+        # Unlike a timestamp, this has Parquet statistics under any session's settings.
+        F.expr("nvl(unix_seconds(ts), 0) AS posted_second"),
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from threatsift.functions.links import LINK_HOSTS, link_handle, mentioned_handles
 from threatsift.operators import messages
 from threatsift.operators.dataset import append_by_name
-from threatsift.operators.directory import ChannelDirectory
-from threatsift.operators.keywords import Keywords, mask_irrelevant
+from threatsift.operators.directory import ChannelDirectory, with_holdings
+from threatsift.operators.keywords import Keywords, with_match_flag
 from threatsift.sources.scratch import materialize, materialize_counted
 
 
@@ -45,35 +45,48 @@ def channel_history(fetches: DataFrame, channels: DataFrame) -> DataFrame:
     return named.join(channels, "handle", "left_semi").drop("handle")
 
 
-def kept_messages(
-    directory: ChannelDirectory, channels: DataFrame, settings: CrawlSettings, *columns: str
-) -> DataFrame:
-    """What a crawl keeps of some channels: the keyword matches among their newest messages.
+class ReadableArchive:
+    """What a crawl would keep of each channel: the keyword matches among its newest messages.
 
-    Each has ``channel_name``, ``ts``, its ``mentions``, the given columns of its fetch, and all
-    columns of its row in ``channels``.
+    This takes two passes over the archive, however deep a crawl then goes. The first ranks keys
+    and times, and the second searches only the texts that are new enough.
     """
-    latest = messages.latest_fetch(
-        mask_irrelevant(directory.narrowed_to(channels), settings.keywords),
-        "is_match",
-        "ts",
-        messages.handle(),
-        messages.channel_name(),
-        mentioned_handles("text", settings.hosts).alias("mentions"),
-        *columns,
-    )
-    newest = messages.newest_per_channel(latest, settings.message_depth)
-    return newest.where("is_match").drop("is_match", "recency").join(channels, "handle")
+
+    def __init__(self, fetches: DataFrame, settings: CrawlSettings, *columns: str) -> None:
+        self._latest = materialize(messages.latest_fetch(fetches, "ts", messages.handle()))
+        limit = messages.DepthLimit(self._latest, settings.message_depth)
+        flagged = with_match_flag(limit.candidates(fetches), settings.keywords)
+        described = flagged.where("is_match").select(
+            *messages.FETCH_KEY,
+            "ts",
+            messages.handle(),
+            messages.channel_name(),
+            mentioned_handles("text", settings.hosts).alias("mentions"),
+            *columns,
+        )
+        self._kept = materialize(limit.apply(described).drop("recency"))
+
+    def kept(self, channels: DataFrame) -> DataFrame:
+        """The kept messages of some channels.
+
+        Each has ``channel_name``, ``ts``, its ``mentions``, the chosen columns of its fetch, and
+        all columns of its row in ``channels``.
+        """
+        return self._kept.join(channels, "handle")
+
+    def resolve(self, channels: DataFrame) -> DataFrame:
+        """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``."""
+        return with_holdings(channels, self._latest)
 
 
 def collect(
     fetches: DataFrame, links: DataFrame, settings: CrawlSettings, *columns: str
 ) -> DataFrame:
-    """The :func:`kept_messages` of the channels that a crawl from ``links`` reads.
+    """The kept messages of the channels that a crawl from ``links`` reads.
 
     Each has its channel's ``depth`` and, as ``affiliated_channel``, the channel that led there.
     """
-    _, kept = _walk(ChannelDirectory(fetches), links, settings, *columns)
+    _, kept = _walk(ReadableArchive(fetches, settings, *columns), links, settings)
     return kept.withColumnRenamed("source_title", "affiliated_channel")
 
 
@@ -82,10 +95,10 @@ def discover(fetches: DataFrame, links: DataFrame, settings: CrawlSettings) -> D
 
     ``source_title`` names the channel of the previous ``depth`` that mentioned the handle last.
     """
-    directory, last = ChannelDirectory(fetches), settings.channel_depth
-    read, kept = _walk(directory, links, settings)
+    archive, last = ReadableArchive(fetches, settings), settings.channel_depth
+    read, kept = _walk(archive, links, settings)
     beyond = _new_mentions(kept.where(f"depth = {last - 1}"), read).withColumn("depth", F.lit(last))
-    return directory.resolve(read.unionByName(materialize(beyond))).selectExpr(
+    return archive.resolve(read.unionByName(beyond)).selectExpr(
         "handle", "depth", "resolved", f"resolved AND depth < {last} AS was_read", "source_title"
     )
 
@@ -115,53 +128,53 @@ def frontier(channels: DataFrame, fetches: DataFrame) -> DataFrame:
     return resolved.withColumn("is_next", F.col("handle") == first)
 
 
-def merge_registries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The handles of both: ``processed`` if either says so, and preferring the second's title."""
-    later = second.selectExpr("handle", "processed AS done", "source_title AS title")
-    return first.join(later, "handle", "full").selectExpr(
+def starting_state(channels: DataFrame) -> DataFrame:
+    """A :func:`registry` in the form that :func:`advance_registry` carries from run to run."""
+    return channels.selectExpr(
         "handle",
-        "greatest(processed, done) AS processed",
-        "nvl(title, source_title) AS source_title",
+        "IF(processed, 'done_before', 'pending') AS status",
+        "0L AS messages",
+        "processed",
+        "source_title",
+        "0 AS found_run",
+        "int(NULL) AS taken_run",
     )
 
 
-def advance_registry(
-    channels: DataFrame, collected: DataFrame, directory: ChannelDirectory
-) -> DataFrame:
-    """The registry after all its waiting channels were read and gave the ``collected`` messages."""
+def advance_registry(state: DataFrame, archive: ReadableArchive, run: int) -> DataFrame:
+    """The state after run number ``run`` has read all its waiting channels."""
+    waiting = state.where("NOT processed").select("handle", "source_title", "found_run")
+    collected = archive.kept(waiting.select("handle"))
     counts = collected.groupBy("handle").agg(F.expr("count(*) AS collected"))
-    tried = directory.resolve(channels.where("NOT processed").select("handle"))
-    known = (
-        channels.join(tried, "handle", "left")
+    taken = (
+        archive.resolve(waiting)
         .join(counts, "handle", "left")
         .selectExpr(
-            "handle",
-            "IF(processed, 'done_before', IF(resolved, 'read', 'unknown')) AS status",
+            *waiting.columns,
+            "IF(resolved, 'read', 'unknown') AS status",
             "nvl(collected, 0) AS messages",
             "true AS processed",
-            "source_title",
+            f"{run} AS taken_run",
         )
     )
-    new = _new_mentions(collected, channels)
-    return known.union(new.selectExpr("handle", "'pending'", "0L", "false", "source_title"))
+    new = starting_state(_new_mentions(collected, state).withColumn("processed", F.lit(False)))
+    return append_by_name(state.where("processed"), taken, new.withColumn("found_run", F.lit(run)))
 
 
 def _walk(
-    directory: ChannelDirectory, links: DataFrame, settings: CrawlSettings, *columns: str
+    archive: ReadableArchive, links: DataFrame, settings: CrawlSettings
 ) -> tuple[DataFrame, DataFrame]:
     """Read level after level, each handle once; return those handles and their kept messages."""
     seeds = valid_handles(links, settings.hosts)
-    read = materialize(seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title"))
-    kept = [kept_messages(directory, read, settings, *columns)]
+    level = materialize(seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title"))
+    read = level
     for depth in range(1, settings.channel_depth):
-        kept[-1] = materialize(kept[-1])
-        new = _new_mentions(kept[-1], read).withColumn("depth", F.lit(depth))
+        new = _new_mentions(archive.kept(level), read).withColumn("depth", F.lit(depth))
         level, size = materialize_counted(new)
         if not size:
             break
         read = read.unionByName(level)
-        kept.append(kept_messages(directory, level, settings, *columns))
-    return read, append_by_name(*kept)
+    return read, archive.kept(read)
 
 
 def _new_mentions(kept: DataFrame, known: DataFrame) -> DataFrame:

@@ -38,15 +38,18 @@ class ChannelDirectory:
         return self._fetches.join(F.broadcast(ids), "channel_id", "left_semi")
 
     def resolve(self, channels: DataFrame) -> DataFrame:
-        """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``."""
-        holdings = (
-            latest_fetch(self.narrowed_to(channels), handle(), "ts")
-            .groupBy("handle")
-            .agg(F.expr("count(*) AS messages"), F.expr("max(ts) AS newest"))
-        )
-        return channels.join(holdings, "handle", "left").selectExpr(
-            *channels.columns,
-            "messages IS NOT NULL AS resolved",
-            "nvl(messages, 0) AS messages",
-            "newest",
-        )
+        """:func:`with_holdings`, which only the channels in question are shuffled for."""
+        return with_holdings(channels, latest_fetch(self.narrowed_to(channels), handle(), "ts"))
+
+
+def with_holdings(channels: DataFrame, latest: DataFrame) -> DataFrame:
+    """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``."""
+    holdings = latest.groupBy("handle").agg(
+        F.expr("count(*) AS messages"), F.expr("max(ts) AS newest")
+    )
+    return channels.join(holdings, "handle", "left").selectExpr(
+        *channels.columns,
+        "messages IS NOT NULL AS resolved",
+        "nvl(messages, 0) AS messages",
+        "newest",
+    )

@@ -13,8 +13,10 @@ from threatsift.functions.indicators import collection_lists
 from threatsift.functions.packing import pack_list
 from threatsift.functions.times import stored_time_text
 from threatsift.operators.keywords import Keywords, mask_irrelevant
+from threatsift.operators.narrowing import key_table
 from threatsift.operators.ordering import top_per_group
 from threatsift.operators.scoring import Scorer
+from threatsift.sources.scratch import materialize
 
 MESSAGE_KEY = ("channel_id", "message_id")
 FETCH_KEY = (*MESSAGE_KEY, "fetched_at")
@@ -66,6 +68,30 @@ def newest_per_channel(messages: DataFrame, depth: int) -> DataFrame:
     return top_per_group(messages, ["channel_id"], newest_first, depth, "recency", "message_id")
 
 
+class DepthLimit:
+    """Each channel's ``depth`` newest messages, chosen by keys and times before any text is read.
+
+    ``latest`` has the fetch key and ``ts`` of every message's latest fetch.
+    """
+
+    def __init__(self, latest: DataFrame, depth: int) -> None:
+        self._chosen = materialize(newest_per_channel(latest.select(*FETCH_KEY, "ts"), depth))
+
+    def candidates(self, fetches: DataFrame) -> DataFrame:
+        """The fetches that are no older than their channel's oldest chosen message."""
+        oldest = key_table(self._chosen.groupBy("channel_id").agg(F.min("ts").alias("oldest_ts")))
+        recent = fetches.join(oldest, "channel_id").where("ts IS NULL OR ts >= oldest_ts")
+        return recent.drop("oldest_ts")
+
+    def apply(self, candidates: DataFrame) -> DataFrame:
+        """The chosen ones among some candidates, each once and with its ``recency``."""
+        chosen = latest_fetch(candidates).join(
+            self._chosen.selectExpr(*MESSAGE_KEY, "fetched_at AS chosen_at", "recency"),
+            list(MESSAGE_KEY),
+        )
+        return chosen.where("fetched_at >= chosen_at").drop("chosen_at")
+
+
 def messages_since(messages: DataFrame, cursor: Column | int | None) -> DataFrame:
     """The messages posted strictly after a cursor in epoch seconds; all if it is null or 0."""
     seconds = F.nullif(F.lit(cursor).cast("long"), F.lit(0))

@@ -8,6 +8,7 @@ from threatsift.jobs import collection
 from threatsift.operators import crawl, messages
 from threatsift.operators.keywords import keyword_matches
 from threatsift.operators.messages import BASE_COLUMNS, FETCH_KEY, LIST_COLUMNS, MESSAGE_KEY
+from threatsift.operators.narrowing import key_table
 from threatsift.operators.scoring import SCORES
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
@@ -23,8 +24,9 @@ def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_channel(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
     """The newest messages of every channel, as the depth limit takes them before any filter."""
-    latest = messages.latest_fetch(Inputs(spark, data_dir).fetches(), "channel", "ts", "text")
-    newest = messages.newest_per_channel(latest, depth)
+    fetches = Inputs(spark, data_dir).table("raw_messages")
+    limit = messages.DepthLimit(messages.latest_fetch(fetches, "ts"), depth)
+    newest = limit.apply(limit.candidates(fetches))
     return newest.select(*MESSAGE_KEY, "recency", "channel", "ts", "text")
 
 
@@ -93,6 +95,21 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.select("handle", "status", "messages")
 
 
+def resume_collection_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the logged crawl in two runs, and show the final registry and the batches' sizes."""
+    inputs = Inputs(spark, data_dir)
+    folder, settings = inputs.output("collection"), inputs.crawl_settings()
+    arguments = inputs.fetches(), inputs.table("crawl_log"), settings, inputs.security_scorer()
+    collection.resume_collection(*arguments, folder)
+    registry = collection.resume_collection(*arguments, folder)
+    written = collection.resumed_records(spark, folder).groupBy("run").count()
+    sizes = key_table(written.toDF("taken_run", "run_records"))
+    return registry.join(sizes, "taken_run", "left").selectExpr(
+        *("handle", "status", "found_run", "taken_run", "messages"),
+        "nvl2(taken_run, nvl(run_records, 0), NULL) AS run_records",
+    )
+
+
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored dataset by its own scores and lists, and save that as a JSON report."""
     inputs = Inputs(spark, data_dir)

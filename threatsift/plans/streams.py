@@ -25,7 +25,7 @@ def stream_connector_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = delivery.run_connectors(
         inputs.fetch_stream(), inputs.table("connectors"), inputs.output("stream")
     )
-    return sent.drop("bundle_id", "bundle_json")
+    return sent.drop("bundle_id", "bundle_json", "posted_second")
 
 
 def stream_batch_folder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ are split by expressions instead. Files with one known layout are read by the CS
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.packing import pack_scores
@@ -32,6 +32,7 @@ RECORD_COLUMNS = tuple(HEADERS)
 BASE_HEADERS = ("Message", "Channel Name", "Affiliated Channel", "Date", "Sender ID")
 
 FILE_PATTERN = "*.csv"
+DATASET_FILE = "complete_dataset.csv"
 
 _TYPES = dict.fromkeys(RECORD_COLUMNS, "string") | {"compound": "double"}
 _DIALECT = {
@@ -121,10 +122,22 @@ def audit(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all readable CSV files at or below ``path``, each with its ``file_name``."""
-    files = whole_files.read_files(spark, path, FILE_PATTERN)
-    return to_records(parse_files(files.drop("saved_at")))
+def is_dataset_file() -> Column:
+    """Whether ``file_name`` belongs to a consolidated dataset, which only repeats the batches."""
+    return F.col("file_name").rlike(rf"/(?:dataset/version-\d+|\Q{DATASET_FILE}\E)(?:/[^/]+)?\z")
+
+
+def batch_files(
+    spark: SparkSession, path: str, pattern: str = FILE_PATTERN, with_empty: bool = False
+) -> DataFrame:
+    """``file_name`` and ``content`` of the matching files at or below ``path``, but no dataset."""
+    files = whole_files.read_files(spark, path, pattern, with_empty)
+    return files.where(~is_dataset_file()).drop("saved_at")
+
+
+def read_batches(spark: SparkSession, path: str, pattern: str = FILE_PATTERN) -> DataFrame:
+    """The records of all readable :func:`batch_files`, each with its ``file_name``."""
+    return to_records(parse_files(batch_files(spark, path, pattern)))
 
 
 def as_records(enriched: DataFrame) -> DataFrame:

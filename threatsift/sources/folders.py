@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, as in the names of the files that Spark reads."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString().replace(":///", ":/")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -90,6 +96,11 @@ def append(spark: SparkSession, folder: str, write: Writer) -> str:
     return _write_next(spark, folder, _RUN, write)
 
 
+def run_name(number: int) -> str:
+    """The name of the run that :func:`append` writes as the given one, from 1."""
+    return f"{_RUN}{number:08d}"
+
+
 def runs(spark: SparkSession, folder: str) -> list[str]:
     """The paths of all appended runs, oldest first."""
     return _numbered(spark, folder, _RUN)

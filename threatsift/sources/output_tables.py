@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatsift.sources import folders
 from threatsift.sources.scratch import materialize
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+_MAX_LISTED_VALUES = 500
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +33,8 @@ class KeyedTable:
     """A table with one row per non-null key.
 
     A commit writes only the rows that changed, as one folder that appears all at once. Readers
-    lay the changes over the last snapshot. After ``snapshot_every`` commits a new snapshot is
-    written, and the folders before the previous one are no longer needed.
+    lay the changes over the last snapshot. After ``snapshot_every`` commits the changes are merged:
+    into a new snapshot if they have reached half its size, and otherwise only with each other.
     """
 
     spark: SparkSession
@@ -53,11 +54,8 @@ class KeyedTable:
             return _empty(self.spark, self.schema)
         if not changes:
             return self._load(base)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit_path"))
-        changed = self._load(*changes).withColumn("commit_path", F.col("_metadata.file_path"))
-        latest = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        untouched = self._load(base).join(changed, list(self.keys), "left_anti")
-        return latest.drop("commit_path", "age").unionByName(untouched)
+        untouched = self._load(base).join(self._load(*changes), list(self.keys), "left_anti")
+        return self._latest(changes).unionByName(untouched)
 
     def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add ``stored``: the table's row with the same key, or null."""
@@ -73,15 +71,26 @@ class KeyedTable:
         """
         if commit is None:
             commit = max((number for number, _ in self._commits()), default=-1) + 1
-        written = folders.write_once(
-            self.spark, self.path, _name(commit, _CHANGES), changes.write.parquet
-        )
-        if len(self._needed(commit + 1)) > self.snapshot_every:
-            folders.write_once(
-                self.spark, self.path, _name(commit, _SNAPSHOT), self.read(commit + 1).write.parquet
-            )
+        written = self._write(changes, commit, _CHANGES)
+        needed = self._needed(commit + 1)
+        if len(needed) > self.snapshot_every:
+            sizes = [folders.size_in_bytes(self.spark, f"{self.path}/{name}") for name in needed]
+            if 2 * sum(sizes[1:]) >= sizes[0]:
+                self._write(self.read(commit + 1), commit, _SNAPSHOT)
+            else:
+                self._write(self._latest(needed[1:]), commit, _MERGED)
         return self.spark.read.schema(changes.schema).parquet(written)
 
+    def _write(self, rows: DataFrame, commit: int, kind: str) -> str:
+        in_order = rows.sortWithinPartitions(*self.keys)
+        return folders.write_once(self.spark, self.path, _name(commit, kind), in_order.write.parquet)
+
+    def _latest(self, changes: list[str]) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit_path"))
+        changed = self._load(*changes).withColumn("commit_path", F.col("_metadata.file_path"))
+        latest = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return latest.drop("commit_path", "age")
+
     def _commits(self) -> list[tuple[int, str]]:
         parts = (name.split(".") for name in folders.children(self.spark, self.path))
         return [(int(number), kind) for number, kind in parts]
@@ -92,7 +101,9 @@ class KeyedTable:
             (number, kind) for number, kind in self._commits() if before is None or number < before
         ]
         start = max((n for n, (_, kind) in enumerate(commits) if kind == _SNAPSHOT), default=0)
-        return [_name(*commit) for commit in commits[start:]]
+        merged = max((n for n, (_, kind) in enumerate(commits) if kind == _MERGED), default=0)
+        needed = commits[start : start + 1] + commits[max(start + 1, merged) :]
+        return [_name(*commit) for commit in needed]
 
     def _load(self, *names: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(
@@ -102,7 +113,10 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows, one run at a time, and never takes the same key twice."""
+    """A table that only grows, one run at a time, and never takes the same key twice.
+
+    The first key column should tell runs apart, as a time does; earlier runs are then skipped.
+    """
 
     spark: SparkSession
     path: str
@@ -132,10 +146,20 @@ def _with_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     whether their keys are few enough to broadcast, and then merely scans the table for them.
     """
     rows = materialize(rows)
-    relevant = table.join(rows, list(keys), "left_semi").selectExpr(*keys, "struct(*) AS stored")
+    near = table.where(_covering_filter(rows, keys[0]))
+    relevant = near.join(rows, list(keys), "left_semi").selectExpr(*keys, "struct(*) AS stored")
     return rows.join(relevant, list(keys), "left").select(*rows.columns, "stored")
 
 
+def _covering_filter(rows: DataFrame, key: str) -> Column:
+    """Literals that cover the rows' values of a key, by which Parquet skips groups and pages."""
+    values = rows.select(key).distinct()
+    listed = values.limit(_MAX_LISTED_VALUES + 1).toArrow()[key].to_pylist()
+    if len(listed) <= _MAX_LISTED_VALUES:
+        return F.col(key).isin(listed)
+    return F.col(key).between(*values.agg(F.min(key), F.max(key)).toArrow().to_pylist()[0].values())
+
+
 def _name(commit: int, kind: str) -> str:
     return f"{commit:010d}.{kind}"
 

@@ -5,6 +5,7 @@ Batches and reports are accepted or skipped as a whole, so they are read one fil
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -20,6 +21,9 @@ from threatsift.sources import folders
 # By default a stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# Opening a file takes about as long as parsing this much of it.
+OPEN_COST_BYTES = 64 * 1024
+
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -29,12 +33,17 @@ def read_files(spark: SparkSession, path: str, pattern: str, with_empty: bool =
     Spark never opens a file of zero bytes; ``with_empty`` adds those from its listing.
     """
     raw = spark.read.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern))
-    files = _as_text(raw)
-    if with_empty:
-        listing = spark.createDataFrame(pa.table({"path": pa.array(raw.inputFiles(), pa.string())}))
-        empty = listing.select(_file_name("path")).join(_in_full_tasks(files), "file_name", "anti")
-        files = files.union(empty.selectExpr("file_name", "NULL", "''"))
-    return _in_full_tasks(files)
+    tasks = _task_count(raw)
+    files = _as_text(raw).coalesce(tasks)
+    if not with_empty:
+        return files
+    empty = _listing(raw).select(_file_name("value")).join(files, "file_name", "anti")
+    return files.union(empty.selectExpr("file_name", "NULL", "''"))
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of files that a DataFrame reads, from the index that Spark has made of them."""
+    return len(scan._jdf.inputFiles())
 
 
 def stream_files(
@@ -43,10 +52,10 @@ def stream_files(
     """:func:`read_files` as a stream, in which each file appears once."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     raw = reader.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern))
-    return _in_full_tasks(_as_text(raw))
+    return _as_text(raw)
 
 
-def write_files(files: DataFrame, folder: str, id_column: str, extension: str) -> None:
+def write_files(files: DataFrame, folder: str, id_column: str, extension: str | Column) -> None:
     """Write each row's ``content``, byte for byte, as ``<folder>/<id>.<extension>``.
 
     Spark's own writers can neither name a file nor leave out the last newline, so the tasks write
@@ -57,12 +66,13 @@ def write_files(files: DataFrame, folder: str, id_column: str, extension: str) -
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
         for batch in batches:
-            for file_id, content in zip(*batch.to_pydict().values()):
-                with file_system.open_output_stream(f"{base}/{file_id:d}.{extension}") as file:
+            for file_id, ending, content in zip(*batch.to_pydict().values()):
+                path = f"{base}/{file_id:d}.{re.sub(r'[^-.\w]', '-', ending, flags=re.ASCII)}"
+                with file_system.open_output_stream(path, compression=None) as file:
                     file.write(content)
             yield batch.select([id_column])
 
-    contents = files.selectExpr(id_column, "binary(content)")
+    contents = files.select(id_column, F.lit(extension).alias("ending"), F.expr("binary(content)"))
     contents.mapInArrow(write, f"{id_column} long").write.format("noop").mode("append").save()
 
 
@@ -75,11 +85,21 @@ def _search(pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
 
 
-def _in_full_tasks(files: DataFrame) -> DataFrame:
-    """Spark starts a task for every 32 small files, which costs far more than parsing them."""
-    spark = files.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.coalesce(max(configured, spark.sparkContext.defaultParallelism))
+def _task_count(raw: DataFrame) -> int:
+    """One task per full partition of bytes. Spark would start one for every 32 small files."""
+    spark = raw.sparkSession
+    size = int(raw._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    needed = (size + OPEN_COST_BYTES * file_count(raw)) // per_task + 1
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def _listing(raw: DataFrame) -> DataFrame:
+    """The paths in Spark's own index of a scan, handed to the tasks without passing Python."""
+    spark = raw.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(raw._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings).toDF(), spark)
 
 
 def _as_text(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bursts of threat-related posting, detected as messages arrive.
 
-Without a watermark, Spark's session windows would rewrite every session in every batch. Here a
-batch writes only the bursts that its new posts start, extend or join.
+Without a watermark, Spark's session windows would rewrite every session in every batch. But posts
+within one slot of the gap's length always share a burst, so the stream only keeps the slots up to
+date, touching just those that get a post. Bursts are runs of slots, joined when the table is read.
 """
 
 from __future__ import annotations
@@ -13,12 +14,7 @@ from pyspark.sql import functions as F
 
 from threatsift.operators.keywords import Keywords, keyword_matches
 from threatsift.operators.messages import MESSAGE_KEY
-from threatsift.sources.output_tables import KeyedTable
-from threatsift.streaming.runner import run_stream
-
-_POST_KEY = [*MESSAGE_KEY, "ts"]
-_POSTS = "channel_id long, message_id long, ts timestamp"
-_BURSTS = "channel_id long, burst_start timestamp, burst_end timestamp, posts long"
+from threatsift.streaming.trackers import keep_table
 
 
 def track_bursts(
@@ -30,55 +26,23 @@ def track_bursts(
     interval: str | None = None,
 ) -> DataFrame:
     """Each channel's runs of ``min_posts`` or more keyword matches, at most ``max_gap`` apart."""
-    spark = fetches.sparkSession
-    seen = KeyedTable(spark, f"{output_dir}/posts", _POSTS, _POST_KEY)
-    bursts = KeyedTable(spark, f"{output_dir}/table", _BURSTS, ["channel_id", "burst_start"])
     gap = max_gap // timedelta(microseconds=1)
-
-    def commit(arrived: DataFrame, number: int) -> None:
-        posts = keyword_matches(arrived, keywords).select(*_POST_KEY).distinct()
-        unseen = seen.lookup(posts, before=number).where("stored IS NULL")
-        new = seen.upsert(unseen.drop("stored"), number)
-        earlier = bursts.read(before=number).where("posts > 0")
-        touched = earlier.join(new.select("channel_id").distinct(), "channel_id", "left_semi")
-        bursts.upsert(_changed_bursts(touched, new, gap), number)
-
-    run_stream(fetches, output_dir, commit, interval)
-    return bursts.read().where(f"posts >= {max(min_posts, 1)}")
-
-
-def _changed_bursts(earlier: DataFrame, new_posts: DataFrame, gap: int) -> DataFrame:
-    """The bursts that new posts change. One that was absorbed by another is left with 0 posts.
-
-    Posts within one slot of the gap's length always share a burst. They are added up first, so a
-    channel's window is bounded by the calendar however much the channel posts.
-    """
+    posts = keyword_matches(fetches, keywords).select(*MESSAGE_KEY, "ts").dropDuplicates()
     slot = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {gap + 1}) AS slot")
-    slots = new_posts.groupBy("channel_id", slot).agg(
-        F.expr("min(ts) AS burst_start"),
-        F.expr("max(ts) AS burst_end"),
-        F.expr("count(*) AS posts"),
-        F.expr("true AS is_new"),
-    )
-    in_order = "PARTITION BY channel_id ORDER BY burst_start, is_new"
-    reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    continues = f"unix_micros(burst_start) - unix_micros({reached}) <= {gap}"
-    merged = (
-        slots.drop("slot")
-        .union(earlier.selectExpr("*", "false"))
-        .selectExpr("*", f"IF({continues}, NULL, burst_start) AS opening")
-        .selectExpr("*", f"max(opening) OVER ({in_order}) AS merged_start")
-    )
-    shares = merged.selectExpr(
-        "channel_id",
-        "burst_end",
-        """stack(2, merged_start, posts, is_new,
-                    burst_start, 0L, NOT is_new AND burst_start != merged_start)
-           AS (burst_start, posts, is_changed)""",
+    slots = posts.groupBy("channel_id", slot).agg(
+        F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS posts")
     )
-    totals = shares.groupBy("channel_id", "burst_start").agg(
-        F.expr("max(burst_end) AS burst_end"),
-        F.expr("sum(posts) AS posts"),
-        F.expr("bool_or(is_changed) AS is_changed"),
+    table = keep_table(slots, ["channel_id", "slot"], output_dir, interval)
+    return _joined(table, gap).where(f"posts >= {min_posts}")
+
+
+def _joined(slots: DataFrame, gap: int) -> DataFrame:
+    """A channel's window is bounded by the calendar, however much the channel posts."""
+    in_order = "OVER (PARTITION BY channel_id ORDER BY slot)"
+    continues = f"unix_micros(first_ts) - unix_micros(lag(last_ts) {in_order}) <= {gap}"
+    return (
+        slots.selectExpr("*", f"IF({continues}, NULL, first_ts) AS opening")
+        .selectExpr("*", f"max(opening) {in_order} AS burst_start")
+        .groupBy("channel_id", "burst_start")
+        .agg(F.expr("max(last_ts) AS burst_end"), F.expr("sum(posts) AS posts"))
     )
-    return totals.where("is_changed").drop("is_changed")

@@ -12,7 +12,7 @@ from threatsift.operators.keywords import Keywords, keyword_matches
 from threatsift.operators.scoring import Scorer
 from threatsift.operators.stix import Producer
 from threatsift.sources import batches, folders
-from threatsift.streaming.runner import run_stream
+from threatsift.streaming.runner import replay, run_stream
 
 
 def enrich_to_batches(
@@ -46,14 +46,19 @@ def run_connectors(
     """Put a bundle in ``<output_dir>/outbox`` for each new or edited message; return the outbox.
 
     The cursors in ``settings`` only say where to start. Progress is kept by input file, so a
-    message is delivered however late it arrives. The outbox itself is the memory of what was sent.
+    message is delivered however late it arrives. Spark's state store remembers what was sent, so
+    the outbox is never read to find out.
     """
-    sent = outbox(fetches.sparkSession, f"{output_dir}/outbox")
+    spark, folder = fetches.sparkSession, f"{output_dir}/outbox"
 
-    def commit(arrived: DataFrame, _: int) -> None:
-        sent.append_missing(
-            connectors.message_bundles(connectors.deliveries(arrived, settings), producer)
-        )
+    def commit(unsent: DataFrame, number: int) -> None:
+        run = folders.run_name(number + 1)
+        if folders.exists(spark, f"{folder}/{run}"):
+            replay(unsent)
+        else:
+            bundles = connectors.message_bundles(unsent, producer)
+            folders.write_once(spark, folder, run, bundles.write.parquet)
 
-    run_stream(fetches, output_dir, commit, interval)
-    return sent.read()
+    due = connectors.deliveries(fetches, settings)
+    run_stream(due.dropDuplicates(["bundle_id"]), output_dir, commit, interval)
+    return outbox(spark, folder).read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.sources import scratch
 from threatsift.sources.tables import SCHEMAS
-from threatsift.sources.whole_files import ANY_FILE_AGE
+from threatsift.sources.whole_files import ANY_FILE_AGE, OPEN_COST_BYTES
 
 HOURLY = "1 hour"
 
@@ -55,6 +55,11 @@ def run_stream(
             query.stop()
 
 
+def replay(batch: DataFrame) -> None:
+    """Compute a batch whose output was written before; only then does Spark save its state."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """While a stream runs, fill in some settings that the session leaves open."""
@@ -62,6 +67,8 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # State is never dropped, so it must not live on the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # By default a task gets only 32 small files, which costs far more than parsing them.
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
         # Spark would otherwise start a task for every new file, just to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
             spark.sparkContext.defaultParallelism

@@ -1,25 +1,31 @@
 """Live counts of threat levels per posting hour, corrected when messages are edited.
 
 An edit has to take back what the earlier version added, which a streaming aggregation cannot do.
-So a ledger remembers how each message was last counted, and each batch adds the differences.
+So Spark's state store remembers how each message was last counted, and each batch adds the
+differences. State is kept in pages of consecutive messages, since those tend to arrive together.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from threatsift.functions.levels import LEVEL_COUNTS, LEVELS, collection_level
 from threatsift.functions.times import utc_hour
-from threatsift.operators.keywords import Keywords
-from threatsift.operators.messages import FETCH_KEY, MESSAGE_KEY, latest_scored
+from threatsift.operators.keywords import Keywords, mask_irrelevant
 from threatsift.operators.scoring import Scorer
 from threatsift.sources.output_tables import KeyedTable
+from threatsift.sources.scratch import materialize
 from threatsift.streaming.runner import run_stream
 
-_LEDGER = (
-    "channel_id long, message_id long, fetched_at timestamp, hour_start timestamp, level string"
-)
+_MESSAGES_PER_PAGE = 1_024
+_ENTRY = ("message_id", "fetched", "hour", "level")
+_PAGE = "message_id array<long>, fetched array<long>, hour array<long>, level array<string>"
 _HOURS = "hour_start timestamp, messages long, high long, medium long, low long"
 
 
@@ -31,35 +37,46 @@ def track_hourly_levels(
     interval: str | None = None,
 ) -> DataFrame:
     """Count each message by its latest fetch, if that is a keyword match; return the hours."""
-    spark = fetches.sparkSession
-    ledger = KeyedTable(spark, f"{output_dir}/ledger", _LEDGER, MESSAGE_KEY)
-    hours = KeyedTable(spark, f"{output_dir}/table", _HOURS, ["hour_start"])
+    scored = scorer(mask_irrelevant(fetches, keywords).withColumnRenamed("text", "message"))
+    entries = scored.select(
+        "channel_id",
+        F.expr(f"message_id DIV {_MESSAGES_PER_PAGE} AS page"),
+        "message_id",
+        F.unix_micros("fetched_at").alias("fetched"),
+        F.unix_seconds(utc_hour("ts")).alias("hour"),
+        F.when(F.col("is_match"), collection_level("compound")).otherwise("").alias("level"),
+    )
+    differences = entries.groupBy("channel_id", "page").applyInPandasWithState(
+        _revise, "hour long, level string, messages long", _PAGE, "update", GroupStateTimeout.NoTimeout
+    )
+    hours = KeyedTable(fetches.sparkSession, f"{output_dir}/table", _HOURS, ["hour_start"])
+    by_level = [f"IF(level = '{name}', messages, 0) AS {name.lower()}" for name in LEVELS]
 
-    def commit(arrived: DataFrame, number: int) -> None:
-        counted = latest_scored(arrived, keywords, scorer, "ts").select(
-            *FETCH_KEY,
-            utc_hour("ts").alias("hour_start"),
-            F.when(F.col("is_match"), collection_level("compound")).alias("level"),
-        )
-        compared = ledger.lookup(counted, before=number)
-        newer = compared.where("stored IS NULL OR fetched_at > stored.fetched_at")
-        revisions = ledger.upsert(newer, number)
-        differences = _differences(revisions)
-        earlier = hours.read(before=number).join(differences, "hour_start", "left_semi")
-        hours.upsert(_summed(differences.unionByName(earlier)), number)
+    def commit(signed: DataFrame, number: int) -> None:
+        counts = signed.selectExpr("timestamp_seconds(hour) AS hour_start", "messages", *by_level)
+        changes = materialize(_summed(counts))
+        earlier = hours.read(before=number).join(changes, "hour_start", "left_semi")
+        hours.upsert(_summed(changes.unionByName(earlier)), number)
 
-    run_stream(fetches, output_dir, commit, interval)
+    run_stream(differences, output_dir, commit, interval)
     return hours.read().where("messages > 0")
 
 
-def _differences(revisions: DataFrame) -> DataFrame:
-    """Per hour, what the new ledger rows add less what the ``stored`` ones had added."""
-    signed = revisions.selectExpr("""stack(2,
-        hour_start, level, 1,
-        stored.hour_start, stored.level, -1
-    ) AS (hour_start, level, messages)""")
-    by_level = (f"IF(level = '{name}', messages, 0) AS {name.lower()}" for name in LEVELS)
-    return _summed(signed.where("level IS NOT NULL").selectExpr("*", *by_level))
+def _revise(_: tuple, arrivals: Iterator[pd.DataFrame], page: GroupState) -> Iterator[pd.DataFrame]:
+    """What the newer fetches of one page add to each hour and level, less what they replace."""
+    known = {entry[0]: entry for entry in zip(*page.get)} if page.exists else {}
+    differences = Counter()
+    for chunk in arrivals:
+        for entry in zip(*(chunk[name].tolist() for name in _ENTRY)):
+            stored = known.get(entry[0])
+            if stored is None or entry[1] > stored[1]:
+                known[entry[0]] = entry
+                differences[entry[2:]] += 1
+                if stored:
+                    differences[stored[2:]] -= 1
+    page.update(tuple(map(list, zip(*known.values()))))
+    if rows := [(*cell, change) for cell, change in differences.items() if cell[1] and change]:
+        yield pd.DataFrame(rows, columns=["hour", "level", "messages"])
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from threatsift.operators.indicators import with_indicators
 from threatsift.operators.scoring import Scorer
 from threatsift.sources import batches, whole_files
 from threatsift.sources.output_tables import KeyedTable
-from threatsift.streaming.runner import run_stream
+from threatsift.streaming.runner import replay, run_stream
 
 LATE_SECONDS = 86_400
 
@@ -37,7 +37,7 @@ def track_channel_progress(
         F.expr(f"count_if({delay} > {late_seconds}) AS late_fetches"),
         F.expr(f"max({delay}) AS max_delay_seconds"),
     )
-    return _keep_table(progress, ["channel_id"], output_dir, interval)
+    return keep_table(progress, ["channel_id"], output_dir, interval)
 
 
 def track_new_indicators(
@@ -59,7 +59,7 @@ def track_new_indicators(
     def unknown(rows: DataFrame) -> DataFrame:
         return rows.join(known, F.lower(indicator_pattern()) == F.lower("pattern"), "left_anti")
 
-    return _keep_table(lifetimes, ["kind", "value"], output_dir, interval, unknown)
+    return keep_table(lifetimes, ["kind", "value"], output_dir, interval, unknown)
 
 
 def track_batch_timeline(
@@ -71,26 +71,29 @@ def track_batch_timeline(
 ) -> DataFrame:
     """The daily threat timeline of the CSV batches that land in a folder; each is read once."""
     files = whole_files.stream_files(spark, batches_dir, batches.FILE_PATTERN)
+    files = files.where(~batches.is_dataset_file())
     cleaned = dataset.clean(batches.to_records(batches.parse_files(files)), scorer)
-    return _keep_table(reports.daily_timeline(cleaned), ["day"], output_dir, interval)
+    return keep_table(reports.daily_timeline(cleaned), ["day"], output_dir, interval)
 
 
-def _keep_table(
+def keep_table(
     aggregation: DataFrame,
     keys: Sequence[str],
     output_dir: str,
     interval: str | None,
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """``select`` filters the updated rows. They are one per key, so no join in it can be skewed."""
+    """Run a streaming aggregation, upsert its updated rows, and return the table.
+
+    ``select`` filters the updated rows. They are one per key, so no join in it can be skewed.
+    """
     table = KeyedTable(
         aggregation.sparkSession, f"{output_dir}/table", aggregation.schema.toDDL(), keys
     )
 
     def commit(updated: DataFrame, number: int) -> None:
         if table.has_commit(number):
-            # A replayed batch writes nothing, but Spark saves its state only if it is computed.
-            updated.write.format("noop").mode("append").save()
+            replay(updated)
         else:
             table.upsert(select(updated), number)
 
