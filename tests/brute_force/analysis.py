@@ -1,6 +1,7 @@
 """Cleaning, and the reports made from cleaned records."""
 
 from collections import Counter
+from fnmatch import fnmatchcase
 from statistics import fmean
 
 from tests.brute_force import collection, rules, sharing
@@ -206,3 +207,19 @@ def collect_analyse_export(world):
             confident_indicators=confidences.count(85),
             actors=len({record["channel_name"] for record in records}),
         )
+
+
+def publish_analysed_messages(world):
+    named = [
+        file
+        for file in world.table("batch_files")
+        if fnmatchcase(file["file_name"].rpartition("/")[2], "*_batch_*.csv")
+    ]
+    records = [record for file in named for record in rules.csv_records(file["content"])]
+    rows = list(world.clean(records if named else world.stored))
+    space = VectorSpace(dict(enumerate(row["message"] for row in rows)), world.stop_words)
+    clusters = space.clusters(2)
+    sizes = Counter(cluster for cluster in clusters.values() if cluster >= 0)
+    for number, row in enumerate(rows):
+        kept = pick(row, "ts", "sender_id", "channel_name", "message", "compound", "threat_level")
+        yield kept | rules.joined(row["lists"], " ") | {"cluster_size": sizes.get(clusters[number])}

@@ -1,7 +1,10 @@
 """Exports, batch files, the stored dataset and saved reports."""
 
 import ast
+import re
 from collections import Counter
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 
 from tests.brute_force import rules
 from tests.brute_force.rules import pick
@@ -159,3 +162,37 @@ def report_channel_history(world):
             )
             if name is not None:
                 previous[name] = entry
+
+
+def _readings(text):
+    """The form of a date, and the ways of writing it in ISO 8601, the preferred one first."""
+    if found := re.fullmatch(r"(\d\d)/(\d\d)/(\d{4})( \d\d:\d\d(?::\d\d)?)?", text, re.ASCII):
+        return "slashes", [found.expand(r"\3-\1-\2\4"), found.expand(r"\3-\2-\1\4")]
+    times = {
+        "standard": r" \d\d:\d\d:\d\d",
+        "day": "",
+        "iso": r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?",
+    }
+    for form, time in times.items():
+        if re.fullmatch(r"\d{4}-\d\d-\d\d" + time, text, re.ASCII):
+            return form, [text]
+    return None, []
+
+
+def repair_stored_dates(world):
+    for row in world.stored:
+        form, readings = _readings((row["date_text"] or "").strip())
+        real = []
+        for reading in readings:
+            with suppress(ValueError, OverflowError):
+                moment = datetime.fromisoformat(reading).replace(microsecond=0)
+                moment = moment.replace(tzinfo=moment.tzinfo or UTC)
+                if abs(moment.utcoffset()) <= timedelta(hours=18):
+                    real.append(moment.astimezone(UTC))
+        yield dict(
+            row_id=row["row_id"],
+            date_form=form if real else "unreadable",
+            is_ambiguous=len(set(real)) > 1,
+            ts=real[0] if real else None,
+            repaired_text=str(real[0])[:19] if real else None,
+        )

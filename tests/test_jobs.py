@@ -5,12 +5,14 @@ The messages and damaged files are made up for the tests.
 
 import json
 import re
-from datetime import timedelta
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark import TaskContext
 
-from tests.brute_force import rules
+from tests.brute_force import loading, rules
+from tests.brute_force.world import World
 from tests.odd_rows import HEADER, MD5, START, fetch, line, record
 from tests.support import assert_same_rows, rows_of, table_of, write_tables
 from threatsift import cli
@@ -18,6 +20,7 @@ from threatsift.jobs import analysis, archive, collection, connector, workflow
 from threatsift.operators import crawl, dataset, stix
 from threatsift.operators.crawl import CrawlSettings
 from threatsift.operators.directory import ChannelDirectory
+from threatsift.plans.catalog import QUERIES
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
 from threatsift.sources.output_tables import KeyedTable, read_published
@@ -182,9 +185,56 @@ def test_analysis_names_skipped_files_and_falls_back_on_its_dataset(small, tmp_p
         )
     ]
     assert report["channel_statistics"] == []
+    timeline = rows_of(read_published(small.spark, str(tmp_path / "timeline")))
+    assert timeline == [dict(day=date(2024, 1, 2), messages=1, mean_compound=-0.7184)]
     assert analyse(small, tmp_path / "nowhere", tmp_path) == [figures | {"files_skipped": 0}]
 
 
+def test_a_dataset_beside_the_batches_is_not_counted_again(small, tmp_path):
+    def loaded(folder, **options):
+        return analyse(small, folder, tmp_path / "out", **options)[0]["rows_loaded"]
+
+    cli.main(["collect", "--data", small.data_dir, "--output", str(tmp_path / "own")], small.spark)
+    assert loaded(tmp_path / "own") == 6
+
+    flat = tmp_path / "a flat folder"
+    flat.mkdir()
+    for name in ("messages_batch_1.csv", batches.DATASET_FILE, "all.csv"):
+        (flat / name).write_text("Date,Message\n2024-01-02 03:04:05,breach\n")
+    assert loaded(flat, fallback_dataset=str(flat / "all.csv")) == 1
+
+
+def test_published_messages_keep_their_keys_and_agree_with_the_cluster_sizes(small, tmp_path):
+    def publish(pattern):
+        arguments = str(tmp_path / "in"), str(tmp_path), small.base_scorer(), small.table("stop_words")
+        return rows_of(analysis.publish_messages(small.spark, *arguments, pattern).drop(*lists))
+
+    lists, texts = ("urls", "ips", "hashes"), ["breach"] * 3 + ["some words"] * 2 + ["alone"]
+    (tmp_path / "in").mkdir()
+    for name in ("a_batch_1.csv", batches.DATASET_FILE):
+        lines = "".join(f"2024-01-02 03:04:05,{text}\n" for text in texts)
+        (tmp_path / "in" / name).write_text(f"Date,Message\n{lines}")
+    from_batches, from_dataset = publish("*_batch_*.csv"), publish("none")
+    assert_same_rows(from_dataset, from_batches)
+    assert len({row["message_key"] for row in from_batches}) == len(texts)
+    sizes = read_published(small.spark, str(tmp_path / "clusters")).select("cluster", "messages")
+    assert dict(sizes.collect()) == Counter(row["cluster"] for row in from_batches)
+
+
+def test_repaired_dates_load_and_the_dropped_ones_are_reported(spark, tmp_path, caplog):
+    readable = ["2024-02-29\n", "2024-01-02T03:04:05.9-00:30", "13/01/2024 10:00", "01/02/2024"]
+    unreadable = [None, "2024-01-02T03:04+18:01", "0001-01-01 00:00+01:00", "2024-01-02 24:00"]
+    rows = [record(n, date_text=text) for n, text in enumerate(readable + unreadable)]
+    world = World(write_tables(tmp_path, stored_messages=rows))
+    readings = analysis.repair_dates(table_of(spark, "stored_messages", rows), str(tmp_path))
+    assert_same_rows(rows_of(readings), loading.repair_stored_dates(world))
+    assert dataset.dated(batches.read_dataset(spark, str(tmp_path / "dataset"))).count() == 4
+    set_aside = rows_of(read_published(spark, str(tmp_path / "quarantine")))
+    assert {row["date_text"] for row in set_aside} == set(unreadable)
+    QUERIES["clean_messages"](spark, world.folder)
+    assert re.findall(r"Dropped (\d+) records", caplog.text) == ["4", "8"]
+
+
 def test_analysis_of_one_huge_file_of_copies(small, tmp_path):
     texts = ["breach"] * 25_000 + ["other words"]
     lines = "".join(f"2024-01-02 03:04:05,{text}\n" for text in texts)
@@ -241,6 +291,16 @@ def test_ingesting_again_adds_nothing(spark, tmp_path):
     assert_same_rows(rows_of(archive.quarantined_lines(spark, str(tmp_path)).read()), rejected)
 
 
+def test_ingesting_a_file_that_sorts_first_adds_only_its_lines(spark, tmp_path):
+    for name, numbers in (("b", [1, 2, 3]), ("a", [8, 9])):
+        lines = [*(line(message_id=number) for number in numbers), f"not JSON in {name}"]
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(lines))
+        cli.main(["ingest", str(tmp_path / "*.jsonl"), "--output", str(tmp_path)], spark)
+    loaded = archive.ingested_messages(spark, str(tmp_path)).read()
+    assert sorted(row["message_id"] for row in rows_of(loaded)) == [1, 2, 3, 8, 9]
+    assert archive.quarantined_lines(spark, str(tmp_path)).read().count() == 2
+
+
 def test_merging_an_export_again_changes_nothing(spark, tmp_path):
     table = archive.message_archive(spark, str(tmp_path))
     table.upsert(table_of(spark, "raw_messages", FETCHES))
@@ -297,6 +357,24 @@ def test_a_poll_that_stops_before_saving_its_cursor_repeats_nothing(small, tmp_p
     assert connector.outbox(spark, outbox).read().count() == 6
 
 
+def test_a_poll_goes_by_the_latest_fetch_when_its_time_crosses_the_cursor(spark, tmp_path):
+    moved = [(1, 20, 0), (1, 5, 1), (2, 5, 0), (2, 20, 1), (2, 20, 1), (3, 5, 0)]
+    fetches = [fetch(1, number, minutes=minutes, fetched=hour) for number, minutes, hour in moved]
+    settings = [
+        dict(connector_id=number, channels="channel_1", last_run=cursor)
+        for number, cursor in enumerate([int(START.timestamp()) + 600, None])
+    ]
+
+    def poll(connectors):
+        tables = table_of(spark, "raw_messages", fetches), table_of(spark, "connectors", connectors)
+        folder = tmp_path / str(len(connectors))
+        sent = connector.run_poll(*tables, f"{folder}/cursors", START, f"{folder}/outbox")
+        return sorted((row["connector_id"], row["message_id"]) for row in rows_of(sent))
+
+    assert poll(settings[:1]) == [(0, 2)]
+    assert poll(settings) == [(0, 2), (1, 1), (1, 2), (1, 3)]
+
+
 def test_the_command_line_saves_a_query(small, tmp_path):
     cli.main(
         ["query", "keyword_messages", "--data", small.data_dir, "--output", str(tmp_path)],

@@ -16,7 +16,7 @@ from threatsift.operators.stix import Producer
 from threatsift.plans.catalog import QUERIES
 from threatsift.plans.inputs import Inputs
 from threatsift.session import build_session
-from threatsift.sources import exports
+from threatsift.sources import batches, exports
 from threatsift.sources.output_tables import publish_table
 from threatsift.streaming import delivery, runner
 
@@ -52,10 +52,31 @@ def _analyse(inputs: Inputs, options: Options) -> DataFrame:
     scorer = partial(inputs.base_scorer(), phrase_rules=options.phrase_rules)
     stop_words = inputs.table("stop_words")
     return analysis.run_analysis(
-        inputs.spark, options.batches, options.output, scorer, stop_words, options.dataset
+        inputs.spark,
+        options.batches,
+        options.output,
+        scorer,
+        stop_words,
+        options.dataset,
+        batch_pattern=options.batch_pattern,
+    )
+
+
+def _label(inputs: Inputs, options: Options) -> DataFrame:
+    """Save every message of CSV batches with its threat level and cluster."""
+    scorer = partial(inputs.base_scorer(), phrase_rules=options.phrase_rules)
+    stop_words = inputs.table("stop_words")
+    return analysis.publish_messages(
+        inputs.spark, options.batches, options.output, scorer, stop_words, options.batch_pattern
     )
 
 
+def _repair(inputs: Inputs, options: Options) -> DataFrame:
+    """Rewrite a CSV dataset with its dates in the standard form."""
+    records = batches.read_dataset(inputs.spark, options.dataset)
+    return analysis.repair_dates(records, options.output, not options.day_first)
+
+
 def _export(inputs: Inputs, options: Options) -> DataFrame:
     """Turn a CSV dataset and a threat report into STIX bundles."""
     return export.run_export(
@@ -125,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     crawling.add_argument("--channel-depth", type=int, default=CrawlSettings.channel_depth)
     crawling.add_argument("--batch-size", type=int, default=collection.BATCH_SIZE)
     crawling.add_argument("--hosts", nargs="+", default=LINK_HOSTS, help="hosts of channel links")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("batches", help="folder or glob of CSV batches")
+    loading.add_argument("--batch-pattern", default=batches.FILE_PATTERN, help="names of batches")
     scoring = argparse.ArgumentParser(add_help=False)
     scoring.add_argument("--phrase-rules", action="store_true", help="score phrases and idioms too")
     publishing = argparse.ArgumentParser(add_help=False)
@@ -147,9 +171,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("collect", _collect, crawling, scoring)
     command("resume", _resume, crawling, scoring)
-    analysing = command("analyse", _analyse, scoring)
-    analysing.add_argument("batches", help="folder or glob of CSV batches")
+    analysing = command("analyse", _analyse, loading, scoring)
     analysing.add_argument("--dataset", help="CSV dataset to read if there is no batch")
+    command("label", _label, loading, scoring)
+    repairing = command("repair", _repair)
+    repairing.add_argument("dataset", help="the consolidated CSV dataset")
+    repairing.add_argument("--day-first", action="store_true", help="read 01/02/2024 as 1 February")
     exporting = command("export", _export, publishing)
     exporting.add_argument("dataset", help="the consolidated CSV dataset")
     exporting.add_argument("report", help="the JSON threat report")

@@ -8,6 +8,9 @@ Every run publishes a new version of each of these in the output folder::
     timeline/       messages and mean tone per day
     channels/       the figures of every channel
     clusters/       the size of every cluster
+
+:func:`publish_messages` publishes ``messages/``, every message with its threat level and cluster,
+beside ``skipped/`` and ``clusters/``.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.times import as_utc, utc_now
 from threatsift.jobs.parallel import side_by_side
-from threatsift.operators import dataset, reports
-from threatsift.operators.clustering import Corpus
+from threatsift.operators import dataset, dates, reports
+from threatsift.operators.clustering import NOISE, Corpus
+from threatsift.operators.ordering import number_rows
 from threatsift.operators.scoring import Scorer
 from threatsift.sources import batches, documents, folders, whole_files
 from threatsift.sources.output_tables import publish_table
@@ -56,17 +60,17 @@ def run_analysis(
     stop_words: DataFrame,
     fallback_dataset: str | None = None,
     generated_at: datetime | None = None,
+    batch_pattern: str = batches.FILE_PATTERN,
 ) -> DataFrame:
     """Analyse all batches at or below ``batches_path``, and return one row of headline figures.
 
+    Batches are the files whose name matches ``batch_pattern``; a consolidated dataset is never one.
     Unreadable files are skipped and named; the job fails only if no file is readable. If there is
-    no batch at all, it reads ``fallback_dataset``, by default the dataset that it saved last.
-    There is no row, and the report is empty, if no record has a usable date.
+    no batch at all, it reads ``fallback_dataset``, by default the dataset that lies with the
+    batches or else the one that it saved last. There is no row, and the report is empty, if no
+    record has a usable date.
     """
-    fallback_dataset = fallback_dataset or f"{output_dir}/dataset"
-    loaded = _load_batches(spark, batches_path, f"{output_dir}/skipped")
-    if loaded is None or (not loaded.files_read and folders.exists(spark, fallback_dataset)):
-        loaded = _load_dataset(spark, fallback_dataset)
+    loaded = _load(spark, batches_path, batch_pattern, output_dir, fallback_dataset)
     write_dataset = partial(batches.write_dataset, loaded.records)
     _, figures, clusters = side_by_side(
         spark,
@@ -88,6 +92,61 @@ def run_analysis(
     )
 
 
+def publish_messages(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    scorer: Scorer,
+    stop_words: DataFrame,
+    batch_pattern: str = batches.FILE_PATTERN,
+) -> DataFrame:
+    """Publish and return every dated message with its scores, ``cluster`` and ``cluster_size``.
+
+    Input is chosen as by :func:`run_analysis`. The ``message_key`` and the cluster numbers follow
+    from the records' values, so a rerun on the same folder repeats them.
+    """
+    records = _load(spark, input_dir, batch_pattern, output_dir).records
+    keyed = dataset.with_record_keys(dataset.dated(records).select(*batches.RECORD_COLUMNS))
+    numbered = number_rows(materialize(keyed), ["message_key"], "row_id")
+    corpus = Corpus(numbered, stop_words)
+    clusters = materialize(corpus.clusters())
+    sizes = publish_table(corpus.cluster_sizes(clusters), f"{output_dir}/clusters")
+    sized = clusters.join(sizes.selectExpr("cluster", "messages AS cluster_size"), "cluster")
+    labelled = dataset.clean(numbered, scorer).join(corpus.label_rows(sized), "row_id", "left")
+    analysed = labelled.selectExpr(
+        *("message_key", "ts", "sender_id", "channel_name", "message", "compound", "threat_level"),
+        *("urls", "ips", "hashes", f"nvl(cluster, {NOISE}) AS cluster", "cluster_size"),
+    )
+    return publish_table(analysed, f"{output_dir}/messages")
+
+
+def repair_dates(records: DataFrame, output_dir: str, month_first: bool = True) -> DataFrame:
+    """Publish ``dataset/`` with all dates in the stored form, and the rest as ``quarantine/``.
+
+    Returns every record with its ``date_form``, ``is_ambiguous``, ``ts`` and ``repaired_text``.
+    """
+    spark = records.sparkSession
+    readings, counts = materialize_observed(
+        dates.with_readings(records, month_first), unreadable=F.expr("count_if(ts IS NULL)")
+    )
+    repaired = readings.where("ts IS NOT NULL").withColumn("date_text", F.col("repaired_text"))
+    unreadable = readings.where("ts IS NULL").select(*records.columns)
+    write_dataset = partial(batches.write_dataset, repaired)
+    side_by_side(
+        spark,
+        lambda: folders.publish(spark, f"{output_dir}/dataset", write_dataset),
+        lambda: publish_table(unreadable, f"{output_dir}/quarantine"),
+    )
+    log_undated(counts["unreadable"])
+    return readings
+
+
+def log_undated(count: int) -> None:
+    """Report how many records were left out for their date; a warning unless there are none."""
+    level = logging.WARNING if count else logging.INFO
+    log.log(level, "Dropped %d records without a usable date", count)
+
+
 def save_threat_report(
     channels: DataFrame, threats: DataFrame, folder: str, generated_at: datetime
 ) -> str:
@@ -103,11 +162,29 @@ def compact_batches(spark: SparkSession, batches_path: str, dataset_dir: str) ->
     return publish_table(dataset.with_record_keys(records), dataset_dir)
 
 
-def _load_batches(spark: SparkSession, path: str, skipped_dir: str) -> _Loaded | None:
-    """Read the batches in one pass and name the unreadable ones; None if the path is missing."""
-    if not folders.exists(spark, path):
-        return None
-    files = whole_files.read_files(spark, path, batches.FILE_PATTERN, with_empty=True)
+def _load(
+    spark: SparkSession, path: str, pattern: str, output_dir: str, fallback: str | None = None
+) -> _Loaded:
+    """The batches, or if there is none the dataset; never both."""
+    usual = f"{path}/{batches.DATASET_FILE}", f"{path}/dataset", f"{output_dir}/dataset"
+    places = [fallback] if fallback else usual
+    stored = next((place for place in places if folders.exists(spark, place)), None)
+    if folders.exists(spark, path):
+        files = batches.batch_files(spark, path, pattern, with_empty=True)
+        if fallback:
+            below = F.concat("file_name", F.lit("/"))
+            files = files.where(~below.startswith(f"{folders.as_uri(spark, fallback)}/"))
+        loaded = _load_batches(files, f"{output_dir}/skipped")
+        if loaded.files_read:
+            return loaded
+    if stored is None:
+        raise NoReadableInput(f"There is no batch at {path}, and no dataset at {places[-1]}")
+    records = batches.read_dataset(spark, stored)
+    return _Loaded(*materialize_counted(_with_row_id(records)), whole_files.file_count(records), 0)
+
+
+def _load_batches(files: DataFrame, skipped_dir: str) -> _Loaded:
+    """Read the batches in one pass, and name the unreadable ones."""
     rows, counts = materialize_observed(
         _with_row_id(batches.to_records(batches.parse_files(files), keep_files=True)),
         rows=F.count("record_no"),
@@ -119,7 +196,7 @@ def _load_batches(spark: SparkSession, path: str, skipped_dir: str) -> _Loaded |
     if counts["files_skipped"]:
         log.warning("Skipped %d unreadable files; see %s", counts["files_skipped"], skipped_dir)
         if not counts["files_read"]:
-            raise NoReadableInput(f"None of the batch files in {path} is readable")
+            raise NoReadableInput(f"None of the batch files is readable; see {skipped_dir}")
     records = rows.where("record_no IS NOT NULL").select("row_id", *batches.RECORD_COLUMNS)
     if counts.pop("has_huge_file"):
         # One task had to parse that file, but the costlier steps that follow need not wait for one.
@@ -127,13 +204,6 @@ def _load_batches(spark: SparkSession, path: str, skipped_dir: str) -> _Loaded |
     return _Loaded(records, **counts)
 
 
-def _load_dataset(spark: SparkSession, path: str) -> _Loaded:
-    if not folders.exists(spark, path):
-        raise NoReadableInput(f"There is no batch, and no dataset at {path}")
-    records = batches.read_dataset(spark, path)
-    return _Loaded(*materialize_counted(_with_row_id(records)), len(records.inputFiles()), 0)
-
-
 def _save_reports(
     loaded: _Loaded, scorer: Scorer, output_dir: str, generated_at: datetime
 ) -> DataFrame:
@@ -141,8 +211,7 @@ def _save_reports(
     facts, seen = materialize_observed(
         reports.report_facts(cleaned), kept=F.count("*"), worst=F.min("compound")
     )
-    if dropped := loaded.rows - seen["kept"]:
-        log.warning("Dropped %d records without a usable date", dropped)
+    log_undated(loaded.rows - seen["kept"])
     channels = publish_table(reports.channel_totals(facts), f"{output_dir}/channels")
     days = reports.daily_timeline(facts).select("day", "messages", "mean_compound")
     timeline = publish_table(days, f"{output_dir}/timeline")

@@ -13,24 +13,30 @@ from threatsift.sources.output_tables import AppendTable, KeyedTable
 from threatsift.sources.scratch import materialize
 from threatsift.sources.tables import SCHEMAS
 
-_LINE_KEY = ("file_name", "line_id")
+_LINE_KEY = ("file_name", "line_no")
 
 
 def ingested_messages(spark: SparkSession, output_dir: str) -> AppendTable:
     """The accepted lines of all exports, as fetched messages."""
-    schema = f"line_id long, file_name string, {SCHEMAS['raw_messages']}"
+    schema = f"line_id long, file_name string, line_no long, {SCHEMAS['raw_messages']}"
     return AppendTable(spark, f"{output_dir}/messages", schema, _LINE_KEY)
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> AppendTable:
     """The rejected lines of all exports, with their text and the reason as ``status``."""
-    schema = f"{SCHEMAS['export_lines']}, status string"
+    schema = f"{SCHEMAS['export_lines']}, line_no long, status string"
     return AppendTable(spark, f"{output_dir}/quarantine", schema, _LINE_KEY)
 
 
 def ingest_export(lines: DataFrame, output_dir: str) -> None:
-    """Add the lines that were not loaded before to the message table or to the quarantine."""
+    """Add the lines that were not loaded before to the message table or to the quarantine.
+
+    A line is known by its file and its ``line_no`` there. Without that column, ``line_id`` is taken
+    to be a lasting id.
+    """
     spark = lines.sparkSession
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.col("line_id"))
     parsed = materialize(
         exports.parse_lines(lines).withColumn("line", F.expr("IF(status = 'accepted', NULL, line)"))
     )

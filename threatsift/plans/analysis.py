@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +13,12 @@ from threatsift.jobs import analysis
 from threatsift.jobs.workflow import run_workflow
 from threatsift.operators import dataset, reports
 from threatsift.plans.inputs import Inputs
-from threatsift.sources import documents
+from threatsift.sources import batches, documents
 from threatsift.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
+NUMBERED_BATCHES = "*_batch_*.csv"
+
+_LISTS = ("urls", "ips", "hashes")
 
 
 def processor_iocs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,7 @@ def clean_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated stored rows with new scores, threat levels and indicators; logs the drop count."""
     inputs = Inputs(spark, data_dir)
-    if dropped := dataset.undated(inputs.table("stored_messages")).count():
-        log.warning("Dropped %d records without a usable date", dropped)
+    analysis.log_undated(dataset.undated(inputs.table("stored_messages")).count())
     return inputs.cleaned().select(
         "row_id",
         "ts",
@@ -121,6 +121,19 @@ def process_batches_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_analysed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse a folder of batches and dataset, and publish each message with level and cluster."""
+    inputs = Inputs(spark, data_dir)
+    name = F.substring_index("file_name", "/", -1)
+    folder = inputs.unpacked(inputs.table("batch_files", spread=True), "file_id", name)
+    batches.write_dataset(inputs.table("stored_messages"), f"{folder}/{batches.DATASET_FILE}")
+    scorer, stop_words = inputs.base_scorer(), inputs.table("stop_words")
+    published = analysis.publish_messages(
+        spark, folder, inputs.output("analysis"), scorer, stop_words, NUMBERED_BATCHES
+    )
+    return published.withColumns({name: F.array_join(name, " ") for name in _LISTS})
+
+
 def collect_analyse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run collection, analysis and export in a row, and show what each made of every channel."""
     inputs = Inputs(spark, data_dir)
@@ -139,4 +152,4 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists_as_text() -> list[Column]:
-    return [F.array_join(name, " ").alias(name) for name in ("urls", "ips", "hashes")]
+    return [F.array_join(name, " ").alias(name) for name in _LISTS]

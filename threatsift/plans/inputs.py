@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from threatsift.operators import dataset
 from threatsift.operators.crawl import CrawlSettings
@@ -66,7 +66,7 @@ class Inputs:
         """A scratch folder with the rows of ``batch_files`` as CSV files."""
         return self.unpacked(self.table("batch_files", spread=True), "file_id", "csv")
 
-    def unpacked(self, files: DataFrame, id_column: str, extension: str) -> str:
+    def unpacked(self, files: DataFrame, id_column: str, extension: str | Column) -> str:
         """A scratch folder with the rows of a table of files as real files."""
         folder = self.output("files")
         whole_files.write_files(files, folder, id_column, extension)

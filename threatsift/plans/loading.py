@@ -89,6 +89,13 @@ def validate_stored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.selectExpr("row_id", "explode(problems) AS (problem, entries)")
 
 
+def repair_stored_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored dataset with standard dates, and say how each row's date was read."""
+    inputs = Inputs(spark, data_dir)
+    readings = analysis.repair_dates(inputs.stored(), inputs.output("repaired"))
+    return readings.select("row_id", "date_form", "is_ambiguous", "ts", "repaired_text")
+
+
 def read_threat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and headline figures of every saved JSON report; damaged ones are 'broken'."""
     inputs = Inputs(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.json_values import as_integer, as_string, is_present, parse_json_object
 from threatsift.functions.text import sanitize
 from threatsift.functions.times import parse_iso_time
+from threatsift.operators.narrowing import key_table
 from threatsift.operators.ordering import number_rows
 
 FIELDS = (
@@ -27,7 +28,10 @@ _TIMES = ("ts", "fetched_at")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of an export's files: ``line_id`` in reading order, ``file_name`` and ``line``."""
+    """The lines of an export's files: ``line_id`` in reading order, ``file_name`` and ``line``.
+
+    ``line_no`` counts from 1 within each file, so it stays the same when other files are added.
+    """
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
@@ -35,7 +39,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value AS line",
     )
     numbered = number_rows(lines, ["file_name", "block", "place"], "line_id")
-    return numbered.select("line_id", "file_name", "line")
+    firsts = key_table(numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
+    return numbered.join(firsts, "file_name").selectExpr(
+        "line_id", "file_name", "line", "line_id - first_id + 1 AS line_no"
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
