@@ -80,7 +80,7 @@ class SpotSigs:
             def signature(number: Column) -> Column:
                 steps = range(self.distance - 1, self.chain * self.distance, self.distance)
                 chain = (F.get(words, F.get(places, number + step)) for step in steps)
-                return F.xxhash64(F.get(words, places[number] - 1), *chain)
+                return F.xxhash64(F.coalesce(F.get(words, places[number] - 1), F.lit("")), *chain)
 
             def is_anchored(number: Column) -> Column:
                 first_word = (words[0] == "").cast("int")
