@@ -36,6 +36,7 @@ _LOCAL_NORMALIZERS = (
 _LONGEST_SAMPLED_TEXT = 16 << 10
 _LONGEST_FREQUENT_PRE_TOKEN = 32
 _ENCODED_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -117,29 +118,40 @@ class Encoder:
         self._cache_slots = settings.cache_slots
         self._frequent = _HashTable(settings.frequent_slots)
 
-        texts = ByteStrings.of(sample)
-        starts, lengths = self._pre_tokens(texts)
-        short = lengths <= _LONGEST_FREQUENT_PRE_TOKEN
-        starts, lengths = starts[short], lengths[short]
-        distinct = pa.array(texts.hashes(starts, lengths)).dictionary_encode()
-        keys, numbers = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-        examples = np.empty(len(keys), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        commonest = np.argsort(np.bincount(numbers))[-settings.frequent_slots // 2 :]
-        chosen = texts.cut(starts[examples[commonest]], lengths[examples[commonest]])
-        self._ids, counts = _encode_each(self._load(), chosen)
-        self._frequent.put(keys[commonest], offsets_of(counts)[:-1], counts)
+        chosen, tokenizer = self._commonest(sample, settings.frequent_slots // 2), self._load()
+        ids, counts = _encode_each(tokenizer, chosen)
+        self._ids = ids.astype(np.min_scalar_type(max(tokenizer.get_vocab().values())))
+        strings = ByteStrings.of(chosen)
+        keys = strings.hashes(strings.offsets[:-1], strings.lengths)
+        self._frequent.put(keys, offsets_of(counts)[:-1], counts)
         self._frequent_ids = self._used_ids = len(self._ids)
         self._cache: _HashTable | None = None
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        return self._look_up(ByteStrings.of(texts))[1]
+        counts = np.zeros(len(texts), np.int64)
+        for rows in slices(texts, max_bytes=_BYTES_AT_ONCE):
+            counts[rows] = self._look_up(ByteStrings.of(texts[rows]))[1]
+        return counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of one text after the other, and how many each has."""
-        entries, counts = self._look_up(ByteStrings.of(texts))
-        return self._ids[ranges(entries["first"], entries["count"])], counts
+        ids, counts = [self._ids[:0]], np.zeros(len(texts), np.int64)
+        for rows in slices(texts, max_bytes=_BYTES_AT_ONCE):
+            entries, counts[rows] = self._look_up(ByteStrings.of(texts[rows]))
+            ids.append(self._ids[ranges(entries["first"], entries["count"])])
+        return np.concatenate(ids), counts
+
+    def _commonest(self, sample: pa.Array, count: int) -> pa.Array:
+        """The most frequent short pre-tokens of some texts, the rarest of them first."""
+        found = []
+        for rows in slices(sample, max_bytes=_BYTES_AT_ONCE):
+            texts = ByteStrings.of(sample[rows])
+            starts, lengths = self._pre_tokens(texts)
+            short = lengths <= _LONGEST_FREQUENT_PRE_TOKEN
+            found.append(texts.cut(starts[short], lengths[short]))
+        strings, counts = pa.chunked_array(found, pa.binary()).value_counts().flatten()
+        return strings.take(np.argsort(counts.to_numpy())[-count:])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -177,7 +189,7 @@ class Encoder:
     def _store(self, ids: np.ndarray) -> int:
         first, self._used_ids = self._used_ids, self._used_ids + len(ids)
         if self._used_ids >= len(self._ids):
-            room = np.empty(len(ids) + self._cache_slots, np.uint32)
+            room = np.empty(len(ids) + self._cache_slots, self._ids.dtype)
             self._ids = np.concatenate([self._ids[:first], room])
         self._ids[first : self._used_ids] = ids
         return first
@@ -223,9 +235,6 @@ class Tokenization:
 
         @F.arrow_udf("long")
         def count_tokens(texts: pa.Array) -> pa.Array:
-            counts = np.zeros(len(texts), np.int64)
-            for rows in slices(texts):
-                counts[rows] = encoder.value.count(texts[rows])
-            return pa.array(counts)
+            return pa.array(encoder.value.count(texts))
 
         return docs.withColumn("n_tokens", count_tokens(F.expr("make_valid_utf8(string(text))")))
