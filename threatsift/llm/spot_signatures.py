@@ -92,7 +92,8 @@ class SpotSigs:
                 lambda anchored: F.when(F.size(anchored) > 0, anchored).otherwise(numbers),
             )
             found = F.sort_array(F.array_distinct(F.transform(spots, signature)))
-            return F.when(F.size(places) > 0, found).otherwise(F.array(F.xxhash64(whole)))
+            itself = F.array(F.xxhash64(F.lit("whole text"), whole))
+            return F.when(F.size(places) > 0, found).otherwise(itself)
 
         def of_words(words: Column) -> Column:
             places = F.sequence(F.lit(0), F.size(words) - 1)
