@@ -1,4 +1,4 @@
-"""What the tasks of :mod:`threatsift.llm.repeats` do with a batch of texts or a group of parcels."""
+"""What the tasks of :mod:`threatsift.llm.repeats` do with their texts and parcels."""
 
 from __future__ import annotations
 
@@ -125,7 +125,8 @@ class Windows:
         starts, ends = starts[apart[:-1]], ends[apart[1:]]
         firsts, counts = runs(starts >> 32)
         bounds = starts.astype(np.int32), ends.astype(np.int32)
-        spans = list_array(pc.make_struct(*bounds, field_names=["start", "end"]), offsets_of(counts))
+        listed = pc.make_struct(*bounds, field_names=["start", "end"])
+        spans = list_array(listed, offsets_of(counts))
         return pa.table({"doc_id": docs[starts[firsts] >> 32], "spans": spans})
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
@@ -204,7 +205,7 @@ class Windows:
 
 
 def shared_anchors(parcels: pa.Table, groups: int, crowd: int) -> pa.Table:
-    """Tell documents which of their anchors others have too, and which occur over ``crowd`` times."""
+    """Tell documents which anchors others have too, and which occur over ``crowd`` times."""
     key, doc, crowded, number = postings.gather(
         parcels, key=np.uint32, doc=np.int64, crowded=bool, number=np.int32
     )

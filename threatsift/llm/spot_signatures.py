@@ -147,7 +147,9 @@ class SpotSigs:
 
         A set is listed only under its rarest signatures: once too few are left, it cannot match.
         """
-        listed = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) signature")
+        listed = sets.selectExpr(
+            "node", "size(signatures) AS size", "explode(signatures) AS signature"
+        )
         counted = with_group_facts(listed, entries, ["signature"], "sets").where("sets > 1")
         left = "row_number() OVER (PARTITION BY node ORDER BY sets DESC, signature)"
         rarest = counted.withColumn("left", F.expr(left))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-# The smallest id that each of ``nodes`` reaches over ``links``, which are listed in both directions.
+# The smallest id that each of ``nodes`` reaches over ``links``, which are listed both ways.
 _COMPONENTS = """
     reached(node, other) AS (
         SELECT node, node FROM nodes
@@ -16,7 +16,8 @@ _COMPONENTS = """
 NGRAM_JACCARD_CLASSES = rf"""
     WITH RECURSIVE split AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ), nodes AS (
@@ -70,6 +71,7 @@ REPEATED_PASSAGES = """
     SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
         count(*) FILTER (removed AND continues IS NOT TRUE) AS n_spans,
         sha256(unhex(coalesce(
-            string_agg(left(content, 2), '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+            string_agg(left(content, 2), '' ORDER BY place) FILTER (NOT removed), ''
+        ))) AS kept_sha256
     FROM encoded LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """

@@ -42,7 +42,7 @@ _VALID_TEXT = "make_valid_utf8(string(text))"
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """One set of ``weights`` for the features of ``terms``, and a threshold between each two grades.
+    """One set of ``weights`` for the features of ``terms``, and thresholds between the grades.
 
     Grade 0 is harmless. The last weight is that of the text's length, which sets how often a word
     with a harmless second meaning is to be expected.
@@ -100,7 +100,7 @@ class SeverityModel:
         return cls(scale, thresholds, terms[used], np.r_[by_term[used].ravel(), weights[-1]])
 
     def score(self, docs: DataFrame, cutoff: float = 0.5) -> DataFrame:
-        """Every row with its expected ``severity``, its ``p_toxic`` and the verdict ``toxic``.
+        """Every row with its expected ``severity``, its ``p_toxic`` and the decision ``toxic``.
 
         ``p_toxic`` is the probability of a grade above 0, and ``toxic`` says that it reaches the
         cutoff. Columns of these names are replaced. Whole texts are read, and null is empty. Each

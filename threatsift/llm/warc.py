@@ -194,7 +194,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     task holds one file as it is stored, and unpacks it record by record.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "file string, header string, block binary, problem string")
+    schema = "file string, header string, block binary, problem string"
+    return files.mapInArrow(_split_files, schema)
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
