@@ -82,8 +82,8 @@ class KeyedTable:
         return self.spark.read.schema(changes.schema).parquet(written)
 
     def _write(self, rows: DataFrame, commit: int, kind: str) -> str:
-        in_order = rows.sortWithinPartitions(*self.keys)
-        return folders.write_once(self.spark, self.path, _name(commit, kind), in_order.write.parquet)
+        write = rows.sortWithinPartitions(*self.keys).write.parquet
+        return folders.write_once(self.spark, self.path, _name(commit, kind), write)
 
     def _latest(self, changes: list[str]) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit_path"))

@@ -26,6 +26,7 @@ from threatsift.streaming.runner import run_stream
 _MESSAGES_PER_PAGE = 1_024
 _ENTRY = ("message_id", "fetched", "hour", "level")
 _PAGE = "message_id array<long>, fetched array<long>, hour array<long>, level array<string>"
+_DIFFERENCES = "hour long, level string, messages long"
 _HOURS = "hour_start timestamp, messages long, high long, medium long, low long"
 
 
@@ -47,7 +48,7 @@ def track_hourly_levels(
         F.when(F.col("is_match"), collection_level("compound")).otherwise("").alias("level"),
     )
     differences = entries.groupBy("channel_id", "page").applyInPandasWithState(
-        _revise, "hour long, level string, messages long", _PAGE, "update", GroupStateTimeout.NoTimeout
+        _revise, _DIFFERENCES, _PAGE, "update", GroupStateTimeout.NoTimeout
     )
     hours = KeyedTable(fetches.sparkSession, f"{output_dir}/table", _HOURS, ["hour_start"])
     by_level = [f"IF(level = '{name}', messages, 0) AS {name.lower()}" for name in LEVELS]
