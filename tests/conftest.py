@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from tests import odd_rows
 from tests.brute_force.world import World
 from tests.support import run_queries, write_tables
+from threatsift.operators import groups
 from threatsift.plans.catalog import QUERIES
 from threatsift.plans.inputs import Inputs
 from threatsift.session import build_session
@@ -85,6 +86,20 @@ def many_tasks(settings):
     )
 
 
+@pytest.fixture
+def salted_joins(monkeypatch):
+    """Lets a key be hot from a few rows on, and collects the keys of the joins that were salted."""
+    monkeypatch.setattr(groups, "MIN_HOT_ROWS", 3)
+    salted, join = set(), groups.HotKeys.join
+
+    def note_and_join(hot, rows, values, keys, *how):
+        salted.update(keys if hot.hashes else ())
+        return join(hot, rows, values, keys, *how)
+
+    monkeypatch.setattr(groups.HotKeys, "join", note_and_join)
+    return salted
+
+
 @pytest.fixture
 def written_plans(spark, settings, monkeypatch):
     """Collects the formatted plan of every table that is written as Parquet during a test."""

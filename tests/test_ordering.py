@@ -8,7 +8,6 @@ from tests.brute_force.rules import group
 from tests.support import assert_same_rows, rows_of
 from threatsift.operators import ordering
 from threatsift.operators.dataset import with_record_keys
-from threatsift.operators.groups import with_group_size
 
 ROWS = [
     dict(key=["hot", "hot", "hot", None, f"rare{n % 7}"][n % 5], value=n * 37 % 400)
@@ -69,11 +68,3 @@ def test_copies_of_a_record_are_numbered_across_tasks(table):
     )
     assert len({row["message_key"] for row in keyed}) == len(ROWS)
     assert_same_rows(keyed, rows_of(with_record_keys(table.select("key").repartition(2))))
-
-
-def test_a_hot_group_gets_its_size_in_several_tasks(table, settings):
-    settings({"spark.sql.shuffle.partitions": "8"})
-    sized = with_group_size(table, "key", "size", min_hot_rows=100)
-    rows = rows_of(sized.withColumn("task", F.spark_partition_id()))
-    assert_same_rows(rows, [row | {"size": len(members)} for members in GROUPS for row in members])
-    assert len({row["task"] for row in rows if row["key"] == "hot"}) >= 4

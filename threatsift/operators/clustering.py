@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.levels import is_high
 from threatsift.operators.graph import connected_components
-from threatsift.operators.groups import Groups
+from threatsift.operators.groups import Groups, HotKeys
 from threatsift.operators.neighbours import NeighbourSearch
 from threatsift.operators.ordering import ranked
 from threatsift.operators.scoring import Scorer
@@ -69,7 +69,7 @@ class Corpus:
 
         A border point joins the cluster with the smallest number among its core neighbours.
         """
-        found = materialize(self._search(self.vectors).density_links(min_points))
+        found, total = materialize_counted(self._search(self.vectors).density_links(min_points))
         nearby = found.where("b IS NULL").select("a", "nearby")
         in_reach = self.vectors.select("id", "copies").union(nearby)
         points = materialize(in_reach.groupBy("id").agg(F.sum("copies").alias("neighbours")))
@@ -77,11 +77,13 @@ class Corpus:
         cores = points.where(is_core).select("id")
 
         links = found.where("b IS NOT NULL").select("a", "b")
-        to_cores = links.join(cores.toDF("b"), "b", "left_semi")
-        between_cores = to_cores.join(cores.toDF("a"), "a", "left_semi")
+        hubs = HotKeys.of(links, total, "a", "b")
+        to_cores = hubs.join(links, cores.toDF("b"), ["b"], "left_semi")
+        between_cores = hubs.join(to_cores, cores.toDF("a"), ["a"], "left_semi")
         edges = between_cores.union(cores.select("id", "id")).distinct()
         core_clusters = _numbered(connected_components(edges))
-        offers = links.selectExpr("stack(2, a, b, b, a) AS (taker, id)").join(core_clusters, "id")
+        both_ways = links.selectExpr("stack(2, a, b, b, a) AS (taker, id)")
+        offers = hubs.join(both_ways, core_clusters, ["id"])
         clusters = core_clusters.union(offers.select("taker", "cluster")).groupBy("id")
         return (
             points.join(clusters.agg(F.min("cluster").alias("cluster")), "id", "left")
@@ -199,4 +201,5 @@ def _numbered(components: DataFrame) -> DataFrame:
     """Number components from 0 in order of their smallest node."""
     components, count = materialize_counted(components)
     roots = ranked(components.where("node = component").select("component"), ["component"], count)
-    return components.join(roots, "component").selectExpr("node AS id", "rank - 1 AS cluster")
+    numbered = HotKeys.of(components, count, "component").join(components, roots, ["component"])
+    return numbered.selectExpr("node AS id", "rank - 1 AS cluster")

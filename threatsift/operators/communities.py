@@ -6,17 +6,11 @@ share that would by chance. So a node that everyone points to pulls no two group
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.sources.scratch import (
-    Successive,
-    materialize,
-    materialize_counted,
-    materialize_scoped,
-)
+from threatsift.operators.groups import HotKeys, named_after_smallest
+from threatsift.sources.scratch import Successive, materialize_observed, materialize_scoped
 
 _PASSES_PER_RELABELLING = 6
 
@@ -31,56 +25,58 @@ def find_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _merge_greedily(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    graphs, memberships = Successive(nodes.sparkSession), Successive(nodes.sparkSession)
+    graphs = Successive(nodes.sparkSession)
     # A group's row with itself holds its volume: the weight of all edges that touch it.
     both_ways = "stack(4, source, target, target, source, source, source, target, target) AS (a, b)"
-    graph, _ = graphs.replace(_summed(edges.selectExpr(both_ways, "weight")))
+    graph, rows = graphs.replace(_summed(edges.selectExpr(both_ways, "weight")))
     volume = graph.selectExpr("nvl(sum(weight), 2) / 2").first()[0]
-    members = nodes.selectExpr("node", "node AS community")
-    for passes in count(1):
-        wishes, wishing = materialize_counted(_wishes(graph, volume))
-        if not wishing:
-            break
+    passes = []
+    while True:
+        hubs = HotKeys.of(graph, rows, "a")
+        wishes, found = materialize_observed(
+            _wishes(graph, volume, hubs), wishing=F.expr("count_if(mover != destination)")
+        )
+        if not found["wishing"]:
+            return named_after_smallest(_final_groups(nodes, passes), "community")
         # A group joins its partner only if that one stays where it is.
-        moves = wishes.join(wishes.selectExpr("mover AS destination"), "destination", "left_anti")
-        members = _moved(members, "community", moves)
-        if passes % _PASSES_PER_RELABELLING == 0:
-            members, _ = memberships.replace(members)
-        merged = _moved(_moved(graph.selectExpr("*", "a = b AS is_volume"), "a", moves), "b", moves)
-        graph, _ = graphs.replace(_summed(merged.where("is_volume OR a != b")))
-
-    members, _ = memberships.replace(members)
-    names = materialize(members.groupBy("community").agg(F.min("node").alias("name")))
-    return members.join(names, "community").selectExpr("node", "name AS community")
+        partners = wishes.selectExpr("mover AS destination", "mover = destination AS stays")
+        moves = hubs.join(wishes, partners, ["destination"]).selectExpr(
+            "mover", "IF(stays, destination, mover) AS destination"
+        )
+        passes.append((moves, hubs))
+        merged = hubs.join(graph, moves.toDF("a", "x"), ["a"])
+        merged = hubs.join(merged, moves.toDF("b", "y"), ["b"]).where("a = b OR x != y")
+        graph, rows = graphs.replace(_summed(merged.selectExpr("x AS a", "y AS b", "weight")))
 
 
-def _wishes(graph: DataFrame, total: float) -> DataFrame:
-    """Each group that would gain most by joining a larger one, with that ``destination``."""
+def _wishes(graph: DataFrame, total: float, hubs: HotKeys) -> DataFrame:
+    """Each group with its ``destination``: its best partner if that is larger, or else itself."""
     volumes = graph.where("a = b").selectExpr("a", f"weight / {total}D")
-    offers = (
-        graph.where("a != b")
-        .join(volumes.toDF("a", "share_a"), "a")
-        .join(volumes.toDF("b", "share_b"), "b")
-        .selectExpr(
-            "a",
-            "b",
-            f"2 * (weight / {total}D - share_a * share_b) AS gain",
-            "share_a < share_b OR share_a = share_b AND xxhash64(a) < xxhash64(b) AS is_smaller",
-        )
+    shares = hubs.join(graph, volumes.toDF("a", "share_a"), ["a"])
+    offers = hubs.join(shares, volumes.toDF("b", "share_b"), ["b"]).selectExpr(
+        "a",
+        "b",
+        f"IF(a = b, 0, 2 * (weight / {total}D - share_a * share_b)) AS gain",
+        "share_a < share_b OR share_a = share_b AND xxhash64(a) < xxhash64(b) AS is_smaller",
     )
-    best = (
-        offers.where("gain > 0")
-        .groupBy("a")
-        .agg(F.expr("max(struct(gain, xxhash64(b), b, is_smaller)) AS best"))
-    )
-    return best.where("best.is_smaller").selectExpr(
-        "a AS mover", "best.b AS destination", "best.gain"
-    )
-
-
-def _moved(rows: DataFrame, group: str, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.selectExpr(f"mover AS {group}", "destination"), group, "left")
-    return joined.withColumn(group, F.expr(f"nvl(destination, {group})")).drop("destination")
+    best = "max(struct(gain, xxhash64(b), b, is_smaller)) FILTER (WHERE gain > 0) AS best"
+    chosen = offers.groupBy("a").agg(F.expr(best))
+    return chosen.selectExpr("a AS mover", "IF(best.is_smaller, best.b, a) AS destination")
+
+
+def _final_groups(nodes: DataFrame, passes: list[tuple[DataFrame, HotKeys]]) -> DataFrame:
+    """Trace the moves from the last pass back, so that no join is keyed by a whole community."""
+    tables = Successive(nodes.sparkSession)
+    members = nodes.selectExpr("node", "node AS community").limit(0)
+    for number, (moves, hubs) in enumerate(reversed(passes), 1):
+        later = members.toDF("destination", "community")
+        members = hubs.join(moves, later, ["destination"], "left").selectExpr(
+            "mover AS node", "nvl(community, destination) AS community"
+        )
+        if number % _PASSES_PER_RELABELLING == 0:
+            members, _ = tables.replace(members)
+    placed = nodes.join(members, "node", "left")
+    return placed.selectExpr("node", "nvl(community, node) AS community")
 
 
 def _summed(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatsift.operators.groups import Groups, HotKeys, named_after_smallest
 from threatsift.sources.scratch import (
     Successive,
     materialize,
@@ -108,19 +109,21 @@ def page_rank(
     pool, holds it: the pool pays every node, and with each payment along any edge the pool is
     credited the part that the receiver will not pass on. An iteration is then one join and sum.
     """
+    edges, edge_count = materialize_counted(edges.select("source", "target", "weight"))
+    hubs = HotKeys.of(edges, edge_count, "source", "target")
     outgoing = edges.select("source", "weight").union(nodes.selectExpr("node", "0D"))
     totals = outgoing.groupBy("source").agg(F.expr("sum(weight) AS total"))
     senders, size = materialize_counted(totals)
     size = max(size, 1)
     # Node names get a prefix, which leaves the empty name free for the pool.
     payments = (
-        edges.join(senders, "source")
+        hubs.join(edges, senders, ["source"])
         .selectExpr("'+' || source AS source", "target", f"{damping}D * weight / total AS share")
         .union(senders.selectExpr("''", "source", "1D"))
     )
     kept_back = senders.selectExpr("source AS target", f"IF(total > 0, 1 - {damping}D, 1D) AS part")
     credits = (
-        payments.join(kept_back, "target")
+        hubs.join(payments, kept_back, ["target"])
         .groupBy("source")
         .agg(F.expr("'' AS target"), F.expr(f"sum(share * part) / {size} AS share"))
     )
@@ -144,13 +147,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     A node without partners can be given as an edge to itself. The graph shrinks by randomised
     contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the neighbour that
     a hash ranks first. That takes logarithmically many passes even on long chains, and pairs no
-    neighbours with each other. The last ``edges_per_task`` edges are solved in memory.
+    neighbours with each other. Hubs and giant components are salted. The last ``edges_per_task``
+    edges are solved in memory.
     """
-    graphs = Successive(edges.sparkSession)
+    graphs, expansions = Successive(edges.sparkSession), Successive(edges.sparkSession)
     edges, count = graphs.replace(edges.select("a", "b"))
     contractions = []
     while count > edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(contractions)))
+        leaders = Groups(_leaders(edges, seed=len(contractions)), ["node"], "degree", 2 * count)
         contractions.append(leaders)
         edges, count = graphs.replace(_contract(edges, leaders))
 
@@ -160,13 +164,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         components = remainder.coalesce(1).mapInArrow(_solve_remainder, remainder.schema)
     if not contractions:
         return components
-    for leaders in reversed(contractions):
-        components = materialize(
-            leaders.join(components.toDF("leader", "component"), "leader", "left")
-            .selectExpr("node", "coalesce(component, leader) AS component")
-        )
-    smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    return components.join(smallest, "component").selectExpr("node", "smallest AS component")
+    first, *later = contractions
+    for leaders in reversed(later):
+        components, _ = expansions.replace(_expand(components, leaders))
+    return named_after_smallest(_expand(components, first), "component")
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -185,15 +186,24 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     first = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS candidate")
     return ends.groupBy("node").agg(
-        F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader")
+        F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader"),
+        F.expr("count(*) AS degree"),
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
+def _contract(edges: DataFrame, leaders: Groups) -> DataFrame:
+    merged = leaders.hot.join(edges, leaders.table.selectExpr("node AS a", "leader AS x"), ["a"])
+    merged = leaders.hot.join(merged, leaders.table.selectExpr("node AS b", "leader AS y"), ["b"])
     return merged.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
+def _expand(components: DataFrame, leaders: Groups) -> DataFrame:
+    """Give the nodes of a pass their leaders' components. Only a hub can lead many nodes."""
+    of_leaders = components.toDF("leader", "component")
+    led = leaders.hot.join(leaders.table, of_leaders, ["leader"], "left")
+    return led.selectExpr("node", "coalesce(component, leader) AS component")
+
+
 def _solve_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if batches:

@@ -1,8 +1,9 @@
-"""Handing per-group values back to the groups' rows, when one group may hold most of the rows."""
+"""Joining rows to the values of their groups, when one group may hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,50 +15,80 @@ MIN_HOT_ROWS = 20_000
 _MAX_HOT_GROUPS = 1_000
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys that hold over a thousandth of a table's rows, and so are few."""
+
+    hashes: Sequence[int] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, total: int, *keys: str) -> HotKeys:
+        """Count the values of some SQL expressions, such as both ends of ``total`` edges."""
+        usual = _most_unsalted_rows(total * len(keys))
+        if total <= usual:
+            return cls()
+        hashes = ", ".join(f"xxhash64({key})" for key in keys)
+        counts = rows.selectExpr(f"explode(array({hashes})) AS hash").groupBy("hash").count()
+        return cls([row["hash"] for row in counts.where(f"count > {usual}").collect()])
+
+    def join(
+        self, rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner or any left join, by columns that have the same names and types on both sides.
+
+        The rows of a hot key are salted over all tasks, and its values go to each of them.
+        """
+        if not self.hashes:
+            return rows.join(values, list(keys), how)
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})"
+        one_salt = f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS salt"
+        all_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS salt"
+        left, right = rows.selectExpr("*", one_salt), values.selectExpr("*", all_salts)
+        return left.join(right, [*keys, "salt"], how).drop("salt")
+
+
 class Groups:
-    """A materialized ``table`` with one row per group, which knows the groups that are hot.
+    """A materialized ``table`` with one row per group, which knows the groups that are ``hot``.
 
-    ``keys`` are SQL expressions that identify a group, and column ``size`` counts its members. A
-    hot group has over a thousandth of the ``total`` members, so there are fewer than 1,000.
+    ``keys`` are SQL expressions that identify a group, and column ``size`` counts its members, of
+    which all groups together have ``total``.
     """
 
-    def __init__(
-        self,
-        groups: DataFrame,
-        keys: Sequence[str],
-        size: str,
-        total: int,
-        min_hot_rows: int = MIN_HOT_ROWS,
-    ) -> None:
+    def __init__(self, groups: DataFrame, keys: Sequence[str], size: str, total: int) -> None:
         self._key = f"struct({', '.join(keys)})"
-        is_hot = f"{size} > {max(min_hot_rows, total // _MAX_HOT_GROUPS)}"
+        is_hot = f"{size} > {_most_unsalted_rows(total)}"
         hashes = F.expr(f"collect_list(IF({is_hot}, xxhash64({self._key}), NULL))")
         self.table, found = materialize_observed(groups, hot=hashes)
-        self._hot = found["hot"]
+        self.hot = HotKeys(found["hot"])
 
     def hand_out(
         self, members: DataFrame, values: DataFrame, columns: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join to the members some ``columns`` of ``values``, which has at most a row per group.
 
-        The members of a hot group are salted over all tasks, and its value goes to each of them.
+        Null is a key like any other.
         """
         key = f"{self._key} AS group_key"
         left, right = members.selectExpr("*", key), values.selectExpr(key, *columns)
-        if not self._hot:
-            return left.join(right, "group_key", how).drop("group_key")
-        salts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = f"xxhash64(group_key) IN ({', '.join(map(str, self._hot))})"
-        left = left.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS salt")
-        right = right.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS salt")
-        return left.join(right, ["group_key", "salt"], how).drop("group_key", "salt")
-
-
-def with_group_size(
-    members: DataFrame, group: str, name: str, min_hot_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
+        return self.hot.join(left, right, ["group_key"], how).drop("group_key")
+
+
+def with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering any group in one task."""
     members, total = materialize_counted(members)
-    counts = members.groupBy(group).agg(F.count("*").alias(name))
-    sizes = Groups(counts, [group], name, total, min_hot_rows)
+    sizes = Groups(members.groupBy(group).agg(F.count("*").alias(name)), [group], name, total)
     return sizes.hand_out(members, sizes.table, [name])
+
+
+def named_after_smallest(members: DataFrame, group: str) -> DataFrame:
+    """Each ``node`` with its group, which is renamed to the smallest node that it has."""
+    members, total = materialize_counted(members)
+    facts = F.min("node").alias("smallest"), F.count("*").alias("nodes")
+    groups = Groups(members.groupBy(group).agg(*facts), [group], "nodes", total)
+    named = groups.hand_out(members, groups.table, ["smallest"])
+    return named.selectExpr("node", f"smallest AS {group}")
+
+
+def _most_unsalted_rows(total: int) -> int:
+    return max(MIN_HOT_ROWS, total // _MAX_HOT_GROUPS)

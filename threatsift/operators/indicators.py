@@ -13,10 +13,10 @@ from threatsift.functions import indicators
 from threatsift.functions.stix import indicator_pattern
 from threatsift.functions.times import utc_month
 from threatsift.operators.graph import connected_components
-from threatsift.operators.groups import with_group_size
+from threatsift.operators.groups import HotKeys, with_group_size
 from threatsift.operators.messages import MESSAGE_KEY, latest_fetch
 from threatsift.operators.ordering import top_per_group
-from threatsift.sources.scratch import materialize
+from threatsift.sources.scratch import materialize, materialize_counted
 
 # An indicator that more channels than this have posted says nothing about any of them.
 RARE_CHANNELS = 20
@@ -64,11 +64,12 @@ def catalog(fetches: DataFrame) -> DataFrame:
 
 def known_sightings(fetches: DataFrame, known: DataFrame) -> DataFrame:
     """How often each known pattern was posted, and how often before its ``valid_from``."""
-    posted = sightings(fetches).select(
-        "channel_id", "ts", F.lower(indicator_pattern()).alias("folded")
-    )
+    folded = F.lower(indicator_pattern()).alias("folded")
+    posted, total = materialize_counted(sightings(fetches).select(*MESSAGE_KEY, "ts", folded))
+    patterns = known.selectExpr("pattern", "valid_from", "lower(pattern) AS folded")
     seen = (
-        posted.join(known.selectExpr("pattern", "valid_from", "lower(pattern) AS folded"), "folded")
+        HotKeys.of(posted, total, "folded")
+        .join(posted, patterns, ["folded"])
         .groupBy("pattern")
         .agg(*_reach(), F.expr("count_if(ts < valid_from) AS earlier_messages"), *_lifetime())
     )
@@ -103,11 +104,12 @@ def channels_sharing(
 
 def infrastructure_groups(fetches: DataFrame, max_channels: int = RARE_CHANNELS) -> DataFrame:
     """Rare indicators grouped by being posted together, directly or through others."""
-    posted = materialize(sightings(fetches).select(*MESSAGE_KEY, "kind", "value"))
+    posted, total = materialize_counted(sightings(fetches).select(*MESSAGE_KEY, "kind", "value"))
     rare = materialize(_rare(posted, max_channels).select("kind", "value"))
     # Linking a message's indicators to its smallest one connects them without forming pairs.
     edges = (
-        posted.join(rare, ["kind", "value"], "left_semi")
+        HotKeys.of(posted, total, "struct(kind, value)")
+        .join(posted, rare, ["kind", "value"], "left_semi")
         .selectExpr(*MESSAGE_KEY, "kind || ':' || value AS a")
         .selectExpr("a", "min(a) OVER (PARTITION BY channel_id, message_id) AS b")
     )

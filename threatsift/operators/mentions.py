@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from threatsift.functions.links import LINK_HOSTS, mentioned_handles
 from threatsift.operators import graph, messages
 from threatsift.operators.communities import find_communities
-from threatsift.operators.groups import with_group_size
+from threatsift.operators.groups import HotKeys, with_group_size
 from threatsift.operators.keywords import Keywords, mask_irrelevant
-from threatsift.sources.scratch import materialize
+from threatsift.sources.scratch import materialize_counted
 
 
 def message_mentions(fetches: DataFrame, hosts: Sequence[str] = LINK_HOSTS) -> DataFrame:
@@ -35,7 +35,7 @@ class MentionGraph:
         )
         # Every message also counts towards a null target, which gives each channel one such row.
         targets = "explode(array_append(mentions, string(NULL))) AS target"
-        self._pairs = materialize(
+        self._pairs, self._pair_count = materialize_counted(
             latest.selectExpr("handle AS source", targets, "ts")
             .groupBy("source", "target")
             .agg(
@@ -52,8 +52,10 @@ class MentionGraph:
     def edges(self) -> DataFrame:
         """One row per ``source`` and ``target``, ``resolved`` if the archive has the target."""
         known = self.channels().selectExpr("handle AS target", "true AS resolved")
-        mentions = self._pairs.where("target IS NOT NULL").join(known, "target", "left")
-        return mentions.selectExpr(*self._pairs.columns, "resolved IS NOT NULL AS resolved")
+        mentions = self._pairs.where("target IS NOT NULL")
+        hubs = HotKeys.of(mentions, self._pair_count, "target")
+        marked = hubs.join(mentions, known, ["target"], "left")
+        return marked.selectExpr(*self._pairs.columns, "resolved IS NOT NULL AS resolved")
 
     def reachable_from(self, seeds: DataFrame) -> DataFrame:
         """Every handle that a crawl without limits would reach, with ``hops`` and ``origin``."""
