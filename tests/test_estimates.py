@@ -75,13 +75,21 @@ def test_distinct_counts_are_within_five_percent(estimates, sample):
         assert row["distinct_to_date"] == pytest.approx(len(set().union(*earlier)), 0.05, 2)
 
 
-def test_classifier_ranks_held_out_threats_first(estimates):
-    held_out = group(
-        [row for row in estimates("high_threat_classifier") if not row["is_training"]],
-        lambda row: row["label"],
-    )
+def held_out_auc(rows):
+    held_out = group([row for row in rows if not row["is_training"]], lambda row: row["label"])
     high, other = (np.array([row["probability"] for row in held_out[label]]) for label in (1, 0))
-    assert (high[:, None] > other).mean() >= 0.8
+    return (high[:, None] > other).mean()
+
+
+def test_classifier_ranks_held_out_threats_first(estimates):
+    assert held_out_auc(estimates("high_threat_classifier")) >= 0.8
+
+
+def test_classifier_gets_better_with_ten_thousand_examples(spark, data_root, tmp_path):
+    records = spark.read.parquet(f"{data_root}/sf0.1/stored_messages.parquet")
+    rows = rows_of(run_classifier(records, str(tmp_path)))
+    assert sum(row["is_training"] for row in rows) >= 10_000
+    assert held_out_auc(rows) >= 0.85
 
 
 def test_classifier_ignores_later_scores_and_reuses_its_saved_model(
