@@ -32,6 +32,15 @@ def test_classes_equal_brute_force(spark, spot):
     }
 
 
+def test_a_crowd_of_near_copies_is_compared_through_salted_joins(spark, salted_joins):
+    rng = random.Random(0)
+    article = corpus.prose(rng, 300)
+    texts = {i: corpus.edited(rng, article, 2) for i in range(60)} | {60: corpus.prose(rng, 300)}
+    found = corpus.by_id(SpotSigs().classes(corpus.documents(spark, texts)))
+    assert [found[i]["component_id"] for i in texts] == [0] * 60 + [60]
+    assert salted_joins >= {"signature", "band", "a", "b"}
+
+
 def test_menus_around_an_article_barely_change_its_signatures(spark):
     rng, spot = random.Random(0), SpotSigs()
     article, other = corpus.prose(rng, 200), corpus.prose(rng, 200)

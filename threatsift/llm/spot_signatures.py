@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threatsift.llm.expressions import let
 from threatsift.llm.tables import one_row_per_id, with_group_facts
 from threatsift.operators.graph import connected_components
-from threatsift.operators.groups import Groups
+from threatsift.operators.groups import Groups, HotKeys
 from threatsift.operators.ordering import top_per_group
 from threatsift.sources.scratch import (
     materialize,
@@ -183,18 +183,19 @@ class SpotSigs:
             pivots = materialize(
                 top_per_group(outsiders, _BUCKET, order, 8**passes, "place", salt_by="node")
             )
-            found = self._matching(sets, members.alias("m").join(pivots.alias("p"), _BUCKET))
+            guests = pivots.selectExpr(*_BUCKET, "node AS guest", "component AS guest_component")
+            found = self._matching(sets, buckets.hot.join(members, guests, _BUCKET))
             links = components.toDF("a", "b").union(found)
             components = materialize(connected_components(links, edges_per_task=0))
             index = members.select("node", *_BUCKET).join(pivots, ["node", *_BUCKET], "left_anti")
 
     def _matching(self, sets: DataFrame, meetings: DataFrame) -> DataFrame:
-        return (
-            meetings.where("m.component != p.component")
-            .selectExpr("least(m.node, p.node) AS a", "greatest(m.node, p.node) AS b")
+        pairs, total = materialize_counted(
+            meetings.where("component != guest_component")
+            .selectExpr("least(node, guest) AS a", "greatest(node, guest) AS b")
             .distinct()
-            .join(sets.toDF("a", "of_a"), "a")
-            .join(sets.toDF("b", "of_b"), "b")
-            .where(self.matches(F.col("of_a"), F.col("of_b")))
-            .select("a", "b")
         )
+        busy = HotKeys.of(pairs, total, "a", "b")
+        pairs = busy.join(pairs, sets.toDF("a", "of_a"), ["a"])
+        pairs = busy.join(pairs, sets.toDF("b", "of_b"), ["b"])
+        return pairs.where(self.matches(F.col("of_a"), F.col("of_b"))).select("a", "b")
