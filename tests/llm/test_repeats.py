@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -6,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpus
+from threatsift.llm import tables
 from threatsift.llm.arrays import ByteStrings
 from threatsift.llm.repeats import RepeatFinder
 from threatsift.llm.run_index import RunIndex, suffix_array
+from threatsift.sources.scratch import materialize
 
 FEW_BYTES = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=150).map(bytes)
 
@@ -62,6 +65,18 @@ def test_spans_are_right_where_every_anchor_is_crowded(spark, many_tasks):
     assert spans_found(finder, corpus.documents(spark, texts)) == corpus.repeated_spans(texts, 13)
 
 
+def test_no_join_shuffles_a_large_corpus(spark, many_tasks, written_plans, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+    texts = corpus.texts_with_copies()
+    marked = corpus.by_id(materialize(RepeatFinder().mark(corpus.documents(spark, texts))))
+    found = {i: [tuple(span.values()) for span in row["spans"]] for i, row in marked.items()}
+    assert found == corpus.repeated_spans(texts)
+    plans = "".join(written_plans)
+    by_id = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(doc_id", plans)
+    assert len(by_id) >= 3 and not re.search(r"\b(text|doc)#", " ".join(by_id))
+    assert "Broadcast" not in plans and spark.catalog.listTables(pattern="documents_*") == []
+
+
 def test_removal_leaves_valid_text_and_the_other_columns(spark):
     passage = "".join(chr(ord("A") + number) for number in range(50))
     rows = [

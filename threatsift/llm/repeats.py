@@ -25,7 +25,7 @@ from threatsift.llm import segments
 from threatsift.llm.arrays import sliced
 from threatsift.llm.expressions import let
 from threatsift.llm.postings import group_count
-from threatsift.llm.tables import lookup_table, one_row_per_id
+from threatsift.llm.tables import laid_out_for_lookups, lookup_table, one_row_per_id
 from threatsift.sources.scratch import materialize, materialize_observed, materialize_scoped
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -101,7 +101,7 @@ class RepeatFinder:
         return cut.select(F.col("doc").withField("text", cut["rest"]).alias("doc")).select("doc.*")
 
     def _marked(self, docs: DataFrame) -> DataFrame:
-        docs = one_row_per_id(docs)
+        docs = laid_out_for_lookups(one_row_per_id(docs))
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         spans = materialize_scoped(docs.sparkSession, lambda: self._spans(texts))
         return (
@@ -123,7 +123,7 @@ class RepeatFinder:
         originals = texts.join(copies, "doc_id", "left_anti")
 
         shared = lookup_table(self._shared_segments(originals, total["size"]), "length(stretches)")
-        suspects = originals.join(shared, "doc_id")
+        suspects = texts.join(shared, "doc_id")
         matched = self._matched_spans(suspects, shared.agg(F.sum("segments")).first()[0])
         return matched.union(copies.selectExpr("doc_id", "array(struct(0 AS start, size AS end))"))
 

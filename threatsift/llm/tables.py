@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.operators.groups import Groups
-from threatsift.sources.scratch import materialize_observed
+from threatsift.sources.scratch import materialize_observed, scratch_path
 from threatsift.sources.tables import table_path
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -32,6 +33,26 @@ def lookup_table(rows: DataFrame, variable_bytes: str = "0") -> DataFrame:
     return F.broadcast(table) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else table
 
 
+def laid_out_for_lookups(docs: DataFrame) -> DataFrame:
+    """The documents, for a job that joins several :func:`lookup_table` results to them in turn.
+
+    If a row for each is too much to broadcast, they are written to shared storage in buckets by
+    ``doc_id``. The texts are then shuffled this once, and every join shuffles only its facts.
+    """
+    if docs.count() * _BYTES_PER_BROADCAST_ROW <= MAX_BROADCAST_BYTES:
+        return docs
+    spark, name = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    writer = docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id")
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so its files stay, and the frame has already learned its layout.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep that with the greatest content.
 
