@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -40,5 +42,11 @@ def test_odd_vectors_link_with_nothing(spark):
     assert classes(spark, rows, kind="double") == {i: (i, 0) for i in range(len(odd))} | linked
 
 
+def test_vectors_are_shuffled_only_to_their_tiles(spark, many_tasks, written_plans):
+    assert classes(spark, [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1.0, 0.1])])[3] == (1, 2)
+    exchange = r"\) Exchange\nInput \[\d+\]: .*embedding#.*\nArguments: \w+\((\w+)"
+    assert set(re.findall(exchange, "".join(written_plans))) == {"tile", "low"}
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert classes(spark, []) == {}

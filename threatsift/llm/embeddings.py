@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.llm.links import TALLY_SCHEMA, Tally, link_classes
-from threatsift.llm.tables import one_row_per_id
+from threatsift.llm.tables import lookup_table, one_row_per_id
 from threatsift.operators.groups import Groups
 from threatsift.operators.ordering import number_rows
 from threatsift.sources.scratch import materialize, materialize_counted, materialize_scoped
@@ -31,6 +31,8 @@ _IS_USABLE = (
     "forall(embedding, x -> nvl(abs(x) < double('Infinity'), false))"
     " AND exists(embedding, x -> x != 0)"
 )
+# Copies are recognised by 128 bits, so that grouping them moves no vector.
+_DIGEST = "struct(xxhash64(0, embedding) AS high, xxhash64(1, embedding) AS low)"
 _TILING_AXES = ("x", "y", "z")
 _COMPARED_AT_ONCE = 512
 # Bounds are computed in single precision, and loosened by more than its rounding errors.
@@ -59,22 +61,26 @@ class CosineJoin:
         return materialize_scoped(vectors.sparkSession, lambda: self._classes(rows))
 
     def _classes(self, rows: DataFrame) -> DataFrame:
-        rows, total = materialize_counted(
+        rows = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+        described, total = materialize_counted(
             rows.selectExpr(
-                "bigint(vec_id) AS vec_id", f"IF({_IS_USABLE}, embedding, NULL) AS embedding"
+                "vec_id", f"IF({_IS_USABLE}, size(embedding), 0) AS width", f"{_DIGEST} AS digest"
             )
         )
-        alike = rows.where("embedding IS NOT NULL").groupBy("embedding")
+        alike = described.where("width > 0").groupBy("width", "digest")
         facts = F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        distinct = Groups(alike.agg(*facts), ["embedding"], "copies", total)
-        widths = distinct.table.groupBy(F.size("embedding")).count().where("count > 1").collect()
+        distinct = Groups(alike.agg(*facts), ["width", "digest"], "copies", total)
+        firsts = lookup_table(distinct.table.drop("digest"))
+        vectors = materialize(rows.toDF("node", "embedding").join(firsts, "node"))
+        widths = distinct.table.groupBy("width").count().where("count > 1").collect()
         tallies = (
-            self._tallies(distinct.table.where(f"size(embedding) = {width}"), width)
+            self._tallies(vectors.where(f"width = {width}").drop("width"), width)
             for width, _ in widths
         )
         none = distinct.table.selectExpr("node", "node AS root", "copies AS links").where("false")
         classes = link_classes(distinct.table, reduce(DataFrame.union, tallies, none))
-        return distinct.hand_out(rows, classes, ["n_links", "component_id"], "left").selectExpr(
+        placed = distinct.hand_out(described, classes, ["n_links", "component_id"], "left")
+        return placed.selectExpr(
             "vec_id",
             "nvl(n_links, 0) AS n_links",
             "nvl(component_id, vec_id) AS component_id",
@@ -93,7 +99,7 @@ class CosineJoin:
             return pc.make_struct(*coordinates, field_names=_TILING_AXES)
 
         placed = vectors.withColumn("place", located("embedding"))
-        placed = materialize(placed.select(*vectors.columns, "place.*"))
+        placed = materialize(placed.select("node", "place.*"))
         order = [F.floor(F.col(axis) / self._radius) for axis in _TILING_AXES[:-1]]
         numbered = number_rows(placed, [*order, _TILING_AXES[-1], "node"], "rank", start=0)
         tile = F.expr(f"rank DIV {max(self.values_per_tile // max(width, 64), 1)}")
@@ -102,7 +108,7 @@ class CosineJoin:
             "low", "high", "explode(array_distinct(array(low, high))) AS tile"
         )
         return (
-            tiled.select("tile", *vectors.columns)
+            vectors.join(lookup_table(tiled.select("node", "tile")), "node")
             .join(sides, "tile")
             .repartition(_partitions(vectors), "low", "high")
             .groupBy("low", "high")
