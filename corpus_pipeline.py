@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.llm import stages
+from threatsift.session import build_session
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -18,3 +22,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a data folder, and list the packed pieces."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def save(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Keep the documents after each stage, and at last the ``sequences`` with their token ids."""
+    steps = [*STAGES[:-1], ("sequences", stages.training_sequences)]
+    return stages.save_stages(spark, steps, data_dir, output_dir)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run :func:`save` from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    sequences = save(spark or build_session(), options.data, options.output)
+    print(f"{sequences.count()} sequences in {options.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()

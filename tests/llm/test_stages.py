@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import corpus
-from threatsift.llm import tables
+from threatsift.llm import packing, stages, tables
 from threatsift.sources.scratch import materialize
 
 
@@ -42,6 +42,27 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, data_root, monkeypatc
     assert Counter(row.doc_id for row in packed if row.start == 0) == copies
 
 
+def test_a_stopped_run_continues_and_saves_token_ids(spark, data_root, tmp_path, monkeypatch):
+    def fail(spark, docs, data_dir):
+        return docs.where("raise_error('stopped midway') IS NULL")
+
+    arguments = ["--data", f"{data_root}/sf0.001", "--output", str(tmp_path)]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
+        patch.setattr(stages, "training_sequences", fail)
+        corpus_pipeline.main(arguments, spark)
+    assert not (tmp_path / "sequences").exists()
+
+    not_again = [(name, fail) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_again)
+    corpus_pipeline.main(arguments, spark)
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    firsts = packing.pieces(sequences).where("start = 0").collect()
+    mixed = spark.read.parquet(f"{tmp_path}/mixing").collect()
+    assert mixed and Counter(row.doc_id for row in firsts) == Counter(row.doc_id for row in mixed)
+    saved_bytes = sum(len(row.token_ids) for row in sequences.collect())
+    assert saved_bytes == 4 * sum(row.doc_tokens for row in firsts)
+
+
 @pytest.mark.parametrize("texts", [[], corpus.ODD_TEXTS])
 def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, texts):
     rows = [*enumerate(texts), *enumerate(texts), *((None, text) for text in texts)]

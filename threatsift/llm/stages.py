@@ -19,7 +19,8 @@ from threatsift.llm.repeats import RepeatFinder
 from threatsift.llm.tables import read_table
 from threatsift.llm.tokens import Tokenization, tokenizer_file
 from threatsift.llm.toxicity import SeverityModel
-from threatsift.sources.scratch import materialize_scoped
+from threatsift.sources import folders
+from threatsift.sources.scratch import materialize_scoped, scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -38,6 +39,26 @@ def run_stages(
     return docs
 
 
+def save_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str
+) -> DataFrame:
+    """Like :func:`run_stages`, but each result is kept in ``output_dir`` under its stage's name.
+
+    A result appears only once it is complete, and is never made again. After a failure, the same
+    call therefore continues with the stage that failed; another corpus needs another folder.
+    """
+
+    def write(stage: Stage, docs: DataFrame, path: str) -> None:
+        with scope(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in stages:
+        saved = folders.write_once(spark, output_dir, name, partial(write, stage, docs))
+        docs = spark.read.parquet(saved)
+    return docs
+
+
 def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
     """Fit the grades that ``labels`` gives: 0 harmless, 1 toxic, 2 toxic and of no other use."""
     grade = "CASE WHEN toxic = 0 THEN 0 WHEN toxic = 1 THEN IF(quality = 0, 2, 1) END AS grade"
@@ -77,7 +98,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return Mixer().mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
+def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack every row, each copy too, into sequences of token ids, as a trainer reads them."""
+    return Packer(Tokenization(tokenizer_file(PACKING_TOKENIZER)), END_OF_DOCUMENT).sequences(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack every row, each copy too, and list the pieces. A null text is only its end token."""
-    packer = Packer(Tokenization(tokenizer_file(PACKING_TOKENIZER)), END_OF_DOCUMENT)
-    return pieces(packer.sequences(docs))
+    return pieces(training_sequences(spark, docs, data_dir))
