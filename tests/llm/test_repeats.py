@@ -39,8 +39,9 @@ def test_matching_statistics_are_the_longest_matches(text, patterns):
 
 def test_repeating_a_text_adds_no_runs():
     passage = corpus.prose(random.Random(0), 50).encode()
-    few, many = (strings(passage * copies) for copies in (3, 200))
-    assert RunIndex(many, suffix_array(many)).run_count == RunIndex(few, suffix_array(few)).run_count
+    texts = (strings(passage * copies) for copies in (3, 200))
+    few, many = (RunIndex(text, suffix_array(text)) for text in texts)
+    assert many.run_count == few.run_count
 
 
 @pytest.mark.parametrize(
