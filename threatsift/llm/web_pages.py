@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import html
 import re
 import zlib
@@ -27,13 +28,16 @@ _BLOCK = re.compile(
 )
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK = re.compile(rb"\s*+([0-9a-fA-F]++)[ \t]*+(?:;[^\n]*+|\r)?\n")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def read_page(body: bytes | None, content_type: str | None, encodings: str) -> dict:
     """The title, link targets and plain text of a body, or the ``problem`` that prevents it.
 
-    ``encodings`` lists the transfer and content encodings. A body without a type counts as HTML.
+    ``encodings`` lists the transfer and content encodings. A body without a type counts as HTML,
+    and one without a usable charset as UTF-8. What stands for no character becomes U+FFFD.
     """
     kind = (content_type or "text/html").lower()
     if body is None:
@@ -49,28 +53,44 @@ def read_page(body: bytes | None, content_type: str | None, encodings: str) -> d
 
     visible = _HIDDEN.sub("", content).replace("\n", " ")
     title = _TITLE.search(visible)
-    lines = html.unescape(_TAG.sub("", _BLOCK.sub("\n", visible))).split("\n")
+    lines = _unescape(_TAG.sub("", _BLOCK.sub("\n", visible))).split("\n")
     return {
-        "title": title and " ".join(html.unescape(title[1]).split()),
-        "links": [html.unescape("".join(forms)) for forms in _LINK.findall(visible)],
+        "title": title and " ".join(_unescape(title[1]).split()),
+        "links": [_unescape("".join(forms)) for forms in _LINK.findall(visible)],
         "text": "\n".join(" ".join(words) for line in lines if (words := line.split())),
     }
 
 
+def _unescape(markup: str) -> str:
+    """Eight digits are beyond Unicode already, and Python refuses to convert thousands."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", markup))
+
+
 def _unpack(body: bytes, encodings: str) -> bytes:
     for encoding in reversed(re.findall(r"[\w-]+", encodings)):
         if encoding == "chunked":
             body = _join_chunks(body)
         elif encoding in ("gzip", "x-gzip", "deflate"):
-            inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-            body = inflater.decompress(body, MAX_BODY_BYTES)
-            if inflater.unconsumed_tail:
-                raise ValueError("too large")
+            try:
+                body = _inflate(body, 32 + zlib.MAX_WBITS)
+            except zlib.error:
+                if encoding != "deflate":
+                    raise
+                # Many servers send the bare stream, without its zlib header.
+                body = _inflate(body, -zlib.MAX_WBITS)
         elif encoding != "identity":
             raise ValueError(f"unknown encoding {encoding}")
     return body
 
 
+def _inflate(body: bytes, window_bits: int) -> bytes:
+    inflater = zlib.decompressobj(window_bits)
+    inflated = inflater.decompress(body, MAX_BODY_BYTES)
+    if inflater.unconsumed_tail:
+        raise ValueError("too large")
+    return inflated
+
+
 def _join_chunks(body: bytes) -> bytes:
     """Crawlers often join the chunks and keep the header; such a body is returned as it is."""
     chunks, position = [], 0
@@ -81,9 +101,22 @@ def _join_chunks(body: bytes) -> bytes:
 
 
 def _decode(body: bytes, content_type: str) -> str:
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
     try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
-    except LookupError:
+        charset = _charset(body, content_type)
+        text = body.decode(charset, "replace")
+        if charset != "utf-8":
+            text = _SURROGATE.sub("\ufffd", text)
+    except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
     return text.removeprefix("\ufeff")
+
+
+def _charset(body: bytes, content_type: str) -> str:
+    """As in a browser, a byte order mark comes first, and Latin-1 or ASCII means Windows-1252."""
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return "utf-16"
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
+    if not declared or body.startswith(codecs.BOM_UTF8):
+        return "utf-8"
+    name = codecs.lookup(declared[1].decode()).name
+    return "cp1252" if name in ("iso8859-1", "ascii") else name
