@@ -1,6 +1,7 @@
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import astuple
 from functools import cache
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import corpus
+from threatsift.llm import queries
 from threatsift.llm.packing import Limits, Packer, pieces, place
+from threatsift.llm.tables import read_table
 from threatsift.llm.tokens import Tokenization, tokenizer_file
 
 
@@ -66,6 +69,30 @@ def test_instruction_data_keeps_all_three_limits(spark, tokenization, encode):
     )
 
 
+def test_packed_conversations_train_each_reply_once_within_the_limits(spark, data_root):
+    data_dir, limits = f"{data_root}/sf0.01", queries.CHAT_LIMITS
+    library = Tokenizer.from_file(tokenizer_file(queries.CHAT_TOKENIZER))
+    said, expected = defaultdict(str), Counter()
+    for turn in read_table(spark, data_dir, "conversations").orderBy("turn").collect():
+        prompt = f"{said[turn.conv_id]}<|im_start|>{turn.role}\n"
+        reply = (turn.text or "").replace("<|", "<\\|") + "<|im_end|>"
+        said[turn.conv_id] = f"{prompt}{reply}\n"
+        if turn.role == "assistant":
+            expected[turn.conv_id, "context"] += len(library.encode(prompt))
+            expected[turn.conv_id, "loss"] += len(library.encode(reply)) + 1
+
+    found, loads = Counter(), defaultdict(int)
+    for piece in queries.packed_conversations(spark, data_dir).collect():
+        found[piece.conv_id, "context"] += piece.length - piece.loss_tokens
+        found[piece.conv_id, "loss"] += piece.loss_tokens
+        loads[piece.sequence_id] += np.array([piece.length, 1, piece.loss_tokens])
+    assert found == expected
+    fills = np.array(list(loads.values())) / astuple(limits)
+    assert fills.max() <= 1 and fills.max(axis=1).mean() > 0.95
+    by_tokens, _, by_loss = (fills > 0.98).mean(axis=0)
+    assert min(by_tokens, by_loss) > 0.1
+
+
 def test_the_manifest_has_the_checksum_of_each_piece(spark, tokenization, encode):
     texts = {1: corpus.prose(random.Random(0), 2000), 2: None, 3: "short"}
     found = pieces(Packer(tokenization, 1).sequences(corpus.documents(spark, texts))).collect()

@@ -94,6 +94,19 @@ def prefix_examples(
     )
 
 
+def prompts_and_replies(examples: DataFrame) -> DataFrame:
+    """Each example as the ``prompt`` before its loss mask and the ``text`` under it, for packing.
+
+    Both stay escaped. Examples with an empty mask have an empty text.
+    """
+    return examples.selectExpr(
+        "conv_id",
+        "n_turns",
+        "left(text, loss_start) AS prompt",
+        "substr(text, loss_start + 1, loss_length) AS text",
+    )
+
+
 def audit(examples: DataFrame) -> DataFrame:
     """Per conversation, what can be read back from its examples, for comparing with the source.
 

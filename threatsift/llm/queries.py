@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatsift.llm import stages
+from threatsift.llm import chat, stages
 from threatsift.llm.embeddings import CosineJoin
 from threatsift.llm.jaccard import JaccardJoin
 from threatsift.llm.mixing import Mixer, cyclic_weights
+from threatsift.llm.packing import Limits, Packer, pieces
 from threatsift.llm.repeats import RepeatFinder, without_spans
 from threatsift.llm.spot_signatures import SpotSigs
 from threatsift.llm.tables import read_table
 from threatsift.llm.tokens import Tokenization, tokenizer_file
+from threatsift.sources.scratch import materialize
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_END_OF_TEXT = 50256
+CHAT_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=768)
 
 
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +72,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.pack(spark, read_table(spark, data_dir, "documents"), data_dir)
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every reply and its context lie in sequences for instruction tuning.
+
+    Only the reply and its end bear loss, so some sequences fill up by tokens and others by loss.
+    """
+    turns = read_table(spark, data_dir, "conversations")
+    examples = chat.prompts_and_replies(chat.prefix_examples(turns, train_end_mark=True))
+    examples = materialize(examples.withColumnRenamed("conv_id", "doc_id"))
+    packer = Packer(Tokenization(tokenizer_file(CHAT_TOKENIZER)), CHAT_END_OF_TEXT, CHAT_LIMITS)
+    return pieces(packer.sequences(examples, "prompt")).withColumnRenamed("doc_id", "conv_id")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of every document, and whether it is to be rejected as toxic."""
     docs = read_table(spark, data_dir, "documents")
