@@ -26,6 +26,26 @@ def test_links_equal_brute_force(spark, many_tasks, width, tile):
     assert found == corpus.classes_of(range(len(vectors)), pairs)
 
 
+@pytest.mark.parametrize("width", [3, 8])
+def test_large_tiles_lose_no_link_between_their_patches(spark, width):
+    vectors = np.random.default_rng(width).normal(size=(12_000, width)).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    threshold = 0.9998 if width == 3 else 0.95
+    pairs = [
+        (a, b)
+        for a, unit in enumerate(units)
+        for b in np.flatnonzero(units[:a] @ unit >= threshold).tolist()
+    ]
+    found = classes(spark, list(enumerate(vectors.tolist())), CosineJoin(threshold))
+    assert len(pairs) > 1000 and found == corpus.classes_of(range(len(vectors)), pairs)
+
+
+def test_tiles_grow_with_the_table_until_they_fill_a_task():
+    join = CosineJoin()
+    assert [n // join.vectors_per_tile(n, 64, cores=16) for n in (8_000, 400_000)] == [8, 8]
+    assert 0.99 < join.vectors_per_tile(10**9, 768, cores=16) * 768 / join.values_per_tile <= 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [

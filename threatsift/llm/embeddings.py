@@ -4,7 +4,8 @@ Unit vectors are rotated so that the leading dimensions hold most of their lengt
 dimensions, the rest of a dot product is at most the product of the two suffix norms, so most
 comparisons stop early. Tiles are cut along the leading axes too, and those that lie too far apart
 never meet. Vectors that fill all directions evenly leave nearly all tiles within reach of each
-other; the work is then quadratic, though each task stays bounded.
+other; the work is then quadratic, though each task stays bounded. A vector is shuffled once for
+every tile that its own meets, so tiles are as few as a task's memory and the number of cores allow.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _IS_USABLE = (
 _DIGEST = "struct(xxhash64(0, embedding) AS high, xxhash64(1, embedding) AS low)"
 _TILING_AXES = ("x", "y", "z")
 _COMPARED_AT_ONCE = 512
+_TILE_PAIRS_PER_CORE = 2
 # Bounds are computed in single precision, and loosened by more than its rounding errors.
 _SLACK = 1e-3
 
@@ -50,7 +52,7 @@ class CosineJoin:
     """
 
     threshold: float = 0.95
-    values_per_tile: int = 1 << 19
+    values_per_tile: int = 1 << 22
 
     def classes(self, vectors: DataFrame) -> DataFrame:
         """Each ``vec_id`` with ``n_links``, ``component_id`` and whether it is ``kept``.
@@ -60,6 +62,12 @@ class CosineJoin:
         rows = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
         return materialize_scoped(vectors.sparkSession, lambda: self._classes(rows))
 
+    def vectors_per_tile(self, count: int, width: int, cores: int) -> int:
+        """The largest even tiles that fit a task and whose pairs keep all cores busy."""
+        fitting = max(self.values_per_tile // max(width, 64), 1)
+        tiles = max(count / fitting, math.sqrt(2 * _TILE_PAIRS_PER_CORE * cores))
+        return math.ceil(count / math.ceil(tiles))
+
     def _classes(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
         described, total = materialize_counted(
@@ -74,8 +82,8 @@ class CosineJoin:
         vectors = materialize(rows.toDF("node", "embedding").join(firsts, "node"))
         widths = distinct.table.groupBy("width").count().where("count > 1").collect()
         tallies = (
-            self._tallies(vectors.where(f"width = {width}").drop("width"), width)
-            for width, _ in widths
+            self._tallies(vectors.where(f"width = {width}").drop("width"), width, count)
+            for width, count in widths
         )
         none = distinct.table.selectExpr("node", "node AS root", "copies AS links").where("false")
         classes = link_classes(distinct.table, reduce(DataFrame.union, tallies, none))
@@ -87,9 +95,10 @@ class CosineJoin:
             "nvl(component_id, vec_id) = vec_id AS kept",
         )
 
-    def _tallies(self, vectors: DataFrame, width: int) -> DataFrame:
-        axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(vectors, width))
-        threshold = self.threshold
+    def _tallies(self, vectors: DataFrame, width: int, count: int) -> DataFrame:
+        context = vectors.sparkSession.sparkContext
+        axes = context.broadcast(principal_axes(vectors, width))
+        threshold, radius = self.threshold, self._radius
 
         @F.arrow_udf(", ".join(f"{axis} double" for axis in _TILING_AXES))
         def located(embeddings: pa.Array) -> pa.Array:
@@ -102,7 +111,7 @@ class CosineJoin:
         placed = materialize(placed.select("node", "place.*"))
         order = [F.floor(F.col(axis) / self._radius) for axis in _TILING_AXES[:-1]]
         numbered = number_rows(placed, [*order, _TILING_AXES[-1], "node"], "rank", start=0)
-        tile = F.expr(f"rank DIV {max(self.values_per_tile // max(width, 64), 1)}")
+        tile = F.expr(f"rank DIV {self.vectors_per_tile(count, width, context.defaultParallelism)}")
         tiled = materialize(numbered.withColumn("tile", tile))
         sides = self._tile_pairs(tiled).selectExpr(
             "low", "high", "explode(array_distinct(array(low, high))) AS tile"
@@ -112,7 +121,7 @@ class CosineJoin:
             .join(sides, "tile")
             .repartition(_partitions(vectors), "low", "high")
             .groupBy("low", "high")
-            .applyInArrow(lambda pair: _compare(pair, axes.value, threshold), TALLY_SCHEMA)
+            .applyInArrow(lambda pair: _compare(pair, axes.value, threshold, radius), TALLY_SCHEMA)
         )
 
     @property
@@ -159,28 +168,42 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _compare(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+def _compare(pair: pa.Table, axes: np.ndarray, threshold: float, radius: float) -> pa.Table:
     vectors = _matrix(pair["embedding"], len(axes))
     stages = _stages(_unit(vectors) @ axes)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     tally = Tally(pair["node"].to_numpy(), pair["copies"].to_numpy())
     tile, low, high = pair["tile"].to_numpy(), pair["low"][0].as_py(), pair["high"][0].as_py()
-    left, right = (
-        np.array_split(members, len(members) // _COMPARED_AT_ONCE + 1)
-        for members in (np.flatnonzero(tile == low), np.flatnonzero(tile == high))
-    )
-    for a, b in product(left, right):
-        if low == high and a[0] > b[0]:
-            continue
-        a, b = _within_reach(stages, a, b, threshold - _SLACK)
+    places = vectors @ axes[:, : len(_TILING_AXES)] / np.sqrt(squares)[:, None]
+    left, right = (_patches(np.flatnonzero(tile == side), places, radius) for side in (low, high))
+    is_near = _gaps(left, right, places) <= radius
+    for i, j in np.argwhere(np.triu(is_near) if low == high else is_near):
+        a, b = _within_reach(stages, left[i], right[j], threshold - _SLACK)
         if len(a):
             cosines = vectors[a] @ vectors[b].T / np.sqrt(np.outer(squares[a], squares[b]))
-            linked = (cosines >= threshold) & ((low != high) | (a[:, None] < b))
+            linked = (cosines >= threshold) & (((low, i) != (high, j)) | (a[:, None] < b))
             rows, columns = np.nonzero(linked)
             tally.add(a[rows], b[columns])
     return tally.table()
 
 
+def _patches(members: np.ndarray, places: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Cut a tile, in the same order as the tiles were cut, into parts that are compared at once."""
+    *banded, last = places[members].T
+    order = np.lexsort([last, *(axis // radius for axis in reversed(banded))])
+    return np.array_split(members[order], math.ceil(len(members) / _COMPARED_AT_ONCE))
+
+
+def _gaps(left: list[np.ndarray], right: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """The distance between the bounding boxes of each left and each right patch."""
+    (left_min, left_max), (right_min, right_max) = (
+        np.array([[end(places[patch], axis=0) for patch in side] for end in (np.min, np.max)])
+        for side in (left, right)
+    )
+    apart = np.maximum(left_min[:, None] - right_max, right_min - left_max[:, None])
+    return np.linalg.norm(apart.clip(min=0), axis=2)
+
+
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     """The vectors, each scaled exactly by a power of two so that no square overflows."""
     matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, width)

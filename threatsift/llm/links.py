@@ -23,19 +23,31 @@ class Tally:
         self._nodes, self._copies = nodes, copies
         self._roots = np.arange(len(nodes))
         self._links = np.zeros(len(nodes), np.int64)
+        self._unmerged: list[np.ndarray] = []
+        self._unmerged_links = 0
 
     def add(self, a: np.ndarray, b: np.ndarray) -> None:
         """Record links between the nodes at these indices. Each must be given only once."""
         np.add.at(self._links, a, self._copies[b])
         np.add.at(self._links, b, self._copies[a])
-        merged = smallest_connected(self._roots[a], self._roots[b], len(self._nodes))
-        self._roots = merged[self._roots]
+        self._unmerged.append(np.stack([a, b]))
+        self._unmerged_links += len(a)
+        # A merge passes over all nodes, so it waits for as many links.
+        if self._unmerged_links >= len(self._nodes):
+            self._merge()
 
     def table(self) -> pa.Table:
         """One row for each node that has a link."""
+        self._merge()
         columns = {"node": self._nodes, "root": self._nodes[self._roots], "links": self._links}
         return pa.table(columns).filter(self._links > 0)
 
+    def _merge(self) -> None:
+        if self._unmerged_links:
+            ends, self._unmerged, self._unmerged_links = np.hstack(self._unmerged), [], 0
+            ends = self._roots[ends]
+            self._roots = smallest_connected(*ends, len(self._nodes))[self._roots]
+
 
 def link_classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``n_links``, own copies included, to ``(node, copies)`` rows."""
