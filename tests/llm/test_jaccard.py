@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -38,6 +40,34 @@ def test_deduplicating_keeps_all_columns_and_one_row_per_id(spark):
     assert texts == {1: "b", 3: "a", 4: None, 5: None}
 
 
+def test_deduplicating_crowds_keeps_the_first_of_each_brute_force_class(spark, many_tasks):
+    rng = random.Random(1)
+    # Two crowds whose fringes link only with few others, or with none.
+    first = corpus.prose(rng, 100)
+    originals = [first, corpus.edited(rng, first, 2)]
+    texts = [corpus.edited(rng, text, rng.randrange(1, 5)) for text in originals * 200]
+    texts += [corpus.edited(rng, text, 2) for text in texts[::4]]
+    texts = dict(enumerate(texts + corpus.ODD_TEXTS))
+    sets = {doc_id: corpus.shingles_of(text) for doc_id, text in texts.items()}
+    firsts = {first for first, _ in corpus.classes_of(texts, corpus.similar_pairs(sets)).values()}
+    kept = JaccardJoin(rows_per_block=12).deduplicate(corpus.documents(spark, texts))
+    assert 20 < len(firsts) < 400 and corpus.by_id(kept).keys() == firsts
+
+
+def test_deduplicating_variants_of_one_text_takes_few_tiles_per_block(spark, monkeypatch):
+    meetings, tallies = [], JaccardJoin._tallies
+
+    def count_and_tally(join, rows, met):
+        meetings.append(met.count())
+        return tallies(join, rows, met)
+
+    monkeypatch.setattr(JaccardJoin, "_tallies", count_and_tally)
+    text, blocks = corpus.prose(random.Random(0), 100), 100
+    variants = corpus.documents(spark, {i: f"{text} {i}" for i in range(20 * blocks)})
+    assert corpus.by_id(JaccardJoin(rows_per_block=20).deduplicate(variants)).keys() == {0}
+    assert sum(meetings) < 3 * blocks
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert JaccardJoin().classes(corpus.documents(spark, {})).count() == 0
 

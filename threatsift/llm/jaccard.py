@@ -10,13 +10,15 @@ transpose holds the overlap of every two sets. Four steps keep that product smal
 4. Two blocks are multiplied only where prefixes meet and the sizes are within the threshold.
 
 N-grams are compared by 64-bit hashes. Counting the links among very many different variants of one
-text takes quadratic time, spread over bounded tiles; their pairs never leave a task.
+text takes quadratic time, spread over bounded tiles; their pairs never leave a task. Deduplication
+needs no counts: it connects such variants with a few tiles per block, and then compares them only
+with the rows outside their component.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,7 +33,8 @@ from threatsift.llm import postings
 from threatsift.llm.arrays import ByteStrings, list_array, mix, offsets_of, ranges, runs, sliced
 from threatsift.llm.links import TALLY_SCHEMA, Tally, link_classes
 from threatsift.llm.tables import lookup_table, one_row_per_id, with_group_facts
-from threatsift.operators.groups import Groups
+from threatsift.operators.graph import connected_components
+from threatsift.operators.groups import Groups, with_group_size
 from threatsift.sources.scratch import materialize, materialize_observed, materialize_scoped
 
 Entries = tuple[np.ndarray, np.ndarray]
@@ -40,6 +43,10 @@ Entries = tuple[np.ndarray, np.ndarray]
 _DENSE_ADVANTAGE = 500
 _DENSE_COLUMNS_AT_ONCE = 512
 _SCATTERED_CELLS_AT_ONCE = 1 << 20
+# Up to this many blocks of one leader, pairing them all costs less than a second pass.
+_FEW_BLOCKS = 8
+# Which of its leader's blocks a row is in, from 0.
+_PART = "pmod(xxhash64(node), ceil(load))"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,18 +133,20 @@ class JaccardJoin:
         The component is named after the smallest id that a chain of links leads to.
         """
         texts = one_row_per_id(docs.select("doc_id", "text"))
-        return materialize_scoped(docs.sparkSession, lambda: self._classes(texts))
+        return materialize_scoped(docs.sparkSession, lambda: self._classes(texts, self._all_links))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The first document of every component, with all its columns."""
         docs = one_row_per_id(docs)
-        surplus = materialize_scoped(
-            docs.sparkSession,
-            lambda: self._classes(docs).where("doc_id != component_id").select("doc_id"),
-        )
+
+        def later_members() -> DataFrame:
+            classes = self._classes(docs, self._connecting_links)
+            return classes.where("doc_id != component_id").select("doc_id")
+
+        surplus = materialize_scoped(docs.sparkSession, later_members)
         return docs.join(lookup_table(surplus), "doc_id", "left_anti").select(docs["*"])
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
         describe, percent = partial(_describe, words=self.words), self.percent
         sets, total = materialize_observed(
@@ -150,9 +159,7 @@ class JaccardJoin:
         distinct = Groups(alike.agg(*map(F.expr, facts)), ["digest"], "copies", total["docs"])
         matrix = self._incidence(texts, total["entries"]).join(distinct.table, "node")
         hopeful = matrix.where(f"100 * shared >= {percent} * size").drop("digest")
-        tiles = self._tiles(self._blocks(self._prefixes(hopeful))).groupBy("low", "high")
-        tallies = tiles.applyInArrow(lambda tile: _multiply(tile, percent), TALLY_SCHEMA)
-        classes = link_classes(distinct.table, tallies)
+        classes = link_classes(distinct.table, link(self._blocks(self._prefixes(hopeful))))
         return distinct.hand_out(sets, classes, ["component_id", "n_links"], "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -215,32 +222,77 @@ class JaccardJoin:
         )
         loaded = with_group_facts(rows, total["rows"], ["leader"], "led", load=F.sum(F.expr(load)))
         common = f"pmod(xxhash64(leader), {total['blocks']})"
-        own = "xxhash64(leader, pmod(xxhash64(node), ceil(load)))"
+        own = f"xxhash64(leader, {_PART})"
         return materialize(loaded.selectExpr("*", f"IF(load < 0.25, {common}, {own}) AS block"))
 
-    def _tiles(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every pair of blocks, ``low`` and ``high``, in which it may link."""
+    def _all_links(self, rows: DataFrame) -> DataFrame:
+        """Tallies that count every link once."""
+        return self._tallies(rows, self._meetings(rows))
+
+    def _connecting_links(self, rows: DataFrame) -> DataFrame:
+        """Tallies that give the same components, without most links inside the large ones.
+
+        The blocks of a crowded leader form a tree, and each first meets only its parent.
+        """
+        crowded = rows.where(f"load > {_FEW_BLOCKS}")
+        if crowded.isEmpty():
+            return self._all_links(rows)
+        parent = f"xxhash64(leader, {_PART} DIV {_FEW_BLOCKS}) AS other"
+        upwards = crowded.selectExpr("leader", "block", parent)
+        tree = upwards.union(upwards.select("leader", "other", "block")).distinct()
+        first = materialize(self._tallies(rows, tree))
+        components = connected_components(first.selectExpr("node AS a", "root AS b"))
+        sized = with_group_size(components, "component", "members")
+        large = sized.where(f"members > {self.rows_per_block}")
+        # Inside a struct, the null of the rows outside large components joins like any other value.
+        regrouped = rows.join(large, "node", "left").selectExpr(
+            *("node", "size", "copies", "columns", "weights", "prefix"),
+            "nvl2(component, xxhash64(component), leader) AS leader",
+            "struct(component) AS known",
+        )
+        rows = self._blocks(regrouped)
+        return first.union(self._tallies(rows, self._meetings(rows)))
+
+    def _meetings(self, rows: DataFrame) -> DataFrame:
+        """For the rows of a ``leader`` in a ``block``, each ``other`` block where they may link.
+
+        If the rows say in which component they are ``known`` to be, that one is left out.
+        """
+        known = [name for name in rows.columns if name == "known"]
         sizes = F.min("least").alias("least"), F.max("most").alias("most")
         prefixes = rows.selectExpr(
-            "explode(prefix)", "block", "leader", "size AS least", "size AS most"
+            "explode(prefix)", "block", "leader", *known, "size AS least", "size AS most"
         )
-        here = materialize(prefixes.groupBy("col", "block", "leader").agg(*sizes))
-        there = here.groupBy("col", "block").agg(*sizes)
-        meetings = (
+        here = materialize(prefixes.groupBy("col", "block", "leader", *known).agg(*sizes))
+        there = here.groupBy("col", "block", *known).agg(*sizes)
+        if known:
+            # Going by way of the components, the blocks of one are never paired at all.
+            visits = here.withColumnRenamed("known", "own").join(
+                here.select("col", "known").distinct(), "col"
+            )
+            here = visits.where("own.component IS NULL OR own != known")
+        return (
             here.alias("a")
-            .join(there.alias("b"), "col")
+            .join(there.alias("b"), ["col", *known])
             .where(f"100 * a.most >= {self.percent} * b.least")
             .where(f"100 * b.most >= {self.percent} * a.least")
             .selectExpr("leader", "a.block", "b.block AS other")
             .distinct()
         )
-        return rows.join(meetings, ["leader", "block"]).selectExpr(
+
+    def _tallies(self, rows: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Send each row to its tiles, the pairs of blocks ``low`` and ``high``, and multiply."""
+        tiles = rows.join(meetings, ["leader", "block"]).selectExpr(
             "least(block, other) AS low",
             "greatest(block, other) AS high",
             "block <= other AS is_left",
             "block >= other AS is_right",
             *("node", "size", "copies", "columns", "weights"),
         )
+        percent = self.percent
+        return tiles.groupBy("low", "high").applyInArrow(
+            lambda tile: _multiply(tile, percent), TALLY_SCHEMA
+        )
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
