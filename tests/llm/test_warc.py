@@ -126,3 +126,11 @@ def test_a_cut_file_gives_its_whole_records_and_a_problem(spark, tmp_path):
 @pytest.mark.parametrize("opening", ["<", "<a ", "<!--", "<script", "<p a='", "<a href=x "])
 def test_unclosed_markup_is_read_in_linear_time(opening):
     assert "text" in read_page(opening.encode() * 200_000, None, "")
+
+
+def test_an_impossible_length_is_reported_before_memory_is_taken_for_it(spark, tmp_path):
+    # This file is made up for the test, and damaged on purpose.
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\nok\r\n\r\n"
+    (tmp_path / "damaged.warc").write_bytes(record % 2 + record % 9_999_999_999)
+    whole, damaged = warc.read_archives(spark, str(tmp_path)).collect()
+    assert whole.block == b"ok" and "larger than a row" in damaged.problem

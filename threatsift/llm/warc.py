@@ -28,6 +28,7 @@ _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _RADIX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
+_MAX_ROW_BYTES = (1 << 31) - 1
 _READ_COLUMNS = {
     "file": pa.string(),
     "header": pa.string(),
@@ -225,6 +226,8 @@ def _split_file(content: pa.Buffer) -> Iterator[dict]:
             header = b"".join(lines).rstrip(b"\r\n")
             if not (length := _CONTENT_LENGTH.search(header)):
                 raise ValueError("a record has no length")
+            if int(length[1]) > _MAX_ROW_BYTES:
+                raise ValueError("a record claims to be larger than a row can be")
             if len(block := stream.read(int(length[1]))) < int(length[1]):
                 raise ValueError("the last record is cut short")
             yield {"header": header.decode("utf-8", "replace"), "block": block}
