@@ -1,5 +1,6 @@
 """Comparing DataFrames with expected rows, and writing small input tables."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -92,6 +93,21 @@ def assert_same_rows(actual, expected):
                 assert row[name] == pytest.approx(model[name], abs=1e-9), (name, key(row))
 
 
+def plan_of(frame):
+    """The formatted physical plan of a DataFrame."""
+    execution = frame._jdf.queryExecution()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def shuffles(plan):
+    """The keys and the columns of every exchange in formatted plans."""
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    return [
+        (set(re.findall(r"(\w+)#\d+", keys)), set(re.findall(r"(\w+)#\d+", columns)))
+        for columns, keys in exchanges
+    ]
+
+
 def _as_arrow(name, rows):
     fields = (field.split() for field in SCHEMAS[name].split(","))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])

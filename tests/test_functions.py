@@ -10,6 +10,7 @@ from tests.odd_rows import MD5, SHA256
 from tests.support import rows_of, utc
 from threatsift.functions import indicators, levels, links, packing, stix, text, times
 from threatsift.functions.json_values import is_json_object
+from threatsift.functions.literals import contains_any
 
 ADDRESSES = "2001:db8:0:0:0:0:0:1 192.0.2.1 192.0.2.256 192.0.2.01 2001:db8::1"
 LINK = "(https://a.example:8080/p?q=1), x"
@@ -85,7 +86,7 @@ def test_function(spark, function, value, expected):
     ],
 )
 def test_keywords_match_as_literal_substrings(spark, value, keywords, expected):
-    assert evaluate(spark, text.has_keyword(F.lit(value), keywords)) is expected
+    assert evaluate(spark, contains_any(F.lower(F.lit(value)), keywords)) is expected
 
 
 def test_link_hosts_are_parameters(spark):

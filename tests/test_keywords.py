@@ -1,12 +1,17 @@
 """A watch list must match literally and in any case, however long it is."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import TEXTS, fetch
-from tests.support import assert_same_rows, rows_of, table_of
-from threatsift.operators.keywords import keyword_matches, with_keywords_found
+from tests.support import assert_same_rows, plan_of, rows_of, table_of, write_table
+from threatsift.functions.literals import MAX_SEPARATE_SEARCHES
+from threatsift.operators.keywords import keyword_matches, with_keywords_found, with_match_flag
 from threatsift.sources.tables import read_keywords
 from threatsift.sources.word_lists import DEFAULT_KEYWORDS
+from threatsift.streaming.runner import run_stream, stream_messages
 
 KEYWORDS = ["hack", "HACK", "hack!!", "x", "👍", "\r\nboth", "οδος", "C++ loader", "absent", None]
 
@@ -30,3 +35,33 @@ def test_short_and_long_lists_find_the_same(spark, keywords, unused):
 def test_too_long_a_watch_list_is_refused(spark, world):
     with pytest.raises(ValueError, match="more than 3 keywords"):
         read_keywords(spark, world.folder, at_most=3)
+
+
+@pytest.mark.parametrize("count", [MAX_SEPARATE_SEARCHES, MAX_SEPARATE_SEARCHES + 1])
+def test_keywords_that_overlap_and_contain_one_another(spark, count):
+    rng, keywords = random.Random(count), set()
+
+    def string(length):
+        return "".join(rng.choices("aB.*Я𝐀 ", k=length))
+
+    while len(keywords) < count:
+        keywords.add(string(rng.randrange(2, 5)).lower())
+    rows = [fetch(message_id=n, text=string(rng.randrange(8))) for n in range(500)]
+    searched = with_keywords_found(
+        with_match_flag(table_of(spark, "raw_messages", rows), list(keywords)), list(keywords)
+    )
+    assert "RLIKE" not in plan_of(searched)
+    for row in rows_of(searched):
+        assert row["found"] == sorted(word for word in keywords if word in row["text"].lower())
+        assert row["is_match"] is bool(row["found"])
+
+
+def test_a_long_list_filters_a_stream_with_broken_text(spark, tmp_path):
+    write_table(tmp_path / "a.parquet", "raw_messages", [fetch(text="HACK"), fetch(text="other")])
+    # A byte that is not UTF-8, added for the test.
+    broken = F.expr("string(binary(text) || X'FF')")
+    arriving = stream_messages(spark, str(tmp_path / "*.parquet")).withColumn("text", broken)
+    counts, keywords = [], ["hack", *(f"unused{number}" for number in range(100))]
+    matches = keyword_matches(arriving, keywords)
+    run_stream(matches, str(tmp_path), lambda batch, _: counts.append(batch.count()))
+    assert counts == [1]

@@ -1,14 +1,11 @@
-"""Unicode-aware text cleaning and keyword matching."""
+"""Unicode-aware text cleaning."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import groupby
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threatsift.functions.expressions import ColumnOrName, as_column, constant_array
+from threatsift.functions.expressions import ColumnOrName, as_column
 
 # Java's \w, \d, \s and \b know ASCII only. These stand for their Unicode meanings.
 WORD_CHARACTERS = r"\p{L}\p{N}_"
@@ -48,45 +45,3 @@ def clean_text(text: ColumnOrName) -> Column:
     """The text without links, punctuation and symbols, lowercased and trimmed; null gives ''."""
     without_links = F.regexp_replace(F.coalesce(text, F.lit("")), _LINK, "")
     return strip(F.lower(F.regexp_replace(without_links, _SYMBOL, "")))
-
-
-def has_keyword(text: ColumnOrName, keywords: Iterable[str | None]) -> Column:
-    """Whether a text is not empty and contains any keyword, both in lowercase; never null.
-
-    This is a single pattern, so it runs in generated code and lowercases the text once.
-    """
-    words = _lowercased(keywords)
-    starts = _literal(sorted({w[0] for w in words})) if words and all(words) else r"\s\S"
-    pattern = F.lit(f"(?=[{starts}]){_any_of(words, branching=3)}")
-    return F.coalesce(F.rlike(F.lower(text), pattern), F.lit(False))
-
-
-def keywords_in(text: ColumnOrName, keywords: Iterable[str | None]) -> Column:
-    """The distinct lowercased keywords that a non-empty text, lowercased, contains."""
-    wanted = constant_array(_lowercased(keywords), "string")
-    # As a list of one, the text is lowercased once for all keywords.
-    searched = F.filter(F.array(F.lower(text)), lambda lowered: F.octet_length(lowered) > 0)
-    return F.flatten(
-        F.transform(searched, lambda lowered: F.filter(wanted, lambda w: F.contains(lowered, w)))
-    )
-
-
-def _lowercased(keywords: Iterable[str | None]) -> list[str]:
-    return sorted({word.lower() for word in keywords if word is not None})
-
-
-def _any_of(words: list[str], branching: int) -> str:
-    """A pattern for sorted words. It branches on their first characters, so few are ever tried."""
-    if "" in words:
-        return ""
-    if not branching or len(words) < 2:
-        return f"(?:{'|'.join(map(_literal, words)) or '(?!)'})"
-    branches = (
-        _literal(first) + _any_of([word[1:] for word in alike], branching - 1)
-        for first, alike in groupby(words, lambda word: word[0])
-    )
-    return f"(?:{'|'.join(branches)})"
-
-
-def _literal(characters: Iterable[str]) -> str:
-    return "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in characters)

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.functions.text import has_keyword, keywords_in
+from threatsift.functions.literals import contained, contains_any
 
 Keywords = Sequence[str]
 
 
 def keyword_matches(fetches: DataFrame, keywords: Keywords) -> DataFrame:
-    """The rows whose text is not empty and contains a keyword."""
-    return fetches.where(has_keyword("text", keywords))
+    """The rows whose text is not empty and contains a keyword.
+
+    The search is not moved below earlier joins, so it spends nothing on the rows that they drop.
+    """
+    searched, lowered = _lowered(fetches)
+    return searched.where(contains_any(lowered, keywords)).drop(lowered)
 
 
 def with_match_flag(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """Add ``is_match``: whether :func:`keyword_matches` would keep the row."""
-    # Behind a generator the search runs once, however many later expressions use its result.
-    return fetches.withColumn("is_match", F.explode(F.array(has_keyword("text", keywords))))
+    searched, lowered = _lowered(fetches)
+    return searched.withColumn("is_match", _once(contains_any(lowered, keywords))).drop(lowered)
 
 
 def mask_irrelevant(fetches: DataFrame, keywords: Keywords) -> DataFrame:
@@ -30,4 +34,15 @@ def mask_irrelevant(fetches: DataFrame, keywords: Keywords) -> DataFrame:
 
 def with_keywords_found(fetches: DataFrame, keywords: Keywords) -> DataFrame:
     """Add ``found``: the distinct lowercased keywords in the text."""
-    return fetches.withColumn("found", keywords_in("text", keywords))
+    searched, lowered = _lowered(fetches)
+    return searched.withColumn("found", contained(lowered, keywords)).drop(lowered)
+
+
+def _lowered(fetches: DataFrame) -> tuple[DataFrame, Column]:
+    searched = fetches.withColumn("lowered_text", _once(F.lower("text")))
+    return searched, searched["lowered_text"]
+
+
+def _once(value: Column) -> Column:
+    """A generator of one row. Spark would copy a plain expression into every filter that uses it."""
+    return F.stack(F.lit(1), value)
