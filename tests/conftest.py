@@ -6,8 +6,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests import odd_rows
 from tests.brute_force.world import World
-from tests.support import run_queries, write_tables
-from threatsift.operators import groups
+from tests.support import plan_of, run_queries, write_tables
+from threatsift.operators import groups, narrowing
 from threatsift.plans.catalog import QUERIES
 from threatsift.plans.inputs import Inputs
 from threatsift.session import build_session
@@ -86,6 +86,18 @@ def many_tasks(settings):
     )
 
 
+@pytest.fixture(params=["listed", "broadcast", "bloom filter", "full bloom filter"])
+def key_set_size(request, monkeypatch):
+    """Runs a test once for each way in which a set of keys is sought, as it grows."""
+    if request.param != "listed":
+        monkeypatch.setattr(narrowing, "MAX_LISTED_KEYS", -1)
+    if "bloom" in request.param:
+        monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", -1)
+    if "full" in request.param:
+        monkeypatch.setattr(narrowing, "MAX_FILTER_WORDS", 1)
+    return request.param
+
+
 @pytest.fixture
 def salted_joins(monkeypatch):
     """Lets a key be hot from a few rows on, and collects the keys of the joins that were salted."""
@@ -101,14 +113,13 @@ def salted_joins(monkeypatch):
 
 
 @pytest.fixture
-def written_plans(spark, settings, monkeypatch):
+def written_plans(settings, monkeypatch):
     """Collects the formatted plan of every table that is written as Parquet during a test."""
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plans, write = [], DataFrameWriter.parquet
 
     def explain_and_write(writer, *arguments, **options):
-        execution = writer._df._jdf.queryExecution()
-        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        plans.append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)

@@ -84,11 +84,10 @@ def test_depths_limit_the_crawl(small, message_depth, channel_depth, expected):
     assert dict(collected.groupBy("channel_id").count().collect()) == expected
 
 
-@pytest.mark.parametrize(("max_broadcast_ids", "rows_read"), [(3, 3), (2, 3), (1, len(FETCHES))])
-def test_the_archive_is_narrowed_only_by_few_enough_ids(small, max_broadcast_ids, rows_read):
+def test_the_archive_is_narrowed_to_the_ids_of_some_handles(small, key_set_size):
     channels = small.spark.sql("VALUES ('channel_2'), ('channel_3'), ('other') AS t(handle)")
-    directory = ChannelDirectory(small.fetches(), max_broadcast_ids)
-    assert directory.narrowed_to(channels).count() == rows_read
+    directory = ChannelDirectory(small.fetches())
+    assert directory.locate(channels).screen(small.fetches()).count() == 3
     resolved = {row["handle"]: row["messages"] for row in rows_of(directory.resolve(channels))}
     assert resolved == dict(channel_2=1, channel_3=2, other=0)
 

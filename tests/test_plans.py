@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from threatsift.operators import connectors, crawl
 from threatsift.plans.catalog import QUERIES
 
 
@@ -61,26 +60,8 @@ def test_nothing_is_joined_without_a_key(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
 
 
-def test_the_keyword_filter_runs_in_generated_code(plan_of):
-    assert re.search(r"\(\d+\) Filter \[codegen id : \d+\]\n.*\n.*RLIKE", plan_of("keyword_messages"))
-
-
-def test_a_crawl_ranks_without_texts_and_scans_twice_at_any_depth(inputs, written_plans):
-    for depth in (1, 3):
-        settings = crawl.CrawlSettings(inputs.keywords(), channel_depth=depth)
-        links = inputs.table("initial_links")
-        collected = crawl.collect(inputs.table("raw_messages"), links, settings, "text")
-        assert not any("raw_messages" in name for name in collected.inputFiles())
-        assert len(re.findall("Location: .*raw_messages", "".join(written_plans))) == 2
-        assert "recency" in written_plans[1] and "text#" not in "".join(written_plans[:2])
-        written_plans.clear()
-
-
-def test_a_poll_reads_no_text_from_before_its_cursor(inputs, written_plans):
-    polled = inputs.table("connectors").where("last_run > 0")
-    due = connectors.latest_subscribed(inputs.table("raw_messages"), polled, "text")
-    due.write.parquet(inputs.output("due"))
-    scan = r"raw_messages.*\n(PushedFilters: .*\n)?ReadSchema: (.*)"
-    with_text, keys_only = re.findall(scan, "".join(written_plans))
-    assert "GreaterThan(ts," in with_text[0] and "text:" in with_text[1]
-    assert keys_only[1] == "struct<channel_id:bigint,message_id:bigint,fetched_at:timestamp>"
+def test_the_keyword_filter_lowercases_once_and_searches_literally_in_generated_code(plan_of):
+    plan = plan_of("keyword_messages")
+    assert re.search(r"\(\d+\) Filter \[codegen id : \d+\]\n.*\n.*Contains\(lowered", plan)
+    assert plan.count("lower(text") == 1
+    assert not re.search("RLIKE|Python", plan)

@@ -92,10 +92,11 @@ def resume_collection(
     if earlier and waiting.isEmpty():
         return state
 
-    narrowed = ChannelDirectory(fetches).narrowed_to(waiting)
-    archive = crawl.ReadableArchive(narrowed, settings, *_FOR_ENRICHMENT)
-    records = batches.as_records(messages.enrich(archive.kept(waiting), scorer))
-    registry = crawl.advance_registry(state, archive, run=len(earlier) + 1)
+    directory = ChannelDirectory(fetches)
+    found = crawl.read_channels(fetches, directory.locate(waiting), settings, *_FOR_ENRICHMENT)
+    collected = materialize(found)
+    records = batches.as_records(messages.enrich(collected, scorer))
+    registry = crawl.advance_registry(state, directory, collected, run=len(earlier) + 1)
 
     def write(path: str) -> None:
         side_by_side(

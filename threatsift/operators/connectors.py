@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.stix import stix_id, to_stix_json
 from threatsift.functions.text import strip
-from threatsift.operators.messages import MESSAGE_KEY, handle, latest_fetch, messages_since
-from threatsift.operators.narrowing import having_keys, key_table
+from threatsift.operators.messages import (
+    FETCH_KEY,
+    MESSAGE_KEY,
+    handle,
+    latest_fetch,
+    messages_since,
+)
+from threatsift.operators.narrowing import KeySet, broadcast_if_few
 from threatsift.operators.stix import Producer
-from threatsift.sources.scratch import materialize
+from threatsift.sources.scratch import materialize_observed
 
 DEFAULT_CONFIDENCE = 75
 PLATFORM_SCORE = 75
@@ -42,27 +48,38 @@ def after_cursors(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
     read only while a connector has no cursor, and then only its channels are kept.
     """
     cursor = F.expr("IF(bool_or(nvl(last_run, 0) = 0), NULL, min(last_run)) AS since")
-    cursors = key_table(subscriptions(connectors).groupBy("handle").agg(cursor))
-    earliest, unread = cursors.selectExpr("min(since)", "count_if(since IS NULL)").first()
-    named = fetches.select("*", handle())
+    cursors, seen = materialize_observed(
+        subscriptions(connectors).groupBy("handle").agg(cursor),
+        handles=F.count("*"),
+        earliest=F.min("since"),
+        unread=F.expr("count_if(since IS NULL)"),
+    )
+    cursors, named = broadcast_if_few(cursors, seen["handles"]), fetches.select("*", handle())
     whole = named.join(cursors.where("since IS NULL"), "handle")
-    if earliest is None:
+    if seen["earliest"] is None:
         return whole.drop("handle", "since")
-    recent = messages_since(named, earliest).join(cursors.where("since IS NOT NULL"), "handle")
-    new = messages_since(recent, F.col("since"))
-    return (new.union(whole) if unread else new).drop("handle", "since")
+    recent = messages_since(named, seen["earliest"])
+    new = messages_since(recent.join(cursors.where("since IS NOT NULL"), "handle"), F.col("since"))
+    return (new.union(whole) if seen["unread"] else new).drop("handle", "since")
 
 
 def latest_subscribed(fetches: DataFrame, connectors: DataFrame, *columns: str) -> DataFrame:
     """The latest fetches that a connector could be due, with these further columns.
 
-    A later fetch may have another time or handle, so it is looked for in the whole archive, but by
-    the key columns alone.
+    A later fetch may have another time or handle, so neither can guide the search for it. But it
+    was fetched after the earliest of the new rows. That time is a literal in the scan, which reads
+    only the key columns, so the cost of a poll follows what has arrived and not the history.
     """
-    new = materialize(latest_fetch(after_cursors(fetches, connectors), "channel", "ts", *columns))
-    versions = having_keys(fetches.select(*MESSAGE_KEY, "fetched_at"), new.select(*MESSAGE_KEY))
-    last = versions.groupBy(*MESSAGE_KEY).agg(F.max("fetched_at").alias("fetched_at"))
-    return new.join(last, last.columns, "left_semi")
+    new = KeySet(
+        latest_fetch(after_cursors(fetches, connectors), "channel", "ts", *columns),
+        MESSAGE_KEY,
+        first_fetched=F.unix_micros(F.min("fetched_at")),
+    )
+    first_fetched = F.timestamp_micros(F.lit(new.facts["first_fetched"]).cast("long"))
+    later = new.screen(fetches.select(*FETCH_KEY).where(F.col("fetched_at") > first_fetched))
+    last = later.groupBy(*MESSAGE_KEY).agg(F.max("fetched_at").alias("last_fetched"))
+    compared = new.table.join(last, list(MESSAGE_KEY), "left")
+    return compared.where("last_fetched IS NULL OR last_fetched <= fetched_at").drop("last_fetched")
 
 
 def backlog(fetches: DataFrame, connectors: DataFrame) -> DataFrame:

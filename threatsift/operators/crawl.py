@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from threatsift.functions.links import LINK_HOSTS, link_handle, mentioned_handles
 from threatsift.operators import messages
 from threatsift.operators.dataset import append_by_name
-from threatsift.operators.directory import ChannelDirectory, with_holdings
-from threatsift.operators.keywords import Keywords, with_match_flag
-from threatsift.sources.scratch import materialize, materialize_counted
+from threatsift.operators.directory import ChannelDirectory
+from threatsift.operators.keywords import Keywords, keyword_matches
+from threatsift.operators.narrowing import KeySet
+from threatsift.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -45,38 +46,60 @@ def channel_history(fetches: DataFrame, channels: DataFrame) -> DataFrame:
     return named.join(channels, "handle", "left_semi").drop("handle")
 
 
-class ReadableArchive:
-    """What a crawl would keep of each channel: the keyword matches among its newest messages.
+def read_channels(
+    fetches: DataFrame, channels: KeySet, settings: CrawlSettings, *columns: str
+) -> DataFrame:
+    """What a crawl keeps of some located channels: the keyword matches among their newest messages.
 
-    This takes two passes over the archive, however deep a crawl then goes. The first ranks keys
-    and times, and the second searches only the texts that are new enough.
+    Only the keys of these channels are ranked, and only the texts within the depth limit are
+    searched. Each message has ``ts``, ``channel_name``, its ``mentions``, the given columns of its
+    fetch, and all columns of its channel.
     """
+    own = channels.screen(fetches)
+    latest = messages.latest_fetch(own, "ts", messages.handle())
+    limit = messages.DepthLimit(latest, settings.message_depth, channels.table)
+    described = keyword_matches(limit.candidates(own), settings.keywords).select(
+        *messages.FETCH_KEY,
+        messages.channel_name(),
+        mentioned_handles("text", settings.hosts).alias("mentions"),
+        *columns,
+    )
+    return limit.apply(described).drop("recency")
 
-    def __init__(self, fetches: DataFrame, settings: CrawlSettings, *columns: str) -> None:
-        self._latest = materialize(messages.latest_fetch(fetches, "ts", messages.handle()))
-        limit = messages.DepthLimit(self._latest, settings.message_depth)
-        flagged = with_match_flag(limit.candidates(fetches), settings.keywords)
-        described = flagged.where("is_match").select(
-            *messages.FETCH_KEY,
-            "ts",
-            messages.handle(),
-            messages.channel_name(),
-            mentioned_handles("text", settings.hosts).alias("mentions"),
-            *columns,
-        )
-        self._kept = materialize(limit.apply(described).drop("recency"))
 
-    def kept(self, channels: DataFrame) -> DataFrame:
-        """The kept messages of some channels.
+class Crawl:
+    """A walk from some links, level by level, in which each handle is read once.
 
-        Each has ``channel_name``, ``ts``, its ``mentions``, the chosen columns of its fetch, and
-        all columns of its row in ``channels``.
-        """
-        return self._kept.join(channels, "handle")
+    Apart from one pass over the archive's ids and handles, the work follows the channels reached.
+    """
 
-    def resolve(self, channels: DataFrame) -> DataFrame:
-        """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``."""
-        return with_holdings(channels, self._latest)
+    def __init__(
+        self, fetches: DataFrame, links: DataFrame, settings: CrawlSettings, *columns: str
+    ) -> None:
+        self.directory = ChannelDirectory(fetches)
+        self._read = lambda level: read_channels(fetches, level, settings, *columns)
+        seeds = valid_handles(links, settings.hosts)
+        start = seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title")
+        self._levels, self._finished = [self.directory.locate(start)], []
+        for depth in range(1, settings.channel_depth):
+            self._finished.append(materialize(self._read(self._levels[-1])))
+            new = _new_mentions(self._finished[-1], self._located())
+            level = self.directory.locate(new.withColumn("depth", F.lit(depth)))
+            if not level.size:
+                break
+            self._levels.append(level)
+
+    def channels(self) -> DataFrame:
+        """The ``handle``, ``depth`` and ``source_title`` of all that the walk tries to read."""
+        return self._located().drop("channel_id").distinct()
+
+    def kept(self) -> DataFrame:
+        """What :func:`read_channels` gives for all of :meth:`channels`."""
+        unread = self._levels[len(self._finished) :]
+        return append_by_name(*self._finished, *map(self._read, unread))
+
+    def _located(self) -> DataFrame:
+        return append_by_name(*(level.table for level in self._levels))
 
 
 def collect(
@@ -86,7 +109,7 @@ def collect(
 
     Each has its channel's ``depth`` and, as ``affiliated_channel``, the channel that led there.
     """
-    _, kept = _walk(ReadableArchive(fetches, settings, *columns), links, settings)
+    kept = Crawl(fetches, links, settings, *columns).kept()
     return kept.withColumnRenamed("source_title", "affiliated_channel")
 
 
@@ -95,10 +118,11 @@ def discover(fetches: DataFrame, links: DataFrame, settings: CrawlSettings) -> D
 
     ``source_title`` names the channel of the previous ``depth`` that mentioned the handle last.
     """
-    archive, last = ReadableArchive(fetches, settings), settings.channel_depth
-    read, kept = _walk(archive, links, settings)
-    beyond = _new_mentions(kept.where(f"depth = {last - 1}"), read).withColumn("depth", F.lit(last))
-    return archive.resolve(read.unionByName(beyond)).selectExpr(
+    crawl, last = Crawl(fetches, links, settings), settings.channel_depth
+    read = crawl.channels()
+    beyond = _new_mentions(crawl.kept().where(f"depth = {last - 1}"), read)
+    met = read.unionByName(beyond.withColumn("depth", F.lit(last)))
+    return crawl.directory.resolve(met).selectExpr(
         "handle", "depth", "resolved", f"resolved AND depth < {last} AS was_read", "source_title"
     )
 
@@ -141,13 +165,14 @@ def starting_state(channels: DataFrame) -> DataFrame:
     )
 
 
-def advance_registry(state: DataFrame, archive: ReadableArchive, run: int) -> DataFrame:
-    """The state after run number ``run`` has read all its waiting channels."""
+def advance_registry(
+    state: DataFrame, directory: ChannelDirectory, collected: DataFrame, run: int
+) -> DataFrame:
+    """The state after run number ``run`` has ``collected`` the messages of its waiting channels."""
     waiting = state.where("NOT processed").select("handle", "source_title", "found_run")
-    collected = archive.kept(waiting.select("handle"))
     counts = collected.groupBy("handle").agg(F.expr("count(*) AS collected"))
     taken = (
-        archive.resolve(waiting)
+        directory.resolve(waiting)
         .join(counts, "handle", "left")
         .selectExpr(
             *waiting.columns,
@@ -161,22 +186,6 @@ def advance_registry(state: DataFrame, archive: ReadableArchive, run: int) -> Da
     return append_by_name(state.where("processed"), taken, new.withColumn("found_run", F.lit(run)))
 
 
-def _walk(
-    archive: ReadableArchive, links: DataFrame, settings: CrawlSettings
-) -> tuple[DataFrame, DataFrame]:
-    """Read level after level, each handle once; return those handles and their kept messages."""
-    seeds = valid_handles(links, settings.hosts)
-    level = materialize(seeds.selectExpr("handle", "0 AS depth", "string(NULL) AS source_title"))
-    read = level
-    for depth in range(1, settings.channel_depth):
-        new = _new_mentions(archive.kept(level), read).withColumn("depth", F.lit(depth))
-        level, size = materialize_counted(new)
-        if not size:
-            break
-        read = read.unionByName(level)
-    return read, archive.kept(read)
-
-
 def _new_mentions(kept: DataFrame, known: DataFrame) -> DataFrame:
     """The unknown handles that the messages mention, with the last one's ``source_title``."""
     title = "max_by(channel_name, struct(ts, channel_id, message_id)) AS source_title"

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.operators.messages import handle, latest_fetch
-from threatsift.sources.scratch import materialize_counted
-
-MAX_BROADCAST_IDS = 2_000_000
+from threatsift.operators.narrowing import KeySet
+from threatsift.sources.scratch import materialize
 
 
 class ChannelDirectory:
@@ -18,38 +17,29 @@ class ChannelDirectory:
     archive can be narrowed to a crawl's or a connector's channels only by id.
     """
 
-    def __init__(self, fetches: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> None:
+    def __init__(self, fetches: DataFrame) -> None:
         self._fetches = fetches
-        self._limit = max_broadcast_ids
-        names = fetches.select("channel_id", handle()).distinct()
-        self._names, self._size = materialize_counted(names)
-
-    def narrowed_to(self, channels: DataFrame) -> DataFrame:
-        """At least all fetches of the ids that ever bore a ``handle`` of ``channels``.
+        self._names = materialize(fetches.select("channel_id", handle()).distinct())
 
-        If those ids are too many to broadcast, narrowing would cost more than it saves, and this
-        is the whole archive.
-        """
-        ids = self._names.join(channels, "handle", "left_semi").select("channel_id")
-        if self._size > self._limit:
-            ids, count = materialize_counted(ids)
-            if count > self._limit:
-                return self._fetches
-        return self._fetches.join(F.broadcast(ids), "channel_id", "left_semi")
+    def locate(self, channels: DataFrame) -> KeySet:
+        """Each row with every ``channel_id`` that ever bore its ``handle``, or once with null."""
+        return KeySet(channels.join(self._names, "handle", "left"), ["channel_id"])
 
     def resolve(self, channels: DataFrame) -> DataFrame:
-        """:func:`with_holdings`, which only the channels in question are shuffled for."""
-        return with_holdings(channels, latest_fetch(self.narrowed_to(channels), handle(), "ts"))
-
-
-def with_holdings(channels: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``."""
-    holdings = latest.groupBy("handle").agg(
-        F.expr("count(*) AS messages"), F.expr("max(ts) AS newest")
-    )
-    return channels.join(holdings, "handle", "left").selectExpr(
-        *channels.columns,
-        "messages IS NOT NULL AS resolved",
-        "nvl(messages, 0) AS messages",
-        "newest",
-    )
+        """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``.
+
+        ``channels`` has one row per handle. Only the keys of their messages are shuffled.
+        """
+        located = self.locate(channels)
+        holdings = (
+            latest_fetch(located.screen(self._fetches), handle(), "ts")
+            .groupBy("handle")
+            .agg(F.expr("count(*) AS messages"), F.expr("max(ts) AS newest"))
+        )
+        distinct = located.table.drop("channel_id").dropDuplicates(["handle"])
+        return distinct.join(holdings, "handle", "left").selectExpr(
+            *channels.columns,
+            "messages IS NOT NULL AS resolved",
+            "nvl(messages, 0) AS messages",
+            "newest",
+        )

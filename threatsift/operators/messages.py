@@ -13,16 +13,17 @@ from threatsift.functions.indicators import collection_lists
 from threatsift.functions.packing import pack_list
 from threatsift.functions.times import stored_time_text
 from threatsift.operators.keywords import Keywords, mask_irrelevant
-from threatsift.operators.narrowing import key_table
+from threatsift.operators.narrowing import KeySet
 from threatsift.operators.ordering import top_per_group
 from threatsift.operators.scoring import Scorer
-from threatsift.sources.scratch import materialize
 
 MESSAGE_KEY = ("channel_id", "message_id")
 FETCH_KEY = (*MESSAGE_KEY, "fetched_at")
 BASE_COLUMNS = ("sender_id", "date_text", "message", "channel_name")
 LIST_COLUMNS = ("urls", "ip_addresses", "hashes")
 
+MAX_LONG_HISTORIES = 1_000_000
+
 
 def handle() -> Column:
     """The lowercased handle, by which links and mentions find a channel."""
@@ -71,25 +72,47 @@ def newest_per_channel(messages: DataFrame, depth: int) -> DataFrame:
 class DepthLimit:
     """Each channel's ``depth`` newest messages, chosen by keys and times before any text is read.
 
-    ``latest`` has the fetch key and ``ts`` of every message's latest fetch.
+    ``latest`` has the fetch key and ``ts`` of every message's latest fetch. With ``wanted``, all of
+    them still use up places, but only those are chosen that join it by their common columns.
+
+    No text is ever shuffled by channel. :meth:`candidates` drops nearly all others where they are
+    read, and :meth:`apply` shuffles the rest once, by the fetch key.
     """
 
-    def __init__(self, latest: DataFrame, depth: int) -> None:
-        self._chosen = materialize(newest_per_channel(latest.select(*FETCH_KEY, "ts"), depth))
+    def __init__(self, latest: DataFrame, depth: int, wanted: DataFrame | None = None) -> None:
+        chosen = newest_per_channel(latest, depth)
+        if wanted is not None:
+            chosen = chosen.join(wanted, [name for name in wanted.columns if name in latest.columns])
+        # Messages are numbered as they are posted, so the last one chosen tells how many are older.
+        self._older = F.expr(f"IF(recency = {depth}, greatest(double(message_id), 1), 0)")
+        self._chosen = KeySet(chosen, FETCH_KEY, older=F.sum(self._older))
 
     def candidates(self, fetches: DataFrame) -> DataFrame:
-        """The fetches that are no older than their channel's oldest chosen message."""
-        oldest = key_table(self._chosen.groupBy("channel_id").agg(F.min("ts").alias("oldest_ts")))
-        recent = fetches.join(oldest, "channel_id").where("ts IS NULL OR ts >= oldest_ts")
-        return recent.drop("oldest_ts")
+        """All copies of the chosen fetches, and few other rows. Nothing is shuffled for this."""
+        if not self._chosen.is_small:
+            fetches = self._without_long_histories(fetches)
+        return self._chosen.screen(fetches)
 
     def apply(self, candidates: DataFrame) -> DataFrame:
-        """The chosen ones among some candidates, each once and with its ``recency``."""
-        chosen = latest_fetch(candidates).join(
-            self._chosen.selectExpr(*MESSAGE_KEY, "fetched_at AS chosen_at", "recency"),
-            list(MESSAGE_KEY),
-        )
-        return chosen.where("fetched_at >= chosen_at").drop("chosen_at")
+        """The chosen ones among some candidates, each once and with its ``recency``.
+
+        They also get the further columns of ``latest`` and ``wanted`` that they lack.
+        """
+        chosen = self._chosen.table
+        further = [name for name in chosen.columns if name not in candidates.columns]
+        copy = F.row_number().over(Window.partitionBy(*FETCH_KEY).orderBy("fetched_at"))
+        distinct = candidates.withColumn("copy", copy).where("copy = 1").drop("copy")
+        return distinct.join(chosen.select(*FETCH_KEY, *further), list(FETCH_KEY))
+
+    def _without_long_histories(self, fetches: DataFrame) -> DataFrame:
+        """Drop the old fetches of the channels that have most; unlike a filter, this never fills up.
+
+        Those have over a given share of all older messages, which bounds their number.
+        """
+        is_long = self._older > (self._chosen.facts["older"] or 0) / MAX_LONG_HISTORIES
+        cutoffs = self._chosen.table.where(is_long).selectExpr("channel_id", "ts AS oldest_ts")
+        bounded = fetches.join(F.broadcast(cutoffs), "channel_id", "left")
+        return bounded.where("(ts < oldest_ts) IS NOT TRUE").drop("oldest_ts")
 
 
 def messages_since(messages: DataFrame, cursor: Column | int | None) -> DataFrame:

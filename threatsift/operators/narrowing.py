@@ -1,21 +1,142 @@
-"""Narrowing a large table to some keys, without shuffling it if the keys are few."""
+"""Narrowing a large table to some keys before any of it is shuffled."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
-from threatsift.sources.scratch import materialize_counted
+from threatsift.sources.scratch import materialize_counted, materialize_observed
 
+MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_FILTER_WORDS = 1 << 21
+
+_KEYS_PER_WORD = 4
+# With more keys than this to a word, a Bloom filter lets nearly nine rows in ten pass.
+_SATURATED = 128
 
 
 def key_table(keys: DataFrame) -> DataFrame:
     """Materialize rows of a few short columns for a join. They are broadcast if they are few."""
-    table, count = materialize_counted(keys)
-    return F.broadcast(table) if count <= MAX_BROADCAST_KEYS else table
+    return broadcast_if_few(*materialize_counted(keys))
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` rows of a few short columns for a broadcast, unless they are too many."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
+def among(rows: DataFrame, column: str, at_most: int) -> Column:
+    """A filter that lists the rows' values of a column, so that a scan can skip all others.
+
+    It lets everything pass if the values are more than ``at_most``.
+    """
+    distinct = rows.select(column).dropna().distinct()
+    values = distinct.limit(at_most + 1).toArrow()[column].to_pylist()
+    return _is_in(column, values) if len(values) <= at_most else F.lit(True)
+
+
+class KeySet:
+    """A materialized ``table`` of ``size`` rows, whose ``keys`` are sought in far larger tables.
+
+    ``facts`` holds the values of any further aggregates, from the pass that wrote the table.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **facts: Column) -> None:
+        self._types = {key: rows.schema[key].dataType for key in keys}
+        spans = {
+            f"span_of_{key}": F.array(F.min(number), F.max(number))
+            for key, number in self._as_integers().items()
+        }
+        self.table, self.facts = materialize_observed(rows, size=F.count("*"), **spans, **facts)
+        self.size = self.facts["size"]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys are few enough to broadcast."""
+        return self.size <= MAX_BROADCAST_KEYS
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys and few others, found without a shuffle.
+
+        The keys' ranges go to the scan, and so do their values if they are very few. A row then has
+        to pass a broadcast of the keys' hashes or, if those are too many, a Bloom filter of bounded
+        size. Rows with equal keys fare alike. A join with ``table`` makes the result exact.
+        """
+        if not self.size:
+            return rows.limit(0)
+        rows = rows.where(self._scan_filter)
+        if self.size <= MAX_LISTED_KEYS and len(self._types) == 1:
+            return rows
+        hashed = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._types.items()))
+        hashes = self.table.select(hashed.alias("sought_hash"))
+        if self.is_small:
+            return rows.join(F.broadcast(hashes), hashed == F.col("sought_hash"), "left_semi")
+        return _bloom_filtered(rows, hashed, hashes, self.size)
+
+    def with_stored(self, stored: DataFrame) -> DataFrame:
+        """``table`` with ``stored``: the row with the same key in a far larger table, or null.
+
+        A plain outer join would shuffle all of that table.
+        """
+        keys = list(self._types)
+        if self.size > MAX_LISTED_KEYS and len(keys) > 1:
+            stored = stored.where(among(self.table, keys[0], MAX_LISTED_KEYS))
+        near = self.screen(stored).selectExpr(*keys, "struct(*) AS stored")
+        return self.table.join(near, keys, "left").select(*self.table.columns, "stored")
+
+    @cached_property
+    def _scan_filter(self) -> Column:
+        conditions = [F.lit(True)]
+        for key in self._as_integers():
+            ends = [F.lit(end).cast("long") for end in self.facts[f"span_of_{key}"]]
+            is_time = isinstance(self._types[key], TimestampType)
+            conditions.append(F.col(key).between(*map(F.timestamp_micros, ends) if is_time else ends))
+        if self.size <= MAX_LISTED_KEYS:
+            first = next(iter(self._types))
+            values = self.table.select(first).toArrow()[first].drop_null().unique()
+            conditions.append(_is_in(first, values.to_pylist()))
+        return reduce(and_, conditions)
+
+    def _as_integers(self) -> dict[str, Column]:
+        return {
+            key: F.unix_micros(key) if isinstance(kind, TimestampType) else F.col(key)
+            for key, kind in self._types.items()
+            if isinstance(kind, IntegralType | TimestampType)
+        }
+
+
+def _bloom_filtered(rows: DataFrame, hashed: Column, hashes: DataFrame, count: int) -> DataFrame:
+    """A blocked Bloom filter (Putze et al., 2007): each key sets a few bits of one 64-bit word."""
+    words = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    if count > _SATURATED * words:
+        return rows
+    bits_per_key = min(max(round(math.log(2) * 64 * words / count), 1), 5)
+
+    def slot(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 32) % words
+
+    def pattern(value: Column) -> Column:
+        places = (F.shiftright(value, 6 * n).bitwiseAND(63).cast("int") for n in range(bits_per_key))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+    sought = F.col("sought_hash")
+    bloom = hashes.groupBy(slot(sought).alias("bloom_slot")).agg(
+        F.bitwise_not(F.bit_or(pattern(sought))).alias("bloom_gaps")
+    )
+    fits = pattern(hashed).bitwiseAND(F.col("bloom_gaps")) == 0
+    return rows.join(F.broadcast(bloom), (slot(hashed) == F.col("bloom_slot")) & fits, "left_semi")
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all its columns."""
-    return rows.join(key_table(keys), keys.columns, "left_semi")
+def _is_in(column: str, values: list) -> Column:
+    if values and all(isinstance(value, int) for value in values):
+        # As SQL, the list costs one call into the JVM instead of one for each value.
+        return F.expr(f"{column} IN ({', '.join(map(str, values))})")
+    return F.col(column).isin(values)

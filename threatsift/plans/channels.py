@@ -53,7 +53,8 @@ def channel_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels that a crawl from the initial links meets, at which depth and through whom."""
     inputs = Inputs(spark, data_dir)
-    return crawl.discover(inputs.fetches(), inputs.table("initial_links"), inputs.crawl_settings())
+    links = inputs.table("initial_links")
+    return crawl.discover(inputs.table("raw_messages"), links, inputs.crawl_settings())
 
 
 def reachable_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def affiliated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected message with the title of the channel that led the crawl to it."""
     inputs = Inputs(spark, data_dir)
     collected = crawl.collect(
-        inputs.fetches(), inputs.table("initial_links"), inputs.crawl_settings()
+        inputs.table("raw_messages"), inputs.table("initial_links"), inputs.crawl_settings()
     )
     return collected.selectExpr(
         *MESSAGE_KEY, "handle AS channel", "depth", "channel_name", "affiliated_channel"
@@ -73,7 +73,7 @@ def collect_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole collection from the initial links, and return the messages that it saved."""
     inputs = Inputs(spark, data_dir)
     collected = collection.run_collection(
-        inputs.fetches(),
+        inputs.table("raw_messages"),
         inputs.table("initial_links"),
         inputs.crawl_settings(),
         inputs.security_scorer(),
@@ -86,7 +86,7 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the logged crawl by one level, and say what became of each handle."""
     inputs = Inputs(spark, data_dir)
     registry = collection.resume_collection(
-        inputs.fetches(),
+        inputs.table("raw_messages"),
         inputs.table("crawl_log"),
         inputs.crawl_settings(),
         inputs.security_scorer(),
@@ -99,7 +99,8 @@ def resume_collection_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the logged crawl in two runs, and show the final registry and the batches' sizes."""
     inputs = Inputs(spark, data_dir)
     folder, settings = inputs.output("collection"), inputs.crawl_settings()
-    arguments = inputs.fetches(), inputs.table("crawl_log"), settings, inputs.security_scorer()
+    tables = inputs.table("raw_messages"), inputs.table("crawl_log")
+    arguments = *tables, settings, inputs.security_scorer()
     collection.resume_collection(*arguments, folder)
     registry = collection.resume_collection(*arguments, folder)
     written = collection.resumed_records(spark, folder).groupBy("run").count()
