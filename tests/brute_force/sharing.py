@@ -183,6 +183,17 @@ def connector_poll(world):
     return deliveries(world, world.latest)
 
 
+def connector_handover(world):
+    sent = {}
+    for sender, rows in (("poll", world.latest), ("stream", world.raw)):
+        for row in deliveries(world, rows):
+            version = pick(
+                row, "connector_id", "channel_id", "message_id", "channel", "description", "valid_from"
+            )
+            sent.setdefault(tuple(version.values()), version | {"sent_by": sender})
+    return sent.values()
+
+
 def connector_backlog(world):
     due = group(connector_poll(world), lambda row: (row["connector_id"], row["channel"]))
     for connector in world.table("connectors"):

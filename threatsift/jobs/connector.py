@@ -19,6 +19,7 @@ _OUTBOX_SCHEMA = """
     connector_id long, channel_id long, message_id long, channel string, name string,
     description string, valid_from timestamp, confidence int, indicator_id string,
     bundle_id string, bundle_json string, posted_second long"""
+_RUN_OF_FILE = r"/run-(\d+)(?:\.([^./]+)\.\d+)?/[^/]+\z"
 
 
 def outbox(spark: SparkSession, folder: str) -> AppendTable:
@@ -26,6 +27,15 @@ def outbox(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, folder, _OUTBOX_SCHEMA, ["posted_second", "bundle_id"])
 
 
+def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The outbox, with the ``run`` that added each bundle and its ``stream_id``; null for a poll."""
+    sent = outbox(spark, folder)
+    path = F.col("_metadata.file_path") if sent.runs() else F.lit("")
+    number, stream = (F.regexp_extract(path, _RUN_OF_FILE, group) for group in (1, 2))
+    origin = {"run": number.try_cast("int"), "stream_id": F.nullif(stream, F.lit(""))}
+    return sent.read().withColumns(origin)
+
+
 def cursors(spark: SparkSession, folder: str) -> KeyedTable:
     """Each connector's ``last_run``, in epoch seconds."""
     return KeyedTable(spark, folder, "connector_id long, last_run long", ["connector_id"])

@@ -11,6 +11,7 @@ from threatsift.jobs.parallel import side_by_side
 from threatsift.operators import connectors, dataset, saved_reports, stix
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
+from threatsift.streaming import delivery
 
 
 def ioc_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,19 @@ def connector_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.drop("indicator_id", "bundle_id", "posted_second")
 
 
+def connector_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch from polling to a stream on the same outbox, and say which of them sent each bundle."""
+    inputs = Inputs(spark, data_dir)
+    folder, settings = inputs.output("connectors"), inputs.table("connectors")
+    fetches, outbox = inputs.table("raw_messages"), f"{folder}/outbox"
+    connector.run_poll(fetches, settings, f"{folder}/cursors", utc_now(), outbox)
+    delivery.run_connectors(inputs.fetch_stream(), settings, folder)
+    return connector.delivery_log(spark, outbox).selectExpr(
+        *("connector_id", "channel_id", "message_id", "channel", "description", "valid_from"),
+        "nvl2(stream_id, 'stream', 'poll') AS sent_by",
+    )
+
+
 def upsert_known_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exported indicators into the platform's store, and return it with each outcome."""
     inputs = Inputs(spark, data_dir)

@@ -91,14 +91,17 @@ def publish(spark: SparkSession, folder: str, write: Writer) -> str:
     return _write_next(spark, folder, _VERSION, write)
 
 
-def append(spark: SparkSession, folder: str, write: Writer) -> str:
-    """Let ``write`` fill a run of ``folder`` that adds to the others; return its path."""
-    return _write_next(spark, folder, _RUN, write)
+def append(spark: SparkSession, folder: str, write: Writer, label: str = "") -> str:
+    """Let ``write`` fill a run of ``folder`` that adds to the others; return its path.
 
+    A ``label`` says who wrote the run, and follows its number: ``run-00000007.<label>``.
+    """
+    return _write_next(spark, folder, _RUN, write, label and f".{label}")
 
-def run_name(number: int) -> str:
-    """The name of the run that :func:`append` writes as the given one, from 1."""
-    return f"{_RUN}{number:08d}"
+
+def run_label(path: str) -> str:
+    """The label that :func:`append` gave to a run; empty if it has none."""
+    return _name(path).partition(".")[2]
 
 
 def runs(spark: SparkSession, folder: str) -> list[str]:
@@ -116,14 +119,20 @@ def current(spark: SparkSession, path: str) -> str:
     return newest_version(spark, path) or path
 
 
-def _write_next(spark: SparkSession, folder: str, prefix: str, write: Writer) -> str:
-    last = max((int(path[-8:]) for path in _numbered(spark, folder, prefix)), default=0)
-    return write_once(spark, folder, f"{prefix}{last + 1:08d}", write)
+def _write_next(
+    spark: SparkSession, folder: str, prefix: str, write: Writer, suffix: str = ""
+) -> str:
+    numbers = (int(_name(path)[len(prefix) :][:8]) for path in _numbered(spark, folder, prefix))
+    return write_once(spark, folder, f"{prefix}{max(numbers, default=0) + 1:08d}{suffix}", write)
 
 
 def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    names = children(spark, folder)
-    return [f"{folder}/{name}" for name in names if re.fullmatch(rf"{prefix}\d{{8}}", name)]
+    pattern = rf"{prefix}\d{{8}}" + (r"(\..+)?" if prefix == _RUN else "")
+    return [f"{folder}/{name}" for name in children(spark, folder) if re.fullmatch(pattern, name)]
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def _locate(spark: SparkSession, path: str):

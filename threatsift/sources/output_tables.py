@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threatsift.operators.narrowing import KeySet
 from threatsift.sources import folders
-from threatsift.sources.scratch import materialize
 
 _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
-_MAX_LISTED_VALUES = 500
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +60,7 @@ class KeyedTable:
         """Add ``stored``: the table's row with the same key, or null."""
         if not self._needed(before):
             return rows.withColumn("stored", F.lit(None).cast(f"struct<{self.schema}>"))
-        return _with_stored(rows, self.read(before), self.keys)
+        return KeySet(rows, self.keys).with_stored(self.read(before))
 
     def upsert(self, changes: DataFrame, commit: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written.
@@ -123,41 +122,29 @@ class AppendTable:
     schema: str
     keys: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The rows of all completed runs."""
-        runs = folders.runs(self.spark, self.path)
+    def runs(self) -> list[str]:
+        """The paths of the completed runs, oldest first."""
+        return folders.runs(self.spark, self.path)
+
+    def read(self, runs: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some runs; by default of all."""
+        runs = self.runs() if runs is None else runs
         if not runs:
             return _empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*runs)
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key the table lacks, and return just those."""
-        if folders.runs(self.spark, self.path):
-            compared = _with_stored(rows, self.read().select(*self.keys), self.keys)
-            rows = compared.where("stored IS NULL").drop("stored")
-        written = folders.append(self.spark, self.path, rows.write.parquet)
-        return self.spark.read.schema(self.schema).parquet(written)
-
-
-def _with_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join new rows to a table that is usually far larger.
+    def append_missing(
+        self, rows: DataFrame, label: str = "", disjoint: Collection[str] = ()
+    ) -> DataFrame:
+        """Append the rows whose key the table lacks as a run with a ``label``; return just those.
 
-    A plain outer join would shuffle the whole table. Once the rows are materialized, Spark sees
-    whether their keys are few enough to broadcast, and then merely scans the table for them.
-    """
-    rows = materialize(rows)
-    near = table.where(_covering_filter(rows, keys[0]))
-    relevant = near.join(rows, list(keys), "left_semi").selectExpr(*keys, "struct(*) AS stored")
-    return rows.join(relevant, list(keys), "left").select(*rows.columns, "stored")
-
-
-def _covering_filter(rows: DataFrame, key: str) -> Column:
-    """Literals that cover the rows' values of a key, by which Parquet skips groups and pages."""
-    values = rows.select(key).distinct()
-    listed = values.limit(_MAX_LISTED_VALUES + 1).toArrow()[key].to_pylist()
-    if len(listed) <= _MAX_LISTED_VALUES:
-        return F.col(key).isin(listed)
-    return F.col(key).between(*values.agg(F.min(key), F.max(key)).toArrow().to_pylist()[0].values())
+        The ``disjoint`` runs are known to have none of the keys, and are not read.
+        """
+        if rivals := [run for run in self.runs() if run not in disjoint]:
+            stored = self.read(rivals).select(*self.keys)
+            compared = KeySet(rows, self.keys).with_stored(stored)
+            rows = compared.where("stored IS NULL").drop("stored")
+        return self.read([folders.append(self.spark, self.path, rows.write.parquet, label)])
 
 
 def _name(commit: int, kind: str) -> str:

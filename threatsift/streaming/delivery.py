@@ -12,7 +12,7 @@ from threatsift.operators.keywords import Keywords, keyword_matches
 from threatsift.operators.scoring import Scorer
 from threatsift.operators.stix import Producer
 from threatsift.sources import batches, folders
-from threatsift.streaming.runner import replay, run_stream
+from threatsift.streaming.runner import run_stream, stream_id
 
 
 def enrich_to_batches(
@@ -46,19 +46,33 @@ def run_connectors(
     """Put a bundle in ``<output_dir>/outbox`` for each new or edited message; return the outbox.
 
     The cursors in ``settings`` only say where to start. Progress is kept by input file, so a
-    message is delivered however late it arrives. Spark's state store remembers what was sent, so
-    the outbox is never read to find out.
+    message is delivered however late it arrives.
+
+    Polls and other streams may take turns with this one on the outbox, and its checkpoint may be
+    lost or restored from a backup: every bundle is still delivered once. Each run is labelled with
+    its stream and batch. Spark's state store remembers what this stream's earlier batches held, so
+    only the other runs are searched for a batch's bundles, by their posting times.
     """
-    spark, folder = fetches.sparkSession, f"{output_dir}/outbox"
+    sent = outbox(fetches.sparkSession, f"{output_dir}/outbox")
 
     def commit(unsent: DataFrame, number: int) -> None:
-        run = folders.run_name(number + 1)
-        if folders.exists(spark, f"{folder}/{run}"):
-            replay(unsent)
-        else:
-            bundles = connectors.message_bundles(unsent, producer)
-            folders.write_once(spark, folder, run, bundles.write.parquet)
-
-    due = connectors.deliveries(fetches, settings)
-    run_stream(due.dropDuplicates(["bundle_id"]), output_dir, commit, interval)
-    return outbox(spark, folder).read()
+        stream = stream_id(unsent)
+        bundles = connectors.message_bundles(unsent, producer)
+        sent.append_missing(bundles, f"{stream}.{number}", _remembered(sent.runs(), stream, number))
+
+    due = connectors.deliveries(fetches, settings).dropDuplicates(["bundle_id"])
+    run_stream(due, output_dir, commit, interval, shares_output=True)
+    return sent.read()
+
+
+def _remembered(runs: list[str], stream: str, number: int) -> set[str]:
+    """The runs whose bundles are all in a stream's state when it starts the given batch.
+
+    Of several attempts at a batch, only the last one's state was kept.
+    """
+    last_attempt = {}
+    for run in runs:
+        writer, _, batch = folders.run_label(run).partition(".")
+        if writer == stream and int(batch) < number:
+            last_attempt[batch] = run
+    return set(last_attempt.values())

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatsift.sources import scratch
+from threatsift.sources import folders, scratch
 from threatsift.sources.tables import SCHEMAS
 from threatsift.sources.whole_files import ANY_FILE_AGE, OPEN_COST_BYTES
 
@@ -16,6 +16,10 @@ HOURLY = "1 hour"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class ForeignOutput(RuntimeError):
+    """An output folder holds the results of a stream with another checkpoint."""
+
+
 def stream_messages(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -29,14 +33,21 @@ def run_stream(
     output_dir: str,
     commit: Callable[[DataFrame, int], object],
     interval: str | None = None,
+    shares_output: bool = False,
 ) -> None:
     """Pass each micro-batch's new or updated rows, and its number, to ``commit``.
 
     Without an ``interval`` this returns once the input is drained; with one, such as
     :data:`HOURLY`, it keeps running. After a failure ``commit`` may get the same batch again.
+
+    A new checkpoint numbers its batches from 0, so they would pass for replays of those that
+    ``output_dir`` already has. Such a stream fails with :class:`ForeignOutput` before it writes
+    anything, unless ``commit`` tells writers apart itself and so ``shares_output``.
     """
 
     def commit_and_tidy(batch: DataFrame, number: int) -> None:
+        if not shares_output:
+            _claim(batch.sparkSession, output_dir, stream_id(batch))
         with scratch.scope(batch.sparkSession):
             commit(batch, number)
 
@@ -55,11 +66,30 @@ def run_stream(
             query.stop()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """While a micro-batch is committed, the id of its stream. It lasts as long as the checkpoint."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if found is None:
+        raise RuntimeError("This is not a stream's thread; is PYSPARK_PIN_THREAD turned off?")
+    return found
+
+
 def replay(batch: DataFrame) -> None:
     """Compute a batch whose output was written before; only then does Spark save its state."""
     batch.write.format("noop").mode("append").save()
 
 
+def _claim(spark: SparkSession, output_dir: str, stream: str) -> None:
+    owners = folders.children(spark, f"{output_dir}/_owner")
+    if not owners:
+        folders.create_marker(spark, f"{output_dir}/_owner/{stream}")
+    elif owners != [stream]:
+        raise ForeignOutput(
+            f"{output_dir} was written by stream {owners[0]}, but its checkpoint is that of stream"
+            f" {stream}. Restore {output_dir}/_progress, or choose a new output folder."
+        )
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """While a stream runs, fill in some settings that the session leaves open."""
