@@ -1,4 +1,4 @@
-"""The ready-made deduplication queries against their SQL statements."""
+"""The ready-made queries, against their SQL statements where they have one."""
 
 import duckdb
 import pytest
@@ -7,7 +7,15 @@ from threatsift.llm import queries, sql
 
 
 @pytest.mark.parametrize(
-    "query", [queries.ngram_jaccard_classes, queries.embedding_classes, queries.repeated_passages]
+    "query",
+    [
+        queries.ngram_jaccard_classes,
+        queries.embedding_classes,
+        queries.repeated_passages,
+        queries.nearest_vectors,
+        queries.spelling_variants,
+        queries.vector_codes,
+    ],
 )
 def test_equals_its_sql(spark, data_root, query):
     folder, database = f"{data_root}/sf0.001", duckdb.connect()

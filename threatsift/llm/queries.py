@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.llm import chat, stages
+from threatsift.llm.codes import ProductQuantizer, as_hex
 from threatsift.llm.embeddings import CosineJoin
 from threatsift.llm.jaccard import JaccardJoin
 from threatsift.llm.mixing import Mixer, cyclic_weights
 from threatsift.llm.packing import Limits, Packer, pieces
 from threatsift.llm.repeats import RepeatFinder, without_spans
+from threatsift.llm.search import ExactSearch
+from threatsift.llm.spelling import VariantGrouper, words_of
 from threatsift.llm.spot_signatures import SpotSigs
-from threatsift.llm.tables import read_table
+from threatsift.llm.tables import read_table, with_group_facts
 from threatsift.llm.tokens import Tokenization, tokenizer_file
+from threatsift.llm.vectors import usable
 from threatsift.sources.scratch import materialize
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+QUERY_SPACING = 100
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 CHAT_END_OF_TEXT = 50256
 CHAT_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=768)
@@ -89,3 +94,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = stages.severity_model(spark, docs, data_dir).score(docs)
     return scored.select("doc_id", "severity", "p_toxic", "toxic")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others that have the highest inner product with it."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return ExactSearch().search(embeddings.where(f"vec_id % {QUERY_SPACING} = 0"), embeddings)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary of the documents, with the commoner spelling to which each word leads."""
+    return VariantGrouper().group(words_of(read_table(spark, data_dir, "documents")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with what that costs it and its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    compressed = ProductQuantizer().compress(embeddings)
+    labels = usable(embeddings, "label").drop("embedding")
+    coded = materialize(compressed.codes.join(labels, "vec_id"))
+    summed = with_group_facts(coded, compressed.count, ["label"], "size", label_error=F.sum("error"))
+    return summed.select(
+        *("vec_id", as_hex("entries").alias("code"), "error", "label_error"),
+        F.lit(compressed.digest()).alias("codebooks_sha256"),
+    )

@@ -1,4 +1,4 @@
-"""DuckDB statements of the deduplication queries. They compare all pairs, so suit small tables."""
+"""DuckDB statements of the ready-made queries. Most compare all pairs, so suit small tables."""
 
 from __future__ import annotations
 
@@ -75,3 +75,89 @@ REPEATED_PASSAGES = """
         ))) AS kept_sha256
     FROM encoded LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+# The proper embeddings as whole numbers. Doubles hold their products exactly.
+_SCALED = """
+    scaled AS MATERIALIZED (
+        SELECT vec_id, label, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    )"""
+
+NEAREST_VECTORS = f"""
+    WITH {_SCALED}, scores AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+        FROM scaled q JOIN scaled v ON q.vec_id != v.vec_id
+        WHERE q.vec_id % 100 = 0
+    )
+    SELECT query_id,
+        row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+        vec_id, score
+    FROM scores QUALIFY rank <= 10
+"""
+
+# A gap stands for any letter, or for none. Words are near if they share a pattern that at least
+# one of them makes by giving up a letter.
+SPELLING_VARIANTS = r"""
+    WITH RECURSIVE runs AS (
+        SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents
+    ), words AS MATERIALIZED (
+        SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word,
+            count(*) AS n
+        FROM runs WHERE length(run) >= 5 GROUP BY word HAVING n >= 3
+    ), patterns AS MATERIALIZED (
+        SELECT word, n, cut, unnest([
+            left(word, i) || '_' || substr(word, i + 1 + cut)
+            FOR i IN range(length(word) + 1 - cut)]) AS pattern
+        FROM words, (VALUES (0), (1)) AS cuts(cut)
+    ), near AS (
+        SELECT DISTINCT a.word, b.word AS other, b.n AS other_n
+        FROM patterns a JOIN patterns b USING (pattern)
+        WHERE a.word != b.word AND a.cut + b.cut > 0
+    ), formed AS MATERIALIZED (
+        SELECT word, n, count(other) AS n_near,
+            first(other ORDER BY other_n DESC, other) FILTER (other_n >= 2 * n) AS form,
+            max(other_n) FILTER (other_n >= 2 * n) AS form_n
+        FROM words LEFT JOIN near USING (word) GROUP BY word, n
+    ), rooted(word, root) AS (
+        SELECT word, word FROM formed WHERE form IS NULL
+        UNION ALL SELECT formed.word, root FROM formed JOIN rooted ON form = rooted.word
+    )
+    SELECT word, form, root, n, n_near, form_n FROM formed JOIN rooted USING (word)
+"""
+
+_ASSIGNMENT = """
+    assigned_{0} AS MATERIALIZED (
+        SELECT vec_id, label, part, point, entry, (list_dot_product(point, point)
+            - 2 * list_dot_product(point, centre) + list_dot_product(centre, centre)) AS error
+        FROM parts JOIN books_{0} USING (part)
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+    )"""
+
+_MOVE = """
+    books_{1} AS MATERIALIZED (
+        SELECT part, entry, if(points IS NULL, centre, [
+            floor(list_sum([point[i + 1] FOR point IN points]) / len(points))
+            FOR i IN range(len(centre))]) AS centre
+        FROM books_{0} LEFT JOIN (
+            SELECT part, entry, list(point) AS points FROM assigned_{0} GROUP BY part, entry
+        ) USING (part, entry)
+    )"""
+
+VECTOR_CODES = f"""
+    WITH {_SCALED}, parts AS MATERIALIZED (
+        SELECT vec_id, label, part,
+            vector[part * len(vector) // 4 + 1 : (part + 1) * len(vector) // 4] AS point
+        FROM scaled, range(4) AS places(part)
+    ), books_0 AS MATERIALIZED (
+        SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry,
+            point AS centre
+        FROM parts QUALIFY entry < 256
+    ), {", ".join(f"{_ASSIGNMENT}, {_MOVE}".format(done, done + 1) for done in range(4))},
+    {_ASSIGNMENT.format(4)}
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(error)::BIGINT AS error,
+        (sum(sum(error)) OVER (PARTITION BY label))::BIGINT AS label_error,
+        (SELECT sha256(string_agg(array_to_string(centre::BIGINT[], ','), ',' ORDER BY part, entry))
+            FROM books_4) AS codebooks_sha256
+    FROM assigned_4 GROUP BY vec_id, label
+"""
