@@ -7,9 +7,9 @@ differences. State is kept in pages of consecutive messages, since those tend to
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,10 @@ from threatsift.sources.scratch import materialize
 from threatsift.streaming.runner import run_stream
 
 _MESSAGES_PER_PAGE = 1_024
-_ENTRY = ("message_id", "fetched", "hour", "level")
-_PAGE = "message_id array<long>, fetched array<long>, hour array<long>, level array<string>"
-_DIFFERENCES = "hour long, level string, messages long"
+# A page is a matrix with these integers for each message. Level 0 means that it is not counted.
+_ENTRY = ["message_id", "fetched", "hour", "level"]
+_PAGE = "entries binary"
+_DIFFERENCES = "hour long, level long, messages long"
 _HOURS = "hour_start timestamp, messages long, high long, medium long, low long"
 
 
@@ -39,19 +40,20 @@ def track_hourly_levels(
 ) -> DataFrame:
     """Count each message by its latest fetch, if that is a keyword match; return the hours."""
     scored = scorer(mask_irrelevant(fetches, keywords).withColumnRenamed("text", "message"))
+    level = F.array_position(F.lit(list(LEVELS)), collection_level("compound"))
     entries = scored.select(
         "channel_id",
         F.expr(f"message_id DIV {_MESSAGES_PER_PAGE} AS page"),
         "message_id",
         F.unix_micros("fetched_at").alias("fetched"),
-        F.unix_seconds(utc_hour("ts")).alias("hour"),
-        F.when(F.col("is_match"), collection_level("compound")).otherwise("").alias("level"),
+        F.zeroifnull(F.unix_seconds(utc_hour("ts"))).alias("hour"),
+        F.zeroifnull(F.when(F.expr("is_match AND ts IS NOT NULL"), level)).alias("level"),
     )
     differences = entries.groupBy("channel_id", "page").applyInPandasWithState(
         _revise, _DIFFERENCES, _PAGE, "update", GroupStateTimeout.NoTimeout
     )
     hours = KeyedTable(fetches.sparkSession, f"{output_dir}/table", _HOURS, ["hour_start"])
-    by_level = [f"IF(level = '{name}', messages, 0) AS {name.lower()}" for name in LEVELS]
+    by_level = [f"IF(level = {n}, messages, 0) AS {name}" for n, name in enumerate(LEVEL_COUNTS, 1)]
 
     def commit(signed: DataFrame, number: int) -> None:
         counts = signed.selectExpr("timestamp_seconds(hour) AS hour_start", "messages", *by_level)
@@ -65,19 +67,20 @@ def track_hourly_levels(
 
 def _revise(_: tuple, arrivals: Iterator[pd.DataFrame], page: GroupState) -> Iterator[pd.DataFrame]:
     """What the newer fetches of one page add to each hour and level, less what they replace."""
-    known = {entry[0]: entry for entry in zip(*page.get)} if page.exists else {}
-    differences = Counter()
+    known = np.frombuffer(page.get[0] if page.exists else b"", np.int64).reshape(-1, len(_ENTRY))
     for chunk in arrivals:
-        for entry in zip(*(chunk[name].tolist() for name in _ENTRY)):
-            stored = known.get(entry[0])
-            if stored is None or entry[1] > stored[1]:
-                known[entry[0]] = entry
-                differences[entry[2:]] += 1
-                if stored:
-                    differences[stored[2:]] -= 1
-    page.update(tuple(map(list, zip(*known.values()))))
-    if rows := [(*cell, change) for cell, change in differences.items() if cell[1] and change]:
-        yield pd.DataFrame(rows, columns=["hour", "level", "messages"])
+        entries = np.concatenate([known, chunk.to_numpy(np.int64)[:, -len(_ENTRY) :]])
+        message_id, fetched, hour, level = entries.T
+        # The sort is stable, so a stored entry wins against a repeat of it.
+        newest_first = np.lexsort((-fetched, message_id))
+        latest = newest_first[np.unique(message_id[newest_first], return_index=True)[1]]
+        change = np.bincount(latest, minlength=len(entries))
+        change[: len(known)] -= 1
+        known = entries[latest]
+        if (counts := (change != 0) & (level > 0)).any():
+            signed = np.column_stack([hour, level, change])[counts]
+            yield pd.DataFrame(signed, columns=["hour", "level", "messages"])
+    page.update((known.tobytes(),))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
