@@ -24,6 +24,7 @@ from threatsift.plans.catalog import QUERIES
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
 from threatsift.sources.output_tables import KeyedTable, read_published
+from threatsift.streaming.trackers import track_batch_timeline
 
 # Channel 1 mentions 2, which mentions 1 and 3, which mentions 4.
 FETCHES = [
@@ -262,6 +263,16 @@ def test_compaction_replaces_its_dataset_and_leaves_the_batches(spark, tmp_path)
     assert [path.read_text() for path in (tmp_path / "in").iterdir()] == ["Message\nx\nx\n"]
 
 
+def test_compaction_and_the_timeline_choose_their_batches_by_name(small, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("a_batch_1.csv", "backup.csv"):
+        (tmp_path / "in" / name).write_text("Date,Message\n2024-01-02 03:04:05,breach\n")
+    source, named = (small.spark, str(tmp_path / "in")), {"batch_pattern": batches.NUMBERED_BATCHES}
+    assert analysis.compact_batches(*source, str(tmp_path / "dataset"), **named).count() == 1
+    days = track_batch_timeline(*source, small.base_scorer(), str(tmp_path / "days"), **named)
+    assert [row["messages"] for row in rows_of(days)] == [1]
+
+
 def test_the_workflow_continues_after_its_last_finished_stage(small, tmp_path, monkeypatch):
     arguments = ["workflow", "--data", small.data_dir, "--output", str(tmp_path)]
     for failing_step in ((collection, "save_summary"), (workflow, "run_export")):
@@ -319,6 +330,25 @@ def test_merging_an_export_again_changes_nothing(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), merged)
 
 
+def test_a_merge_of_many_channels_skips_their_earlier_messages(spark, tmp_path):
+    channels = range(1_200)
+    stored = [fetch(channel, number) for channel in channels for number in (1, 2_000, 9_000)]
+    table = archive.message_archive(spark, str(tmp_path), buckets=4)
+    table.upsert(table_of(spark, "raw_messages", stored))
+    # Opened with another layout, the archive is merely read whole.
+    relaid = archive.message_archive(spark, str(tmp_path), buckets=5)
+    assert relaid.lookup(table.read()).where("stored IS NOT NULL").count() == len(stored)
+
+    partitions = sorted(tmp_path.glob("*/part_*"), key=lambda path: int(path.name.split("=")[1]))
+    assert len(partitions) == 12
+    for file in (file for folder in partitions[:8] for file in folder.glob("*.parquet")):
+        file.write_text("Reading this file would fail the merge.")
+    texts = [line(channel_id=channel, message_id=9_000 + channel % 2) for channel in channels]
+    lines = [dict(line_id=n, file_name="a", line=text) for n, text in enumerate(texts)]
+    changes = rows_of(archive.merge_export(table, table_of(spark, "export_lines", lines)))
+    assert Counter(row["outcome"] for row in changes) == dict(updated=600, inserted=600)
+
+
 def test_merging_indicators_again_changes_nothing(spark, tmp_path):
     store = archive.indicator_store(spark, str(tmp_path))
     indicators = stix.indicators(

@@ -156,9 +156,17 @@ def save_threat_report(
     return folders.publish(channels.sparkSession, folder, partial(documents.write_report, report))
 
 
-def compact_batches(spark: SparkSession, batches_path: str, dataset_dir: str) -> DataFrame:
-    """Rewrite all batches, uncleaned and keyed, as a Parquet dataset that replaces the last one."""
-    records = batches.read_batches(spark, batches_path).select(*batches.RECORD_COLUMNS)
+def compact_batches(
+    spark: SparkSession,
+    batches_path: str,
+    dataset_dir: str,
+    batch_pattern: str = batches.FILE_PATTERN,
+) -> DataFrame:
+    """Rewrite all batches, uncleaned and keyed, as a Parquet dataset that replaces the last one.
+
+    Batches are the files whose name matches ``batch_pattern``; a consolidated dataset is never one.
+    """
+    records = batches.read_batches(spark, batches_path, batch_pattern).drop("file_name")
     return publish_table(dataset.with_record_keys(records), dataset_dir)
 
 

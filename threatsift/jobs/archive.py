@@ -10,10 +10,12 @@ from threatsift.jobs.parallel import side_by_side
 from threatsift.operators.messages import MESSAGE_KEY
 from threatsift.sources import exports
 from threatsift.sources.output_tables import AppendTable, KeyedTable
+from threatsift.sources.partitions import Partitioning
 from threatsift.sources.scratch import materialize
 from threatsift.sources.tables import SCHEMAS
 
 _LINE_KEY = ("file_name", "line_no")
+_FIRST_ID_RANGE = 1_024
 
 
 def ingested_messages(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -49,9 +51,16 @@ def ingest_export(lines: DataFrame, output_dir: str) -> None:
     )
 
 
-def message_archive(spark: SparkSession, folder: str) -> KeyedTable:
-    """The archive, which holds each message once in its latest version."""
-    return KeyedTable(spark, folder, SCHEMAS["raw_messages"], MESSAGE_KEY)
+def message_archive(spark: SparkSession, folder: str, buckets: int = 16) -> KeyedTable:
+    """The archive, which holds each message once in its latest version.
+
+    It is partitioned into ``buckets`` of channels, and those into ranges of message ids that double
+    in length. An export mostly has a channel's newest ids, so a merge skips its earlier ranges.
+    Choose more buckets than an export has channels to skip other channels too.
+    """
+    id_range = f"floor(log2(greatest(message_id DIV {_FIRST_ID_RANGE // 2}, 1)))"
+    partitioning = Partitioning(f"{id_range} * {buckets} + pmod(xxhash64(channel_id), {buckets})")
+    return KeyedTable(spark, folder, SCHEMAS["raw_messages"], MESSAGE_KEY, partitioning=partitioning)
 
 
 def merge_export(archive: KeyedTable, lines: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches, documents
 from threatsift.sources.scratch import materialize
 
-NUMBERED_BATCHES = "*_batch_*.csv"
-
 _LISTS = ("urls", "ips", "hashes")
 
 
@@ -129,7 +127,7 @@ def publish_analysed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     batches.write_dataset(inputs.table("stored_messages"), f"{folder}/{batches.DATASET_FILE}")
     scorer, stop_words = inputs.base_scorer(), inputs.table("stop_words")
     published = analysis.publish_messages(
-        spark, folder, inputs.output("analysis"), scorer, stop_words, NUMBERED_BATCHES
+        spark, folder, inputs.output("analysis"), scorer, stop_words, batches.NUMBERED_BATCHES
     )
     return published.withColumns({name: F.array_join(name, " ") for name in _LISTS})
 

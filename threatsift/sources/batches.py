@@ -32,6 +32,7 @@ RECORD_COLUMNS = tuple(HEADERS)
 BASE_HEADERS = ("Message", "Channel Name", "Affiliated Channel", "Date", "Sender ID")
 
 FILE_PATTERN = "*.csv"
+NUMBERED_BATCHES = "*_batch_*.csv"
 DATASET_FILE = "complete_dataset.csv"
 
 _TYPES = dict.fromkeys(RECORD_COLUMNS, "string") | {"compound": "double"}
@@ -135,6 +136,11 @@ def batch_files(
     return files.where(~is_dataset_file()).drop("saved_at")
 
 
+def stream_batch_files(spark: SparkSession, path: str, pattern: str = FILE_PATTERN) -> DataFrame:
+    """The :func:`batch_files` as a stream, in which each appears once."""
+    return whole_files.stream_files(spark, path, pattern).where(~is_dataset_file()).drop("saved_at")
+
+
 def read_batches(spark: SparkSession, path: str, pattern: str = FILE_PATTERN) -> DataFrame:
     """The records of all readable :func:`batch_files`, each with its ``file_name``."""
     return to_records(parse_files(batch_files(spark, path, pattern)))

@@ -99,6 +99,11 @@ def append(spark: SparkSession, folder: str, write: Writer, label: str = "") ->
     return _write_next(spark, folder, _RUN, write, label and f".{label}")
 
 
+def number_of(path: str) -> int:
+    """The number of a run or version, from 1."""
+    return int(_name(path).partition(".")[0][-8:])
+
+
 def run_label(path: str) -> str:
     """The label that :func:`append` gave to a run; empty if it has none."""
     return _name(path).partition(".")[2]
@@ -122,8 +127,8 @@ def current(spark: SparkSession, path: str) -> str:
 def _write_next(
     spark: SparkSession, folder: str, prefix: str, write: Writer, suffix: str = ""
 ) -> str:
-    numbers = (int(_name(path)[len(prefix) :][:8]) for path in _numbered(spark, folder, prefix))
-    return write_once(spark, folder, f"{prefix}{max(numbers, default=0) + 1:08d}{suffix}", write)
+    last = max(map(number_of, _numbered(spark, folder, prefix)), default=0)
+    return write_once(spark, folder, f"{prefix}{last + 1:08d}{suffix}", write)
 
 
 def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[str]:

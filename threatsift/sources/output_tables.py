@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatsift.operators.narrowing import KeySet
 from threatsift.sources import folders
+from threatsift.sources.partitions import Partitioning
 
 _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
@@ -34,6 +36,7 @@ class KeyedTable:
     A commit writes only the rows that changed, as one folder that appears all at once. Readers
     lay the changes over the last snapshot. After ``snapshot_every`` commits the changes are merged:
     into a new snapshot if they have reached half its size, and otherwise only with each other.
+    A ``partitioning`` applies to the snapshots, of which the first commit is one.
     """
 
     spark: SparkSession
@@ -41,26 +44,32 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 16
+    partitioning: Partitioning | None = None
 
     def has_commit(self, commit: int) -> bool:
         """Whether a commit with this number was completed."""
         return any(number == commit for number, _ in self._commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the commit with a given number."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now or ``before`` some commit; with ``near``, at least its rows of those keys."""
         base, *changes = self._needed(before) or [None]
         if base is None:
             return _empty(self.spark, self.schema)
+        if self.partitioning:
+            snapshot = self.partitioning.read(self.spark, f"{self.path}/{base}", self.schema, near)
+        else:
+            snapshot = self._load(base)
         if not changes:
-            return self._load(base)
-        untouched = self._load(base).join(self._load(*changes), list(self.keys), "left_anti")
+            return snapshot
+        untouched = snapshot.join(self._load(*changes), list(self.keys), "left_anti")
         return self._latest(changes).unionByName(untouched)
 
     def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add ``stored``: the table's row with the same key, or null."""
         if not self._needed(before):
             return rows.withColumn("stored", F.lit(None).cast(f"struct<{self.schema}>"))
-        return KeySet(rows, self.keys).with_stored(self.read(before))
+        new = KeySet(rows, self.keys)
+        return new.with_stored(self.read(before, near=new.table))
 
     def upsert(self, changes: DataFrame, commit: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written.
@@ -78,10 +87,12 @@ class KeyedTable:
                 self._write(self.read(commit + 1), commit, _SNAPSHOT)
             else:
                 self._write(self._latest(needed[1:]), commit, _MERGED)
-        return self.spark.read.schema(changes.schema).parquet(written)
+        return self.spark.read.schema(changes.schema).parquet(written).select(changes.columns)
 
     def _write(self, rows: DataFrame, commit: int, kind: str) -> str:
         write = rows.sortWithinPartitions(*self.keys).write.parquet
+        if self.partitioning and (kind == _SNAPSHOT or not self._needed(commit)):
+            write = partial(self.partitioning.write, rows, self.keys)
         return folders.write_once(self.spark, self.path, _name(commit, kind), write)
 
     def _latest(self, changes: list[str]) -> DataFrame:

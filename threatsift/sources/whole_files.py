@@ -37,8 +37,13 @@ def read_files(spark: SparkSession, path: str, pattern: str, with_empty: bool =
     files = _as_text(raw).coalesce(tasks)
     if not with_empty:
         return files
-    empty = _listing(raw).select(_file_name("value")).join(files, "file_name", "anti")
-    return files.union(empty.selectExpr("file_name", "NULL", "''"))
+    return files.union(_unread(raw, files).selectExpr("file_name", "NULL", "''"))
+
+
+def empty_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The ``file_name`` of the matching files that have no bytes. No file is opened."""
+    raw = spark.read.load(path, "binaryFile", _BINARY_SCHEMA, **_search(pattern))
+    return _unread(raw, _as_text(raw).coalesce(_task_count(raw)))
 
 
 def file_count(scan: DataFrame) -> int:
@@ -94,6 +99,10 @@ def _task_count(raw: DataFrame) -> int:
     return max(needed, spark.sparkContext.defaultParallelism)
 
 
+def _unread(raw: DataFrame, files: DataFrame) -> DataFrame:
+    return _listing(raw).select(_file_name("value")).join(files, "file_name", "anti")
+
+
 def _listing(raw: DataFrame) -> DataFrame:
     """The paths in Spark's own index of a scan, handed to the tasks without passing Python."""
     spark = raw.sparkSession

@@ -14,7 +14,7 @@ from threatsift.functions.stix import indicator_pattern
 from threatsift.operators import dataset, messages, reports
 from threatsift.operators.indicators import with_indicators
 from threatsift.operators.scoring import Scorer
-from threatsift.sources import batches, whole_files
+from threatsift.sources import batches
 from threatsift.sources.output_tables import KeyedTable
 from threatsift.streaming.runner import replay, run_stream
 
@@ -68,10 +68,13 @@ def track_batch_timeline(
     scorer: Scorer,
     output_dir: str,
     interval: str | None = None,
+    batch_pattern: str = batches.FILE_PATTERN,
 ) -> DataFrame:
-    """The daily threat timeline of the CSV batches that land in a folder; each is read once."""
-    files = whole_files.stream_files(spark, batches_dir, batches.FILE_PATTERN)
-    files = files.where(~batches.is_dataset_file())
+    """The daily threat timeline of the CSV batches that land in a folder; each is read once.
+
+    Batches are the files whose name matches ``batch_pattern``; a consolidated dataset is never one.
+    """
+    files = batches.stream_batch_files(spark, batches_dir, batch_pattern)
     cleaned = dataset.clean(batches.to_records(batches.parse_files(files)), scorer)
     return keep_table(reports.daily_timeline(cleaned), ["day"], output_dir, interval)
 
