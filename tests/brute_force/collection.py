@@ -2,7 +2,7 @@
 
 from tests.brute_force import channels, rules
 from tests.brute_force.rules import pick
-from tests.brute_force.world import channel_name
+from tests.brute_force.world import channel_name, message_key
 
 MESSAGE = ("channel_id", "message_id")
 FETCH = (*MESSAGE, "fetched_at")
@@ -75,6 +75,33 @@ def collect_channel_messages(world):
         yield pick(row, *MESSAGE) | base_columns(row) | packed_lists(row) | scored
 
 
+def audit_collection_coverage(world):
+    newest = {message_key(row) for row in world.newest(1000)}
+    caught = {found for row, _, _ in _collected(world) for found in rules.indicators(row["text"])}
+
+    def outcome(row):
+        hurdles = dict(
+            not_reached=world.discovered.get(row["channel"].lower(), [2])[0] < 2,
+            too_old=message_key(row) in newest,
+            no_text=row["text"],
+            no_keyword=world.keywords_in(row),
+        )
+        return next((name for name, passed in hurdles.items() if not passed), "collected")
+
+    cells = rules.group(world.latest, lambda row: (row["channel_id"], outcome(row)))
+    for (channel, name), rows in cells.items():
+        held = {found for row in rows for found in rules.indicators(row["text"])}
+        yield dict(
+            channel_id=channel,
+            outcome=name,
+            messages=len(rows),
+            matches=len(world.matches(rows)),
+            high=sum(world.security.compound(row["text"]) <= -0.5 for row in rows),
+            indicators=len(held),
+            missed_indicators=len(held - caught),
+        )
+
+
 def resume_collection(world):
     registry = {row["handle"]: row["processed"] for row in channels.channel_registry(world)}
     mentioned = set()

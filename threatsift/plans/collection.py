@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.jobs import collection
-from threatsift.operators import crawl, messages
+from threatsift.operators import coverage, crawl, messages
 from threatsift.operators.keywords import keyword_matches
 from threatsift.operators.messages import BASE_COLUMNS, FETCH_KEY, LIST_COLUMNS, MESSAGE_KEY
 from threatsift.operators.narrowing import key_table
@@ -82,6 +82,14 @@ def collect_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return collected.select(*MESSAGE_KEY, "depth", *BASE_COLUMNS, "compound", *LIST_COLUMNS)
 
 
+def audit_collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the collection misses of each channel and why, with the threats and indicators lost."""
+    inputs = Inputs(spark, data_dir)
+    links, settings = inputs.table("initial_links"), inputs.crawl_settings()
+    judged = coverage.outcomes(inputs.fetches(), links, settings, inputs.security_scorer())
+    return coverage.by_channel(judged)
+
+
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the logged crawl by one level, and say what became of each handle."""
     inputs = Inputs(spark, data_dir)
