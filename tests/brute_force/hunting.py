@@ -7,7 +7,7 @@ from itertools import combinations, groupby, pairwise
 
 from tests.brute_force import rules
 from tests.brute_force.rules import group, pick
-from tests.brute_force.world import message_key, reach, span
+from tests.brute_force.world import channel_name, message_key, reach, span
 
 
 def month(row):
@@ -211,3 +211,27 @@ def channel_title_history(world):
                 valid_to=following[0],
                 polls=len(polls),
             )
+
+
+def attribute_stored_messages(world):
+    periods = list(channel_title_history(world))
+    current = {period["channel_id"]: channel_name(period) for period in periods}
+    by_title = group(periods, lambda period: channel_name(period).lower())
+    for row in world.dated:
+        matching = by_title[row["channel_name"] and row["channel_name"].lower()]
+        covering = [
+            period
+            for period in matching
+            if period["version"] == 1 or period["valid_from"] <= row["ts"]
+            if period["valid_to"] is None or row["ts"] < period["valid_to"]
+        ]
+        candidates = {period["channel_id"] for period in covering or matching}
+        only = min(candidates) if len(candidates) == 1 else None
+        statuses = "unknown", "at_time" if covering else "other_time", "ambiguous"
+        yield dict(
+            row_id=row["row_id"],
+            status=statuses[min(len(candidates), 2)],
+            candidates=len(candidates),
+            channel_id=only,
+            current_name=current.get(only),
+        )

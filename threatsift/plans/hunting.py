@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatsift.operators import activity, indicators
+from threatsift.operators import activity, attribution, dataset, indicators
 from threatsift.plans.inputs import Inputs
 
 
@@ -79,3 +79,10 @@ def repost_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's titles over time; reports go by title, so a rename splits a channel."""
     return activity.title_history(Inputs(spark, data_dir).table("raw_messages"))
+
+
+def attribute_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel behind each stored message's title, despite renames and shared titles."""
+    inputs = Inputs(spark, data_dir)
+    records = dataset.dated(inputs.table("stored_messages"))
+    return attribution.attribute(records, inputs.table("raw_messages"))
