@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from tests.brute_force.rules import group, pick
-from tests.brute_force.world import span
+from tests.brute_force.world import VectorSpace, span
 
 
 def tfidf_vocabulary(world):
@@ -112,3 +112,35 @@ def match_messages_to_campaigns(world):
 
 def message_topics(world):
     return [{"row_id": row_id} for row_id, counts in world.space.counts.items() if counts]
+
+
+def _campaigns(space):
+    clusters = space.clusters(2)
+    clustered = [id_ for id_, cluster in clusters.items() if cluster >= 0 and space.counts[id_]]
+    return {cluster: set(ids) for cluster, ids in group(clustered, clusters.get).items()}
+
+
+def track_campaigns_across_runs(world):
+    def closest(rows, campaigns):
+        overlaps = {id_: rows & others for id_, others in campaigns.items() if rows & others}
+        return min(overlaps, key=lambda id_: (-len(overlaps[id_]), min(overlaps[id_])), default=None)
+
+    stored = {row["row_id"]: row["message"] for row in world.dated}
+    arrived = (record["message"] for record in world.with_dates(world.batch_records))
+    texts = stored | dict(enumerate(arrived, max(stored, default=0) + 1))
+    old, new = _campaigns(world.space), _campaigns(VectorSpace(texts, world.stop_words))
+    unclaimed = set(old)
+    for cluster, rows in new.items():
+        parent = closest(rows, old)
+        inherits = parent is not None and closest(old[parent], new) == cluster
+        unclaimed -= {parent} if inherits else set()
+        yield dict(
+            previous_id=parent if inherits else None,
+            status="continued" if inherits else "new" if parent is None else "split",
+            messages=len(rows),
+            new_messages=len(rows - stored.keys()),
+            parents=",".join(str(id_) for id_ in sorted(old) if old[id_] & rows),
+        )
+    for id_ in unclaimed:
+        status = "dissolved" if closest(old[id_], new) is None else "merged"
+        yield dict(previous_id=id_, status=status, messages=0, new_messages=0, parents="")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from threatsift.functions.packing import SHARES, unpack_list, unpack_shares
 from threatsift.functions.text import clean_text, sanitize
 from threatsift.functions.times import parse_stored_time
 from threatsift.operators.messages import BASE_COLUMNS, LIST_COLUMNS
+from threatsift.operators.ordering import number_rows
 from threatsift.operators.scoring import Scorer
 
 _TEXT_COLUMNS = ("message", "channel_name", "affiliated_channel")
@@ -49,6 +50,12 @@ def append_by_name(*tables: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def extended(records: DataFrame, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A dataset followed by further records, which get the next ``row_id`` in a total ``order``."""
+    last = records.selectExpr("nvl(max(row_id), 0)").first()[0]
+    return append_by_name(records, number_rows(arrivals, order, "row_id", start=last + 1))
+
+
 def conform(records: DataFrame, null_text: str | None = None) -> DataFrame:
     """Add any missing base column as null, and make the free texts encodable strings.
 

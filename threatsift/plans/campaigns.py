@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatsift.operators import learning, messages, tfidf
+from threatsift.jobs.campaigns import track_campaigns
+from threatsift.operators import dataset, learning, messages, tfidf
 from threatsift.operators.clustering import Corpus
 from threatsift.plans.inputs import Inputs
+from threatsift.sources import batches
+from threatsift.sources.scratch import materialize
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,17 @@ def match_messages_to_campaigns(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def track_campaigns_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the stored dataset, then again with the batches, and show each campaign's fate."""
+    inputs = Inputs(spark, data_dir)
+    stored, stop_words, state = inputs.dated(), inputs.table("stop_words"), inputs.output("state")
+    track_campaigns(stored, stop_words, state)
+    files = batches.parse_files(inputs.table("batch_files", spread=True))
+    records, order = dataset.dated(batches.to_records(files, keep_files=True)), ["file_id", "record_no"]
+    grown = dataset.extended(stored, materialize(records.select(*order, "message")), order)
+    return track_campaigns(grown, stop_words, state)
+
+
 def message_topics(spark: SparkSession, data_dir: str, topic_count: int = 8) -> DataFrame:
     """The broad theme of every stored message that has terms, and how typical it is of it."""
     return learning.topics(_corpus(spark, data_dir), topic_count)
