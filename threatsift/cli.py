@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.functions.links import LINK_HOSTS
 from threatsift.functions.times import utc_now
-from threatsift.jobs import analysis, archive, collection, connector, export, workflow
+from threatsift.jobs import analysis, archive, campaigns, collection, connector, export, workflow
+from threatsift.operators import coverage
 from threatsift.operators.crawl import CrawlSettings
 from threatsift.operators.stix import Producer
 from threatsift.plans.catalog import QUERIES
@@ -18,7 +19,7 @@ from threatsift.plans.inputs import Inputs
 from threatsift.session import build_session
 from threatsift.sources import batches, exports
 from threatsift.sources.output_tables import publish_table
-from threatsift.streaming import delivery, runner
+from threatsift.streaming import consolidation, delivery, runner
 
 Options = argparse.Namespace
 
@@ -47,6 +48,27 @@ def _resume(inputs: Inputs, options: Options) -> DataFrame:
     )
 
 
+def _audit(inputs: Inputs, options: Options) -> DataFrame:
+    """Save what a collection with these settings misses of each channel, and why."""
+    links, settings = inputs.table("initial_links"), _crawl_settings(inputs, options)
+    scorer = partial(inputs.security_scorer(), phrase_rules=options.phrase_rules)
+    judged = coverage.outcomes(inputs.fetches(), links, settings, scorer)
+    return publish_table(coverage.by_channel(judged), options.output)
+
+
+def _consolidate(inputs: Inputs, options: Options) -> DataFrame:
+    """Merge arriving CSV batches into a dataset that holds each message once."""
+    start = batches.read_dataset(inputs.spark, options.dataset)
+    return consolidation.consolidate(
+        start, options.batches, options.output, options.batch_pattern, options.interval
+    )
+
+
+def _track(inputs: Inputs, options: Options) -> DataFrame:
+    """Cluster the stored messages, and carry over the campaign ids of the last run."""
+    return campaigns.track_campaigns(inputs.dated(), inputs.table("stop_words"), options.output)
+
+
 def _analyse(inputs: Inputs, options: Options) -> DataFrame:
     """Clean, rescore and cluster CSV batches, and save the reports."""
     scorer = partial(inputs.base_scorer(), phrase_rules=options.phrase_rules)
@@ -156,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
         "--platform", default=Producer.platform, help="the chat platform's name"
     )
     publishing.add_argument("--producer", default="", help="the name to publish under")
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--interval", help="such as '1 hour'; by default, stop when drained")
 
     parser = argparse.ArgumentParser(prog="threatsift")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -171,6 +195,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("collect", _collect, crawling, scoring)
     command("resume", _resume, crawling, scoring)
+    command("audit", _audit, crawling, scoring)
+    merging = command("consolidate", _consolidate, streaming)
+    merging.add_argument("dataset", help="the CSV dataset to start from")
+    merging.add_argument("batches", help="folder in which CSV batches arrive")
+    merging.add_argument("--batch-pattern", default=batches.NUMBERED_BATCHES, help="their names")
+    command("track", _track)
     analysing = command("analyse", _analyse, loading, scoring)
     analysing.add_argument("--dataset", help="CSV dataset to read if there is no batch")
     command("label", _label, loading, scoring)
@@ -183,10 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     command("workflow", _workflow, crawling, scoring, publishing)
     command("ingest", _ingest).add_argument("lines", help="folder or glob of JSON-lines files")
     command("poll", _poll, publishing)
-    watching = command("watch", _watch, publishing)
+    watching = command("watch", _watch, publishing, streaming)
     watching.add_argument("arrivals", help="folder in which message files arrive")
     watching.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
-    watching.add_argument("--interval", help="such as '1 hour'; by default, stop when drained")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="name")
     return parser
 
