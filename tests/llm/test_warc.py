@@ -115,6 +115,15 @@ def test_files_round_trip(spark, tmp_path, compress):
     )
 
 
+def test_derivatives_go_from_archive_to_archive_and_name_a_body_that_is_too_large(spark, tmp_path):
+    warc.write_archives(records(spark, RECORDS[:3]), f"{tmp_path}/crawl")
+    derived = warc.derive(warc.read_archives(spark, f"{tmp_path}/crawl"), max_body_bytes=100)
+    warc.write_archives(derived, f"{tmp_path}/derived")
+    blocks = [row.block.decode() for row in warc.read_archives(spark, f"{tmp_path}/derived").collect()]
+    assert (len(blocks), blocks.count(TEXT)) == (5, 2)
+    assert sum("more than 100 bytes" in block for block in blocks) == 1
+
+
 def test_a_cut_file_gives_its_whole_records_and_a_problem(spark, tmp_path):
     members = [gzip.compress(b"%s\r\n\r\n%s\r\n\r\n" % (h.encode(), b)) for h, b in RECORDS[:3]]
     (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-60])

@@ -11,7 +11,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threatsift.llm.arrays import SLICE_BYTES
 from threatsift.llm.expressions import let
-from threatsift.llm.web_pages import PAGE_SCHEMA, read_page
+from threatsift.llm.web_pages import MAX_BODY_BYTES, PAGE_SCHEMA, read_page
 
 _LINE_END = "\r\n"
 _BLANK_LINE = "\r\n\r\n"
@@ -86,7 +86,7 @@ def make_header(named: Mapping[str, Column], block: Column) -> Column:
     return F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines)
 
 
-def derive(records: DataFrame) -> DataFrame:
+def derive(records: DataFrame, max_body_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` record if it holds text.
 
     Both name the response in ``WARC-Refers-To``, and the metadata names the conversion in
@@ -97,7 +97,11 @@ def derive(records: DataFrame) -> DataFrame:
     Records of other types, or without a header, yield nothing. A response that cannot be read, a
     null or empty block too, yields only metadata, which states the ``problem``. An empty page has
     an empty conversion. A response without an id is given one from its content, and one without a
-    date the start of 1970. Repeated rows yield repeated records. Other columns are ignored.
+    date the start of 1970. Repeated rows yield repeated records. Other columns are ignored, and an
+    empty table gives no rows.
+
+    A conversion always has the whole text, however long. Against decompression bombs, a body that
+    unpacks to more than ``max_body_bytes`` is a problem, as is one that is cut short.
     """
     header, block, head = F.col("header"), F.col("block"), F.col("head")
     responses = records.where(F.lower(field(header, "WARC-Type")) == "response").select(
@@ -110,7 +114,7 @@ def derive(records: DataFrame) -> DataFrame:
     ).withColumn("body", F.expr("IF(head = '', NULL, substr(block, length(head) + 1))"))
     encodings = (field(head, f"{kind}-Encoding") for kind in ("Content", "Transfer"))
     own_id = record_id(F.concat(header, F.sha1(block)))
-    read_pages = F.arrow_udf(_read_pages, PAGE_SCHEMA)
+    read_pages = _page_reader(max_body_bytes)
     read = divided.select(
         "header",
         "head",
@@ -170,11 +174,15 @@ def _derivatives() -> Column:
     )
 
 
-def _read_pages(bodies: pa.Array, content_types: pa.Array, encodings: pa.Array) -> pa.Array:
-    text = pa.string()
-    page = pa.struct({"title": text, "links": pa.list_(text), "text": text, "problem": text})
-    responses = zip(bodies.to_pylist(), content_types.to_pylist(), encodings.to_pylist())
-    return pa.array([read_page(*response) for response in responses], page)
+def _page_reader(max_bytes: int) -> Callable[..., Column]:
+    @F.arrow_udf(PAGE_SCHEMA)
+    def read_pages(bodies: pa.Array, content_types: pa.Array, encodings: pa.Array) -> pa.Array:
+        text = pa.string()
+        page = pa.struct({"title": text, "links": pa.list_(text), "text": text, "problem": text})
+        responses = zip(bodies.to_pylist(), content_types.to_pylist(), encodings.to_pylist())
+        return pa.array([read_page(*response, max_bytes) for response in responses], page)
+
+    return read_pages
 
 
 def write_archives(records: DataFrame, path: str, compress: bool = True) -> None:

@@ -9,13 +9,16 @@ import zlib
 
 PAGE_SCHEMA = "title string, links array<string>, text string, problem string"
 
-# A compressed body that grows beyond this is reported instead of being unpacked.
 MAX_BODY_BYTES = 256 << 20
 
+# What follows an element's name. A word boundary would take <style-guide> for <style>.
+_NAME_END = r"(?=[\s/>])"
 _HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.IGNORECASE | re.DOTALL
+    rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(script|style|template){_NAME_END}"
+    rf"(?:[^<>]*/>|.*?(?:</\1{_NAME_END}[^<>]*>|\Z)))",
+    re.IGNORECASE | re.DOTALL,
 )
-_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
+_TITLE = re.compile(rf"<title{_NAME_END}[^<>]*>([^<]*)", re.IGNORECASE)
 _LINK = re.compile(
     r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))""", re.IGNORECASE
 )
@@ -23,21 +26,28 @@ _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
 # The elements that start a new line of text.
 _BLOCK = re.compile(
     r"</?(?:article|aside|blockquote|br|dd|div|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
-    rf"|section|table|td|th|title|tr|ul)\b{_ATTRIBUTES}",
+    rf"|section|table|td|th|title|tr|ul){_NAME_END}{_ATTRIBUTES}",
     re.IGNORECASE,
 )
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _CHUNK = re.compile(rb"\s*+([0-9a-fA-F]++)[ \t]*+(?:;[^\n]*+|\r)?\n")
+_TRAILERS = re.compile(rb"(?:(?:[\w-]++:[^\n]*+\n)++\r?\n)?\s*+")
+_GZIP_MARK = b"\x1f\x8b"
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
-def read_page(body: bytes | None, content_type: str | None, encodings: str) -> dict:
+def read_page(
+    body: bytes | None, content_type: str | None, encodings: str, max_bytes: int = MAX_BODY_BYTES
+) -> dict:
     """The title, link targets and plain text of a body, or the ``problem`` that prevents it.
 
     ``encodings`` lists the transfer and content encodings. A body without a type counts as HTML,
     and one without a usable charset as UTF-8. What stands for no character becomes U+FFFD.
+
+    The text is whole or absent: a packed or chunked body that is cut short is a problem, and so is
+    one that unpacks to more than ``max_bytes``.
     """
     kind = (content_type or "text/html").lower()
     if body is None:
@@ -45,7 +55,7 @@ def read_page(body: bytes | None, content_type: str | None, encodings: str) -> d
     if "html" not in kind and not kind.startswith("text/plain"):
         return {"problem": "not text"}
     try:
-        content = _decode(_unpack(body, encodings.lower()), kind)
+        content = _decode(_unpack(body, encodings.lower(), max_bytes), kind)
     except (ValueError, zlib.error) as error:
         return {"problem": f"unreadable body: {error}"}
     if "html" not in kind:
@@ -66,38 +76,52 @@ def _unescape(markup: str) -> str:
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", markup))
 
 
-def _unpack(body: bytes, encodings: str) -> bytes:
+def _unpack(body: bytes, encodings: str, max_bytes: int) -> bytes:
     for encoding in reversed(re.findall(r"[\w-]+", encodings)):
         if encoding == "chunked":
             body = _join_chunks(body)
         elif encoding in ("gzip", "x-gzip", "deflate"):
             try:
-                body = _inflate(body, 32 + zlib.MAX_WBITS)
+                body = _inflate(body, 32 + zlib.MAX_WBITS, max_bytes)
             except zlib.error:
                 if encoding != "deflate":
                     raise
                 # Many servers send the bare stream, without its zlib header.
-                body = _inflate(body, -zlib.MAX_WBITS)
+                body = _inflate(body, -zlib.MAX_WBITS, max_bytes)
         elif encoding != "identity":
             raise ValueError(f"unknown encoding {encoding}")
     return body
 
 
-def _inflate(body: bytes, window_bits: int) -> bytes:
-    inflater = zlib.decompressobj(window_bits)
-    inflated = inflater.decompress(body, MAX_BODY_BYTES)
-    if inflater.unconsumed_tail:
-        raise ValueError("too large")
-    return inflated
+def _inflate(body: bytes, window_bits: int, max_bytes: int) -> bytes:
+    """A gzip body may consist of several members; anything else after the end is ignored."""
+    inflated = bytearray()
+    while body:
+        inflater = zlib.decompressobj(window_bits)
+        inflated += inflater.decompress(body, max_bytes + 1 - len(inflated))
+        if len(inflated) > max_bytes:
+            raise ValueError(f"it unpacks to more than {max_bytes:,} bytes")
+        if not inflater.eof:
+            raise ValueError("the packed data is cut short")
+        body = inflater.unused_data if inflater.unused_data.startswith(_GZIP_MARK) else b""
+    return bytes(inflated)
 
 
 def _join_chunks(body: bytes) -> bytes:
     """Crawlers often join the chunks and keep the header; such a body is returned as it is."""
     chunks, position = [], 0
-    while (head := _CHUNK.match(body, position)) and (size := int(head[1], 16)):
-        position = min(head.end() + size, len(body))
+    while head := _CHUNK.match(body, position):
+        position = min(head.end() + int(head[1], 16), len(body))
+        if not int(head[1], 16):
+            if _TRAILERS.fullmatch(body, position):
+                return b"".join(chunks)
+            break
+        if not body.startswith((b"\r\n", b"\n"), position):
+            break
         chunks.append(body[head.end() : position])
-    return b"".join(chunks) if chunks or head else body
+    if chunks:
+        raise ValueError("the chunks break off before the last one")
+    return body
 
 
 def _decode(body: bytes, content_type: str) -> str:
