@@ -18,7 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,6 +195,24 @@ class Encoder:
         return first
 
 
+class SharedEncoder:
+    """A broadcast encoder. Each worker unpacks it once, so its cache outlives batches and tasks.
+
+    A plain broadcast would refer to the class by name, and executors need not have this package.
+    """
+
+    def __init__(self, context: SparkContext, encoder: Encoder) -> None:
+        self._broadcast = context.broadcast({"packed": cloudpickle.dumps(encoder)})
+
+    @property
+    def value(self) -> Encoder:
+        """This worker's own encoder."""
+        held = self._broadcast.value
+        if "encoder" not in held:
+            held["encoder"] = cloudpickle.loads(held.pop("packed"))
+        return held["encoder"]
+
+
 def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for some in batched(strings.cast(pa.string()).to_pylist(), _ENCODED_AT_ONCE):
@@ -218,18 +236,19 @@ class Tokenization:
     frequent_slots: int = 1 << 18
     cache_slots: int = 1 << 21
 
-    def encoder(self, docs: DataFrame) -> Broadcast[Encoder]:
+    def encoder(self, docs: DataFrame) -> SharedEncoder:
         """Broadcast an encoder that knows the frequent pre-tokens of the column ``text``."""
         texts = docs.selectExpr("make_valid_utf8(string(text)) AS text")
         drawn = texts.sample(min(self.sampled_texts / max(docs.count(), 1), 1.0), seed=0)
         sample = drawn.where(f"octet_length(text) <= {_LONGEST_SAMPLED_TEXT}").toArrow()
         encoder = Encoder(self, sample["text"].combine_chunks())
-        return docs.sparkSession.sparkContext.broadcast(encoder)
+        return SharedEncoder(docs.sparkSession.sparkContext, encoder)
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Every row, repeated or without an id too, with ``n_tokens``; null and empty text has 0.
 
-        A column of that name is replaced. Bytes that are not UTF-8 count as U+FFFD.
+        A column of that name is replaced. Bytes that are not UTF-8 count as U+FFFD. Texts of any
+        length are counted whole, and an empty table gives no rows.
         """
         encoder = self.encoder(docs)
 
