@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import GroupedData
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use internally or return.
@@ -122,6 +124,20 @@ def repeated_spans(texts, size=50):
     return spans
 
 
+def group_sizes(monkeypatch):
+    """Collects how many entries meet in each group of keyed parcels."""
+    sizes, apply = [], GroupedData.applyInArrow
+
+    def measure_and_apply(grouped, *arguments):
+        if "key" in grouped._df.columns:
+            entries = grouped._df.selectExpr("group", "length(doc) DIV 8 AS entries")
+            sizes.extend(size for _, size in entries.groupBy("group").sum("entries").collect())
+        return apply(grouped, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measure_and_apply)
+    return sizes
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -66,6 +66,15 @@ def test_spans_are_right_where_every_anchor_is_crowded(spark, many_tasks):
     assert spans_found(finder, corpus.documents(spark, texts)) == corpus.repeated_spans(texts, 13)
 
 
+def test_a_footer_that_no_batch_holds_often_is_spread_all_the_same(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    footer = corpus.prose(random.Random(0), 12)
+    texts = {i: f"{i * 7919 % 3_001} {footer}" for i in range(3_000)}
+    sizes, finder = corpus.group_sizes(monkeypatch), RepeatFinder(50, 800, 800)
+    assert spans_found(finder, corpus.documents(spark, texts)) == corpus.repeated_spans(texts)
+    assert 0 < max(sizes) <= 2.5 * 800
+
+
 def test_no_join_shuffles_a_large_corpus(spark, many_tasks, written_plans, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
     texts = corpus.texts_with_copies()

@@ -115,7 +115,10 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A-Z are lowercased. A text with fewer words is
     one n-gram. Null, empty and blank texts have none, and link with nothing. Rows without a
     ``doc_id`` are left out, and rows that share one count once, with their greatest text. Other
-    columns are ignored. The last two settings bound a task's memory and change no result.
+    columns are ignored, and an empty table gives no rows.
+
+    The last two settings bound what meets in a task, however common an n-gram is, and change no
+    result. A text is never divided, so a task also needs about 20 times the longest one.
     """
 
     words: int = 5
@@ -135,6 +138,13 @@ class JaccardJoin:
         texts = one_row_per_id(docs.select("doc_id", "text"))
         return materialize_scoped(docs.sparkSession, lambda: self._classes(texts, self._all_links))
 
+    def components(self, docs: DataFrame) -> DataFrame:
+        """The :meth:`classes` without ``n_links``, which spares most comparisons in large ones."""
+        texts = one_row_per_id(docs.select("doc_id", "text"))
+        return materialize_scoped(
+            docs.sparkSession, lambda: self._classes(texts, self._connecting_links).drop("n_links")
+        )
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The first document of every component, with all its columns."""
         docs = one_row_per_id(docs)
@@ -157,7 +167,7 @@ class JaccardJoin:
         alike = sets.where("n_shingles > 0").groupBy("digest")
         facts = "min(doc_id) AS node", "count(*) AS copies", "max(n_shingles) AS size"
         distinct = Groups(alike.agg(*map(F.expr, facts)), ["digest"], "copies", total["docs"])
-        matrix = self._incidence(texts, total["entries"]).join(distinct.table, "node")
+        matrix = self._incidence(texts, total["docs"], total["entries"]).join(distinct.table, "node")
         hopeful = matrix.where(f"100 * shared >= {percent} * size").drop("digest")
         classes = link_classes(distinct.table, link(self._blocks(self._prefixes(hopeful))))
         return distinct.hand_out(sets, classes, ["component_id", "n_links"], "left").selectExpr(
@@ -167,15 +177,19 @@ class JaccardJoin:
             "nvl(n_links, 0) AS n_links",
         )
 
-    def _incidence(self, texts: DataFrame, entries: int | None) -> DataFrame:
+    def _incidence(self, texts: DataFrame, documents: int, entries: int | None) -> DataFrame:
         """Per document, its merged ``columns``, their ``weights`` and the sum of those."""
         groups, words = postings.group_count(entries, self.entries_per_group), self.words
+        common, per_lane = postings.CommonKeys(), self.entries_per_group // 8
+        # A document has an n-gram only once.
+        if documents > per_lane:
+            common = postings.common_keys(texts, lambda some: shingle_sets(some, words)[0], per_lane)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
                 hashes, sizes = shingle_sets(batch["text"], words)
                 docs = np.repeat(batch["doc_id"].to_numpy(), sizes)
-                yield postings.post(hashes, docs, groups, np.uint64)
+                yield postings.post(hashes, docs, groups, common, np.uint64)
 
         # Salting depends on the batches, and sorting lets a repeated task form the same ones.
         return (

@@ -7,15 +7,73 @@ whose binary columns hold NumPy arrays.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-
-from threatsift.llm.arrays import ByteStrings, binary_array, mix, offsets_of, runs, stable_order
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threatsift.llm.arrays import (
+    ByteStrings,
+    binary_array,
+    mix,
+    offsets_of,
+    runs,
+    sliced,
+    stable_order,
+)
 
 # A key that one batch holds this often may be in much of the corpus, and is salted.
 CROWD = 64
+MAX_COMMON_KEYS = 1 << 20
+
+# A key that just fills a lane is expected this often among the sampled documents.
+_SIGHTINGS_PER_LANE = 64
+
+
+class CommonKeys(NamedTuple):
+    """The keys that the whole corpus has too often for one task, and the lanes that each needs."""
+
+    keys: np.ndarray = np.zeros(0, np.uint64)
+    lanes: np.ndarray = np.zeros(0, np.uint64)
+
+    def lanes_of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of lanes for each of some keys; 1 unless it is common."""
+        if not len(self.keys):
+            return np.ones(len(keys), np.uint8)
+        places = pc.index_in(pa.array(keys), pa.array(self.keys))
+        return pa.array(self.lanes).take(places).fill_null(1).to_numpy()
+
+
+def common_keys(
+    texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], per_lane: int
+) -> CommonKeys:
+    """The keys with over ``per_lane`` entries, however thinly these are spread over the batches.
+
+    They are estimated from the documents that a hash of ``doc_id`` selects. That only decides in
+    which tasks entries meet, and changes no result.
+    """
+    every = max(per_lane // _SIGHTINGS_PER_LANE, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            keys, counts = np.unique(keys_of(batch["text"]), return_counts=True)
+            yield pa.record_batch({"key": keys.view(np.int64), "entries": counts})
+
+    found = (
+        texts.where(f"pmod(xxhash64(doc_id), {every}) = 0")
+        .mapInArrow(count, "key long, entries long")
+        .groupBy("key")
+        .agg(F.expr(f"ceil(sum(entries) * {every} / {max(per_lane, 1)}) AS lanes"))
+        .where("lanes > 1")
+        .orderBy(F.desc("lanes"), "key")
+        .limit(MAX_COMMON_KEYS)
+    )
+    return CommonKeys(*(column.to_numpy().view(np.uint64) for column in found.toArrow().columns))
 
 
 def parcel_schema(*columns: str) -> str:
@@ -65,18 +123,26 @@ def crowds(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def post(
-    keys: np.ndarray, doc: np.ndarray, groups: int, key_type: DTypeLike, **columns: np.ndarray
+    keys: np.ndarray,
+    doc: np.ndarray,
+    groups: int,
+    common: CommonKeys,
+    key_type: DTypeLike,
+    **columns: np.ndarray,
 ) -> pa.RecordBatch:
     """Parcels of ``key``, ``doc``, ``crowded`` and further columns, grouped by key.
 
-    A key that is crowded in this batch is known to be shared. Only its first entry goes to the
-    key's group, to say so there; the others go to a group that the batch picks.
+    A key that is ``common``, or crowded in this batch, is taken to be shared, and its entries go to
+    groups that their documents pick. Other batches cannot know of this one's crowds, so the first
+    entry of each goes to the key's own group, to say so there.
     """
     crowded, witnesses = crowds(keys)
     strays = crowded.copy()
     strays[witnesses] = False
+    strays |= common.lanes_of(keys) > 1
+    crowded = crowded | strays
     group = group_of(keys, groups)
-    group[strays] = group_of(mix(doc[:1]), groups)
+    group[strays] = group_of(mix(doc[strays]), groups)
     return scatter(group, key=keys.astype(key_type), doc=doc, crowded=crowded, **columns)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from threatsift.llm import segments
 from threatsift.llm.arrays import sliced
 from threatsift.llm.expressions import let
-from threatsift.llm.postings import group_count
+from threatsift.llm.postings import CommonKeys, common_keys, group_count
 from threatsift.llm.tables import laid_out_for_lookups, lookup_table, one_row_per_id
 from threatsift.sources.scratch import materialize, materialize_observed, materialize_scoped
 
@@ -66,8 +66,10 @@ class RepeatFinder:
 
     Texts are UTF-8, and null is empty. Repeats within one document do not count, and all strings
     are judged on the input. Rows without a ``doc_id`` are left out, and rows that share one count
-    once, with their greatest text. The last two settings bound a task's memory, whatever the
-    corpus, and change no result.
+    once, with their greatest text. An empty table gives no rows.
+
+    The last two settings bound what meets in a task, however common a passage is, and change no
+    result. A text is never divided, so a task also needs about 20 times the longest one.
     """
 
     min_bytes: int = 50
@@ -122,18 +124,22 @@ class RepeatFinder:
         copies = lookup_table(described.drop("digest").join(firsts, "doc_id", "left_anti"))
         originals = texts.join(copies, "doc_id", "left_anti")
 
-        shared = lookup_table(self._shared_segments(originals, total["size"]), "length(stretches)")
+        windows = segments.Windows(self.min_bytes)
+        anchors, common = 2 * total["size"] // (windows.span + 1), CommonKeys()
+        if anchors > self.anchors_per_group:
+            common = common_keys(originals, windows.keys, self.segments_per_index // 4)
+        shared = lookup_table(self._shared_segments(originals, anchors, common), "length(stretches)")
         suspects = texts.join(shared, "doc_id")
-        matched = self._matched_spans(suspects, shared.agg(F.sum("segments")).first()[0])
+        matched = self._matched_spans(suspects, shared.agg(F.sum("segments")).first()[0], common)
         return matched.union(copies.selectExpr("doc_id", "array(struct(0 AS start, size AS end))"))
 
-    def _shared_segments(self, texts: DataFrame, total_bytes: int) -> DataFrame:
+    def _shared_segments(self, texts: DataFrame, count: int, common: CommonKeys) -> DataFrame:
         """Per document, the ``stretches`` of segments whose anchors others have too."""
         windows, crowd = segments.Windows(self.min_bytes), self.segments_per_index // 2
-        groups = group_count(2 * total_bytes // (windows.span + 1), self.anchors_per_group)
+        groups = group_count(count, self.anchors_per_group)
         # Salting depends on the batches, and sorting lets a repeated task form the same ones.
         anchors = texts.sortWithinPartitions("doc_id").mapInArrow(
-            lambda batches: (windows.post(batch, groups) for batch in sliced(batches)),
+            lambda batches: (windows.post(batch, groups, common) for batch in sliced(batches)),
             segments.ANCHORS,
         )
         answers = anchors.groupBy("group").applyInArrow(
@@ -143,7 +149,9 @@ class RepeatFinder:
             segments.stretches, "doc_id long, segments long, stretches binary"
         )
 
-    def _matched_spans(self, suspects: DataFrame, shared_segments: int | None) -> DataFrame:
+    def _matched_spans(
+        self, suspects: DataFrame, shared_segments: int | None, common: CommonKeys
+    ) -> DataFrame:
         windows = segments.Windows(self.min_bytes)
         shards = group_count(shared_segments, self.segments_per_index)
         groups = group_count(shared_segments, self.anchors_per_group // 4)
@@ -154,7 +162,7 @@ class RepeatFinder:
             )
 
         pieces = suspects.sortWithinPartitions("doc_id").mapInArrow(
-            lambda batches: (windows.cut(batch, shards) for batch in sliced(batches)),
+            lambda batches: (windows.cut(batch, shards, common) for batch in sliced(batches)),
             segments.PIECES,
         )
         findings = materialize(match(pieces))

@@ -18,6 +18,7 @@ from threatsift.llm.arrays import (
     ranges,
     runs,
 )
+from threatsift.llm.postings import CommonKeys
 from threatsift.llm.run_index import RunIndex, common_prefix, suffix_array
 
 _NOBODY = np.iinfo(np.int64).max
@@ -54,14 +55,18 @@ class Windows:
         """How many substrings compete to anchor a window; a segment has no more windows."""
         return self.min_bytes - self.min_bytes // 2 + 1
 
-    def post(self, batch: pa.RecordBatch, groups: int) -> pa.RecordBatch:
+    def keys(self, texts: pa.Array) -> np.ndarray:
+        """The anchor of every segment of some texts."""
+        return self._segments(ByteStrings.of(texts))[2]
+
+    def post(self, batch: pa.RecordBatch, groups: int, common: CommonKeys) -> pa.RecordBatch:
         """The anchors of a batch, each with its segment's number in its text."""
         _, _, keys, counts = self._segments(ByteStrings.of(batch["text"]))
         docs = np.repeat(batch["doc_id"].to_numpy(), counts)
         numbers = ranges(0, counts).astype(np.int32)
-        return postings.post(keys, docs, groups, np.uint32, number=numbers)
+        return postings.post(keys, docs, groups, common, np.uint32, number=numbers)
 
-    def cut(self, batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    def cut(self, batch: pa.RecordBatch, shards: int, common: CommonKeys) -> pa.RecordBatch:
         """The shared segments of a batch, in parcels for the shards."""
         texts, listed = ByteStrings.of(batch["text"]), ByteStrings.of(batch["stretches"])
         starts, windows, keys, counts = self._segments(texts)
@@ -73,9 +78,11 @@ class Windows:
 
         doc = batch["doc_id"].to_numpy()[rows]
         contents = texts.hashes(starts[crowded], lengths[crowded])
-        contents[postings.crowds(contents)[0]] += doc[:1].view(np.uint64)
+        lanes = common.lanes_of(keys[crowded])
+        salts = mix(doc[crowded]) % lanes
+        salts[postings.crowds(contents)[0] & (lanes == 1)] = doc[:1].view(np.uint64)
         routes = keys.copy()
-        routes[crowded] = mix(contents)
+        routes[crowded] = mix(contents + salts)
         piece = doc, starts - texts.offsets[rows], 0 * rows, keys, crowded, lengths
         return _parcels(routes, shards, _PIECE, *piece, texts.cut(starts, lengths))
 
