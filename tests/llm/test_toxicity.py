@@ -1,13 +1,22 @@
+import math
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from threatsift.llm import stages
+from threatsift.llm.arrays import ByteStrings
 from threatsift.llm.ordinal import Design, fit_cumulative_link
 from threatsift.llm.tables import read_table
 from threatsift.llm.toxicity import SeverityModel
 
+GAPS = [" ", "\u00a0", "” “", "—\u3000"]
 GRADES = "doc_id long, grade int"
 # Made-up insults of grades 1 to 3, which the test gives ever new endings.
 STEMS = {1: "grumph", 2: "snarlo", 3: "vexxit"}
@@ -45,17 +54,54 @@ def test_held_out_texts_get_their_grades(spark):
     assert harmless.count() == sum(not row.toxic for row in scored)
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
-    docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
-    grades = labels.selectExpr("doc_id", "toxic AS grade")
-    model = SeverityModel.fit(docs, grades.where("doc_id % 4 > 0"))
-    held_out = model.score(docs.join(grades.where("doc_id % 4 = 0"), "doc_id"))
-    recall, precision = held_out.selectExpr(
-        "avg(int(toxic)) FILTER (WHERE grade = 1)", "avg(grade) FILTER (WHERE toxic)"
-    ).first()
+def test_a_fit_that_has_not_settled_is_an_error():
+    design = Design(np.arange(4), np.zeros(4, int), np.array([0.0, 0, 1, 1]))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_cumulative_link(design, np.array([0, 0, 1, 1]), np.array([True]), 0.1, max_steps=2)
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, data_root):
+    """The pipeline's model, fitted to three quarters of the sample corpus, and the labelled rest."""
+    data_dir = f"{data_root}/sf0.1"
+    docs = read_table(spark, data_dir, "documents")
+    grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    model = stages.severity_model(spark, docs.where("doc_id % 4 > 0"), data_dir)
+    return model, docs.join(grades.where("doc_id % 4 = 0"), "doc_id")
+
+
+def test_held_out_accuracy_on_the_sample_corpus(held_out):
+    model, docs = held_out
+    figures = "avg(int(toxic)) FILTER (WHERE grade = 1)", "avg(grade) FILTER (WHERE toxic)"
+    recall, precision = model.score(docs).selectExpr(*figures).first()
     assert recall > 0.9 and precision > 0.9
 
 
+def test_no_break_spaces_and_curly_quotes_change_no_score(held_out):
+    model, docs = held_out
+    spaced = (docs.withColumn("text", F.replace("text", F.lit(" "), F.lit(gap))) for gap in GAPS)
+    plain, *others = (dict(model.score(one).select("doc_id", "p_toxic").collect()) for one in spaced)
+    assert others == [plain] * len(others)
+
+
+def test_scores_equal_a_plain_version(held_out):
+    model, docs = held_out
+    weights = dict(zip(model.terms.tolist(), model.weights[:-1].reshape(-1, 3).tolist()))
+
+    @cache
+    def terms(word):
+        whole = ByteStrings.of(pa.array([word])).hashes(np.array([0]), np.array([len(word)]))
+        stems = (word[:size].rjust(8, b"\0") for size in (4, 5, 6, 8) if len(word) >= size)
+        return [int.from_bytes(term, "little", signed=True) for term in (whole.tobytes(), *stems)]
+
+    for row in model.score(docs).collect():
+        words = regex.findall(r"[\p{L}\p{M}\p{N}\x00-\x08\x0e-\x1f\x7f]+", row.text.lower())
+        score = model.weights[-1] * math.log((len(words) + 256) / 512)
+        for term, count in Counter(term for word in words for term in terms(word.encode())).items():
+            score += sum(w for w, least in zip(weights.get(term, ()), (1, 2, 4)) if count >= least)
+        assert row.severity == pytest.approx(1 / (1 + math.exp(model.thresholds[0] - score)))
+
+
 @pytest.mark.parametrize("texts, known", [({}, []), ({1: "a"}, []), ({1: "a", 2: None}, [(1, 0)])])
 def test_without_toxic_examples_nothing_is_toxic(spark, texts, known):
     docs = corpus.documents(spark, texts)

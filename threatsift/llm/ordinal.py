@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 1500
+MAX_STEPS = 20_000
+
 _SMALLEST_GAP = 1e-3
 _SETTLED = 1e-7
 
@@ -20,13 +21,18 @@ class Design(NamedTuple):
 
 
 def fit_cumulative_link(
-    design: Design, grades: np.ndarray, is_evidence: np.ndarray, penalty: float
+    design: Design,
+    grades: np.ndarray,
+    is_evidence: np.ndarray,
+    penalty: float,
+    max_steps: int = MAX_STEPS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds, with ``P(grade > k) = sigmoid(x @ weights - thresholds[k])``.
 
     ``grades`` count from 0, and at least two occur. The weights marked ``is_evidence`` cannot be
     negative and bear an L1 ``penalty``, which leaves most of them zero; the others bear it as an
     L2 penalty. The problem is convex, and is solved by accelerated projected gradient descent.
+    If that has not settled after ``max_steps``, it is an error.
     """
     width, cuts = len(is_evidence), int(grades.max())
 
@@ -54,7 +60,7 @@ def fit_cumulative_link(
 
     point = previous = np.maximum(start, floors)
     cost, step, streak = np.inf, 1.0, 0
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         ahead = np.maximum(point + streak / (streak + 3) * (point - previous), floors)
         cost_ahead, gradient = cost_and_gradient(ahead)
         while True:
@@ -64,7 +70,7 @@ def fit_cumulative_link(
                 break
             step /= 2
         if 0 <= cost - new_cost <= _SETTLED * new_cost:
-            break
+            return point[:width], np.cumsum(point[width:])
         streak = streak + 1 if new_cost < cost else 0
         previous, point, cost, step = point, moved, new_cost, step * 1.1
-    return point[:width], np.cumsum(point[width:])
+    raise RuntimeError(f"The ordinal regression did not settle in {max_steps:,} steps")

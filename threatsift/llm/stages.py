@@ -60,9 +60,8 @@ def save_stages(
 
 
 def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
-    """Fit the grades that ``labels`` gives: 0 harmless, 1 toxic, 2 toxic and of no other use."""
-    grade = "CASE WHEN toxic = 0 THEN 0 WHEN toxic = 1 THEN IF(quality = 0, 2, 1) END AS grade"
-    grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", grade)
+    """Fit the column ``toxic`` of ``labels``: 0 is harmless, and each higher grade more severe."""
+    grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     return SeverityModel.fit(docs, grades)
 
 

@@ -32,6 +32,8 @@ from threatsift.llm.tables import lookup_table, one_row_per_id
 from threatsift.sources.scratch import materialize, scope
 
 _SEPARATORS = ASCII_SPACE + string.punctuation.encode()
+# Beyond ASCII, all that is no letter, mark or number separates words too.
+_WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
 _STEM_BYTES = (4, 5, 6, 8)
 _REPEATS = np.array([1, 2, 4])
 # A term is a candidate if this many examples have it, and they stand out this far.
@@ -59,18 +61,17 @@ class SeverityModel:
         docs: DataFrame,
         grades: DataFrame,
         max_examples: int = 20_000,
-        max_terms: int = 1024,
         penalty: float = 1.0,
     ) -> SeverityModel:
         """Learn from the documents that have a ``(doc_id, grade)`` row; the highest grade counts.
 
         Of those, ``max_examples`` are drawn by a hash of their id. Only their features are
-        collected, for the ``max_terms`` terms that go most clearly with a high grade. Without two
-        different grades there is nothing to learn: all texts get the only one, or 0.
+        collected, for all terms that go with a high grade; the ``penalty`` chooses among those.
+        Without two different grades there is nothing to learn: all texts get the only one, or 0.
         """
         with scope(docs.sparkSession):
             examples = _draw(docs, grades, max_examples)
-            terms = _telling_terms(examples, max_terms)
+            terms = _telling_terms(examples)
 
             def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in sliced(batches):
@@ -88,9 +89,10 @@ class SeverityModel:
         if len(scale) < 2:
             return cls(np.r_[scale, 0.0][:1], np.zeros(0), terms, np.zeros(width + 1))
         features = pc.list_flatten(table["features"]).to_numpy()
+        owners = pc.list_parent_indices(table["features"]).cast(pa.int32()).to_numpy()
         design = Design(
-            np.r_[pc.list_parent_indices(table["features"]).to_numpy(), np.arange(len(table))],
-            np.r_[features, np.full(len(table), width)],
+            np.r_[owners, np.arange(len(table), dtype=np.int32)],
+            np.r_[features, np.full(len(table), width, np.int32)],
             np.r_[np.ones(len(features)), table["length"].to_numpy()],
         )
         is_evidence = np.arange(width + 1) < width
@@ -104,7 +106,8 @@ class SeverityModel:
 
         ``p_toxic`` is the probability of a grade above 0, and ``toxic`` says that it reaches the
         cutoff. Columns of these names are replaced. Whole texts are read, and null is empty. Each
-        row is scored by its text alone, whether its id is null or repeated.
+        row is scored by its text alone, whether its id is null or repeated. An empty table gives no
+        rows.
         """
         linear = self._linear_score()
         p_toxic = self._expectation(linear, self.grades > 0)
@@ -153,7 +156,7 @@ def _draw(docs: DataFrame, grades: DataFrame, max_examples: int) -> DataFrame:
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and the hash of every word; then the same for the stems of each length."""
-    strings = ByteStrings.of(pc.utf8_lower(texts))
+    strings = ByteStrings.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "))
     starts, lengths, counts = strings.words(_SEPARATORS)
     rows = np.repeat(np.arange(len(texts)), counts)
     yield rows, strings.hashes(starts, lengths).view(np.int64)
@@ -179,8 +182,8 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(found >> 32, levels), features, lengths
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose texts stand out most: by being toxic at all, or by their mean grade."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The terms whose texts stand out: by being toxic at all, or by their mean grade."""
     signals = {"toxic": "double(grade > 0)", "severe": "grade"}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,5 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .groupBy("term")
         .agg(F.sum("docs").alias("docs"), F.expr(excess))
         .where(f"docs >= {_MIN_EXAMPLES} AND excess > {_MIN_STANDARD_ERRORS}")
-        .orderBy(F.desc("excess"), "term")
-        .limit(max_terms)
     )
-    return np.array([row.term for row in chosen.collect()], np.int64)
+    return np.sort(chosen.select("term").toArrow()["term"].to_numpy())
