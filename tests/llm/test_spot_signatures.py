@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 import pytest
 import regex
@@ -17,6 +18,11 @@ def signatures_of(text, spot):
         chain = content[number : number + spot.chain * spot.distance][spot.distance - 1 :]
         before = words[content[number] - 1] if content[number] else None
         found.add((before, *(words[place] for place in chain[:: spot.distance])))
+    tokens = regex.findall(r"[\p{L}\p{M}\p{N}]+|[\n\t|•·]", (text or "").lower())
+    for is_end, run in groupby(tokens, lambda token: token in (*spot.anchors, *"\n\t|•·")):
+        if len(run := list(run)) >= spot.stretch and not is_end:
+            reach = spot.chain * spot.distance + 1
+            found |= {(0, *run[at : at + reach : spot.distance]) for at in range(len(run))}
     return found or {text or ""}
 
 
@@ -56,5 +62,15 @@ def test_menus_around_an_article_barely_change_its_signatures(spark):
     assert rest == [(0, False, False), (1, True, True), (0, False, False)]
 
 
+def test_a_shared_footer_does_not_join_texts_without_anchors_of_their_own(spark):
+    # Two made-up Russian sentences, and a very long text.
+    weather = "Вчера в городе прошёл сильный дождь, и многие улицы оказались под водой."
+    recipe = "Для пирога нужно взять муку, яйца, сахар и немного тёплого молока."
+    long = " ".join(f"слово{number}" for number in range(30_000))
+    texts = [f"{text} Powered by WordPress" for text in (weather, recipe, weather.upper(), long)]
+    found = corpus.by_id(SpotSigs().classes(corpus.documents(spark, dict(enumerate(texts)))))
+    assert [found[doc_id]["component_id"] for doc_id in range(4)] == [0, 1, 0, 3]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert SpotSigs().classes(corpus.documents(spark, {})).count() == 0

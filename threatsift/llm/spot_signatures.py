@@ -39,6 +39,9 @@ COMMON_WORDS = tuple(
 )
 
 _BUCKET = ["signature", "band"]
+_WORD = r"[\p{L}\p{M}\p{N}]"
+# What separates the entries of menus and tables, and so ends a stretch of running text.
+_BREAKS = ("\n", "\t", "|", "•", "·")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -62,10 +65,11 @@ class SpotSigs:
     chain: int = 4
     distance: int = 1
     percent: int = 75
+    stretch: int = 10
 
     def __post_init__(self) -> None:
-        if min(self.chain, self.distance) < 1 or not 0 < self.percent <= 100:
-            raise ValueError("chain and distance must be positive, and percent between 1 and 100")
+        if min(self.chain, self.distance, self.stretch) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("chain, distance and stretch must be positive, and percent 1 to 100")
 
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a whole text; never none.
@@ -74,6 +78,9 @@ class SpotSigs:
         counts, and a chain may be cut short by the end of the text. If no content word follows an
         anchor, a chain starts at every word. A text without content words, such as a null or empty
         one, is its own only signature.
+
+        Prose in another language has no anchors, and a footer alone must not describe it. So in
+        ``stretch`` or more words without an anchor or a break, a chain starts at every word too.
         """
 
         def of_content(words: Column, places: Column) -> Column:
@@ -91,7 +98,8 @@ class SpotSigs:
                 F.filter(numbers, is_anchored),
                 lambda anchored: F.when(F.size(anchored) > 0, anchored).otherwise(numbers),
             )
-            found = F.sort_array(F.array_distinct(F.transform(spots, signature)))
+            chains = F.concat(F.transform(spots, signature), self._unanchored(whole))
+            found = F.sort_array(F.array_distinct(chains))
             itself = F.array(F.xxhash64(F.lit("whole text"), whole))
             return F.when(F.size(places) > 0, found).otherwise(itself)
 
@@ -119,11 +127,29 @@ class SpotSigs:
         a chain of matches leads to.
 
         No match is missed. Rows without an id are left out, and rows that share one count once,
-        with their greatest text. Other columns are ignored.
+        with their greatest text. Other columns are ignored, and an empty table gives no rows.
         """
         texts = one_row_per_id(docs.select("doc_id", "text"))
         return materialize_scoped(docs.sparkSession, lambda: self._classes(texts))
 
+    def _unanchored(self, text: Column) -> Column:
+        """The chains that follow each word of the long stretches without an anchor."""
+
+        def chains(words: Column) -> Column:
+            def signature(word: Column, place: Column) -> Column:
+                steps = range(self.distance, (self.chain + 1) * self.distance, self.distance)
+                return F.xxhash64(F.lit("stretch"), word, *(F.get(words, place + n) for n in steps))
+
+            return F.transform(words, signature)
+
+        pattern = F.lit(f"{_WORD}+|[{''.join(_BREAKS)}]")
+        tokens = F.regexp_extract_all(F.lower(text), pattern, 0)
+        ends = *self.anchors, *_BREAKS
+        marked = F.transform(tokens, lambda token: F.when(token.isin(*ends), "|").otherwise(token))
+        long = F.lit(rf"\|((?: [^ |]++){{{self.stretch},}}+)")
+        stretches = F.regexp_extract_all(F.concat(F.lit("| "), F.array_join(marked, " ")), long, 1)
+        return F.flatten(F.transform(stretches, lambda one: let(F.split(F.ltrim(one), " "), chains)))
+
     def _classes(self, texts: DataFrame) -> DataFrame:
         signed = texts.select("doc_id", self.signatures(F.col("text")).alias("signatures"))
         signed, total = materialize_observed(
