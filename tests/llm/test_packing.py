@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import corpus
-from threatsift.llm import queries
+from threatsift.llm import queries, stages
 from threatsift.llm.packing import Limits, Packer, pieces, place
 from threatsift.llm.tables import read_table
 from threatsift.llm.tokens import Tokenization, tokenizer_file
@@ -32,7 +32,8 @@ def unpack(sequences, limits):
     for row in corpus.by_id(sequences, "sequence_id").values():
         ids, offset = np.frombuffer(row["token_ids"], "<u4").tolist(), 0
         assert len(ids) <= limits.tokens and len(row["segments"]) <= limits.segments
-        assert sum(piece["loss_tokens"] for piece in row["segments"]) <= limits.loss_tokens
+        is_over = sum(piece["loss_tokens"] for piece in row["segments"]) > limits.loss_tokens
+        assert row["over_loss_limit"] == is_over and (len(row["segments"]) == 1 or not is_over)
         for piece in row["segments"]:
             assert piece["offset"] == offset
             context = piece["length"] - piece["loss_tokens"]
@@ -62,37 +63,68 @@ def test_instruction_data_keeps_all_three_limits(spark, tokenization, encode):
     ]
     examples = spark.createDataFrame(rows, "doc_id long, question string, text string").coalesce(1)
     sequences = Packer(tokenization, 1, limits).sequences(examples, prompt="question")
-    assert unpack(sequences, limits) == Counter(
-        (doc_id, at, token, at >= len(encode(prompt)))
-        for doc_id, prompt, text in rows
-        for at, token in enumerate([*encode(prompt), *encode(text), 1])
+    ids = {doc_id: [*encode(prompt), *encode(text), 1] for doc_id, prompt, text in rows}
+    found = unpack(sequences, limits)
+    assert all(ids[doc_id][at] == token for doc_id, at, token, _ in found)
+    assert Counter(place[:2] for place in found.elements() if place[3]) == Counter(
+        (doc_id, at) for doc_id, prompt, _ in rows for at in range(len(encode(prompt)), len(ids[doc_id]))
     )
+    listed = pieces(sequences).collect()
+    assert_examples_keep_their_context(listed, limits)
+    assert any(piece.over_loss_limit for piece in listed) and len(listed) > len(rows)
+
+
+def assert_examples_keep_their_context(listed, limits):
+    for piece in listed:
+        if piece.doc_tokens <= limits.tokens:
+            assert piece.length == piece.doc_tokens
+        else:
+            assert piece.length == min(piece.start + piece.length, limits.tokens)
+            assert 0 < piece.loss_tokens <= min(limits.loss_tokens, limits.tokens / 2)
 
 
 def test_packed_conversations_train_each_reply_once_within_the_limits(spark, data_root):
     data_dir, limits = f"{data_root}/sf0.01", queries.CHAT_LIMITS
     library = Tokenizer.from_file(tokenizer_file(queries.CHAT_TOKENIZER))
-    said, expected = defaultdict(str), Counter()
+    said, turns, totals, losses = defaultdict(str), Counter(), {}, Counter()
     for turn in read_table(spark, data_dir, "conversations").orderBy("turn").collect():
         prompt = f"{said[turn.conv_id]}<|im_start|>{turn.role}\n"
         reply = (turn.text or "").replace("<|", "<\\|") + "<|im_end|>"
         said[turn.conv_id] = f"{prompt}{reply}\n"
+        turns[turn.conv_id] += 1
         if turn.role == "assistant":
-            expected[turn.conv_id, "context"] += len(library.encode(prompt))
-            expected[turn.conv_id, "loss"] += len(library.encode(reply)) + 1
-
-    found, loads = Counter(), defaultdict(int)
-    for piece in queries.packed_conversations(spark, data_dir).collect():
-        found[piece.conv_id, "context"] += piece.length - piece.loss_tokens
-        found[piece.conv_id, "loss"] += piece.loss_tokens
-        loads[piece.sequence_id] += np.array([piece.length, 1, piece.loss_tokens])
-    assert found == expected
+            example = turn.conv_id, turns[turn.conv_id]
+            losses[example] = len(library.encode(reply)) + 1
+            totals[example] = len(library.encode(prompt)) + losses[example]
+
+    listed, trained, loads = queries.packed_conversations(spark, data_dir).collect(), Counter(), Counter()
+    assert_examples_keep_their_context(listed, limits)
+    for piece in listed:
+        assert piece.doc_tokens == totals[piece.conv_id, piece.n_turns]
+        assert 0 < piece.loss_tokens < piece.length
+        trained[piece.conv_id, piece.n_turns] += piece.loss_tokens
+        load = astuple(limits) if piece.over_loss_limit else (piece.length, 1, piece.loss_tokens)
+        loads[piece.sequence_id] += np.array(load)
+    assert trained == losses
     fills = np.array(list(loads.values())) / astuple(limits)
     assert fills.max() <= 1 and fills.max(axis=1).mean() > 0.95
     by_tokens, _, by_loss = (fills > 0.98).mean(axis=0)
     assert min(by_tokens, by_loss) > 0.1
 
 
+@pytest.mark.parametrize("words, count", [(range(17), 20_000), ([1_100], 900)])
+def test_neither_short_nor_unwieldy_documents_leave_padding(spark, tokenization, words, count):
+    texts = {doc_id: "the " * words[doc_id % len(words)] for doc_id in range(count)}
+    listed = stages.pack(spark, corpus.documents(spark, texts, partitions=1), "").collect()
+    ends, loads = Counter(), Counter()
+    for piece in sorted(listed, key=lambda piece: piece.start):
+        assert piece.start == ends[piece.doc_id]
+        ends[piece.doc_id] += piece.length
+        loads[piece.sequence_id] += piece.length
+    assert ends == {doc_id: len(text.split()) + 1 for doc_id, text in texts.items()}
+    assert max(loads.values()) == 2048 and loads.total() / (2048 * len(loads)) > 0.98
+
+
 def test_the_manifest_has_the_checksum_of_each_piece(spark, tokenization, encode):
     texts = {1: corpus.prose(random.Random(0), 2000), 2: None, 3: "short"}
     found = pieces(Packer(tokenization, 1).sequences(corpus.documents(spark, texts))).collect()
@@ -108,5 +140,27 @@ def test_items_with_opposite_needs_share_a_bin():
     assert len(place(demands, np.array([10, 10]))) == 6
 
 
+def test_placement_equals_the_plain_dot_product_heuristic():
+    capacity = np.array([64, 4, 32])
+    demands = np.random.default_rng(0).integers(1, [40, 2, 20], size=(300, 3))
+    weights, left = demands.sum(axis=0) / capacity**3, sorted(demands.tolist())
+    for members in place(demands, capacity):
+        room, expected = capacity.copy(), []
+        while fitting := [demand for demand in left if (demand <= room).all()]:
+            expected.append(max(fitting, key=lambda demand: (weights * room * demand).sum()))
+            left.remove(expected[-1])
+            room -= expected[-1]
+        assert demands[members].tolist() == expected
+    assert not left
+
+
+def test_copies_share_a_bin_only_if_nothing_else_can_fill_it():
+    sizes = np.random.default_rng(0).lognormal(5, 1, size=(600, 1)).clip(1, 2048).astype(int)
+    kin = np.arange(600).repeat(3).tolist()
+    bins = place(sizes.repeat(3, axis=0), np.array([2048]), kin)
+    assert sum(len({kin[item] for item in members}) < len(members) for members in bins) <= 3
+    assert len(place(np.ones((30, 1), int), np.array([10]), ["same"] * 30)) == 3
+
+
 def test_an_empty_table_has_no_sequences(spark, tokenization):
     assert Packer(tokenization, 1).sequences(corpus.documents(spark, {})).count() == 0

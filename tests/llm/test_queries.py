@@ -1,9 +1,27 @@
 """The ready-made queries, against their SQL statements where they have one."""
 
+from collections import Counter
+
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
+
+from tests.llm import corpus
+from tests.llm.test_spot_signatures import signatures_of
+from threatsift.llm import queries, sql, stages
+from threatsift.llm.spot_signatures import SpotSigs
+from threatsift.llm.tokens import tokenizer_file
+
+
+@pytest.fixture(scope="module")
+def folder(data_root):
+    return f"{data_root}/sf0.001"
 
-from threatsift.llm import queries, sql
+
+@pytest.fixture(scope="module")
+def docs(folder):
+    return {doc["doc_id"]: doc for doc in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
 
 
 @pytest.mark.parametrize(
@@ -17,11 +35,50 @@ from threatsift.llm import queries, sql
         queries.vector_codes,
     ],
 )
-def test_equals_its_sql(spark, data_root, query):
-    folder, database = f"{data_root}/sf0.001", duckdb.connect()
+def test_equals_its_sql(spark, folder, query):
+    database = duckdb.connect()
     for table in ("documents", "embeddings"):
         database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     expected = database.sql(getattr(sql, query.__name__.upper()))
     found = query(spark, folder)
     assert found.columns == expected.columns
     assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
+
+
+def test_token_counts_equal_the_librarys(spark, folder, docs):
+    library = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER))
+    tokens = {doc_id: len(library.encode(doc["text"])) for doc_id, doc in docs.items()}
+    assert sorted(map(tuple, queries.token_counts(spark, folder).collect())) == [
+        (i, len(docs[i]["text"].encode()), tokens[i], tokens[i] > 1024) for i in sorted(docs)
+    ]
+
+
+def test_packed_pieces_cover_every_document(spark, folder, docs):
+    library, lengths = Tokenizer.from_file(tokenizer_file(stages.PACKING_TOKENIZER)), Counter()
+    for piece in queries.packed_pieces(spark, folder).collect():
+        lengths[piece.doc_id] += piece.length
+    assert lengths == {
+        i: len(library.encode(doc["text"], add_special_tokens=False)) + 1 for i, doc in docs.items()
+    }
+
+
+def test_the_mix_takes_as_many_words_as_the_corpus_has(spark, folder, docs):
+    found = corpus.by_id(queries.source_mix(spark, folder))
+    sizes = {doc_id: len(corpus.words_of(doc["text"])) for doc_id, doc in docs.items()}
+    assert {doc_id: row["size"] for doc_id, row in found.items()} == sizes
+    assert all(row["taken"] <= 3 * row["size"] for row in found.values())
+    assert sum(row["taken"] for row in found.values()) == pytest.approx(sum(sizes.values()), 0.05)
+
+
+def test_toxicity_scores_cover_every_document_and_follow_the_labels(spark, folder, docs):
+    found = corpus.by_id(queries.toxicity_scores(spark, folder))
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    assert found.keys() == docs.keys()
+    assert sum(found[row["doc_id"]]["toxic"] == row["toxic"] for row in labels) > 0.85 * len(labels)
+
+
+def test_spot_signature_classes_equal_brute_force(spark, folder, docs):
+    sets = {doc_id: signatures_of(doc["text"], SpotSigs()) for doc_id, doc in docs.items()}
+    found = corpus.by_id(queries.spot_signature_classes(spark, folder))
+    expected = corpus.classes_of(sets, corpus.similar_pairs(sets))
+    assert {i: row["component_id"] for i, row in found.items()} == {i: expected[i][0] for i in docs}

@@ -53,8 +53,9 @@ def prefix_examples(
 
     Turns are ordered by ``turn``, null last, then by role and text. Null texts and roles are
     empty, repeated rows are separate turns, and the rows without a ``conv_id`` form one
-    conversation. Other columns are ignored. Nothing is truncated, so a conversation must fit in a
-    row, as its last example has to; the examples are cut from it one at a time, after the shuffle.
+    conversation. Other columns are ignored, and an empty table gives no rows. Nothing is truncated,
+    so a conversation must fit in a row, as its last example has to; the examples are cut from it
+    one at a time, after the shuffle.
     """
     rows = turns.selectExpr(
         "conv_id", "turn", "nvl(string(role), '') AS role", "nvl(string(text), '') AS text"

@@ -57,7 +57,8 @@ class CosineJoin:
     def classes(self, vectors: DataFrame) -> DataFrame:
         """Each ``vec_id`` with ``n_links``, ``component_id`` and whether it is ``kept``.
 
-        A component is named after its smallest id, and that is the vector to keep.
+        A component is named after its smallest id, and that is the vector to keep. An empty table
+        gives no rows.
         """
         rows = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
         return materialize_scoped(vectors.sparkSession, lambda: self._classes(rows))

@@ -58,7 +58,8 @@ class Mixer:
     Words are separated by ASCII white space. Null is a source like any other, and a source without
     a weight gets nothing. Documents without words are not taken. Rows without a ``doc_id`` are left
     out, and rows that share one count once, with their greatest text. Reruns agree; among equally
-    long documents, a hash of the id and the ``seed`` decides.
+    long documents, a hash of the id and the ``seed`` decides. Texts of any length are counted and
+    taken whole, and an empty table gives no rows.
     """
 
     share: float = 1.0

@@ -7,7 +7,8 @@ task packs its own examples, a bounded pool at a time, so token ids are never sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -17,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.llm.arrays import binary_array, list_array, offsets_of, slices
+from threatsift.llm.arrays import binary_array, list_array, mix, offsets_of, slices
 from threatsift.llm.tokens import Encoder, Tokenization
 
-_SEGMENT_FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "offset")
-_SEGMENT = ", ".join(f"{field}: long" for field in _SEGMENT_FIELDS)
+_SEGMENT_FIELDS = ("start", "length", "loss_tokens", "doc_tokens", "offset")
 # Sequences that reach less than this share of every limit get another try with the next pool.
 _WELL_FILLED = 0.99
 _MAX_CARRIED_SEQUENCES = 256
@@ -29,10 +29,13 @@ _MAX_CARRIED_SEQUENCES = 256
 
 @dataclass(frozen=True)
 class Limits:
-    """The most that a sequence may hold of tokens, of pieces and of tokens that bear loss."""
+    """The most that a sequence may hold of tokens, of pieces and of tokens that bear loss.
+
+    By default only the first can bind, so that no other limit forces padding.
+    """
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
     def __post_init__(self) -> None:
@@ -41,34 +44,64 @@ class Limits:
 
 
 class _Piece(NamedTuple):
-    doc_id: int | None
+    key: tuple[int | None, ...]
     start: int
     length: int
     loss_tokens: int
     doc_tokens: int
     ids: np.ndarray
 
+    def part(self, first: int, end: int) -> _Piece:
+        loss_tokens = max(end - max(first, self.length - self.loss_tokens), 0)
+        return self._replace(
+            start=self.start + first, length=end - first, loss_tokens=loss_tokens, ids=self.ids[first:end]
+        )
+
 
-def place(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
+def place(
+    demands: np.ndarray, capacity: np.ndarray, kin: Sequence[Hashable] | None = None
+) -> list[list[int]]:
     """Share out items, the rows of ``demands``, among bins. Each item must fit an empty bin.
 
-    A resource weighs as much as the items need of it in total, so the scarcest one leads.
+    A resource weighs as much as the items need of it in total, so the scarcest one leads. Of equal
+    products the smaller demand wins, and equal demands take turns in a fixed, scrambled order. Items
+    of the same ``kin`` share a bin only where it could not be filled otherwise.
     """
-    order = np.argsort(demands[:, 0], kind="stable")
-    needs = demands[order].T.astype(np.float64)
+    kinds, kind_of = np.unique(demands, axis=0, return_inverse=True)
+    queues, kin = [deque() for _ in kinds], kin or range(len(demands))
+    for item in np.argsort(mix(np.arange(len(demands)))).tolist():
+        queues[kind_of[item]].append(item)
+    needs = kinds.T.astype(np.float64)
     first_needs = needs[0].copy()
-    weighted = needs * (needs.sum(axis=1) / capacity.astype(np.float64) ** 3)[:, None]
-    bins, waiting = [], len(order)
-    while waiting:
-        room, members = capacity.astype(np.float64), []
-        while count := first_needs.searchsorted(room[0], "right"):
+    weighted = needs * (demands.sum(axis=0) / capacity.astype(np.float64) ** 3)[:, None]
+
+    def best_fit(room: np.ndarray, barred: list[int]) -> int | None:
+        if count := first_needs.searchsorted(room[0], "right"):
             fits = (needs[:, :count] <= room[:, None]).all(axis=0)
+            fits[[kind for kind in barred if kind < count]] = False
             best = np.where(fits, room @ weighted[:, :count], -1).argmax()
-            if not fits[best]:
-                break
-            room -= needs[:, best]
-            needs[0, best] = np.inf
-            members.append(int(order[best]))
+            return best if fits[best] else None
+        return None
+
+    def fill(room: np.ndarray, members: list[int], keep_kin_apart: bool) -> None:
+        present, barred = set(), []
+        while (kind := best_fit(room, barred)) is not None:
+            queue = queues[kind]
+            if keep_kin_apart and kin[queue[0]] in present:
+                barred.append(kind)
+                continue
+            members.append(queue.popleft())
+            present.add(kin[members[-1]])
+            room -= needs[:, kind]
+            if not queue:
+                needs[0, kind] = np.inf
+
+    bins, waiting = [], len(demands)
+    while waiting:
+        room, members = capacity.astype(np.float64), []
+        fill(room, members, keep_kin_apart=True)
+        if (room / capacity).min() > 1 - _WELL_FILLED:
+            fill(room, members, keep_kin_apart=False)
         if not members:
             raise ValueError("An item is larger than a bin")
         bins.append(members)
@@ -80,95 +113,144 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 class Packer:
     """Packs examples, each the tokens of an optional prompt, of its ``text``, and ``end_id``.
 
-    All but the prompt's tokens bear loss. An example is cut only if it exceeds a limit. Null texts
-    and prompts are empty, so such an example is ``end_id`` alone. Every row is an example, whether
-    its ``doc_id`` is null or repeated; other columns are ignored.
+    All but the prompt's tokens bear loss, each exactly once. Null texts and prompts are empty, so
+    such an example is ``end_id`` alone. Every row is an example, whether its key is null or
+    repeated, and repeats go into different sequences where they can. Ties are broken as in
+    :func:`place`, so a rerun agrees. Other columns are ignored, and an empty table gives no rows.
+
+    Plain documents of any length are cut where they exceed a limit, or to fill a sequence that
+    would keep over 1% of padding. Every token then lies in exactly one piece.
+
+    With prompts, an example that fits a sequence is never cut. If it exceeds the loss limit, it
+    gets a sequence of its own that is marked ``over_loss_limit``. Of a longer example, each part of
+    the text comes after as many of the tokens before it as fit.
     """
 
     tokenization: Tokenization
     end_id: int
     limits: Limits = Limits()
 
-    def sequences(self, docs: DataFrame, prompt: str | None = None) -> DataFrame:
+    def sequences(
+        self, docs: DataFrame, prompt: str | None = None, keys: Sequence[str] = ("doc_id",)
+    ) -> DataFrame:
         """One row per sequence, with a unique ``sequence_id``; ``prompt`` names a column.
 
         ``token_ids`` are little-endian unsigned 32-bit integers, without padding. ``segments``
-        describes each piece in order: its ``doc_id``, its ``start`` among the ``doc_tokens``, its
-        ``length``, its ``offset`` here, and the number of ``loss_tokens`` with which it ends.
+        describes each piece in order: the integer ``keys`` of its example, its ``start`` among the
+        ``doc_tokens``, its ``length``, its ``offset`` here, and the ``loss_tokens`` that end it.
         """
-        encoder = self.tokenization.encoder(docs)
+        encoder, is_plain = self.tokenization.encoder(docs), prompt is None
         examples = docs.select(
-            F.col("doc_id").cast("long"),
+            F.array(*(F.col(key).cast("long") for key in keys)).alias("key"),
             F.make_valid_utf8((docs[prompt] if prompt else F.lit("")).cast("string")).alias("lead"),
             F.expr("make_valid_utf8(string(text)) AS text"),
         )
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packed = self._pack(self._pools(batches, encoder.value, is_plain), is_plain)
+            return (_sequence_rows(some, keys) for some in packed if some)
+
+        segment = ", ".join(f"{field}: long" for field in (*keys, *_SEGMENT_FIELDS))
         # In a fixed order, a repeated task packs the same sequences.
-        packed = examples.sortWithinPartitions("doc_id", "lead", "text").mapInArrow(
-            lambda batches: self._pack(self._pools(batches, encoder.value)),
-            f"token_ids binary, segments array<struct<{_SEGMENT}>>",
+        rows = examples.sortWithinPartitions("key", "lead", "text").mapInArrow(
+            pack, f"token_ids binary, segments array<struct<{segment}>>"
+        )
+        return rows.selectExpr(
+            *("monotonically_increasing_id() AS sequence_id", "*"),
+            f"segments[0].loss_tokens > {self.limits.loss_tokens} AS over_loss_limit",
         )
-        return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
-    def _pools(self, batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[list[_Piece]]:
+    def _pools(
+        self, batches: Iterator[pa.RecordBatch], encoder: Encoder, is_plain: bool
+    ) -> Iterator[list[_Piece]]:
         def encoded(texts: pa.Array) -> list[np.ndarray]:
             ids, counts = encoder.encode(texts)
             return np.split(ids, np.cumsum(counts[:-1]))
 
-        end = np.array([self.end_id], np.uint32)
+        def whole(key: list, prompt: np.ndarray, text: np.ndarray) -> _Piece:
+            ids = np.concatenate([prompt, text, end])
+            return _Piece(tuple(key), 0, len(ids), len(text) + 1, len(ids), ids)
+
+        end, cut = np.array([self.end_id], np.uint32), self._cut if is_plain else self._windows
         for batch in batches:
             for rows in slices(batch["lead"], batch["text"]):
-                doc_ids, prompts, texts = batch[rows].columns
-                examples = zip(doc_ids.to_pylist(), encoded(prompts), encoded(texts))
-                yield [
-                    piece
-                    for doc_id, prompt, text in examples
-                    for piece in self._cut(doc_id, np.concatenate([prompt, text, end]), len(prompt))
-                ]
-
-    def _cut(self, doc_id: int | None, ids: np.ndarray, prompt_tokens: int) -> Iterator[_Piece]:
-        start = 0
-        while start < len(ids):
-            loss_start = max(start, prompt_tokens)
-            end = min(len(ids), start + self.limits.tokens, loss_start + self.limits.loss_tokens)
-            loss_tokens = max(end - loss_start, 0)
-            yield _Piece(doc_id, start, end - start, loss_tokens, len(ids), ids[start:end])
-            start = end
-
-    def _pack(self, pools: Iterator[list[_Piece]]) -> Iterator[pa.RecordBatch]:
+                keys, prompts, texts = batch[rows].columns
+                examples = map(whole, keys.to_pylist(), encoded(prompts), encoded(texts))
+                yield list(chain.from_iterable(map(cut, examples)))
+
+    def _cut(self, document: _Piece) -> list[_Piece]:
+        step, length = min(self.limits.tokens, self.limits.loss_tokens), document.length
+        if length <= step:
+            return [document]
+        return [document.part(first, min(first + step, length)) for first in range(0, length, step)]
+
+    def _windows(self, example: _Piece) -> Iterator[_Piece]:
+        tokens, prompt_tokens = self.limits.tokens, example.length - example.loss_tokens
+        if example.length <= tokens:
+            yield example
+            return
+        step = min(self.limits.loss_tokens, (tokens + 1) // 2)
+        for first in range(prompt_tokens, example.length, step):
+            end = min(first + step, example.length)
+            yield example.part(max(end - tokens, 0), end)._replace(loss_tokens=end - first)
+
+    def _pack(self, pools: Iterator[list[_Piece]], may_cut: bool) -> Iterator[list[list[_Piece]]]:
         capacity, loose = np.array(astuple(self.limits)), []
+        release = self._topped_up if may_cut else list
         for arrivals in pools:
             pool = [*chain.from_iterable(loose), *arrivals]
             demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool])
-            bins = place(demands, capacity)
+            demands[demands[:, 2] > self.limits.loss_tokens] = capacity
+            bins = place(demands, capacity, [piece[:3] for piece in pool])
             fills = np.array([(demands[members].sum(axis=0) / capacity).max() for members in bins])
             packed = [[pool[member] for member in bins[index]] for index in fills.argsort()]
-            carried = min(np.count_nonzero(fills < _WELL_FILLED), _MAX_CARRIED_SEQUENCES)
+            unfilled = np.count_nonzero(fills < _WELL_FILLED)
+            carried = min(unfilled, _MAX_CARRIED_SEQUENCES)
             loose = packed[:carried]
-            if packed[carried:]:
-                yield _sequence_rows(packed[carried:])
-        if loose:
-            yield _sequence_rows(loose)
+            yield release(packed[carried:unfilled]) + packed[unfilled:]
+        yield release(loose)
+
+    def _topped_up(self, emptiest_first: list[list[_Piece]]) -> list[list[_Piece]]:
+        """Fill the fuller sequences of plain documents with what is cut from the emptier ones."""
+        waiting, done = deque(emptiest_first), []
+        most = min(self.limits.tokens, self.limits.loss_tokens)
+        while waiting:
+            done.append(taker := waiting.pop())
+            room = most - sum(piece.length for piece in taker)
+            while waiting and room and len(taker) < self.limits.segments:
+                piece = waiting[0].pop()
+                if piece.length > room:
+                    waiting[0].append(piece.part(room, piece.length))
+                    piece = piece.part(0, room)
+                elif not waiting[0]:
+                    waiting.popleft()
+                taker.append(piece)
+                room -= piece.length
+        return done
 
 
-def _sequence_rows(sequences: list[list[_Piece]]) -> pa.RecordBatch:
-    *described, ids = zip(*chain.from_iterable(sequences))
+def _sequence_rows(sequences: list[list[_Piece]], keys: Sequence[str]) -> pa.RecordBatch:
+    key, *described, ids = zip(*chain.from_iterable(sequences))
     counts = np.array([len(sequence) for sequence in sequences])
     firsts, places = offsets_of(counts), offsets_of(np.array([len(part) for part in ids]))
     offsets = places[:-1] - places[firsts[:-1]].repeat(counts)
-    fields = [pa.array(values, pa.int64()) for values in (*described, offsets)]
+    fields = [pa.array(values, pa.int64()) for values in (*zip(*key), *described, offsets)]
+    segments = pa.StructArray.from_arrays(fields, [*keys, *_SEGMENT_FIELDS])
     return pa.record_batch(
         {
             "token_ids": binary_array(np.concatenate(ids, dtype="<u4"), places[firsts]),
-            "segments": list_array(pa.StructArray.from_arrays(fields, _SEGMENT_FIELDS), firsts),
+            "segments": list_array(segments, firsts),
         }
     )
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
     """A manifest of packed sequences: one row per piece, with the CRC-32 of its token ids."""
+    keys = sequences.schema["segments"].dataType.elementType.names[: -len(_SEGMENT_FIELDS)]
     ids = "substr(token_ids, int(4 * piece.offset + 1), int(4 * piece.length))"
     checked = f"inline(transform(segments, piece -> struct(piece, crc32({ids}) AS ids_crc32)))"
-    return sequences.selectExpr("sequence_id", f"{checked} AS (piece, ids_crc32)").select(
-        *("piece.doc_id", "piece.start", "piece.length", "ids_crc32", "piece.doc_tokens"),
-        *("sequence_id", "piece.offset", "piece.loss_tokens"),
+    listed = sequences.selectExpr("sequence_id", "over_loss_limit", f"{checked} AS (piece, ids_crc32)")
+    return listed.select("*", "piece.*").select(
+        *(*keys, "start", "length", "ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "loss_tokens", "over_loss_limit"),
     )

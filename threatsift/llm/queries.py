@@ -35,7 +35,7 @@ def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by sharing three quarters of their five-word n-grams."""
-    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
 
 
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +81,12 @@ def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every reply and its context lie in sequences for instruction tuning.
 
     Only the reply and its end bear loss, so some sequences fill up by tokens and others by loss.
+    A piece names its reply by ``conv_id`` and ``n_turns``.
     """
     turns = read_table(spark, data_dir, "conversations")
-    examples = chat.prompts_and_replies(chat.prefix_examples(turns, train_end_mark=True))
-    examples = materialize(examples.withColumnRenamed("conv_id", "doc_id"))
+    examples = materialize(chat.prompts_and_replies(chat.prefix_examples(turns, train_end_mark=True)))
     packer = Packer(Tokenization(tokenizer_file(CHAT_TOKENIZER)), CHAT_END_OF_TEXT, CHAT_LIMITS)
-    return pieces(packer.sequences(examples, "prompt")).withColumnRenamed("doc_id", "conv_id")
+    return pieces(packer.sequences(examples, "prompt", keys=("conv_id", "n_turns")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

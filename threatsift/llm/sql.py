@@ -33,7 +33,7 @@ NGRAM_JACCARD_CLASSES = rf"""
         GROUP BY x.node, y.node, x.size, y.size
         HAVING 100 * count(*) >= 75 * (x.size + y.size - count(*))
     ), {_COMPONENTS}
-    SELECT node AS doc_id, len(shingles) AS n_shingles, component_id, n_links
+    SELECT node AS doc_id, len(shingles) AS n_shingles, component_id
     FROM nodes JOIN components USING (node)
 """
 
