@@ -51,7 +51,8 @@ def test_codes_and_codebooks_equal_plain_lloyd_iteration(spark, many_tasks, quan
     listed = ",".join(str(value) for book in books for entry in book for value in entry)
     assert compressed.digest() == hashlib.sha256(listed.encode()).hexdigest()
 
-    found, decoded = (corpus.by_id(rows, "vec_id") for rows in (compressed.codes, compressed.decoded()))
+    found = corpus.by_id(compressed.codes, "vec_id")
+    decoded = corpus.by_id(compressed.decoded(), "vec_id")
     assert found.keys() == codes.keys()
     for vec_id, code in codes.items():
         errors, entries = zip(*code)
@@ -70,7 +71,8 @@ def test_the_hilbert_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 def test_sorted_blocks_get_short_lists_that_hold_every_nearest_entry():
     rng = np.random.default_rng(0)
-    points, book = rng.integers(32, size=(8_192, 2)), rng.integers(32, size=(64, 2)).repeat(2, axis=0)
+    points = rng.integers(32, size=(8_192, 2))
+    book = rng.integers(32, size=(64, 2)).repeat(2, axis=0)
     points = points[np.lexsort(hilbert_keys(points, 5).T[::-1])]
     lengths = []
     for block in np.split(points, 512):

@@ -14,7 +14,8 @@ library, data_dir, scratch = sys.argv[1:]
 sys.path.append(library)
 from threatsift.llm import queries
 from threatsift.session import build_session
-spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": scratch})
+settings = {"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": scratch}
+spark = build_session("local[2]", settings)
 for query in (queries.token_counts, queries.packed_pieces, queries.packed_conversations):
     assert query(spark, data_dir).collect()
 """

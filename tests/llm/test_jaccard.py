@@ -72,7 +72,8 @@ def test_a_footer_that_no_batch_holds_often_is_spread_all_the_same(spark, settin
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     texts = {i: f"page{i // 2} footer of each and every page {i % 2 * 'too'}" for i in range(3_000)}
     sizes = corpus.group_sizes(monkeypatch)
-    found = corpus.by_id(JaccardJoin(entries_per_group=800).components(corpus.documents(spark, texts)))
+    join = JaccardJoin(entries_per_group=800)
+    found = corpus.by_id(join.components(corpus.documents(spark, texts)))
     assert all(found[i]["component_id"] == i - i % 2 for i in texts)
     assert 0 < max(sizes) <= 2 * 800
 

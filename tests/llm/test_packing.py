@@ -67,7 +67,9 @@ def test_instruction_data_keeps_all_three_limits(spark, tokenization, encode):
     found = unpack(sequences, limits)
     assert all(ids[doc_id][at] == token for doc_id, at, token, _ in found)
     assert Counter(place[:2] for place in found.elements() if place[3]) == Counter(
-        (doc_id, at) for doc_id, prompt, _ in rows for at in range(len(encode(prompt)), len(ids[doc_id]))
+        (doc_id, at)
+        for doc_id, prompt, _ in rows
+        for at in range(len(encode(prompt)), len(ids[doc_id]))
     )
     listed = pieces(sequences).collect()
     assert_examples_keep_their_context(listed, limits)
@@ -97,7 +99,8 @@ def test_packed_conversations_train_each_reply_once_within_the_limits(spark, dat
             losses[example] = len(library.encode(reply)) + 1
             totals[example] = len(library.encode(prompt)) + losses[example]
 
-    listed, trained, loads = queries.packed_conversations(spark, data_dir).collect(), Counter(), Counter()
+    listed = queries.packed_conversations(spark, data_dir).collect()
+    trained, loads = Counter(), Counter()
     assert_examples_keep_their_context(listed, limits)
     for piece in listed:
         assert piece.doc_tokens == totals[piece.conv_id, piece.n_turns]

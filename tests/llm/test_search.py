@@ -25,7 +25,9 @@ def assert_exact(spark, search, queries, vectors):
     return found
 
 
-@pytest.mark.parametrize("search", [ExactSearch(), ExactSearch(k=3, blocks=20, values_per_tile=1_500)])
+@pytest.mark.parametrize(
+    "search", [ExactSearch(), ExactSearch(k=3, blocks=20, values_per_tile=1_500)]
+)
 def test_all_against_all_equals_brute_force(spark, search):
     rows = vectors_with_copies()
     found = assert_exact(spark, search, rows, rows)

@@ -75,7 +75,8 @@ def test_long_chains_and_very_long_words(spark):
 
 
 def test_words_are_whole_runs_with_only_ascii_lowercased(spark):
-    docs = corpus.documents(spark, [(1, "ÉTÉ d'Été, straße×2 Ωx"), (1, "A"), (None, "b"), (2, None)])
+    rows = [(1, "ÉTÉ d'Été, straße×2 Ωx"), (1, "A"), (None, "b"), (2, None)]
+    docs = corpus.documents(spark, rows)
     words = Counter(row.word for row in words_of(docs).collect())
     assert words == Counter(["ÉtÉ", "d", "Été", "straße×", "x", "a", "b"])
 

@@ -62,7 +62,7 @@ def test_a_fit_that_has_not_settled_is_an_error():
 
 @pytest.fixture(scope="module")
 def held_out(spark, data_root):
-    """The pipeline's model, fitted to three quarters of the sample corpus, and the labelled rest."""
+    """The pipeline's model, fitted to three quarters of the sample, and the labelled rest."""
     data_dir = f"{data_root}/sf0.1"
     docs = read_table(spark, data_dir, "documents")
     grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
@@ -80,7 +80,8 @@ def test_held_out_accuracy_on_the_sample_corpus(held_out):
 def test_no_break_spaces_and_curly_quotes_change_no_score(held_out):
     model, docs = held_out
     spaced = (docs.withColumn("text", F.replace("text", F.lit(" "), F.lit(gap))) for gap in GAPS)
-    plain, *others = (dict(model.score(one).select("doc_id", "p_toxic").collect()) for one in spaced)
+    scored = (model.score(one).select("doc_id", "p_toxic") for one in spaced)
+    plain, *others = (dict(scores.collect()) for scores in scored)
     assert others == [plain] * len(others)
 
 

@@ -119,7 +119,8 @@ def test_derivatives_go_from_archive_to_archive_and_name_a_body_that_is_too_larg
     warc.write_archives(records(spark, RECORDS[:3]), f"{tmp_path}/crawl")
     derived = warc.derive(warc.read_archives(spark, f"{tmp_path}/crawl"), max_body_bytes=100)
     warc.write_archives(derived, f"{tmp_path}/derived")
-    blocks = [row.block.decode() for row in warc.read_archives(spark, f"{tmp_path}/derived").collect()]
+    saved = warc.read_archives(spark, f"{tmp_path}/derived")
+    blocks = [row.block.decode() for row in saved.collect()]
     assert (len(blocks), blocks.count(TEXT)) == (5, 2)
     assert sum("more than 100 bytes" in block for block in blocks) == 1
 

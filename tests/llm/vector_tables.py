@@ -26,7 +26,7 @@ def vectors_with_copies(count=400, width=12, seed=0):
     centres = rng.normal(size=(5, width))
     vectors = (centres[rng.integers(5, size=count)] + rng.normal(size=(count, width)) / 4).tolist()
     vectors += [vectors[0]] * (count // 2) + ODD_VECTORS * 2
-    rows = [(3 * int(place) - 60, vectors[n]) for n, place in enumerate(rng.permutation(len(vectors)))]
+    rows = list(zip((3 * rng.permutation(len(vectors)) - 60).tolist(), vectors))
     return [*rows, rows[1], (rows[2][0], [-9.0]), (None, vectors[3])]
 
 

@@ -167,7 +167,8 @@ class JaccardJoin:
         alike = sets.where("n_shingles > 0").groupBy("digest")
         facts = "min(doc_id) AS node", "count(*) AS copies", "max(n_shingles) AS size"
         distinct = Groups(alike.agg(*map(F.expr, facts)), ["digest"], "copies", total["docs"])
-        matrix = self._incidence(texts, total["docs"], total["entries"]).join(distinct.table, "node")
+        incidence = self._incidence(texts, total["docs"], total["entries"])
+        matrix = incidence.join(distinct.table, "node")
         hopeful = matrix.where(f"100 * shared >= {percent} * size").drop("digest")
         classes = link_classes(distinct.table, link(self._blocks(self._prefixes(hopeful))))
         return distinct.hand_out(sets, classes, ["component_id", "n_links"], "left").selectExpr(
@@ -183,7 +184,9 @@ class JaccardJoin:
         common, per_lane = postings.CommonKeys(), self.entries_per_group // 8
         # A document has an n-gram only once.
         if documents > per_lane:
-            common = postings.common_keys(texts, lambda some: shingle_sets(some, words)[0], per_lane)
+            common = postings.common_keys(
+                texts, lambda some: shingle_sets(some, words)[0], per_lane
+            )
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):

@@ -54,7 +54,10 @@ class _Piece(NamedTuple):
     def part(self, first: int, end: int) -> _Piece:
         loss_tokens = max(end - max(first, self.length - self.loss_tokens), 0)
         return self._replace(
-            start=self.start + first, length=end - first, loss_tokens=loss_tokens, ids=self.ids[first:end]
+            start=self.start + first,
+            length=end - first,
+            loss_tokens=loss_tokens,
+            ids=self.ids[first:end],
         )
 
 
@@ -64,7 +67,7 @@ def place(
     """Share out items, the rows of ``demands``, among bins. Each item must fit an empty bin.
 
     A resource weighs as much as the items need of it in total, so the scarcest one leads. Of equal
-    products the smaller demand wins, and equal demands take turns in a fixed, scrambled order. Items
+    products the smaller demand wins, and equal demands go in a fixed, scrambled order. Items
     of the same ``kin`` share a bin only where it could not be filled otherwise.
     """
     kinds, kind_of = np.unique(demands, axis=0, return_inverse=True)
@@ -249,7 +252,7 @@ def pieces(sequences: DataFrame) -> DataFrame:
     keys = sequences.schema["segments"].dataType.elementType.names[: -len(_SEGMENT_FIELDS)]
     ids = "substr(token_ids, int(4 * piece.offset + 1), int(4 * piece.length))"
     checked = f"inline(transform(segments, piece -> struct(piece, crc32({ids}) AS ids_crc32)))"
-    listed = sequences.selectExpr("sequence_id", "over_loss_limit", f"{checked} AS (piece, ids_crc32)")
+    listed = sequences.selectExpr("*", f"{checked} AS (piece, ids_crc32)")
     return listed.select("*", "piece.*").select(
         *(*keys, "start", "length", "ids_crc32", "doc_tokens"),
         *("sequence_id", "offset", "loss_tokens", "over_loss_limit"),

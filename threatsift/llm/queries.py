@@ -84,7 +84,8 @@ def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     A piece names its reply by ``conv_id`` and ``n_turns``.
     """
     turns = read_table(spark, data_dir, "conversations")
-    examples = materialize(chat.prompts_and_replies(chat.prefix_examples(turns, train_end_mark=True)))
+    formatted = chat.prefix_examples(turns, train_end_mark=True)
+    examples = materialize(chat.prompts_and_replies(formatted))
     packer = Packer(Tokenization(tokenizer_file(CHAT_TOKENIZER)), CHAT_END_OF_TEXT, CHAT_LIMITS)
     return pieces(packer.sequences(examples, "prompt", keys=("conv_id", "n_turns")))
 
@@ -113,7 +114,9 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     compressed = ProductQuantizer().compress(embeddings)
     labels = usable(embeddings, "label").drop("embedding")
     coded = materialize(compressed.codes.join(labels, "vec_id"))
-    summed = with_group_facts(coded, compressed.count, ["label"], "size", label_error=F.sum("error"))
+    summed = with_group_facts(
+        coded, compressed.count, ["label"], "label_size", label_error=F.sum("error")
+    )
     return summed.select(
         *("vec_id", as_hex("entries").alias("code"), "error", "label_error"),
         F.lit(compressed.digest()).alias("codebooks_sha256"),

@@ -128,7 +128,8 @@ class RepeatFinder:
         anchors, common = 2 * total["size"] // (windows.span + 1), CommonKeys()
         if anchors > self.anchors_per_group:
             common = common_keys(originals, windows.keys, self.segments_per_index // 4)
-        shared = lookup_table(self._shared_segments(originals, anchors, common), "length(stretches)")
+        stretches = self._shared_segments(originals, anchors, common)
+        shared = lookup_table(stretches, "length(stretches)")
         suspects = texts.join(shared, "doc_id")
         matched = self._matched_spans(suspects, shared.agg(F.sum("segments")).first()[0], common)
         return matched.union(copies.selectExpr("doc_id", "array(struct(0 AS start, size AS end))"))

@@ -190,7 +190,8 @@ class _Best:
 
         count, k = self._scores.shape
         owners = np.r_[np.arange(count).repeat(k), query]
-        scores, ids = np.r_[self._scores.ravel(), exact], np.r_[self._ids.ravel(), chunk.ids[candidate]]
+        scores = np.r_[self._scores.ravel(), exact]
+        ids = np.r_[self._ids.ravel(), chunk.ids[candidate]]
         order = np.lexsort((ids, ~scores, owners))
         top = order[ranges(np.searchsorted(owners[order], np.arange(count)), np.full(count, k))]
         self._scores, self._ids = scores[top].reshape(count, k), ids[top].reshape(count, k)

@@ -52,7 +52,8 @@ def words_of(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
     lowered = F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(
         F.translate(run, ascii_uppercase, ascii_lowercase)
     )
-    return docs.select("doc_id", F.explode(found).alias("run")).select("doc_id", lowered.alias("word"))
+    runs = docs.select("doc_id", F.explode(found).alias("run"))
+    return runs.select("doc_id", lowered.alias("word"))
 
 
 def reduced(words: pa.Array, symbols: int) -> pa.Array:
@@ -148,7 +149,8 @@ class VariantGrouper:
         )
         near = one_edit_apart(F.col("a"), F.col("b"), facts["longest"])
         pairs = self._candidates(vocabulary).where(near)
-        views = pairs.selectExpr("stack(2, a, n_a, b, n_b, b, n_b, a, n_a) AS (word, n, near, near_n)")
+        both_ways = "stack(2, a, n_a, b, n_b, b, n_b, a, n_a) AS (word, n, near, near_n)"
+        views = pairs.selectExpr(both_ways)
         alone = vocabulary.selectExpr("word", "n", "NULL", "NULL")
         commonest = "min(IF(near IS NULL, NULL, struct(-near_n AS rank, near, near_n))) AS best"
         surveyed = views.union(alone).groupBy("word", "n")

@@ -148,7 +148,8 @@ class SpotSigs:
         marked = F.transform(tokens, lambda token: F.when(token.isin(*ends), "|").otherwise(token))
         long = F.lit(rf"\|((?: [^ |]++){{{self.stretch},}}+)")
         stretches = F.regexp_extract_all(F.concat(F.lit("| "), F.array_join(marked, " ")), long, 1)
-        return F.flatten(F.transform(stretches, lambda one: let(F.split(F.ltrim(one), " "), chains)))
+        split = F.transform(stretches, lambda stretch: F.split(F.ltrim(stretch), " "))
+        return F.flatten(F.transform(split, chains))
 
     def _classes(self, texts: DataFrame) -> DataFrame:
         signed = texts.select("doc_id", self.signatures(F.col("text")).alias("signatures"))

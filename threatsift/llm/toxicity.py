@@ -156,7 +156,8 @@ def _draw(docs: DataFrame, grades: DataFrame, max_examples: int) -> DataFrame:
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and the hash of every word; then the same for the stems of each length."""
-    strings = ByteStrings.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
+    strings = ByteStrings.of(spaced)
     starts, lengths, counts = strings.words(_SEPARATORS)
     rows = np.repeat(np.arange(len(texts)), counts)
     yield rows, strings.hashes(starts, lengths).view(np.int64)
