@@ -123,7 +123,8 @@ def _campaigns(space):
 def track_campaigns_across_runs(world):
     def closest(rows, campaigns):
         overlaps = {id_: rows & others for id_, others in campaigns.items() if rows & others}
-        return min(overlaps, key=lambda id_: (-len(overlaps[id_]), min(overlaps[id_])), default=None)
+        ranks = {id_: (-len(shared), min(shared)) for id_, shared in overlaps.items()}
+        return min(ranks, key=ranks.get, default=None)
 
     stored = {row["row_id"]: row["message"] for row in world.dated}
     arrived = (record["message"] for record in world.with_dates(world.batch_records))

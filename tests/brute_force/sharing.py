@@ -188,7 +188,9 @@ def connector_handover(world):
     for sender, rows in (("poll", world.latest), ("stream", world.raw)):
         for row in deliveries(world, rows):
             version = pick(
-                row, "connector_id", "channel_id", "message_id", "channel", "description", "valid_from"
+                row,
+                *("connector_id", "channel_id", "message_id"),
+                *("channel", "description", "valid_from"),
             )
             sent.setdefault(tuple(version.values()), version | {"sent_by": sender})
     return sent.values()

@@ -46,7 +46,8 @@ def test_ranges_and_short_lists_reach_the_scan(table, settings):
 def test_null_repeated_and_narrower_keys(spark, table, key_set_size):
     def found(values):
         keys = KeySet(spark.createDataFrame([(value,) for value in values], "id int"), ["id"])
-        return sorted(row["id"] for row in rows_of(keys.screen(table).join(keys.table, "id", "semi")))
+        exact = keys.screen(table).join(keys.table, "id", "left_semi")
+        return sorted(row["id"] for row in rows_of(exact))
 
     assert found([None, 4, 4, 9]) == [4, 9]
     assert found([None]) == found([]) == []

@@ -126,7 +126,8 @@ def test_a_poll_reads_nothing_from_before_its_arrivals(site, written_plans):
     site.arrive(21, fetched=6, channel="renamed")
     cursor = int((START + timedelta(minutes=10)).timestamp())
     polled = site.settings.selectExpr("* EXCEPT (last_run)", f"{cursor}L AS last_run")
-    due = connectors.latest_subscribed(read_messages(site.spark, str(site.arrivals)), polled, "text")
+    fetches = read_messages(site.spark, str(site.arrivals))
+    due = connectors.latest_subscribed(fetches, polled, "text")
     scan = r"/arrivals]\n(?:PushedFilters: (.*)\n)?ReadSchema: (.*)"
     with_text, keys_only = re.findall(scan, "".join([*written_plans, plan_of(due)]))
     assert "GreaterThan(ts," in with_text[0] and "text:" in with_text[1]

@@ -60,7 +60,8 @@ def message_archive(spark: SparkSession, folder: str, buckets: int = 16) -> Keye
     """
     id_range = f"floor(log2(greatest(message_id DIV {_FIRST_ID_RANGE // 2}, 1)))"
     partitioning = Partitioning(f"{id_range} * {buckets} + pmod(xxhash64(channel_id), {buckets})")
-    return KeyedTable(spark, folder, SCHEMAS["raw_messages"], MESSAGE_KEY, partitioning=partitioning)
+    schema = SCHEMAS["raw_messages"]
+    return KeyedTable(spark, folder, schema, MESSAGE_KEY, partitioning=partitioning)
 
 
 def merge_export(archive: KeyedTable, lines: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def track_campaigns(messages: DataFrame, stop_words: DataFrame, state_dir: str)
     earlier = registry(spark, state_dir)
     ids = fates.select("cluster", "campaign_id").dropna()
     labelled = HotKeys.of(clustered, total, "cluster").join(clustered, ids, ["cluster"], "left")
-    entries = fates.drop("cluster").unionByName(earlier.where(earlier.status.isin(*lineage.RETIRED)))
+    retired = earlier.where(earlier["status"].isin(*lineage.RETIRED))
+    entries = fates.drop("cluster").unionByName(retired)
 
     def write(path: str) -> None:
         side_by_side(

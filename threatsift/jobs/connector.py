@@ -28,7 +28,7 @@ def outbox(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The outbox, with the ``run`` that added each bundle and its ``stream_id``; null for a poll."""
+    """The outbox, with each bundle's ``run`` and, if a stream sent it, its ``stream_id``."""
     sent = outbox(spark, folder)
     path = F.col("_metadata.file_path") if sent.runs() else F.lit("")
     number, stream = (F.regexp_extract(path, _RUN_OF_FILE, group) for group in (1, 2))

@@ -67,7 +67,8 @@ def _candidates(periods: DataFrame, moments: DataFrame) -> DataFrame:
         f"bearers_before + sum(change) {by_second} AS bearers",
         f"bearer_before ^ bit_xor(movers) {by_second} AS bearer",
     )
-    counted = states.where("is_asked").selectExpr("*", "IF(bearers > 0, bearers, ever) AS candidates")
+    candidates = "IF(bearers > 0, bearers, ever) AS candidates"
+    counted = states.where("is_asked").selectExpr("*", candidates)
     return counted.selectExpr(
         *(*_MOMENT, "candidates"),
         "IF(candidates > 1, 'ambiguous', IF(bearers > 0, 'at_time', 'other_time')) AS status",

@@ -44,5 +44,5 @@ def _lowered(fetches: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _once(value: Column) -> Column:
-    """A generator of one row. Spark would copy a plain expression into every filter that uses it."""
+    """A generator of one row. Spark would copy a plain expression into each use in a filter."""
     return F.stack(F.lit(1), value)

@@ -82,7 +82,8 @@ class DepthLimit:
     def __init__(self, latest: DataFrame, depth: int, wanted: DataFrame | None = None) -> None:
         chosen = newest_per_channel(latest, depth)
         if wanted is not None:
-            chosen = chosen.join(wanted, [name for name in wanted.columns if name in latest.columns])
+            common = [name for name in wanted.columns if name in latest.columns]
+            chosen = chosen.join(wanted, common)
         # Messages are numbered as they are posted, so the last one chosen tells how many are older.
         self._older = F.expr(f"IF(recency = {depth}, greatest(double(message_id), 1), 0)")
         self._chosen = KeySet(chosen, FETCH_KEY, older=F.sum(self._older))
@@ -105,7 +106,7 @@ class DepthLimit:
         return distinct.join(chosen.select(*FETCH_KEY, *further), list(FETCH_KEY))
 
     def _without_long_histories(self, fetches: DataFrame) -> DataFrame:
-        """Drop the old fetches of the channels that have most; unlike a filter, this never fills up.
+        """Drop the old fetches of the channels with the most; unlike a filter, this never fills.
 
         Those have over a given share of all older messages, which bounds their number.
         """

@@ -97,7 +97,8 @@ class KeySet:
         for key in self._as_integers():
             ends = [F.lit(end).cast("long") for end in self.facts[f"span_of_{key}"]]
             is_time = isinstance(self._types[key], TimestampType)
-            conditions.append(F.col(key).between(*map(F.timestamp_micros, ends) if is_time else ends))
+            ends = map(F.timestamp_micros, ends) if is_time else ends
+            conditions.append(F.col(key).between(*ends))
         if self.size <= MAX_LISTED_KEYS:
             first = next(iter(self._types))
             values = self.table.select(first).toArrow()[first].drop_null().unique()
@@ -123,7 +124,8 @@ def _bloom_filtered(rows: DataFrame, hashed: Column, hashes: DataFrame, count: i
         return F.shiftrightunsigned(value, 32) % words
 
     def pattern(value: Column) -> Column:
-        places = (F.shiftright(value, 6 * n).bitwiseAND(63).cast("int") for n in range(bits_per_key))
+        shifts = range(0, 6 * bits_per_key, 6)
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in shifts)
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
         return reduce(lambda some, bit: some.bitwiseOR(bit), bits)
 

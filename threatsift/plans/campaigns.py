@@ -74,7 +74,8 @@ def track_campaigns_across_runs(spark: SparkSession, data_dir: str) -> DataFrame
     stored, stop_words, state = inputs.dated(), inputs.table("stop_words"), inputs.output("state")
     track_campaigns(stored, stop_words, state)
     files = batches.parse_files(inputs.table("batch_files", spread=True))
-    records, order = dataset.dated(batches.to_records(files, keep_files=True)), ["file_id", "record_no"]
+    records = dataset.dated(batches.to_records(files, keep_files=True))
+    order = ["file_id", "record_no"]
     grown = dataset.extended(stored, materialize(records.select(*order, "message")), order)
     return track_campaigns(grown, stop_words, state)
 

@@ -100,7 +100,7 @@ def connector_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connector_handover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch from polling to a stream on the same outbox, and say which of them sent each bundle."""
+    """Switch from polling to a stream on the same outbox, and say which sent each bundle."""
     inputs = Inputs(spark, data_dir)
     folder, settings = inputs.output("connectors"), inputs.table("connectors")
     fetches, outbox = inputs.table("raw_messages"), f"{folder}/outbox"

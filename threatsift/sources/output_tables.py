@@ -51,7 +51,7 @@ class KeyedTable:
         return any(number == commit for number, _ in self._commits())
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table now or ``before`` some commit; with ``near``, at least its rows of those keys."""
+        """The table now or ``before`` a commit; with ``near``, at least the rows of those keys."""
         base, *changes = self._needed(before) or [None]
         if base is None:
             return _empty(self.spark, self.schema)

@@ -23,7 +23,7 @@ class Partitioning:
 
     @property
     def _column(self) -> str:
-        """Named after the expression, so a folder that was laid out otherwise is just read whole."""
+        """Named after the expression, so that a folder with another layout is just read whole."""
         return f"part_{zlib.crc32(self.expression.encode()):08x}"
 
     def write(self, rows: DataFrame, keys: Sequence[str], path: str) -> None:
@@ -32,7 +32,9 @@ class Partitioning:
         in_order = gathered.sortWithinPartitions(self._column, *keys)
         in_order.write.parquet(path, partitionBy=self._column)
 
-    def read(self, spark: SparkSession, path: str, schema: str, near: DataFrame | None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, path: str, schema: str, near: DataFrame | None
+    ) -> DataFrame:
         """The rows of a folder; with ``near``, only the partitions in which its keys would lie."""
         rows = spark.read.schema(f"{schema}, {self._column} long").parquet(path)
         if near is not None:

@@ -66,11 +66,12 @@ def read_consolidated(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def skipped_files(spark: SparkSession, output_dir: str) -> AppendTable:
     """The batch files that could not be read, each with the reason as ``status``."""
-    return AppendTable(spark, f"{output_dir}/skipped", "file_name string, status string", ["file_name"])
+    schema = "file_name string, status string"
+    return AppendTable(spark, f"{output_dir}/skipped", schema, ["file_name"])
 
 
 def quarantined(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The records that were left out for their date; ``file_name`` is null for the starting ones."""
+    """The records that were left out for their date; the starting ones have no ``file_name``."""
     return spark.read.parquet(f"{output_dir}/quarantine", recursiveFileLookup=True)
 
 

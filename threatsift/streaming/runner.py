@@ -67,7 +67,7 @@ def run_stream(
 
 
 def stream_id(batch: DataFrame) -> str:
-    """While a micro-batch is committed, the id of its stream. It lasts as long as the checkpoint."""
+    """While a micro-batch is committed, its stream's id, which lasts as long as the checkpoint."""
     found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if found is None:
         raise RuntimeError("This is not a stream's thread; is PYSPARK_PIN_THREAD turned off?")
