@@ -122,7 +122,7 @@ def discover(fetches: DataFrame, links: DataFrame, settings: CrawlSettings) -> D
     read = crawl.channels()
     beyond = _new_mentions(crawl.kept().where(f"depth = {last - 1}"), read)
     met = read.unionByName(beyond.withColumn("depth", F.lit(last)))
-    return crawl.directory.resolve(met).selectExpr(
+    return crawl.directory.confirm(met).selectExpr(
         "handle", "depth", "resolved", f"resolved AND depth < {last} AS was_read", "source_title"
     )
 

@@ -25,6 +25,19 @@ class ChannelDirectory:
         """Each row with every ``channel_id`` that ever bore its ``handle``, or once with null."""
         return KeySet(channels.join(self._names, "handle", "left"), ["channel_id"])
 
+    def confirm(self, channels: DataFrame) -> DataFrame:
+        """Add whether each ``handle`` is ``resolved``: that of some message's latest fetch.
+
+        A channel that was never renamed settles this, so only the others' messages are read.
+        """
+        channels = materialize(channels)
+        only_name = F.expr("IF(count(*) = 1, min(handle), NULL) AS handle")
+        certain = self._names.groupBy("channel_id").agg(only_name).select("handle").dropna()
+        doubtful = self.locate(channels.select("handle").join(certain, "handle", "left_anti"))
+        current = latest_fetch(doubtful.screen(self._fetches), handle()).select("handle")
+        present = certain.union(current).distinct().withColumn("resolved", F.lit(True))
+        return channels.join(present, "handle", "left").fillna({"resolved": False})
+
     def resolve(self, channels: DataFrame) -> DataFrame:
         """Add whether each ``handle`` is ``resolved``, its ``messages``, and the ``newest``.
 
