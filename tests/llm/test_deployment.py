@@ -12,12 +12,14 @@ JOB = """
 import sys
 library, data_dir, scratch = sys.argv[1:]
 sys.path.append(library)
+import corpus_pipeline
 from threatsift.llm import queries
 from threatsift.session import build_session
 settings = {"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": scratch}
 spark = build_session("local[2]", settings)
 for query in (queries.token_counts, queries.packed_pieces, queries.packed_conversations):
     assert query(spark, data_dir).collect()
+assert corpus_pipeline.run(spark, data_dir).collect()
 """
 
 
