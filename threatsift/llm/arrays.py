@@ -83,10 +83,12 @@ def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(first, first + count)
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column ``text`` is of bounded size."""
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], max_bytes=max_bytes):
             yield batch[rows]
 
 

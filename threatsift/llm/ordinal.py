@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,7 @@ MAX_STEPS = 20_000
 
 _SMALLEST_GAP = 1e-3
 _SETTLED = 1e-7
+_ADMITTED_AT_ONCE = 256
 
 
 class Design(NamedTuple):
@@ -31,46 +34,65 @@ def fit_cumulative_link(
 
     ``grades`` count from 0, and at least two occur. The weights marked ``is_evidence`` cannot be
     negative and bear an L1 ``penalty``, which leaves most of them zero; the others bear it as an
-    L2 penalty. The problem is convex, and is solved by accelerated projected gradient descent.
-    If that has not settled after ``max_steps``, it is an error.
+    L2 penalty. The problem is convex. It is solved for a working set of columns, which grows until
+    no other column could lower the cost. Not settling within ``max_steps`` is an error.
     """
     width, cuts = len(is_evidence), int(grades.max())
-
-    def cost_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bounds = point[:width], np.r_[-np.inf, np.cumsum(point[width:]), np.inf]
-        scores = np.bincount(design.rows, weights[design.columns] * design.values, len(grades))
-        upper, lower = bounds[grades + 1] - scores, bounds[grades] - scores
-        over, under = np.logaddexp(0, -upper), np.logaddexp(0, lower)
-        room = -np.expm1(-np.diff(bounds))
-        squeeze = (1 / room - 1)[grades]
-        on_upper, on_lower = np.expm1(-over) - squeeze, squeeze - np.expm1(-under)
-        on_scores = -(on_upper + on_lower)[design.rows] * design.values
-        on_bounds = np.bincount(grades, on_upper)[:-1] + np.bincount(grades, on_lower)[1:]
-        on_weights = np.bincount(design.columns, on_scores, width)
-        on_weights += penalty * np.where(is_evidence, 1, weights)
-        cost = (over + under - np.log(room)[grades]).sum()
-        cost += penalty * np.where(is_evidence, weights, weights**2 / 2).sum()
-        return cost, np.r_[on_weights, np.cumsum(on_bounds[::-1])[::-1]]
-
     # The unknowns are the weights, the first threshold, and the gap to each further one.
     shares = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     floors = np.r_[np.where(is_evidence, 0, -np.inf), -np.inf, np.full(cuts - 1, _SMALLEST_GAP)]
     start = np.r_[np.zeros(width), np.diff(np.log(shares / (1 - shares)), prepend=0)]
     scales = np.r_[np.bincount(design.columns, design.values**2, width) + 1, [len(grades)] * cuts]
+    objective = partial(_cost_and_gradient, grades, is_evidence, penalty)
+
+    point, is_working = np.maximum(start, floors), ~is_evidence
+    while True:
+        entries = np.flatnonzero(is_working[design.columns])
+        working = Design(*(values[entries] for values in design))
+        point = _descend(partial(objective, working), point, floors, scales, max_steps)
+        slopes = (objective(design, point)[1] / np.sqrt(scales))[:width]
+        useful = np.flatnonzero(~is_working & (slopes < 0))
+        if not len(useful):
+            return point[:width], np.cumsum(point[width:])
+        is_working[useful[np.argsort(slopes[useful])[:_ADMITTED_AT_ONCE]]] = True
 
-    point = previous = np.maximum(start, floors)
-    cost, step, streak = np.inf, 1.0, 0
+
+def _cost_and_gradient(
+    grades: np.ndarray, is_evidence: np.ndarray, penalty: float, design: Design, point: np.ndarray
+) -> tuple[float, np.ndarray]:
+    width = len(is_evidence)
+    weights, bounds = point[:width], np.r_[-np.inf, np.cumsum(point[width:]), np.inf]
+    scores = np.bincount(design.rows, weights[design.columns] * design.values, len(grades))
+    upper, lower = bounds[grades + 1] - scores, bounds[grades] - scores
+    over, under = np.logaddexp(0, -upper), np.logaddexp(0, lower)
+    room = -np.expm1(-np.diff(bounds))
+    squeeze = (1 / room - 1)[grades]
+    on_upper, on_lower = np.expm1(-over) - squeeze, squeeze - np.expm1(-under)
+    on_scores = -(on_upper + on_lower)[design.rows] * design.values
+    on_bounds = np.bincount(grades, on_upper)[:-1] + np.bincount(grades, on_lower)[1:]
+    on_weights = penalty * np.where(is_evidence, 1, weights)
+    on_weights += np.bincount(design.columns, on_scores, width)
+    cost = (over + under - np.log(room)[grades]).sum()
+    cost += penalty * np.where(is_evidence, weights, weights**2 / 2).sum()
+    return cost, np.r_[on_weights, np.cumsum(on_bounds[::-1])[::-1]]
+
+
+def _descend(
+    objective: Callable, point: np.ndarray, floors: np.ndarray, scales: np.ndarray, max_steps: int
+) -> np.ndarray:
+    """Accelerated projected gradient descent, restarted whenever the cost rises."""
+    previous, cost, step, streak = point, np.inf, 1.0, 0
     for _ in range(max_steps):
         ahead = np.maximum(point + streak / (streak + 3) * (point - previous), floors)
-        cost_ahead, gradient = cost_and_gradient(ahead)
+        cost_ahead, gradient = objective(ahead)
         while True:
             moved = np.maximum(ahead - step * gradient / scales, floors)
-            change, new_cost = moved - ahead, cost_and_gradient(moved)[0]
+            change, new_cost = moved - ahead, objective(moved)[0]
             if new_cost <= cost_ahead + gradient @ change + scales @ change**2 / (2 * step) + 1e-9:
                 break
             step /= 2
         if 0 <= cost - new_cost <= _SETTLED * new_cost:
-            return point[:width], np.cumsum(point[width:])
+            return moved
         streak = streak + 1 if new_cost < cost else 0
         previous, point, cost, step = point, moved, new_cost, step * 1.1
     raise RuntimeError(f"The ordinal regression did not settle in {max_steps:,} steps")

@@ -39,6 +39,7 @@ _REPEATS = np.array([1, 2, 4])
 # A term is a candidate if this many examples have it, and they stand out this far.
 _MIN_EXAMPLES = 4
 _MIN_STANDARD_ERRORS = 3
+_BYTES_AT_ONCE = 1 << 20
 _VALID_TEXT = "make_valid_utf8(string(text))"
 
 
@@ -74,7 +75,7 @@ class SeverityModel:
             terms = _telling_terms(examples)
 
             def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in sliced(batches):
+                for batch in sliced(batches, _BYTES_AT_ONCE):
                     rows, features, lengths = _features(batch["text"], terms)
                     offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
                     found = list_array(features.astype(np.int32), offsets)
@@ -129,7 +130,7 @@ class SeverityModel:
         @F.arrow_udf("double")
         def linear_score(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
-            for part in slices(texts):
+            for part in slices(texts, max_bytes=_BYTES_AT_ONCE):
                 rows, features, lengths = _features(texts[part], terms)
                 evidence = np.bincount(rows, weights[features], len(lengths))
                 scores[part] = evidence + weights[-1] * lengths
@@ -188,7 +189,7 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
     signals = {"toxic": "double(grade > 0)", "severe": "grade"}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, _BYTES_AT_ONCE):
             for rows, hashes in _terms(batch["text"]):
                 numbered = pa.array(hashes).dictionary_encode()
                 pairs = np.sort(rows << 32 | numbered.indices.to_numpy())
