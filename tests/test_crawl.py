@@ -122,3 +122,35 @@ def test_a_renamed_channel_is_read_under_the_handle_of_each_latest_fetch(spark):
     settings = CrawlSettings(["hack"], message_depth=2)
     kept = crawl.collect(table_of(spark, "raw_messages", fetches), links, settings)
     assert_same_rows(rows_of(kept), [dict(message_id=2, depth=0), dict(message_id=3, depth=1)])
+
+
+def test_the_history_of_a_busy_channel_is_never_gathered_in_one_task(
+    spark, key_set_size, many_tasks, salted_joins
+):
+    quiet = [fetch(channel, n, f"text {n}") for channel in range(2, 40) for n in range(2)]
+    busy = [fetch(1, n, f"text {n}", channel="Channel_1") for n in range(300)]
+    fetches = table_of(spark, "raw_messages", quiet + busy + busy[:1])
+    handles = [("channel_1",), ("channel_1",), ("channel_7",), ("unknown",), (None,)]
+    history = crawl.channel_history(fetches, spark.createDataFrame(handles, "handle string"))
+
+    moves = [keys for keys, columns in shuffles(plan_of(history)) if "text" in columns]
+    assert moves == ([{"handle", "salt"}] if "bloom" in key_set_size else [])
+    assert history.columns == fetches.columns
+    assert_same_rows(rows_of(history), rows_of(fetches.where("channel_id IN (1, 7)")))
+
+
+def test_latest_times_follow_the_last_fetch_even_if_it_moves_a_message_back(spark):
+    fetches = table_of(
+        spark,
+        "raw_messages",
+        [
+            fetch(1, 1, minutes=9),
+            fetch(1, 1, minutes=2, fetched=5),
+            fetch(1, 1, minutes=2, fetched=5),
+            fetch(1, 2, minutes=3),
+            fetch(2, 1, minutes=4),
+        ],
+    )
+    times = messages.latest_times(fetches)
+    assert "Sort" not in plan_of(times)
+    assert_same_rows(rows_of(times), rows_of(messages.latest_fetch(fetches, "ts")))

@@ -42,8 +42,8 @@ def valid_handles(links: DataFrame, hosts: Sequence[str] = LINK_HOSTS) -> DataFr
 
 def channel_history(fetches: DataFrame, channels: DataFrame) -> DataFrame:
     """All fetches of the channels with the given handles, in whatever case the archive has them."""
-    named = fetches.select("*", messages.handle())
-    return named.join(channels, "handle", "left_semi").drop("handle")
+    wanted = KeySet(channels.select("handle"), ["handle"])
+    return wanted.matching(fetches.select("*", messages.handle())).drop("handle")
 
 
 def read_channels(

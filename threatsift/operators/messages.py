@@ -47,6 +47,12 @@ def latest_fetch(fetches: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.withColumn("age", age).where("age = 1").drop("age")
 
 
+def latest_times(fetches: DataFrame) -> DataFrame:
+    """The fetch key and ``ts`` of :func:`latest_fetch`. Having fixed widths, they need no sort."""
+    times = F.max("fetched_at").alias("fetched_at"), F.max_by("ts", "fetched_at").alias("ts")
+    return fetches.groupBy(*MESSAGE_KEY).agg(*times)
+
+
 def latest_matches(
     fetches: DataFrame, keywords: Keywords, *columns: ColumnOrName
 ) -> DataFrame:

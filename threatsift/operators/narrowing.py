@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
+from threatsift.operators.groups import HotKeys
 from threatsift.sources.scratch import materialize_counted, materialize_observed
 
 MAX_LISTED_KEYS = 1_000
@@ -80,6 +81,19 @@ class KeySet:
             return rows.join(F.broadcast(hashes), hashed == F.col("sought_hash"), "left_semi")
         return _bloom_filtered(rows, hashed, hashes, self.size)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys, in columns of the same names and types.
+
+        A small set is broadcast. Otherwise only the rows that pass :meth:`screen` are shuffled,
+        and those of a key that has very many are spread over all tasks.
+        """
+        keys = list(self._types)
+        sought = self.table.select(keys)
+        if self.is_small:
+            return rows.join(F.broadcast(sought), keys, "left_semi")
+        near = self.screen(rows)
+        return HotKeys.of(near, near.count(), ", ".join(keys)).join(near, sought, keys, "left_semi")
+
     def with_stored(self, stored: DataFrame) -> DataFrame:
         """``table`` with ``stored``: the row with the same key in a far larger table, or null.
 

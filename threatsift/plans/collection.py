@@ -12,20 +12,19 @@ from threatsift.operators.narrowing import key_table
 from threatsift.operators.scoring import SCORES
 from threatsift.plans.inputs import Inputs
 from threatsift.sources import batches
-from threatsift.sources.scratch import materialize
 
 
 def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fetched history of the initial channels, before any limit or filter."""
     inputs = Inputs(spark, data_dir)
-    seeds = materialize(crawl.valid_handles(inputs.table("initial_links")))
+    seeds = crawl.valid_handles(inputs.table("initial_links"))
     return crawl.channel_history(inputs.table("raw_messages"), seeds)
 
 
 def latest_per_channel(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
     """The newest messages of every channel, as the depth limit takes them before any filter."""
     fetches = Inputs(spark, data_dir).table("raw_messages")
-    limit = messages.DepthLimit(messages.latest_fetch(fetches, "ts"), depth)
+    limit = messages.DepthLimit(messages.latest_times(fetches), depth)
     newest = limit.apply(limit.candidates(fetches))
     return newest.select(*MESSAGE_KEY, "recency", "channel", "ts", "text")
 
