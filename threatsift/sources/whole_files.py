@@ -66,10 +66,10 @@ def write_files(files: DataFrame, folder: str, id_column: str, extension: str |
     Spark's own writers can neither name a file nor leave out the last newline, so the tasks write
     through Arrow. A retried task writes the same files again.
     """
-    uri = quote(folders.create(files.sparkSession, folder), safe=":/@").replace("s3a:", "s3:", 1)
+    created = folders.create(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
+        file_system, base = open_in_task(created)
         for batch in batches:
             for file_id, ending, content in zip(*batch.to_pydict().values()):
                 path = f"{base}/{file_id:d}.{re.sub(r'[^-.\w]', '-', ending, flags=re.ASCII)}"
@@ -81,6 +81,11 @@ def write_files(files: DataFrame, folder: str, id_column: str, extension: str |
     contents.mapInArrow(write, f"{id_column} long").write.format("noop").mode("append").save()
 
 
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for an absolute path as Spark states it, and the path within that."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe=":/@")))
+
+
 def written_file_id(id_column: str) -> Column:
     """The id in a ``file_name`` that :func:`write_files` gave."""
     return F.regexp_extract("file_name", r"(-?\d+)\.\w+\z", 1).cast("long").alias(id_column)
