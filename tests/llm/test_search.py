@@ -5,6 +5,7 @@ from pyspark.errors import PythonException
 from tests.llm import corpus
 from tests.llm.vector_tables import ODD_VECTORS, as_integers, embeddings, vectors_with_copies
 from threatsift.llm.search import Columns, ExactSearch, survivors
+from threatsift.sources.scratch import materialize_counted
 
 
 def plain_search(queries, vectors, k):
@@ -75,3 +76,39 @@ def test_tiles_keep_their_size_as_the_tables_grow():
         groups, shards = search.grid(vectors // 100, vectors, 64, cores=100)
         assert groups * shards >= 100
         assert 64 * max(vectors / shards, vectors / 100 / groups) <= search.values_per_tile
+
+
+@pytest.mark.parametrize("k, queries", [(3, slice(None, None, 7)), (700, slice(2))])
+def test_waves_equal_brute_force_despite_ties_with_the_bar_or_too_few_for_one(
+    spark, monkeypatch, k, queries
+):
+    def three_waves(search, groups, shards, cores):
+        return [range(1), range(1, 3), range(3, shards)]
+
+    monkeypatch.setattr(ExactSearch, "waves", three_waves)
+    rows = vectors_with_copies()
+    asked = [*rows[queries], (-1_000, [0.0]), (-1_001, [-x for x in rows[0][1]])]
+    assert_exact(spark, ExactSearch(k, values_per_tile=1_500), asked, rows)
+
+
+def test_later_waves_report_only_what_beats_the_earlier_ones(spark, monkeypatch):
+    reported, search_wave = [], ExactSearch._search_wave
+
+    def search_and_count(search, queries, vectors, groups, shards, width):
+        found, count = materialize_counted(search_wave(search, queries, vectors, groups, shards, width))
+        reported.append(count / len(shards))
+        return found
+
+    monkeypatch.setattr(ExactSearch, "_search_wave", search_and_count)
+    shards = 4 * spark.sparkContext.defaultParallelism
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(50 * shards, 8)).tolist()))
+    assert_exact(spark, ExactSearch(k=2, values_per_tile=400, growth=2), rows[:40], rows)
+    first, second = reported
+    assert first == 40 * 2 and second < 3 * first / shards
+
+
+def test_waves_cover_every_shard_once_and_are_few():
+    assert ExactSearch().waves(groups=1, shards=100, cores=8) == [range(100)]
+    waves = ExactSearch().waves(groups=3_000, shards=300_000, cores=4_000)
+    assert [shard for wave in waves for shard in wave] == list(range(300_000))
+    assert len(waves) == 5

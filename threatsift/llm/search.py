@@ -5,6 +5,9 @@ row per dimension, and adds up their scores one block of dimensions at a time. W
 dimensions can still add is at most the product of the two remaining masses. After each block, the
 candidates that cannot beat a query's k-th best score are dropped, and the survivors compacted.
 
+A large table is searched in waves of ever more shards. Each query's k-th best so far is the bar for
+the next wave, whose tiles thus prune from their first block on, and mostly have nothing to report.
+
 The bounds are worked out in floating point, with room for its rounding. The scores of the few
 candidates that survive all blocks are then computed in integers, so the result is exact.
 """
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from threatsift.llm.arrays import ranges
 from threatsift.llm.vectors import SCALE, quantized, usable
 from threatsift.operators.ordering import top_per_group
+from threatsift.sources.scratch import materialize
 
 # The partial scores of so many queries and candidates stay in a core's cache.
 _QUERIES_AT_ONCE = 64
@@ -38,8 +42,8 @@ class ExactSearch:
     """Finds for each query the ``k`` vectors with the highest inner product.
 
     Every component x counts as the integer ``floor(scale * x)``. The dimensions are scored in
-    ``blocks`` steps, and a task holds about ``values_per_tile`` components of either side; neither
-    setting changes a result.
+    ``blocks`` steps, a task holds about ``values_per_tile`` components of either side, and each
+    wave multiplies the shards searched by ``growth``. None of these three changes a result.
 
     Ties go to the smaller ``vec_id``, also among copies and for a zero query. A query never finds
     the row with its own id, and gets all others if they are fewer than ``k``. Vectors that are
@@ -52,10 +56,11 @@ class ExactSearch:
     scale: float = SCALE
     blocks: int = 8
     values_per_tile: int = 1 << 21
+    growth: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.k, self.blocks, self.values_per_tile) < 1:
-            raise ValueError("k, blocks and values_per_tile must be positive")
+        if min(self.k, self.blocks, self.values_per_tile) < 1 or self.growth < 2:
+            raise ValueError("k, blocks and values_per_tile must be positive, and growth above 1")
 
     def search(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, given two embedding tables."""
@@ -67,36 +72,64 @@ class ExactSearch:
         width = max(query_width, vector_width, 1)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         groups, shards = self.grid(asked, stored, width, cores)
-        tasks = min(2 * groups * shards, _TASKS_PER_CORE * cores)
+        queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), groups))
+        vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
+
+        first, *later = self.waves(groups, shards, cores)
+        unbarred = queries.selectExpr("*", "bigint(NULL) AS bar", "bigint(NULL) AS bar_id")
+        best = self._ranked(self._search_wave(unbarred, vectors, groups, first, width))
+        for wave in later:
+            best = materialize(best)
+            bars = best.where(f"rank = {self.k}").drop("rank").toDF("vec_id", "bar_id", "bar")
+            barred = queries.join(bars, "vec_id", "left")
+            found = self._search_wave(barred, vectors, groups, wave, width)
+            best = self._ranked(found.unionByName(best.drop("rank")))
+        return best
+
+    def grid(self, queries: int, vectors: int, width: int, cores: int) -> tuple[int, int]:
+        """How many groups of queries and shards of vectors give tiles that fit, and fill the cores.
+
+        Each vector is shuffled once per group, so the groups are as few as memory allows.
+        """
+        groups = max(math.ceil(queries * max(width, self.k) / self.values_per_tile), 1)
+        shards = math.ceil(vectors * max(width, self.blocks) / self.values_per_tile)
+        return groups, max(shards, math.ceil(cores / groups))
+
+    def waves(self, groups: int, shards: int, cores: int) -> list[range]:
+        """The shards of each wave. The first already has ``growth`` tiles for every core."""
+        ends = [min(math.ceil(self.growth * cores / groups), shards)]
+        while ends[-1] < shards:
+            ends.append(min(ends[-1] * self.growth, shards))
+        return [range(start, end) for start, end in pairwise([0, *ends])]
+
+    def _search_wave(
+        self, queries: DataFrame, vectors: DataFrame, groups: int, shards: range, width: int
+    ) -> DataFrame:
+        """Each query's best vectors in each of some shards, as far as they beat its bar."""
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        tasks = min(2 * groups * len(shards), _TASKS_PER_CORE * cores)
 
-        def in_tiles(rows: DataFrame, group: str, shard: str) -> GroupedData:
-            placed = rows.selectExpr("*", f"{group} AS group", f"{shard} AS shard")
+        def in_tiles(rows: DataFrame, axis: str, places: range) -> GroupedData:
+            placed = rows.selectExpr("*", f"explode(sequence({places[0]}L, {places[-1]})) {axis}")
             # A tile costs far more than its bytes suggest, so Spark must not merge the tasks.
             return placed.repartition(tasks, "group", "shard").groupBy("group", "shard")
 
-        one, every = "pmod(xxhash64(vec_id), {})".format, "explode(sequence(0L, {} - 1))".format
+        vectors = vectors.where(F.col("shard").between(shards[0], shards[-1]))
         settings = width, self.scale, self.blocks, self.k
-        found = (
-            in_tiles(queries, one(groups), every(shards))
-            .cogroup(in_tiles(vectors, every(groups), one(shards)))
+        return (
+            in_tiles(queries, "shard", shards)
+            .cogroup(in_tiles(vectors, "group", range(groups)))
             .applyInArrow(
                 lambda some, others: _search_tile(some, others, *settings),
                 "query_id long, vec_id long, score long",
             )
         )
+
+    def _ranked(self, found: DataFrame) -> DataFrame:
         order = [F.desc("score"), "vec_id"]
         best = top_per_group(found, ["query_id"], order, self.k, "rank", salt_by="vec_id")
         return best.select("query_id", "rank", "vec_id", "score")
 
-    def grid(self, queries: int, vectors: int, width: int, cores: int) -> tuple[int, int]:
-        """How many groups of queries and shards of vectors give tiles that fit, and fill the cores.
-
-        Each vector is shuffled once per group, so the groups are as few as memory allows.
-        """
-        groups = max(math.ceil(queries * max(width, self.k) / self.values_per_tile), 1)
-        shards = math.ceil(vectors * max(width, self.blocks) / self.values_per_tile)
-        return groups, max(shards, math.ceil(cores / groups))
-
 
 def _search_tile(
     queries: pa.Table, vectors: pa.Table, width: int, scale: float, blocks: int, k: int
@@ -111,12 +144,14 @@ def _search_tile(
         return Columns(ids[rows].to_numpy(), values[rows][:, heaviest_first], cuts)
 
     chunks = [columns(vectors["vec_id"], stored, rows) for rows in _growing(len(stored), k)]
+    bars, bar_ids = (queries[name].fill_null(_NO_SCORE).to_numpy() for name in ("bar", "bar_id"))
     tables = []
     for first in range(0, max(len(asking), 1), _QUERIES_AT_ONCE):
-        some = columns(queries["vec_id"], asking, slice(first, first + _QUERIES_AT_ONCE))
-        best = _Best(some, min(k, len(stored)))
+        rows = slice(first, first + _QUERIES_AT_ONCE)
+        some = columns(queries["vec_id"], asking, rows)
+        best = _Best(some, bars[rows], bar_ids[rows], min(k, len(stored)))
         for chunk in chunks:
-            best.offer(chunk, *survivors(some, chunk, best.to_beat))
+            best.offer(chunk, *survivors(some, chunk, best.to_beat(chunk)))
         tables.append(best.table())
     return pa.concat_tables(tables)
 
@@ -167,16 +202,16 @@ def survivors(
 
 
 class _Best:
-    """The ``k`` best candidates of some queries so far. Candidates must come in order of id."""
+    """The ``k`` best candidates of some queries so far. A free place holds the query's bar."""
 
-    def __init__(self, queries: Columns, k: int) -> None:
-        self._queries = queries
-        self._scores = np.full((len(queries.ids), k), _NO_SCORE)
-        self._ids = np.zeros_like(self._scores)
+    def __init__(self, queries: Columns, bars: np.ndarray, bar_ids: np.ndarray, k: int) -> None:
+        self._queries, self._bars, self._bar_ids = queries, bars[:, None], bar_ids[:, None]
+        self._scores, self._ids = self._bars.repeat(k, axis=1), self._bar_ids.repeat(k, axis=1)
 
-    @property
-    def to_beat(self) -> np.ndarray:
-        return np.where(self._scores[:, -1] == _NO_SCORE, -np.inf, self._scores[:, -1])
+    def to_beat(self, chunk: Columns) -> np.ndarray:
+        """The score that a candidate must exceed: one less where a smaller id could win a tie."""
+        last = self._scores[:, -1]
+        return np.where(last == _NO_SCORE, -np.inf, last - (chunk.ids.min() < self._ids[:, -1]))
 
     def offer(
         self, chunk: Columns, query: np.ndarray, candidate: np.ndarray, rounded: np.ndarray
@@ -197,7 +232,8 @@ class _Best:
         self._scores, self._ids = scores[top].reshape(count, k), ids[top].reshape(count, k)
 
     def table(self) -> pa.Table:
-        query, place = found = np.nonzero(self._scores != _NO_SCORE)
+        is_taken = (self._scores != self._bars) | (self._ids != self._bar_ids)
+        query, place = found = np.nonzero(is_taken)
         ids = {"query_id": self._queries.ids[query], "vec_id": self._ids[query, place]}
         return pa.table(ids | {"score": self._scores[found]})
 
