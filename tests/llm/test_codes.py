@@ -84,3 +84,25 @@ def test_sorted_blocks_get_short_lists_that_hold_every_nearest_entry():
     assert np.mean(lengths) < 6
     # Copies of one point need no kernel, even where several entries are equal.
     assert shortlist(book[6], book[6], book).tolist() == [6]
+
+
+def test_further_vectors_get_the_nearest_entries_of_unchanged_codebooks(spark):
+    quantizer = ProductQuantizer(entries=16, rounds=1)
+    books, _ = plain_compression(vectors_with_copies(60), quantizer)
+    rows = [*vectors_with_copies(60, width=7, seed=1), (9_000, [300.0, -300.0])]
+    encoded = quantizer.encode(embeddings(spark, rows), np.array(books))
+    assert encoded.codebooks.tolist() == books
+
+    found = corpus.by_id(encoded.codes, "vec_id")
+    assert found.keys() == as_integers(rows).keys()
+    for vec_id, vector in as_integers(rows).items():
+        distances = np.square(np.reshape((vector + [0] * 12)[:12], (4, 1, 3)) - books).sum(axis=2)
+        assert found[vec_id]["entries"] == distances.argmin(axis=1).tolist()
+        assert found[vec_id]["error"] == distances.min(axis=1).sum()
+    assert quantizer.encode(embeddings(spark, []), np.array(books)).codes.count() == 0
+
+
+@pytest.mark.parametrize("shape", [(4, 2, 1), (2, 2, 4), (4, 0, 2)])
+def test_codebooks_that_do_not_fit_are_refused(spark, shape):
+    with pytest.raises(ValueError, match="cannot encode"):
+        ProductQuantizer().encode(embeddings(spark, [(1, [0.5] * 8)]), np.zeros(shape, np.int64))

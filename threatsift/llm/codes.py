@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +93,31 @@ class ProductQuantizer:
     def compress(self, embeddings: DataFrame) -> Compressed:
         """Learn the codebooks from all ``(vec_id, embedding)`` rows, and encode each."""
         vectors = usable(embeddings)
+        layout, count = self._measure(vectors)
+        first = vectors.orderBy("vec_id").limit(self.entries).toArrow()["embedding"]
+        books, blocks = layout.cut(first).transpose(1, 0, 2), materialize(_blocks(vectors, layout))
+        for _ in range(self.rounds if count else 0):
+            books = _improved(blocks, layout, books)
+        return Compressed(books, _codes(blocks, layout, books), count)
+
+    def encode(self, embeddings: DataFrame, codebooks: np.ndarray) -> Compressed:
+        """Encode further rows with the ``codebooks`` of an earlier :meth:`compress` at this scale.
+
+        The codebooks stay as they are, so old and new codes can share a table. Shorter vectors are
+        filled up with zeros. A longer one is an error, and so are codebooks without entries.
+        """
+        vectors = usable(embeddings)
+        (layout, count), (parts, entries, width) = self._measure(vectors), codebooks.shape
+        if parts != self.parts or width < layout.width or not entries:
+            raise ValueError(
+                f"Codebooks of shape {codebooks.shape} cannot encode {self.parts} parts"
+                f" of {layout.width} components"
+            )
+        layout = replace(layout, width=width)
+        return Compressed(codebooks, _codes(_blocks(vectors, layout), layout, codebooks), count)
+
+    def _measure(self, vectors: DataFrame) -> tuple[_Layout, int]:
+        """The layout that holds all the vectors, and their number."""
         count, longest, *extremes = vectors.selectExpr(
             "count(*)",
             "greatest(max(size(embedding)), 1)",
@@ -103,18 +128,7 @@ class ProductQuantizer:
         if count * max(-low, high) >= 2**63:
             raise OverflowError("The sums may not fit 64 bits; choose a smaller scale")
         width = math.ceil(longest / self.parts)
-        layout = _Layout(self.parts, width, self.scale, low, high, self.block_size)
-
-        first = vectors.orderBy("vec_id").limit(self.entries).toArrow()["embedding"]
-        books = layout.cut(first).transpose(1, 0, 2)
-        # The id spreads any number of equal parts over as many tasks as they need.
-        order = "part", "key", "vec_id"
-        keyed = vectors.mapInArrow(layout.keyed, "part int, key binary, vec_id long, point binary")
-        along_curve = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-        blocks = materialize(along_curve.mapInArrow(layout.packed, _BLOCKS))
-        for _ in range(self.rounds if count else 0):
-            books = _improved(blocks, layout, books)
-        return Compressed(books, _codes(blocks, layout, books), count)
+        return _Layout(self.parts, width, self.scale, low, high, self.block_size), count
 
 
 @dataclass(frozen=True)
@@ -199,6 +213,14 @@ def nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.nda
     return chosen, distances[np.arange(len(points)), chosen] + np.square(points).sum(axis=1)
 
 
+def _blocks(vectors: DataFrame, layout: _Layout) -> DataFrame:
+    # The id spreads any number of equal parts over as many tasks as they need.
+    order = "part", "key", "vec_id"
+    keyed = vectors.mapInArrow(layout.keyed, "part int, key binary, vec_id long, point binary")
+    along_curve = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return along_curve.mapInArrow(layout.packed, _BLOCKS)
+
+
 def _shortlisted(batch: pa.RecordBatch, books: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
     for some in in_slices([batch], 256):
         for block in some.to_pylist():
