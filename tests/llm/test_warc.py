@@ -3,9 +3,11 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm import corpus
 from threatsift.llm import warc
@@ -144,3 +146,43 @@ def test_an_impossible_length_is_reported_before_memory_is_taken_for_it(spark, t
     (tmp_path / "damaged.warc").write_bytes(record % 2 + record % 9_999_999_999)
     whole, damaged = warc.read_archives(spark, str(tmp_path)).collect()
     assert whole.block == b"ok" and "larger than a row" in damaged.problem
+
+
+def test_each_record_is_a_gzip_member_and_written_once_although_a_task_fails(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This attempt is lost on purpose")
+
+    table = records(spark, RECORDS).select("header", "block")
+    warc.write_archives(table.mapInArrow(fail_once, table.schema), f"{tmp_path}/crawl")
+    members = []
+    for file in (tmp_path / "crawl").glob("*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            rest = member.unused_data
+    expected = (b"%s\r\n\r\n%s\r\n\r\n" % (head.encode(), block or b"") for head, block in RECORDS)
+    assert sorted(members) == sorted(expected)
+    assert warc.read_archives(spark, f"{tmp_path}/crawl").count() == len(RECORDS)
+
+
+def test_no_records_give_an_empty_folder_which_is_never_overwritten(spark, tmp_path):
+    warc.write_archives(records(spark, [(None, b"no header")]), f"{tmp_path}/crawl")
+    assert warc.read_archives(spark, f"{tmp_path}/crawl").count() == 0
+    with pytest.raises(FileExistsError):
+        warc.write_archives(records(spark, RECORDS), f"{tmp_path}/crawl")
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_files_too_large_for_a_row_are_streamed(spark, settings, tmp_path, compress):
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    folder = tmp_path / "crawl of 100%"
+    warc.write_archives(records(spark, RECORDS), str(folder), compress)
+    (folder / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 500\r\n\r\n" + bytes(200))
+    found = warc.read_archives(spark, str(folder), whole_file_bytes=100).collect()
+    assert [row.problem for row in found if row.problem] == ["the last record is cut short"]
+    assert sorted((row.header, row.block) for row in found if not row.problem) == sorted(
+        (header, block or b"") for header, block in RECORDS
+    )

@@ -8,18 +8,26 @@ from __future__ import annotations
 
 import gzip
 import io
+import posixpath
 import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.llm.arrays import SLICE_BYTES
 from threatsift.llm.expressions import let
 from threatsift.llm.web_pages import MAX_BODY_BYTES, PAGE_SCHEMA, read_page
+from threatsift.sources import folders
+from threatsift.sources.whole_files import open_in_task
+
+WHOLE_FILE_BYTES = 64 << 20
 
 _LINE_END = "\r\n"
 _BLANK_LINE = "\r\n\r\n"
@@ -29,6 +37,8 @@ _RADIX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 _MAX_ROW_BYTES = (1 << 31) - 1
+_MAX_VERSION_BYTES = 1024
+_GZIP_LEVEL = 6
 _READ_COLUMNS = {
     "file": pa.string(),
     "header": pa.string(),
@@ -188,44 +198,85 @@ def _page_reader(max_bytes: int) -> Callable[..., Column]:
 def write_archives(records: DataFrame, path: str, compress: bool = True) -> None:
     """Write records as WARC files, one for each task, into a folder that does not exist yet.
 
-    Spark commits the files, so a lost task leaves none behind. Each is compressed as a whole.
+    Every record is a gzip member of its own, so an index can point a reader straight to it. Records
+    without a header are left out, and a null block is empty. The folder appears only when all files
+    are complete, on a file system that Arrow can open.
     """
-    whole = F.concat("header", F.lit(_BLANK_LINE), F.nvl(F.col("block").cast("string"), F.lit("")))
-    records.where("header IS NOT NULL").select(whole).write.text(
-        path, compression="gzip" if compress else "none", lineSep=_BLANK_LINE
-    )
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files, each with the ``file`` that holds it.
-
-    A damaged file gives the records before the damage, then a row that has only a ``problem``. A
-    task holds one file as it is stored, and unpacks it record by record.
+    spark, blank = records.sparkSession, F.lit(_BLANK_LINE.encode())
+    if folders.exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    block = F.nvl(F.col("block").cast("binary"), F.lit(b""))
+    whole = F.concat(F.col("header").cast("binary"), blank, block, blank)
+    stored = records.where("header IS NOT NULL").select(whole.alias("record"))
+
+    def fill(staging: str) -> None:
+        write = partial(_write_file, folder=folders.create(spark, staging), compress=compress)
+        stored.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+
+    parent, name = posixpath.split(path.rstrip("/"))
+    folders.write_once(spark, parent or ".", name, fill)
+
+
+def _write_file(
+    batches: Iterator[pa.RecordBatch], folder: str, compress: bool
+) -> Iterator[pa.RecordBatch]:
+    """An attempt writes under a hidden name, so a retried task leaves one whole file."""
+    records = (record.as_py() for batch in batches for record in batch["record"])
+    if (first := next(records, None)) is None:
+        return
+    (file_system, base), task = open_in_task(folder), TaskContext.get()
+    unfinished = f"{base}/_attempt-{task.taskAttemptId()}"
+    with file_system.open_output_stream(unfinished, None, buffer_size=SLICE_BYTES) as file:
+        for record in chain([first], records):
+            file.write(gzip.compress(record, _GZIP_LEVEL, mtime=0) if compress else record)
+    name = f"part-{task.partitionId():05d}.{'warc.gz' if compress else 'warc'}"
+    file_system.move(unfinished, f"{base}/{name}")
+    yield pa.record_batch({"file": [name]})
+
+
+def read_archives(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of plain or gzipped WARC files of any size, each with the ``file`` that holds it.
+
+    A damaged file gives the records before the damage, then a row that has only a ``problem``.
+    Spark hands a task the files of up to ``whole_file_bytes``. A larger one is streamed record by
+    record, and must lie on a file system that Arrow can open.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files, is_small = spark.read.format("binaryFile").load(path), f"length <= {whole_file_bytes}"
+    loaded = files.where(is_small).select("path", "content")
+    named = files.where(f"NOT {is_small}").selectExpr("path", "binary(NULL)")
     schema = "file string, header string, block binary, problem string"
-    return files.mapInArrow(_split_files, schema)
+    return loaded.union(named).mapInArrow(_split_files, schema)
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema, rows, size = pa.schema(_READ_COLUMNS), [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for row in _split_file(content.as_buffer()):
-                rows.append({"file": path, **row})
-                size += sum(map(len, row.values()))
-                if size > SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+            with _opened(path, content) as file:
+                for row in _split_file(file):
+                    rows.append({"file": path, **row})
+                    size += sum(map(len, row.values()))
+                    if size > SLICE_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _split_file(content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def _opened(path: str, content: pa.BinaryScalar) -> pa.NativeFile:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    file_system, name = open_in_task(path)
+    return file_system.open_input_stream(name, None, buffer_size=SLICE_BYTES)
+
+
+def _split_file(file: pa.NativeFile) -> Iterator[dict]:
+    stream = io.BufferedReader(file)
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
-        for version in filter(bytes.strip, stream):
+        for version in filter(bytes.strip, iter(partial(stream.readline, _MAX_VERSION_BYTES), b"")):
             if not version.startswith(b"WARC/"):
                 raise ValueError("no record starts here")
             lines = [version]
