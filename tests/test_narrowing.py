@@ -5,6 +5,7 @@ import pytest
 from tests.support import plan_of, rows_of, shuffles
 from threatsift.operators import narrowing
 from threatsift.operators.narrowing import KeySet
+from threatsift.sources.output_tables import AppendTable
 
 KEYS = ["number", "name", "time"]
 
@@ -59,3 +60,27 @@ def test_stored_rows_are_joined_exactly(spark, table, key_set_size):
         place = row["number"] + 10_000
         expected = place if 0 <= place < 20_000 and place % 7 == 0 else None
         assert (row["stored"] and row["stored"]["id"]) == expected
+
+
+@pytest.mark.parametrize("recent", [50, 3_000])
+def test_one_late_row_does_not_make_a_lookup_read_the_whole_history(
+    spark, settings, tmp_path, recent
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    sent = AppendTable(spark, str(tmp_path), "second long, name string", ["second", "name"])
+    unordered = spark.range(0, 400_000, 1, 1).selectExpr("id * 7919 % 400000 AS second", "'a' AS name")
+    sent.append_missing(unordered)
+
+    seconds = spark.range(recent).selectExpr("IF(id = 0, 5, 399990 + id) AS second", "'a' AS name")
+    compared = KeySet(seconds, sent.keys).with_stored(sent.read())
+    assert sum(row.stored is not None for row in compared.collect()) == 10
+    history_scan = compared._jdf.queryExecution().executedPlan().collectLeaves().apply(1)
+    assert "run-" in history_scan.relation().location().inputFiles()[0]
+    assert history_scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+@pytest.mark.parametrize("values", [[], [None], [7], [None, -(2**63), -3, 7, 2**63 - 1]])
+def test_lookups_of_no_keys_and_of_the_most_distant_ones(spark, table, values):
+    new = spark.createDataFrame([(value,) for value in values], "number long")
+    found = rows_of(KeySet(new, ["number"]).with_stored(table))
+    assert {row["number"]: bool(row["stored"]) for row in found} == {n: n in (-3, 7) for n in values}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ MAX_FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 # With more keys than this to a word, a Bloom filter lets nearly nine rows in ten pass.
 _SATURATED = 128
+_PUSHED_STRETCHES = 16
+_SLOTS = 1_024
 
 
 def key_table(keys: DataFrame) -> DataFrame:
@@ -97,9 +100,12 @@ class KeySet:
     def with_stored(self, stored: DataFrame) -> DataFrame:
         """``table`` with ``stored``: the row with the same key in a far larger table, or null.
 
-        A plain outer join would shuffle all of that table.
+        A plain outer join would shuffle all of that table. If it is sorted by the first key, an
+        integer, then the wide gaps between the sought values are not even read.
         """
         keys = list(self._types)
+        if isinstance(self._types[keys[0]], IntegralType):
+            stored = stored.where(self._stretches(keys[0]))
         if self.size > MAX_LISTED_KEYS and len(keys) > 1:
             stored = stored.where(among(self.table, keys[0], MAX_LISTED_KEYS))
         near = self.screen(stored).selectExpr(*keys, "struct(*) AS stored")
@@ -119,6 +125,22 @@ class KeySet:
             conditions.append(_is_in(first, values.to_pylist()))
         return reduce(and_, conditions)
 
+    def _stretches(self, key: str) -> Column:
+        """The range of a key without its widest gaps, so that one stray value costs a scan little.
+
+        The range is cut into a fixed number of slots, and only their ends are collected.
+        """
+        least, greatest = self.facts[f"span_of_{key}"]
+        if least == greatest:
+            return F.lit(True)
+        slot = F.expr(f"{key} DIV {(greatest - least) // _SLOTS + 1}")
+        slots = self.table.dropna(subset=key).groupBy(slot).agg(F.min(key), F.max(key))
+        spans = sorted((low, high) for _, low, high in slots.collect())
+        widest_first = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+        cuts = [0, *sorted(widest_first[: _PUSHED_STRETCHES - 1]), len(spans)]
+        ends = ((spans[first][0], spans[after - 1][1]) for first, after in pairwise(cuts))
+        return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ends))
+
     def _as_integers(self) -> dict[str, Column]:
         return {
             key: F.unix_micros(key) if isinstance(kind, TimestampType) else F.col(key)

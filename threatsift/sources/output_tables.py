@@ -126,6 +126,7 @@ class AppendTable:
     """A table that only grows, one run at a time, and never takes the same key twice.
 
     The first key column should tell runs apart, as a time does; earlier runs are then skipped.
+    Files are sorted by it, so a few late rows need only a few pages of those runs.
     """
 
     spark: SparkSession
@@ -155,7 +156,8 @@ class AppendTable:
             stored = self.read(rivals).select(*self.keys)
             compared = KeySet(rows, self.keys).with_stored(stored)
             rows = compared.where("stored IS NULL").drop("stored")
-        return self.read([folders.append(self.spark, self.path, rows.write.parquet, label)])
+        write = rows.sortWithinPartitions(self.keys[0]).write.parquet
+        return self.read([folders.append(self.spark, self.path, write, label)])
 
 
 def _name(commit: int, kind: str) -> str:
