@@ -410,3 +410,22 @@ def test_the_command_line_saves_a_query(small, tmp_path):
         small.spark,
     )
     assert read_published(small.spark, str(tmp_path)).count() == 7
+
+
+def test_published_cluster_numbers_need_no_sorted_texts_and_survive_another_layout(
+    small, tmp_path, settings, written_plans
+):
+    def publish(tasks):
+        settings({"spark.sql.shuffle.partitions": tasks})
+        arguments = str(tmp_path / "in"), str(tmp_path), small.base_scorer(), small.table("stop_words")
+        published = analysis.publish_messages(small.spark, *arguments)
+        return dict(published.select("message_key", "cluster").collect())
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    (tmp_path / "in").mkdir()
+    lines = "".join(f"2024-01-02 03:04:{n:02d},word{n % 12}\n" for n in range(36))
+    (tmp_path / "in" / "batch.csv").write_text(f"Date,Message\n{lines}")
+    clusters = publish("2")
+    assert set(clusters.values()) == set(range(12)) and publish("3") == clusters
+    sorted_columns = re.findall(r"Input \[\d+\]: (.*)\nArguments: rangepart", "".join(written_plans))
+    assert not any("message#" in columns for columns in sorted_columns)

@@ -27,7 +27,6 @@ from threatsift.functions.times import as_utc, utc_now
 from threatsift.jobs.parallel import side_by_side
 from threatsift.operators import dataset, dates, reports
 from threatsift.operators.clustering import NOISE, Corpus
-from threatsift.operators.ordering import number_rows
 from threatsift.operators.scoring import Scorer
 from threatsift.sources import batches, documents, folders, whole_files
 from threatsift.sources.output_tables import publish_table
@@ -107,9 +106,9 @@ def publish_messages(
     """
     records = _load(spark, input_dir, batch_pattern, output_dir).records
     keyed = dataset.with_record_keys(dataset.dated(records).select(*batches.RECORD_COLUMNS))
-    numbered = number_rows(materialize(keyed), ["message_key"], "row_id")
+    numbered = materialize(_with_row_id(keyed))
     corpus = Corpus(numbered, stop_words)
-    clusters = materialize(corpus.clusters())
+    clusters = materialize(corpus.clusters_by_content())
     sizes = publish_table(corpus.cluster_sizes(clusters), f"{output_dir}/clusters")
     sized = clusters.join(sizes.selectExpr("cluster", "messages AS cluster_size"), "cluster")
     labelled = dataset.clean(numbered, scorer).join(corpus.label_rows(sized), "row_id", "left")

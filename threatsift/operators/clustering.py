@@ -60,9 +60,12 @@ class Corpus:
         This is DBSCAN with a minimum of two points, where clusters are simply the connected
         groups of neighbours. They are numbered from 0 in order of their smallest ``row_id``.
         """
-        links = self._search(self.vectors).links()
-        repeated = self.vectors.where("copies > 1").select("id", "id")
-        return _numbered(connected_components(links.union(repeated)))
+        return _numbered(self._components())
+
+    def clusters_by_content(self) -> DataFrame:
+        """The same :meth:`clusters`, with numbers that follow from the texts whatever their ids."""
+        place = f"struct({', '.join(_VECTOR_HASH)}) AS place"
+        return _numbered(self._components(), self.vectors.selectExpr("id AS node", place))
 
     def dense_clusters(self, min_points: int) -> DataFrame:
         """DBSCAN with any minimum: ``neighbours``, ``point_kind`` and ``cluster`` of each ``id``.
@@ -164,6 +167,11 @@ class Corpus:
         found = search.matches(_searchable(probes.table), "cluster")
         return _hand_to_copies(rows, probes, found).drop("row_id")
 
+    def _components(self) -> DataFrame:
+        links = self._search(self.vectors).links()
+        repeated = self.vectors.where("copies > 1").select("id", "id")
+        return connected_components(links.union(repeated))
+
     def _group_copies(self, rows: DataFrame, size: int) -> Groups:
         distinct = rows.groupBy("terms", "counts").agg(
             F.expr("min(row_id) AS id"), F.expr("count(*) AS copies")
@@ -197,9 +205,14 @@ def _searchable(vectors: DataFrame) -> DataFrame:
     return vectors.where("size(terms) > 0").drop("counts")
 
 
-def _numbered(components: DataFrame) -> DataFrame:
-    """Number components from 0 in order of their smallest node."""
+def _numbered(components: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """Number components from 0 by their smallest node, or by their nodes' least ``place``."""
     components, count = materialize_counted(components)
-    roots = ranked(components.where("node = component").select("component"), ["component"], count)
+    if places is None:
+        firsts = components.where("node = component").selectExpr("component", "node AS place")
+    else:
+        placed = components.join(places, "node")
+        firsts = placed.groupBy("component").agg(F.min("place").alias("place"))
+    roots = ranked(firsts, ["place"], count)
     numbered = HotKeys.of(components, count, "component").join(components, roots, ["component"])
     return numbered.selectExpr("node AS id", "rank - 1 AS cluster")
