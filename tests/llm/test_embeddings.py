@@ -70,3 +70,16 @@ def test_vectors_are_shuffled_only_to_their_tiles(spark, many_tasks, written_pla
 
 def test_an_empty_table_has_no_classes(spark):
     assert classes(spark, []) == {}
+
+
+def test_many_lengths_share_one_search_but_never_link(spark, monkeypatch):
+    searched, tallies = [], CosineJoin._tallies
+
+    def note_and_search(join, vectors, width, count):
+        searched.append(width)
+        return tallies(join, vectors, width, count)
+
+    monkeypatch.setattr(CosineJoin, "_tallies", note_and_search)
+    rows = [(n, [1.0, n % 2 / 10] + [0.0] * (n // 2 - 2)) for n in range(32, 64)]
+    assert classes(spark, rows) == {n: (n - n % 2, 1) for n in range(32, 64)}
+    assert searched == [31]

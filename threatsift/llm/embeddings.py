@@ -34,6 +34,8 @@ _IS_USABLE = (
 )
 # Copies are recognised by 128 bits, so that grouping them moves no vector.
 _DIGEST = "struct(xxhash64(0, embedding) AS high, xxhash64(1, embedding) AS low)"
+# Lengths within a factor of two are searched together, so there are at most 31 searches.
+_WIDTH_BAND = "length(bin(width))"
 _TILING_AXES = ("x", "y", "z")
 _COMPARED_AT_ONCE = 512
 _TILE_PAIRS_PER_CORE = 2
@@ -81,10 +83,11 @@ class CosineJoin:
         distinct = Groups(alike.agg(*facts), ["width", "digest"], "copies", total)
         firsts = lookup_table(distinct.table.drop("digest"))
         vectors = materialize(rows.toDF("node", "embedding").join(firsts, "node"))
-        widths = distinct.table.groupBy("width").count().where("count > 1").collect()
+        bands = distinct.table.groupBy(F.expr(_WIDTH_BAND)).agg(F.max("width"), F.count("*"))
         tallies = (
-            self._tallies(vectors.where(f"width = {width}").drop("width"), width, count)
-            for width, count in widths
+            self._tallies(vectors.where(f"{_WIDTH_BAND} = {band}"), width, count)
+            for band, width, count in bands.collect()
+            if count > 1
         )
         none = distinct.table.selectExpr("node", "node AS root", "copies AS links").where("false")
         classes = link_classes(distinct.table, reduce(DataFrame.union, tallies, none))
@@ -172,7 +175,7 @@ def _partitions(rows: DataFrame) -> int:
 def _compare(pair: pa.Table, axes: np.ndarray, threshold: float, radius: float) -> pa.Table:
     vectors = _matrix(pair["embedding"], len(axes))
     stages = _stages(_unit(vectors) @ axes)
-    squares = np.einsum("ij,ij->i", vectors, vectors)
+    squares, widths = np.einsum("ij,ij->i", vectors, vectors), pair["width"].to_numpy()
     tally = Tally(pair["node"].to_numpy(), pair["copies"].to_numpy())
     tile, low, high = pair["tile"].to_numpy(), pair["low"][0].as_py(), pair["high"][0].as_py()
     places = vectors @ axes[:, : len(_TILING_AXES)] / np.sqrt(squares)[:, None]
@@ -183,7 +186,7 @@ def _compare(pair: pa.Table, axes: np.ndarray, threshold: float, radius: float)
         if len(a):
             cosines = vectors[a] @ vectors[b].T / np.sqrt(np.outer(squares[a], squares[b]))
             linked = (cosines >= threshold) & (((low, i) != (high, j)) | (a[:, None] < b))
-            rows, columns = np.nonzero(linked)
+            rows, columns = np.nonzero(linked & (widths[a, None] == widths[b]))
             tally.add(a[rows], b[columns])
     return tally.table()
 
@@ -206,8 +209,10 @@ def _gaps(left: list[np.ndarray], right: list[np.ndarray], places: np.ndarray) -
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
-    """The vectors, each scaled exactly by a power of two so that no square overflows."""
-    matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, width)
+    """The vectors, filled up with zeros and scaled by powers of two so that no square overflows."""
+    matrix = np.zeros((len(embeddings), width))
+    is_given = np.arange(width) < np.asarray(pc.list_value_length(embeddings))[:, None]
+    matrix[is_given] = pc.list_flatten(embeddings).to_numpy()
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
