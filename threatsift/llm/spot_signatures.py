@@ -39,9 +39,11 @@ COMMON_WORDS = tuple(
 )
 
 _BUCKET = ["signature", "band"]
-_WORD = r"[\p{L}\p{M}\p{N}]"
+_LETTERS = r"\p{L}\p{M}\p{N}"
 # What separates the entries of menus and tables, and so ends a stretch of running text.
-_BREAKS = ("\n", "\t", "|", "•", "·")
+_BREAKS = "\n\t|•·"
+# The group holds a word. It is empty for all the breaks between two words together.
+_TOKEN = f"([{_LETTERS}]+)|[{_BREAKS}][^{_LETTERS}]*"
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -54,6 +56,48 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0")), "")
 
 
+def _indexes(values: Column) -> Column:
+    """0, 1, ... for each value of an array; an empty one gives 0 alone."""
+    return F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)))
+
+
+@dataclass(frozen=True)
+class _Prose:
+    """A text that is split only once, into ``tokens``: its words, and '' for a break.
+
+    The content words are numbered from 0, and ``places`` says where each is among the tokens.
+    Those that follow one another directly form a run; ``starts`` has each run's first number.
+    """
+
+    tokens: Column
+    places: Column
+    starts: Column
+
+    def word(self, number: Column) -> Column:
+        """A content word, or null beyond the last."""
+        return F.get(self.tokens, F.get(self.places, number))
+
+    def before(self, number: Column) -> Column:
+        """The word of any kind before a content word, across a break; '' before the first."""
+        near, far = (F.get(self.tokens, self.places[number] - back) for back in (1, 2))
+        return F.coalesce(F.when(near != "", near), far, F.lit(""))
+
+    def is_anchored(self, number: Column) -> Column:
+        """Whether more than a break lies between a content word and the previous one."""
+        place, previous = self.places[number], F.nvl(F.get(self.places, number - 1), F.lit(-1))
+        return place - previous > F.when(F.get(self.tokens, place - 1) == "", 2).otherwise(1)
+
+    def run_length(self, run: Column) -> Column:
+        """The number of words in a run."""
+        return F.nvl(F.get(self.starts, run + 1), F.size(self.places)) - self.starts[run]
+
+    def run_words(self, run: Column) -> Column:
+        """The words of a run. Inside a lambda, ``slice`` would copy all tokens for each run."""
+        first = self.places[self.starts[run]]
+        places = F.sequence(first, first + self.run_length(run) - 1)
+        return F.transform(places, lambda place: self.tokens[place])
+
+
 @dataclass(frozen=True)
 class SpotSigs:
     """Signatures of an anchor and ``chain`` content words, ``distance`` such words apart.
@@ -83,33 +127,28 @@ class SpotSigs:
         ``stretch`` or more words without an anchor or a break, a chain starts at every word too.
         """
 
-        def of_content(words: Column, places: Column) -> Column:
-            def signature(number: Column) -> Column:
-                steps = range(self.distance - 1, self.chain * self.distance, self.distance)
-                chain = (F.get(words, F.get(places, number + step)) for step in steps)
-                return F.xxhash64(F.coalesce(F.get(words, places[number] - 1), F.lit("")), *chain)
+        def of_content(tokens: Column, places: Column) -> Column:
+            def chains(starts: Column) -> Column:
+                prose = _Prose(tokens, places, starts)
+                return F.concat(self._anchored(prose), self._unanchored(prose))
 
-            def is_anchored(number: Column) -> Column:
-                first_word = (words[0] == "").cast("int")
-                return places[number] > F.nvl(F.get(places, number - 1) + 1, first_word)
+            def starts_a_run(number: Column) -> Column:
+                return (number == 0) | (places[number] > F.get(places, number - 1) + 1)
 
-            numbers = F.sequence(F.lit(0), F.size(places) - 1)
-            spots = let(
-                F.filter(numbers, is_anchored),
-                lambda anchored: F.when(F.size(anchored) > 0, anchored).otherwise(numbers),
-            )
-            chains = F.concat(F.transform(spots, signature), self._unanchored(whole))
-            found = F.sort_array(F.array_distinct(chains))
+            found = let(F.filter(_indexes(places), starts_a_run), chains)
             itself = F.array(F.xxhash64(F.lit("whole text"), whole))
-            return F.when(F.size(places) > 0, found).otherwise(itself)
+            distinct = F.sort_array(F.array_distinct(found))
+            return F.when(F.size(places) > 0, distinct).otherwise(itself)
+
+        def of_tokens(tokens: Column) -> Column:
+            def is_content(place: Column) -> Column:
+                return ~F.get(tokens, place).isin("", *self.anchors)
 
-        def of_words(words: Column) -> Column:
-            places = F.sequence(F.lit(0), F.size(words) - 1)
-            content = F.filter(places, lambda place: ~words[place].isin("", *self.anchors))
-            return let(content, lambda found: of_content(words, found))
+            content = F.filter(_indexes(tokens), is_content)
+            return let(content, lambda places: of_content(tokens, places))
 
         whole = F.nvl(text.cast("string"), F.lit(""))
-        return let(F.split(F.lower(whole), r"[^\p{L}\p{M}\p{N}]+"), of_words)
+        return let(F.regexp_extract_all(F.lower(whole), F.lit(_TOKEN), 1), of_tokens)
 
     def length_partition(self, size: Column) -> Column:
         """A number that differs by at most one for the sizes of two matching sets."""
@@ -132,7 +171,19 @@ class SpotSigs:
         texts = one_row_per_id(docs.select("doc_id", "text"))
         return materialize_scoped(docs.sparkSession, lambda: self._classes(texts))
 
-    def _unanchored(self, text: Column) -> Column:
+    def _anchored(self, prose: _Prose) -> Column:
+        """The chains that follow an anchor or, if there are none, those of all content words."""
+
+        def signature(number: Column) -> Column:
+            steps = range(self.distance - 1, self.chain * self.distance, self.distance)
+            return F.xxhash64(prose.before(number), *(prose.word(number + n) for n in steps))
+
+        def or_all(anchored: Column) -> Column:
+            return F.when(F.size(anchored) > 0, anchored).otherwise(_indexes(prose.places))
+
+        return F.transform(let(F.filter(prose.starts, prose.is_anchored), or_all), signature)
+
+    def _unanchored(self, prose: _Prose) -> Column:
         """The chains that follow each word of the long stretches without an anchor."""
 
         def chains(words: Column) -> Column:
@@ -142,14 +193,8 @@ class SpotSigs:
 
             return F.transform(words, signature)
 
-        pattern = F.lit(f"{_WORD}+|[{''.join(_BREAKS)}]")
-        tokens = F.regexp_extract_all(F.lower(text), pattern, 0)
-        ends = *self.anchors, *_BREAKS
-        marked = F.transform(tokens, lambda token: F.when(token.isin(*ends), "|").otherwise(token))
-        long = F.lit(rf"\|((?: [^ |]++){{{self.stretch},}}+)")
-        stretches = F.regexp_extract_all(F.concat(F.lit("| "), F.array_join(marked, " ")), long, 1)
-        split = F.transform(stretches, lambda stretch: F.split(F.ltrim(stretch), " "))
-        return F.flatten(F.transform(split, chains))
+        long = F.filter(_indexes(prose.starts), lambda run: prose.run_length(run) >= self.stretch)
+        return F.flatten(F.transform(F.transform(long, prose.run_words), chains))
 
     def _classes(self, texts: DataFrame) -> DataFrame:
         signed = texts.select("doc_id", self.signatures(F.col("text")).alias("signatures"))
