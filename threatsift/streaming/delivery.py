@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -68,11 +69,12 @@ def run_connectors(
 def _remembered(runs: list[str], stream: str, number: int) -> set[str]:
     """The runs whose bundles are all in a stream's state when it starts the given batch.
 
-    Of several attempts at a batch, only the last one's state was kept.
+    Every attempt at a batch leaves a run. Of several, the state knows only one, and after a change
+    of checkpoints that need not be the last. So only a batch's sole run counts.
     """
-    last_attempt = {}
+    attempts = defaultdict(list)
     for run in runs:
         writer, _, batch = folders.run_label(run).partition(".")
         if writer == stream and int(batch) < number:
-            last_attempt[batch] = run
-    return set(last_attempt.values())
+            attempts[batch].append(run)
+    return {first for first, *others in attempts.values() if not others}
