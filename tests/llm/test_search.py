@@ -8,13 +8,13 @@ from threatsift.llm.search import Columns, ExactSearch, survivors
 from threatsift.sources.scratch import materialize_counted
 
 
-def plain_search(queries, vectors, k):
+def plain_search(queries, vectors, k, shared_ids=True):
     queries, vectors = as_integers(queries), as_integers(vectors)
     for query_id, query in sorted(queries.items()):
         scores = [
             (-sum(x * y for x, y in zip(query, vector)), vec_id)
             for vec_id, vector in vectors.items()
-            if vec_id != query_id
+            if vec_id != query_id or not shared_ids
         ]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
@@ -22,7 +22,8 @@ def plain_search(queries, vectors, k):
 
 def assert_exact(spark, search, queries, vectors):
     found = search.search(embeddings(spark, queries), embeddings(spark, vectors))
-    assert sorted(map(tuple, found.collect())) == list(plain_search(queries, vectors, search.k))
+    expected = plain_search(queries, vectors, search.k, search.shared_ids)
+    assert sorted(map(tuple, found.collect())) == list(expected)
     return found
 
 
@@ -41,6 +42,12 @@ def test_few_vectors_are_all_found_and_empty_tables_give_nothing(spark):
         assert_exact(spark, ExactSearch(), queries, vectors)
 
 
+def test_a_query_from_elsewhere_finds_the_vector_that_happens_to_have_its_id(spark):
+    probes, rows = [(1, [1.0, 0.0])], [(1, [0.9, 0.1]), (2, [0.1, 0.9])]
+    found = assert_exact(spark, ExactSearch(k=1, shared_ids=False), probes, rows)
+    assert [row.vec_id for row in found.collect()] == [1]
+
+
 def test_scores_that_doubles_cannot_tell_apart_are_ranked_exactly(spark):
     rows = [(vec_id, [2.0**20, vec_id * 7 % 300 / 1024]) for vec_id in range(3_000)]
     assert_exact(spark, ExactSearch(), [(-1, [2.0**20, 1 / 1024])], rows)
@@ -95,7 +102,8 @@ def test_later_waves_report_only_what_beats_the_earlier_ones(spark, monkeypatch)
     reported, search_wave = [], ExactSearch._search_wave
 
     def search_and_count(search, queries, vectors, groups, shards, width):
-        found, count = materialize_counted(search_wave(search, queries, vectors, groups, shards, width))
+        wave = search_wave(search, queries, vectors, groups, shards, width)
+        found, count = materialize_counted(wave)
         reported.append(count / len(shards))
         return found
 

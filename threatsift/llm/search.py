@@ -45,11 +45,14 @@ class ExactSearch:
     ``blocks`` steps, a task holds about ``values_per_tile`` components of either side, and each
     wave multiplies the shards searched by ``growth``. None of these three changes a result.
 
-    Ties go to the smaller ``vec_id``, also among copies and for a zero query. A query never finds
-    the row with its own id, and gets all others if they are fewer than ``k``. Vectors that are
-    null, hold a null or non-finite component, or have no id take no part, and of rows that share an
-    id the greatest vector counts. A shorter vector is filled up with zeros. Other columns are
-    ignored, and an empty table on either side gives no rows. A score beyond 64 bits is an error.
+    With ``shared_ids``, the queries are rows of the searched table, and none finds the row with its
+    own id. Turn it off for queries from elsewhere, whose ids may equal a vector's by chance.
+
+    Ties go to the smaller ``vec_id``, also among copies and for a zero query. A query gets all its
+    candidates if they are fewer than ``k``. Vectors that are null, hold a null or non-finite
+    component, or have no id take no part, and of rows that share an id the greatest vector counts.
+    A shorter vector is filled up with zeros. Other columns are ignored, and an empty table on
+    either side gives no rows. A score beyond 64 bits is an error.
     """
 
     k: int = 10
@@ -57,6 +60,7 @@ class ExactSearch:
     blocks: int = 8
     values_per_tile: int = 1 << 21
     growth: int = 16
+    shared_ids: bool = True
 
     def __post_init__(self) -> None:
         if min(self.k, self.blocks, self.values_per_tile) < 1 or self.growth < 2:
@@ -115,7 +119,7 @@ class ExactSearch:
             return placed.repartition(tasks, "group", "shard").groupBy("group", "shard")
 
         vectors = vectors.where(F.col("shard").between(shards[0], shards[-1]))
-        settings = width, self.scale, self.blocks, self.k
+        settings = width, self.scale, self.blocks, self.k, self.shared_ids
         return (
             in_tiles(queries, "shard", shards)
             .cogroup(in_tiles(vectors, "group", range(groups)))
@@ -132,7 +136,13 @@ class ExactSearch:
 
 
 def _search_tile(
-    queries: pa.Table, vectors: pa.Table, width: int, scale: float, blocks: int, k: int
+    queries: pa.Table,
+    vectors: pa.Table,
+    width: int,
+    scale: float,
+    blocks: int,
+    k: int,
+    shared_ids: bool,
 ) -> pa.Table:
     vectors = vectors.sort_by("vec_id")
     asking, stored = (quantized(side["embedding"], width, scale) for side in (queries, vectors))
@@ -151,7 +161,9 @@ def _search_tile(
         some = columns(queries["vec_id"], asking, rows)
         best = _Best(some, bars[rows], bar_ids[rows], min(k, len(stored)))
         for chunk in chunks:
-            best.offer(chunk, *survivors(some, chunk, best.to_beat(chunk)))
+            query, candidate, rounded = survivors(some, chunk, best.to_beat(chunk))
+            other = (some.ids[query] != chunk.ids[candidate]) | (not shared_ids)
+            best.offer(chunk, query[other], candidate[other], rounded[other])
         tables.append(best.table())
     return pa.concat_tables(tables)
 
@@ -216,11 +228,9 @@ class _Best:
     def offer(
         self, chunk: Columns, query: np.ndarray, candidate: np.ndarray, rounded: np.ndarray
     ) -> None:
-        other = self._queries.ids[query] != chunk.ids[candidate]
-        query, candidate = query[other], candidate[other]
         # A sum that fits comes out right even if its terms overflow.
         exact = np.einsum("pd,pd->p", self._queries.values[query], chunk.values[candidate])
-        if (np.abs(rounded[other] - exact) > 2.0**63).any():
+        if (np.abs(rounded - exact) > 2.0**63).any():
             raise OverflowError("A score does not fit 64 bits; choose a smaller scale")
 
         count, k = self._scores.shape
