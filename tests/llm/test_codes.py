@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.vector_tables import ODD_VECTORS, as_integers, embeddings, vectors_with_copies
-from threatsift.llm.codes import ProductQuantizer, nearest, shortlist
+from threatsift.llm.codes import Compressed, ProductQuantizer, nearest, shortlist
 from threatsift.llm.hilbert import hilbert_keys
 
 
@@ -102,6 +102,16 @@ def test_further_vectors_get_the_nearest_entries_of_unchanged_codebooks(spark):
     assert quantizer.encode(embeddings(spark, []), np.array(books)).codes.count() == 0
 
 
+def test_saved_codes_come_back_with_their_own_codebooks(spark, tmp_path):
+    for rows, scale in [(vectors_with_copies(20), 100), ([], 7)]:
+        saved = ProductQuantizer(entries=8, rounds=1, scale=scale).compress(embeddings(spark, rows))
+        saved.save(str(tmp_path))
+        loaded = Compressed.load(spark, str(tmp_path))
+        assert np.array_equal(loaded.codebooks, saved.codebooks)
+        assert (loaded.count, loaded.scale) == (len(as_integers(rows)), scale)
+        assert corpus.by_id(loaded.codes, "vec_id") == corpus.by_id(saved.codes, "vec_id")
+
+
 @pytest.mark.parametrize("shape", [(4, 2, 1), (2, 2, 4), (4, 0, 2)])
 def test_codebooks_that_do_not_fit_are_refused(spark, shape):
     with pytest.raises(ValueError, match="cannot encode"):

@@ -18,15 +18,17 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.llm.arrays import ByteStrings, binary_array, list_array, offsets_of, ranges, runs
 from threatsift.llm.hilbert import hilbert_keys
 from threatsift.llm.vectors import SCALE, in_slices, quantized, usable
+from threatsift.sources import folders
 from threatsift.sources.scratch import materialize
 
 _BLOCKS = "part int, low binary, high binary, sums binary, ids binary, points binary"
+_CODEBOOKS = "shape array<int>, components array<long>, count long, scale double"
 _VALUES_AT_ONCE = 1 << 20
 _KEY_BITS = 64
 
@@ -36,11 +38,32 @@ class Compressed:
     """``codebooks`` by part, entry and position, and the ``codes`` of ``count`` vectors.
 
     A row of ``codes`` has ``vec_id``, the ``entries`` of its parts, and their squared ``error``.
+    Codebooks and errors are in integers: the vectors' components times ``scale``.
     """
 
     codebooks: np.ndarray
     codes: DataFrame
     count: int
+    scale: float
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Compressed:
+        """What was saved last in a folder."""
+        path = folders.current(spark, folder)
+        shape, components, count, scale = spark.read.parquet(f"{path}/codebooks").first()
+        codebooks = np.array(components, np.int64).reshape(shape)
+        return cls(codebooks, spark.read.parquet(f"{path}/codes"), count, scale)
+
+    def save(self, folder: str) -> None:
+        """Publish codes and codebooks in one step, so that no reader gets one without the other."""
+        spark, books = self.codes.sparkSession, self.codebooks
+        described = list(books.shape), books.ravel().tolist(), self.count, float(self.scale)
+
+        def write(path: str) -> None:
+            self.codes.write.parquet(f"{path}/codes")
+            spark.createDataFrame([described], _CODEBOOKS).write.parquet(f"{path}/codebooks")
+
+        folders.publish(spark, folder, write)
 
     def digest(self) -> str:
         """The SHA-256 of all components of the codebooks, in decimal and joined by commas."""
@@ -98,7 +121,7 @@ class ProductQuantizer:
         books, blocks = layout.cut(first).transpose(1, 0, 2), materialize(_blocks(vectors, layout))
         for _ in range(self.rounds if count else 0):
             books = _improved(blocks, layout, books)
-        return Compressed(books, _codes(blocks, layout, books), count)
+        return Compressed(books, _codes(blocks, layout, books), count, self.scale)
 
     def encode(self, embeddings: DataFrame, codebooks: np.ndarray) -> Compressed:
         """Encode further rows with the ``codebooks`` of an earlier :meth:`compress` at this scale.
@@ -114,7 +137,8 @@ class ProductQuantizer:
                 f" of {layout.width} components"
             )
         layout = replace(layout, width=width)
-        return Compressed(codebooks, _codes(_blocks(vectors, layout), layout, codebooks), count)
+        codes = _codes(_blocks(vectors, layout), layout, codebooks)
+        return Compressed(codebooks, codes, count, self.scale)
 
     def _measure(self, vectors: DataFrame) -> tuple[_Layout, int]:
         """The layout that holds all the vectors, and their number."""
