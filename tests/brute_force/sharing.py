@@ -167,11 +167,12 @@ def _handles(connector):
     return {entry.strip().removeprefix("@").lower() for entry in entries} - {""}
 
 
-def deliveries(world, rows):
+def deliveries(world, rows, clock="ts"):
     for connector in world.table("connectors"):
         handles, cursor = _handles(connector), connector["last_run"]
         for row in rows:
-            if row["channel"].lower() in handles and (not cursor or row["ts"].timestamp() > cursor):
+            is_due = not cursor or row[clock].timestamp() > cursor
+            if is_due and row["channel"].lower() in handles:
                 yield _as_indicator(row) | dict(
                     connector_id=connector["connector_id"],
                     channel=row["channel"].lower(),
@@ -196,6 +197,16 @@ def connector_handover(world):
     return sent.values()
 
 
+def connector_catch_up(world):
+    sent = {}
+    for clock in ("ts", "fetched_at"):
+        for row in deliveries(world, world.latest, clock):
+            key = pick(row, "connector_id", "channel_id", "message_id")
+            content = pick(row, "channel", "description", "valid_from")
+            sent.setdefault(tuple(key.values()), key | content | {"caught_up": clock != "ts"})
+    return sent.values()
+
+
 def connector_backlog(world):
     due = group(connector_poll(world), lambda row: (row["connector_id"], row["channel"]))
     for connector in world.table("connectors"):

@@ -39,13 +39,19 @@ class Site:
     def watch(self):
         delivery.run_connectors(self.stream(), self.settings, str(self.output))
 
-    def poll(self):
+    def poll(self, hours=0):
         fetches = read_messages(self.spark, str(self.arrivals))
         state, outbox = f"{self.output}/cursors", f"{self.output}/outbox"
-        connector.run_poll(fetches, self.settings, state, START, outbox)
+        connector.run_poll(fetches, self.settings, state, START + timedelta(hours=hours), outbox)
 
-    def set_checkpoint_aside(self):
-        self.checkpoint.rename(self.output.parent / "former checkpoint")
+    def catch_up(self, hours, **options):
+        fetches, now = read_messages(self.spark, str(self.arrivals)), START + timedelta(hours=hours)
+        state, outbox = f"{self.output}/fetch_cursors", f"{self.output}/outbox"
+        added = connector.run_catch_up(fetches, self.settings, state, now, outbox, **options)
+        return sorted((row["message_id"], row["description"]) for row in rows_of(added))
+
+    def set_checkpoint_aside(self, name="former checkpoint"):
+        return self.checkpoint.rename(self.output.parent / name)
 
     def log(self):
         rows = rows_of(connector.delivery_log(self.spark, f"{self.output}/outbox"))
@@ -55,6 +61,11 @@ class Site:
         return [row["message_id"] for row in self.log()]
 
 
+def forget_loaded_state(spark):
+    """As after a restart, the next stream has to read its state from the checkpoint."""
+    spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+
+
 @pytest.fixture
 def site(spark, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "1"})
@@ -109,6 +120,56 @@ def test_a_checkpoint_from_a_backup_may_cut_its_batches_differently(site, tmp_pa
     assert site.sent() == [1, 2, 3, 4]
 
 
+def test_a_checkpoint_that_returns_after_its_backup_ran_repeats_nothing(site, tmp_path):
+    site.arrive(1)
+    site.watch()
+    shutil.copytree(site.checkpoint, tmp_path / "backup")
+    site.arrive(2)
+    site.watch()
+    original = site.set_checkpoint_aside()
+    shutil.copytree(tmp_path / "backup", site.checkpoint)
+    site.arrive(3)
+    site.watch()
+    # The original has a batch of the same number, but its state never saw message 3.
+    site.set_checkpoint_aside("continued backup")
+    shutil.copytree(original, site.checkpoint)
+    forget_loaded_state(site.spark)
+    site.arrive(4)
+    site.watch()
+    assert site.sent() == [1, 2, 3, 4]
+
+
+def test_catching_up_sends_late_arrivals_and_edits_once(site):
+    site.arrive(1, 2, 3)
+    site.poll(hours=1)
+    site.arrive(2, 4, fetched=2)
+    site.arrive(1, text="edited", fetched=2)
+    site.poll(hours=3)
+    assert site.sent() == [1, 2, 3]
+    assert site.catch_up(hours=4) == [(1, "edited"), (4, "hack")]
+
+    # Both were fetched before that run, but only the second within its settle time.
+    site.arrive(5, fetched=3)
+    site.arrive(6, fetched=3.5)
+    assert site.catch_up(hours=4.25) == [(6, "hack")]
+    assert site.catch_up(hours=9) == []
+    with pytest.raises(ValueError, match="must not be negative"):
+        site.catch_up(hours=9, settle_time=timedelta(seconds=-1))
+
+
+def test_catching_up_bounds_every_scan_by_fetch_time(site, written_plans):
+    site.arrive(1, 2)
+    site.arrive(3, 4, fetched=5)
+    site.arrive(4, fetched=6, channel="renamed")
+    cursor = int((START + timedelta(hours=1)).timestamp())
+    polled = site.settings.selectExpr("* EXCEPT (last_run)", f"{cursor}L AS last_run")
+    fetches = read_messages(site.spark, str(site.arrivals))
+    due = connectors.latest_subscribed(fetches, polled, "text", clock="fetched_at")
+    pushed = re.findall(r"/arrivals]\n(.*)", "".join([*written_plans, plan_of(due)]))
+    assert ["GreaterThan(fetched_at," in filters for filters in pushed] == [True, True]
+    assert [row["message_id"] for row in rows_of(due)] == [3]
+
+
 def test_other_streams_refuse_the_output_of_another_checkpoint(site):
     site.arrive(1)
     before = trackers.track_channel_progress(site.stream(), str(site.output))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,6 +140,19 @@ def _poll(inputs: Inputs, options: Options) -> DataFrame:
     )
 
 
+def _catch_up(inputs: Inputs, options: Options) -> DataFrame:
+    """Send the late arrivals and the edits that polls passed over."""
+    return connector.run_catch_up(
+        inputs.table("raw_messages"),
+        inputs.table("connectors"),
+        f"{options.output}/fetch_cursors",
+        utc_now(),
+        f"{options.output}/outbox",
+        _producer(options),
+        timedelta(minutes=options.settle_minutes),
+    )
+
+
 def _watch(inputs: Inputs, options: Options) -> DataFrame:
     """Run the connectors on message files as they arrive."""
     arriving = runner.stream_messages(inputs.spark, options.arrivals, options.format)
@@ -213,6 +227,12 @@ def _parser() -> argparse.ArgumentParser:
     command("workflow", _workflow, crawling, scoring, publishing)
     command("ingest", _ingest).add_argument("lines", help="folder or glob of JSON-lines files")
     command("poll", _poll, publishing)
+    command("catch-up", _catch_up, publishing).add_argument(
+        "--settle-minutes",
+        type=float,
+        default=connector.SETTLE_TIME / timedelta(minutes=1),
+        help="the longest that a fetch takes to appear in the archive",
+    )
     watching = command("watch", _watch, publishing, streaming)
     watching.add_argument("arrivals", help="folder in which message files arrive")
     watching.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])

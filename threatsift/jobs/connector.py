@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from threatsift.functions.times import as_utc
 from threatsift.operators import connectors
 from threatsift.operators.connectors import PLACEHOLDER_PATTERN
-from threatsift.operators.messages import MESSAGE_KEY, latest_fetch
+from threatsift.operators.messages import MESSAGE_KEY, Clock, latest_fetch
 from threatsift.operators.stix import Producer
 from threatsift.sources import folders
 from threatsift.sources.output_tables import AppendTable, KeyedTable, publish_table
 
+SETTLE_TIME = timedelta(hours=1)
+
 _OUTBOX_SCHEMA = """
     connector_id long, channel_id long, message_id long, channel string, name string,
     description string, valid_from timestamp, confidence int, indicator_id string,
@@ -48,11 +50,15 @@ def run_poll(
     run_time: datetime,
     outbox_dir: str,
     producer: Producer = Producer(),
+    clock: Clock = "ts",
 ) -> DataFrame:
     """Run every connector in ``settings`` once, and return the rows added to the outbox.
 
     A saved cursor takes the place of the ``last_run`` in the settings. Cursors move only after
     the bundles are written, and the outbox refuses repeats, so a stop at any point is harmless.
+
+    By the default ``clock``, a message that was posted before the cursor is never sent, however
+    late it arrives or is edited. :func:`run_catch_up` sends those.
     """
     spark = fetches.sparkSession
     state = cursors(spark, state_dir)
@@ -60,7 +66,8 @@ def run_poll(
     current = settings.join(saved, "connector_id", "left").withColumn(
         "last_run", F.expr("nvl(saved_run, last_run)")
     )
-    due = connectors.deliveries(connectors.latest_subscribed(fetches, current, "text"), current)
+    latest = connectors.latest_subscribed(fetches, current, "text", clock=clock)
+    due = connectors.deliveries(latest, current, clock)
     added = outbox(spark, outbox_dir).append_missing(connectors.message_bundles(due, producer))
     state.upsert(
         settings.selectExpr("connector_id", f"{int(as_utc(run_time).timestamp())}L AS last_run")
@@ -68,6 +75,28 @@ def run_poll(
     return added
 
 
+def run_catch_up(
+    fetches: DataFrame,
+    settings: DataFrame,
+    state_dir: str,
+    run_time: datetime,
+    outbox_dir: str,
+    producer: Producer = Producer(),
+    settle_time: timedelta = SETTLE_TIME,
+) -> DataFrame:
+    """Send the late arrivals and the edits that polls pass over, and return the added rows.
+
+    Whatever was fetched after the cursor is due, whenever it was posted, unless the outbox has that
+    version already. The cursors need a ``state_dir`` apart from that of the polls, so that the
+    first run goes back to the settings' ``last_run``. They stay behind ``run_time`` by
+    ``settle_time``: the longest that a fetch may take to appear in the archive.
+    """
+    if settle_time < timedelta(0):
+        raise ValueError("The settle time must not be negative")
+    settled = as_utc(run_time) - settle_time
+    return run_poll(fetches, settings, state_dir, settled, outbox_dir, producer, "fetched_at")
+
+
 def run_backfill(
     fetches: DataFrame,
     output_dir: str,

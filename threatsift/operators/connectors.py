@@ -12,6 +12,7 @@ from threatsift.functions.text import strip
 from threatsift.operators.messages import (
     FETCH_KEY,
     MESSAGE_KEY,
+    Clock,
     handle,
     latest_fetch,
     messages_since,
@@ -41,7 +42,7 @@ def subscriptions(connectors: DataFrame) -> DataFrame:
     )
 
 
-def after_cursors(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
+def after_cursors(fetches: DataFrame, connectors: DataFrame, clock: Clock = "ts") -> DataFrame:
     """The fetches that are newer than the cursor of some connector that lists their channel.
 
     The earliest cursor is a literal in the scan, so old row groups are skipped. Older messages are
@@ -58,12 +59,15 @@ def after_cursors(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
     whole = named.join(cursors.where("since IS NULL"), "handle")
     if seen["earliest"] is None:
         return whole.drop("handle", "since")
-    recent = messages_since(named, seen["earliest"])
-    new = messages_since(recent.join(cursors.where("since IS NOT NULL"), "handle"), F.col("since"))
+    recent = messages_since(named, seen["earliest"], clock)
+    with_cursor = recent.join(cursors.where("since IS NOT NULL"), "handle")
+    new = messages_since(with_cursor, F.col("since"), clock)
     return (new.union(whole) if seen["unread"] else new).drop("handle", "since")
 
 
-def latest_subscribed(fetches: DataFrame, connectors: DataFrame, *columns: str) -> DataFrame:
+def latest_subscribed(
+    fetches: DataFrame, connectors: DataFrame, *columns: str, clock: Clock = "ts"
+) -> DataFrame:
     """The latest fetches that a connector could be due, with these further columns.
 
     A later fetch may have another time or handle, so neither can guide the search for it. But it
@@ -71,7 +75,7 @@ def latest_subscribed(fetches: DataFrame, connectors: DataFrame, *columns: str)
     only the key columns, so the cost of a poll follows what has arrived and not the history.
     """
     new = KeySet(
-        latest_fetch(after_cursors(fetches, connectors), "channel", "ts", *columns),
+        latest_fetch(after_cursors(fetches, connectors, clock), "channel", "ts", *columns),
         MESSAGE_KEY,
         first_fetched=F.unix_micros(F.min("fetched_at")),
     )
@@ -97,9 +101,9 @@ def backlog(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
     )
 
 
-def deliveries(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
+def deliveries(fetches: DataFrame, connectors: DataFrame, clock: Clock = "ts") -> DataFrame:
     """Each fetch for every connector that is due it. Equal versions have the same ``bundle_id``."""
-    due = _due(fetches, connectors).selectExpr(
+    due = _due(fetches, connectors, clock).selectExpr(
         "connector_id", "confidence", *MESSAGE_KEY, "handle AS channel", "ts", "text", "fetched_at"
     )
     content = F.expr("to_json(struct(unix_micros(ts), channel, text))")
@@ -170,6 +174,6 @@ def message_bundles(
     )
 
 
-def _due(fetches: DataFrame, connectors: DataFrame) -> DataFrame:
+def _due(fetches: DataFrame, connectors: DataFrame, clock: Clock = "ts") -> DataFrame:
     subscribed = fetches.select("*", handle()).join(subscriptions(connectors), "handle")
-    return messages_since(subscribed, F.col("last_run"))
+    return messages_since(subscribed, F.col("last_run"), clock)

@@ -5,6 +5,8 @@ A message is a ``(channel_id, message_id)``. It may have been fetched many times
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ LIST_COLUMNS = ("urls", "ip_addresses", "hashes")
 
 MAX_LONG_HISTORIES = 1_000_000
 
+# The time that a cursor is held against: when a message was posted, or when it was fetched.
+Clock = Literal["ts", "fetched_at"]
+
 
 def handle() -> Column:
     """The lowercased handle, by which links and mentions find a channel."""
@@ -122,10 +127,12 @@ class DepthLimit:
         return bounded.where("(ts < oldest_ts) IS NOT TRUE").drop("oldest_ts")
 
 
-def messages_since(messages: DataFrame, cursor: Column | int | None) -> DataFrame:
-    """The messages posted strictly after a cursor in epoch seconds; all if it is null or 0."""
+def messages_since(
+    messages: DataFrame, cursor: Column | int | None, clock: Clock = "ts"
+) -> DataFrame:
+    """The messages strictly after a cursor in epoch seconds; all if it is null or 0."""
     seconds = F.nullif(F.lit(cursor).cast("long"), F.lit(0))
-    return messages.where(seconds.isNull() | (F.col("ts") > F.timestamp_seconds(seconds)))
+    return messages.where(seconds.isNull() | (F.col(clock) > F.timestamp_seconds(seconds)))
 
 
 def to_base_columns(fetches: DataFrame) -> DataFrame:

@@ -112,6 +112,19 @@ def connector_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def connector_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a poll with the late arrivals and edits that it passed over, and mark those."""
+    inputs = Inputs(spark, data_dir)
+    folder, settings = inputs.output("connectors"), inputs.table("connectors")
+    fetches, outbox = inputs.table("raw_messages"), f"{folder}/outbox"
+    connector.run_poll(fetches, settings, f"{folder}/cursors", utc_now(), outbox)
+    connector.run_catch_up(fetches, settings, f"{folder}/fetch_cursors", utc_now(), outbox)
+    return connector.delivery_log(spark, outbox).selectExpr(
+        *("connector_id", "channel_id", "message_id", "channel", "description", "valid_from"),
+        "run > 1 AS caught_up",
+    )
+
+
 def upsert_known_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exported indicators into the platform's store, and return it with each outcome."""
     inputs = Inputs(spark, data_dir)
