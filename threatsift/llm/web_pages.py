@@ -13,9 +13,16 @@ MAX_BODY_BYTES = 256 << 20
 
 # What follows an element's name. A word boundary would take <style-guide> for <style>.
 _NAME_END = r"(?=[\s/>])"
-_HIDDEN = re.compile(
+_PLAIN_VALUES = r"""(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["'])))*+"""
+_QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')(?=\s|/?>)"""
+# Where "<" starts no markup: in a title, a text area, or a quoted attribute value.
+_LITERAL = (
+    rf"(?P<box>title|textarea){_NAME_END}(?:[^<]++|<(?!/?(?P=box){_NAME_END}))*+(?=</)"
+    rf"|[a-z]{_PLAIN_VALUES}(?:{_QUOTED_VALUE}{_PLAIN_VALUES})++"
+)
+_HIDDEN_OR_LITERAL = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(script|style|template){_NAME_END}"
-    rf"(?:[^<>]*/>|.*?(?:</\1{_NAME_END}[^<>]*>|\Z)))",
+    rf"(?:[^<>]*/>|.*?(?:</\1{_NAME_END}[^<>]*>|\Z))|(?P<literal>{_LITERAL}))",
     re.IGNORECASE | re.DOTALL,
 )
 _TITLE = re.compile(rf"<title{_NAME_END}[^<>]*>([^<]*)", re.IGNORECASE)
@@ -61,7 +68,7 @@ def read_page(
     if "html" not in kind:
         return {"links": [], "text": content}
 
-    visible = _HIDDEN.sub("", content).replace("\n", " ")
+    visible = _HIDDEN_OR_LITERAL.sub(_hide_or_escape, content).replace("\n", " ")
     title = _TITLE.search(visible)
     lines = _unescape(_TAG.sub("", _BLOCK.sub("\n", visible))).split("\n")
     return {
@@ -71,6 +78,10 @@ def read_page(
     }
 
 
+def _hide_or_escape(found: re.Match) -> str:
+    return f"<{found['literal'].replace('<', '&lt;')}" if found["literal"] else ""
+
+
 def _unescape(markup: str) -> str:
     """Eight digits are beyond Unicode already, and Python refuses to convert thousands."""
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", markup))
@@ -108,7 +119,10 @@ def _inflate(body: bytes, window_bits: int, max_bytes: int) -> bytes:
 
 
 def _join_chunks(body: bytes) -> bytes:
-    """Crawlers often join the chunks and keep the header; such a body is returned as it is."""
+    """Crawlers often join the chunks and keep the header; such a body is returned as it is.
+
+    A size line that ends as HTTP demands, followed by too few bytes, is a chunk that was cut.
+    """
     chunks, position = [], 0
     while head := _CHUNK.match(body, position):
         position = min(head.end() + int(head[1], 16), len(body))
@@ -116,7 +130,8 @@ def _join_chunks(body: bytes) -> bytes:
             if _TRAILERS.fullmatch(body, position):
                 return b"".join(chunks)
             break
-        if not body.startswith((b"\r\n", b"\n"), position):
+        is_cut = head[0].endswith(b"\r\n") and body[position : position + 2] in (b"", b"\r")
+        if not is_cut and not body.startswith((b"\r\n", b"\n"), position):
             break
         chunks.append(body[head.end() : position])
     if chunks:
