@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import sharing
 from tests.odd_rows import START, fetch
-from tests.support import assert_same_rows, plan_of, rows_of, table_of, write_table
+from tests.support import assert_same_rows, plan_of, rows_of, table_of, write_table, write_tables
+from threatsift import cli
 from threatsift.jobs import connector
 from threatsift.operators import connectors
 from threatsift.sources.tables import read_messages
@@ -157,6 +158,18 @@ def test_catching_up_sends_late_arrivals_and_edits_once(site):
         site.catch_up(hours=9, settle_time=timedelta(seconds=-1))
 
 
+def test_the_command_line_catches_up_after_a_poll(site, tmp_path):
+    cursor = int((START + timedelta(hours=1)).timestamp())
+    data = write_tables(
+        tmp_path,
+        raw_messages=[fetch(1, 1), fetch(1, 2, fetched=3), fetch(1, 3, minutes=90, fetched=2)],
+        connectors=[dict(connector_id=1, channels="channel_1", last_run=cursor)],
+    )
+    for job in ("poll", "catch-up"):
+        cli.main([job, "--data", data, "--output", str(site.output)], site.spark)
+    assert site.sent() == [3, 2]
+
+
 def test_catching_up_bounds_every_scan_by_fetch_time(site, written_plans):
     site.arrive(1, 2)
     site.arrive(3, 4, fetched=5)
