@@ -1,5 +1,5 @@
 import random
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 import regex
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from threatsift.llm.spot_signatures import SpotSigs, fingerprint, likeness
+from threatsift.operators.groups import HotKeys
 
 
 def signatures_of(text, spot):
@@ -47,6 +48,45 @@ def test_a_crowd_of_near_copies_is_compared_through_salted_joins(spark, salted_j
     assert salted_joins >= {"signature", "band", "a", "b"}
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_pages_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch, with_template):
+    # Made-up pages that each match their bare template, but not one another.
+    template = " ".join(f"the fixed{number} w x y" for number in range(40))
+    texts = {i: template + "".join(f" the own{i}n{n} w x y" for n in range(10)) for i in range(60)}
+    texts |= {60: template} if with_template else {}
+    compared, of = [], HotKeys.of
+
+    def note_pairs(rows, total, *keys):
+        compared.append(total if keys == ("a", "b") else 0)
+        return of(rows, total, *keys)
+
+    monkeypatch.setattr(HotKeys, "of", note_pairs)
+    found = corpus.by_id(SpotSigs().classes(corpus.documents(spark, texts)))
+    assert [found[i]["component_id"] for i in texts] == [0 if with_template else i for i in texts]
+    assert sum(compared) == (60 if with_template else 0)
+
+
+class ListedSigs(SpotSigs):
+    """Reads the signatures from the text, so that a test decides their order."""
+
+    def signatures(self, text):
+        return F.from_json(text, "array<long>")
+
+
+@pytest.mark.parametrize("percent", [10, 75, 100])
+def test_narrow_matches_are_found_if_they_share_only_their_last_signatures(spark, percent):
+    shapes = product([1, 2, 3, 6, 7, 18, 19, 24, 25, 54], [0, 1, 2, 6, 8, 9, 18], [0, 1, 2, 9])
+    sets = {}
+    for number, (both, *own) in enumerate(shapes):
+        for side in (0, 1):
+            values = [*range(20 * side, 20 * side + own[side]), *range(40, 40 + both)]
+            sets[2 * number + side] = {100 * number + value for value in values}
+    texts = {doc_id: str(sorted(values)) for doc_id, values in sets.items()}
+    found = corpus.by_id(ListedSigs(percent=percent).classes(corpus.documents(spark, texts)))
+    expected = corpus.classes_of(sets, corpus.similar_pairs(sets, percent))
+    assert {i: row["component_id"] for i, row in found.items()} == {i: expected[i][0] for i in sets}
+
+
 def test_menus_around_an_article_barely_change_its_signatures(spark):
     rng, spot = random.Random(0), SpotSigs()
     article, other = corpus.prose(rng, 200), corpus.prose(rng, 200)

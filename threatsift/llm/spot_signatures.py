@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.llm.expressions import let
-from threatsift.llm.tables import one_row_per_id, with_group_facts
+from threatsift.llm.tables import one_row_per_id
 from threatsift.operators.graph import connected_components
 from threatsift.operators.groups import Groups, HotKeys
 from threatsift.operators.ordering import top_per_group
@@ -39,6 +39,8 @@ COMMON_WORDS = tuple(
 )
 
 _BUCKET = ["signature", "band"]
+# A head's margin is one part in so many of the overlap needed. No result depends on it.
+_MARGIN_PARTS = 6
 _LETTERS = r"\p{L}\p{M}\p{N}"
 # What separates the entries of menus and tables, and so ends a stretch of running text.
 _BREAKS = "\n\t|•·"
@@ -198,76 +200,150 @@ class SpotSigs:
 
     def _classes(self, texts: DataFrame) -> DataFrame:
         signed = texts.select("doc_id", self.signatures(F.col("text")).alias("signatures"))
+        digest = "struct(xxhash64(0, signatures), xxhash64(1, signatures)) AS digest"
         signed, total = materialize_observed(
-            signed.withColumn("digest", F.unhex(F.md5(fingerprint(F.col("signatures"))))),
+            signed.selectExpr("*", "size(signatures) AS size", digest),
             docs=F.count("*"),
-            entries=F.expr("nvl(sum(size(signatures)), 0)"),
+            entries=F.expr("nvl(sum(size), 0)"),
         )
         facts = F.min("doc_id").alias("node"), F.count("*").alias("copies")
         distinct = Groups(signed.groupBy("digest").agg(*facts), ["digest"], "copies", total["docs"])
-        sets = signed.selectExpr("doc_id AS node", "signatures")
-        sets = materialize(sets.join(distinct.table, "node", "left_semi"))
-        components = self._components(sets, self._index(sets, total["entries"]))
-        members = signed.selectExpr("doc_id", "digest", "size(signatures) AS n_signatures")
+        sets = signed.selectExpr("doc_id AS node", "size", "signatures")
+        hopeful = self._hopeful(sets, total["entries"]).join(distinct.table, "node", "left_semi")
+        sets, kept = materialize_observed(
+            sets.join(materialize(hopeful), "node", "left_semi"),
+            entries=F.expr("nvl(sum(size), 0)"),
+        )
+        components = self._components(sets.drop("size"), self._index(sets, kept["entries"]))
+        members = signed.selectExpr("doc_id", "digest", "size AS n_signatures")
         classes = distinct.table.join(components, "node", "left")
         return distinct.hand_out(members, classes, ["node", "component"]).selectExpr(
             "doc_id", "n_signatures", "nvl(component, node) AS component_id"
         )
 
+    def _hopeful(self, sets: DataFrame, entries: int) -> DataFrame:
+        """Each ``node`` that may have a match, judged by only the heads of the sorted sets.
+
+        A head holds as many signatures as a match may lack, and a margin. So the smallest that two
+        matching sets share, as many as the lesser margin, lie in both heads.
+        """
+
+        def overlap(size: str) -> str:
+            """The least that a set shares with a match, and so the least size of that match."""
+            return f"ceil({self.percent}L * {size} / 100)"
+
+        def margin(size: str) -> str:
+            return f"ceil({overlap(size)} / {_MARGIN_PARTS})"
+
+        head = f"slice(signatures, 1, int(size - {overlap('size')} + {margin('size')}))"
+        shared = _shared(sets.withColumn("signatures", F.expr(head)), entries)
+        counted = shared.groupBy("node", "size").count()
+        return counted.where(f"count >= {margin(overlap('size'))}").select("node")
+
     def _index(self, sets: DataFrame, entries: int) -> DataFrame:
         """Buckets by signature and two adjacent length partitions; matching sets share one.
 
         A set is listed only under its rarest signatures: once too few are left, it cannot match.
+        Those left also give its ``reach``, the size of the largest set that it can match without
+        sharing a rarer signature (the positional filter of Xiao et al., WWW 2008).
         """
-        listed = sets.selectExpr(
-            "node", "size(signatures) AS size", "explode(signatures) AS signature"
-        )
-        counted = with_group_facts(listed, entries, ["signature"], "sets").where("sets > 1")
         left = "row_number() OVER (PARTITION BY node ORDER BY sets DESC, signature)"
-        rarest = counted.withColumn("left", F.expr(left))
+        rarest = _shared(sets, entries).withColumn("left", F.expr(left))
         own = self.length_partition(F.col("size"))
+        reach = F.expr(f"{100 + self.percent}L * left DIV {self.percent} - size AS reach")
         return rarest.where(f"100L * left >= {self.percent}L * size").select(
-            "node", "signature", F.explode(F.array(own, own + 1)).alias("band")
+            "node", "size", reach, "signature", F.explode(F.array(own, own + 1)).alias("band")
         )
 
     def _components(self, sets: DataFrame, index: DataFrame) -> DataFrame:
         """Connect the matching sets, without comparing two that are connected already.
 
-        In each pass, every bucket picks pivots from outside its largest component, compares them
-        with its members of other components, and lets them go. A group of near-copies therefore
-        takes a few comparisons per member. Each pass picks eight times as many pivots.
+        In each pass, every bucket picks pivots inside and outside its largest component, compares
+        them with its members of other components, and lets them go. Those that reach furthest for
+        their size go first, as they match the most. A group of near-copies therefore takes a few
+        comparisons per member. Each pass picks eight times as many pivots.
         """
-        links = sets.selectExpr("node AS a", "node AS b").where("false")
-        components = links.toDF("node", "component")
+        components = sets.selectExpr("node", "node AS component").where("false")
+        order = [F.expr("size / reach"), F.xxhash64("node"), "node"]
         for passes in count():
             placed = index.join(components, "node", "left")
             members, total = materialize_counted(
                 placed.withColumn("component", F.nvl("component", "node"))
             )
-            sizes = members.groupBy(*_BUCKET, "component").count().groupBy(*_BUCKET)
-            facts = "max(struct(count, component)).component AS largest", "sum(count) AS members"
-            divided = sizes.agg(*map(F.expr, facts), F.count("*").alias("parts")).where("parts > 1")
-            buckets = Groups(divided, _BUCKET, "members", total)
+            buckets = self._open_buckets(members, total)
             if buckets.table.isEmpty():
                 return components
-            members = materialize(buckets.hand_out(members, buckets.table, ["largest"]))
-            outsiders, order = members.where("component != largest"), [F.xxhash64("node"), "node"]
+            members = materialize(
+                buckets.hot.join(members, buckets.table, _BUCKET)
+                .where("reach >= least_size AND size <= most_reach")
+                .selectExpr(*members.columns, "component = largest AS is_inside")
+            )
+            sides = [*_BUCKET, "is_inside"]
             pivots = materialize(
-                top_per_group(outsiders, _BUCKET, order, 8**passes, "place", salt_by="node")
+                top_per_group(members, sides, order, 8**passes, "place", salt_by="node")
             )
-            guests = pivots.selectExpr(*_BUCKET, "node AS guest", "component AS guest_component")
+            guests = pivots.selectExpr(*_BUCKET, "struct(node, size, reach, component) AS guest")
             found = self._matching(sets, buckets.hot.join(members, guests, _BUCKET))
-            links = components.toDF("a", "b").union(found)
-            components = materialize(connected_components(links, edges_per_task=0))
-            index = members.select("node", *_BUCKET).join(pivots, ["node", *_BUCKET], "left_anti")
+            components = _merged(components, found)
+            index = members.select(index.columns).join(pivots, ["node", *_BUCKET], "left_anti")
+
+    def _open_buckets(self, members: DataFrame, total: int) -> Groups:
+        """The buckets in which two components may still be joined.
+
+        The smaller set of a match reaches its own size, so each member needs a partner like that,
+        and ``least_size`` and ``most_reach`` are theirs. Two sets of the lower length partition
+        meet in the band below as well, so they alone keep no bucket open.
+        """
+        parts = members.groupBy(*_BUCKET, "component").agg(
+            F.expr("count(*) AS members"),
+            F.expr("max(size) AS most_size"),
+            F.expr("min(size) FILTER (WHERE reach >= size) AS least_size"),
+            F.expr("max(reach) FILTER (WHERE reach >= size) AS most_reach"),
+        )
+        buckets = parts.groupBy(*_BUCKET).agg(
+            F.expr("max(struct(members, component)).component AS largest"),
+            F.expr("count(*) AS parts"),
+            F.expr("sum(members) AS members"),
+            F.expr("max(most_size) AS most_size"),
+            F.expr("min(least_size) AS least_size"),
+            F.expr("max(most_reach) AS most_reach"),
+        )
+        divided = buckets.where("parts > 1 AND least_size IS NOT NULL")
+        needed = divided.where(self.length_partition(F.col("most_size")) == F.col("band"))
+        return Groups(needed, _BUCKET, "members", total)
 
     def _matching(self, sets: DataFrame, meetings: DataFrame) -> DataFrame:
+        """The components ``a`` and ``b`` of each member and guest that match."""
         pairs, total = materialize_counted(
-            meetings.where("component != guest_component")
-            .selectExpr("least(node, guest) AS a", "greatest(node, guest) AS b")
+            meetings.where("component != guest.component")
+            .where("size <= guest.reach AND guest.size <= reach")
+            .selectExpr(
+                "least(node, guest.node) AS a",
+                "greatest(node, guest.node) AS b",
+                "least(component, guest.component) AS low",
+                "greatest(component, guest.component) AS high",
+            )
             .distinct()
         )
         busy = HotKeys.of(pairs, total, "a", "b")
         pairs = busy.join(pairs, sets.toDF("a", "of_a"), ["a"])
         pairs = busy.join(pairs, sets.toDF("b", "of_b"), ["b"])
-        return pairs.where(self.matches(F.col("of_a"), F.col("of_b"))).select("a", "b")
+        matching = pairs.where(self.matches(F.col("of_a"), F.col("of_b")))
+        return matching.selectExpr("low AS a", "high AS b").distinct()
+
+
+def _shared(sets: DataFrame, entries: int) -> DataFrame:
+    """Each ``node`` and ``size`` with every ``signature`` of it that several ``sets`` have."""
+    listed = sets.selectExpr("node", "size", "explode(signatures) AS signature")
+    counts = listed.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    repeated = Groups(counts, ["signature"], "sets", entries)
+    return repeated.hot.join(listed, repeated.table, ["signature"])
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component``, after links between components or lone nodes."""
+    joined = materialize(connected_components(links, edges_per_task=0))
+    large = HotKeys.of(components, components.count(), "component")
+    moved = large.join(components, joined.toDF("component", "joint"), ["component"], "left")
+    moved = moved.selectExpr("node", "nvl(joint, component) AS component")
+    return materialize(moved.union(joined).distinct())
